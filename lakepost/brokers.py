@@ -48,7 +48,8 @@ class Endpoint:
 
     def connection(self, spark: SparkSession) -> dict[str, str]:
         """The options together with the secrets."""
-        settings = getattr(spark._jvm, "org.apache.hadoop.conf.Configuration")(spark._jsc.hadoopConfiguration())
+        copy_of = getattr(spark._jvm, "org.apache.hadoop.conf.Configuration")
+        settings = copy_of(spark._jsc.hadoopConfiguration())
         if self.credential_store:
             settings.set("hadoop.security.credential.provider.path", self.credential_store)
         options = dict(self.options)
@@ -92,7 +93,7 @@ def relay_outbox(store: Store, endpoint: Endpoint) -> None:
 
     A stop in the middle of a step sends it again, under the same message ids.
     """
-    for commit in list(store.commits):
+    for commit in list(store.commits.values()):
         label = f"relayed-{commit.label}"
         if OUTBOX in commit.tables and not store.is_done(label):
             with store.transaction(label):

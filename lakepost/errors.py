@@ -1,5 +1,7 @@
 """Errors raised before a job reads or writes anything."""
 
+from collections.abc import Collection
+
 
 class OptionError(ValueError):
     """A job was given options that it cannot run with."""
@@ -14,3 +16,9 @@ def require_positive(**sizes: int | None) -> None:
     for name, size in sizes.items():
         if size is None or size < 1:
             raise OptionError(f"{name} must be at least 1, not {size}")
+
+
+def require_one_of(option: str, value: str | None, choices: Collection[str]) -> None:
+    """Refuse a value that is not exactly one of the choices."""
+    if value not in choices:
+        raise OptionError(f"unknown {option} {value!r}; use one of {sorted(choices)}")

@@ -1,6 +1,6 @@
 """The file formats in which records are read and written."""
 
-from lakepost.errors import OptionError
+from lakepost.errors import require_one_of
 
 # Format names and their Spark data sources. Avro goes by its class, which ships with Spark SQL;
 # the short name would need the separate spark-avro package.
@@ -12,6 +12,5 @@ DATA_SOURCES = {
 
 def data_source(file_format: str) -> str:
     """The Spark data source for a format name. Case matters."""
-    if file_format not in DATA_SOURCES:
-        raise OptionError(f"unknown format {file_format!r}; use one of {sorted(DATA_SOURCES)}")
+    require_one_of("format", file_format, DATA_SOURCES)
     return DATA_SOURCES[file_format]

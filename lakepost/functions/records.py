@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lakepost.functions.sql_text import all_of, identifier, literal
+from lakepost.functions.sql_text import all_of, identifier, let, literal
 from lakepost.schemas import RecordSchema
 
 
@@ -16,6 +16,9 @@ def record_text(schema: RecordSchema) -> Column:
         value = identifier(field.column)
         text = f"""concat('"', {value}, '"')""" if field.is_string else f"cast({value} AS string)"
         cells.append(f"coalesce({text}, '')")
+    # A lambda keeps the projection out of whole-stage code generation, whose single method would
+    # be too long for the JVM to compile and run at less than half the speed.
+    cells[0] = let("_cell", cells[0], "_cell")
     return F.expr(f"concat_ws('|', {', '.join(cells)})")
 
 
@@ -35,7 +38,11 @@ def is_complete(schema: RecordSchema) -> Column:
     return F.expr(all_of(f"{identifier(f.column)} IS NOT NULL" for f in schema.required))
 
 
-def lacking_columns(schema: RecordSchema) -> Column:
-    """The required columns that are null, joined by commas."""
-    names = [f"if({identifier(f.column)} IS NULL, {literal(f.column)}, NULL)" for f in schema.required]
+def lacking_fields(schema: RecordSchema, struct: str | None = None) -> Column:
+    """The required fields that are null, joined by commas. They may lie in a struct column."""
+    prefix = f"{identifier(struct)}." if struct else ""
+    names = [
+        f"if({prefix}{identifier(field.column)} IS NULL, {literal(field.name)}, NULL)"
+        for field in schema.required
+    ]
     return F.expr(f"concat_ws(',', {', '.join(names) or 'NULL'})")

@@ -1,4 +1,4 @@
-"""Quoting for expressions that are written as SQL text.
+"""Building blocks for expressions that are written as SQL text.
 
 Expressions that repeat for each field of a wide record are sent to Spark as one SQL string,
 because building them column by column takes thousands of calls into the JVM.
@@ -19,6 +19,11 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
+def string_array(texts: Iterable[str]) -> str:
+    """A constant array of strings, which may be empty."""
+    return f"cast(array({', '.join(map(literal, texts))}) AS array<string>)"
+
+
 def is_one_of(value: str, texts: Iterable[str]) -> str:
     """A test of the expression ``value`` against a list of strings, which may be empty."""
     listed = ", ".join(map(literal, texts))
@@ -28,3 +33,8 @@ def is_one_of(value: str, texts: Iterable[str]) -> str:
 def all_of(conditions: Iterable[str]) -> str:
     """The conjunction of any number of conditions."""
     return " AND ".join(f"({condition})" for condition in conditions) or "true"
+
+
+def let(name: str, value: str, body: str) -> str:
+    """``body``, in which ``name`` stands for ``value``. The value is computed only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"

@@ -17,64 +17,32 @@ from __future__ import annotations
 
 import secrets
 
-from lakepost.errors import SchemaError
-from lakepost.functions.sql_text import all_of, identifier, is_one_of, literal
+from lakepost.functions.sql_text import all_of, is_one_of, let
 from lakepost.schemas import RecordSchema
 
 _FRAME = f"frame_{secrets.token_hex(8)}"
-_FAULT = "parse_fault"
-_OPTIONS = f"""map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
-                   'columnNameOfCorruptRecord', '{_FAULT}')"""
+_FRAME_TYPE = f"'{_FRAME} array<map<string, string>>, parse_fault string'"
+_OPTIONS = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+                  'columnNameOfCorruptRecord', 'parse_fault')"""
 
 
-def parse_typed(payload: str, schema: RecordSchema) -> str:
-    """Parse into the schema's fields. The parser itself refuses a wrongly typed integer."""
-    unsupported = [f.name for f in schema.fields if not (f.is_string or f.is_integer)]
-    if unsupported:
-        raise SchemaError(f"messages can only carry int, long and string fields: {unsupported}")
-    fields = ", ".join(f"{identifier(f.name)}: {f.spark_type.simpleString()}" for f in schema.fields)
-    return _parse(payload, f"struct<{fields}, {_FRAME}: string>")
+def members(payload: str) -> str:
+    """A map from each top-level name to the marked text of its value.
 
-
-def parse_members(payload: str) -> str:
-    """Parse into a map from each top-level name to the marked text of its value."""
-    return _parse(payload, "map<string, string>")
-
-
-def content(parsed: str) -> str:
-    """The struct or map that a parse found."""
-    return f"get({parsed}.{_FRAME}, 0)"
-
-
-def is_one_object(parsed: str) -> str:
-    """Whether a parse met exactly one JSON object and no fault."""
-    return all_of(
+    It is null unless the payload is exactly one JSON object with no name twice.
+    """
+    with_marks = rf"""regexp_replace({payload}, r':\s*+"', '$0 ')"""
+    framed = f"""concat('{{"{_FRAME}":[', {with_marks}, ',{{"{_FRAME}":""}}]}}')"""
+    content = f"get(_parsed.{_FRAME}, 0)"
+    is_one_object = all_of(
         [
-            f"{parsed}.{_FAULT} IS NULL",
-            f"{content(parsed)} IS NOT NULL",
-            f"get({parsed}.{_FRAME}, 1).{_FRAME} IS NOT NULL",
+            "_parsed.parse_fault IS NULL",
+            f"get(_parsed.{_FRAME}, 1)['{_FRAME}'] IS NOT NULL",
+            f"size(array_distinct(map_keys({content}))) = size({content})",
         ]
     )
-
-
-def are_distinct(names: str) -> str:
-    """Whether no name is in the array twice."""
-    return f"exists(array({names}), _names -> size(array_distinct(_names)) = size(_names))"
-
-
-def fits_schema(fields: str, payload: str, schema: RecordSchema) -> str:
-    """Whether the strings are strings, required fields are there and no name comes twice.
-
-    A payload with one colon per filled field has no other members, so only the few remaining
-    payloads are parsed again for their names.
-    """
-    value = {field: f"{fields}.{identifier(field.name)}" for field in schema.fields}
-    strings = [f"{is_string(value[f])} IS NOT FALSE" for f in schema.fields if f.is_string]
-    required = [f"{value[field]} IS NOT NULL" for field in schema.required]
-    tally = ", ".join(f"if({each} IS NULL, '', ':')" for each in value.values())
-    n_colons = f"octet_length({payload}) - octet_length(replace({payload}, ':', ''))"
-    plain = f"octet_length(concat({tally})) = {n_colons}"
-    return all_of([*strings, *required, f"{plain} OR {are_distinct(f'json_object_keys({payload})')}"])
+    parsed = f"from_json({framed}, {_FRAME_TYPE}, {_OPTIONS})"
+    return let("_parsed", parsed, f"if({is_one_object}, {content}, NULL)")
 
 
 def is_string(text: str) -> str:
@@ -94,7 +62,7 @@ def unmarked(text: str) -> str:
 
 def is_digits(text: str) -> str:
     """Whether the text is ASCII digits with an optional minus."""
-    return rf"({text} RLIKE r'\A-?[0-9]+\z')"
+    return rf"({text} RLIKE r'\A-?[0-9]++\z')"
 
 
 def kind(text: str) -> str:
@@ -110,28 +78,24 @@ def kind(text: str) -> str:
 
 def declared_type(name: str, schema: RecordSchema) -> str:
     """The Avro type of the field called ``name``; null if the schema has no such field."""
-    branches = [
-        f"WHEN {is_one_of(name, (f.name for f in schema.fields if f.avro_type == avro_type))} "
-        f"THEN '{avro_type}'"
-        for avro_type in ("string", "int", "long")
-    ]
-    return f"CASE {' '.join(branches)} END"
+    return _by_type(name, schema, string="'string'", int="'int'", long="'long'")
 
 
-def has_type(text: str, avro_type: str) -> str:
-    """Whether the marked text is a value of the type; null if either is null."""
-    return f"""
-        CASE {avro_type}
-            WHEN 'string' THEN {is_string(text)}
-            WHEN 'int' THEN {is_digits(text)} AND ({text} IS NULL OR try_cast({text} AS int) IS NOT NULL)
-            WHEN 'long' THEN {is_digits(text)} AND ({text} IS NULL OR try_cast({text} AS long) IS NOT NULL)
-        END"""
+def suits_field(text: str, name: str, schema: RecordSchema) -> str:
+    """Whether the marked text is a value of the field's type; null without a text or a field."""
+    as_int, as_long = (is_integer(text, avro_type) for avro_type in ("int", "long"))
+    return _by_type(name, schema, string=is_string(text), int=as_int, long=as_long)
 
 
-def _parse(payload: str, item_type: str) -> str:
-    spaced = " OR ".join(f"contains({payload}, ':{space}')" for space in (" ", r"\t", r"\n", r"\r"))
-    with_marks = rf"""if({spaced}, regexp_replace({payload}, r':\s*+"', '$0 '),
-                         replace({payload}, ':"', ':" '))"""
-    framed = f"""concat('{{"{_FRAME}":[', {with_marks}, ',{{"{_FRAME}":""}}]}}')"""
-    frame_type = literal(f"{_FRAME} array<{item_type}>, {_FAULT} string")
-    return f"from_json({framed}, {frame_type}, {_OPTIONS})"
+def is_integer(text: str, avro_type: str) -> str:
+    """Whether the text is digits in the range of ``int`` or ``long``; null if it is null."""
+    in_range = f"{text} IS NULL OR try_cast({text} AS {avro_type}) IS NOT NULL"
+    return f"({is_digits(text)} AND ({in_range}))"
+
+
+def _by_type(name: str, schema: RecordSchema, **results: str) -> str:
+    branches = []
+    for avro_type, result in results.items():
+        names = (field.name for field in schema.fields if field.avro_type == avro_type)
+        branches.append(f"WHEN {is_one_of(name, names)} THEN {result}")
+    return f"CASE {' '.join(branches)} END"

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakepost.errors import OptionError
+from lakepost.errors import OptionError, require_one_of
 from lakepost.functions.sql_text import identifier, literal
 from lakepost.schemas.records import message_name
 
@@ -18,9 +18,11 @@ ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "'": "&apos;"
 # How a null is written in each null mode.
 NULL_FORMS = {"literal": "<{tag}>null</{tag}>", "empty": "<{tag}/>", "skip": ""}
 
-# Unicode's control characters, except tab, LF and CR.
-_CONTROLS = r"\x00-\x08\x0B\x0C\x0E-\x1F\x7F-\x9F"
-_NEEDS_ESCAPE = f"[{''.join(ENTITIES)}{_CONTROLS}]"
+# Unicode's control characters, except tab, LF and CR. Java matches a list faster than ranges.
+_CONTROLS = "".join(
+    f"\\x{code:02x}" for code in (*range(0x20), *range(0x7F, 0xA0)) if chr(code) not in "\t\n\r"
+)
+_NOTHING_TO_ESCAPE = rf"\A[^{''.join(ENTITIES)}{_CONTROLS}]*\z"
 _NAME = re.compile(r"(?:[^\W\d]|:)[\w.:-]*")
 
 
@@ -51,16 +53,20 @@ def wrap(content: Column, tag: str) -> Column:
     return F.concat(F.lit(f"<{tag}>"), content, F.lit(f"</{tag}>"))
 
 
+def without_commas(text: Column) -> Column:
+    """The text with a semicolon for each comma."""
+    return F.replace(text, F.lit(","), F.lit(";"))
+
+
 def sanitize(markup: Column) -> Column:
     """The receivers' rewrite: commas become semicolons and ``bytes`` wrapper tags go."""
-    for old, new in ((",", ";"), ("<bytes>", ""), ("</bytes>", "")):
-        markup = F.replace(markup, F.lit(old), F.lit(new))
-    return markup
+    unwrapped = F.replace(F.replace(markup, F.lit("<bytes>")), F.lit("</bytes>"))
+    return without_commas(unwrapped)
 
 
 def needs_escape(text: Column) -> Column:
     """Whether escaping changes the text."""
-    return text.rlike(_NEEDS_ESCAPE)
+    return ~text.rlike(_NOTHING_TO_ESCAPE)
 
 
 def has_line_break(text: Column) -> Column:
@@ -73,6 +79,11 @@ def first_line(text: Column) -> Column:
     return F.substring_index(F.substring_index(text, "\n", 1), "\r", 1)
 
 
+def on_one_line(text: Column) -> Column:
+    """The text with one space for each CR, LF or CRLF."""
+    return F.regexp_replace(text, r"\r\n?|\n", " ")
+
+
 def unescape(text: Column) -> Column:
     """Undo entities and short hexadecimal escapes in one pass: ``&amp;amp;`` gives ``&amp;``."""
 
@@ -83,13 +94,13 @@ def unescape(text: Column) -> Column:
             character = character.when(piece.startswith(entity), plain)
         return F.coalesce(F.concat(character, F.substr(piece, F.instr(piece, ";") + 1)), piece)
 
-    undone = F.array_join(F.transform(F.split(text, "(?=&)"), undo_leading), "")
+    pieces = F.regexp_extract_all(text, F.lit("&[^&]*+|[^&]++"), 0)
+    undone = F.array_join(F.transform(pieces, undo_leading), "")
     return F.when(text.contains("&"), undone).otherwise(text)
 
 
 def _column_sql(field: T.StructField, tag: str, null_mode: str) -> str:
-    if null_mode not in NULL_FORMS:
-        raise OptionError(f"unknown null mode {null_mode!r}; use one of {sorted(NULL_FORMS)}")
+    require_one_of("null mode", null_mode, NULL_FORMS)
     return _element_sql(identifier(field.name), field.dataType, tag, NULL_FORMS[null_mode])
 
 
@@ -121,11 +132,8 @@ def _escaped_sql(text: str) -> str:
     named = text
     for plain, entity in ENTITIES.items():
         named = f"replace({named}, {literal(plain)}, {literal(entity)})"
-    return f"""
-        if({text} RLIKE {literal(_NEEDS_ESCAPE)},
-           array_join(transform(
-               split({named}, r'(?=[{_CONTROLS}])'),
-               _piece -> if(_piece RLIKE r'\\A[{_CONTROLS}]',
-                            concat('&#x', lower(hex(ascii(_piece))), ';', substring(_piece, 2)),
-                            _piece)), ''),
-           {text})"""
+    pieces = f"regexp_extract_all({named}, r'[{_CONTROLS}]|[^{_CONTROLS}]++', 0)"
+    reference = "concat('&#x', lower(hex(ascii(_piece))), ';')"
+    each = rf"if(_piece RLIKE r'\A[{_CONTROLS}]', {reference}, _piece)"
+    escaped = f"array_join(transform({pieces}, _piece -> {each}), '')"
+    return f"if({text} RLIKE {literal(_NOTHING_TO_ESCAPE)}, {text}, {escaped})"

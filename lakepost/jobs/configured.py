@@ -25,7 +25,7 @@ from lakepost.schemas import RecordSchema
 from lakepost.session import concurrently
 from lakepost.sinks.store import Store
 from lakepost.sources.avro_containers import read_containers
-from lakepost.sources.datasets import DRAW, Dataset, with_draw
+from lakepost.sources.datasets import DRAW, Dataset
 
 log = logging.getLogger(__name__)
 
@@ -54,12 +54,14 @@ class ExportSources:
         data_source(file_format)
         if name is None or (file_format == "parquet" and name not in self._tables):
             raise OptionError(f"unknown dataset {name!r}")
-        return self._file_schema.columns if file_format == "avro" else self._tables[name].schema.names
+        if file_format == "avro":
+            return self._file_schema.columns
+        return self._tables[name].schema.names
 
     def read(self, file_format: str, name: str) -> DataFrame:
         """A dataset's records with their draw. Jobs that share a pattern share its decoding."""
         if file_format == "parquet":
-            return with_draw(self._tables[name].read(self._files.sparkSession))
+            return self._tables[name].read_with_draw(self._files.sparkSession)
         with self._decoding:
             if name not in self._decoded:
                 matching = self._files.where(matches_glob(F.col("file_path"), name))
@@ -117,10 +119,11 @@ def run_exports(options: DataFrame, sources: ExportSources, folder: str) -> Data
 
     jobs = with_kind(options).where(F.col("kind") != "import")
     ran = _run_all(jobs, accept, n_records=F.col("n_records"), n_messages=F.lit(1))
+    has_read = F.col("accepted") & (F.col("kind") != "final")
     return ran.select(
         "job_id",
         F.when(F.col("accepted"), F.col("kind")).otherwise("error").alias("outcome"),
-        F.when(F.col("accepted") & (F.col("kind") != "final"), F.col("n_records")).alias("n_records"),
+        F.when(has_read, F.col("n_records")).alias("n_records"),
         "n_messages",
     )
 
@@ -153,7 +156,7 @@ def run_imports(
 
 
 def _run_all(jobs: DataFrame, accept: Callable[[Row], Run], **figures: Column) -> DataFrame:
-    """One row per job: its kind, whether it was accepted, and ``figures`` summed over its output."""
+    """Per job: its kind, whether it was accepted, and ``figures`` summed over its output."""
 
     def attempt(job: Row) -> DataFrame | None:
         try:

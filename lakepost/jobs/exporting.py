@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakepost.errors import OptionError, require_positive
+from lakepost.errors import OptionError, require_one_of, require_positive
 from lakepost.functions import protocol, xml
-from lakepost.operators.batching import cut_batches, join_batches, shard_of
+from lakepost.operators.batching import cut_batches, gather_batches, shard_of
 from lakepost.operators.packing import pack_batches
 from lakepost.session import cached
 from lakepost.sinks.outbox import OUTBOX, addressed
@@ -20,7 +20,9 @@ from lakepost.sources.datasets import DRAW
 # The order in which a receiver must get the messages of a run.
 DATA_PHASE, COUNT_PHASE, FINAL_PHASE = 1, 2, 3
 
+BY_SHARD = ("shard",)
 MESSAGE_KEY = ("phase", "shard", "batch")
+LINE_BREAK_MODES = ("keep", "space", "cut")
 
 
 @dataclass(frozen=True)
@@ -28,11 +30,13 @@ class ExportSpec:
     """What an export sends, and how it is cut into messages.
 
     ``order_by`` places the records: its first column, an integer, modulo ``shards`` is the shard,
-    and all its columns give the order within the shard. The default places them by chance and
-    needs the column that :func:`lakepost.sources.datasets.with_draw` adds.
+    and all its columns give the order within the shard. The default places them by chance, and
+    needs rows from :meth:`lakepost.sources.datasets.Dataset.read_with_draw`.
 
     ``target_field`` is the tag of a record; if it is null or empty, the source field's name is.
-    ``sanitize`` turns commas into semicolons, as most receivers require.
+    ``sanitize`` turns commas into semicolons, as most receivers require. For receivers that take
+    one line, ``line_breaks`` turns each break into a ``space``, or has the first ``cut`` the rest
+    of the message off.
     """
 
     source_field: str
@@ -44,9 +48,12 @@ class ExportSpec:
     queue: str | None = None
     null_mode: str = "literal"
     sanitize: bool = True
+    line_breaks: str = "keep"
 
     def __post_init__(self) -> None:
         require_positive(shards=self.shards, batch_size=self.batch_size)
+        require_one_of("null mode", self.null_mode, xml.NULL_FORMS)
+        require_one_of("line break mode", self.line_breaks, LINE_BREAK_MODES)
         if not self.root_tag:
             raise OptionError("an export needs a root tag")
 
@@ -55,63 +62,83 @@ class ExportSpec:
         if self.source_field not in columns:
             raise OptionError(f"the dataset has no field {self.source_field!r}")
 
-    def render(self, records: DataFrame) -> DataFrame:
-        """Add each record's ``element`` and ``shard``."""
+    def sharded(self, records: DataFrame) -> DataFrame:
+        """Add each record's ``shard``."""
         self.check_columns(records.columns)
-        element = xml.element(records.schema[self.source_field], self.target_field, self.null_mode)
-        return records.withColumns(
-            {
-                "element": xml.sanitize(element) if self.sanitize else element,
-                "shard": shard_of(F.col(self.order_by[0]), self.shards),
-            }
-        )
+        return records.withColumn("shard", shard_of(F.col(self.order_by[0]), self.shards))
+
+    def place(self, records: DataFrame, keys: Sequence[str] = BY_SHARD) -> DataFrame:
+        """Add each record's ``shard``, and its ``batch`` and ``ordinal`` within its key."""
+        return cut_batches(self.sharded(records), keys, self.order_by, self.batch_size)
 
-    def place(self, records: DataFrame, keys: Sequence[str] = ("shard",)) -> DataFrame:
-        """Render the records, and add the ``batch`` and ``ordinal`` of each within its key."""
-        return cut_batches(self.render(records), keys, self.order_by, self.batch_size)
+    def render(self, records: DataFrame) -> DataFrame:
+        """Add each record's ``element``. It is larger than the field, so add it after a shuffle."""
+        field = records.schema[self.source_field]
+        return records.withColumn("element", xml.element(field, self.target_field, self.null_mode))
+
+    def rewrite(self, markup: Column) -> Column:
+        """Markup as the receiver takes it."""
+        if self.line_breaks == "space":
+            markup = xml.on_one_line(markup)
+        elif self.line_breaks == "cut":
+            markup = xml.first_line(markup)
+        return xml.sanitize(markup) if self.sanitize else markup
+
+    def messages(self, batches: DataFrame) -> DataFrame:
+        """Turn each batch's ``elements`` into ``n_records`` and ``payload``.
+
+        Where line breaks cut, ``n_whole`` counts the records that get through, and ``was_cut``
+        tells whether any do not.
+        """
+        n_records = F.size("elements").cast("long")
+        columns = {"n_records": n_records}
+        if self.line_breaks == "cut":
+            first_broken = F.array_position(F.transform("elements", xml.has_line_break), True)
+            columns["n_whole"] = F.when(first_broken > 0, first_broken - 1).otherwise(n_records)
+            columns["was_cut"] = first_broken > 0
+        columns["payload"] = self.rewrite(xml.wrap(F.array_join("elements", ""), self.root_tag))
+        return _in_phase(batches.withColumns(columns).drop("elements"), DATA_PHASE)
 
 
 def data_messages(
-    records: DataFrame, spec: ExportSpec, keys: Sequence[str] = ("shard",)
+    records: DataFrame, spec: ExportSpec, keys: Sequence[str] = BY_SHARD
 ) -> DataFrame:
     """One message per batch. No message mixes records that differ in ``keys``."""
-    return _in_phase(join_batches(spec.place(records, keys), keys, spec.root_tag), DATA_PHASE)
+    return spec.messages(gather_batches(spec.render(spec.place(records, keys)), keys))
 
 
 def count_message(records: DataFrame) -> DataFrame:
     """The message that tells the number of records, which is also its ``n_records``."""
-    n_records = F.count("*")
-    counted = records.agg(n_records.alias("n_records"), protocol.count_message(n_records).alias("payload"))
-    return _control(counted, COUNT_PHASE)
+    counted = records.agg(F.count("*").alias("n_records"))
+    payload = protocol.count_message(F.col("n_records"))
+    return _control(counted, COUNT_PHASE, payload, n_records=F.col("n_records"))
 
 
 def final_message(spark: SparkSession) -> DataFrame:
     """The message that ends a run."""
-    marker = spark.range(1, numPartitions=1).select(
-        F.lit(0).cast("long").alias("n_records"), F.lit(protocol.FINAL_MARKER).alias("payload")
-    )
-    return _control(marker, FINAL_PHASE)
+    return _control(spark.range(1, numPartitions=1), FINAL_PHASE, F.lit(protocol.FINAL_MARKER))
 
 
 def send(
     store: Store,
-    step: str,
+    label: str,
     queue: str | Column | None,
     make_messages: Callable[[], DataFrame],
     key: Sequence[str] = MESSAGE_KEY,
 ) -> DataFrame:
-    """Put messages in the outbox, unless this step already has. Returns them as stored."""
-    if not store.is_done(step):
-        with store.transaction(step) as transaction:
-            transaction.write(outbox=addressed(make_messages(), queue, transaction, key))
-    return store.written_by(OUTBOX, step)
+    """Put messages in the outbox, unless the step ``label`` already has. Returns them as stored."""
+    if not store.is_done(label):
+        with store.transaction(label) as step:
+            step.write(outbox=addressed(make_messages(), queue, step, key))
+    return store.written_by(OUTBOX, label)
 
 
 def export_data(
-    records: DataFrame, spec: ExportSpec, store: Store, keys: Sequence[str] = ("shard",)
+    records: DataFrame, spec: ExportSpec, store: Store, keys: Sequence[str] = BY_SHARD
 ) -> DataFrame:
     """Send all records. After a stop, calling it again sends each message exactly once."""
-    return send(store, "data", spec.queue, lambda: data_messages(records, spec, keys), [*keys, "batch"])
+    key = [*keys, "batch"]
+    return send(store, "data", spec.queue, lambda: data_messages(records, spec, keys), key)
 
 
 def export_count(records: DataFrame, queue: str | None, store: Store) -> DataFrame:
@@ -129,34 +156,13 @@ def export_run(records: DataFrame, spec: ExportSpec, store: Store) -> DataFrame:
 
     The count is that of the records sent, so it stays true if the dataset grows during a stop.
     """
-    sent = export_data(records, spec, store)
-    total = F.coalesce(F.sum("n_records"), F.lit(0))
-    announced = sent.agg(F.lit(0).cast("long").alias("n_records"), protocol.count_message(total).alias("payload"))
-    send(store, "count", spec.queue, lambda: _control(announced, COUNT_PHASE))
+    sent = export_data(records, spec, store).agg(F.sum("n_records").alias("total"))
+    announcement = protocol.count_message(F.coalesce("total", F.lit(0)))
+    send(store, "count", spec.queue, lambda: _control(sent, COUNT_PHASE, announcement))
     export_final(spec.queue, store)
     return store.read(OUTBOX)
 
 
-def export_first_lines(records: DataFrame, spec: ExportSpec, store: Store) -> DataFrame:
-    """Send each document only up to its first line break, for receivers that take one line.
-
-    ``n_whole`` counts the records that get through; ``was_cut`` tells whether any do not.
-    """
-
-    def one_line_messages() -> DataFrame:
-        first_broken = F.min(F.when(xml.has_line_break(F.col("element")), F.col("ordinal")))
-        whole = join_batches(spec.place(records), ["shard"], spec.root_tag, first_broken.alias("cut_at"))
-        return _in_phase(whole, DATA_PHASE).withColumns(
-            {
-                "n_whole": F.coalesce(F.col("cut_at") - 1, "n_records"),
-                "was_cut": F.col("cut_at").isNotNull(),
-                "payload": xml.first_line(F.col("payload")),
-            }
-        ).drop("cut_at")
-
-    return send(store, "data", spec.queue, one_line_messages)
-
-
 def export_size_capped(
     records: DataFrame, spec: ExportSpec, max_bytes: int, store: Store
 ) -> DataFrame:
@@ -166,15 +172,16 @@ def export_size_capped(
     """
     if not store.is_done("data"):
         room = max_bytes - len(f"<{spec.root_tag}></{spec.root_tag}>".encode())
-        placed = pack_batches(spec.render(records), ["shard"], spec.order_by, spec.batch_size, room)
+        elements = spec.render(spec.sharded(records)).select("shard", *spec.order_by, "element")
         n_bytes = F.octet_length("payload").cast("long")
-        measured = _in_phase(join_batches(placed, ["shard"], spec.root_tag), DATA_PHASE).withColumns(
-            {"n_bytes": n_bytes, "oversize": n_bytes > max_bytes}
-        )
-        with store.transaction("data") as transaction:
-            with cached(addressed(measured, spec.queue, transaction, MESSAGE_KEY)) as messages:
-                transaction.write(outbox=messages.where("NOT oversize"))
-                transaction.write(oversize=messages.where("oversize"))
+        with store.transaction("data") as step, cached(elements):
+            placed = pack_batches(elements, BY_SHARD, spec.order_by, spec.batch_size, room)
+            measured = spec.messages(gather_batches(placed, BY_SHARD)).withColumns(
+                {"n_bytes": n_bytes, "oversize": n_bytes > max_bytes}
+            )
+            with cached(addressed(measured, spec.queue, step, MESSAGE_KEY)) as messages:
+                step.write(outbox=messages.where("NOT oversize"))
+                step.write(oversize=messages.where("oversize"))
     return store.read(OUTBOX).unionByName(store.read("oversize"))
 
 
@@ -183,13 +190,12 @@ def export_traced(
 ) -> DataFrame:
     """Send all records, and return the message and place that each one went to."""
     if not store.is_done("data"):
-        with store.transaction("data") as transaction:
-            places = spec.place(records).select(*trace_by, "element", "shard", "batch", "ordinal")
-            transaction.write(places=places)
-            batches = join_batches(transaction.written("places"), ["shard"], spec.root_tag)
-            messages = _in_phase(batches, DATA_PHASE)
-            transaction.write(outbox=addressed(messages, spec.queue, transaction, MESSAGE_KEY))
-    return store.read("places")
+        with store.transaction("data") as step:
+            placed = spec.render(spec.place(records))
+            step.write(places=placed.select(*trace_by, "element", "shard", "batch", "ordinal"))
+            messages = spec.messages(gather_batches(step.written("places"), BY_SHARD))
+            step.write(outbox=addressed(messages, spec.queue, step, MESSAGE_KEY))
+    return store.read("places").withColumn("element", spec.rewrite(F.col("element")))
 
 
 def export_new_days(records: DataFrame, spec: ExportSpec, store: Store) -> DataFrame:
@@ -199,11 +205,11 @@ def export_new_days(records: DataFrame, spec: ExportSpec, store: Store) -> DataF
     """
     if store.has_table("days_sent"):
         records = records.join(store.read("days_sent"), "run_day", "left_anti")
-    with store.transaction(f"days-{len(store.commits)}") as transaction:
+    with store.transaction(store.next_label("days")) as step:
         messages = data_messages(records, spec, ["run_day", "shard"])
-        transaction.write(outbox=addressed(messages, spec.queue, transaction, ["run_day", *MESSAGE_KEY]))
-        days = transaction.written(OUTBOX).groupBy("run_day").agg(F.sum("n_records").alias("n_records"))
-        transaction.write(days_sent=days)
+        step.write(outbox=addressed(messages, spec.queue, step, ["run_day", *MESSAGE_KEY]))
+        days = step.written(OUTBOX).groupBy("run_day")
+        step.write(days_sent=days.agg(F.sum("n_records").alias("n_records")))
     return store.read(OUTBOX)
 
 
@@ -211,6 +217,11 @@ def _in_phase(messages: DataFrame, phase: int) -> DataFrame:
     return messages.select(F.lit(phase).alias("phase"), "*")
 
 
-def _control(message: DataFrame, phase: int) -> DataFrame:
-    unplaced = message.select(F.lit(0).alias("shard"), F.lit(0).cast("long").alias("batch"), "*")
-    return _in_phase(unplaced, phase)
+def _control(row: DataFrame, phase: int, payload: Column, n_records: Column | int = 0) -> DataFrame:
+    message = row.select(
+        F.lit(0).alias("shard"),
+        F.lit(0).cast("long").alias("batch"),
+        F.lit(n_records).cast("long").alias("n_records"),
+        payload.alias("payload"),
+    )
+    return _in_phase(message, phase)

@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakepost.errors import require_positive
-from lakepost.jobs.intake import LEDGER, RECORDS, ImportSpec, Intake, is_kept, is_rejected
+from lakepost.jobs.intake import LEDGER, QUARANTINE, RECORDS, ImportSpec, is_kept, is_rejected
 from lakepost.operators import xml_decoding
 from lakepost.operators.batching import cut_batches
+from lakepost.operators.decoding import WRONG_TYPE
 from lakepost.operators.repair import decode_with_repairs
 from lakepost.session import cached, spread
-from lakepost.sinks.store import Store, snapshot
+from lakepost.sinks.store import Store
 from lakepost.sources import queues
 
 DEFAULT_LIMIT = 1000
@@ -23,7 +24,8 @@ def import_all(messages: DataFrame, spec: ImportSpec, store: Store) -> DataFrame
     """Import every delivery as one dataset, once. Returns the stored records."""
     if not store.is_done("import"):
         with store.transaction("import") as step, spec.intake(spread(messages)) as intake:
-            step.write(records=spec.output(intake.kept("delivery_id")), quarantine=intake.quarantined())
+            records = spec.output(intake.kept("delivery_id"))
+            step.write(records=records, quarantine=intake.quarantined())
     return store.read(RECORDS)
 
 
@@ -60,8 +62,8 @@ def import_backlog(
         cut = cut_batches(messages, ["queue_name"], queues.ARRIVAL_ORDER, limit)
         in_runs = cut.withColumn("run_no", F.col("batch") + 1).drop("batch")
         with store.transaction("backlog") as step, spec.intake(in_runs) as intake:
-            step.write(records=spec.output(intake.kept("delivery_id", "queue_name", "run_no")))
             step.write(
+                records=spec.output(intake.kept("delivery_id", "queue_name", "run_no")),
                 quarantine=intake.quarantined().drop("ordinal"),
                 ledger=intake.deliveries.groupBy("queue_name", "run_no").agg(
                     F.count("*").alias("n_read"),
@@ -79,8 +81,8 @@ def import_clean_queues(messages: DataFrame, spec: ImportSpec, store: Store) ->
     Returns each queue's verdict, with the first delivery at fault.
     """
     if not store.is_done("import"):
+        first_bad = F.min(F.when(is_rejected(), F.struct(*queues.ARRIVAL_ORDER)))["delivery_id"]
         with store.transaction("import") as step, spec.intake(spread(messages)) as intake:
-            first_bad = F.min(F.when(is_rejected(), F.struct(*queues.ARRIVAL_ORDER)))["delivery_id"]
             verdicts = intake.deliveries.groupBy("queue_name").agg(
                 F.when(first_bad.isNull(), "committed").otherwise("failed").alias("status"),
                 F.count("*").alias("n_messages"),
@@ -102,10 +104,12 @@ def import_to_destinations(
     ``destination`` gives each folder level a name and a value that is never null. A run replaces
     the destinations that it has records for, and leaves the others alone.
     """
-    label = f"run-{len(store.commits) + 1}"
+    levels, label = list(destination), store.next_label("run")
     with store.transaction(label) as step, spec.intake(spread(messages)) as intake:
-        routed, levels = intake.kept("delivery_id").withColumns(dict(destination)), list(destination)
-        step.write(records=spec.output(routed, levels, replaces=levels), quarantine=intake.quarantined())
+        routed = intake.kept("delivery_id").withColumns(dict(destination))
+        step.write(records=spec.output(routed, levels), quarantine=intake.quarantined())
+        step.replace(RECORDS, routed.select(*levels).distinct())
+        step.replace(QUARANTINE, intake.deliveries.where(is_rejected()).select("delivery_id"))
     return store.read(RECORDS)
 
 
@@ -113,14 +117,9 @@ def import_xml(messages: DataFrame, spec: ImportSpec, root_tag: str, store: Stor
     """Import messages that are XML bytes. Returns the stored records."""
     if not store.is_done("import"):
         judged = spec.judge(xml_decoding.decode(spread(messages), spec.schema, root_tag))
-        lean = judged.withColumn("body", F.when(is_rejected(), F.col("body")))
-        reason = F.when(F.col("readable"), F.col("outcome")).otherwise("unreadable")
         lineage = [name for name in messages.columns if name not in ("charset_name", "body")]
-        with store.transaction("import") as step, cached(lean) as held:
-            step.write(
-                records=spec.output(Intake(held, spec.schema).kept(*lineage)),
-                quarantine=held.where(is_rejected()).select(*messages.columns, reason.alias("reason")),
-            )
+        with store.transaction("import") as step, judged.held("body") as intake:
+            step.write(records=spec.output(intake.kept(*lineage)), quarantine=intake.quarantined())
     return store.read(RECORDS)
 
 
@@ -128,8 +127,8 @@ def quarantine_rejects(messages: DataFrame, spec: ImportSpec, store: Store) -> D
     """Set aside the deliveries that an import would reject, and store nothing else."""
     if not store.is_done("quarantine"):
         with store.transaction("quarantine") as step:
-            step.write(quarantine=spec.screen(spread(messages)).quarantined())
-    return store.read("quarantine")
+            step.write(quarantine=spec.screen(spread(messages), only=()).quarantined())
+    return store.read(QUARANTINE)
 
 
 def replay_quarantine(spec: ImportSpec, store: Store) -> DataFrame:
@@ -137,13 +136,11 @@ def replay_quarantine(spec: ImportSpec, store: Store) -> DataFrame:
 
     The other deliveries stay in quarantine as they are. Returns the records recovered.
     """
-    quarantine, label = store.read("quarantine"), f"replay-{len(store.commits)}"
-    repairable = F.col("reason") == "wrong_type"
-    retried = spec.judge(decode_with_repairs(quarantine.where(repairable), spec.schema))
-    with store.transaction(label) as step, cached(retried) as held:
-        still_bad = held.where(~is_kept()).select(*quarantine.columns)
-        step.write(
-            recovered=spec.output(Intake(held, spec.schema).kept("delivery_id", "n_repaired")),
-            quarantine=snapshot(quarantine.where(~repairable).unionByName(still_bad)),
-        )
+    label = store.next_label("replay")
+    repairable = store.read(QUARANTINE).where(F.col("reason") == WRONG_TYPE)
+    retried = decode_with_repairs(repairable.select("delivery_id", "payload"), spec.schema)
+    recovered = spec.judge(retried).kept("delivery_id", "n_repaired")
+    with store.transaction(label) as step, cached(recovered):
+        step.write(recovered=spec.output(recovered))
+        step.replace(QUARANTINE, recovered.select("delivery_id"))
     return store.written_by("recovered", label)

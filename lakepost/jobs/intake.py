@@ -2,96 +2,136 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakepost.formats import data_source
+from lakepost.errors import require_one_of
+from lakepost.formats import DATA_SOURCES
+from lakepost.functions.sql_text import identifier
 from lakepost.operators import decoding
-from lakepost.operators.decoding import EMPTY_KEY, INVALID, KEPT, NULL_KEY
 from lakepost.schemas import CARD_NULLABLE, RecordSchema
 from lakepost.session import cached
 from lakepost.sinks.store import Output
 
+# The tables of an import's store.
 RECORDS = "records"
 QUARANTINE = "quarantine"
 LEDGER = "ledger"
 
+# What becomes of a delivery. The last three are rejections.
+KEPT = "kept"
+EMPTY_KEY = "empty_key"
+INVALID = "invalid"
+NULL_KEY = "null_key"
 NO_NUMBER = "no_number"
 
+REJECT_POLICIES = ("quarantine", "drop", "fail")
+
 
 @dataclass(frozen=True)
 class ImportSpec:
     """How an import decodes and stores its records.
 
-    A record whose ``key_field`` is empty is dropped, and one where it is null is quarantined; so
-    is one that lacks any of the ``numbered_by`` fields. Without a key field nothing is dropped.
+    A record whose ``key_field`` is the empty string is dropped; white space and any number are
+    kept. A delivery is rejected if it is invalid, or its key or one of the ``numbered_by`` fields
+    is null. Without a key field, all valid deliveries are kept.
+
+    ``on_reject`` puts rejected deliveries in ``quarantine``, makes the import ``drop`` them, or
+    makes it ``fail`` at the first one, in which case the step commits nothing.
     """
 
     schema: RecordSchema = CARD_NULLABLE
     key_field: str | None = "HPAN"
     file_format: str = "parquet"
     numbered_by: Sequence[str] = ()
+    on_reject: str = "quarantine"
 
     def __post_init__(self) -> None:
-        data_source(self.file_format)
-        for name in filter(None, [self.key_field, *self.numbered_by]):
+        require_one_of("format", self.file_format, DATA_SOURCES)
+        require_one_of("reject policy", self.on_reject, REJECT_POLICIES)
+        decoding.require_decodable(self.schema)
+        for name in self._deciding_fields:
             self.schema.field(name)
 
-    def judge(self, decoded: DataFrame) -> DataFrame:
-        """Replace ``valid`` by each delivery's ``outcome``."""
-        outcome = decoding.outcome(self.schema, self.key_field)
-        for name in self.numbered_by:
-            numberless = F.col("record")[self.schema.field(name).column].isNull()
-            outcome = F.when((outcome == KEPT) & numberless, NO_NUMBER).otherwise(outcome)
-        return decoded.withColumn("outcome", outcome).drop("valid")
+    def screen(self, messages: DataFrame, only: Collection[str] | None = None) -> Intake:
+        """Decode and judge JSON messages, for a caller that reads the result once.
 
-    def screen(self, messages: DataFrame) -> Intake:
-        """Decode and judge JSON messages, for a caller that reads the result once."""
-        return Intake(self.judge(decoding.decode(messages, self.schema)), self.schema)
+        ``only`` names the fields that the caller needs, if it does not need all.
+        """
+        wanted = None if only is None else {*only, *self._deciding_fields}
+        return self.judge(decoding.decode(messages, self.schema, wanted))
 
-    @contextmanager
-    def intake(self, messages: DataFrame) -> Iterator[Intake]:
+    def intake(
+        self, messages: DataFrame, only: Collection[str] | None = None
+    ) -> AbstractContextManager[Intake]:
         """Like :meth:`screen`, for a caller that writes several outputs from one decoding."""
-        judged = self.screen(messages).deliveries
-        with cached(judged.withColumn("payload", F.when(is_rejected(), F.col("payload")))) as held:
-            yield Intake(held, self.schema)
+        return self.screen(messages, only).held()
+
+    def judge(self, decoded: DataFrame) -> Intake:
+        """Give each row of a decoder its ``outcome``."""
+        record = F.col("record")
+        outcome = F.when(F.col("reason").isNotNull(), INVALID)
+        if self.key_field:
+            key = self.schema.field(self.key_field)
+            outcome = outcome.when(record[key.column].isNull(), NULL_KEY)
+            if key.is_string:
+                outcome = outcome.when(record[key.column] == "", EMPTY_KEY)
+        for name in self.numbered_by:
+            outcome = outcome.when(record[self.schema.field(name).column].isNull(), NO_NUMBER)
+        return Intake(decoded.withColumn("outcome", outcome.otherwise(KEPT)), self.on_reject)
 
-    def output(
-        self, records: DataFrame, folders: Sequence[str] = (), replaces: Sequence[str] | None = None
-    ) -> Output:
+    def output(self, records: DataFrame, folders: Sequence[str] = ()) -> Output:
         """Records in the import's format. Avro files carry the schema document and no more."""
         if self.file_format != "avro":
-            return Output(records, folders, replaces, self.file_format)
-        fields = records.selectExpr(*(f"`{f.column}` AS `{f.name}`" for f in self.schema.fields), *folders)
-        return Output(fields, folders, replaces, "avro", {"avroSchema": self.schema.document})
+            return Output(records, folders, self.file_format)
+        fields = (f"{identifier(f.column)} AS {identifier(f.name)}" for f in self.schema.fields)
+        declared = {"avroSchema": self.schema.document}
+        return Output(records.selectExpr(*fields, *folders), folders, "avro", declared)
+
+    @property
+    def _deciding_fields(self) -> list[str]:
+        return [name for name in (self.key_field, *self.numbered_by) if name]
 
 
 @dataclass(frozen=True)
 class Intake:
-    """Deliveries with their ``record`` and ``outcome``."""
+    """Decoded deliveries with their ``outcome``."""
 
     deliveries: DataFrame
-    schema: RecordSchema
+    on_reject: str
+
+    @contextmanager
+    def held(self, content: str = "payload") -> Iterator[Intake]:
+        """Cache the deliveries for a block. Only the rejected ones keep their raw ``content``."""
+        lean = self.deliveries.withColumn(content, F.when(is_rejected(), F.col(content)))
+        with cached(lean):
+            yield replace(self, deliveries=lean)
 
     def kept(self, *lineage: str | Column) -> DataFrame:
         """The records to store: the ``lineage`` columns, then the schema's."""
         return self.deliveries.where(is_kept()).select(*lineage, "record.*")
 
     def quarantined(self) -> DataFrame:
-        """The rejected deliveries, unchanged, with the reason and the fields at fault."""
-        rejected = self.deliveries.where(is_rejected()).drop("record")
-        return decoding.explain_rejections(rejected, self.schema)
+        """The rejected deliveries, unchanged, with the ``reason`` and the ``bad_fields``."""
+        reason = F.coalesce("reason", "outcome")
+        if self.on_reject == "fail":
+            complaint = F.concat_ws(" ", F.lit("a delivery is rejected:"), reason, "bad_fields")
+            reason = F.coalesce(F.raise_error(complaint), reason)
+        rejected = self.deliveries.where(is_rejected() & F.lit(self.on_reject != "drop"))
+        return rejected.withColumn("reason", reason).drop("record", "outcome")
 
 
 def is_kept() -> Column:
+    """Whether a delivery's record is to be stored."""
     return F.col("outcome") == KEPT
 
 
 def is_rejected() -> Column:
+    """Whether a delivery is neither kept nor dropped for its empty key."""
     return ~F.col("outcome").isin(KEPT, EMPTY_KEY)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakepost.jobs.intake import ImportSpec, Intake, is_kept
 from lakepost.session import spread
-from lakepost.sinks.store import Output, Store, Transaction, snapshot
+from lakepost.sinks.store import Output, Store, Transaction
 from lakepost.sources.queues import ARRIVAL_ORDER
 
 TRANSACTIONS = "transactions"
@@ -41,7 +41,8 @@ class Lake:
             {"last_change": F.lit("loaded"), "delivery_id": F.lit(None).cast("long")}
         )
         with self._transaction("load") as step:
-            step.write(transactions=snapshot(marked, [DATE]))
+            step.write(transactions=Output(marked, [DATE]))
+            step.replace(TRANSACTIONS)
 
     def compact(self, rows: DataFrame | None = None) -> DataFrame:
         """Rewrite the table, or ``rows``, into few files without exact repeats.
@@ -69,18 +70,20 @@ class Lake:
         """
         spec = replace(self.spec, numbered_by=[NUMBER.upper()])
         with self._transaction("merge") as step, spec.intake(spread(messages)) as intake:
-            latest = _one_delivery(intake, [NUMBER], F.max_by, [f"record.{VERSION}", "delivery_id"])
-            stored = self.read().groupBy(NUMBER).agg(
-                F.max(VERSION).alias("stored_version"), F.count("*").alias("n_stored")
-            )
-            version, stored_version = F.col(f"chosen.record.{VERSION}"), F.col("stored_version")
-            is_later = (version > stored_version) | (version.isNotNull() & stored_version.isNull())
+            order = [f"record.{VERSION}", "delivery_id"]
+            latest = _one_delivery(intake, [NUMBER], F.max_by, order)
+            versions = self.read().groupBy(NUMBER)
+            stored = versions.agg(F.max(VERSION).alias("newest"), F.count("*").alias("n_stored"))
+            version, newest = F.col(f"chosen.record.{VERSION}"), F.col("newest")
+            is_later = (version > newest) | (version.isNotNull() & newest.isNull())
             change = F.when(F.col("n_stored").isNull(), "inserted").when(is_later, "updated")
             changed = latest.join(stored, NUMBER, "left").where(change.isNotNull())
             step.write(
-                transactions=Output(_as_rows(changed, change), [DATE], replaces=[NUMBER]),
+                transactions=Output(_as_rows(changed, change), [DATE]),
                 quarantine=intake.quarantined(),
             )
+            updated = step.written(TRANSACTIONS).where(F.col("last_change") == "updated")
+            step.replace(TRANSACTIONS, updated.select(NUMBER))
 
     def append_new(self, messages: DataFrame) -> DataFrame:
         """Append the first delivery of each version that the table lacks. Returns those records."""
@@ -96,13 +99,13 @@ class Lake:
         return step.written(TRANSACTIONS)
 
     def _transaction(self, kind: str) -> AbstractContextManager[Transaction]:
-        return self.store.transaction(f"{kind}-{len(self.store.commits)}")
+        return self.store.transaction(self.store.next_label(kind))
 
 
 def _one_delivery(
     intake: Intake, fields: Sequence[str], pick: Callable[..., Column], order: Sequence[str]
 ) -> DataFrame:
-    """The ``chosen`` kept delivery for each value of ``fields``. Each task reduces its own first."""
+    """The ``chosen`` kept delivery per value of ``fields``. Each task reduces its own first."""
     groups = intake.deliveries.where(is_kept()).groupBy(*(f"record.{name}" for name in fields))
     return groups.agg(pick(F.struct("delivery_id", "record"), F.struct(*order)).alias("chosen"))
 

@@ -6,19 +6,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from lakepost.functions.records import is_complete, lacking_columns
+from lakepost.functions.records import is_complete, lacking_fields
 from lakepost.schemas import RecordSchema
 from lakepost.sinks.store import Store
 from lakepost.sources.datasets import Dataset, union_versions
 
 
-def scan_complete(path: str, schema: RecordSchema, store: Store, file_format: str = "parquet") -> DataFrame:
+def scan_complete(
+    path: str, schema: RecordSchema, store: Store, file_format: str = "parquet"
+) -> DataFrame:
     """The rows that have every required field. The others go to the table ``quarantine``."""
     rows = Dataset(path, schema.struct, file_format).read_checked(store.spark)
     if not store.is_done("scan"):
         with store.transaction("scan") as step:
             broken = rows.where(~is_complete(schema))
-            step.write(quarantine=broken.withColumn("null_columns", lacking_columns(schema)))
+            step.write(quarantine=broken.withColumn("bad_fields", lacking_fields(schema)))
     return rows.where(is_complete(schema))
 
 

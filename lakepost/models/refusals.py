@@ -8,28 +8,39 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakepost.workspace import stage
+
 APPROVED = "00"
 CODES = ("trans_type", "terminal_type", "merchant", "acqinstcc")
+HASHED_FEATURES = 4096
 
 
 def with_outcome(transactions: DataFrame) -> DataFrame:
     """The transactions that have an answer, and whether it was ``refused``."""
-    return transactions.where(F.col("respcode") != "").withColumn("refused", F.col("respcode") != APPROVED)
+    answer = F.col("respcode")
+    return transactions.where(answer != "").withColumn("refused", answer != APPROVED)
+
 
+def train(answered: DataFrame) -> LogisticRegressionModel:
+    """Fit the model. It can be saved and loaded like any of Spark's.
 
-def train(answered: DataFrame, model_folder: str) -> None:
-    """Fit the model and save it in a new folder."""
+    Transactions with equal features are counted first, so the iterations pass over the distinct
+    examples instead of the table.
+    """
     features = _features()
-    examples = answered.select(*(v.alias(n) for n, v in features.items()), F.col("refused").cast("double").alias("label"))
+    label = F.col("refused").cast("double").alias("label")
+    examples = answered.select(*(value.alias(name) for name, value in features.items()), label)
     # One featureless example of each outcome acts as a prior, and makes any input trainable.
-    prior = answered.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"))
-    vectors = _hashed(examples.unionByName(prior, allowMissingColumns=True), list(features))
-    LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4).fit(vectors).save(model_folder)
+    prior = answered.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label")
+    all_examples = examples.unionByName(prior, allowMissingColumns=True)
+    counted = stage(all_examples.groupBy(*examples.columns).count(), "examples")
+    regression = LogisticRegression(weightCol="count", regParam=0.001, maxIter=25, tol=1e-4)
+    return regression.fit(_hashed(counted, list(features)))
 
 
-def score(transactions: DataFrame, model_folder: str) -> DataFrame:
-    """Add ``score``, the chance of a refusal by a saved model. Null inputs are scored too."""
-    features, model = _features(), LogisticRegressionModel.load(model_folder)
+def score(transactions: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+    """Add ``score``, the chance of a refusal. Null inputs are scored too."""
+    features = _features()
     scored = model.transform(_hashed(transactions.withColumns(features), list(features)))
     chance = vector_to_array(F.col("probability"))[1]
     return scored.select(*transactions.columns, chance.alias("score"))
@@ -37,16 +48,20 @@ def score(transactions: DataFrame, model_folder: str) -> DataFrame:
 
 def _hashed(rows: DataFrame, features: list[str]) -> DataFrame:
     """Hashing gathers no vocabulary, and codes that training never saw do no harm."""
-    return FeatureHasher(inputCols=features, outputCol="features", numFeatures=4096).transform(rows)
+    hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=HASHED_FEATURES)
+    return hasher.transform(rows)
 
 
 def _features() -> dict[str, Column]:
-    """The amount's magnitude, both smooth and in steps; whether funds cover it; and the codes."""
+    """The amount's magnitude, both as a number and in steps; whether funds cover it; the codes."""
     magnitude = F.log10(F.greatest("reqamt", F.lit(1)))
     categories = {
         "amount_step": F.floor(magnitude * 2),
         "exceeds_funds": F.col("reqamt") > F.col("card_abal"),
         **{code: F.col(code) for code in CODES},
     }
-    named = {f"{name}_is": F.coalesce(value.cast("string"), F.lit("unknown")) for name, value in categories.items()}
-    return {"magnitude": magnitude, **named}
+    as_text = {
+        f"{name}_is": F.coalesce(value.cast("string"), F.lit("unknown"))
+        for name, value in categories.items()
+    }
+    return {"magnitude": F.floor(magnitude * 10) / 10, **as_text}

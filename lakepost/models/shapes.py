@@ -9,7 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakepost.operators import decoding
+from lakepost.functions.sql_text import string_array
+from lakepost.operators.decoding import filled_names
 from lakepost.schemas import RecordSchema
 from lakepost.workspace import stage
 
@@ -21,42 +22,54 @@ class ShapeClusters(NamedTuple):
     means: DataFrame
 
 
-def cluster_shapes(messages: DataFrame, schema: RecordSchema, k: int, seed: int = 0) -> ShapeClusters:
+def cluster_shapes(
+    messages: DataFrame, schema: RecordSchema, k: int, seed: int = 0
+) -> ShapeClusters:
     """Group the deliveries that are JSON objects into at most ``k`` clusters.
 
     A shape has a 1 for each field that the payload fills. K-means runs on the distinct shapes,
     weighted by their deliveries, which gives the same clusters for far less work. As it can end in
     a poor optimum, it has to beat a plain split by the number of filled fields to be used.
     """
-    objects = decoding.with_members(messages).where("members IS NOT NULL")
-    filled = F.array_intersect(decoding.names_array(schema.names), decoding.filled_names())
-    deliveries = stage(objects.select("delivery_id", F.array_join(filled, ",").alias("filled")), "shapes")
-
-    names = F.split("filled", ",")
-    shape = F.transform(decoding.names_array(schema.names), lambda n: F.array_contains(names, n).cast("double"))
-    counted = deliveries.groupBy("filled").agg(F.count("*").alias("weight")).withColumn("shape", shape)
-    shapes = stage(counted.withColumn("n_fields", _total(F.col("shape")).cast("int")), "distinct-shapes")
+    names = F.expr(string_array(schema.names))
+    filled = F.array_join(F.array_intersect(names, filled_names(schema)), ",").alias("filled")
+    deliveries = stage(messages.select("delivery_id", filled), "shapes").dropna()
+    shapes = stage(_distinct_shapes(deliveries, names), "distinct-shapes")
 
     band = F.floor(F.col("n_fields") / (len(schema.fields) // k + 1)).cast("int")
-    if shapes.isEmpty():
+    if k == 1 or shapes.isEmpty():
         learned = shapes.withColumn("prediction", band)
     else:
         points = shapes.withColumn("features", array_to_vector("shape"))
         learned = KMeans(k=k, seed=seed, weightCol="weight").fit(points).transform(points)
-    rivals = learned.select("*", F.posexplode(F.array("prediction", band)).alias("method", "cluster_no"))
+    groupings = F.posexplode(F.array("prediction", band)).alias("method", "cluster_no")
+    rivals = learned.select("*", groupings)
 
     means = stage(_cluster_means(rivals), "shape-means")
     costs = means.groupBy("method").agg(F.sum("cost").alias("cost"))
     best = costs.agg(F.min(F.struct("cost", "method"))["method"]).first()[0]
     means = means.where(F.col("method") == F.lit(best))
-    distance = _total(F.zip_with("shape", "mean_shape", lambda own, mean: (own - mean) * (own - mean)))
-    placed = rivals.join(means, ["method", "cluster_no"]).select("filled", "n_fields", "cluster_no", distance.alias("distance"))
+    squares = F.zip_with("shape", "mean_shape", lambda own, mean: (own - mean) * (own - mean))
+    placed = rivals.join(means, ["method", "cluster_no"]).select(
+        "filled", "n_fields", "cluster_no", _total(squares).alias("distance")
+    )
     return ShapeClusters(
-        deliveries=deliveries.join(placed, "filled").drop("filled"),
+        deliveries=deliveries.join(stage(placed, "placed-shapes"), "filled").drop("filled"),
         means=means.select("cluster_no", "n_deliveries", "mean_shape"),
     )
 
 
+def _distinct_shapes(deliveries: DataFrame, names: Column) -> DataFrame:
+    """Each list of ``filled`` fields once, with its ``weight``, ``shape`` and ``n_fields``."""
+    shape = F.transform(names, lambda name: F.array_contains("listed", name).cast("double"))
+    return (
+        deliveries.groupBy("filled")
+        .agg(F.count("*").alias("weight"), F.split("filled", ",").alias("listed"))
+        .select("filled", "weight", shape.alias("shape"))
+        .withColumn("n_fields", _total(F.col("shape")).cast("int"))
+    )
+
+
 def _cluster_means(assigned: DataFrame) -> DataFrame:
     """Per method and cluster: its size, mean shape and sum of squared distances from that."""
     size, ones = F.sum("weight"), F.sum(F.col("weight") * F.col("col").cast("long"))

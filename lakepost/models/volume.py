@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lakepost.errors import require_positive
 from lakepost.functions import clock
+from lakepost.operators.evaluation import computed_once
 
 HOURS_PER_WEEK = 7 * 24
 
@@ -16,7 +17,9 @@ HOURS_PER_WEEK = 7 * 24
 PRIOR_RECORDS = 20.0
 
 
-def forecast_week(records: DataFrame, key: str, time: Column, start: datetime, weeks: int) -> DataFrame:
+def forecast_week(
+    records: DataFrame, key: str, time: Column, start: datetime, weeks: int
+) -> DataFrame:
     """Learn from ``weeks`` whole weeks after ``start``, and forecast each hour of the next one.
 
     A key's forecast is its mean for the hour of the day, times its level for the day of the week.
@@ -27,8 +30,9 @@ def forecast_week(records: DataFrame, key: str, time: Column, start: datetime, w
     trained, horizon = weeks * HOURS_PER_WEEK, (weeks + 1) * HOURS_PER_WEEK
     hour, in_training = F.col("hour"), F.col("hour") < trained
     since_start = clock.micros_between(clock.instant(start), time)
+    whole_hours = clock.floor_div(since_start, clock.in_micros(timedelta(hours=1)))
     counts = (
-        records.select(key, clock.floor_div(since_start, clock.in_micros(timedelta(hours=1))).alias("hour"))
+        computed_once(records, hour=whole_hours)
         .where(F.col(key).isNotNull() & hour.between(0, horizon - 1))
         .groupBy(key, "hour")
         .count()
@@ -40,16 +44,19 @@ def forecast_week(records: DataFrame, key: str, time: Column, start: datetime, w
     hours = (
         series.where("is_known")
         .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1).cast("long"))))
-        .select(key, "hour", F.coalesce(F.try_element_at("counts", hour), F.lit(0)).alias("n_actual"))
+        .select(key, "hour", F.try_element_at("counts", hour).alias("n_actual"))
+        .fillna({"n_actual": 0})
     )
 
     def trained_total(*by: Column) -> Column:
         return F.sum(F.when(in_training, F.col("n_actual"))).over(Window.partitionBy(key, *by))
 
     hour_mean = trained_total(hour % 24) / (7 * weeks)
-    day_level = (trained_total(clock.floor_div(hour, 24) % 7) + PRIOR_RECORDS) / (trained_total() / 7 + PRIOR_RECORDS)
+    weekday_total, average_total = trained_total(F.floor(hour / 24) % 7), trained_total() / 7
+    day_level = (weekday_total + PRIOR_RECORDS) / (average_total + PRIOR_RECORDS)
+    hour_start = F.timestamp_add("HOUR", hour, clock.instant(start)).alias("hour_start")
     return (
         hours.withColumn("n_forecast", hour_mean * day_level)
         .where(~in_training)
-        .select(key, F.timestamp_add("HOUR", hour, clock.instant(start)).alias("hour_start"), "n_actual", "n_forecast")
+        .select(key, hour_start, "n_actual", "n_forecast")
     )

@@ -1,4 +1,4 @@
-"""Spreading XML elements over shards, cutting them into batches and joining each batch."""
+"""Spreading rows over shards, cutting them into batches and gathering each batch."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakepost.errors import require_positive
-from lakepost.functions import xml
 from lakepost.operators.ordered import count_before, with_running
 
 
@@ -21,7 +20,8 @@ def shard_of(number: Column, shards: int) -> Column:
 def cut_batches(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int) -> DataFrame:
     """Add ``batch``, counted from 0 per key, and ``ordinal``, the place in it counted from 1.
 
-    Every batch but a key's last holds exactly ``size`` rows.
+    Every batch but a key's last holds exactly ``size`` rows. Keys of any size are shared among
+    tasks, so the number of shards does not limit the parallelism.
     """
     require_positive(batch_size=size)
     placed = with_running(rows, keys, order, _place=count_before())
@@ -30,16 +30,7 @@ def cut_batches(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size
     ).drop("_place")
 
 
-def join_batches(placed: DataFrame, keys: Sequence[str], root_tag: str, *extra: Column) -> DataFrame:
-    """One message per batch: ``n_records``, ``payload`` and any ``extra`` aggregates."""
+def gather_batches(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per batch, with the array of its ``elements`` in order. No group exceeds a batch."""
     in_order = F.sort_array(F.collect_list(F.struct("ordinal", "element")))
-    return placed.groupBy(*keys, "batch").agg(
-        F.count("*").alias("n_records"),
-        document(in_order["element"], root_tag).alias("payload"),
-        *extra,
-    )
-
-
-def document(elements: Column, root_tag: str) -> Column:
-    """The message that holds an array of elements."""
-    return xml.wrap(F.array_join(elements, ""), root_tag)
+    return placed.groupBy(*keys, "batch").agg(in_order["element"].alias("elements"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ from lakepost.operators.traffic import first_deliveries
 from lakepost.sources.queues import ARRIVAL_ORDER
 from lakepost.workspace import stage
 
+# A pointer is settled once its ancestor is the root; only then is ``orphaned`` known.
+_SETTLED, _OPEN = "orphaned IS NOT NULL", "orphaned IS NULL"
+
 
 def trace_roots(messages: DataFrame) -> DataFrame:
     """Each message's ``root_id``, the ``n_links`` up to it, and whether the root is ``orphaned``.
@@ -17,39 +22,37 @@ def trace_roots(messages: DataFrame) -> DataFrame:
     are null where the links run into a cycle.
 
     Every message points at an ancestor and adopts that ancestor's pointer, so the distance covered
-    doubles with each pass. Only follow-up messages take part. A pass that settles nothing ends
-    the search, since what is left then can only lead into cycles.
+    doubles with each pass. Only follow-up messages take part, and a pass writes only those that
+    it moves. A pass that settles nothing ends the search: what is left can only lead into cycles.
     """
-    columns = ["message_id", "correlation_id", *ARRIVAL_ORDER]
-    link = F.nullif(F.col("correlation_id"), F.col("message_id"))
-    links = stage(
-        first_deliveries(messages.select(*columns), ["message_id"]).select("message_id", link.alias("link")),
-        "links",
-    )
-    starts = links.where("link IS NULL").select(
-        "message_id", F.col("message_id").alias("root_id"), F.lit(0).cast("long").alias("n_links"), F.lit(False).alias("orphaned")
-    )
-    pointers, n_open = _save(_first_pointers(links))
-    while n_open:
-        n_before = n_open
-        pointers, n_open = _save(_jump(pointers))
-        if n_open == n_before:
-            break
-    is_settled = F.col("orphaned").isNotNull()
-    traced = pointers.select(
+    envelopes = messages.select("message_id", "correlation_id", *ARRIVAL_ORDER)
+    link = F.nullif(F.col("correlation_id"), F.col("message_id")).alias("link")
+    links = stage(first_deliveries(envelopes, ["message_id"]).select("message_id", link), "links")
+
+    passes = [stage(_first_pointers(links), "pointers")]
+    n_before, n_open = None, passes[-1].where(_OPEN).count()
+    while n_open not in (0, n_before):
+        passes.append(stage(_jump(passes[-1].where(_OPEN), _current(passes)), "pointers"))
+        n_before, n_open = n_open, passes[-1].where(_OPEN).count()
+
+    traced = _current(passes).select(
         "message_id",
-        F.when(is_settled, F.col("ancestor")).alias("root_id"),
-        F.when(is_settled, F.col("n_links")).alias("n_links"),
+        F.when(F.expr(_SETTLED), F.col("ancestor")).alias("root_id"),
+        F.when(F.expr(_SETTLED), F.col("n_links")).alias("n_links"),
         "orphaned",
     )
-    return starts.unionByName(traced)
+    roots = links.where("link IS NULL").select("message_id", "message_id", F.lit(0), F.lit(False))
+    return traced.union(roots)
 
 
 def _first_pointers(links: DataFrame) -> DataFrame:
-    """The messages that have a link. ``orphaned`` stays null until ``ancestor`` is the root."""
-    parents = links.select(F.col("message_id").alias("link"), F.col("link").isNull().alias("parent_is_root"))
+    """The pointer of each message that has a link."""
+    parents = links.select(
+        F.col("message_id").alias("link"), F.col("link").isNull().alias("parent_is_root")
+    )
     is_orphan = F.col("parent_is_root").isNull()
-    return links.where("link IS NOT NULL").join(parents, "link", "left").select(
+    linked = links.where("link IS NOT NULL").join(parents, "link", "left")
+    return linked.select(
         "message_id",
         F.when(is_orphan, F.col("message_id")).otherwise(F.col("link")).alias("ancestor"),
         (~is_orphan).cast("long").alias("n_links"),
@@ -57,19 +60,20 @@ def _first_pointers(links: DataFrame) -> DataFrame:
     )
 
 
-def _jump(pointers: DataFrame) -> DataFrame:
-    """Move each unsettled pointer on to where its ancestor points.
+def _current(passes: list[DataFrame]) -> DataFrame:
+    """Every message's latest pointer: from the last pass, or from the one that settled it."""
+    return reduce(DataFrame.union, (each.where(_SETTLED) for each in passes[:-1]), passes[-1])
+
+
+def _jump(moving: DataFrame, pointers: DataFrame) -> DataFrame:
+    """Move each pointer on to where its ancestor points.
 
     Ancestors are unique, so Spark's skew handling can split the followers of a popular one.
     """
     onward = pointers.toDF("ancestor", "next_ancestor", "more_links", "next_orphaned")
-    moved = pointers.where("orphaned IS NULL").join(onward, "ancestor").select(
-        "message_id", "next_ancestor", F.col("n_links") + F.col("more_links"), "next_orphaned"
+    return moving.join(onward, "ancestor").select(
+        "message_id",
+        F.col("next_ancestor").alias("ancestor"),
+        (F.col("n_links") + F.col("more_links")).alias("n_links"),
+        F.col("next_orphaned").alias("orphaned"),
     )
-    return pointers.where("orphaned IS NOT NULL").union(moved)
-
-
-def _save(pointers: DataFrame) -> tuple[DataFrame, int]:
-    """Cut the lineage, and count the unsettled pointers."""
-    saved = stage(pointers, "pointers")
-    return saved, saved.where("orphaned IS NULL").count()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakepost.functions.records import record_digest
+from lakepost.operators.lookups import look_up
 from lakepost.operators.ordered import max_before, with_running
 from lakepost.schemas import RecordSchema
 from lakepost.sources.datasets import DRAW
@@ -34,12 +35,16 @@ def compare_with_lake(records: DataFrame, lake: DataFrame, schema: RecordSchema)
     The lake side of each join is reduced to one row per key first, so a transaction that is
     frequent on both sides multiplies nothing. Only numbers and digests are shuffled.
     """
-    # Wrapped in a struct, a null version equals a null version.
-    compared = ["utrnno", F.struct("utrnno_mq").alias("version"), record_digest(schema).alias("digest")]
+    compared = ["utrnno", "utrnno_mq", record_digest(schema).alias("digest")]
     stored = lake.where("utrnno IS NOT NULL").select(*compared)
     checked = records.select("delivery_id", *compared)
-    for name, key in {"n_stored": [], "n_of_version": ["version"], "n_equal": ["digest"]}.items():
-        checked = checked.join(stored.groupBy("utrnno", *key).agg(F.count("*").alias(name)), ["utrnno", *key], "left")
+    levels = {
+        "n_stored": ["utrnno"],
+        "n_of_version": ["utrnno", "utrnno_mq"],
+        "n_equal": ["digest"],
+    }
+    for name, keys in levels.items():
+        checked = look_up(checked, stored.groupBy(*keys).agg(F.count("*").alias(name)), keys)
     status = (
         F.when(F.col("utrnno").isNull(), "no_number")
         .when(F.col("n_stored").isNull(), "missing")
@@ -47,6 +52,5 @@ def compare_with_lake(records: DataFrame, lake: DataFrame, schema: RecordSchema)
         .when(F.col("n_of_version").isNotNull(), "conflict")
         .otherwise("other_version")
     )
-    return checked.select(
-        "delivery_id", "utrnno", F.coalesce("n_stored", F.lit(0)).alias("n_stored"), status.alias("status")
-    )
+    n_stored = F.coalesce("n_stored", F.lit(0)).alias("n_stored")
+    return checked.select("delivery_id", "utrnno", n_stored, status.alias("status"))

@@ -1,122 +1,116 @@
-"""JSON payloads to typed records, and the reasons why some cannot be decoded."""
+"""JSON payloads to typed records, and the reasons why some cannot be decoded.
+
+Every decoder adds the same three columns: the ``reason`` why a message is not valid, the
+``bad_fields`` at fault, and the struct ``record``, which means nothing unless the reason is null.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from lakepost.errors import SchemaError
 from lakepost.functions import strict_json
-from lakepost.functions.sql_text import identifier, literal
+from lakepost.functions.plain_json import is_plain
+from lakepost.functions.records import lacking_fields
+from lakepost.functions.sql_text import let, string_array
 from lakepost.operators.evaluation import computed_once
 from lakepost.schemas import RecordSchema
 
-# What becomes of a delivery.
-KEPT = "kept"
-EMPTY_KEY = "empty_key"
-NULL_KEY = "null_key"
-INVALID = "invalid"
+# Why a payload is not valid. The first that applies is given.
+NO_PAYLOAD = "no_payload"
+NOT_OBJECT = "not_object"
+WRONG_TYPE = "wrong_type"
+MISSING_FIELD = "missing_field"
+
 
+def require_decodable(schema: RecordSchema) -> None:
+    """Refuse a schema with a type that messages cannot carry."""
+    unsupported = [f.name for f in schema.fields if not (f.is_string or f.is_integer)]
+    if unsupported:
+        raise SchemaError(f"messages can only carry int, long and string fields: {unsupported}")
 
-def decode(messages: DataFrame, schema: RecordSchema) -> DataFrame:
-    """Add ``valid`` and the struct ``record``, which means nothing unless the payload is valid.
+
+def decode(
+    messages: DataFrame, schema: RecordSchema, only: Collection[str] | None = None
+) -> DataFrame:
+    """Add ``reason``, ``bad_fields`` and ``record`` to messages with a JSON ``payload``.
 
     A valid payload is one strict JSON object with no name twice. Each field of the schema is a
     JSON string or an in-range integer literal as declared, or, if nullable, null or absent. Names
     count at the top level only and are case-sensitive; those outside the schema are ignored.
+
+    ``only`` names the fields that the caller needs. Other nullable ones are checked, but not read.
     """
-    parsed = messages.selectExpr("*", f"{strict_json.parse_typed('payload', schema)} AS _parsed")
-    opened = parsed.selectExpr(
-        *map(identifier, messages.columns),
-        f"{strict_json.content('_parsed')} AS _fields",
-        f"{strict_json.is_one_object('_parsed')} AS _one_object",
+    require_decodable(schema)
+    fields = [f for f in schema.fields if only is None or f.name in only or not f.nullable]
+    as_sent = T.StructType([T.StructField(field.name, field.spark_type) for field in fields])
+    as_stored = T.StructType([T.StructField(field.column, field.spark_type) for field in fields])
+
+    fault = F.when(is_plain(F.col("payload"), schema), None).otherwise(_fault(schema))
+    reason = F.col("_fault.reason")
+    decoded = computed_once(
+        messages.withColumn("_fault", fault),
+        reason=reason,
+        bad_fields=F.col("_fault.bad_fields"),
+        record=F.when(reason.isNull(), F.from_json("payload", as_sent)).cast(as_stored),
     )
-    values = []
-    for field in schema.fields:
-        value = f"_fields.{identifier(field.name)}"
-        values += [literal(field.column), strict_json.unmarked(value) if field.is_string else value]
-    return computed_once(
-        opened,
-        valid=F.expr(f"_one_object AND {strict_json.fits_schema('_fields', 'payload', schema)}"),
-        record=F.expr(f"named_struct({', '.join(values)})"),
-    ).drop("_fields", "_one_object")
-
-
-def valid_records(messages: DataFrame, schema: RecordSchema) -> DataFrame:
-    """The valid deliveries, with the schema's columns in place of the payload."""
+    return check_required(decoded.drop("_fault"), schema)
+
+
+def check_required(decoded: DataFrame, schema: RecordSchema) -> DataFrame:
+    """Give an otherwise valid record that lacks required fields its reason and their names."""
+    if not schema.required:
+        return decoded
+    lacking = F.when(F.col("reason").isNull(), lacking_fields(schema, "record"))
+    lacks_any = F.col("_lacking") != ""
+    verdict = {
+        "reason": F.when(lacks_any, MISSING_FIELD).otherwise(F.col("reason")),
+        "bad_fields": F.when(lacks_any, F.col("_lacking")).otherwise(F.col("bad_fields")),
+    }
+    return decoded.withColumn("_lacking", lacking).withColumns(verdict).drop("_lacking")
+
+
+def valid_records(
+    messages: DataFrame, schema: RecordSchema, only: Collection[str] | None = None
+) -> DataFrame:
+    """The valid deliveries, with the record's columns in place of the payload."""
     envelope = [name for name in messages.columns if name != "payload"]
-    return decode(messages, schema).where("valid").select(*envelope, "record.*")
-
-
-def outcome(schema: RecordSchema, key_field: str | None) -> Column:
-    """What the key filter makes of a decoded row. Without a key field it keeps all valid ones.
-
-    Only the empty string is an empty key: white space and any number are kept.
-    """
-    result = F.when(~F.col("valid"), INVALID)
-    if key_field:
-        field = schema.field(key_field)
-        key = F.col("record")[field.column]
-        result = result.when(key.isNull(), NULL_KEY)
-        if field.is_string:
-            result = result.when(key == "", EMPTY_KEY)
-    return result.otherwise(KEPT)
+    return decode(messages, schema, only).where("reason IS NULL").select(*envelope, "record.*")
 
 
-def with_members(messages: DataFrame) -> DataFrame:
-    """Add ``members``, a map of marked texts (see :mod:`lakepost.functions.strict_json`).
+def filled_names(schema: RecordSchema) -> Column:
+    """The top-level names of ``payload`` whose value is not null, whatever its type.
 
     It is null unless the payload is one strict JSON object with no name twice.
     """
-    parsed = messages.selectExpr("*", f"{strict_json.parse_members('payload')} AS _parsed")
-    members = strict_json.content("_parsed")
-    distinct = strict_json.are_distinct(f"map_keys({members})")
-    checked = f"if({strict_json.is_one_object('_parsed')} AND {distinct}, {members}, NULL)"
-    return computed_once(parsed, members=F.expr(checked)).drop("_parsed")
+    payload = F.col("payload")
+    filled = F.map_filter(F.expr(strict_json.members("payload")), lambda _, text: text.isNotNull())
+    has_only_values = is_plain(payload, schema) & ~payload.contains("null")
+    return F.when(has_only_values, F.json_object_keys(payload)).otherwise(F.map_keys(filled))
 
 
-def wrongly_typed(schema: RecordSchema) -> Column:
-    """The ``members`` that are fields of the schema, but hold a value of another type."""
-    right = strict_json.has_type("_text", strict_json.declared_type("_name", schema))
-    return F.expr(f"map_filter(members, (_name, _text) -> NOT {right})")
+def wrongly_typed(members: str, schema: RecordSchema) -> str:
+    """SQL for the members that are fields of the schema, but hold a value of another type."""
+    is_right = strict_json.suits_field("_text", "_name", schema)
+    return f"map_filter({members}, (_name, _text) -> NOT {is_right})"
 
 
-def filled_names() -> Column:
-    """The names of the ``members`` that are not null."""
-    return F.expr("map_keys(map_filter(members, (_name, _text) -> _text IS NOT NULL))")
+def _fault(schema: RecordSchema) -> Column:
+    """The ``reason`` and ``bad_fields`` of a payload; null if its form and types are right."""
 
+    def fault(reason: str, bad_fields: str = "NULL") -> str:
+        return f"named_struct('reason', '{reason}', 'bad_fields', {bad_fields})"
 
-def missing_fields(schema: RecordSchema) -> Column:
-    """The required fields that ``members`` lacks or holds null for, in schema order."""
-    return F.array_except(names_array([field.name for field in schema.required]), filled_names())
-
-
-def names_array(names: list[str]) -> Column:
-    """A constant array of names."""
-    return F.expr(f"cast(array({', '.join(map(literal, names))}) AS array<string>)")
-
-
-def explain_rejections(rejected: DataFrame, schema: RecordSchema) -> DataFrame:
-    """Replace ``outcome`` by the first ``reason`` that applies, and name the ``bad_fields``.
-
-    An invalid payload is ``no_payload``, ``not_object``, ``wrong_type`` or ``missing_field``.
-    This parses the payloads again, so give it the rejected rows only.
-    """
-    found = with_members(rejected).withColumns(
-        {
-            "_wrong": F.array_intersect(names_array(schema.names), F.map_keys(wrongly_typed(schema))),
-            "_missing": missing_fields(schema),
-        }
-    )
-    is_wrong, is_missing = F.size("_wrong") > 0, F.size("_missing") > 0
-    reason = (
-        F.when(F.col("outcome") != INVALID, F.col("outcome"))
-        .when(F.coalesce("payload", F.lit("")).rlike(r"\A[ \t\r\n]*+\z"), "no_payload")
-        .when(is_wrong, "wrong_type")
-        .when(is_missing, "missing_field")
-        .otherwise("not_object")
-    )
-    at_fault = F.when(is_wrong, F.col("_wrong")).when(is_missing, F.col("_missing"))
-    envelope = [name for name in rejected.columns if name not in ("outcome", "payload")]
-    return found.select(
-        *envelope, reason.alias("reason"), F.array_join(at_fault, ",").alias("bad_fields"), "payload"
+    in_schema_order = f"array_join(array_intersect({string_array(schema.names)}, _wrong), ',')"
+    type_fault = let(
+        "_wrong",
+        f"map_keys({wrongly_typed(strict_json.members('payload'), schema)})",
+        f"""CASE WHEN _wrong IS NULL THEN {fault(NOT_OBJECT)}
+                 WHEN size(_wrong) > 0 THEN {fault(WRONG_TYPE, in_schema_order)} END""",
     )
+    is_blank = r"payload IS NULL OR payload RLIKE r'\A[ \t\r\n]*+\z'"
+    return F.expr(f"if({is_blank}, {fault(NO_PAYLOAD)}, {type_fault})")

@@ -11,7 +11,8 @@ from lakepost.functions import xml
 def audit_texts(records: DataFrame, field: str, tag: str, by: str) -> DataFrame:
     """Per value of ``by``: the texts that each rewrite would touch, and the bytes to be sent."""
     text = F.col(field)
-    sized = records.withColumn("_size", F.octet_length(xml.element(records.schema[field], tag)).cast("long"))
+    element = xml.element(records.schema[field], tag)
+    sized = records.withColumn("_size", F.octet_length(element).cast("long"))
     return sized.groupBy(by).agg(
         F.count("*").alias("n_records"),
         F.count_if(text == "").alias("n_empty"),
@@ -33,8 +34,12 @@ def one_line_losses(placed: DataFrame, field: str) -> DataFrame:
     text = F.col(field)
     breaks = xml.has_line_break(text)
     first_break = F.min(F.when(breaks, F.col("ordinal"))).over(Window.partitionBy("shard", "batch"))
-    fate = F.when(F.col("ordinal") > first_break, "lost").when(breaks, "cut").when(text.contains(","), "altered")
-    received = F.replace(xml.first_line(text), F.lit(","), F.lit(";"))
+    fate = (
+        F.when(F.col("ordinal") > first_break, "lost")
+        .when(breaks, "cut")
+        .when(text.contains(","), "altered")
+    )
+    received = xml.without_commas(xml.first_line(text))
     return (
         placed.withColumn("fate", fate)
         .where(F.col("fate").isNotNull())

@@ -11,9 +11,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakepost.errors import OptionError
 from lakepost.functions import clock
-from lakepost.operators.ordered import max_before, with_running
+from lakepost.operators.ordered import max_before, min_before, with_running
 from lakepost.sources.queues import ARRIVAL_ORDER, message_time
+from lakepost.workspace import stage
 
 ON_TIME, LATE, DROPPED = "on_time", "late", "dropped"
 
@@ -23,11 +25,13 @@ def late_deliveries(messages: DataFrame, width: timedelta) -> DataFrame:
 
     Adds ``window_start``, ``watermark_ts`` and ``late_ms``. Without ``sent_ts`` none is late.
     """
-    timed = messages.where(F.col("sent_ts").isNotNull())
-    marked = with_running(timed, ["queue_name"], ARRIVAL_ORDER, watermark_ts=max_before(F.col("sent_ts")))
+    sent = F.col("sent_ts")
+    timed = messages.where(sent.isNotNull())
+    marked = with_running(timed, ["queue_name"], ARRIVAL_ORDER, watermark_ts=max_before(sent))
+    late_ms = clock.millis_between(F.col("window_start") + width, F.col("watermark_ts"))
     return (
-        marked.withColumn("window_start", clock.window_start(F.col("sent_ts"), width))
-        .withColumn("late_ms", clock.millis_between(F.col("window_start") + width, F.col("watermark_ts")))
+        marked.withColumn("window_start", clock.window_start(sent, width))
+        .withColumn("late_ms", late_ms)
         .where(F.col("late_ms") >= 0)
     )
 
@@ -37,10 +41,42 @@ def with_timeliness(
 ) -> DataFrame:
     """Add ``window_start`` and ``timeliness``, under one watermark for all queues.
 
-    ``watermark`` is the one that earlier input left behind.
+    ``watermark`` is the one that earlier input left behind. The deliveries are never sorted: each
+    is only compared with the two that closed its window and that used up its allowed lateness.
     """
-    marked = with_running(messages, [], ARRIVAL_ORDER, _seen=max_before(message_time()))
-    seen, end = F.greatest("_seen", clock.instant(watermark)), F.col("window_start") + width
-    timeliness = F.when(seen >= end + allowed, DROPPED).when(seen >= end, LATE).otherwise(ON_TIME)
-    windowed = marked.withColumn("window_start", clock.window_start(message_time(), width))
-    return windowed.withColumn("timeliness", timeliness).drop("_seen")
+    if allowed < timedelta(0):
+        raise OptionError(f"the allowed lateness must not be negative, not {allowed}")
+    windowed = messages.withColumn("window_start", clock.window_start(message_time(), width))
+    arrival, before = F.struct(*ARRIVAL_ORDER), clock.instant(watermark)
+    end = F.col("window_start") + width
+    timeliness = (
+        F.when((before >= end + allowed) | (arrival > F.col("expired_by")), DROPPED)
+        .when((before >= end) | (arrival > F.col("closed_by")), LATE)
+        .otherwise(ON_TIME)
+    )
+    judged = windowed.join(_deadlines(windowed, width, allowed), "window_start")
+    return judged.select(*windowed.columns, timeliness.alias("timeliness"))
+
+
+def _deadlines(windowed: DataFrame, width: timedelta, allowed: timedelta) -> DataFrame:
+    """Per window, the arrivals that it is ``closed_by`` and ``expired_by``, if any.
+
+    A delivery closes all windows before its own, and expires all before that of its time less
+    the allowed lateness.
+    """
+    oldest_open = clock.window_start(message_time() - allowed, width)
+    effects = windowed.withColumn("oldest_open", oldest_open).select(
+        F.struct(*ARRIVAL_ORDER).alias("arrival"),
+        F.posexplode(F.array("window_start", "oldest_open")).alias("effect", "window_start"),
+    )
+    firsts = effects.groupBy("window_start").agg(
+        F.min(F.when(F.col("effect") == 0, F.col("arrival"))).alias("closes"),
+        F.min(F.when(F.col("effect") == 1, F.col("arrival"))).alias("expires"),
+    )
+    return with_running(
+        stage(firsts.withColumn("age", -clock.to_micros(F.col("window_start"))), "window-firsts"),
+        keys=[],
+        order=["age"],
+        closed_by=min_before(F.col("closes")),
+        expired_by=min_before(F.col("expires")),
+    )

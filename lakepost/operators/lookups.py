@@ -1,0 +1,20 @@
+"""Joining rows with an aggregate when one key may hold a large share of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join a table that has one row per key. Null keys match each other.
+
+    Spark splits the task of a hot key only if both sides of the join come straight from a shuffle,
+    which an aggregate on the same keys does not. Joining on the keys as one struct gives the table
+    a shuffle of its own, and so lets the hot key be split.
+    """
+    key = F.struct(*keys)
+    keyed = table.withColumn("_key", key).drop(*keys)
+    return rows.withColumn("_key", key).join(keyed, "_key", how).drop("_key")

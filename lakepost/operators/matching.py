@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakepost.functions import clock
@@ -24,7 +24,7 @@ def match_scores(events: DataFrame, within: timedelta) -> DataFrame:
     """
     micros, is_score = clock.to_micros(F.col("event_ts")), F.col("is_score")
 
-    def point(kind: int, later: timedelta = timedelta(0)):
+    def point(kind: int, later: timedelta = timedelta(0)) -> Column:
         return F.struct((-micros - clock.in_micros(later)).alias("ago"), F.lit(kind).alias("kind"))
 
     points = F.when(is_score, F.array(point(_SCORE))).otherwise(
@@ -41,12 +41,16 @@ def match_scores(events: DataFrame, within: timedelta) -> DataFrame:
     at_start = F.col("kind") == _SPAN_START
     n_scores = F.sum(F.when(at_start, F.col("n_met")).otherwise(-F.col("n_met")))
     wait_ms = clock.millis_between(F.col("event_ts"), F.col("nearest.event_ts"))
+
+    def if_matched(value: Column) -> Column:
+        return F.when(n_scores > 0, F.max(F.when(at_start, value)))
+
     return (
         timeline.where(~is_score)
         .groupBy(F.col("event_id").alias("delivery_id"), "utrnno")
         .agg(
             n_scores.alias("n_scores"),
-            F.when(n_scores > 0, F.max(F.when(at_start, F.col("nearest.event_id")))).alias("summary_id"),
-            F.when(n_scores > 0, F.max(F.when(at_start, wait_ms))).alias("wait_ms"),
+            if_matched(F.col("nearest.event_id")).alias("summary_id"),
+            if_matched(wait_ms).alias("wait_ms"),
         )
     )

@@ -30,12 +30,14 @@ def find_panes(
     time: str,
     delay: timedelta,
     last_panes: DataFrame | None = None,
+    origin: int = 0,
     lookahead: int = LOOKAHEAD,
 ) -> DataFrame:
     """The panes that ``rows`` open: ``keys``, ``pane_no`` counted from 0, and ``pane_start``.
 
     ``last_panes`` has the latest pane of each key from earlier rows; the chains go on from there.
-    Neither keys nor times may be null.
+    Neither keys nor times may be null. ``origin``, in microseconds since the epoch, is where the
+    cells of a new key are laid from; the time of the first row saves a pass.
     """
     length = clock.in_micros(delay)
     require_positive(delay_microseconds=length, lookahead=lookahead)
@@ -49,7 +51,8 @@ def find_panes(
 
     passes = []
     while True:
-        passes.append(stage(_follow_chains(pending, keys, length, lookahead), "pane-starts"))
+        followed = _follow_chains(pending, keys, origin, length, lookahead)
+        passes.append(stage(followed, "pane-starts"))
         stalled = passes[-1].where("stalled")
         if stalled.isEmpty():
             break
@@ -77,13 +80,16 @@ def assign_panes(
     by_cell = panes.withColumn("_cell", F.explode(F.array(first_cell, first_cell + 1)))
     in_cells = rows.withColumn("_cell", clock.floor_div(clock.to_micros(F.col(time)), length))
     waited = clock.micros_between(F.col("pane_start"), F.col(time))
-    return in_cells.join(by_cell, [*keys, "_cell"]).where(waited.between(0, length - 1)).drop("_cell")
+    candidates = in_cells.join(by_cell, [*keys, "_cell"])
+    return candidates.where(waited.between(0, length - 1)).drop("_cell")
 
 
-def _follow_chains(pending: DataFrame, keys: Sequence[str], length: int, lookahead: int) -> DataFrame:
+def _follow_chains(
+    pending: DataFrame, keys: Sequence[str], origin: int, length: int, lookahead: int
+) -> DataFrame:
     """Per key, the ``starts`` that this pass proves, and whether it ``stalled`` before the end."""
     chain = [*keys, "last_no", "due"]
-    cell = clock.floor_div(F.col("at") - F.coalesce("due", F.lit(0)), length)
+    cell = clock.floor_div(F.col("at") - F.coalesce("due", F.lit(origin)), length)
     heads = (
         pending.where("due IS NULL OR at >= due")
         .withColumn("cell", cell)

@@ -2,36 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakepost.functions import strict_json
-from lakepost.functions.sql_text import identifier, is_one_of
+from lakepost.functions.plain_json import is_plain
+from lakepost.functions.sql_text import identifier, is_one_of, string_array
 from lakepost.operators import decoding
 from lakepost.operators.evaluation import computed_once
-from lakepost.schemas import RecordSchema
+from lakepost.schemas import Field, RecordSchema
 
-_NULL, _EMPTY, _BLANK, _FILLED = range(4)
+# What a field of a valid delivery holds, as one letter.
+_NULL, _EMPTY, _BLANK, _FILLED = "nebf"
 
 
 def missing_fields(messages: DataFrame, schema: RecordSchema) -> DataFrame:
     """The deliveries that are JSON objects but lack required fields, with those fields' names."""
-    objects = decoding.with_members(messages).where("members IS NOT NULL")
-    lacking = computed_once(objects, missing=decoding.missing_fields(schema)).where("size(missing) > 0")
-    return lacking.select(
-        "delivery_id",
-        "queue_name",
-        F.size("missing").alias("n_missing"),
-        F.array_join("missing", ",").alias("missing_fields"),
+    required = F.expr(string_array(field.name for field in schema.required))
+    missing = F.array_except(required, decoding.filled_names(schema))
+    return (
+        computed_once(messages, missing=missing)
+        .where(F.size("missing") > 0)
+        .select(
+            "delivery_id",
+            "queue_name",
+            F.size("missing").alias("n_missing"),
+            F.array_join("missing", ",").alias("missing_fields"),
+        )
     )
 
 
 def unknown_fields(messages: DataFrame, schema: RecordSchema) -> DataFrame:
     """Per queue, name outside the schema and kind of value: how often and when it was sent."""
-    unknown = f"map_filter(members, (_name, _text) -> NOT {is_one_of('_name', schema.names)})"
-    # Listing the names is far cheaper than reading the values, and clears most payloads.
-    strangers = f"exists(json_object_keys(payload), _name -> NOT {is_one_of('_name', schema.names)})"
-    members = decoding.with_members(messages.where(strangers)).select(
+    is_known = is_one_of("_name", schema.names)
+    unknown = f"map_filter({strict_json.members('payload')}, (_name, _text) -> NOT {is_known})"
+    unusual = messages.where(~is_plain(F.col("payload"), schema.within(schema)))
+    members = unusual.select(
         "queue_name", "received_ts", F.explode(F.expr(unknown)).alias("field_name", "text")
     )
     kind = F.expr(strict_json.kind("text")).alias("json_kind")
@@ -47,28 +53,28 @@ def key_filter_effects(messages: DataFrame, schema: RecordSchema) -> DataFrame:
 
     ``n_blank`` counts the kept ones whose value is only spaces.
     """
-    states = []
-    for field in schema.fields:
-        value = identifier(field.column)
-        text = f"WHEN {value} = '' THEN {_EMPTY} WHEN ltrim({value}) = '' THEN {_BLANK}"
-        states.append(
-            f"CASE WHEN {value} IS NULL THEN {_NULL} {text * field.is_string} ELSE {_FILLED} END"
-        )
+    records = decoding.valid_records(messages.select("queue_name", "payload"), schema)
     # Messages come in few patterns, so count those before taking them apart by field.
-    patterns = (
-        decoding.valid_records(messages.select("queue_name", "payload"), schema)
-        .groupBy("queue_name", F.expr(f"array({', '.join(states)})").alias("states"))
-        .count()
-    )
-    fields = patterns.select("queue_name", "count", F.posexplode("states").alias("place", "state"))
+    pattern = F.expr(f"concat({', '.join(map(_state, schema.fields))})")
+    patterns = records.groupBy("queue_name", pattern.alias("pattern")).count()
+    fields = patterns.select("*", F.posexplode(F.expr(string_array(schema.names))))
+    state = F.substring("pattern", F.col("pos") + 1, 1)
 
-    def deliveries(*wanted: int):
-        return F.sum(F.when(F.col("state").isin(*wanted), F.col("count")).otherwise(0))
+    def deliveries(*states: str) -> Column:
+        return F.sum(F.when(state.isin(*states), F.col("count")).otherwise(0))
 
-    name = decoding.names_array(schema.names)[F.col("place")].alias("field_name")
-    return fields.groupBy("queue_name", name).agg(
+    return fields.groupBy("queue_name", F.col("col").alias("field_name")).agg(
         deliveries(_NULL).alias("n_null"),
         deliveries(_EMPTY).alias("n_empty"),
         deliveries(_BLANK, _FILLED).alias("n_kept"),
         deliveries(_BLANK).alias("n_blank"),
     )
+
+
+def _state(field: Field) -> str:
+    value = identifier(field.column)
+    branches = [f"WHEN {value} IS NULL THEN '{_NULL}'"]
+    if field.is_string:
+        branches.append(f"WHEN {value} = '' THEN '{_EMPTY}'")
+        branches.append(f"WHEN ltrim({value}) = '' THEN '{_BLANK}'")
+    return f"CASE {' '.join(branches)} ELSE '{_FILLED}' END"

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakepost.functions import strict_json
-from lakepost.functions.sql_text import literal
-from lakepost.operators.decoding import with_members, wrongly_typed
+from lakepost.functions.sql_text import let, literal
+from lakepost.operators.decoding import NOT_OBJECT, WRONG_TYPE, check_required, wrongly_typed
 from lakepost.operators.evaluation import computed_once
 from lakepost.schemas import RecordSchema
 
@@ -23,37 +23,42 @@ def decode_with_repairs(messages: DataFrame, schema: RecordSchema) -> DataFrame:
 
     This is slower than plain decoding, so give it the quarantined rows only.
     """
-    wrong = with_members(messages).withColumn("_wrong", wrongly_typed(schema))
-    repaired = wrong.withColumn("_repairs", _repairs(schema))
-    values = []
-    for field in schema.fields:
-        name = literal(field.name)
-        text = f"coalesce(_repairs[{name}], members[{name}])"
-        number = f"try_cast({text} AS {field.avro_type})"
-        values += [literal(field.column), strict_json.unmarked(text) if field.is_string else number]
-    conditions = [
-        "members IS NOT NULL",
-        "forall(map_values(_repairs), _text -> _text IS NOT NULL)",
-        *(f"members[{literal(field.name)}] IS NOT NULL" for field in schema.required),
-    ]
-    return computed_once(
-        repaired,
+    parsed = messages.withColumn("_members", F.expr(strict_json.members("payload")))
+    beyond_repair = F.map_keys(F.map_filter("_repairs", lambda _, text: text.isNull()))
+    is_wrong = F.size(beyond_repair) > 0
+    decoded = computed_once(
+        parsed.withColumn("_repairs", _repairs(schema)),
         n_repaired=F.array_size(F.map_keys("_repairs")),
-        valid=F.expr(" AND ".join(conditions)),
-        record=F.expr(f"named_struct({', '.join(values)})"),
-    ).drop("members", "_wrong", "_repairs")
+        reason=F.when(F.col("_members").isNull(), NOT_OBJECT).when(is_wrong, WRONG_TYPE),
+        bad_fields=F.when(is_wrong, F.array_join(beyond_repair, ",")),
+        record=_record(schema),
+    )
+    return check_required(decoded.drop("_members", "_repairs"), schema)
 
 
 def _repairs(schema: RecordSchema) -> Column:
     """The marked text of each wrongly typed member after its repair; null where none fits."""
-    wanted = strict_json.declared_type("_name", schema)
-    tagged = "from_json(_text, 'map<string, string>')"
+    untagged = let(
+        "_tagged",
+        "from_json(_text, 'map<string, string>')",
+        f"if(size(_tagged) = 1, _tagged[{strict_json.declared_type('_name', schema)}], NULL)",
+    )
     attempt = f"""
-        CASE WHEN startswith(_text, '{{') THEN if(size({tagged}) = 1, {tagged}[{wanted}], NULL)
+        CASE WHEN startswith(_text, '{{') THEN {untagged}
              WHEN {strict_json.is_string("_text")} THEN {strict_json.unmarked("_text")}
              WHEN {strict_json.is_digits("_text")} THEN {strict_json.marked("_text")}
         END"""
-    fits = strict_json.has_type("_attempt", wanted)
-    return F.expr(f"""
-        transform_values(_wrong, (_name, _text) ->
-            get(filter(array({attempt}), _attempt -> {fits}), 0))""")
+    suits = strict_json.suits_field("_attempt", "_name", schema)
+    repair = let("_attempt", attempt, f"if({suits}, _attempt, NULL)")
+    wrong = wrongly_typed("_members", schema)
+    return F.expr(f"transform_values({wrong}, (_name, _text) -> {repair})")
+
+
+def _record(schema: RecordSchema) -> Column:
+    values = []
+    for field in schema.fields:
+        name = literal(field.name)
+        text = f"coalesce(_repairs[{name}], _members[{name}])"
+        number = f"try_cast({text} AS {field.avro_type})"
+        values += [literal(field.column), strict_json.unmarked(text) if field.is_string else number]
+    return F.expr(f"named_struct({', '.join(values)})")

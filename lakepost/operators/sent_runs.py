@@ -27,7 +27,7 @@ def classify(sent: DataFrame, grammar: BatchGrammar) -> DataFrame:
 
 
 def unpack(sent: DataFrame, grammar: BatchGrammar, field: str) -> DataFrame:
-    """One row per whole record, with its unescaped text as ``field``, also from cut-off messages."""
+    """One row per whole record, also of cut-off messages, with its plain text as ``field``."""
     payload = F.col("payload")
     records = sent.withColumn("intact", grammar.is_closed(payload)).select(
         "outbound_id", "run_id", "intact", F.posexplode(grammar.elements(payload))
@@ -44,7 +44,8 @@ def unpack(sent: DataFrame, grammar: BatchGrammar, field: str) -> DataFrame:
 def reconcile(sent: DataFrame, grammar: BatchGrammar) -> DataFrame:
     """Per run: its totals, and the first thing that is wrong with it, or ``complete``."""
     is_data, is_final = F.col("n_records") > 0, F.col("is_final")
-    runs = classify(sent, grammar).groupBy("run_id").agg(
+    messages = classify(sent, grammar)
+    runs = messages.groupBy("run_id").agg(
         F.count_if(is_data).alias("n_data"),
         F.count_if(~is_data & ~is_final & F.col("declared").isNull()).alias("n_damaged"),
         F.sum("n_records").alias("n_records"),
@@ -64,7 +65,8 @@ def reconcile(sent: DataFrame, grammar: BatchGrammar) -> DataFrame:
         .when(F.col("n_records") > declared, "too_many")
         .otherwise("complete")
     )
-    return runs.select("run_id", "n_data", "n_damaged", "n_records", declared, status.alias("status"))
+    totals = ["n_data", "n_damaged", "n_records", "declared_count"]
+    return runs.select("run_id", *totals, status.alias("status"))
 
 
 def resent(sent: DataFrame, grammar: BatchGrammar) -> DataFrame:
@@ -75,10 +77,15 @@ def resent(sent: DataFrame, grammar: BatchGrammar) -> DataFrame:
     """
     payload = F.col("payload")
     messages = sent.where(grammar.is_data(payload)).select(
-        "run_id", "outbound_id", F.xxhash64(payload).alias("digest"), grammar.elements(payload).alias("all")
+        "run_id",
+        "outbound_id",
+        F.xxhash64(payload).alias("digest"),
+        grammar.elements(payload).alias("all"),
     )
-    listed = messages.withColumn("once", F.array_distinct("all")).withColumn("n_once", F.size("once")).select(
-        "run_id", "outbound_id", "digest", "n_once", F.posexplode(F.concat("once", "all")).alias("pos", "element")
+    listed = (
+        messages.withColumn("once", F.array_distinct("all"))
+        .withColumn("n_once", F.size("once"))
+        .select("*", F.posexplode(F.concat("once", "all")).alias("pos", "element"))
     )
     return (
         listed.groupBy("run_id", "element")

@@ -34,8 +34,9 @@ def transform(messages: DataFrame, stylesheet: str) -> DataFrame:
     """
     spark, source = messages.sparkSession, F.lit(stylesheet)
     _equip(spark)
+    compiles = F.reflect(F.lit(_CLASS), F.lit("check"), source)
     try:
-        spark.range(1, numPartitions=1).select(F.reflect(F.lit(_CLASS), F.lit("check"), source)).first()
+        spark.range(1, numPartitions=1).select(compiles).first()
     except Py4JJavaError as error:
         raise OptionError("the stylesheet does not compile") from error
 

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakepost.functions import sketches
-from lakepost.functions.sql_text import identifier
-from lakepost.operators.decoding import names_array
+from lakepost.functions.sql_text import identifier, string_array
 
 # Sketches are merged in so many groups first, so that no task merges one from every other task.
 MERGE_GROUPS = 256
@@ -28,7 +27,7 @@ def cardinalities(records: DataFrame) -> DataFrame:
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_distinct"),
     )
     fields = records.sparkSession.range(1).select(
-        F.posexplode(names_array(records.columns)).alias("pos", "field_name")
+        F.posexplode(F.expr(string_array(records.columns))).alias("pos", "field_name")
     )
     return fields.join(found, "pos", "left").drop("pos").fillna(0)
 
@@ -40,22 +39,23 @@ def hot_keys(records: DataFrame, fields: Sequence[str], share: float) -> DataFra
     by less than a quarter of ``share``: every such value is reported, and none below half of it.
     """
     tracked, reported = int(16 / share), int(2 / share)
-    partial = records.select(_merge_group(), *fields).groupBy("merge_group").agg(
-        F.count("*").alias("n_total"),
-        *(F.expr(f"approx_top_k_accumulate({identifier(f)}, {tracked})").alias(f) for f in fields),
-    )
-    frequent = [
-        F.expr(f"approx_top_k_estimate(approx_top_k_combine({identifier(f)}, {tracked}), {reported})")
-        for f in fields
-    ]
+    accumulated, frequent = [], []
+    for field in fields:
+        column = identifier(field)
+        accumulated.append(F.expr(f"approx_top_k_accumulate({column}, {tracked})").alias(field))
+        combined = f"approx_top_k_combine({column}, {tracked})"
+        frequent.append(F.expr(f"approx_top_k_estimate({combined}, {reported})"))
+    groups = records.select(_merge_group(), *fields).groupBy("merge_group")
+    partial = groups.agg(F.count("*").alias("n_total"), *accumulated)
     merged = partial.agg(
         F.sum("n_total").alias("n_total"),
         F.map_from_arrays(F.lit(list(fields)), F.array(*frequent)).alias("by_field"),
     )
     by_field = merged.select("n_total", F.explode("by_field").alias("field_name", "items"))
     items = by_field.select("field_name", F.inline("items").alias("key_value", "n_rows"), "n_total")
-    return items.where(F.col("key_value").isNotNull() & (F.col("n_rows") >= 0.75 * share * F.col("n_total")))
+    is_frequent = F.col("n_rows") >= 0.75 * share * F.col("n_total")
+    return items.where(F.col("key_value").isNotNull() & is_frequent)
 
 
-def _merge_group():
+def _merge_group() -> Column:
     return (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")

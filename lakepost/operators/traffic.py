@@ -37,7 +37,8 @@ def backlog(messages: DataFrame) -> DataFrame:
     )
     minute = clock.window_start(F.col("col"), timedelta(minutes=1)).alias("minute_start")
     minutes = moves.groupBy("queue_name", minute).agg(
-        F.count_if(F.col("pos") == 0).alias("n_entered"), F.count_if(F.col("pos") == 1).alias("n_left")
+        F.count_if(F.col("pos") == 0).alias("n_entered"),
+        F.count_if(F.col("pos") == 1).alias("n_left"),
     )
     so_far = Window.partitionBy("queue_name").orderBy("minute_start")
     return minutes.withColumn("n_waiting", F.sum(F.col("n_entered") - F.col("n_left")).over(so_far))
@@ -47,8 +48,11 @@ def lag_quantiles(messages: DataFrame, per_mille: Sequence[int]) -> DataFrame:
     """Per queue, estimated quantiles of the milliseconds from sending to receiving."""
     lag = clock.millis_between(F.col("sent_ts"), F.col("received_ts"))
     fractions = [each / 1000 for each in per_mille]
-    queues = messages.where(F.col("sent_ts").isNotNull()).groupBy("queue_name").agg(
-        F.count("*").alias("n_lags"), F.percentile_approx(lag, fractions, QUANTILE_ACCURACY).alias("lags")
+    timed = messages.where(F.col("sent_ts").isNotNull())
+    queues = timed.groupBy("queue_name").agg(
+        F.count("*").alias("n_lags"),
+        F.percentile_approx(lag, fractions, QUANTILE_ACCURACY).alias("lags"),
     )
-    quantiles = F.explode(F.map_from_arrays(F.lit(list(per_mille)), "lags")).alias("per_mille", "lag_ms")
-    return queues.select("*", quantiles).select("queue_name", "per_mille", "n_lags", "lag_ms")
+    by_rank = F.map_from_arrays(F.lit(list(per_mille)), "lags")
+    quantiles = queues.select("*", F.explode(by_rank).alias("per_mille", "lag_ms"))
+    return quantiles.select("queue_name", "per_mille", "n_lags", "lag_ms")

@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+import json
+import re
+from collections.abc import Collection, Mapping
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakepost.functions import charsets, strict_json
-from lakepost.functions.sql_text import literal
-from lakepost.operators.evaluation import computed_once
+from lakepost.functions import charsets
+from lakepost.operators import decoding
 from lakepost.schemas import RecordSchema
 from lakepost.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+UNREADABLE = "unreadable"
+
 # A document type declaration, after whatever may come before it.
-_DOCTYPE = r"(?s)\A(?:[\s﻿]|(?><\?.*?\?>)|(?><!--.*?-->))*+<!DOCTYPE"
+_DOCTYPE = re.compile(r"(?:[\s﻿]|(?><\?.*?\?>)|(?><!--.*?-->))*+<!DOCTYPE", re.DOTALL)
+_INTEGER = re.compile(r"(-?)0*([0-9]{1,19})")
 
 
 def with_body_text(messages: DataFrame) -> DataFrame:
@@ -33,73 +38,71 @@ def with_body_text(messages: DataFrame) -> DataFrame:
     return decoded.withColumn("status", status)
 
 
-def parsable(text: Column) -> Column:
-    """The text, or null if no parser should see it.
-
-    A DOCTYPE can define entities that expand without bound or fetch files. A NUL is never legal,
-    but would make a parser guess UTF-16 and so overrule the message's own character set.
-    """
-    return F.when(~text.contains("\0") & ~text.rlike(_DOCTYPE), text)
-
+def to_json(
+    messages: DataFrame, schema: RecordSchema, root_tag: str, typed: bool = False
+) -> DataFrame:
+    """Add ``payload``: the root's children that are fields, as a JSON object in schema order.
 
-def with_children(messages: DataFrame, schema: RecordSchema, root_tag: str) -> DataFrame:
-    """Add ``children``: the text of each child of the root that is a field, in schema order.
+    Of repeated children the last counts. All values are strings, unless ``typed`` asks for numbers
+    where an integer field holds digits. The payload is null unless the body decodes faultlessly to
+    well-formed XML with that root.
 
-    Of repeated children the last counts. The map is null unless the body decodes faultlessly to
-    well-formed XML with that root. Spark's own XML functions trim text, accept some malformed
-    documents or fail the job on them, so this step uses the expat parser on Arrow batches.
+    Spark's own XML functions trim text, accept some malformed documents or fail the job on them,
+    so this step uses the expat parser on Arrow batches.
     """
-    place = {name: index for index, name in enumerate(schema.names)}
+    places = {name: place for place, name in enumerate(schema.names)}
+    integers = {field.name for field in schema.fields if typed and field.is_integer}
 
-    @F.arrow_udf("map<string, string>")
-    def children(texts: pa.Array) -> pa.Array:
-        found = [_children(text, root_tag, place) for text in texts.to_pylist()]
-        return pa.array(found, pa.map_(pa.string(), pa.string()))
+    @F.arrow_udf("string")
+    def convert(texts: pa.Array) -> pa.Array:
+        encode = json.JSONEncoder(ensure_ascii=False, separators=(",", ":")).encode
+        roots = (_parse(text, root_tag) for text in texts.to_pylist())
+        found = (None if root is None else _fields(root, places, integers) for root in roots)
+        return pa.array([None if each is None else encode(each) for each in found], pa.string())
 
-    decoded = computed_once(messages, _text=charsets.decode(F.col("body"), F.col("charset_name")))
-    return decoded.withColumn("children", children(parsable(F.col("_text")))).drop("_text")
-
-
-def to_json(messages: DataFrame, schema: RecordSchema, root_tag: str) -> DataFrame:
-    """Add ``payload``: the children as a JSON object of strings; null for an unreadable body."""
-    found = with_children(messages, schema, root_tag)
-    return found.withColumn("payload", F.to_json("children")).drop("children")
+    text = charsets.decode(F.col("body"), F.col("charset_name"))
+    return messages.withColumn("payload", convert(text))
 
 
 def decode(messages: DataFrame, schema: RecordSchema, root_tag: str) -> DataFrame:
-    """Add ``readable``, ``valid`` and the struct ``record``.
+    """Add ``reason``, ``bad_fields`` and ``record``, as for JSON messages.
 
     An absent child and an empty integer are null. Other integer text must be ASCII digits with an
-    optional minus and in range, or the message is not valid.
+    optional minus and in range. A body that gives no JSON at all is ``unreadable``.
     """
-    values = []
-    for field in schema.fields:
-        text = f"children[{literal(field.name)}]"
-        values += [literal(field.column), f"try_cast({text} AS {field.spark_type.simpleString()})"]
-    wanted = strict_json.declared_type("_child.key", schema)
-    conditions = [
-        "children IS NOT NULL",
-        f"""forall(map_entries(children), _child -> _child.value = '' OR {wanted} = 'string'
-                   OR {strict_json.has_type("_child.value", wanted)}) IS TRUE""",
-        *(f"_record[{literal(field.column)}] IS NOT NULL" for field in schema.required),
-    ]
-    typed = with_children(messages, schema, root_tag).withColumn(
-        "_record", F.expr(f"named_struct({', '.join(values)})")
-    )
-    return computed_once(
-        typed,
-        readable=F.col("children").isNotNull(),
-        valid=F.expr(" AND ".join(conditions)),
-        record=F.col("_record"),
-    ).drop("children", "_record")
+    decoded = decoding.decode(to_json(messages, schema, root_tag, typed=True), schema)
+    reason = F.when(F.col("reason") == decoding.NO_PAYLOAD, UNREADABLE).otherwise(F.col("reason"))
+    return decoded.withColumn("reason", reason).drop("payload")
+
 
+def _parse(text: str | None, root_tag: str) -> ElementTree.Element | None:
+    """The root element, if the text is a harmless and well-formed document with that root.
 
-def _children(text: str | None, root_tag: str, place: dict[str, int]) -> list | None:
+    A DOCTYPE can define entities that expand without bound. A NUL is never legal, but would make
+    the parser guess UTF-16 and so overrule the message's own character set.
+    """
+    if text is None or "\0" in text or _DOCTYPE.match(text):
+        return None
     try:
-        root = ElementTree.fromstring(text or "")
+        root = ElementTree.fromstring(text)
     except ElementTree.ParseError:
         return None
-    if root.tag != root_tag:
-        return None
-    last = {child.tag: child for child in root if child.tag in place}
-    return [(tag, "".join(last[tag].itertext())) for tag in sorted(last, key=place.get)]
+    return root if root.tag == root_tag else None
+
+
+def _fields(
+    root: ElementTree.Element, places: Mapping[str, int], integers: Collection[str]
+) -> dict[str, str | int | None]:
+    texts = {
+        child.tag: "".join(child.itertext()) if len(child) else child.text or ""
+        for child in root
+        if child.tag in places
+    }
+    in_order = sorted(texts, key=places.get)
+    return {name: _number(texts[name]) if name in integers else texts[name] for name in in_order}
+
+
+def _number(text: str) -> str | int | None:
+    """The number that the text spells, null for no text, or else the text as it is."""
+    digits = _INTEGER.fullmatch(text)
+    return int(digits[1] + digits[2]) if digits else text or None

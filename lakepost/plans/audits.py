@@ -22,7 +22,7 @@ def export_text_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the scores that a one-line export alters, cuts or loses; keep the last two to resend."""
+    """List the scores that a one-line export alters, cuts or loses, and store those to resend."""
     placed = SCORE_EXPORT.place(tables.read(spark, data_dir, "score_summaries"))
     losses = export_checks.one_line_losses(placed, "transaction_scores")
     report = ["summary_id", "shard", "batch", "fate", "received_text"]
@@ -31,7 +31,8 @@ def export_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
         incomplete = F.col("fate") != "altered"
         original = F.when(incomplete, F.col("transaction_scores")).alias("transaction_scores")
         step.write(report=losses.select(*report, original))
-        step.write(resend=step.written("report").where(incomplete).select("summary_id", "transaction_scores"))
+        to_resend = step.written("report").where(incomplete)
+        step.write(resend=to_resend.select("summary_id", "transaction_scores"))
     return store.read("report").select(*report)
 
 
@@ -53,11 +54,12 @@ def resent_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the messages that 30-second windows without allowed lateness would discard."""
-    late = lateness.late_deliveries(tables.read(spark, data_dir, "queue_messages"), timedelta(seconds=30))
+    messages = tables.read(spark, data_dir, "queue_messages")
     store = tables.new_store(spark, "late-messages")
     with store.transaction("late") as step:
-        step.write(late=late)
-    return store.read("late").select("delivery_id", "queue_name", "window_start", "watermark_ts", "late_ms")
+        step.write(late=lateness.late_deliveries(messages, timedelta(seconds=30)))
+    late = store.read("late")
+    return late.select("delivery_id", "queue_name", "window_start", "watermark_ts", "late_ms")
 
 
 def queue_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +69,8 @@ def queue_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how long messages wait on each queue, to choose the allowed lateness."""
-    return traffic.lag_quantiles(tables.read(spark, data_dir, "queue_messages"), [500, 900, 990, 999])
+    messages = tables.read(spark, data_dir, "queue_messages")
+    return traffic.lag_quantiles(messages, per_mille=[500, 900, 990, 999])
 
 
 def message_chains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,12 +27,12 @@ TEXT_AUDIT = f"""
 
 ONE_LINE_LOSSES = rf"""
     SELECT summary_id, shard, batch,
-           CASE WHEN bool_or({_BREAKS}) OVER (PARTITION BY shard, batch ORDER BY summary_id {_EARLIER})
-                THEN 'lost'
+           CASE WHEN bool_or({_BREAKS}) OVER (
+                    PARTITION BY shard, batch ORDER BY summary_id {_EARLIER}) THEN 'lost'
                 WHEN {_BREAKS} THEN 'cut'
                 WHEN contains(transaction_scores, ',') THEN 'altered' END AS fate,
-           if(fate = 'lost', NULL, replace(regexp_extract(transaction_scores, '^[^\r\n]*'), ',', ';'))
-               AS received_text
+           if(fate = 'lost', NULL,
+              replace(regexp_extract(transaction_scores, '^[^\r\n]*'), ',', ';')) AS received_text
     FROM (SELECT *, (row_number() OVER (PARTITION BY shard ORDER BY summary_id) - 1) // 50 AS batch
           FROM ({SCORE_ELEMENTS}))
     QUALIFY fate IS NOT NULL"""

@@ -131,10 +131,12 @@ RECORD_TEXT = " || '|' || ".join(
 )
 
 SCORE_ELEMENTS = f"""
-    SELECT *, {shard("summary_id", 16)} AS shard, {element("transaction_scores", "score")} AS element
+    SELECT *, {shard("summary_id", 16)} AS shard,
+           {element("transaction_scores", "score")} AS element
     FROM score_summaries"""
 
 _RECORD = "<score/>|<score>[^<]*</score>"
+_COUNT = "^<records_count>([0-9]{1,18})</records_count>$"
 
 # The sent messages, with the records of those that are data and the number in those that count.
 SENT = f"""
@@ -144,7 +146,6 @@ SENT = f"""
                   regexp_extract_all(payload, '{_RECORD}'), []) AS elements,
                regexp_extract_all(regexp_extract(payload, '^<scores>(?:{_RECORD})*'), '{_RECORD}')
                    AS leading_elements,
-               TRY_CAST(regexp_extract(payload, '^<records_count>([0-9]{{1,18}})</records_count>$', 1)
-                        AS BIGINT) AS declared,
+               TRY_CAST(regexp_extract(payload, '{_COUNT}', 1) AS BIGINT) AS declared,
                payload IS NOT DISTINCT FROM '<final/>' AS is_final
         FROM outbound_messages)"""

@@ -25,9 +25,10 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set aside each message that an import would reject, with the reason and the fields at fault."""
+    """Set aside each message that an import would reject, with the reason and fields at fault."""
     messages = tables.read(spark, data_dir, "queue_messages")
-    rejects = importing.quarantine_rejects(messages, CARD_IMPORT, tables.new_store(spark, "rejects"))
+    store = tables.new_store(spark, "rejects")
+    rejects = importing.quarantine_rejects(messages, CARD_IMPORT, store)
     return rejects.select("delivery_id", "queue_name", "reason", "bad_fields", "payload")
 
 
@@ -36,7 +37,8 @@ def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     store = tables.new_store(spark, "replay-quarantine")
     importing.quarantine_rejects(tables.read(spark, data_dir, "queue_messages"), CARD_IMPORT, store)
     fields = "hpan utrnno plastic_id trans_type switch_time reqamt respcode inst_id".split()
-    return importing.replay_quarantine(CARD_IMPORT, store).select("delivery_id", "n_repaired", *fields)
+    recovered = importing.replay_quarantine(CARD_IMPORT, store)
+    return recovered.select("delivery_id", "n_repaired", *fields)
 
 
 def missing_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +55,7 @@ def key_filter_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the fields that producers send but the card schema discards."""
-    messages = tables.read(spark, data_dir, "queue_messages")
+    messages = spread(tables.read(spark, data_dir, "queue_messages"))
     return payload_profiles.unknown_fields(messages, CARD_NULLABLE)
 
 
@@ -66,11 +68,14 @@ def charset_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def xml_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert XML messages in mixed character sets to JSON messages of one form."""
-    messages = tables.read(spark, data_dir, "xml_messages")
-    return xml_decoding.to_json(messages, CARD_NULLABLE, "transaction").select("message_no", "payload")
+    messages = spread(tables.read(spark, data_dir, "xml_messages"))
+    converted = xml_decoding.to_json(messages, CARD_NULLABLE, "transaction")
+    return converted.select("message_no", "payload")
 
 
-def stylesheet_transform(spark: SparkSession, data_dir: str, stylesheet: str | None = None) -> DataFrame:
+def stylesheet_transform(
+    spark: SparkSession, data_dir: str, stylesheet: str | None = None
+) -> DataFrame:
     """Convert each XML message with XSLT; by default, to a notice that masks the card number."""
     stylesheet = stylesheet or resources.files(__package__).joinpath("card_summary.xsl").read_text()
     messages = spread(tables.read(spark, data_dir, "xml_messages"))

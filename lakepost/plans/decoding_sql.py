@@ -13,7 +13,8 @@ from lakepost.schemas import CARD_NULLABLE, CARD_REQUIRED
 
 DECODED_RECORDS = f"""
     WITH {JUDGED}
-    SELECT delivery_id, hpan, utrnno, utrnno_mq, reqamt, {RECORD_TEXT} AS record_text FROM records"""
+    SELECT delivery_id, hpan, utrnno, utrnno_mq, reqamt, {RECORD_TEXT} AS record_text
+    FROM records"""
 
 REJECTED_DELIVERIES = rf"""
     WITH {JUDGED},

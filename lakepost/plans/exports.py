@@ -14,8 +14,9 @@ from lakepost.jobs import configured, exporting
 from lakepost.jobs.exporting import ExportSpec
 from lakepost.plans import tables
 from lakepost.schemas import CARD_NULLABLE, SCORE
+from lakepost.session import spread
 from lakepost.sources.avro_containers import read_containers
-from lakepost.sources.datasets import DRAW, with_draw
+from lakepost.sources.datasets import DRAW
 from lakepost.workspace import new_folder
 
 SCORE_EXPORT = ExportSpec(
@@ -32,7 +33,7 @@ _MESSAGE = ("shard", "batch", "n_records", "payload")
 
 
 def export_data(spark: SparkSession, data_dir: str, spec: ExportSpec = SCORE_EXPORT) -> DataFrame:
-    """Send the score texts as XML batches, placed by id so that a rerun sends the same messages."""
+    """Send the score texts as XML batches, placed by id so that a rerun sends the same ones."""
     scores = tables.read(spark, data_dir, "score_summaries")
     return exporting.export_data(scores, spec, tables.new_store(spark, "export")).select(*_MESSAGE)
 
@@ -40,9 +41,10 @@ def export_data(spark: SparkSession, data_dir: str, spec: ExportSpec = SCORE_EXP
 def export_data_avro(
     spark: SparkSession, data_dir: str, pattern: str = "scores/dt=*/part-*.avro"
 ) -> DataFrame:
-    """Send the scores in the Avro files that match a pattern, and list the files that are broken."""
-    files = tables.read(spark, data_dir, "score_files").where(matches_glob(F.col("file_path"), pattern))
-    found, store = read_containers(files, SCORE), tables.new_store(spark, "export-avro")
+    """Send the scores in the Avro files that match a pattern, and list the broken files."""
+    files = tables.read(spark, data_dir, "score_files")
+    found = read_containers(files.where(matches_glob(F.col("file_path"), pattern)), SCORE)
+    store = tables.new_store(spark, "export-avro")
     with store.transaction("file-check") as step:
         step.write(unreadable_files=found.unreadable)
     spec = replace(SCORE_EXPORT, order_by=["file_id", "place"])
@@ -51,7 +53,7 @@ def export_data_avro(
 
 def export_random_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the scores in shards chosen by chance, and tell where each one went."""
-    scores = with_draw(tables.read(spark, data_dir, "score_summaries"))
+    scores = tables.read_with_draw(spark, data_dir, "score_summaries")
     spec, store = replace(SCORE_EXPORT, order_by=[DRAW]), tables.new_store(spark, "export-random")
     return exporting.export_traced(scores, spec, ["summary_id"], store)
 
@@ -80,13 +82,19 @@ def export_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_first_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send each score batch only up to its first line break."""
     scores = tables.read(spark, data_dir, "score_summaries")
-    sent = exporting.export_first_lines(scores, SCORE_EXPORT, tables.new_store(spark, "export-line"))
+    spec = replace(SCORE_EXPORT, line_breaks="cut")
+    sent = exporting.export_data(scores, spec, tables.new_store(spark, "export"))
     return sent.select("shard", "batch", "n_records", "n_whole", "was_cut", "payload")
 
 
+def export_single_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send each score batch on one line with no record lost: line breaks become spaces."""
+    return export_data(spark, data_dir, replace(SCORE_EXPORT, line_breaks="space"))
+
+
 def export_card_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send every transaction's requested amount, tagged with the field's own name."""
-    cards = with_draw(tables.read(spark, data_dir, "card_transactions"))
+    cards = tables.read_with_draw(spark, data_dir, "card_transactions")
     spec = ExportSpec(
         source_field="reqamt",
         root_tag="amounts",
@@ -114,7 +122,7 @@ def export_binary_field(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_keyed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send each terminal's transaction numbers in time order, in messages of its own."""
-    cards = with_draw(tables.read(spark, data_dir, "card_transactions"))
+    cards = tables.read_with_draw(spark, data_dir, "card_transactions")
     keyed = cards.withColumn("batch_key", F.coalesce("atmid", F.lit("")))
     spec = ExportSpec(
         source_field="utrnno",
@@ -131,7 +139,8 @@ def export_keyed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_size_capped(spark: SparkSession, data_dir: str, max_bytes: int = 4096) -> DataFrame:
     """Send score batches that fit a queue's largest message, and set oversize records aside."""
-    scores, store = tables.read(spark, data_dir, "score_summaries"), tables.new_store(spark, "export")
+    scores = tables.read(spark, data_dir, "score_summaries")
+    store = tables.new_store(spark, "export")
     batches = exporting.export_size_capped(scores, SCORE_EXPORT, max_bytes, store)
     return batches.select("shard", "batch", "n_records", "n_bytes", "oversize", "payload")
 
@@ -160,7 +169,7 @@ def run_export_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_lake_to_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send every stored card record as a canonical JSON message."""
-    cards = with_draw(tables.read(spark, data_dir, "card_transactions"))
+    cards = tables.read_with_draw(spark, data_dir, "card_transactions")
     key = ["utrnno", "utrnno_mq", DRAW]
     messages = cards.select(*key, record_json(CARD_NULLABLE).alias("payload"))
     store = tables.new_store(spark, "replay-lake")
@@ -170,7 +179,7 @@ def replay_lake_to_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_to_xml(spark: SparkSession, data_dir: str, root_tag: str = "transaction") -> DataFrame:
     """Render each card record as an XML document with one element per field."""
-    cards = tables.read(spark, data_dir, "card_transactions")
+    cards = spread(tables.read(spark, data_dir, "card_transactions"))
     return cards.select("utrnno", "utrnno_mq", xml.record(cards.schema, root_tag).alias("xml_text"))
 
 

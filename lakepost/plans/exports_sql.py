@@ -29,7 +29,7 @@ FULL_RUN_MESSAGES = f"""
     UNION ALL
     SELECT 3, 0, 0, 0, '<final/>'"""
 
-ONE_LINE_BATCHES = rf"""
+FIRST_LINE_BATCHES = rf"""
     SELECT shard, batch, n_records,
            len(regexp_extract_all(line, '<score/>|</score>')) AS n_whole,
            regexp_matches(whole, {LINE_BREAK}) AS was_cut,
@@ -37,6 +37,10 @@ ONE_LINE_BATCHES = rf"""
     FROM (SELECT * RENAME (payload AS whole), regexp_extract(payload, '^[^\r\n]*') AS line
           FROM ({SCORE_BATCHES}))"""
 
+SINGLE_LINE_BATCHES = rf"""
+    SELECT * REPLACE (regexp_replace(payload, '\r\n|\r|\n', ' ', 'g') AS payload)
+    FROM ({SCORE_BATCHES})"""
+
 AMOUNT_BATCHES = batches(
     f"""SELECT *, {shard("utrnno", 64)} AS shard, {element("reqamt", "REQAMT")} AS element
         FROM card_transactions""",

@@ -131,7 +131,8 @@ def import_bounded_runs(
     spark: SparkSession, data_dir: str, limit: int = importing.DEFAULT_LIMIT
 ) -> DataFrame:
     """Run the import twice with a limit on messages, and tell what became of each one taken."""
-    messages, folder = tables.read(spark, data_dir, "queue_messages"), new_folder(spark, "import-runs")
+    messages = tables.read(spark, data_dir, "queue_messages")
+    folder = new_folder(spark, "import-runs")
     for _ in range(2):
         store = Store(spark, folder)
         ledger = importing.import_next(messages, CARD_IMPORT, store, limit)
@@ -141,18 +142,21 @@ def import_bounded_runs(
 def import_drain_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch up on all queues at once, in the runs that repeated imports would have made."""
     messages = tables.read(spark, data_dir, "queue_messages")
-    return importing.import_backlog(messages, CARD_IMPORT, tables.new_store(spark, "import-backlog"))
+    store = tables.new_store(spark, "import-backlog")
+    return importing.import_backlog(messages, CARD_IMPORT, store)
 
 
 def import_fail_fast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import strictly: a queue with any undecodable message or null key stores nothing."""
-    messages, store = tables.read(spark, data_dir, "queue_messages"), tables.new_store(spark, "import-strict")
+    messages = tables.read(spark, data_dir, "queue_messages")
+    store = tables.new_store(spark, "import-strict")
     return importing.import_clean_queues(messages, CARD_IMPORT, store)
 
 
 def import_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import into one folder per institution and business date, and sum up each folder."""
-    messages, store = tables.read(spark, data_dir, "queue_messages"), tables.new_store(spark, "import-partitioned")
+    messages = tables.read(spark, data_dir, "queue_messages")
+    store = tables.new_store(spark, "import-partitioned")
     destination = {
         "institution": folder_name(F.col("inst_id")),
         "business_date": F.coalesce("switch_date", F.lit(0)),
@@ -169,8 +173,9 @@ def import_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_xml_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the card events that arrive as XML bytes."""
-    messages, store = tables.read(spark, data_dir, "xml_messages"), tables.new_store(spark, "import-xml")
-    fields = ("hpan", "utrnno", "switch_date", "inst_id", "reqamt", "address_name", "address_street")
+    messages = tables.read(spark, data_dir, "xml_messages")
+    store = tables.new_store(spark, "import-xml")
+    fields = "hpan utrnno switch_date inst_id reqamt address_name address_street".split()
     stored = importing.import_xml(messages, CARD_IMPORT, "transaction", store)
     return stored.select("message_no", "received_ts", *fields)
 

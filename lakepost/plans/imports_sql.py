@@ -63,7 +63,8 @@ UNFILTERED_RECORDS = f"""
 
 TWO_BOUNDED_RUNS = f"""
     WITH {JUDGED}
-    SELECT delivery_id, CAST((row_number() OVER (ORDER BY {ARRIVAL}) + 999) // 1000 AS INTEGER) AS run_no,
+    SELECT delivery_id,
+           CAST((row_number() OVER (ORDER BY {ARRIVAL}) + 999) // 1000 AS INTEGER) AS run_no,
            outcome, if(outcome = 'kept', utrnno, NULL) AS utrnno
     FROM judged QUALIFY run_no <= 2"""
 
@@ -85,7 +86,8 @@ QUEUE_VERDICTS = f"""
 
 DESTINATION_TOTALS = f"""
     WITH {JUDGED}
-    SELECT coalesce(nullif(inst_id, ''), 'none') AS inst_id, coalesce(switch_date, 0) AS switch_date,
+    SELECT coalesce(nullif(inst_id, ''), 'none') AS inst_id,
+           coalesce(switch_date, 0) AS switch_date,
            count(*) AS n_records, min(utrnno) AS min_utrnno, max(utrnno) AS max_utrnno
     FROM kept GROUP BY 1, 2"""
 
@@ -102,7 +104,8 @@ IMPORT_JOB_RESULTS = f"""
         SELECT job.*, coalesce(source_format, 'parquet') IN ('parquet', 'avro')
                       AND name IS NOT NULL AS accepted
         FROM job_options AS job
-        LEFT JOIN schema_fields ON schema_fields.card_schema = job.card_schema AND name = target_field
+        LEFT JOIN schema_fields
+          ON schema_fields.card_schema = job.card_schema AND name = target_field
         WHERE lower(direction) <> 'export'),
     taken AS (
         SELECT job_id, card_schema, target_field AS name, delivery_id

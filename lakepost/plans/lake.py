@@ -16,7 +16,6 @@ from lakepost.schemas import CARD_NULLABLE, CARD_REQUIRED
 from lakepost.session import spread
 from lakepost.sinks.shards import write_shards
 from lakepost.sources.avro_containers import inspect_containers
-from lakepost.sources.datasets import with_draw
 
 
 def scan_declared_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,11 +40,16 @@ def scan_mixed_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_labelled_shards(
-    spark: SparkSession, data_dir: str, shards: int = 32, prefix: str = "cards", suffix: str = ".parquet"
+    spark: SparkSession,
+    data_dir: str,
+    shards: int = 32,
+    prefix: str = "cards",
+    suffix: str = ".parquet",
 ) -> DataFrame:
     """Write the archive as labelled shards, and return the list that proves them complete."""
     archive = tables.read(spark, data_dir, "card_archive")
-    return write_shards(archive, "utrnno", shards, prefix, suffix, tables.new_store(spark, "shards"))
+    store = tables.new_store(spark, "shards")
+    return write_shards(archive, "utrnno", shards, prefix, suffix, store)
 
 
 def merge_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +81,7 @@ def reconcile_queue_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the messages that never reached the lake, from holes in each terminal's counter."""
-    cards = with_draw(tables.read(spark, data_dir, "card_transactions"))
+    cards = tables.read_with_draw(spark, data_dir, "card_transactions")
     return completeness.counter_gaps(cards, "atmid", "seqno")
 
 

@@ -16,7 +16,8 @@ UNIFIED_ROWS = f"""
           SELECT 'card_archive' AS origin, * FROM card_archive)"""
 
 SHARD_MANIFEST = f"""
-    SELECT CAST(range AS INTEGER) AS shard, printf('cards-%05d-of-00032.parquet', range) AS file_label,
+    SELECT CAST(range AS INTEGER) AS shard,
+           printf('cards-%05d-of-00032.parquet', range) AS file_label,
            count(utrnno) AS n_records, min(utrnno) AS min_utrnno, max(utrnno) AS max_utrnno
     FROM range(32) LEFT JOIN card_archive ON {shard("utrnno", 32)} = range
     GROUP BY range"""
@@ -31,7 +32,8 @@ MERGED_ROWS = f"""
         SELECT * FROM candidates AS new
         WHERE NOT EXISTS (
             SELECT 1 FROM card_transactions AS old
-            WHERE old.utrnno = new.utrnno AND (new.utrnno_mq IS NULL OR old.utrnno_mq >= new.utrnno_mq)))
+            WHERE old.utrnno = new.utrnno
+              AND (new.utrnno_mq IS NULL OR old.utrnno_mq >= new.utrnno_mq)))
     SELECT if(utrnno IN (SELECT utrnno FROM card_transactions), 'updated', 'inserted') AS outcome,
            {_DESCRIBED}
     FROM winners

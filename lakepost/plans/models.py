@@ -15,12 +15,13 @@ from lakepost.plans import tables
 from lakepost.plans.exports import SCORE_EXPORT
 from lakepost.schemas import CARD_NULLABLE
 from lakepost.session import spread
-from lakepost.sources.datasets import DRAW, with_draw
+from lakepost.sources.datasets import DRAW
 
 
 def message_shape_clusters(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
     """Group the messages by the fields they fill, and store each group's mean shape."""
-    found = shapes.cluster_shapes(spread(tables.read(spark, data_dir, "queue_messages")), CARD_NULLABLE, k)
+    messages = spread(tables.read(spark, data_dir, "queue_messages"))
+    found = shapes.cluster_shapes(messages, CARD_NULLABLE, k)
     with tables.new_store(spark, "shape-clusters").transaction("clusters") as step:
         step.write(mean_shapes=found.means)
     return found.deliveries
@@ -37,12 +38,12 @@ def import_volume_forecast(
 
 def score_and_export(spark: SparkSession, data_dir: str, score_from: int = 20240422) -> DataFrame:
     """Learn the chance of a refusal from the days before a date; score and send the days since."""
-    cards = refusals.with_outcome(with_draw(tables.read(spark, data_dir, "card_transactions")))
+    cards = refusals.with_outcome(tables.read_with_draw(spark, data_dir, "card_transactions"))
     store = tables.new_store(spark, "refusal-scores")
-    model_folder = f"{store.folder}/model"
-    refusals.train(cards.where(F.col("switch_date") < score_from), model_folder)
+    model = refusals.train(cards.where(F.col("switch_date") < score_from))
+    model.save(f"{store.folder}/model")
 
-    scored = refusals.score(cards.where(F.col("switch_date") >= score_from), model_folder)
+    scored = refusals.score(cards.where(F.col("switch_date") >= score_from), model)
     with store.transaction("score") as step:
         step.write(scores=scored.select("utrnno", "utrnno_mq", "refused", "score", DRAW))
     text = F.format_string("txn=%s,refusal:%s", "utrnno", "score")

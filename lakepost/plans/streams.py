@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lakepost.brokers import Endpoint, relay_outbox
 from lakepost.jobs import exporting
+from lakepost.jobs.exporting import ExportSpec
 from lakepost.plans import tables
 from lakepost.plans.audits import SCORE_BATCHES
 from lakepost.plans.exports import SCORE_EXPORT
@@ -21,7 +22,7 @@ from lakepost.streaming.deliveries import LatenessGate, RedeliveryFilter
 from lakepost.streaming.imports import LedgerImport
 from lakepost.streaming.monitors import ActiveTerminals, CardStatus, QueueTraffic
 from lakepost.streaming.run_completion import RUNS, RunCompletion
-from lakepost.streaming.score_latency import LATENCIES, ScoreLatency, as_events
+from lakepost.streaming.score_latency import LATENCIES, ScoreLatency, side_by_side
 from lakepost.workspace import new_folder
 
 QUARTER_HOUR = timedelta(minutes=15)
@@ -32,24 +33,25 @@ def stream_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     store = tables.new_store(spark, "stream-batches")
     job = ContinuousExport(store, replace(SCORE_EXPORT, batch_size=10))
     job.drain(tables.stream(spark, data_dir, "score_summaries"))
-    return store.read(OUTBOX).select("shard", "batch", "first_summary_id", "last_summary_id", "payload")
+    sent = store.read(OUTBOX)
+    return sent.select("shard", "batch", "first_summary_id", "last_summary_id", "payload")
 
 
 def stream_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forward each inbound message's place name in XML batches, per queue and quarter-hour."""
-    job = Bridge(
-        tables.new_store(spark, "bridge"),
-        CARD_IMPORT,
-        field="ADDRESS_NAME",
-        tag="place",
+    places = ExportSpec(
+        source_field="address_name",
+        target_field="place",
         root_tag="places",
+        shards=1,
         batch_size=50,
-        width=QUARTER_HOUR,
         queue="OUT.PLACES",
     )
+    job = Bridge(tables.new_store(spark, "bridge"), CARD_IMPORT, places, QUARTER_HOUR)
     job.drain(tables.stream(spark, data_dir, "queue_messages"))
     job.flush()
-    return job.store.read(OUTBOX).select("queue_name", "window_start", "batch", "n_records", "payload")
+    sent = job.store.read(OUTBOX)
+    return sent.select("queue_name", "window_start", "batch", "n_records", "payload")
 
 
 def stream_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +72,8 @@ def stream_upsert_card_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of each card's current status, though changes come late or twice."""
     job = CardStatus(tables.new_store(spark, "card-status"))
     job.drain(tables.stream(spark, data_dir, "queue_messages"))
-    return job.read().select("plastic_id", "cd_capt_old", "cd_capt_new", "changed_ts", "delivery_id")
+    cards = job.read()
+    return cards.select("plastic_id", "cd_capt_old", "cd_capt_new", "changed_ts", "delivery_id")
 
 
 def stream_allowed_lateness(
@@ -94,8 +97,8 @@ def stream_score_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which imported transactions were scored within ten minutes, and how soon."""
     messages = tables.stream(spark, data_dir, "queue_messages")
     scores = tables.stream(spark, data_dir, "score_summaries")
-    job = ScoreLatency(tables.new_store(spark, "score-latency"), timedelta(minutes=10))
-    job.drain(as_events(messages, scores, CARD_IMPORT))
+    job = ScoreLatency(tables.new_store(spark, "score-latency"), CARD_IMPORT, timedelta(minutes=10))
+    job.drain(side_by_side(messages, scores))
     return job.store.read(LATENCIES)
 
 
@@ -107,7 +110,10 @@ def stream_run_completion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def broker_exchange(
-    spark: SparkSession, data_dir: str, inbound: Endpoint | None = None, outbound: Endpoint | None = None
+    spark: SparkSession,
+    data_dir: str,
+    inbound: Endpoint | None = None,
+    outbound: Endpoint | None = None,
 ) -> DataFrame:
     """Import from one broker endpoint and send a whole score run to another.
 
@@ -121,7 +127,8 @@ def broker_exchange(
     receiving = LedgerImport(tables.new_store(spark, "broker-in"), CARD_IMPORT)
     receiving.drain(inbound.receive(spark))
     sending = tables.new_store(spark, "broker-out")
-    sent = exporting.export_run(tables.read(spark, data_dir, "score_summaries"), SCORE_EXPORT, sending)
+    scores = tables.read(spark, data_dir, "score_summaries")
+    sent = exporting.export_run(scores, SCORE_EXPORT, sending)
     relay_outbox(sending, outbound)
 
     taken = receiving.ledger("queue_name").select(F.lit("in"), "queue_name", "n_received", "n_kept")

@@ -42,7 +42,8 @@ CARD_STATUS = f"""
     SELECT plastic_id, cd_capt_old, cd_capt_new, {MESSAGE_TIME} AS changed_ts, delivery_id
     FROM judged
     WHERE trans_class = 'CARD' AND plastic_id IS NOT NULL AND cd_capt_new IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY plastic_id ORDER BY changed_ts DESC, delivery_id DESC) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY plastic_id ORDER BY changed_ts DESC, delivery_id DESC) = 1"""
 
 TIMELINESS_COUNTS = f"""
     SELECT window_start,
@@ -53,7 +54,8 @@ TIMELINESS_COUNTS = f"""
                  window_start + INTERVAL 15 MINUTES AS window_end,
                  window_end + INTERVAL 24 HOURS AS last_call,
                  max({MESSAGE_TIME}) OVER (
-                     ORDER BY {ARRIVAL} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS watermark
+                     ORDER BY {ARRIVAL}
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS watermark
           FROM queue_messages)
     GROUP BY window_start"""
 

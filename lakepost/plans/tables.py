@@ -44,6 +44,11 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return dataset(data_dir, name).read(spark)
 
 
+def read_with_draw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table under its declared schema, with a repeatable random number for each row."""
+    return dataset(data_dir, name).read_with_draw(spark)
+
+
 def stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream. All that is there forms one micro-batch, so file order is no matter."""
     return queues.read_stream(spark, dataset(data_dir, name))

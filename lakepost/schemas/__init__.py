@@ -3,7 +3,7 @@
 from lakepost.schemas.records import Field, RecordSchema
 
 CARD_NULLABLE = RecordSchema.bundled("card_nullable")
-CARD_REQUIRED = RecordSchema.bundled("card_required")
+CARD_REQUIRED = RecordSchema.bundled("card_required").within(CARD_NULLABLE)
 SCORE = RecordSchema.bundled("score")
 
 __all__ = ["CARD_NULLABLE", "CARD_REQUIRED", "SCORE", "Field", "RecordSchema"]

@@ -7,7 +7,7 @@ lower case (``hpan``).
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from importlib import resources
 
 from pyspark.sql import types as T
@@ -64,10 +64,15 @@ class Field:
 
 @dataclass(frozen=True)
 class RecordSchema:
-    """The fields of a record in their declared order, and the document they came from."""
+    """The fields of a record in their declared order, and the document they came from.
+
+    ``usually_sent`` are the fields that producers write, in their order. Messages that follow it
+    are decoded faster; it never affects a result.
+    """
 
     fields: tuple[Field, ...]
     document: str
+    usually_sent: tuple[Field, ...]
 
     @classmethod
     def parse(cls, document: str) -> RecordSchema:
@@ -78,13 +83,21 @@ class RecordSchema:
         fields = tuple(Field.parse(declaration) for declaration in record["fields"])
         if len({field.column for field in fields}) != len(fields):
             raise SchemaError("field names must differ in more than case")
-        return cls(fields, document)
+        return cls(fields, document, usually_sent=fields)
 
     @classmethod
     def bundled(cls, name: str) -> RecordSchema:
         """One of the schema documents that lie beside this module."""
         return cls.parse(resources.files(__package__).joinpath(f"{name}.avsc").read_text())
 
+    def within(self, wider: RecordSchema) -> RecordSchema:
+        """This schema for messages that are written under one with the same fields and more."""
+        types = {field.name: field.avro_type for field in wider.fields}
+        strangers = [f.name for f in self.fields if types.get(f.name) != f.avro_type]
+        if strangers:
+            raise SchemaError(f"the wider schema lacks or retypes {strangers}")
+        return replace(self, usually_sent=wider.fields)
+
     @property
     def names(self) -> list[str]:
         return [field.name for field in self.fields]

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import sys
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import dataclass, field
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import StorageLevel, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -31,27 +34,61 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
+def _tuning(spark: SparkSession) -> dict[str, str]:
+    cores = spark.sparkContext.defaultParallelism
+    return {
+        # For more columns, whole-stage code is one method too long for the JVM to compile.
+        "spark.sql.codegen.maxFields": "50",
+        # Opening files costs time however few rows they get, so keep all cores at it.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+        # By default Spark starts one listing task for each folder.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+    }
+
+
+@dataclass
+class _Tuned:
+    """The blocks that are open on a session, and the settings to take back after the last."""
+
+    open_blocks: int = 0
+    applied: list[str] = field(default_factory=list)
+
+
+_tuned_sessions: WeakKeyDictionary[SparkSession, _Tuned] = WeakKeyDictionary()
+_tuning_lock = threading.Lock()
+
+
 @contextmanager
-def preferred_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply tuning settings for a block, except those that the caller has set themselves."""
-    applied = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in applied:
-        spark.conf.set(name, settings[name])
+def tuned(spark: SparkSession) -> Iterator[None]:
+    """Apply the library's tuning for a block, except for settings that the caller has made.
+
+    No result depends on it. Blocks may overlap, also in different threads.
+    """
+    with _tuning_lock:
+        state = _tuned_sessions.setdefault(spark, _Tuned())
+        state.open_blocks += 1
+        for name, value in _tuning(spark).items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+                state.applied.append(name)
     try:
         yield
     finally:
-        for name in applied:
-            spark.conf.unset(name)
+        with _tuning_lock:
+            state.open_blocks -= 1
+            while state.applied and not state.open_blocks:
+                spark.conf.unset(state.applied.pop())
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for several actions. The lineage stays, so a lost executor only costs time."""
-    rows.persist(StorageLevel.MEMORY_AND_DISK_DESER)
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    with tuned(rows.sparkSession):
+        rows.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        try:
+            yield rows
+        finally:
+            rows.unpersist()
 
 
 def spread(scan: DataFrame) -> DataFrame:

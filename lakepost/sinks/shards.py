@@ -24,11 +24,13 @@ def write_shards(
     """
     if not store.is_done("shards"):
         label = shard_label(F.col("shard"), shards, prefix, suffix)
-        labelled = records.withColumn("shard", shard_of(F.col(key), shards)).withColumn("file_label", label)
+        sharded = records.withColumn("shard", shard_of(F.col(key), shards))
+        labelled = sharded.withColumn("file_label", label).drop("shard")
         expected = store.spark.range(shards).select(F.col("id").cast("int").alias("shard"))
         with store.transaction("shards") as step:
-            step.write(shards=Output(labelled.drop("shard"), ["file_label"]))
-            found = step.written("shards").groupBy("file_label").agg(
+            step.write(shards=Output(labelled, ["file_label"]))
+            written = step.written("shards")
+            found = written.groupBy("file_label").agg(
                 F.count("*").alias("n_records"),
                 F.min(key).alias(f"min_{key}"),
                 F.max(key).alias(f"max_{key}"),

@@ -1,9 +1,9 @@
 """A job's output folder, whose tables change together and exactly once.
 
-Spark writes the files of a step into new ``commit=<id>`` folders. One small marker then makes all
-of them visible at once, so a job that stops at any point has either done the step or not. The
-marker carries the step's label, by which a restarted job knows what to skip. Nothing is ever
-overwritten or deleted::
+An import must store its records, its rejects and its position together or not at all, but a Spark
+write is atomic for one table at best. So Spark writes the files of a step into new ``commit=<id>``
+folders, and one small marker then declares all of them done. The marker carries the step's label,
+by which a restarted job knows what to skip. Nothing is ever overwritten or deleted::
 
     records/window_start=.../commit=00000003-5f0c1a7e/part-...
     quarantine/commit=00000003-5f0c1a7e/part-...
@@ -28,43 +28,40 @@ from pyspark.sql import types as T
 from lakepost.errors import OptionError
 from lakepost.files import Location
 from lakepost.formats import data_source
-from lakepost.session import concurrently, preferred_settings
+from lakepost.functions.sql_text import is_one_of
+from lakepost.session import concurrently, tuned
 
 COMMIT = "commit"
 
 
 @dataclass(frozen=True)
 class Output:
-    """Rows for one table, and how they are written.
-
-    ``folders`` are the columns that choose a row's folder. ``replaces`` is null to add the rows;
-    otherwise they supersede the earlier rows that agree with one of them in those columns.
-    """
+    """Rows for one table, with the columns that choose each row's folder."""
 
     rows: DataFrame
     folders: Sequence[str] = ()
-    replaces: Sequence[str] | None = None
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
 
-def snapshot(rows: DataFrame, folders: Sequence[str] = ()) -> Output:
-    """Rows that supersede the whole table."""
-    return Output(rows, folders, replaces=())
-
-
 def folder_name(text: Column, if_empty: str = "none") -> Column:
     """A text as a folder value. Spark cannot tell an empty one from null, so both get a word."""
-    return F.url_encode(F.coalesce(F.nullif(text, F.lit("")), F.lit(if_empty)))
+    return F.url_encode(F.when(text != "", text).otherwise(if_empty))
 
 
 @dataclass
 class Commit:
-    """What one step wrote, and the few values it notes for the next one."""
+    """The marker of one step.
+
+    It names the ``tables`` that the step wrote and those it ``replaced`` as a whole, gives the
+    ``layouts`` that are new, and holds the few values that the step's ``note`` leaves for the next.
+    """
 
     id: str
     label: str
-    tables: dict[str, dict[str, Any]] = field(default_factory=dict)
+    tables: list[str] = field(default_factory=list)
+    replaced: list[str] = field(default_factory=list)
+    layouts: dict[str, dict[str, Any]] = field(default_factory=dict)
     note: dict[str, Any] = field(default_factory=dict)
 
 
@@ -74,21 +71,30 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self.commits: list[Commit] = []
-        while (marker := self._next_marker()).exists():
-            self.commits.append(Commit(**json.loads(marker.read_text())))
+        self.commits: dict[str, Commit] = {}
+        self.layouts: dict[str, dict[str, Any]] = {}
+        self._notes: dict[str, Any] = {}
+        if self._next_marker().exists():
+            markers = spark.read.text(f"{self.folder}/_commits/*.json").collect()
+            found = (Commit(**json.loads(marker.value)) for marker in markers)
+            for commit in sorted(found, key=lambda commit: commit.id):
+                self._adopt(commit)
 
     def is_done(self, label: str) -> bool:
         """Whether the step with this label has been committed."""
-        return any(commit.label == label for commit in self.commits)
+        return label in self.commits
 
     def has_table(self, table: str) -> bool:
-        return any(table in commit.tables for commit in self.commits)
+        """Whether any step has written the table."""
+        return table in self.layouts
 
     def noted(self, name: str, default: Any = None) -> Any:
         """The value that the latest commit to note ``name`` gave it."""
-        notes = (commit.note for commit in reversed(self.commits))
-        return next((note[name] for note in notes if name in note), default)
+        return self._notes.get(name, default)
+
+    def next_label(self, kind: str) -> str:
+        """A new label, for a step that may be taken any number of times."""
+        return f"{kind}-{len(self.commits)}"
 
     @contextmanager
     def transaction(self, label: str) -> Iterator[Transaction]:
@@ -97,37 +103,38 @@ class Store:
             raise OptionError(f"step {label!r} is already committed in {self.folder}")
         commit = Commit(f"{len(self.commits):08d}-{uuid.uuid4().hex[:8]}", label)
         yield Transaction(self, commit)
-        self.publish(commit)
-
-    def publish(self, commit: Commit) -> None:
-        """Make the files of a commit visible."""
         self._next_marker().publish(json.dumps(asdict(commit)).encode())
-        self.commits.append(commit)
-
-    def live_commits(self, table: str) -> list[Commit]:
-        """The table's latest snapshot and the commits that changed it since."""
-        live: list[Commit] = []
-        for commit in self.commits:
-            if table in commit.tables:
-                live = [commit] if commit.tables[table]["replaces"] == [] else [*live, commit]
-        return live
+        self._adopt(commit)
 
     def read(self, table: str) -> DataFrame:
         """The current rows of a table."""
         commits = self.live_commits(table)
-        rows = self._scan(table, commits)
-        upserts = [commit for commit in commits[1:] if commit.tables[table]["replaces"]]
-        if upserts:
-            keys = upserts[0].tables[table]["replaces"]
-            newest = self._scan(table, upserts).groupBy(*keys).agg(F.max(COMMIT).alias("newest"))
-            same_key = [rows[key] == newest[key] for key in keys]
-            rows = rows.join(newest, [*same_key, rows[COMMIT] < newest["newest"]], "left_anti")
+        rows = self._scan(table, [commit for commit in commits if table in commit.tables])
+        retiring = [commit for commit in commits if _retired(table) in commit.tables]
+        if retiring:
+            keys = self._scan(_retired(table), retiring)
+            same_key = [rows[name] == keys[name] for name in keys.columns if name != COMMIT]
+            rows = rows.join(keys, [*same_key, rows[COMMIT] < keys[COMMIT]], "left_anti")
         return rows.drop(COMMIT)
 
     def written_by(self, table: str, *labels: str) -> DataFrame:
         """The rows that certain steps wrote to a table."""
-        commits = [c for c in self.commits if c.label in labels and table in c.tables]
-        return self._scan(table, commits).drop(COMMIT)
+        return self._scan(table, [self.commits[label] for label in labels]).drop(COMMIT)
+
+    def live_commits(self, table: str) -> list[Commit]:
+        """The commits that have changed the table, from the last that replaced it."""
+        live: list[Commit] = []
+        for commit in self.commits.values():
+            if table in commit.replaced:
+                live.clear()
+            if table in commit.tables or _retired(table) in commit.tables:
+                live.append(commit)
+        return live
+
+    def _adopt(self, commit: Commit) -> None:
+        self.commits[commit.label] = commit
+        self.layouts.update(commit.layouts)
+        self._notes.update(commit.note)
 
     def _next_marker(self) -> Location:
         return Location(self.spark, f"{self.folder}/_commits/{len(self.commits):08d}.json")
@@ -135,17 +142,7 @@ class Store:
     def _scan(self, table: str, commits: Sequence[Commit]) -> DataFrame:
         if not commits:
             raise OptionError(f"no commit in {self.folder} has written the table {table!r}")
-        layout, root = commits[-1].tables[table], f"{self.folder}/{table}"
-        schema = T.StructType.fromJson(layout["schema"]).add(COMMIT, T.StringType())
-        ids = [commit.id for commit in commits]
-        paths = [root] if layout["folders"] else [f"{root}/{COMMIT}={each}" for each in ids]
-        reader = self.spark.read.format(data_source(layout["format"])).schema(schema)
-        # By default Spark starts one listing task per folder.
-        tasks = str(self.spark.sparkContext.defaultParallelism)
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
-        with preferred_settings(self.spark, listing):
-            rows = reader.load(paths, basePath=root)
-        return rows.where(F.col(COMMIT).isin(ids)) if layout["folders"] else rows
+        return _scan(self.spark, f"{self.folder}/{table}", self.layouts[table], commits)
 
 
 class Transaction:
@@ -159,41 +156,65 @@ class Transaction:
         self.note = commit.note
 
     def write(self, **outputs: DataFrame | Output) -> None:
-        """Write each output to the table of its name, side by side."""
+        """Add each output to the table of its name. They are written side by side."""
         concurrently(self._store.spark, lambda named: self._write(*named), outputs.items())
 
     def written(self, table: str) -> DataFrame:
         """The rows that this step has written to a table, read from their files."""
-        return self._store._scan(table, [self._commit]).drop(COMMIT)
+        layout = self._commit.layouts.get(table) or self._store.layouts[table]
+        root = f"{self._store.folder}/{table}"
+        return _scan(self._store.spark, root, layout, [self._commit]).drop(COMMIT)
+
+    def replace(self, table: str, keys: DataFrame | None = None) -> None:
+        """Let what this step has written take the place of the table's earlier rows.
+
+        With ``keys``, which lists each key once, only the earlier rows that have one of them go.
+        """
+        if keys is None:
+            self._commit.replaced.append(table)
+        elif self._store.has_table(table):
+            self._write(_retired(table), keys)
 
     def _write(self, table: str, output: DataFrame | Output) -> None:
         output = output if isinstance(output, Output) else Output(output)
-        layout = {
-            "format": output.file_format,
-            "folders": list(output.folders),
-            "replaces": None if output.replaces is None else list(output.replaces),
-            "schema": output.rows.schema.jsonValue(),
-        }
-        self._check_layout(table, layout)
+        self._declare(table, output)
         rows, path, folders = output.rows, f"{self._store.folder}/{table}", []
         if output.folders:
             # Rebalancing gathers a folder's rows in one task, and splits a folder that is too big.
-            rows = rows.hint("rebalance", *output.folders).withColumn(COMMIT, F.lit(self._commit.id))
+            balanced = rows.hint("rebalance", *output.folders)
+            rows = balanced.withColumn(COMMIT, F.lit(self._commit.id))
             folders = [*output.folders, COMMIT]
         else:
             path = f"{path}/{COMMIT}={self._commit.id}"
-        # Opening files costs time however few rows they get, so keep all cores at it.
-        tuning = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"} if folders else {}
-        with preferred_settings(rows.sparkSession, tuning):
-            rows.write.save(path, data_source(output.file_format), "append", folders, **output.options)
-        self._commit.tables[table] = layout
-
-    def _check_layout(self, table: str, layout: dict[str, Any]) -> None:
-        for commit in self._store.live_commits(table):
-            earlier = commit.tables[table]
-            settings = ["format", "folders"]
-            if earlier["replaces"] and layout["replaces"]:
-                settings.append("replaces")
-            for setting in settings:
-                if earlier[setting] != layout[setting]:
-                    raise OptionError(f"table {table!r} is written with {setting}={earlier[setting]}")
+        with tuned(rows.sparkSession):
+            writer = rows.write.format(data_source(output.file_format)).options(**output.options)
+            writer.partitionBy(*folders).mode("append").save(path)
+        self._commit.tables.append(table)
+
+    def _declare(self, table: str, output: Output) -> None:
+        """Note the table's layout if it is new. Only its columns may change."""
+        fixed = {"format": output.file_format, "folders": list(output.folders)}
+        layout = {**fixed, "schema": output.rows.schema.toNullable().jsonValue()}
+        earlier = self._store.layouts.get(table, {})
+        for setting, value in fixed.items():
+            if earlier.get(setting, value) != value:
+                raise OptionError(f"table {table!r} is written with {setting}={earlier[setting]}")
+        if layout != earlier:
+            self._commit.layouts[table] = layout
+
+
+def _retired(table: str) -> str:
+    """The table that lists the keys whose earlier rows have been replaced."""
+    return f"{table}_retired"
+
+
+def _scan(
+    spark: SparkSession, root: str, layout: Mapping[str, Any], commits: Sequence[Commit]
+) -> DataFrame:
+    schema = T.StructType.fromJson(layout["schema"]).add(COMMIT, T.StringType())
+    reader = spark.read.format(data_source(layout["format"])).schema(schema)
+    ids = [commit.id for commit in commits]
+    with tuned(spark):
+        if layout["folders"]:
+            return reader.load(root).where(is_one_of(COMMIT, ids))
+        return reader.load([f"{root}/{COMMIT}={each}" for each in ids], basePath=root)

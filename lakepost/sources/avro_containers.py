@@ -20,13 +20,14 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from lakepost.schemas import RecordSchema
-from lakepost.session import ship_with_tasks
+from lakepost.session import ship_with_tasks, spread
 from lakepost.workspace import stage
 
 ship_with_tasks(__name__)
 
 _MAGIC = b"Obj\x01"
 _SYNC_BYTES = 16
+_FILES_PER_BATCH = 64
 
 
 class ContainerRead(NamedTuple):
@@ -64,28 +65,25 @@ def inspect_containers(files: DataFrame) -> DataFrame:
 def read_containers(files: DataFrame, schema: RecordSchema) -> ContainerRead:
     """Decode every file once, under the declared schema."""
     wanted = {field.name: (field.avro_type, field.nullable) for field in schema.fields}
-    origin = T.StructType.fromDDL("file_id long, file_path string, problem string, place long")
-    row_type = T.StructType([*origin, *schema.struct.toNullable()])
-    arrow_type = to_arrow_schema(row_type)
+    file_type = T.StructType.fromDDL("file_id long, file_path string, problem string")
+    file_type.add("records", T.ArrayType(schema.struct.toNullable()))
+    arrow_type = pa.struct(to_arrow_schema(file_type))
 
     def decode(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks:
-            for file_id, path, content in zip(*(column.to_pylist() for column in chunk.columns)):
-                try:
-                    values = _decode_file(content, wanted)
-                except (ValueError, LookupError, TypeError, OSError, zlib.error) as error:
-                    problem = f"{type(error).__name__}: {error}"
-                    columns = [[file_id], [path], [problem], *[[None]] * (len(wanted) + 1)]
-                else:
-                    n = len(values[0])
-                    columns = [[file_id] * n, [None] * n, [None] * n, list(range(n)), *values]
-                yield pa.record_batch(columns, schema=arrow_type)
-
-    decoded = files.select("file_id", "file_path", "file_bytes").mapInArrow(decode, row_type)
-    rows, failed = stage(decoded, "avro-records"), F.col("problem").isNotNull()
+            for start in range(0, chunk.num_rows, _FILES_PER_BATCH):
+                some = zip(*chunk.slice(start, _FILES_PER_BATCH).to_pydict().values())
+                read = [(id_, path, *_try_decoding(content, wanted)) for id_, path, content in some]
+                yield pa.RecordBatch.from_struct_array(pa.array(read, arrow_type))
+
+    contents = spread(files.select("file_id", "file_path", "file_bytes"))
+    listed = contents.mapInArrow(decode, file_type).select(
+        "file_id", "file_path", "problem", F.posexplode_outer("records").alias("place", "record")
+    )
+    rows = stage(listed, "avro-records")
     return ContainerRead(
-        records=rows.where(~failed).drop("file_path", "problem"),
-        unreadable=rows.where(failed).select("file_id", "file_path", "problem"),
+        records=rows.where("place IS NOT NULL").select("file_id", "place", "record.*"),
+        unreadable=rows.where("problem IS NOT NULL").select("file_id", "file_path", "problem"),
     )
 
 
@@ -169,8 +167,16 @@ def _count_records(content: bytes) -> int | None:
         return None
 
 
-def _decode_file(content: bytes, wanted: dict[str, tuple[str, bool]]) -> list[list]:
-    """The values of each wanted field, which the file must hold with the declared type."""
+def _try_decoding(content: bytes, wanted: dict) -> tuple[str | None, list[tuple] | None]:
+    """A file's problem, or else its records."""
+    try:
+        return None, _decode_file(content, wanted)
+    except (ValueError, LookupError, TypeError, OSError, zlib.error) as error:
+        return f"{type(error).__name__}: {error}", None
+
+
+def _decode_file(content: bytes, wanted: dict[str, tuple[str, bool]]) -> list[tuple]:
+    """The wanted fields of each record, which the file must hold with their declared types."""
     metadata, blocks = _split(content)
     written = {f["name"]: f["type"] for f in json.loads(metadata[b"avro.schema"])["fields"]}
     for name, (kind, nullable) in wanted.items():
@@ -178,13 +184,17 @@ def _decode_file(content: bytes, wanted: dict[str, tuple[str, bool]]) -> list[li
         if written.get(name) not in allowed:
             raise ValueError(f"field {name} is {written.get(name, 'missing')}, declared {kind}")
     expand = _CODECS[metadata.get(b"avro.codec", b"null")]
-    values: dict[str, list] = {name: [] for name in written}
+    fields, values = [_value_reader(kind) for kind in written.values()], []
     for n_records, block in blocks:
         reader = _Reader(expand(block))
-        for _ in range(n_records):
-            for name, kind in written.items():
-                branch = kind[reader.read_long()] if isinstance(kind, list) else kind
-                values[name].append(_PRIMITIVES[branch](reader))
+        values += [read(reader) for _ in range(n_records) for read in fields]
         if not reader.exhausted:
             raise ValueError("a block holds more than its records")
-    return [values[name] for name in wanted]
+    places = (list(written).index(name) for name in wanted)
+    return list(zip(*(values[place :: len(fields)] for place in places)))
+
+
+def _value_reader(kind: str | list[str]) -> Callable[[_Reader], Any]:
+    if isinstance(kind, list):
+        return lambda reader: _PRIMITIVES[kind[reader.read_long()]](reader)
+    return _PRIMITIVES[kind]

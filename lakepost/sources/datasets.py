@@ -40,6 +40,17 @@ class Dataset:
         """The rows under the declared schema, without a look at the files' own."""
         return spark.read.load(self.path, data_source(self.file_format), self.schema)
 
+    def read_with_draw(self, spark: SparkSession) -> DataFrame:
+        """The rows and their ``draw``: a number that looks random, but that a retry draws again.
+
+        It comes from the row's place in the files, so equal rows get different numbers.
+        """
+        if self.file_format == "parquet":
+            draw = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+        else:
+            draw = F.xxhash64(F.monotonically_increasing_id())
+        return self.read(spark).withColumn(DRAW, draw)
+
     def read_checked(self, spark: SparkSession) -> DataFrame:
         """Like :meth:`read`, but refuse files that lack a declared column or type it otherwise.
 
@@ -55,14 +66,6 @@ class Dataset:
         return self.read(spark)
 
 
-def with_draw(parquet_rows: DataFrame) -> DataFrame:
-    """Add ``draw``: a number that looks random, but that a retried task draws again.
-
-    It comes from the row's place in its Parquet file, so equal rows get different numbers.
-    """
-    return parquet_rows.withColumn(DRAW, F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-
-
 def union_versions(versions: Mapping[str, DataFrame], schema: T.StructType) -> DataFrame:
     """Rows of several schema versions under one schema, with their version's name as ``origin``.
 

@@ -56,7 +56,7 @@ class Position(NamedTuple):
 def take(
     messages: DataFrame, limit: int, after: Position | None = None
 ) -> tuple[DataFrame, Position | None]:
-    """The next ``limit`` deliveries in arrival order, or as many as wait, and the position reached."""
+    """Up to ``limit`` further deliveries in arrival order, and the position that they reach."""
     waiting = messages if after is None else messages.where(~after.passed())
     last = nth_point(waiting, ARRIVAL_ORDER, limit)
     if last is None:

@@ -3,63 +3,44 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakepost.errors import require_positive
-from lakepost.functions import clock, xml
-from lakepost.jobs.exporting import ExportSpec
+from lakepost.functions import clock
+from lakepost.jobs.exporting import BY_SHARD, ExportSpec
 from lakepost.jobs.intake import ImportSpec
-from lakepost.operators.batching import cut_batches, document
+from lakepost.operators.batching import cut_batches
+from lakepost.schemas.records import message_name
 from lakepost.session import cached, spread
 from lakepost.sinks.outbox import addressed
-from lakepost.sinks.store import Store, Transaction, snapshot
+from lakepost.sinks.store import Store, Transaction
 from lakepost.sources.queues import ARRIVAL_ORDER
 from lakepost.streaming.job import StreamJob
 
 OPEN_BATCHES = "open_batches"
 
 
-@dataclass(frozen=True)
-class Batcher:
-    """Cuts batches across micro-batches.
+class BatchingJob(StreamJob):
+    """A job that cuts batches across micro-batches.
 
-    Its state is one row per key: the number of the next batch, and fewer than ``size`` held
-    ``items``. It lives in a table rather than in Spark's keyed state, which would pass all rows of
-    a key through one task.
+    Its state is one row per key: the number of the next batch, and the held ``items``, which are
+    fewer than a batch. It lives in a table rather than in Spark's keyed state, which would pass all
+    rows of a key through one task.
     """
 
-    keys: Sequence[str]
-    order: Sequence[str]
-    size: int
-    root_tag: str
-    queue: str | None
-
-    def __post_init__(self) -> None:
-        require_positive(batch_size=self.size)
+    def __init__(self, store: Store, export: ExportSpec, keys: Sequence[str]):
+        super().__init__(store)
+        self.export, self.keys = export, list(keys)
 
-    def advance(
-        self, elements: DataFrame, state: DataFrame | None, is_over: Column, step: Transaction
-    ) -> None:
+    def advance(self, records: DataFrame, is_over: Column, step: Transaction) -> None:
         """Send the full batches, and the short last one of each key for which ``is_over`` holds."""
-        rows = elements.select(*self.keys, *self.order, "element")
-        if state is not None:
-            rows = rows.unionByName(state.select(*self.keys, F.inline("items")))
-        batches = (
-            cut_batches(rows, self.keys, self.order, self.size)
-            .groupBy(*self.keys, "batch")
-            .agg(F.sort_array(F.collect_list(F.struct(*self.order, "element"))).alias("items"))
-        )
-        if state is not None:
-            numbered = batches.join(state.drop("items"), list(self.keys), "left")
-            batches = numbered.withColumn("batch", F.col("batch") + F.coalesce("next_batch", F.lit(0)))
-
-        leaves = (F.size("items") == self.size) | is_over
-        with cached(batches.select(*self.keys, "batch", "items")) as cut:
-            progress = cut.select(
+        state = self.state(OPEN_BATCHES)
+        leaves = (F.size("items") == self.export.batch_size) | is_over
+        with cached(self._batches(records, state)) as batches:
+            progress = batches.select(
                 *self.keys,
                 (F.col("batch") + leaves.cast("int")).alias("next_batch"),
                 F.when(~leaves, F.col("items")).alias("items"),
@@ -67,95 +48,93 @@ class Batcher:
             if state is not None:
                 progress = progress.unionByName(state.drop("items"), allowMissingColumns=True)
             next_state = progress.groupBy(*self.keys).agg(
-                F.max("next_batch").alias("next_batch"), F.any_value("items", True).alias("items")
+                F.max("next_batch").alias("next_batch"),
+                F.any_value("items", ignoreNulls=True).alias("items"),
             )
-            step.write(outbox=self._messages(cut.where(leaves), step), open_batches=snapshot(next_state))
+            self._write(step, batches.where(leaves), next_state)
 
-    def flush(self, state: DataFrame, step: Transaction) -> None:
-        """Send all that is held as short batches."""
+    def flush(self) -> None:
+        """Send what is held, as at the end of the input. Call it while the stream is stopped."""
+        state = self.state(OPEN_BATCHES)
+        if state is None:
+            return
         holds = F.col("items").isNotNull()
         emptied = {
             "next_batch": F.col("next_batch") + holds.cast("int"),
             "items": F.lit(None).cast(state.schema["items"].dataType),
         }
-        step.write(
-            outbox=self._messages(state.where(holds).withColumnRenamed("next_batch", "batch"), step),
-            open_batches=snapshot(state.withColumns(emptied)),
+        with self.store.transaction(self.store.next_label("flush")) as step:
+            short_batches = state.where(holds).withColumnRenamed("next_batch", "batch")
+            self._write(step, short_batches, state.withColumns(emptied))
+
+    def _batches(self, records: DataFrame, state: DataFrame | None) -> DataFrame:
+        """The held and the new items, in batches that are numbered on from the earlier ones."""
+        order = self.export.order_by
+        items = self.export.render(records).select(*self.keys, *order, "element")
+        if state is not None:
+            items = items.unionByName(state.select(*self.keys, F.inline("items")))
+        batches = (
+            cut_batches(items, self.keys, order, self.export.batch_size)
+            .groupBy(*self.keys, "batch")
+            .agg(F.sort_array(F.collect_list(F.struct(*order, "element"))).alias("items"))
         )
-
-    def _messages(self, batches: DataFrame, step: Transaction) -> DataFrame:
-        items, identity = F.col("items"), self.order[-1]
-        messages = batches.select(
+        if state is None:
+            return batches
+        number = (F.col("batch") + F.coalesce("next_batch", F.lit(0))).alias("batch")
+        continued = batches.join(state.drop("items"), self.keys, "left")
+        return continued.select(*self.keys, number, "items")
+
+    def _write(self, step: Transaction, leaving: DataFrame, next_state: DataFrame) -> None:
+        items, identity = F.col("items"), self.export.order_by[-1]
+        batches = leaving.select(
             *self.keys,
             "batch",
-            F.size(items).cast("long").alias("n_records"),
             F.element_at(items, 1)[identity].alias(f"first_{identity}"),
             F.element_at(items, -1)[identity].alias(f"last_{identity}"),
-            document(items["element"], self.root_tag).alias("payload"),
+            items["element"].alias("elements"),
         )
-        return addressed(messages, self.queue, step, [*self.keys, "batch"])
-
-
-class BatchingJob(StreamJob):
-    """A job that sends its elements through a :class:`Batcher`."""
-
-    def __init__(self, store: Store, batcher: Batcher):
-        super().__init__(store)
-        self.batcher = batcher
-
-    def flush(self) -> None:
-        """Send what is held, as at the end of the input. Call it while the stream is stopped."""
-        state = self.state(OPEN_BATCHES)
-        if state is not None:
-            with self.store.transaction(f"flush-{len(self.store.commits)}") as step:
-                self.batcher.flush(state, step)
+        messages = self.export.messages(batches)
+        outbox = addressed(messages, self.export.queue, step, [*self.keys, "batch"])
+        step.write(outbox=outbox, open_batches=next_state)
+        step.replace(OPEN_BATCHES)
 
 
 class ContinuousExport(BatchingJob):
     """An export of a stream of records, which must come in the order of the export's spec."""
 
-    def __init__(self, store: Store, spec: ExportSpec):
-        batcher = Batcher(["shard"], spec.order_by, spec.batch_size, spec.root_tag, spec.queue)
-        super().__init__(store, batcher)
-        self.spec = spec
+    def __init__(self, store: Store, export: ExportSpec):
+        super().__init__(store, export, BY_SHARD)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return self.spec.render(stream).select("shard", *self.spec.order_by, "element")
+        needed = dict.fromkeys([*self.keys, *self.export.order_by, self.export.source_field])
+        return self.export.sharded(stream).select(*needed)
 
     def process(self, batch: DataFrame, step: Transaction) -> None:
         with cached(batch):
-            self.batcher.advance(batch, self.state(OPEN_BATCHES), F.lit(False), step)
+            self.advance(batch, F.lit(False), step)
 
 
 class Bridge(BatchingJob):
     """Import and export in one: forward a field of each kept delivery, in XML batches.
 
-    Batches are cut per queue and window of ``received_ts``, in arrival order. A window's short
-    last batch leaves once any later delivery shows that the window has ended.
+    Batches are cut per queue and window of ``received_ts``, in arrival order; the export's own
+    shards and order are not used. A window's short last batch leaves once any later delivery shows
+    that the window has ended.
     """
 
-    def __init__(
-        self,
-        store: Store,
-        spec: ImportSpec,
-        *,
-        field: str,
-        tag: str,
-        root_tag: str,
-        batch_size: int,
-        width: timedelta,
-        queue: str | None = None,
-    ):
-        keys = ["queue_name", "window_start"]
-        super().__init__(store, Batcher(keys, ARRIVAL_ORDER, batch_size, root_tag, queue))
+    def __init__(self, store: Store, spec: ImportSpec, export: ExportSpec, width: timedelta):
+        export.check_columns(spec.schema.columns)
         self.spec, self.width = spec, width
-        self.element = xml.sanitize(xml.element(spec.schema.struct[spec.schema.field(field).column], tag))
+        self.field_name = message_name(spec.schema.struct[export.source_field])
+        tag = export.target_field or self.field_name
+        in_arrival_order = replace(export, target_field=tag, order_by=ARRIVAL_ORDER)
+        super().__init__(store, in_arrival_order, ["queue_name", "window_start"])
 
     def process(self, batch: DataFrame, step: Transaction) -> None:
         window = clock.window_start(F.col("received_ts"), self.width).alias("window_start")
-        with self.spec.intake(spread(batch)) as intake:
+        with self.spec.intake(spread(batch), only=[self.field_name]) as intake:
             step.write(quarantine=intake.quarantined())
             now = intake.deliveries.agg(F.max("received_ts")).first()[0]
-            has_ended = F.col("window_start") + self.width <= clock.instant(now) if now else F.lit(False)
-            elements = intake.kept("queue_name", window, *ARRIVAL_ORDER).withColumn("element", self.element)
-            self.batcher.advance(elements, self.state(OPEN_BATCHES), has_ended, step)
+            has_ended = F.col("window_start") + self.width <= clock.instant(now)
+            records = intake.kept("queue_name", window, *ARRIVAL_ORDER)
+            self.advance(records, F.coalesce(has_ended, F.lit(False)), step)

@@ -29,9 +29,9 @@ class RedeliveryFilter(StreamJob):
     def process(self, batch: DataFrame, step: Transaction) -> None:
         firsts, seen = first_deliveries(batch, ["message_id"]), self.state("first_deliveries")
         if seen is not None:
-            # Narrowing the history first lets Spark skip its shuffle when the micro-batch is small.
-            ids = batch.select("message_id").distinct()
-            firsts = firsts.join(seen.join(ids, "message_id", "left_semi"), "message_id", "left_anti")
+            # Narrowing the history first lets Spark skip its shuffle for a small micro-batch.
+            again = seen.join(batch.select("message_id").distinct(), "message_id", "left_semi")
+            firsts = firsts.join(again, "message_id", "left_anti")
         step.write(first_deliveries=firsts)
 
 
@@ -46,18 +46,19 @@ class LatenessGate(StreamJob):
         noted = self.store.noted("watermark")
         watermark = noted and datetime.fromisoformat(noted)
         with cached(batch):
-            latest = batch.agg(F.greatest(F.max(message_time()), clock.instant(watermark))).first()[0]
+            so_far = F.greatest(F.max(message_time()), clock.instant(watermark))
+            latest = batch.agg(so_far).first()[0]
             step.note["watermark"] = latest and latest.isoformat()
-            with cached(with_timeliness(batch, self.width, self.allowed_lateness, watermark)) as judged:
-                is_dropped = F.col("timeliness") == DROPPED
-                step.write(
-                    accepted=Output(judged.where(~is_dropped), ["window_start"]),
-                    dropped=judged.where(is_dropped),
-                )
+            judged = with_timeliness(batch, self.width, self.allowed_lateness, watermark)
+            is_dropped = F.col("timeliness") == DROPPED
+            step.write(
+                accepted=Output(judged.where(~is_dropped), ["window_start"]),
+                dropped=judged.where(is_dropped),
+            )
 
     def counts(self) -> DataFrame:
         """Per window, the deliveries that were on time, late but accepted, and dropped."""
         filed = self.store.read("accepted").unionByName(self.store.read("dropped"))
-        return filed.groupBy("window_start").agg(
-            *(F.count_if(F.col("timeliness") == kind).alias(f"n_{kind}") for kind in (ON_TIME, LATE, DROPPED))
-        )
+        kinds = (ON_TIME, LATE, DROPPED)
+        counts = (F.count_if(F.col("timeliness") == kind).alias(f"n_{kind}") for kind in kinds)
+        return filed.groupBy("window_start").agg(*counts)

@@ -80,10 +80,9 @@ class RawImport(StreamJob):
 
     def process(self, batch: DataFrame, step: Transaction) -> None:
         payload = F.col("payload")
-        fields = [
-            (payload if field == self.target else F.lit(None).cast(field.spark_type)).alias(field.column)
-            for field in self.schema.fields
-        ]
+        values = {field: F.lit(None).cast(field.spark_type) for field in self.schema.fields}
+        values[self.target] = payload
+        fields = [value.alias(field.column) for field, value in values.items()]
         storable = payload.isNotNull() | F.lit(self.target.nullable)
         step.write(
             records=batch.where(storable).select("delivery_id", "message_id", "sent_ts", *fields),

@@ -10,12 +10,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from lakepost.sinks.store import Output, Store, Transaction, snapshot
+from lakepost.session import cached
+from lakepost.sinks.store import Store, Transaction
 
 POLL_SECONDS = 0.02
 
 # An upserted table is rewritten whole after so many commits, which keeps reading it cheap.
-UPSERTS_PER_SNAPSHOT = 20
+UPSERTS_PER_REWRITE = 20
 
 
 class StreamJob(ABC):
@@ -91,9 +92,13 @@ class StreamJob(ABC):
         """A table as earlier micro-batches left it; null before the first."""
         return self.store.read(table) if self.store.has_table(table) else None
 
-    def upsert(self, table: str, changed: DataFrame, keys: Sequence[str]) -> Output:
-        """The output that inserts or replaces rows by ``keys``, which are never null."""
-        if len(self.store.live_commits(table)) < UPSERTS_PER_SNAPSHOT:
-            return Output(changed, replaces=keys)
-        unchanged = self.store.read(table).join(changed, list(keys), "left_anti")
-        return snapshot(changed.unionByName(unchanged))
+    def upsert(self, step: Transaction, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Insert or replace rows by ``keys``, which are unique and never null."""
+        if len(self.store.live_commits(table)) < UPSERTS_PER_REWRITE:
+            step.write(**{table: rows})
+            step.replace(table, step.written(table).select(*keys))
+            return
+        with cached(rows):
+            unchanged = self.store.read(table).join(rows, list(keys), "left_anti")
+            step.write(**{table: rows.unionByName(unchanged)})
+            step.replace(table)

@@ -29,7 +29,7 @@ class Monitor(StreamJob):
     keys: Sequence[str]
 
     def process(self, batch: DataFrame, step: Transaction) -> None:
-        step.write(**{self.table: self.upsert(self.table, batch, self.keys)})
+        self.upsert(step, self.table, batch, self.keys)
 
     def read(self) -> DataFrame:
         """The table as of the last micro-batch."""
@@ -65,7 +65,8 @@ class ActiveTerminals(Monitor):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         window = clock.window_start(F.col("received_ts"), self.width)
-        return stream.withColumn("window_start", window).groupBy(*self.keys).agg(
+        windowed = stream.withColumn("window_start", window)
+        return windowed.groupBy(*self.keys).agg(
             F.count("*").alias("n_messages"),
             sketches.distinct_sketch(sketches.fingerprint(F.col("terminal_id"))).alias("sketch"),
         )
@@ -77,12 +78,14 @@ class ActiveTerminals(Monitor):
         """
         windows = super().read().withColumn("day", F.col("window_start").cast("date"))
         earlier_days = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-        before_day = (
-            windows.groupBy("day")
-            .agg(F.hll_union_agg("sketch").alias("sketch"))
-            .select("day", F.hll_union_agg("sketch").over(earlier_days).alias("before"), F.count("*").over(earlier_days).alias("n_days"))
+        merged = F.hll_union_agg("sketch")
+        days = windows.groupBy("day").agg(merged.alias("sketch"))
+        before_day = days.select(
+            "day",
+            merged.over(earlier_days).alias("before"),
+            F.count("*").over(earlier_days).alias("n_days"),
         )
-        today = F.hll_union_agg("sketch").over(Window.partitionBy("day").orderBy("window_start"))
+        today = merged.over(Window.partitionBy("day").orderBy("window_start"))
         so_far = F.when(F.col("n_days") == 0, today).otherwise(F.hll_union(today, "before"))
         return windows.join(before_day, "day").select(
             "window_start",
@@ -102,8 +105,10 @@ class CardStatus(Monitor):
         payload = F.col("payload")
         likely = stream.where(payload.contains('"CARD"') | payload.contains("\\u"))
         timed = likely.select(message_time().alias("changed_ts"), "delivery_id", payload)
-        changes = valid_records(timed, CARD_NULLABLE).where(
+        fields = ["TRANS_CLASS", "PLASTIC_ID", "CD_CAPT_OLD", "CD_CAPT_NEW"]
+        changes = valid_records(timed, CARD_NULLABLE, only=fields).where(
             "trans_class = 'CARD' AND plastic_id IS NOT NULL AND cd_capt_new IS NOT NULL"
         )
         latest = F.max(F.struct("changed_ts", "delivery_id", "cd_capt_old", "cd_capt_new"))
-        return changes.groupBy("plastic_id").agg(latest.alias("latest")).select("plastic_id", "latest.*")
+        cards = changes.groupBy("plastic_id").agg(latest.alias("latest"))
+        return cards.select("plastic_id", "latest.*")

@@ -20,6 +20,7 @@ from lakepost.streaming.job import POLL_SECONDS, StreamJob
 PANE_DELAY = timedelta(minutes=10)
 
 _HELD = "held"
+_LAST_PANES = "last_panes"
 
 
 class PaneImport(StreamJob):
@@ -35,41 +36,54 @@ class PaneImport(StreamJob):
 
     def process(self, batch: DataFrame, step: Transaction) -> None:
         with self.spec.intake(spread(batch)) as intake:
-            now = intake.deliveries.agg(F.max(clock.to_micros(F.col("received_ts")))).first()[0]
-            kept, earlier = intake.kept("delivery_id", "queue_name", "received_ts"), self.state("last_panes")
-            panes = find_panes(kept, ["queue_name"], "received_ts", self.delay, earlier)
+            received = clock.to_micros(F.col("received_ts"))
+            first, now = intake.deliveries.agg(F.min(received), F.max(received)).first()
+            kept = intake.kept("delivery_id", "queue_name", "received_ts")
+            keys, earlier = ["queue_name"], self.state(_LAST_PANES)
+            panes = find_panes(kept, keys, "received_ts", self.delay, earlier, origin=first or 0)
             panes = panes if earlier is None else panes.unionByName(earlier)
-            placed = assign_panes(kept, panes, ["queue_name"], "received_ts", self.delay)
-
-            closed_until = self.store.noted("closed_until")
-            if now is not None:
-                closes = now - clock.in_micros(self.delay)
-                closed_until = closes if closed_until is None else max(closed_until, closes)
-                step.note.update(now=now, closed_until=closed_until)
-            held = self._held()
+            placed = assign_panes(kept, panes, keys, "received_ts", self.delay)
+
+            is_closed, held = _starts_by(self._advance_clock(now, step)), self._held()
             waiting = placed if held is None else placed.unionByName(held)
             step.write(
-                records=self._output(waiting.where(_starts_by(closed_until))),
-                held=placed.where(~_starts_by(closed_until)),
+                records=self._output(waiting.where(is_closed)),
+                held=placed.where(~is_closed),
                 quarantine=intake.quarantined(),
-                last_panes=panes.groupBy("queue_name").agg(
+                last_panes=panes.groupBy(*keys).agg(
                     F.max("pane_no").alias("pane_no"), F.max("pane_start").alias("pane_start")
                 ),
             )
+            step.replace(_LAST_PANES)
 
     def flush(self) -> None:
         """Write the open panes, as at the end of the input. Call it while the stream is stopped."""
         held = self._held()
         if held is not None:
-            with self.store.transaction(f"flush-{len(self.store.commits)}") as step:
+            with self.store.transaction(self.store.next_label("flush")) as step:
                 step.write(records=self._output(held))
                 step.note["closed_until"] = self.store.noted("now")
 
+    def _advance_clock(self, now: int | None, step: Transaction) -> int | None:
+        """Note the time that a micro-batch has reached. Returns the latest start that is closed."""
+        closed_until = self.store.noted("closed_until")
+        if now is not None:
+            closes = now - clock.in_micros(self.delay)
+            closed_until = closes if closed_until is None else max(closed_until, closes)
+            step.note.update(now=now, closed_until=closed_until)
+        return closed_until
+
     def _held(self) -> DataFrame | None:
         """The records that wait. Only the micro-batches of the last delay can have left any."""
         closed_until = self.store.noted("closed_until")
-        recent = [c.label for c in self.store.commits if "now" in c.note and c.note["now"] > closed_until]
-        return self.store.written_by(_HELD, *recent).where(~_starts_by(closed_until)) if recent else None
+        recent = [
+            label
+            for label, commit in self.store.commits.items()
+            if "now" in commit.note and commit.note["now"] > closed_until
+        ]
+        if not recent:
+            return None
+        return self.store.written_by(_HELD, *recent).where(~_starts_by(closed_until))
 
     def _output(self, records: DataFrame) -> Output:
         in_folders = records.withColumn("queue", folder_name(F.col("queue_name")))

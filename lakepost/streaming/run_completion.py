@@ -31,17 +31,16 @@ class RunCompletion(StreamJob):
 
     def process(self, batch: DataFrame, step: Transaction) -> None:
         with cached(batch), cached(_advance(self._after_history(batch))) as runs:
-            step.write(
-                runs=self.upsert(RUNS, runs.drop("is_news"), ["run_id"]),
-                notices=runs.where("is_news").select("run_id", "completed_id", "completed_ts"),
-            )
+            self.upsert(step, RUNS, runs.drop("is_news"), ["run_id"])
+            completed = runs.where("is_news")
+            step.write(notices=completed.select("run_id", "completed_id", "completed_ts"))
 
     def _after_history(self, messages: DataFrame) -> DataFrame:
         """Put ahead of a run's messages one row, without a time, that sums up its earlier ones."""
         known = self.state(RUNS)
         if known is None:
-            nothing = {"completed_id": "long", "completed_ts": "timestamp_ntz", "n_after": "long"}
-            return messages.withColumns({name: F.lit(None).cast(to) for name, to in nothing.items()})
+            types = {"completed_id": "long", "completed_ts": "timestamp_ntz", "n_after": "long"}
+            return messages.withColumns({name: F.lit(None).cast(to) for name, to in types.items()})
         touched = known.join(messages.select("run_id").distinct(), "run_id", "left_semi")
         return messages.unionByName(touched, allowMissingColumns=True)
 
@@ -58,12 +57,14 @@ def _advance(messages: DataFrame) -> DataFrame:
         final_before=max_before(F.col("is_final")),
         count_before=max_before(count),
     )
-    adds_up = F.col("records_before") + F.col("n_records") == F.greatest("count_before", count)["declared"]
+    latest_count = F.greatest("count_before", count)["declared"]
+    adds_up = F.col("records_before") + F.col("n_records") == latest_count
+    is_complete = F.greatest("final_before", "is_final") & adds_up
     earlier = F.struct((-F.col("n_after")).alias("place"), "completed_id", "completed_ts")
-    here = F.struct("place", F.col("outbound_id").alias("completed_id"), F.col("sent_ts").alias("completed_ts"))
-    completion = F.min(
-        F.when(F.col("completed_id").isNotNull(), earlier).when(F.greatest("final_before", "is_final") & adds_up, here)
+    here = F.struct(
+        "place", F.col("outbound_id").alias("completed_id"), F.col("sent_ts").alias("completed_ts")
     )
+    completion = F.min(F.when(F.col("completed_id").isNotNull(), earlier).when(is_complete, here))
     return followed.groupBy("run_id").agg(
         F.sum("n_records").alias("n_records"),
         F.max(count)["declared"].alias("declared"),

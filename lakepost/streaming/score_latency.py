@@ -8,20 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakepost.functions import clock
-from lakepost.jobs.intake import ImportSpec
+from lakepost.jobs.intake import ImportSpec, is_kept
+from lakepost.operators.lookups import look_up
 from lakepost.operators.matching import match_scores
+from lakepost.session import spread
 from lakepost.sinks.store import Store, Transaction
 from lakepost.streaming.job import StreamJob
 
 LATENCIES = "latencies"
 
 
-def as_events(messages: DataFrame, scores: DataFrame, spec: ImportSpec) -> DataFrame:
-    """The kept deliveries and the scores as the one stream that :class:`ScoreLatency` reads."""
-    kept = spec.screen(messages).kept("delivery_id", "received_ts")
-    delivered = kept.select(F.lit(False), "delivery_id", "utrnno", "received_ts")
-    scored = scores.select(F.lit(True), "summary_id", "utrnno", "scored_ts")
-    return delivered.union(scored).toDF("is_score", "event_id", "utrnno", "event_ts")
+def side_by_side(messages: DataFrame, scores: DataFrame) -> DataFrame:
+    """The deliveries and the scores as the one stream that :class:`ScoreLatency` reads."""
+    delivered = messages.select(F.lit(False), "delivery_id", F.lit(None), "received_ts", "payload")
+    scored = scores.select(F.lit(True), "summary_id", "utrnno", "scored_ts", F.lit(None))
+    return delivered.union(scored).toDF("is_score", "event_id", "utrnno", "event_ts", "payload")
 
 
 class ScoreLatency(StreamJob):
@@ -31,21 +32,29 @@ class ScoreLatency(StreamJob):
     micro-batch instead revisits the stored events of its own transactions and time span.
     """
 
-    def __init__(self, store: Store, within: timedelta):
+    def __init__(self, store: Store, spec: ImportSpec, within: timedelta):
         super().__init__(store)
-        self.within = within
+        self.spec, self.within = spec, within
 
     def process(self, batch: DataFrame, step: Transaction) -> None:
         history = self.state("events")
-        step.write(events=batch)
+        step.write(events=self._events(batch))
         events = step.written("events")
         if history is not None:
             events = events.unionByName(self._related(history, events))
-        step.write(latencies=self.upsert(LATENCIES, match_scores(events, self.within), ["delivery_id"]))
+        self.upsert(step, LATENCIES, match_scores(events, self.within), ["delivery_id"])
+
+    def _events(self, batch: DataFrame) -> DataFrame:
+        """The scores and the kept deliveries, each with its transaction's number."""
+        judged = self.spec.screen(spread(batch), only=["UTRNNO"]).deliveries
+        number = F.coalesce("utrnno", "record.utrnno").alias("utrnno")
+        counting = judged.where(F.col("is_score") | is_kept())
+        return counting.select("is_score", "event_id", number, "event_ts")
 
     def _related(self, history: DataFrame, arrived: DataFrame) -> DataFrame:
         """The stored deliveries that a new score may match, and all scores that any may need."""
         first, last = map(clock.instant, arrived.agg(F.min("event_ts"), F.max("event_ts")).first())
         time = F.col("event_ts")
-        in_reach = time.between(first - self.within, last + self.within) & (F.col("is_score") | (time <= last))
-        return history.where(in_reach).join(arrived.select("utrnno").distinct(), "utrnno", "left_semi")
+        is_near = time.between(first - self.within, last + self.within)
+        in_reach = history.where(is_near & (F.col("is_score") | (time <= last)))
+        return look_up(in_reach, arrived.select("utrnno").distinct(), ["utrnno"], "left_semi")

@@ -34,4 +34,5 @@ def assert_same(actual: pa.Table, connection: duckdb.DuckDBPyConnection, sql: st
     assert columns[0] == columns[1], columns
     found, wanted = bag(actual), bag(expected)
     extra, missing = list(found - wanted), list(wanted - found)
-    assert not extra and not missing, f"{len(extra)} extra: {extra[:2]}; {len(missing)} missing: {missing[:2]}"
+    assert not extra, f"{len(extra)} rows too many, such as {extra[:2]}; missing {missing[:2]}"
+    assert not missing, f"{len(missing)} rows missing, such as {missing[:2]}"
