@@ -71,6 +71,30 @@ def key_filter_effects(messages: DataFrame, schema: RecordSchema) -> DataFrame:
     )
 
 
+def narrowest_schemas(messages: DataFrame, schema: RecordSchema) -> DataFrame:
+    """Per queue, the narrowest Avro schema document that keeps all its valid deliveries whole.
+
+    A field that the queue always fills is required, and one that it never fills is left out.
+    """
+    n_filled = F.col("n_empty") + F.col("n_kept")
+    is_required, is_used = F.col("n_null") == 0, n_filled > 0
+    place = F.array_position(F.expr(string_array(schema.names)), F.col("field_name"))
+    name_and_type = ("field_name", F.expr(strict_json.declared_type("field_name", schema)))
+    required = F.format_string('{"name":"%s","type":"%s"}', *name_and_type)
+    nullable = F.format_string('{"name":"%s","type":["null","%s"],"default":null}', *name_and_type)
+    declaration = F.when(is_required, required).when(is_used, nullable).alias("text")
+    in_order = F.sort_array(F.collect_list(F.struct(place, declaration)))
+    declarations = F.array_join(in_order["text"], ",")
+    document = F.format_string('{"type":"record","name":"message","fields":[%s]}', declarations)
+    fields = key_filter_effects(messages, schema)
+    return fields.groupBy("queue_name").agg(
+        F.max(F.col("n_null") + n_filled).alias("n_messages"),
+        F.count_if(is_required).alias("n_required"),
+        F.count_if(is_used & ~is_required).alias("n_nullable"),
+        document.alias("schema_document"),
+    )
+
+
 def _state(field: Field) -> str:
     value = identifier(field.column)
     branches = [f"WHEN {value} IS NULL THEN '{_NULL}'"]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakepost.functions import clock
@@ -25,6 +25,26 @@ def first_deliveries(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
     return messages.groupBy(*keys).agg(first).select(*keys, "first.*")
 
 
+def redeliveries(messages: DataFrame) -> DataFrame:
+    """The messages that came more than once: how often, over what time, and whether alike.
+
+    ``span_ms`` tells how long ids must be remembered to recognise a redelivery. Where the payloads
+    differ, keeping only the first delivery loses data. Only hashes of payloads are shuffled.
+    """
+
+    def differs(column: str) -> Column:
+        return F.min(F.xxhash64(column)) != F.max(F.xxhash64(column))
+
+    deliveries = messages.groupBy("message_id").agg(
+        F.count("*").alias("n_deliveries"),
+        F.count_if("redelivered").alias("n_flagged"),
+        clock.millis_between(F.min("received_ts"), F.max("received_ts")).alias("span_ms"),
+        differs("payload").alias("payloads_differ"),
+        differs("queue_name").alias("queues_differ"),
+    )
+    return deliveries.where(F.col("n_deliveries") > 1)
+
+
 def backlog(messages: DataFrame) -> DataFrame:
     """Per queue and minute: the messages that entered, that left, and that wait at its end.
 

@@ -21,7 +21,7 @@ ship_with_tasks(__name__)
 UNREADABLE = "unreadable"
 
 # A document type declaration, after whatever may come before it.
-_DOCTYPE = re.compile(r"(?:[\s﻿]|(?><\?.*?\?>)|(?><!--.*?-->))*+<!DOCTYPE", re.DOTALL)
+_DOCTYPE = re.compile(r"(?:[\s\ufeff]|(?><\?.*?\?>)|(?><!--.*?-->))*+<!DOCTYPE", re.DOTALL)
 _INTEGER = re.compile(r"(-?)0*([0-9]{1,19})")
 
 

@@ -62,6 +62,11 @@ def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return late.select("delivery_id", "queue_name", "window_start", "watermark_ts", "late_ms")
 
 
+def redelivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the messages that came more than once, how far apart, and whether they differed."""
+    return traffic.redeliveries(tables.read(spark, data_dir, "queue_messages"))
+
+
 def queue_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild each queue's depth minute by minute."""
     return traffic.backlog(tables.read(spark, data_dir, "queue_messages"))

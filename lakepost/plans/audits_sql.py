@@ -86,6 +86,13 @@ LATE_DELIVERIES = f"""
           FROM queue_messages)
     WHERE window_start + INTERVAL 30 SECONDS <= watermark_ts"""
 
+REPEATED_MESSAGES = f"""
+    SELECT message_id, count(*) AS n_deliveries, {count_where("redelivered")} AS n_flagged,
+           {millis_between("min(received_ts)", "max(received_ts)")} AS span_ms,
+           count(DISTINCT [payload]) > 1 AS payloads_differ,
+           count(DISTINCT queue_name) > 1 AS queues_differ
+    FROM queue_messages GROUP BY message_id HAVING n_deliveries > 1"""
+
 QUEUE_DEPTHS = f"""
     WITH stays AS (
         SELECT queue_name, date_trunc('minute', least(sent_ts, received_ts)) AS entered,

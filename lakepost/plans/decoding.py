@@ -59,6 +59,12 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return payload_profiles.unknown_fields(messages, CARD_NULLABLE)
 
 
+def propose_queue_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive for each queue the narrowest schema under which its messages lose nothing."""
+    messages = spread(tables.read(spark, data_dir, "queue_messages"))
+    return payload_profiles.narrowest_schemas(messages, CARD_NULLABLE)
+
+
 def charset_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn message bytes into text by each one's character set, and report those that fail."""
     decoded = xml_decoding.with_body_text(tables.read(spark, data_dir, "xml_messages"))

@@ -78,6 +78,18 @@ KEY_FILTER_EFFECTS = f"""
     FROM cells LEFT JOIN members USING (delivery_id, name)
     GROUP BY ALL"""
 
+QUEUE_SCHEMAS = f"""
+    SELECT queue_name, max(n_null + n_filled) AS n_messages,
+           {count_where("n_null = 0")} AS n_required,
+           {count_where("n_null > 0 AND n_filled > 0")} AS n_nullable,
+           CAST(json_object('type', 'record', 'name', 'message', 'fields', coalesce(
+               list(if(n_null = 0, json_object('name', name, 'type', type),
+                       json_object('name', name, 'type', ['null', type], 'default', NULL))
+                    ORDER BY place) FILTER (n_filled > 0), [])) AS VARCHAR) AS schema_document
+    FROM (SELECT *, n_empty + n_kept AS n_filled FROM ({KEY_FILTER_EFFECTS}))
+    JOIN {fields(CARD_NULLABLE)} ON name = field_name
+    GROUP BY queue_name"""
+
 UNKNOWN_FIELDS = f"""
     WITH {MEMBERS}
     SELECT queue_name, name AS field_name,

@@ -41,7 +41,7 @@ def import_clock_panes(
     """
     feed = read_stream_in_steps(spark, tables.dataset(data_dir, "queue_messages"), steps=2)
     job = ClockPaneImport(tables.new_store(spark, "import-clock-panes"), CARD_IMPORT, delay)
-    job.follow(feed, availableNow=True)
+    job.drain(feed)
     return job.store.read(RECORDS).select(
         "delivery_id", "queue_name", "pane_no", "pane_start", "arrived_ts", "hpan", "utrnno"
     )
@@ -157,14 +157,14 @@ def import_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import into one folder per institution and business date, and sum up each folder."""
     messages = tables.read(spark, data_dir, "queue_messages")
     store = tables.new_store(spark, "import-partitioned")
+    institution = F.when(F.col("inst_id") != "", F.col("inst_id")).otherwise("none")
     destination = {
-        "institution": folder_name(F.col("inst_id")),
+        "institution": folder_name(institution),
         "business_date": F.coalesce("switch_date", F.lit(0)),
     }
     stored = importing.import_to_destinations(messages, CARD_IMPORT, destination, store)
-    return stored.groupBy(
-        F.url_decode("institution").alias("inst_id"), F.col("business_date").alias("switch_date")
-    ).agg(
+    folders = institution.alias("inst_id"), F.col("business_date").alias("switch_date")
+    return stored.groupBy(*folders).agg(
         F.count("*").alias("n_records"),
         F.min("utrnno").alias("min_utrnno"),
         F.max("utrnno").alias("max_utrnno"),

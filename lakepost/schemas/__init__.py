@@ -6,4 +6,6 @@ CARD_NULLABLE = RecordSchema.bundled("card_nullable")
 CARD_REQUIRED = RecordSchema.bundled("card_required").within(CARD_NULLABLE)
 SCORE = RecordSchema.bundled("score")
 
-__all__ = ["CARD_NULLABLE", "CARD_REQUIRED", "SCORE", "Field", "RecordSchema"]
+BUNDLED = {"card_nullable": CARD_NULLABLE, "card_required": CARD_REQUIRED, "score": SCORE}
+
+__all__ = ["BUNDLED", "CARD_NULLABLE", "CARD_REQUIRED", "SCORE", "Field", "RecordSchema"]

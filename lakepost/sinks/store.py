@@ -44,9 +44,13 @@ class Output:
     options: Mapping[str, str] = field(default_factory=dict)
 
 
-def folder_name(text: Column, if_empty: str = "none") -> Column:
-    """A text as a folder value. Spark cannot tell an empty one from null, so both get a word."""
-    return F.url_encode(F.when(text != "", text).otherwise(if_empty))
+def folder_name(text: Column) -> Column:
+    """A text as the name of a folder, whatever a sender has put in it.
+
+    A text that is empty, too long for a file system or holds unusual characters goes by its hash.
+    """
+    is_usual = text.rlike(r"\A[A-Za-z0-9][\w.-]{0,99}\z")
+    return F.when(is_usual, text).otherwise(F.concat(F.lit("~"), F.sha2(text, 256)))
 
 
 @dataclass

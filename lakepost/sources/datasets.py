@@ -52,7 +52,12 @@ class Dataset:
         return self.read(spark).withColumn(DRAW, draw)
 
     def read_checked(self, spark: SparkSession) -> DataFrame:
-        """Like :meth:`read`, but refuse files that lack a declared column or type it otherwise.
+        """Like :meth:`read`, after :meth:`check`."""
+        self.check(spark)
+        return self.read(spark)
+
+    def check(self, spark: SparkSession) -> None:
+        """Refuse files that lack a declared column or give it another type.
 
         The footers of all Parquet files are checked; of Avro files, the header of one.
         """
@@ -63,7 +68,6 @@ class Dataset:
             problems = _footer_mismatches(spark, files, self.schema)
         if problems:
             raise SchemaError(f"{self.path} does not fit its schema: {'; '.join(problems)}")
-        return self.read(spark)
 
 
 def union_versions(versions: Mapping[str, DataFrame], schema: T.StructType) -> DataFrame:

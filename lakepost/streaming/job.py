@@ -61,9 +61,13 @@ class StreamJob(ABC):
             .start()
         )
 
+    def follow(self, stream: DataFrame, **trigger: str | bool) -> None:
+        """Like :meth:`start`, but wait until the stream ends."""
+        self.start(stream, **trigger).awaitTermination()
+
     def drain(self, stream: DataFrame) -> None:
         """Process all that has arrived, then stop."""
-        self.start(stream, availableNow=True).awaitTermination()
+        self.follow(stream, availableNow=True)
 
     def step(self, stream: DataFrame) -> bool:
         """Process one micro-batch, then stop. Tells whether there was one."""
