@@ -30,6 +30,12 @@ def is_one_of(value: str, texts: Iterable[str]) -> str:
     return f"({value} IN ({listed}))" if listed else "false"
 
 
+def hashes_to(columns: Iterable[str], hashes: Iterable[int]) -> str:
+    """A test of the columns' ``xxhash64`` against a list of hashes, which may be empty."""
+    listed = ", ".join(f"{each}L" for each in hashes)
+    return f"xxhash64({', '.join(map(identifier, columns))}) IN ({listed})" if listed else "false"
+
+
 def all_of(conditions: Iterable[str]) -> str:
     """The conjunction of any number of conditions."""
     return " AND ".join(f"({condition})" for condition in conditions) or "true"

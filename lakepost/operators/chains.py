@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakepost.operators.salting import HotKeys
 from lakepost.operators.traffic import first_deliveries
 from lakepost.sources.queues import ARRIVAL_ORDER
 from lakepost.workspace import stage
@@ -29,11 +30,14 @@ def trace_roots(messages: DataFrame) -> DataFrame:
     link = F.nullif(F.col("correlation_id"), F.col("message_id")).alias("link")
     links = stage(first_deliveries(envelopes, ["message_id"]).select("message_id", link), "links")
 
-    passes = [stage(_first_pointers(links), "pointers")]
-    n_before, n_open = None, passes[-1].where(_OPEN).count()
-    while n_open not in (0, n_before):
-        passes.append(stage(_jump(passes[-1].where(_OPEN), _current(passes)), "pointers"))
-        n_before, n_open = n_open, passes[-1].where(_OPEN).count()
+    passes, n_open = [stage(_first_pointers(links), "pointers")], None
+    while True:
+        moving = passes[-1].where(_OPEN)
+        popular = HotKeys(moving, "ancestor")
+        if popular.n_rows in (0, n_open):
+            break
+        n_open = popular.n_rows
+        passes.append(stage(_jump(moving, _current(passes), popular), "pointers"))
 
     traced = _current(passes).select(
         "message_id",
@@ -51,7 +55,8 @@ def _first_pointers(links: DataFrame) -> DataFrame:
         F.col("message_id").alias("link"), F.col("link").isNull().alias("parent_is_root")
     )
     is_orphan = F.col("parent_is_root").isNull()
-    linked = links.where("link IS NOT NULL").join(parents, "link", "left")
+    followers = links.where("link IS NOT NULL")
+    linked = HotKeys(followers, "link").join(followers, parents, ["link"], "left")
     return linked.select(
         "message_id",
         F.when(is_orphan, F.col("message_id")).otherwise(F.col("link")).alias("ancestor"),
@@ -65,13 +70,10 @@ def _current(passes: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, (each.where(_SETTLED) for each in passes[:-1]), passes[-1])
 
 
-def _jump(moving: DataFrame, pointers: DataFrame) -> DataFrame:
-    """Move each pointer on to where its ancestor points.
-
-    Ancestors are unique, so Spark's skew handling can split the followers of a popular one.
-    """
+def _jump(moving: DataFrame, pointers: DataFrame, popular: HotKeys) -> DataFrame:
+    """Move each pointer on to where its ancestor points."""
     onward = pointers.toDF("ancestor", "next_ancestor", "more_links", "next_orphaned")
-    return moving.join(onward, "ancestor").select(
+    return popular.join(moving, onward, ["ancestor"], "inner").select(
         "message_id",
         F.col("next_ancestor").alias("ancestor"),
         (F.col("n_links") + F.col("more_links")).alias("n_links"),

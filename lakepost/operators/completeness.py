@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakepost.functions.records import record_digest
-from lakepost.operators.lookups import look_up
 from lakepost.operators.ordered import max_before, with_running
+from lakepost.operators.salting import HotKeys
 from lakepost.schemas import RecordSchema
 from lakepost.sources.datasets import DRAW
+from lakepost.workspace import stage
 
 
 def counter_gaps(records: DataFrame, key: str, counter: str) -> DataFrame:
@@ -35,16 +36,14 @@ def compare_with_lake(records: DataFrame, lake: DataFrame, schema: RecordSchema)
     The lake side of each join is reduced to one row per key first, so a transaction that is
     frequent on both sides multiplies nothing. Only numbers and digests are shuffled.
     """
-    compared = ["utrnno", "utrnno_mq", record_digest(schema).alias("digest")]
-    stored = lake.where("utrnno IS NOT NULL").select(*compared)
-    checked = records.select("delivery_id", *compared)
-    levels = {
-        "n_stored": ["utrnno"],
-        "n_of_version": ["utrnno", "utrnno_mq"],
-        "n_equal": ["digest"],
-    }
-    for name, keys in levels.items():
-        checked = look_up(checked, stored.groupBy(*keys).agg(F.count("*").alias(name)), keys)
+    # Wrapped in a struct, a null version equals a null version.
+    version, digest = F.struct("utrnno_mq").alias("version"), record_digest(schema).alias("digest")
+    stored = lake.where("utrnno IS NOT NULL").select("utrnno", version, digest)
+    checked = stage(records.select("delivery_id", "utrnno", version, digest), "digests")
+    hot = HotKeys(checked, "utrnno")
+    for name, alike in {"n_stored": [], "n_of_version": ["version"], "n_equal": ["digest"]}.items():
+        counts = stored.groupBy("utrnno", *alike).agg(F.count("*").alias(name))
+        checked = hot.join(checked, counts, ["utrnno", *alike], "left")
     status = (
         F.when(F.col("utrnno").isNull(), "no_number")
         .when(F.col("n_stored").isNull(), "missing")

@@ -15,15 +15,14 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-SLICE = "_slice"
+from lakepost.functions.sql_text import hashes_to
+from lakepost.session import is_small, shuffle_partitions
 
-# An input of at most this many rows is not sliced.
-SMALL_INPUT_SETTING = "spark.lakepost.smallInputRows"
-SMALL_INPUT_ROWS = 50_000
+SLICE = "_slice"
 
 ROWS_PER_SLICE = 2_000_000
 MAX_SLICES = 50_000
@@ -100,11 +99,7 @@ class Slices:
 
     def of_cut_keys(self, rows: DataFrame) -> DataFrame:
         """The rows of those keys that hold a cut point, as only they can span slices."""
-        if not self.keys:
-            return rows
-        hashes = ", ".join(f"{each}L" for each in self._cut_key_hashes) or "NULL"
-        hashed = rows.withColumn("_key_hash", F.xxhash64(*self.keys))
-        return hashed.where(f"_key_hash IN ({hashes})").drop("_key_hash")
+        return rows.where(hashes_to(self.keys, self._cut_key_hashes)) if self.keys else rows
 
     def carry_in(self, rows: DataFrame, carried: DataFrame) -> DataFrame:
         """Join a table with one row per slice of a cut key: at most ``2 * MAX_SLICES`` rows."""
@@ -114,10 +109,9 @@ class Slices:
         return rows.join(F.broadcast(carried), same_part, "left").drop(*(f"_of_{n}" for n in part))
 
     def _choose_count(self, rows: DataFrame) -> int:
-        settings = rows.sparkSession.conf
-        if self.n_rows <= int(settings.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_ROWS))):
+        if is_small(rows.sparkSession, self.n_rows):
             return 1
-        partitions = int(settings.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(rows.sparkSession)
         return min(MAX_SLICES, max(partitions, math.ceil(self.n_rows / ROWS_PER_SLICE)))
 
     def _sample_cuts(self, points: DataFrame) -> tuple[Column, list[int]]:
@@ -185,5 +179,5 @@ def nth_point(rows: DataFrame, order: Sequence[str], n: int) -> Row | None:
     return points.orderBy(*order).offset(n - 1).first()
 
 
-def _earlier(keys: Sequence[str], order: Sequence[str]):
+def _earlier(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

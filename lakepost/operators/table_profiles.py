@@ -35,26 +35,20 @@ def cardinalities(records: DataFrame) -> DataFrame:
 def hot_keys(records: DataFrame, fields: Sequence[str], share: float) -> DataFrame:
     """The values of string ``fields`` that at least ``share`` of all rows hold.
 
-    One pass keeps a sketch of frequent items per field, so no values are shuffled. A count is off
-    by less than a quarter of ``share``: every such value is reported, and none below half of it.
+    Each group of tasks sketches its frequent items per field, and only those are shuffled. A count
+    is off by less than a quarter of ``share``: every such value is reported, none below half of it.
     """
-    tracked, reported = int(16 / share), int(2 / share)
-    accumulated, frequent = [], []
-    for field in fields:
-        column = identifier(field)
-        accumulated.append(F.expr(f"approx_top_k_accumulate({column}, {tracked})").alias(field))
-        combined = f"approx_top_k_combine({column}, {tracked})"
-        frequent.append(F.expr(f"approx_top_k_estimate({combined}, {reported})"))
+    tracked, reported, n_total = int(16 / share), int(8 / share), records.count()
+    frequent = [F.expr(f"approx_top_k({identifier(f)}, {reported}, {tracked})") for f in fields]
     groups = records.select(_merge_group(), *fields).groupBy("merge_group")
-    partial = groups.agg(F.count("*").alias("n_total"), *accumulated)
-    merged = partial.agg(
-        F.sum("n_total").alias("n_total"),
-        F.map_from_arrays(F.lit(list(fields)), F.array(*frequent)).alias("by_field"),
+    sketched = groups.agg(F.map_from_arrays(F.lit(list(fields)), F.array(*frequent)).alias("found"))
+    return (
+        sketched.select(F.explode("found").alias("field_name", "items"))
+        .select("field_name", F.inline("items").alias("key_value", "n_rows"))
+        .groupBy("field_name", "key_value")
+        .agg(F.sum("n_rows").alias("n_rows"), F.lit(n_total).cast("long").alias("n_total"))
+        .where(F.col("key_value").isNotNull() & (F.col("n_rows") >= 0.75 * share * n_total))
     )
-    by_field = merged.select("n_total", F.explode("by_field").alias("field_name", "items"))
-    items = by_field.select("field_name", F.inline("items").alias("key_value", "n_rows"), "n_total")
-    is_frequent = F.col("n_rows") >= 0.75 * share * F.col("n_total")
-    return items.where(F.col("key_value").isNotNull() & is_frequent)
 
 
 def _merge_group() -> Column:

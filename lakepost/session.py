@@ -19,6 +19,10 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# One task can take this many rows, so the keys of a smaller input need not be split.
+SMALL_INPUT_SETTING = "spark.lakepost.smallInputRows"
+SMALL_INPUT_ROWS = 50_000
+
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for one machine. On a cluster, use the one that ``spark-submit`` configures."""
@@ -34,6 +38,16 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
+def is_small(spark: SparkSession, n_rows: int) -> bool:
+    """Whether so many rows may go through one task."""
+    return n_rows <= int(spark.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_ROWS)))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks among which the session shares a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _tuning(spark: SparkSession) -> dict[str, str]:
     cores = spark.sparkContext.defaultParallelism
     return {

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakepost.functions import clock
-from lakepost.jobs.intake import ImportSpec
+from lakepost.jobs.intake import RECORDS, ImportSpec
 from lakepost.operators.panes import assign_panes, find_panes
 from lakepost.session import spread
 from lakepost.sinks.store import Output, Store, Transaction, folder_name
@@ -122,6 +122,8 @@ class ClockPaneImport(StreamJob):
         with self.spec.intake(spread(batch)) as intake:
             kept = intake.kept("delivery_id", "queue_name", _utc(arrived).alias("arrived_ts"))
             step.write(held=kept, quarantine=intake.quarantined())
+            if not self.store.has_table(RECORDS):
+                step.write(records=self._pane(kept.limit(0), 0, arrived))
             if not kept.isEmpty():
                 if not self.has_open_pane:
                     step.note.update(opened=arrived, pane_no=self.store.noted("pane_no", -1) + 1)
@@ -134,11 +136,9 @@ class ClockPaneImport(StreamJob):
             if not self.has_open_pane or self.now() < opened + self.delay.total_seconds():
                 return
             pane_no = self.store.noted("pane_no")
-            records = self.store.written_by(_HELD, *self.store.noted("pane_steps")).withColumns(
-                {"pane_no": F.lit(pane_no).cast("long"), "pane_start": _utc(opened)}
-            )
+            records = self.store.written_by(_HELD, *self.store.noted("pane_steps"))
             with self.store.transaction(f"pane-{pane_no}") as step:
-                step.write(records=self.spec.output(records, ["pane_no"]))
+                step.write(records=self._pane(records, pane_no, opened))
                 step.note["pane_steps"] = []
 
     def follow(self, stream: DataFrame, **trigger: str | bool) -> None:
@@ -151,6 +151,10 @@ class ClockPaneImport(StreamJob):
         finally:
             query.stop()
 
+    def _pane(self, records: DataFrame, pane_no: int, opened: float) -> Output:
+        place = {"pane_no": F.lit(pane_no).cast("long"), "pane_start": _utc(opened)}
+        return self.spec.output(records.withColumns(place), ["pane_no"])
+
 
 def _starts_by(micros: int | None) -> Column:
     return F.lit(False) if micros is None else clock.to_micros(F.col("pane_start")) <= micros

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from lakepost.functions import clock
 from lakepost.jobs.intake import ImportSpec, is_kept
-from lakepost.operators.lookups import look_up
 from lakepost.operators.matching import match_scores
+from lakepost.operators.salting import HotKeys
 from lakepost.session import spread
 from lakepost.sinks.store import Store, Transaction
 from lakepost.streaming.job import StreamJob
@@ -57,4 +57,5 @@ class ScoreLatency(StreamJob):
         time = F.col("event_ts")
         is_near = time.between(first - self.within, last + self.within)
         in_reach = history.where(is_near & (F.col("is_score") | (time <= last)))
-        return look_up(in_reach, arrived.select("utrnno").distinct(), ["utrnno"], "left_semi")
+        touched = arrived.select("utrnno").distinct()
+        return HotKeys(in_reach, "utrnno").join(in_reach, touched, ["utrnno"], "left_semi")

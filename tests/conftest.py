@@ -9,8 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from lakepost.files import Location
-from lakepost.operators.ordered import SMALL_INPUT_SETTING
-from lakepost.session import local_session
+from lakepost.session import SMALL_INPUT_SETTING, local_session
 from lakepost.sinks.store import Store
 
 

@@ -55,15 +55,17 @@ def test_positions_and_patterns_reach_the_scan(spark, data_dir, plan_of):
     assert "StringStartsWith(file_path,scores/dt=)" in plan_of(matching)
 
 
-def test_a_hot_transaction_is_split_when_compared_with_the_lake(spark, configure, plan_of):
+@pytest.mark.usefixtures("sliced")
+def test_a_hot_transaction_is_split_when_compared_with_the_lake(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
-    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    configure("spark.sql.adaptive.enabled", "false")
     fields = ["'x' hpan", "if(id % 5 = 0, id, 7) utrnno", "1L utrnno_mq", "0 switch_date"]
     queued, stored = (spark.range(40_000).selectExpr("id delivery_id", *fields) for _ in range(2))
     compared = compare_with_lake(queued, stored, SMALL_CARD)
-    assert {row.status for row in compared.collect()} == {"same"}
-    assert plan_of(compared, "simple").count("skew=true") == 3
+    tasks = compared.groupBy("status", F.spark_partition_id()).count().collect()
+    assert {task.status for task in tasks} == {"same"}
+    assert sum(task["count"] for task in tasks) == 40_000
+    assert max(task["count"] for task in tasks) < 10_000
 
 
 def test_a_hot_folder_is_written_by_several_tasks(spark, store, configure):
