@@ -94,7 +94,7 @@ def _follow(options: argparse.Namespace, store: Store) -> None:
     if options.broker:
         stream = _endpoint(options).receive(store.spark)
     else:
-        stream = queues.read_stream(store.spark, Dataset(options.messages, queues.ENVELOPE))
+        stream = queues.read_paced_stream(store.spark, Dataset(options.messages, queues.ENVELOPE))
     stream = _of_queue(stream, options.queue)
     if options.minutes is not None:
         job.run_for(stream, timedelta(minutes=options.minutes))
@@ -102,6 +102,8 @@ def _follow(options: argparse.Namespace, store: Store) -> None:
         job.follow(stream, processingTime=options.every)
     else:
         job.drain(stream)
+    if options.flush:
+        job.flush()
 
 
 def _stream_job(options: argparse.Namespace, store: Store) -> StreamJob:
@@ -174,6 +176,7 @@ def _parser() -> argparse.ArgumentParser:
     layouts = ("panes", "clock-panes", "windows", "plain")
     follow.add_argument("--layout", choices=layouts, default="panes")
     follow.add_argument("--seconds", type=float, help="the length of a pane (600) or window (30)")
+    follow.add_argument("--flush", action="store_true", help="at the end, write the open panes")
     duration = follow.add_mutually_exclusive_group()
     duration.add_argument("--minutes", type=float, help="stop after this time at the latest")
     duration.add_argument("--every", metavar="INTERVAL", help="go on for ever, as in '1 minute'")

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from lakepost.functions.sql_text import identifier
 
 # 2 ** 14 registers: a standard error of 0.8% in at most 16 KB.
 REGISTER_BITS = 14
 
 
-def fingerprint(value: Column) -> Column:
-    """A hash of any value but null. Sketches would skip the empty string if given it as it is."""
-    return F.when(value.isNotNull(), F.xxhash64(value))
+def distinct(column: str) -> str:
+    """SQL for the aggregate that sketches a column's distinct values other than null.
 
-
-def distinct_sketch(fingerprints: Column) -> Column:
-    """The aggregate that sketches the distinct fingerprints of a group."""
-    return F.hll_sketch_agg(fingerprints, REGISTER_BITS)
+    The values are hashed first, because the sketch would skip the empty string.
+    """
+    value = identifier(column)
+    return f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {REGISTER_BITS})"

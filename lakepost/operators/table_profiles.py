@@ -16,15 +16,15 @@ MERGE_GROUPS = 256
 
 def cardinalities(records: DataFrame) -> DataFrame:
     """Per column, the exact number of filled rows and an estimate of the distinct values."""
-    names = map(identifier, records.columns)
-    hashes = ", ".join(f"if({name} IS NULL, NULL, xxhash64({name}))" for name in names)
-    cells = records.select(_merge_group(), F.posexplode(F.expr(f"array({hashes})")))
-    partial = cells.groupBy("pos", "merge_group").agg(
-        F.count("col").alias("n_filled"), sketches.distinct_sketch(F.col("col")).alias("sketch")
+    per_column = ", ".join(
+        f"struct(count({identifier(name)}) AS n_filled, {sketches.distinct(name)} AS sketch)"
+        for name in records.columns
     )
+    groups = records.select(_merge_group(), "*").groupBy("merge_group")
+    partial = groups.agg(F.expr(f"array({per_column})").alias("all")).select(F.posexplode("all"))
     found = partial.groupBy("pos").agg(
-        F.sum("n_filled").alias("n_filled"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_distinct"),
+        F.sum("col.n_filled").alias("n_filled"),
+        F.hll_sketch_estimate(F.hll_union_agg("col.sketch")).alias("n_distinct"),
     )
     fields = records.sparkSession.range(1).select(
         F.posexplode(F.expr(string_array(records.columns))).alias("pos", "field_name")

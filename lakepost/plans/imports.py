@@ -24,7 +24,7 @@ CARD_IMPORT = ImportSpec(CARD_NULLABLE, key_field="HPAN")
 def import_parquet_panes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import each queue in Parquet panes that close ten minutes after their first record."""
     job = PaneImport(tables.new_store(spark, "import-panes"), CARD_IMPORT)
-    job.drain(tables.stream(spark, data_dir, "queue_messages"))
+    job.drain(tables.ordered_stream(spark, data_dir, "queue_messages"))
     job.flush()
     return job.store.read(RECORDS).select(
         "delivery_id", "queue_name", "pane_no", "pane_start", "hpan", "utrnno", "reqamt"

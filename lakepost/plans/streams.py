@@ -32,7 +32,7 @@ def stream_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send a score batch whenever a shard has ten, and hold the rest for later input."""
     store = tables.new_store(spark, "stream-batches")
     job = ContinuousExport(store, replace(SCORE_EXPORT, batch_size=10))
-    job.drain(tables.stream(spark, data_dir, "score_summaries"))
+    job.drain(tables.ordered_stream(spark, data_dir, "score_summaries"))
     sent = store.read(OUTBOX)
     return sent.select("shard", "batch", "first_summary_id", "last_summary_id", "payload")
 
@@ -48,7 +48,7 @@ def stream_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
         queue="OUT.PLACES",
     )
     job = Bridge(tables.new_store(spark, "bridge"), CARD_IMPORT, places, QUARTER_HOUR)
-    job.drain(tables.stream(spark, data_dir, "queue_messages"))
+    job.drain(tables.ordered_stream(spark, data_dir, "queue_messages"))
     job.flush()
     sent = job.store.read(OUTBOX)
     return sent.select("queue_name", "window_start", "batch", "n_records", "payload")
@@ -81,14 +81,14 @@ def stream_allowed_lateness(
 ) -> DataFrame:
     """File deliveries by quarter-hour, set aside those that are too late, and count each kind."""
     job = LatenessGate(tables.new_store(spark, "lateness"), QUARTER_HOUR, allowed_lateness)
-    job.drain(tables.stream(spark, data_dir, "queue_messages"))
+    job.drain(tables.ordered_stream(spark, data_dir, "queue_messages"))
     return job.counts()
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on each message once, however often the broker delivers it."""
     store = tables.new_store(spark, "redeliveries")
-    RedeliveryFilter(store).drain(tables.stream(spark, data_dir, "queue_messages"))
+    RedeliveryFilter(store).drain(tables.ordered_stream(spark, data_dir, "queue_messages"))
     firsts = store.read("first_deliveries")
     return firsts.select("message_id", "delivery_id", "queue_name", "received_ts", "payload")
 
@@ -105,7 +105,7 @@ def stream_score_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_run_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Announce the message with which each export run has fully arrived."""
     job = RunCompletion(tables.new_store(spark, "run-completion"), SCORE_BATCHES)
-    job.drain(tables.stream(spark, data_dir, "outbound_messages"))
+    job.drain(tables.ordered_stream(spark, data_dir, "outbound_messages"))
     return job.store.read(RUNS).select("run_id", "completed_id", "completed_ts", "n_after")
 
 

@@ -50,7 +50,15 @@ def read_with_draw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table as a stream. All that is there forms one micro-batch, so file order is no matter."""
+    """A table as a stream of bounded micro-batches, for jobs that take rows in any order."""
+    return queues.read_paced_stream(spark, dataset(data_dir, name))
+
+
+def ordered_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table as a stream for jobs that need their rows in order.
+
+    A stored table has none, so all that waits forms one micro-batch, which the job orders itself.
+    """
     return queues.read_stream(spark, dataset(data_dir, name))
 
 

@@ -33,6 +33,9 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.sql.shuffle.partitions": str(cores),
         # Records are wide, so their generated classes are costly to compile again.
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # Checksum files would double the many small files of panes and windows.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("lakepost")
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
@@ -96,10 +99,14 @@ def tuned(spark: SparkSession) -> Iterator[None]:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for several actions. The lineage stays, so a lost executor only costs time."""
+    """Keep rows for several actions. The lineage stays, so a lost executor only costs time.
+
+    They are computed at once; actions that start side by side would each compute them.
+    """
     with tuned(rows.sparkSession):
         rows.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         try:
+            rows.count()
             yield rows
         finally:
             rows.unpersist()

@@ -1 +1 @@
-"""Where results go: committed tables, the outbox, labelled shards and brokers."""
+"""Where results go: committed tables, the outbox and labelled shards."""

@@ -35,6 +35,9 @@ ENVELOPE = T.StructType(
 
 ARRIVAL_ORDER = ("received_ts", "delivery_id")
 
+# What one core takes of a paced micro-batch, as stored.
+BATCH_BYTES_PER_CORE = 256 * 2**20
+
 
 def message_time() -> Column:
     """When a message was sent, or when it was received if the producer does not say."""
@@ -71,15 +74,21 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return posixpath.join(folder, f"{{{name}}}") if Location(spark, path).is_file() else path
 
 
-def read_stream(
-    spark: SparkSession, dataset: Dataset, files_per_batch: int | None = None
-) -> DataFrame:
-    """A file, or a folder that files keep arriving in, as a stream under its declared schema."""
+def read_stream(spark: SparkSession, dataset: Dataset, **pacing: int) -> DataFrame:
+    """A file, or a folder that files keep arriving in, as a stream under its declared schema.
+
+    Without ``pacing`` options, all files that wait form one micro-batch, whatever their order.
+    """
     path, source = stream_path(spark, dataset.path), data_source(dataset.file_format)
-    pacing = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
     return spark.readStream.load(path, source, dataset.schema, **pacing)
 
 
+def read_paced_stream(spark: SparkSession, dataset: Dataset) -> DataFrame:
+    """A stream that works off a backlog, oldest files first, in pieces that suit the cluster."""
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return read_stream(spark, dataset, maxBytesPerTrigger=batch_bytes)
+
+
 def read_stream_in_steps(spark: SparkSession, dataset: Dataset, steps: int) -> DataFrame:
     """A stored backlog as a stream of about ``steps`` micro-batches, in no particular order.
 
@@ -90,4 +99,4 @@ def read_stream_in_steps(spark: SparkSession, dataset: Dataset, steps: int) -> D
     if n_files < steps:
         dataset, n_files = Dataset(new_folder(spark, "backlog"), dataset.schema), steps
         backlog.repartition(steps, "delivery_id").write.parquet(dataset.path)
-    return read_stream(spark, dataset, math.ceil(n_files / steps))
+    return read_stream(spark, dataset, maxFilesPerTrigger=math.ceil(n_files / steps))

@@ -54,7 +54,6 @@ class BatchingJob(StreamJob):
             self._write(step, batches.where(leaves), next_state)
 
     def flush(self) -> None:
-        """Send what is held, as at the end of the input. Call it while the stream is stopped."""
         state = self.state(OPEN_BATCHES)
         if state is None:
             return

@@ -92,6 +92,9 @@ class StreamJob(ABC):
                 return False
         return True
 
+    def flush(self) -> None:
+        """Write what the job holds back, as at the end of the input. Stop the stream first."""
+
     def state(self, table: str) -> DataFrame | None:
         """A table as earlier micro-batches left it; null before the first."""
         return self.store.read(table) if self.store.has_table(table) else None

@@ -68,7 +68,7 @@ class ActiveTerminals(Monitor):
         windowed = stream.withColumn("window_start", window)
         return windowed.groupBy(*self.keys).agg(
             F.count("*").alias("n_messages"),
-            sketches.distinct_sketch(sketches.fingerprint(F.col("terminal_id"))).alias("sketch"),
+            F.expr(sketches.distinct("terminal_id")).alias("sketch"),
         )
 
     def read(self) -> DataFrame:

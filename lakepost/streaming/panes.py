@@ -26,8 +26,9 @@ _LAST_PANES = "last_panes"
 class PaneImport(StreamJob):
     """Panes per queue by the clock of ``received_ts``, so that a replay gives the same panes.
 
-    The stream must come in arrival order. Records of a pane that is still open wait in the table
-    ``held``. A pane is one file, unless it is too large for one task.
+    Records of a pane that is still open wait in the table ``held``. A pane is one file, unless it
+    is too large for one task. The clock never runs backwards: a delivery from before an earlier
+    micro-batch counts as received at the time that the clock has reached.
     """
 
     def __init__(self, store: Store, spec: ImportSpec, delay: timedelta = PANE_DELAY):
@@ -36,13 +37,16 @@ class PaneImport(StreamJob):
 
     def process(self, batch: DataFrame, step: Transaction) -> None:
         with self.spec.intake(spread(batch)) as intake:
-            received = clock.to_micros(F.col("received_ts"))
+            reached = F.lit(self.store.noted("now")).cast("long")
+            received = F.greatest(clock.to_micros(F.col("received_ts")), reached)
             first, now = intake.deliveries.agg(F.min(received), F.max(received)).first()
-            kept = intake.kept("delivery_id", "queue_name", "received_ts")
+            on_clock = clock.from_micros(received).alias("clock_ts")
+            kept = intake.kept("delivery_id", "queue_name", "received_ts", on_clock)
+
             keys, earlier = ["queue_name"], self.state(_LAST_PANES)
-            panes = find_panes(kept, keys, "received_ts", self.delay, earlier, origin=first or 0)
+            panes = find_panes(kept, keys, "clock_ts", self.delay, earlier, origin=first or 0)
             panes = panes if earlier is None else panes.unionByName(earlier)
-            placed = assign_panes(kept, panes, keys, "received_ts", self.delay)
+            placed = assign_panes(kept, panes, keys, "clock_ts", self.delay).drop("clock_ts")
 
             is_closed, held = _starts_by(self._advance_clock(now, step)), self._held()
             waiting = placed if held is None else placed.unionByName(held)
@@ -57,7 +61,6 @@ class PaneImport(StreamJob):
             step.replace(_LAST_PANES)
 
     def flush(self) -> None:
-        """Write the open panes, as at the end of the input. Call it while the stream is stopped."""
         held = self._held()
         if held is not None:
             with self.store.transaction(self.store.next_label("flush")) as step:
@@ -132,13 +135,15 @@ class ClockPaneImport(StreamJob):
     def close_if_due(self) -> None:
         """Write the open pane if its delay has passed."""
         with self._committing:
-            opened = self.store.noted("opened")
-            if not self.has_open_pane or self.now() < opened + self.delay.total_seconds():
-                return
+            if self.now() >= self.store.noted("opened", 0) + self.delay.total_seconds():
+                self.flush()
+
+    def flush(self) -> None:
+        if self.has_open_pane:
             pane_no = self.store.noted("pane_no")
             records = self.store.written_by(_HELD, *self.store.noted("pane_steps"))
             with self.store.transaction(f"pane-{pane_no}") as step:
-                step.write(records=self._pane(records, pane_no, opened))
+                step.write(records=self._pane(records, pane_no, self.store.noted("opened")))
                 step.note["pane_steps"] = []
 
     def follow(self, stream: DataFrame, **trigger: str | bool) -> None:

@@ -97,6 +97,12 @@ def test_panes(replay):
     assert {len(list(pane.rglob("part-*"))) for pane in panes} == {1}
 
 
+def test_panes_lose_nothing_if_files_come_out_of_order(replay):
+    job = replay.run(lambda store: PaneImport(store, CARD_IMPORT), queue_messages=ANY_ORDER)
+    job.flush()
+    replay.check(job.store.read(RECORDS), f"SELECT delivery_id FROM ({imports_sql.PANE_RECORDS})")
+
+
 def test_windows(replay):
     def make_job(store):
         return WindowImport(store, CARD_IMPORT, QUARTER_HOUR, per_queue=True)
