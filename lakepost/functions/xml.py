@@ -133,7 +133,7 @@ def _escaped_sql(text: str) -> str:
     for plain, entity in ENTITIES.items():
         named = f"replace({named}, {literal(plain)}, {literal(entity)})"
     pieces = f"regexp_extract_all({named}, r'[{_CONTROLS}]|[^{_CONTROLS}]++', 0)"
-    reference = "concat('&#x', lower(hex(ascii(_piece))), ';')"
-    each = rf"if(_piece RLIKE r'\A[{_CONTROLS}]', {reference}, _piece)"
+    by_code = "concat('&#x', lower(hex(ascii(_piece))), ';')"
+    each = rf"if(_piece RLIKE r'\A[{_CONTROLS}]', {by_code}, _piece)"
     escaped = f"array_join(transform({pieces}, _piece -> {each}), '')"
     return f"if({text} RLIKE {literal(_NOTHING_TO_ESCAPE)}, {text}, {escaped})"

@@ -32,6 +32,8 @@ log = logging.getLogger(__name__)
 # An accepted job. Calling it runs the job and gives its outbox or ledger.
 Run = Callable[[], DataFrame]
 
+MAX_NAME_LENGTH = 100
+
 # The values that options take when they are not given.
 DEFAULTS = {
     "direction": "export",
@@ -182,5 +184,6 @@ def _run_all(jobs: DataFrame, accept: Callable[[Row], Run], **figures: Column) -
 
 def _job_store(options: DataFrame, folder: str, name: str | None, job_id: int) -> Store:
     """A store below ``folder``, whatever characters or ``..`` the configured name holds."""
-    parts = (re.sub(r"^\.|[^\w.-]", "_", part, flags=re.ASCII) for part in (name or "").split("/"))
-    return Store(options.sparkSession, "/".join([folder, *filter(None, parts), f"job-{job_id}"]))
+    parts = filter(None, (name or "").split("/"))
+    safe = (re.sub(r"^\.|[^\w.-]", "_", part, flags=re.ASCII)[:MAX_NAME_LENGTH] for part in parts)
+    return Store(options.sparkSession, "/".join([folder, *safe, f"job-{job_id}"]))

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakepost.errors import OptionError, require_one_of, require_positive
 from lakepost.functions import protocol, xml
@@ -29,9 +30,10 @@ LINE_BREAK_MODES = ("keep", "space", "cut")
 class ExportSpec:
     """What an export sends, and how it is cut into messages.
 
-    ``order_by`` places the records: its first column, an integer, modulo ``shards`` is the shard,
-    and all its columns give the order within the shard. The default places them by chance, and
-    needs rows from :meth:`lakepost.sources.datasets.Dataset.read_with_draw`.
+    ``order_by`` places the records. Its first column modulo ``shards`` is the shard; if that is no
+    integer, its hash is. All its columns give the order within the shard, and together they should
+    be unique. The default places the records by chance, and needs rows from
+    :meth:`lakepost.sources.datasets.Dataset.read_with_draw`.
 
     ``target_field`` is the tag of a record; if it is null or empty, the source field's name is.
     ``sanitize`` turns commas into semicolons, as most receivers require. For receivers that take
@@ -65,7 +67,10 @@ class ExportSpec:
     def sharded(self, records: DataFrame) -> DataFrame:
         """Add each record's ``shard``."""
         self.check_columns(records.columns)
-        return records.withColumn("shard", shard_of(F.col(self.order_by[0]), self.shards))
+        key = self.order_by[0]
+        is_integer = isinstance(records.schema[key].dataType, T.IntegralType)
+        number = F.col(key) if is_integer else F.xxhash64(key)
+        return records.withColumn("shard", shard_of(number, self.shards))
 
     def place(self, records: DataFrame, keys: Sequence[str] = BY_SHARD) -> DataFrame:
         """Add each record's ``shard``, and its ``batch`` and ``ordinal`` within its key."""

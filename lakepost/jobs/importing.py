@@ -109,7 +109,7 @@ def import_to_destinations(
         routed = intake.kept("delivery_id").withColumns(dict(destination))
         step.write(records=spec.output(routed, levels), quarantine=intake.quarantined())
         step.replace(RECORDS, routed.select(*levels).distinct())
-        step.replace(QUARANTINE, intake.deliveries.where(is_rejected()).select("delivery_id"))
+        step.replace(QUARANTINE, intake.rejected_ids())
     return store.read(RECORDS)
 
 

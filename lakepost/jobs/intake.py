@@ -115,6 +115,10 @@ class Intake:
         """The records to store: the ``lineage`` columns, then the schema's."""
         return self.deliveries.where(is_kept()).select(*lineage, "record.*")
 
+    def rejected_ids(self) -> DataFrame:
+        """The keys by which a rerun replaces what earlier runs put in quarantine."""
+        return self.deliveries.where(is_rejected()).select("delivery_id")
+
     def quarantined(self) -> DataFrame:
         """The rejected deliveries, unchanged, with the ``reason`` and the ``bad_fields``."""
         reason = F.coalesce("reason", "outcome")

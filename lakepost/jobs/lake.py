@@ -9,7 +9,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakepost.jobs.intake import ImportSpec, Intake, is_kept
+from lakepost.jobs.intake import QUARANTINE, ImportSpec, Intake, is_kept
 from lakepost.session import spread
 from lakepost.sinks.store import Output, Store, Transaction
 from lakepost.sources.queues import ARRIVAL_ORDER
@@ -78,10 +78,7 @@ class Lake:
             is_later = (version > newest) | (version.isNotNull() & newest.isNull())
             change = F.when(F.col("n_stored").isNull(), "inserted").when(is_later, "updated")
             changed = latest.join(stored, NUMBER, "left").where(change.isNotNull())
-            step.write(
-                transactions=Output(_as_rows(changed, change), [DATE]),
-                quarantine=intake.quarantined(),
-            )
+            _write_changes(step, intake, changed, change)
             updated = step.written(TRANSACTIONS).where(F.col("last_change") == "updated")
             step.replace(TRANSACTIONS, updated.select(NUMBER))
 
@@ -92,10 +89,7 @@ class Lake:
             first = _one_delivery(intake, [NUMBER, VERSION], F.min_by, ARRIVAL_ORDER)
             stored = self.read().select(NUMBER, VERSION).distinct()
             new = first.join(stored, [NUMBER, VERSION], "left_anti")
-            step.write(
-                transactions=Output(_as_rows(new, F.lit("appended")), [DATE]),
-                quarantine=intake.quarantined(),
-            )
+            _write_changes(step, intake, new, F.lit("appended"))
         return step.written(TRANSACTIONS)
 
     def _transaction(self, kind: str) -> AbstractContextManager[Transaction]:
@@ -110,5 +104,7 @@ def _one_delivery(
     return groups.agg(pick(F.struct("delivery_id", "record"), F.struct(*order)).alias("chosen"))
 
 
-def _as_rows(chosen: DataFrame, change: Column) -> DataFrame:
-    return chosen.select("chosen.record.*", change.alias("last_change"), "chosen.delivery_id")
+def _write_changes(step: Transaction, intake: Intake, chosen: DataFrame, change: Column) -> None:
+    rows = chosen.select("chosen.record.*", change.alias("last_change"), "chosen.delivery_id")
+    step.write(transactions=Output(rows, [DATE]), quarantine=intake.quarantined())
+    step.replace(QUARANTINE, intake.rejected_ids())

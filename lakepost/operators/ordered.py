@@ -122,10 +122,17 @@ class Slices:
         cuts = F.expr(f"""
             array_compact(transform(sequence(1L, {self.count - 1}L),
                                     n -> get(ranked, int(n * size(ranked) div {self.count}))))""")
-        hashes = F.transform(cuts, lambda cut: F.xxhash64(*([cut[k] for k in self.keys] or [cut])))
-        as_json, key_hashes = ranked.select(F.to_json(cuts, _EXACT_TIMES), hashes).first()
-        constant = F.from_json(F.lit(as_json), T.ArrayType(points.schema), _EXACT_TIMES)
-        return F.sort_array(constant), sorted(set(key_hashes))
+
+        def restored(as_json: Column) -> Column:
+            return F.sort_array(F.from_json(as_json, T.ArrayType(points.schema), _EXACT_TIMES))
+
+        def key_hash(cut: Column) -> Column:
+            return F.xxhash64(*([cut[key] for key in self.keys] or [cut]))
+
+        # As JSON text, any number of cut points becomes a constant in one call to the JVM.
+        as_json = F.to_json(cuts, _EXACT_TIMES)
+        text, key_hashes = ranked.select(as_json, F.transform(restored(as_json), key_hash)).first()
+        return restored(F.lit(text)), sorted(set(key_hashes))
 
 
 def with_running(

@@ -94,7 +94,7 @@ class _Packer:
                 opened[start], last[start] = opened[after] + 1, last[after]
         outcomes = [
             [before[start + 1], opened[start], n - last[start], before[n] - before[last[start]]]
-            for start in range(min(n, self.max_records))
+            for start in range(min(n, self.max_records, fitting[0] + 1))
         ]
         summary = run.drop_columns(["_place", "_bytes"]).slice(0, 1)
         return summary.append_column("_n_rows", [[n]]).append_column("_outcomes", [[outcomes]])

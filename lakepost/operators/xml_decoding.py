@@ -6,6 +6,7 @@ import json
 import re
 from collections.abc import Collection, Mapping
 from xml.etree import ElementTree
+from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,8 +21,6 @@ ship_with_tasks(__name__)
 
 UNREADABLE = "unreadable"
 
-# A document type declaration, after whatever may come before it.
-_DOCTYPE = re.compile(r"(?:[\s\ufeff]|(?><\?.*?\?>)|(?><!--.*?-->))*+<!DOCTYPE", re.DOTALL)
 _INTEGER = re.compile(r"(-?)0*([0-9]{1,19})")
 
 
@@ -81,15 +80,23 @@ def _parse(text: str | None, root_tag: str) -> ElementTree.Element | None:
     A DOCTYPE can define entities that expand without bound. A NUL is never legal, but would make
     the parser guess UTF-16 and so overrule the message's own character set.
     """
-    if text is None or "\0" in text or _DOCTYPE.match(text):
+    if text is None or "\0" in text:
         return None
+    parser, tree = expat.ParserCreate(), ElementTree.TreeBuilder()
+    parser.StartElementHandler, parser.EndElementHandler = tree.start, tree.end
+    parser.CharacterDataHandler, parser.StartDoctypeDeclHandler = tree.data, _refuse_doctype
     try:
-        root = ElementTree.fromstring(text)
-    except ElementTree.ParseError:
+        parser.Parse(text, True)
+    except expat.ExpatError:
         return None
+    root = tree.close()
     return root if root.tag == root_tag else None
 
 
+def _refuse_doctype(*declaration: object) -> None:
+    raise expat.ExpatError("a message must not declare a document type")
+
+
 def _fields(
     root: ElementTree.Element, places: Mapping[str, int], integers: Collection[str]
 ) -> dict[str, str | int | None]:

@@ -55,7 +55,8 @@ class Field:
     @classmethod
     def parse(cls, declaration: dict) -> Field:
         declared = declaration["type"]
-        branches = declared if isinstance(declared, list) else [declared]
+        listed = declared if isinstance(declared, list) else [declared]
+        branches = [_bare_type(branch) for branch in listed]
         types = [branch for branch in branches if branch != "null"]
         if len(types) != 1 or not isinstance(types[0], str) or types[0] not in SPARK_TYPES:
             raise SchemaError(f"field {declaration['name']} has unsupported type {declared}")
@@ -128,6 +129,12 @@ class RecordSchema:
         raise OptionError(f"the schema has no field {name!r}")
 
 
+def _bare_type(declared: str | dict) -> str | dict:
+    """A type without the hints that writers add to it. A logical type is more than a hint."""
+    is_annotated = isinstance(declared, dict) and "logicalType" not in declared
+    return declared["type"] if is_annotated else declared
+
+
 def message_name(column: T.StructField) -> str:
     """The name that a column has in messages: its schema's spelling, or else its own."""
     return column.metadata.get(_MESSAGE_NAME, column.name)

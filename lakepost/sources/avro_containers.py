@@ -2,12 +2,15 @@
 
 Spark's Avro source reads folders (see :class:`lakepost.sources.datasets.Dataset`), but it cannot
 read a binary column, and it may take a half-copied file for a shorter one. So the files are
-spread over tasks, which walk their framing and give all of a file's records or none.
+spread over tasks, which walk their framing and give all of a file's records or none. Only flat
+records are read; a file with nested ones is reported as unreadable.
 """
 
 from __future__ import annotations
 
+import bz2
 import json
+import lzma
 import struct
 import zlib
 from collections.abc import Callable, Iterator
@@ -134,6 +137,9 @@ _PRIMITIVES: dict[str, Callable[[_Reader], Any]] = {
 _CODECS: dict[bytes, Callable[[bytes], bytes]] = {
     b"null": lambda block: block,
     b"deflate": lambda block: zlib.decompress(block, wbits=-15),
+    b"bzip2": bz2.decompress,
+    b"xz": lzma.decompress,
+    b"zstandard": lambda block: pa.input_stream(pa.py_buffer(block), "zstd").read(),
     b"snappy": lambda block: pa.decompress(
         block[:-4], _Reader(block).read_unsigned(), "snappy", asbytes=True
     ),
@@ -171,14 +177,15 @@ def _try_decoding(content: bytes, wanted: dict) -> tuple[str | None, list[tuple]
     """A file's problem, or else its records."""
     try:
         return None, _decode_file(content, wanted)
-    except (ValueError, LookupError, TypeError, OSError, zlib.error) as error:
+    except (ValueError, LookupError, TypeError, OSError, zlib.error, lzma.LZMAError) as error:
         return f"{type(error).__name__}: {error}", None
 
 
 def _decode_file(content: bytes, wanted: dict[str, tuple[str, bool]]) -> list[tuple]:
     """The wanted fields of each record, which the file must hold with their declared types."""
     metadata, blocks = _split(content)
-    written = {f["name"]: f["type"] for f in json.loads(metadata[b"avro.schema"])["fields"]}
+    declarations = json.loads(metadata[b"avro.schema"])["fields"]
+    written = {field["name"]: _bare(field["type"]) for field in declarations}
     for name, (kind, nullable) in wanted.items():
         allowed = [kind, ["null", kind], [kind, "null"]] if nullable else [kind]
         if written.get(name) not in allowed:
@@ -194,6 +201,13 @@ def _decode_file(content: bytes, wanted: dict[str, tuple[str, bool]]) -> list[tu
     return list(zip(*(values[place :: len(fields)] for place in places)))
 
 
+def _bare(kind: str | list | dict) -> str | list[str]:
+    """A type without the annotations that writers add, as in ``{"type": "string", ...}``."""
+    if isinstance(kind, list):
+        return [_bare(branch) for branch in kind]
+    return kind["type"] if isinstance(kind, dict) else kind
+
+
 def _value_reader(kind: str | list[str]) -> Callable[[_Reader], Any]:
     if isinstance(kind, list):
         return lambda reader: _PRIMITIVES[kind[reader.read_long()]](reader)

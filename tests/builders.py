@@ -24,7 +24,7 @@ def at(seconds: float) -> datetime:
     return START + timedelta(seconds=seconds)
 
 
-def schema_of(**types: str | list[str]) -> RecordSchema:
+def schema_of(**types: str | list | dict) -> RecordSchema:
     fields = [{"name": name, "type": kind} for name, kind in types.items()]
     return RecordSchema.parse(json.dumps({"type": "record", "name": "sample", "fields": fields}))
 
@@ -102,7 +102,8 @@ def score_file(
     *blocks: Sequence[str], codec: str = "null", field: str = "transaction_scores"
 ) -> bytes:
     """An Avro container with one block for each list of texts."""
-    metadata = ["avro.schema", schema_of(**{field: "string"}).document, "avro.codec", codec]
+    schema = schema_of(**{field: {"type": "string", "avro.java.string": "String"}})
+    metadata = ["avro.schema", schema.document, "avro.codec", codec]
     entries = b"".join(avro_bytes(text.encode()) for text in metadata)
     content = b"Obj\x01" + avro_long(2) + entries + avro_long(0) + SYNC
     for texts in blocks:

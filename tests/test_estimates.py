@@ -123,6 +123,18 @@ def test_the_forecast_learns_both_rhythms_from_the_training_weeks_only(spark, tm
     assert [row[3] for row in found] == [row[3] for row in blind]
 
 
+def test_the_forecast_beats_the_hourly_mean_on_a_held_out_week(spark, data_root):
+    folder, trained = f"{data_root}/sf0.1", Counter()
+    for card in read_rows(folder, "card_transactions"):
+        if 20240401 <= (card["switch_date"] or 0) <= 20240421 and card["switch_time"] is not None:
+            trained[card["inst_id"], card["switch_time"] // 10000] += 1
+    error = plain_error = 0
+    for inst_id, hour, actual, forecast in rows_of(models.import_volume_forecast(spark, folder)):
+        error += (actual - forecast) ** 2
+        plain_error += (actual - trained[inst_id, hour.hour] / 21) ** 2
+    assert error < plain_error
+
+
 def area_under_curve(scores, outcomes) -> float:
     ranks, positive = pd.Series(scores, dtype=float).rank(na_option="top"), np.array(outcomes)
     n_positive, n_negative = positive.sum(), (~positive).sum()

@@ -74,6 +74,14 @@ def test_a_run_stopped_in_any_phase_ends_the_same(spark, store, stop_at_commit,
     assert len(set(rows_of(outbox, "message_id"))) == 4
 
 
+@pytest.mark.usefixtures("sliced")
+def test_a_text_key_keeps_its_records_in_one_shard(spark):
+    by_text = replace(SCORE_EXPORT, order_by=["transaction_scores", "summary_id"])
+    placed = by_text.place(scores(spark, *TEXTS, *TEXTS))
+    assert len(set(rows_of(placed, "transaction_scores", "shard"))) == len(TEXTS)
+    assert len(set(rows_of(placed, "shard", "batch", "ordinal"))) == 2 * len(TEXTS)
+
+
 def test_an_empty_run_still_sends_its_count_and_marker(spark, store):
     outbox = exporting.export_run(scores(spark), SMALL_BATCHES, store)
     assert rows_of(outbox, "payload") == [("<final/>",), ("<records_count>0</records_count>",)]

@@ -132,7 +132,7 @@ def test_a_merge_is_all_or_nothing_and_changes_nothing_twice(spark, lake, stop_a
             (2, None, "old", "loaded"),
             (3, None, "new", "inserted"),
         ]
-    assert set(rows_of(lake.store.read(QUARANTINE), "delivery_id", "reason")) == {(4, "no_number")}
+    assert rows_of(lake.store.read(QUARANTINE), "delivery_id", "reason") == [(4, "no_number")]
     assert rows_of(lake.compact()) == [(None, 3, 3, 1), (7, 1, 1, 1)]
 
 

@@ -88,9 +88,8 @@ def odd_dir(spark, tmp_path_factory):
 
 
 @each_job
-def test_sample_tables(spark, data_root, job):
-    folder = f"{data_root}/sf0.001"
-    assert_same(job(spark, folder).toArrow(), connect(folder), EXPECTED[job])
+def test_sample_tables(spark, data_dir, job):
+    assert_same(job(spark, data_dir).toArrow(), connect(data_dir), EXPECTED[job])
 
 
 @each_job

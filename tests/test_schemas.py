@@ -18,7 +18,14 @@ def test_a_union_with_null_is_a_nullable_column():
     assert [field.nullable for field in struct] == [False, True, True]
 
 
-@pytest.mark.parametrize("kind", [["int", "string"], "null", "decimal", {"type": "array"}])
+def test_a_hint_on_a_type_is_ignored():
+    assert schema_of(A={"type": "string", "avro.java.string": "String"}).field("A").is_string
+
+
+@pytest.mark.parametrize(
+    "kind",
+    [["int", "string"], "null", "decimal", {"type": "array"}, {"type": "int", "logicalType": "x"}],
+)
 def test_an_unsupported_type_is_refused(kind):
     with pytest.raises(SchemaError):
         schema_of(A=kind)

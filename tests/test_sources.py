@@ -122,7 +122,7 @@ def test_the_avro_export_sends_all_records_of_whole_files_in_order(spark, tmp_pa
     ]
 
 
-@pytest.mark.parametrize("codec", ["uncompressed", "deflate", "snappy"])
+@pytest.mark.parametrize("codec", ["uncompressed", "deflate", "snappy", "bzip2", "xz", "zstandard"])
 def test_containers_written_by_spark_are_read_back_and_broken_ones_reported(spark, tmp_path, codec):
     schema = schema_of(n=["null", "long"], text=["null", "string"], rate=["null", "double"])
     rows = [(None, "", 0.5), (-(2**63), None, None), (2**63 - 1, "ё" * 999, -1.0)]

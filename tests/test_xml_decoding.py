@@ -56,6 +56,7 @@ def test_charsets_decode_as_in_python(spark, tmp_path, data_dir):
 def test_xml_becomes_canonical_json(spark, tmp_path):
     expected = {
         "<transaction/>": "{}",
+        '<transaction xmlns="urn:a"><b:c/><HPAN>1</HPAN></transaction>': '{"HPAN":"1"}',
         event("<UTRNNO>07</UTRNNO><HPAN> a </HPAN>"): '{"HPAN":" a ","UTRNNO":"07"}',
         event("<HPAN>1</HPAN><HPAN/>"): '{"HPAN":""}',
         event("<hpan>1</hpan><x><HPAN>2</HPAN></x>text"): "{}",
