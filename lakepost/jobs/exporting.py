@@ -90,19 +90,19 @@ class ExportSpec:
         return xml.sanitize(markup) if self.sanitize else markup
 
     def messages(self, batches: DataFrame) -> DataFrame:
-        """Turn each batch's ``elements`` into ``n_records`` and ``payload``.
+        """Turn each batch's ``items`` into ``n_records`` and ``payload``.
 
         Where line breaks cut, ``n_whole`` counts the records that get through, and ``was_cut``
         tells whether any do not.
         """
-        n_records = F.size("elements").cast("long")
+        elements, n_records = F.col("items.element"), F.size("items").cast("long")
         columns = {"n_records": n_records}
         if self.line_breaks == "cut":
-            first_broken = F.array_position(F.transform("elements", xml.has_line_break), True)
+            first_broken = F.array_position(F.transform(elements, xml.has_line_break), True)
             columns["n_whole"] = F.when(first_broken > 0, first_broken - 1).otherwise(n_records)
             columns["was_cut"] = first_broken > 0
-        columns["payload"] = self.rewrite(xml.wrap(F.array_join("elements", ""), self.root_tag))
-        return _in_phase(batches.withColumns(columns).drop("elements"), DATA_PHASE)
+        columns["payload"] = self.rewrite(xml.wrap(F.array_join(elements, ""), self.root_tag))
+        return _in_phase(batches.withColumns(columns).drop("items"), DATA_PHASE)
 
 
 def data_messages(
@@ -195,12 +195,15 @@ def export_traced(
 ) -> DataFrame:
     """Send all records, and return the message and place that each one went to."""
     if not store.is_done("data"):
-        with store.transaction("data") as step:
-            placed = spec.render(spec.place(records))
-            step.write(places=placed.select(*trace_by, "element", "shard", "batch", "ordinal"))
-            messages = spec.messages(gather_batches(step.written("places"), BY_SHARD))
-            step.write(outbox=addressed(messages, spec.queue, step, MESSAGE_KEY))
-    return store.read("places").withColumn("element", spec.rewrite(F.col("element")))
+        batches = gather_batches(spec.render(spec.place(records)), BY_SHARD, *trace_by)
+        element = spec.rewrite(F.col("element")).alias("element")
+        with store.transaction("data") as step, cached(batches):
+            places = batches.select("shard", "batch", F.inline("items"))
+            step.write(
+                outbox=addressed(spec.messages(batches), spec.queue, step, MESSAGE_KEY),
+                places=places.select(*trace_by, element, "shard", "batch", "ordinal"),
+            )
+    return store.read("places")
 
 
 def export_new_days(records: DataFrame, spec: ExportSpec, store: Store) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from lakepost.errors import require_positive
 from lakepost.jobs.intake import LEDGER, QUARANTINE, RECORDS, ImportSpec, is_kept, is_rejected
 from lakepost.operators import xml_decoding
-from lakepost.operators.batching import cut_batches
 from lakepost.operators.decoding import WRONG_TYPE
+from lakepost.operators.ordered import count_before, with_running
 from lakepost.operators.repair import decode_with_repairs
 from lakepost.session import cached, spread
 from lakepost.sinks.store import Store
@@ -59,17 +59,17 @@ def import_backlog(
     """
     require_positive(limit=limit)
     if not store.is_done("backlog"):
-        cut = cut_batches(messages, ["queue_name"], queues.ARRIVAL_ORDER, limit)
-        in_runs = cut.withColumn("run_no", F.col("batch") + 1).drop("batch")
+        placed = with_running(messages, ["queue_name"], queues.ARRIVAL_ORDER, place=count_before())
+        in_runs = placed.withColumn("run_no", F.expr(f"place div {limit} + 1"))
         with store.transaction("backlog") as step, spec.intake(in_runs) as intake:
             step.write(
                 records=spec.output(intake.kept("delivery_id", "queue_name", "run_no")),
-                quarantine=intake.quarantined().drop("ordinal"),
+                quarantine=intake.quarantined().drop("place"),
                 ledger=intake.deliveries.groupBy("queue_name", "run_no").agg(
                     F.count("*").alias("n_read"),
                     F.count_if(is_kept()).alias("n_kept"),
-                    F.min_by("delivery_id", "ordinal").alias("first_delivery_id"),
-                    F.max_by("delivery_id", "ordinal").alias("last_delivery_id"),
+                    F.min_by("delivery_id", "place").alias("first_delivery_id"),
+                    F.max_by("delivery_id", "place").alias("last_delivery_id"),
                 ),
             )
     return store.read(LEDGER)

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakepost.errors import require_positive
-from lakepost.operators.ordered import count_before, with_running
+from lakepost.operators.ordered import count_before, run_through
+from lakepost.operators.slices import SLICE, Slices
+from lakepost.session import is_small
+
+# Below so many times a small input, a second shuffle costs less than the probes that avoid it.
+PROBING_FROM = 50
 
 
 def shard_of(number: Column, shards: int) -> Column:
@@ -21,16 +26,50 @@ def cut_batches(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size
     """Add ``batch``, counted from 0 per key, and ``ordinal``, the place in it counted from 1.
 
     Every batch but a key's last holds exactly ``size`` rows. Keys of any size are shared among
-    tasks, so the number of shards does not limit the parallelism.
+    tasks. In a large input no batch is, so grouping by :func:`same_batch` needs no second shuffle.
     """
     require_positive(batch_size=size)
-    placed = with_running(rows, keys, order, _place=count_before())
+    n_rows = rows.count()
+    if is_small(rows.sparkSession, n_rows / PROBING_FROM):
+        slices = Slices.even(rows, keys, order, n_rows)
+        placed = run_through(slices, rows, _place=count_before()).drop(SLICE)
+    else:
+        probes = Slices.even(rows, keys, order, n_rows, probe_rows=size)
+        placed = _count_on(Slices.at(_batch_starts(probes, rows, size), keys, order), rows)
     return placed.withColumns(
         {"batch": F.expr(f"_place div {size}"), "ordinal": F.expr(f"int(_place % {size}) + 1")}
     ).drop("_place")
 
 
-def gather_batches(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per batch, with the array of its ``elements`` in order. No group exceeds a batch."""
-    in_order = F.sort_array(F.collect_list(F.struct("ordinal", "element")))
-    return placed.groupBy(*keys, "batch").agg(in_order["element"].alias("elements"))
+def same_batch(placed: DataFrame, keys: Sequence[str]) -> list[str]:
+    """The columns that the rows of one batch share."""
+    return [SLICE, *keys, "batch"] if SLICE in placed.columns else [*keys, "batch"]
+
+
+def gather_batches(placed: DataFrame, keys: Sequence[str], *riders: str) -> DataFrame:
+    """One row per batch, with its ``items`` in order: each ``element`` and its ``riders``."""
+    items = F.sort_array(F.collect_list(F.struct("ordinal", *riders, "element"))).alias("items")
+    return placed.groupBy(*same_batch(placed, keys)).agg(items).drop(SLICE)
+
+
+def _batch_starts(probes: Slices, rows: DataFrame, size: int) -> DataFrame:
+    """The first row in each thin slice that begins a batch, with its ``place`` in its key.
+
+    The rows of the other slices are only counted, and not shuffled.
+    """
+    point = [*probes.keys, *probes.order]
+    placed = run_through(probes, rows.select(*point), place=count_before())
+    # Tied rows stay together, so only the first of them can begin a slice.
+    ties = placed.where(F.col(SLICE) % 2 == 1).groupBy(SLICE, *point)
+    starts = ties.agg(F.min("place").alias("place")).where(F.col("place") % size == 0)
+    firsts = starts.groupBy(SLICE).agg(F.min(F.struct(*point, "place")).alias("first"))
+    return firsts.select("first.*")
+
+
+def _count_on(slices: Slices, rows: DataFrame) -> DataFrame:
+    """Add each row's ``_place`` in its key, given cuts that know their own ``place``."""
+    cut = F.get(slices.cuts, F.col(SLICE) - 1)
+    cut_key = F.struct(*(cut["point"][name].alias(name) for name in slices.keys))
+    before = F.when(cut_key == F.struct(*slices.keys), cut["place"])
+    within = F.row_number().over(Window.partitionBy(*slices.part).orderBy(*slices.order)) - 1
+    return slices.distribute(rows).withColumn("_place", F.coalesce(before, F.lit(0)) + within)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakepost.functions import xml
+from lakepost.operators.batching import same_batch
 
 
 def audit_texts(records: DataFrame, field: str, tag: str, by: str) -> DataFrame:
@@ -33,7 +34,8 @@ def one_line_losses(placed: DataFrame, field: str) -> DataFrame:
     """
     text = F.col(field)
     breaks = xml.has_line_break(text)
-    first_break = F.min(F.when(breaks, F.col("ordinal"))).over(Window.partitionBy("shard", "batch"))
+    in_batch = Window.partitionBy(*same_batch(placed, ["shard"]))
+    first_break = F.min(F.when(breaks, F.col("ordinal"))).over(in_batch)
     fate = (
         F.when(F.col("ordinal") > first_break, "lost")
         .when(breaks, "cut")

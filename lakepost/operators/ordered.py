@@ -1,38 +1,18 @@
 """Running counts, sums and extremes per key, for keys of any size.
 
-A window partitioned by shard or queue would send a whole shard or queue through one task. Here
-the sorted rows are cut into slices of about equal size, without regard to where a key ends. Each
-slice runs its own window, and a key that spans several slices has the totals of the earlier ones
-carried in. A row's slice depends on its values alone, so retried tasks give the same result.
-
-The input is read more than once, the first times only for its sort columns, so it must be
-deterministic. Cache or stage it if it is costly to compute.
+Each slice of the sorted rows runs its own window, and a key that spans several slices has the
+totals of the earlier ones carried in. See :mod:`lakepost.operators.slices`.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from lakepost.functions.sql_text import hashes_to
-from lakepost.session import is_small, shuffle_partitions
-
-SLICE = "_slice"
 
-ROWS_PER_SLICE = 2_000_000
-MAX_SLICES = 50_000
-SAMPLES_PER_SLICE = 20
-MIN_SAMPLES = 2_000
-
-_EXACT_TIMES = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
+from lakepost.operators.slices import SLICE, Slices
 
 
 @dataclass(frozen=True)
@@ -64,77 +44,6 @@ def min_before(value: Column) -> Running:
     return Running(value, F.min, F.least)
 
 
-class Slices:
-    """Cut points that divide rows, sorted by ``keys`` and then ``order``, into even slices.
-
-    The cut points come from a sample, which affects the balance of the slices but no result.
-    Rows that tie in all sort columns share a slice, so end the order with a unique column.
-    """
-
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
-        self.keys = list(keys)
-        self._sort_columns = [*keys, *order]
-        self.n_rows = rows.count()
-        self.count = self._choose_count(rows)
-        if self.count > 1:
-            self._cuts, self._cut_key_hashes = self._sample_cuts(rows.select(*self._sort_columns))
-
-    @property
-    def index(self) -> Column:
-        """The number of a row's slice, found by binary search among the cut points."""
-        if self.count == 1:
-            return F.lit(0)
-        row = F.struct(*self._sort_columns)
-        steps = [1 << bit for bit in reversed(range((self.count - 1).bit_length()))]
-
-        def advance(passed: Column, step: Column) -> Column:
-            return passed + F.when(F.get(self._cuts, passed + step - 1) <= row, step).otherwise(0)
-
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
-
-    def distribute(self, rows: DataFrame) -> DataFrame:
-        """Add the slice column, and give each slice a task of its own."""
-        rows = rows.withColumn(SLICE, self.index)
-        return rows.repartitionById(self.count, SLICE) if self.count > 1 else rows
-
-    def of_cut_keys(self, rows: DataFrame) -> DataFrame:
-        """The rows of those keys that hold a cut point, as only they can span slices."""
-        return rows.where(hashes_to(self.keys, self._cut_key_hashes)) if self.keys else rows
-
-    def carry_in(self, rows: DataFrame, carried: DataFrame) -> DataFrame:
-        """Join a table with one row per slice of a cut key: at most ``2 * MAX_SLICES`` rows."""
-        part = [SLICE, *self.keys]
-        carried = carried.withColumnsRenamed({name: f"_of_{name}" for name in part})
-        same_part = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in part]
-        return rows.join(F.broadcast(carried), same_part, "left").drop(*(f"_of_{n}" for n in part))
-
-    def _choose_count(self, rows: DataFrame) -> int:
-        if is_small(rows.sparkSession, self.n_rows):
-            return 1
-        partitions = shuffle_partitions(rows.sparkSession)
-        return min(MAX_SLICES, max(partitions, math.ceil(self.n_rows / ROWS_PER_SLICE)))
-
-    def _sample_cuts(self, points: DataFrame) -> tuple[Column, list[int]]:
-        """The cut points as a constant array, and the hashes of their keys."""
-        wanted = max(MIN_SAMPLES, SAMPLES_PER_SLICE * self.count)
-        sample = points.sample(min(1.0, wanted / self.n_rows), seed=0)
-        ranked = sample.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("ranked"))
-        cuts = F.expr(f"""
-            array_compact(transform(sequence(1L, {self.count - 1}L),
-                                    n -> get(ranked, int(n * size(ranked) div {self.count}))))""")
-
-        def restored(as_json: Column) -> Column:
-            return F.sort_array(F.from_json(as_json, T.ArrayType(points.schema), _EXACT_TIMES))
-
-        def key_hash(cut: Column) -> Column:
-            return F.xxhash64(*([cut[key] for key in self.keys] or [cut]))
-
-        # As JSON text, any number of cut points becomes a constant in one call to the JVM.
-        as_json = F.to_json(cuts, _EXACT_TIMES)
-        text, key_hashes = ranked.select(as_json, F.transform(restored(as_json), key_hash)).first()
-        return restored(F.lit(text)), sorted(set(key_hashes))
-
-
 def with_running(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Running
 ) -> DataFrame:
@@ -142,29 +51,28 @@ def with_running(
 
     Rows are in ascending ``order`` with nulls first. Without keys, all rows are one sequence.
     """
-    slices = Slices(rows, keys, order)
+    return run_through(Slices.even(rows, keys, order), rows, **totals).drop(SLICE)
+
+
+def run_through(slices: Slices, rows: DataFrame, **totals: Running) -> DataFrame:
+    """Like :func:`with_running` for given slices. The slice column stays."""
+    earlier_rows = _earlier(slices.part, slices.order)
+    within = {name: t.aggregate(t.value).over(earlier_rows) for name, t in totals.items()}
+    in_slices = slices.distribute(rows).withColumns(within)
     if slices.count == 1:
-        earlier = _earlier(keys, order)
-        return rows.withColumns(
-            {n: t.merge(F.lit(None), t.aggregate(t.value).over(earlier)) for n, t in totals.items()}
-        )
+        return in_slices.withColumns({n: t.merge(F.lit(None), F.col(n)) for n, t in totals.items()})
 
-    part = [SLICE, *keys]
     subtotals = (
-        slices.of_cut_keys(rows)
-        .groupBy(slices.index.alias(SLICE), *keys)
+        slices.assign(slices.of_cut_keys(rows))
+        .groupBy(*slices.part)
         .agg(*(total.aggregate(total.value).alias(name) for name, total in totals.items()))
     )
-    earlier_slices, earlier_rows = _earlier(keys, [SLICE]), _earlier(part, order)
-    carried, within, merged = {}, {}, {}
+    earlier_slices, carried, merged = _earlier(slices.keys, [SLICE]), {}, {}
     for name, total in totals.items():
         carried[f"_carried_{name}"] = total.aggregate(F.col(name)).over(earlier_slices)
-        within[name] = total.aggregate(total.value).over(earlier_rows)
         merged[name] = total.merge(F.col(f"_carried_{name}"), F.col(name))
-    joined = slices.carry_in(
-        slices.distribute(rows).withColumns(within), subtotals.withColumns(carried).drop(*totals)
-    )
-    return joined.withColumns(merged).drop(SLICE, *carried)
+    joined = slices.carry_in(in_slices, subtotals.withColumns(carried).drop(*totals))
+    return joined.withColumns(merged).drop(*carried)
 
 
 def nth_point(rows: DataFrame, order: Sequence[str], n: int) -> Row | None:
@@ -173,17 +81,14 @@ def nth_point(rows: DataFrame, order: Sequence[str], n: int) -> Row | None:
     Only the slice that holds the row is sorted, however large ``n`` is.
     """
     points = rows.select(*order)
-    slices = Slices(points, (), order)
-    n = min(n, slices.n_rows)
-    if n < 1:
-        return None
-    if slices.count > 1:
-        for index, size in sorted(points.groupBy(slices.index.alias(SLICE)).count().collect()):
-            if n <= size:
-                points = points.where(slices.index == index)
-                break
-            n -= size
-    return points.orderBy(*order).offset(n - 1).first()
+    sliced = Slices.even(points, (), order).assign(points)
+    sizes = sorted(sliced.groupBy(SLICE).count().collect())
+    n = min(n, sum(size for _, size in sizes))
+    for index, size in sizes:
+        if 1 <= n <= size:
+            return sliced.where(F.col(SLICE) == index).orderBy(*order).offset(n - 1).first()
+        n -= size
+    return None
 
 
 def _earlier(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:

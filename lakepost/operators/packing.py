@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakepost.errors import require_positive
-from lakepost.operators.ordered import SLICE, Slices
+from lakepost.operators.slices import SLICE, Slices
 from lakepost.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -42,8 +42,8 @@ def pack_batches(
     """
     require_positive(max_records=max_records, max_bytes=max_bytes)
     packer = _Packer(max_records, max_bytes)
-    slices = Slices(elements, keys, order)
-    part = [SLICE, *keys]
+    slices = Slices.even(elements, keys, order)
+    part = slices.part
     sized = elements.withColumn("_bytes", F.octet_length("element"))
 
     def numbered(rows: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
-def is_small(spark: SparkSession, n_rows: int) -> bool:
+def is_small(spark: SparkSession, n_rows: float) -> bool:
     """Whether so many rows may go through one task."""
     return n_rows <= int(spark.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_ROWS)))
 

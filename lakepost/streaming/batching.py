@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lakepost.functions import clock
 from lakepost.jobs.exporting import BY_SHARD, ExportSpec
 from lakepost.jobs.intake import ImportSpec
-from lakepost.operators.batching import cut_batches
+from lakepost.operators.batching import cut_batches, gather_batches
 from lakepost.schemas.records import message_name
 from lakepost.session import cached, spread
 from lakepost.sinks.outbox import addressed
@@ -71,12 +71,9 @@ class BatchingJob(StreamJob):
         order = self.export.order_by
         items = self.export.render(records).select(*self.keys, *order, "element")
         if state is not None:
-            items = items.unionByName(state.select(*self.keys, F.inline("items")))
-        batches = (
-            cut_batches(items, self.keys, order, self.export.batch_size)
-            .groupBy(*self.keys, "batch")
-            .agg(F.sort_array(F.collect_list(F.struct(*order, "element"))).alias("items"))
-        )
+            items = items.unionByName(state.select(*self.keys, F.inline("items")).drop("ordinal"))
+        placed = cut_batches(items, self.keys, order, self.export.batch_size)
+        batches = gather_batches(placed, self.keys, *order)
         if state is None:
             return batches
         number = (F.col("batch") + F.coalesce("next_batch", F.lit(0))).alias("batch")
@@ -90,7 +87,7 @@ class BatchingJob(StreamJob):
             "batch",
             F.element_at(items, 1)[identity].alias(f"first_{identity}"),
             F.element_at(items, -1)[identity].alias(f"last_{identity}"),
-            items["element"].alias("elements"),
+            items,
         )
         messages = self.export.messages(batches)
         outbox = addressed(messages, self.export.queue, step, [*self.keys, "batch"])

@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakepost.operators import ordered
-from lakepost.operators.batching import cut_batches
+from lakepost.operators.batching import cut_batches, gather_batches
 from lakepost.operators.packing import pack_batches
 from lakepost.operators.panes import assign_panes, find_panes
+from lakepost.operators.slices import Slices
+from lakepost.session import SMALL_INPUT_SETTING
 from tests.builders import at, rows_of
 
 pytestmark = pytest.mark.usefixtures("sliced")
@@ -54,7 +56,7 @@ def test_running_totals_cover_exactly_the_earlier_rows(spark, keys):
 
 def test_one_key_is_shared_evenly_among_tasks(spark):
     rows = spark.range(80_000).withColumn("key", F.lit("only"))
-    tasks = ordered.Slices(rows, ["key"], ["id"]).distribute(rows).groupBy(F.spark_partition_id())
+    tasks = Slices.even(rows, ["key"], ["id"]).distribute(rows).groupBy(F.spark_partition_id())
     sizes = [row["count"] for row in tasks.count().collect()]
     assert len(sizes) == 8
     assert max(sizes) < 1.5 * min(sizes)
@@ -67,7 +69,9 @@ def test_the_nth_point(spark, n, found):
 
 
 @pytest.mark.parametrize("size", [1, 7, 60, 1000])
-def test_only_the_last_batch_of_a_key_is_short(spark, size):
+@pytest.mark.parametrize("small_rows", ["0", "100"], ids=["probed", "not probed"])
+def test_only_the_last_batch_of_a_key_is_short(spark, configure, small_rows, size):
+    configure(SMALL_INPUT_SETTING, small_rows)
     rows, places, expected = skewed(400), Counter(), []
     for row in rows:
         expected.append((row["id"], places[row["key"]] // size, places[row["key"]] % size + 1))
@@ -76,6 +80,15 @@ def test_only_the_last_batch_of_a_key_is_short(spark, size):
     assert rows_of(cut, "id", "batch", "ordinal") == expected
 
 
+@pytest.mark.parametrize("rows_per_tie", [1, 3])
+def test_a_hot_key_is_gathered_by_many_tasks_but_each_batch_by_one(spark, rows_per_tie):
+    rows = spark.range(80_001).selectExpr("0 key", f"id div {rows_per_tie} time", "'' element")
+    batches = gather_batches(cut_batches(rows, ["key"], ["time"], 50), ["key"])
+    found = rows_of(batches.select("batch", F.size("items"), F.spark_partition_id()))
+    assert [row[:2] for row in found] == [*((n, 50) for n in range(1600)), (1600, 1)]
+    assert max(Counter(row[2] for row in found).values()) < 500
+
+
 def test_tied_rows_still_get_places_of_their_own(spark):
     rows = spark.range(300).selectExpr("0 AS key", "id % 7 AS tied")
     cut = cut_batches(rows, ["key"], ["tied"], 10)

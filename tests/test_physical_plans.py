@@ -26,12 +26,13 @@ def plan_of(capsys):
 
 
 @pytest.mark.usefixtures("sliced")
-def test_an_export_reads_two_columns_and_sorts_no_whole_shard(spark, data_dir, plan_of):
+def test_an_export_reads_two_columns_and_shuffles_them_once(spark, data_dir, plan_of):
     scores = tables.read(spark, data_dir, "score_summaries")
     plan = plan_of(exporting.data_messages(scores, SCORE_EXPORT))
     read = set(re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: (.*)", plan))))
     assert read == {"summary_id", "transaction_scores"}
     assert "windowspecdefinition(_slice" in plan
+    assert len(re.findall(r"^\(\d+\) \w*Exchange", plan, re.MULTILINE)) == 1
     assert "Python" not in plan
 
 
