@@ -1,64 +1,42 @@
-"""Brokers, reached through Spark data sources, with their secrets kept in a credential store.
+"""Brokers that are reached through a Spark data source.
 
 Receiving is a stream for any of the streaming imports. Spark acknowledges input to a source only
 after the micro-batch has been committed, so nothing is acknowledged that is not safely written.
-Sending relays a store's outbox, and notes each step once the broker has taken all of it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakepost.errors import OptionError
+from lakepost.brokers.credentials import Connection
 from lakepost.functions import clock
-from lakepost.sinks.outbox import OUTBOX
-from lakepost.sinks.store import Store
+from lakepost.sinks.outbox import AS_SENT
 from lakepost.sources.queues import ENVELOPE
 
 
 @dataclass(frozen=True)
 class Endpoint:
-    """A data source that yields delivery envelopes, or takes message_id, destination and payload.
-
-    ``secrets`` maps option names to aliases in a Hadoop credential provider: ``credential_store``,
-    or else the cluster's own. Their values are fetched at the moment of use and never kept.
-    """
+    """A data source that yields envelopes, or takes message_id, destination and payload."""
 
     source: str
-    options: Mapping[str, str]
-    secrets: Mapping[str, str] = field(default_factory=dict)
-    credential_store: str | None = None
+    connection: Connection
 
     def receive(self, spark: SparkSession) -> DataFrame:
         """The stream of deliveries."""
-        return spark.readStream.load(format=self.source, schema=ENVELOPE, **self.connection(spark))
+        options = self.connection.resolve(spark)
+        return spark.readStream.load(format=self.source, schema=ENVELOPE, **options)
 
     def send(self, messages: DataFrame) -> None:
         """Hand outbox rows to the broker, from all executors at once."""
-        options = self.connection(messages.sparkSession)
+        options = self.connection.resolve(messages.sparkSession)
         self.as_sent(messages).write.save(format=self.source, mode="append", **options)
 
     def as_sent(self, messages: DataFrame) -> DataFrame:
         """Outbox rows in the columns that the data source takes."""
-        return messages.select("message_id", "destination", "payload")
-
-    def connection(self, spark: SparkSession) -> dict[str, str]:
-        """The options together with the secrets."""
-        copy_of = getattr(spark._jvm, "org.apache.hadoop.conf.Configuration")
-        settings = copy_of(spark._jsc.hadoopConfiguration())
-        if self.credential_store:
-            settings.set("hadoop.security.credential.provider.path", self.credential_store)
-        options = dict(self.options)
-        for option, alias in self.secrets.items():
-            secret = settings.getPasswordFromCredentialProviders(alias)
-            if secret is None:
-                raise OptionError(f"the credential store has no alias {alias!r}")
-            options[option] = "".join(secret)
-        return options
+        return messages.select(*AS_SENT)
 
 
 @dataclass(frozen=True)
@@ -66,7 +44,8 @@ class KafkaEndpoint(Endpoint):
     """One topic to receive from, or any to send to, through Spark's Kafka connector."""
 
     def receive(self, spark: SparkSession) -> DataFrame:
-        return self.as_received(spark.readStream.load(format=self.source, **self.connection(spark)))
+        options = self.connection.resolve(spark)
+        return self.as_received(spark.readStream.load(format=self.source, **options))
 
     def as_received(self, records: DataFrame) -> DataFrame:
         """Kafka records as envelopes. Partition and offset make the ``delivery_id``."""

@@ -9,16 +9,19 @@ from __future__ import annotations
 import argparse
 from collections.abc import Sequence
 from datetime import timedelta
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakepost.brokers import Endpoint, KafkaEndpoint, relay_outbox
+from lakepost.brokers.clients import ClientBroker
+from lakepost.brokers.credentials import Connection
+from lakepost.brokers.endpoints import Endpoint, KafkaEndpoint
 from lakepost.errors import OptionError, SchemaError
 from lakepost.files import Location
 from lakepost.formats import DATA_SOURCES
 from lakepost.functions.xml import NULL_FORMS
-from lakepost.jobs import exporting, importing
+from lakepost.jobs import exchange, exporting, importing
 from lakepost.jobs.exporting import ExportSpec
 from lakepost.jobs.intake import REJECT_POLICIES, ImportSpec
 from lakepost.schemas import BUNDLED, RecordSchema
@@ -63,7 +66,9 @@ def _export(options: argparse.Namespace, store: Store) -> None:
             job = exporting.export_run if options.mode == "run" else exporting.export_data
             job(dataset.read_with_draw(store.spark), spec, store)
     if options.broker:
-        relay_outbox(store, _endpoint(options))
+        exchange.relay_outbox(store, _endpoint(options))
+    elif options.client:
+        exchange.relay_outbox(store, ClientBroker(options.client, _connection(options)))
 
 
 def _export_spec(options: argparse.Namespace, schema: RecordSchema) -> ExportSpec:
@@ -83,13 +88,17 @@ def _export_spec(options: argparse.Namespace, schema: RecordSchema) -> ExportSpe
 
 def _import(options: argparse.Namespace, store: Store) -> None:
     spec = _import_spec(options, store.spark)
-    messages = Dataset(options.messages, queues.ENVELOPE).read(store.spark)
-    importing.import_next(_of_queue(messages, options.queue), spec, store, options.limit)
+    if options.messages:
+        messages = Dataset(options.messages, queues.ENVELOPE).read(store.spark)
+        importing.import_next(_of_queue(messages, options.queue), spec, store, options.limit)
+    elif options.queue is None:
+        raise OptionError("--client needs --queue")
+    else:
+        broker = ClientBroker(options.client, _connection(options), options.consumers)
+        exchange.import_from_queue(broker, options.queue, spec, store, options.limit)
 
 
 def _follow(options: argparse.Namespace, store: Store) -> None:
-    if (options.messages is None) == (options.broker is None):
-        raise OptionError("give either --messages or --broker")
     job = _stream_job(options, store)
     if options.broker:
         stream = _endpoint(options).receive(store.spark)
@@ -138,7 +147,11 @@ def _schema(spark: SparkSession, name: str) -> RecordSchema:
 
 def _endpoint(options: argparse.Namespace) -> Endpoint:
     kind = KafkaEndpoint if options.broker == "kafka" else Endpoint
-    return kind(options.broker, dict(options.option), dict(options.secret), options.credentials)
+    return kind(options.broker, _connection(options))
+
+
+def _connection(options: argparse.Namespace) -> Connection:
+    return Connection(dict(options.option), dict(options.secret), options.credentials)
 
 
 def _pair(text: str) -> tuple[str, str]:
@@ -162,17 +175,19 @@ def _parser() -> argparse.ArgumentParser:
     export = command("export", "send a field of a dataset as XML batches", "score")
     export.set_defaults(run=_export)
     _add_export_options(export)
-    _add_broker_options(export)
+    _add_route_options(export, ["--broker", "--client"], required=False)
 
-    bounded = command("import", "import the next messages that wait in a table", "card_nullable")
+    bounded = command("import", "import the next messages that wait", "card_nullable")
     bounded.set_defaults(run=_import)
-    _add_import_options(bounded, needs_messages=True)
+    _add_import_options(bounded)
+    _add_route_options(bounded, ["--messages", "--client"], required=True)
     bounded.add_argument("--limit", type=int, default=importing.DEFAULT_LIMIT)
+    bounded.add_argument("--consumers", type=int, default=1, help="the client's connections")
 
     follow = command("follow", "import a stream until nothing waits", "card_nullable")
     follow.set_defaults(run=_follow)
-    _add_import_options(follow, needs_messages=False)
-    _add_broker_options(follow)
+    _add_import_options(follow)
+    _add_route_options(follow, ["--messages", "--broker"], required=True)
     layouts = ("panes", "clock-panes", "windows", "plain")
     follow.add_argument("--layout", choices=layouts, default="panes")
     follow.add_argument("--seconds", type=float, help="the length of a pane (600) or window (30)")
@@ -198,15 +213,24 @@ def _add_export_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--keep-commas", action="store_true")
 
 
-def _add_import_options(command: argparse.ArgumentParser, needs_messages: bool) -> None:
-    command.add_argument("--messages", required=needs_messages, help="Parquet files of deliveries")
+def _add_import_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--key-field", help="drop the records in which this field is empty")
     command.add_argument("--on-reject", choices=REJECT_POLICIES, default="quarantine")
 
 
-def _add_broker_options(command: argparse.ArgumentParser) -> None:
-    group = command.add_argument_group("broker")
-    group.add_argument("--broker", metavar="SOURCE", help="a Spark data source, such as kafka")
+def _add_route_options(
+    command: argparse.ArgumentParser, routes: Sequence[str], required: bool
+) -> None:
+    """The options that say where messages come from or go to."""
+    known = {
+        "--messages": {"metavar": "PATH", "help": "Parquet files of deliveries"},
+        "--broker": {"metavar": "SOURCE", "help": "a Spark data source, such as kafka"},
+        "--client": {"metavar": "MODULE:CLASS", "type": resolve_name, "help": "a QueueClient"},
+    }
+    group = command.add_argument_group("queue")
+    one_of = group.add_mutually_exclusive_group(required=required)
+    for route in routes:
+        one_of.add_argument(route, **known[route])
     group.add_argument("--option", type=_pair, action="append", default=[], metavar="NAME=VALUE")
     group.add_argument("--secret", type=_pair, action="append", default=[], metavar="NAME=ALIAS")
     group.add_argument("--credentials", metavar="URI", help="a Hadoop credential provider")

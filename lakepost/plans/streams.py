@@ -8,8 +8,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakepost.brokers import Endpoint, relay_outbox
+from lakepost.brokers.credentials import Connection
+from lakepost.brokers.endpoints import Endpoint
 from lakepost.jobs import exporting
+from lakepost.jobs.exchange import relay_outbox
 from lakepost.jobs.exporting import ExportSpec
 from lakepost.plans import tables
 from lakepost.plans.audits import SCORE_BATCHES
@@ -121,8 +123,8 @@ def broker_exchange(
     inbound queue and a folder for the outbound one. Returns what each queue took or gave.
     """
     deliveries = stream_path(spark, tables.dataset(data_dir, "queue_messages").path)
-    inbound = inbound or Endpoint("parquet", {"path": deliveries})
-    outbound = outbound or Endpoint("parquet", {"path": new_folder(spark, "outbound-queue")})
+    inbound = inbound or Endpoint("parquet", Connection({"path": deliveries}))
+    outbound = outbound or Endpoint("parquet", Connection({"path": new_folder(spark, "outbound")}))
 
     receiving = LedgerImport(tables.new_store(spark, "broker-in"), CARD_IMPORT)
     receiving.drain(inbound.receive(spark))

@@ -11,6 +11,9 @@ from lakepost.sinks.store import Transaction
 
 OUTBOX = "outbox"
 
+# What a broker gets of each row.
+AS_SENT = ("message_id", "destination", "payload")
+
 
 def addressed(
     messages: DataFrame, queue: str | Column | None, step: Transaction, key: Sequence[str]

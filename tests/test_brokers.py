@@ -1,17 +1,22 @@
-"""Broker endpoints, with folders in the place of queues. The password is made up for the test."""
+"""Brokers, with folders in the place of queues. The password and the messages are made up."""
 
 from dataclasses import dataclass, field
 from datetime import datetime
 
 import pytest
 
-from lakepost.brokers import Endpoint, KafkaEndpoint, relay_outbox
+from lakepost.brokers.clients import ClientBroker
+from lakepost.brokers.credentials import Connection
+from lakepost.brokers.endpoints import Endpoint, KafkaEndpoint
 from lakepost.errors import OptionError
 from lakepost.jobs import exporting
+from lakepost.jobs.exchange import import_from_queue, relay_outbox
+from lakepost.jobs.intake import ImportSpec
 from lakepost.plans.exports import SCORE_EXPORT
 from lakepost.plans.streams import broker_exchange
 from lakepost.sinks.store import Store
-from tests.builders import delivery, frame, rows_of, write_tables
+from tests.builders import SMALL_CARD, delivery, frame, rows_of, write_tables
+from tests.folder_queue import FolderQueue
 
 SCORES = [{"summary_id": -1, "transaction_scores": "a,b"}]
 WHOLE_RUN = ["<scores><score>a;b</score></scores>", "<records_count>1</records_count>", "<final/>"]
@@ -36,16 +41,45 @@ def test_secrets_come_from_the_credential_store(spark, tmp_path):
     provider.createCredentialEntry("broker", password)
     provider.flush()
 
-    endpoint = Endpoint("any", {"user": "me"}, {"password": "broker"}, address)
-    assert endpoint.connection(spark) == {"user": "me", "password": "made-up"}
-    assert "made-up" not in repr(endpoint)
+    connection = Connection({"user": "me"}, {"password": "broker"}, address)
+    assert connection.resolve(spark) == {"user": "me", "password": "made-up"}
+    assert "made-up" not in repr(connection)
     with pytest.raises(OptionError, match="unknown"):
-        Endpoint("any", {}, {"password": "unknown"}, address).connection(spark)
+        Connection({}, {"password": "unknown"}, address).resolve(spark)
+
+
+def test_only_what_is_stored_is_acknowledged(spark, store, tmp_path, stop_at_commit, monkeypatch):
+    queue, payloads = FolderQueue(f"{tmp_path}/broker"), ["junk", *['{"HPAN":"1"}'] * 6]
+    queue.send({"destination": "IN", "message_id": n, "payload": p} for n, p in enumerate(payloads))
+    broker = ClientBroker(FolderQueue, Connection({"folder": str(queue.folder)}), consumers=3)
+
+    def run():
+        queue.expire_leases()
+        reopened = Store(spark, store.folder)
+        return import_from_queue(broker, "IN", ImportSpec(SMALL_CARD), reopened, limit=5)
+
+    def stop(*arguments):
+        raise InterruptedError("stopped by the test")
+
+    stop_at_commit()
+    with pytest.raises(InterruptedError):
+        run()
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(ClientBroker, "acknowledge", stop)
+        run()
+    assert (len(queue.payloads("IN", "leased")), queue.payloads("IN", "done")) == (5, [])
+
+    assert run().count() == 2
+    assert queue.payloads("IN", "done") == payloads
+    records, rejects = map(Store(spark, store.folder).read, ["records", "quarantine"])
+    assert rows_of(records, "message_id") == [(str(n),) for n in range(1, 7)]
+    assert len(set(rows_of(records, "delivery_id"))) == 6
+    assert rows_of(rejects, "message_id", "payload") == [("0", "junk")]
 
 
 def test_a_relay_keeps_the_order_and_resends_under_the_same_id(spark, store, stop_at_commit):
     exporting.export_run(frame(spark, "score_summaries", SCORES), SCORE_EXPORT, store)
-    broker = RecordingEndpoint("any", {})
+    broker = RecordingEndpoint("any", Connection())
     stop_at_commit(2)
     with pytest.raises(InterruptedError):
         relay_outbox(store, broker)
@@ -59,7 +93,7 @@ def test_kafka_records_become_envelopes(spark):
     records = spark.sql("""
         SELECT binary(NULL) AS key, binary('{}') AS value, 'cards' AS topic, 2 AS partition,
                5L AS offset, timestamp_seconds(60) AS timestamp""")
-    received = KafkaEndpoint("kafka", {}).as_received(records)
+    received = KafkaEndpoint("kafka", Connection()).as_received(records)
     assert rows_of(received, "delivery_id", "message_id", "queue_name", "sent_ts", "payload") == [
         ((2 << 48) + 5, "cards-2-5", "cards", datetime(1970, 1, 1, 0, 1), "{}")
     ]
@@ -68,7 +102,7 @@ def test_kafka_records_become_envelopes(spark):
 def test_an_exchange_accounts_for_both_directions(spark, tmp_path):
     sent = map(delivery, range(3), [{"HPAN": "1"}, {"HPAN": ""}, None])
     folder = write_tables(tmp_path / "tables", queue_messages=sent, score_summaries=SCORES)
-    outbound = Endpoint("parquet", {"path": f"{tmp_path}/queue"})
+    outbound = Endpoint("parquet", Connection({"path": f"{tmp_path}/queue"}))
     totals = broker_exchange(spark, folder, outbound=outbound)
     assert rows_of(totals) == [("in", "IN.A", 3, 1), ("out", "OUT.SCORES", 3, 1)]
     on_queue = spark.read.parquet(f"{tmp_path}/queue").collect()

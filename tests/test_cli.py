@@ -7,6 +7,7 @@ import pytest
 from lakepost import cli
 from lakepost.sinks.store import Store
 from tests.builders import SMALL_CARD, delivery, rows_of, write_tables
+from tests.folder_queue import FolderQueue
 
 
 @pytest.fixture
@@ -36,6 +37,15 @@ def test_what_is_imported_can_be_exported(spark, tmp_path, run, file_format):
     ]
 
 
+def test_a_client_sends_and_receives(spark, tmp_path, run):
+    client = "--client tests.folder_queue:FolderQueue --option folder=$/broker --queue Q"
+    run(f"export --store $/out --mode final {client}")
+    run(f"import --store $/in {client}")
+    assert FolderQueue(f"{tmp_path}/broker").payloads("Q", "done") == ["<final/>"]
+    rejects = Store(spark, f"{tmp_path}/in").read("quarantine")
+    assert rows_of(rejects, "reason", "payload") == [("not_object", "<final/>")]
+
+
 def test_following_twice_imports_once(spark, tmp_path, run):
     for _ in range(2):
         run("follow --store $/in --messages $/queue_messages.parquet --layout windows --seconds 60")
