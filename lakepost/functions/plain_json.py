@@ -2,7 +2,7 @@
 
 Nearly all messages are compact objects whose fields come in the order of the producer's schema.
 One match proves such a message well-formed, rightly typed and free of repeated names, at a tenth
-of the cost of :mod:`lakepost.functions.strict_json`, which judges all the others. So the pattern
+of the cost of :mod:`lakepost.functions.strict_json`, which checks all the others. So the pattern
 may miss a valid message, but must never match an invalid one.
 """
 

@@ -177,16 +177,15 @@ def export_size_capped(
     """
     if not store.is_done("data"):
         room = max_bytes - len(f"<{spec.root_tag}></{spec.root_tag}>".encode())
-        elements = spec.render(spec.sharded(records)).select("shard", *spec.order_by, "element")
+        elements = spec.render(spec.sharded(records))
+        placed = pack_batches(elements, BY_SHARD, spec.order_by, spec.batch_size, room)
         n_bytes = F.octet_length("payload").cast("long")
-        with store.transaction("data") as step, cached(elements):
-            placed = pack_batches(elements, BY_SHARD, spec.order_by, spec.batch_size, room)
-            measured = spec.messages(gather_batches(placed, BY_SHARD)).withColumns(
-                {"n_bytes": n_bytes, "oversize": n_bytes > max_bytes}
-            )
-            with cached(addressed(measured, spec.queue, step, MESSAGE_KEY)) as messages:
-                step.write(outbox=messages.where("NOT oversize"))
-                step.write(oversize=messages.where("oversize"))
+        measured = spec.messages(gather_batches(placed, BY_SHARD)).withColumns(
+            {"n_bytes": n_bytes, "oversize": n_bytes > max_bytes}
+        )
+        with store.transaction("data") as step, cached(measured):
+            messages = addressed(measured, spec.queue, step, MESSAGE_KEY)
+            step.write(outbox=messages.where("NOT oversize"), oversize=messages.where("oversize"))
     return store.read(OUTBOX).unionByName(store.read("oversize"))
 
 

@@ -116,9 +116,9 @@ def import_to_destinations(
 def import_xml(messages: DataFrame, spec: ImportSpec, root_tag: str, store: Store) -> DataFrame:
     """Import messages that are XML bytes. Returns the stored records."""
     if not store.is_done("import"):
-        judged = spec.judge(xml_decoding.decode(spread(messages), spec.schema, root_tag))
+        triaged = spec.triage(xml_decoding.decode(spread(messages), spec.schema, root_tag))
         lineage = [name for name in messages.columns if name not in ("charset_name", "body")]
-        with store.transaction("import") as step, judged.held("body") as intake:
+        with store.transaction("import") as step, triaged.held("body") as intake:
             step.write(records=spec.output(intake.kept(*lineage)), quarantine=intake.quarantined())
     return store.read(RECORDS)
 
@@ -139,7 +139,7 @@ def replay_quarantine(spec: ImportSpec, store: Store) -> DataFrame:
     label = store.next_label("replay")
     repairable = store.read(QUARANTINE).where(F.col("reason") == WRONG_TYPE)
     retried = decode_with_repairs(repairable.select("delivery_id", "payload"), spec.schema)
-    recovered = spec.judge(retried).kept("delivery_id", "n_repaired")
+    recovered = spec.triage(retried).kept("delivery_id", "n_repaired")
     with store.transaction(label) as step, cached(recovered):
         step.write(recovered=spec.output(recovered))
         step.replace(QUARANTINE, recovered.select("delivery_id"))

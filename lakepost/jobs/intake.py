@@ -58,12 +58,12 @@ class ImportSpec:
             self.schema.field(name)
 
     def screen(self, messages: DataFrame, only: Collection[str] | None = None) -> Intake:
-        """Decode and judge JSON messages, for a caller that reads the result once.
+        """Decode and triage JSON messages, for a caller that reads the result once.
 
         ``only`` names the fields that the caller needs, if it does not need all.
         """
         wanted = None if only is None else {*only, *self._deciding_fields}
-        return self.judge(decoding.decode(messages, self.schema, wanted))
+        return self.triage(decoding.decode(messages, self.schema, wanted))
 
     def intake(
         self, messages: DataFrame, only: Collection[str] | None = None
@@ -71,7 +71,7 @@ class ImportSpec:
         """Like :meth:`screen`, for a caller that writes several outputs from one decoding."""
         return self.screen(messages, only).held()
 
-    def judge(self, decoded: DataFrame) -> Intake:
+    def triage(self, decoded: DataFrame) -> Intake:
         """Give each row of a decoder its ``outcome``."""
         record = F.col("record")
         outcome = F.when(F.col("reason").isNotNull(), INVALID)

@@ -68,7 +68,7 @@ def _batch_starts(probes: Slices, rows: DataFrame, size: int) -> DataFrame:
 
 def _count_on(slices: Slices, rows: DataFrame) -> DataFrame:
     """Add each row's ``_place`` in its key, given cuts that know their own ``place``."""
-    cut = F.get(slices.cuts, F.col(SLICE) - 1)
+    cut = slices.own_cut()
     cut_key = F.struct(*(cut["point"][name].alias(name) for name in slices.keys))
     before = F.when(cut_key == F.struct(*slices.keys), cut["place"])
     within = F.row_number().over(Window.partitionBy(*slices.part).orderBy(*slices.order)) - 1

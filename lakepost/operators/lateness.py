@@ -54,8 +54,8 @@ def with_timeliness(
         .when((before >= end) | (arrival > F.col("closed_by")), LATE)
         .otherwise(ON_TIME)
     )
-    judged = windowed.join(_deadlines(windowed, width, allowed), "window_start")
-    return judged.select(*windowed.columns, timeliness.alias("timeliness"))
+    triaged = windowed.join(_deadlines(windowed, width, allowed), "window_start")
+    return triaged.select(*windowed.columns, timeliness.alias("timeliness"))
 
 
 def _deadlines(windowed: DataFrame, width: timedelta, allowed: timedelta) -> DataFrame:

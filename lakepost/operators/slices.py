@@ -26,7 +26,7 @@ from lakepost.session import is_small, shuffle_partitions
 SLICE = "_slice"
 
 ROWS_PER_SLICE = 2_000_000
-MAX_SLICES = 50_000
+MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 20
 MIN_SAMPLES = 2_000
 
@@ -40,14 +40,16 @@ _EXACT_TIMES = {
 class Slices:
     """The slices of rows that are sorted by ``keys`` and then ``order``, with nulls first.
 
-    ``cuts`` is a constant array with the ``point`` at which each slice but the first begins.
+    ``cuts`` has, in order, the ``point`` at which each slice but the first begins. They are kept as
+    JSON texts of ``cut_type``, from which one call to the JVM makes a constant of any length.
+
     Rows that tie in all sort columns share a slice, so end the order with a unique column.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    count: int = 1
-    cuts: Column | None = None
+    cuts: Sequence[str] = ()
+    cut_type: T.StructType | None = None
     cut_key_hashes: Sequence[int] = ()
 
     @classmethod
@@ -64,7 +66,8 @@ class Slices:
         ``n_rows`` saves counting the rows. With ``probe_rows``, a thin slice of probably no fewer
         rows follows each cut; the thin slices have the odd numbers.
         """
-        spark, n_rows = rows.sparkSession, rows.count() if n_rows is None else n_rows
+        spark = rows.sparkSession
+        n_rows = rows.count() if n_rows is None else n_rows
         count = min(MAX_SLICES, max(shuffle_partitions(spark), math.ceil(n_rows / ROWS_PER_SLICE)))
         if count == 1 or is_small(spark, n_rows):
             return cls(keys, order)
@@ -84,17 +87,18 @@ class Slices:
         """Slices that begin at the given rows, whose other columns become part of the ``cuts``."""
         sort_columns = [*keys, *order]
         cuts = points.select(F.struct(*sort_columns).alias("point"), "*").drop(*sort_columns)
+        # Sort and hash the values as they will come back from JSON.
+        restored = F.from_json(F.to_json(F.struct("*"), _EXACT_TIMES), cuts.schema, _EXACT_TIMES)
+        in_order = cuts.agg(F.sort_array(F.collect_list(restored)).alias("cuts"))
+        texts, hashes = in_order.select(
+            F.transform("cuts", lambda cut: F.to_json(cut, _EXACT_TIMES)),
+            F.transform("cuts.point", lambda point: F.xxhash64(*(point[k] for k in keys or order))),
+        ).first()
+        return cls(keys, order, texts, cuts.schema, sorted(set(hashes)))
 
-        def restored(as_json: Column) -> Column:
-            return F.sort_array(F.from_json(as_json, T.ArrayType(cuts.schema), _EXACT_TIMES))
-
-        def key_hash(cut: Column) -> Column:
-            return F.xxhash64(*(cut["point"][name] for name in keys or order))
-
-        # As JSON text, any number of cuts becomes a constant in one call to the JVM.
-        listed = cuts.agg(F.to_json(F.collect_list(F.struct("*")), _EXACT_TIMES).alias("text"))
-        text, hashes = listed.select("text", F.transform(restored(F.col("text")), key_hash)).first()
-        return cls(keys, order, len(hashes) + 1, restored(F.lit(text)), sorted(set(hashes)))
+    @property
+    def count(self) -> int:
+        return len(self.cuts) + 1
 
     @property
     def part(self) -> list[str]:
@@ -105,15 +109,19 @@ class Slices:
         """Add the number of each row's slice, found by binary search among the cuts."""
         if self.count == 1:
             return rows.withColumn(SLICE, F.lit(0))
-        row = F.struct(*self.keys, *self.order)
-        search = {"_row": row, "_points": self.cuts["point"], "_passed": F.lit(0)}
+        # Each level of the search tree is a projection, so that it runs as generated code.
+        strides = [1 << bit for bit in reversed(range(len(self.cuts).bit_length()))]
+        levels = {f"_level{n}": self._constant(self.cuts[n - 1 :: 2 * n])["point"] for n in strides}
+        search = {"_row": F.struct(*self.keys, *self.order), "_node": F.lit(0), **levels}
         rows = rows.withColumns(search)
-        # A projection for each step keeps the search in generated code, which a lambda would not.
-        for bit in reversed(range((self.count - 1).bit_length())):
-            further = f"_passed + {1 << bit}"
-            step = f"if(get(_points, {further} - 1) <= _row, {further}, _passed)"
-            rows = rows.withColumn("_passed", F.expr(step))
-        return computed_once(rows, **{SLICE: F.col("_passed")}).drop(*search)
+        for level in levels:
+            step = f"2 * _node + if(get({level}, _node) <= _row, 1, 0)"
+            rows = rows.withColumn("_node", F.expr(step))
+        return computed_once(rows, **{SLICE: F.col("_node")}).drop(*search)
+
+    def own_cut(self) -> Column:
+        """The cut at which an assigned row's slice begins; null in the first slice."""
+        return F.get(self._constant(self.cuts), F.col(SLICE) - 1)
 
     def distribute(self, rows: DataFrame) -> DataFrame:
         """Assign the slices, and give each a task of its own."""
@@ -130,3 +138,6 @@ class Slices:
         same_part = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
         bounded = F.broadcast(carried.withColumnsRenamed(renamed))
         return rows.join(bounded, same_part, "left").drop(*renamed.values())
+
+    def _constant(self, cuts: Sequence[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(cuts)}]"), T.ArrayType(self.cut_type), _EXACT_TIMES)

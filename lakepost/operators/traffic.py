@@ -1,4 +1,4 @@
-"""How messages move through the queues, judged by their envelopes alone."""
+"""How messages move through the queues, as told by their envelopes alone."""
 
 from __future__ import annotations
 

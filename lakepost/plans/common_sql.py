@@ -115,15 +115,15 @@ def valid_records(schema: RecordSchema) -> str:
 
 
 # Every delivery with its card fields and outcome, and those that an import keeps.
-JUDGED = f"""{MEMBERS},
+TRIAGED = f"""{MEMBERS},
     records AS ({valid_records(CARD_NULLABLE)}),
-    judged AS (
+    triaged AS (
         SELECT *, CASE WHEN records.delivery_id IS NULL THEN 'invalid'
                        WHEN hpan IS NULL THEN 'null_key'
                        WHEN hpan = '' THEN 'empty_key'
                        ELSE 'kept' END AS outcome
         FROM queue_messages LEFT JOIN records USING (delivery_id)),
-    kept AS (SELECT * FROM judged WHERE outcome = 'kept')"""
+    kept AS (SELECT * FROM triaged WHERE outcome = 'kept')"""
 
 RECORD_TEXT = " || '|' || ".join(
     f"""coalesce('"' || {f.column} || '"', '')""" if f.is_string else f"concat({f.column})"

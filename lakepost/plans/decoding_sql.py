@@ -1,9 +1,9 @@
 """The results of :mod:`lakepost.plans.decoding`, in DuckDB's SQL."""
 
 from lakepost.plans.common_sql import (
-    JUDGED,
     MEMBERS,
     RECORD_TEXT,
+    TRIAGED,
     count_where,
     fields,
     has_type,
@@ -12,12 +12,12 @@ from lakepost.plans.common_sql import (
 from lakepost.schemas import CARD_NULLABLE, CARD_REQUIRED
 
 DECODED_RECORDS = f"""
-    WITH {JUDGED}
+    WITH {TRIAGED}
     SELECT delivery_id, hpan, utrnno, utrnno_mq, reqamt, {RECORD_TEXT} AS record_text
     FROM records"""
 
 REJECTED_DELIVERIES = rf"""
-    WITH {JUDGED},
+    WITH {TRIAGED},
     faults AS (
         SELECT delivery_id, string_agg(name, ',' ORDER BY place) AS bad_fields
         FROM members JOIN {fields(CARD_NULLABLE)} USING (name)
@@ -29,7 +29,7 @@ REJECTED_DELIVERIES = rf"""
                 WHEN bad_fields IS NOT NULL THEN 'wrong_type'
                 ELSE 'null_key' END AS reason,
            bad_fields, payload
-    FROM judged LEFT JOIN faults USING (delivery_id)
+    FROM triaged LEFT JOIN faults USING (delivery_id)
     WHERE outcome IN ('invalid', 'null_key')"""
 
 REPAIRED_RECORDS = f"""
@@ -66,10 +66,10 @@ MISSING_FIELDS = f"""
     FROM lacking WHERE len(names) > 0"""
 
 KEY_FILTER_EFFECTS = f"""
-    WITH {JUDGED},
+    WITH {TRIAGED},
     cells AS (
         SELECT delivery_id, queue_name, unnest({CARD_NULLABLE.names}) AS name
-        FROM judged WHERE outcome <> 'invalid')
+        FROM triaged WHERE outcome <> 'invalid')
     SELECT queue_name, name AS field_name,
            {count_where("text IS NULL")} AS n_null,
            {count_where("text = ''")} AS n_empty,

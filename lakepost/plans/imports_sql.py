@@ -2,10 +2,10 @@
 
 from lakepost.plans.common_sql import (
     ARRIVAL,
-    JUDGED,
     MEMBERS,
     MESSAGE_TIME,
     RECORD_TEXT,
+    TRIAGED,
     count_where,
     fields,
     valid_records,
@@ -17,7 +17,7 @@ _IS_BAD = "outcome IN ('invalid', 'null_key')"
 _N_KEPT = count_where("outcome = 'kept'")
 
 PANE_RECORDS = f"""
-    WITH RECURSIVE {JUDGED},
+    WITH RECURSIVE {TRIAGED},
     times AS MATERIALIZED (SELECT queue_name, received_ts FROM kept),
     panes(queue_name, pane_no, pane_start) AS (
         SELECT queue_name, 0::BIGINT, min(received_ts) FROM times GROUP BY queue_name
@@ -31,13 +31,13 @@ PANE_RECORDS = f"""
     WHERE received_ts >= pane_start AND received_ts < pane_start + INTERVAL 10 MINUTES"""
 
 WINDOW_TOTALS = f"""
-    WITH {JUDGED}
+    WITH {TRIAGED}
     SELECT {window_start(MESSAGE_TIME, 30)} AS window_start, count(*) AS n_records,
            count(DISTINCT hpan) AS n_cards, CAST(sum(reqamt) AS DECIMAL(38, 0)) AS total_reqamt
     FROM kept GROUP BY ALL"""
 
 WINDOW_RECORDS = f"""
-    WITH {JUDGED}
+    WITH {TRIAGED}
     SELECT delivery_id, queue_name, {window_start(MESSAGE_TIME, 900)} AS window_start,
            hpan, utrnno, reqamt, address_name
     FROM kept"""
@@ -47,45 +47,45 @@ RAW_RECORDS = """
     FROM queue_messages WHERE payload IS NOT NULL"""
 
 HOURLY_LEDGER = f"""
-    WITH {JUDGED}
+    WITH {TRIAGED}
     SELECT queue_name, date_trunc('hour', received_ts) AS hour_start, count(*) AS n_received,
            {count_where("outcome = 'invalid'")} AS n_invalid,
            {count_where("outcome = 'null_key'")} AS n_null_key,
            {count_where("outcome = 'empty_key'")} AS n_empty_key,
            {_N_KEPT} AS n_kept
-    FROM judged GROUP BY ALL"""
+    FROM triaged GROUP BY ALL"""
 
 REQUIRED_RECORDS = f"WITH {MEMBERS} SELECT * FROM ({valid_records(CARD_REQUIRED)}) WHERE hpan <> ''"
 
 UNFILTERED_RECORDS = f"""
-    WITH {JUDGED}
+    WITH {TRIAGED}
     SELECT hpan, utrnno, utrnno_mq, reqamt, {RECORD_TEXT} AS record_text FROM records"""
 
 TWO_BOUNDED_RUNS = f"""
-    WITH {JUDGED}
+    WITH {TRIAGED}
     SELECT delivery_id,
            CAST((row_number() OVER (ORDER BY {ARRIVAL}) + 999) // 1000 AS INTEGER) AS run_no,
            outcome, if(outcome = 'kept', utrnno, NULL) AS utrnno
-    FROM judged QUALIFY run_no <= 2"""
+    FROM triaged QUALIFY run_no <= 2"""
 
 BACKLOG_RUNS = f"""
-    WITH {JUDGED}
+    WITH {TRIAGED}
     SELECT queue_name, (place + 999) // 1000 AS run_no, count(*) AS n_read, {_N_KEPT} AS n_kept,
            arg_min(delivery_id, place) AS first_delivery_id,
            arg_max(delivery_id, place) AS last_delivery_id
     FROM (SELECT *, row_number() OVER (PARTITION BY queue_name ORDER BY {ARRIVAL}) AS place
-          FROM judged)
+          FROM triaged)
     GROUP BY ALL"""
 
 QUEUE_VERDICTS = f"""
-    WITH {JUDGED}
+    WITH {TRIAGED}
     SELECT queue_name, if(bool_or({_IS_BAD}), 'failed', 'committed') AS status,
            count(*) AS n_messages, if(bool_or({_IS_BAD}), 0, {_N_KEPT}) AS n_stored,
            first(delivery_id ORDER BY {ARRIVAL}) FILTER ({_IS_BAD}) AS first_bad_id
-    FROM judged GROUP BY queue_name"""
+    FROM triaged GROUP BY queue_name"""
 
 DESTINATION_TOTALS = f"""
-    WITH {JUDGED}
+    WITH {TRIAGED}
     SELECT coalesce(nullif(inst_id, ''), 'none') AS inst_id,
            coalesce(switch_date, 0) AS switch_date,
            count(*) AS n_records, min(utrnno) AS min_utrnno, max(utrnno) AS max_utrnno

@@ -1,6 +1,6 @@
 """The results of :mod:`lakepost.plans.lake`, in DuckDB's SQL."""
 
-from lakepost.plans.common_sql import ARRIVAL, JUDGED, RECORD_TEXT, shard
+from lakepost.plans.common_sql import ARRIVAL, RECORD_TEXT, TRIAGED, shard
 from lakepost.schemas import CARD_REQUIRED
 
 _DESCRIBED = f"hpan, utrnno, utrnno_mq, reqamt, {RECORD_TEXT} AS record_text"
@@ -23,7 +23,7 @@ SHARD_MANIFEST = f"""
     GROUP BY range"""
 
 MERGED_ROWS = f"""
-    WITH {JUDGED},
+    WITH {TRIAGED},
     candidates AS (
         SELECT * FROM kept WHERE utrnno IS NOT NULL
         QUALIFY row_number() OVER (
@@ -41,14 +41,14 @@ MERGED_ROWS = f"""
     SELECT 'unchanged', {_DESCRIBED} FROM card_transactions ANTI JOIN winners USING (utrnno)"""
 
 NEW_VERSIONS = f"""
-    WITH {JUDGED}
+    WITH {TRIAGED}
     SELECT utrnno, utrnno_mq, delivery_id, hpan, reqamt, reversal
     FROM kept ANTI JOIN card_transactions USING (utrnno, utrnno_mq)
     WHERE utrnno IS NOT NULL AND utrnno_mq IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY utrnno, utrnno_mq ORDER BY {ARRIVAL}) = 1"""
 
 QUEUE_LAKE_COMPARISON = f"""
-    WITH {JUDGED},
+    WITH {TRIAGED},
     queued AS (SELECT delivery_id, {_DESCRIBED} FROM kept),
     stored AS (SELECT {_DESCRIBED} FROM card_transactions)
     SELECT delivery_id, queued.utrnno, count(stored.utrnno) AS n_stored,

@@ -2,10 +2,10 @@
 
 from lakepost.plans.common_sql import (
     ARRIVAL,
-    JUDGED,
     MESSAGE_TIME,
     SCORE_ELEMENTS,
     SENT,
+    TRIAGED,
     batches,
     count_where,
     document,
@@ -21,7 +21,7 @@ FULL_SCORE_BATCHES = f"""
           FROM ({SCORE_ELEMENTS}))
     GROUP BY ALL HAVING count(*) = 10"""
 
-PLACE_BATCHES = f"WITH {JUDGED}" + batches(
+PLACE_BATCHES = f"WITH {TRIAGED}" + batches(
     f"""SELECT *, {window_start("received_ts", 900)} AS window_start,
                {element("address_name", "place")} AS element
         FROM kept""",
@@ -38,9 +38,9 @@ QUEUE_TRAFFIC = f"""
     FROM queue_messages GROUP BY ALL"""
 
 CARD_STATUS = f"""
-    WITH {JUDGED}
+    WITH {TRIAGED}
     SELECT plastic_id, cd_capt_old, cd_capt_new, {MESSAGE_TIME} AS changed_ts, delivery_id
-    FROM judged
+    FROM triaged
     WHERE trans_class = 'CARD' AND plastic_id IS NOT NULL AND cd_capt_new IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY plastic_id ORDER BY changed_ts DESC, delivery_id DESC) = 1"""
@@ -65,7 +65,7 @@ FIRST_DELIVERIES = f"""
     QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY {ARRIVAL}) = 1"""
 
 SCORE_LATENCIES = f"""
-    WITH {JUDGED}
+    WITH {TRIAGED}
     SELECT delivery_id, kept.utrnno, count(score.summary_id) AS n_scores,
            first(score.summary_id ORDER BY scored_ts, score.summary_id) AS summary_id,
            min({millis_between("received_ts", "scored_ts")}) AS wait_ms

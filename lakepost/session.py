@@ -58,6 +58,8 @@ def _tuning(spark: SparkSession) -> dict[str, str]:
         "spark.sql.codegen.maxFields": "50",
         # Opening files costs time however few rows they get, so keep all cores at it.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+        # Split the task of a hot join key even where that takes another shuffle.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # List a tree of folders in one job, not in one job per branch with one task per folder.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "8",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),

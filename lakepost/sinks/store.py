@@ -96,6 +96,10 @@ class Store:
         """The value that the latest commit to note ``name`` gave it."""
         return self._notes.get(name, default)
 
+    def all_noted(self, name: str) -> dict[str, Any]:
+        """The label of each step that has noted ``name``, with the value."""
+        return {c.label: c.note[name] for c in self.commits.values() if name in c.note}
+
     def next_label(self, kind: str) -> str:
         """A new label, for a step that may be taken any number of times."""
         return f"{kind}-{len(self.commits)}"

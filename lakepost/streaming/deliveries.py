@@ -49,11 +49,11 @@ class LatenessGate(StreamJob):
             so_far = F.greatest(F.max(message_time()), clock.instant(watermark))
             latest = batch.agg(so_far).first()[0]
             step.note["watermark"] = latest and latest.isoformat()
-            judged = with_timeliness(batch, self.width, self.allowed_lateness, watermark)
+            triaged = with_timeliness(batch, self.width, self.allowed_lateness, watermark)
             is_dropped = F.col("timeliness") == DROPPED
             step.write(
-                accepted=Output(judged.where(~is_dropped), ["window_start"]),
-                dropped=judged.where(is_dropped),
+                accepted=Output(triaged.where(~is_dropped), ["window_start"]),
+                dropped=triaged.where(is_dropped),
             )
 
     def counts(self) -> DataFrame:

@@ -79,11 +79,7 @@ class PaneImport(StreamJob):
     def _held(self) -> DataFrame | None:
         """The records that wait. Only the micro-batches of the last delay can have left any."""
         closed_until = self.store.noted("closed_until")
-        recent = [
-            label
-            for label, commit in self.store.commits.items()
-            if "now" in commit.note and commit.note["now"] > closed_until
-        ]
+        recent = [label for label, now in self.store.all_noted("now").items() if now > closed_until]
         if not recent:
             return None
         return self.store.written_by(_HELD, *recent).where(~_starts_by(closed_until))
@@ -126,6 +122,7 @@ class ClockPaneImport(StreamJob):
             kept = intake.kept("delivery_id", "queue_name", _utc(arrived).alias("arrived_ts"))
             step.write(held=kept, quarantine=intake.quarantined())
             if not self.store.has_table(RECORDS):
+                # Readers find an empty table until the first pane closes.
                 step.write(records=self._pane(kept.limit(0), 0, arrived))
             if not kept.isEmpty():
                 if not self.has_open_pane:

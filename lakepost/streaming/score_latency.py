@@ -37,25 +37,34 @@ class ScoreLatency(StreamJob):
         self.spec, self.within = spec, within
 
     def process(self, batch: DataFrame, step: Transaction) -> None:
-        history = self.state("events")
         step.write(events=self._events(batch))
-        events = step.written("events")
-        if history is not None:
-            events = events.unionByName(self._related(history, events))
+        events, micros = step.written("events"), clock.to_micros(F.col("event_ts"))
+        first, last = events.agg(F.min(micros), F.max(micros)).first()
+        if first is not None:
+            step.note["span"] = [first, last]
+            events = self._with_related(events, first, last)
         self.upsert(step, LATENCIES, match_scores(events, self.within), ["delivery_id"])
 
     def _events(self, batch: DataFrame) -> DataFrame:
         """The scores and the kept deliveries, each with its transaction's number."""
-        judged = self.spec.screen(spread(batch), only=["UTRNNO"]).deliveries
+        triaged = self.spec.screen(spread(batch), only=["UTRNNO"]).deliveries
         number = F.coalesce("utrnno", "record.utrnno").alias("utrnno")
-        counting = judged.where(F.col("is_score") | is_kept())
+        counting = triaged.where(F.col("is_score") | is_kept())
         return counting.select("is_score", "event_id", number, "event_ts")
 
-    def _related(self, history: DataFrame, arrived: DataFrame) -> DataFrame:
-        """The stored deliveries that a new score may match, and all scores that any may need."""
-        first, last = map(clock.instant, arrived.agg(F.min("event_ts"), F.max("event_ts")).first())
-        time = F.col("event_ts")
-        is_near = time.between(first - self.within, last + self.within)
-        in_reach = history.where(is_near & (F.col("is_score") | (time <= last)))
+    def _with_related(self, arrived: DataFrame, first: int, last: int) -> DataFrame:
+        """Add the stored deliveries that a new score may match, and all scores that any may need.
+
+        Only the micro-batches whose times come near those from ``first`` to ``last`` are read.
+        """
+        start, end = first - clock.in_micros(self.within), last + clock.in_micros(self.within)
+        spans = self.store.all_noted("span")
+        near = [label for label, (since, until) in spans.items() if since <= end and start <= until]
+        if not near:
+            return arrived
+        micros = clock.to_micros(F.col("event_ts"))
+        is_in_reach = micros.between(start, end) & (F.col("is_score") | (micros <= last))
+        stored = self.store.written_by("events", *near).where(is_in_reach)
         touched = arrived.select("utrnno").distinct()
-        return HotKeys(in_reach, "utrnno").join(in_reach, touched, ["utrnno"], "left_semi")
+        related = HotKeys(stored, "utrnno").join(stored, touched, ["utrnno"], "left_semi")
+        return arrived.unionByName(related)
