@@ -16,13 +16,19 @@ SCORE_BATCHES = BatchGrammar(SCORE_EXPORT.root_tag, SCORE_EXPORT.target_field)
 
 
 def export_text_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per product the score texts that an export would change, and the bytes to be sent."""
+    """Count per product the score texts that an export would change, and the bytes to be sent.
+
+    Run it before an export, to choose the handling of commas and line breaks and the batch size.
+    """
     scores = tables.read(spark, data_dir, "score_summaries")
     return export_checks.audit_texts(scores, "transaction_scores", "score", by="product")
 
 
 def export_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the scores that a one-line export alters, cuts or loses, and store those to resend."""
+    """List the scores that a one-line export alters, cuts or loses, and store those to resend.
+
+    One line break costs the rest of its batch, which the receiver cannot notice by itself.
+    """
     placed = SCORE_EXPORT.place(tables.read(spark, data_dir, "score_summaries"))
     losses = export_checks.one_line_losses(placed, "transaction_scores")
     report = ["summary_id", "shard", "batch", "fate", "received_text"]
@@ -37,23 +43,37 @@ def export_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unpack_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the sent batches back into records, saving the whole ones of cut-off documents."""
+    """Split the sent batches back into records, saving the whole ones of cut-off documents.
+
+    It restores what was sent when the source rows are gone. ``intact`` tells whether a record's
+    message was complete.
+    """
     sent = tables.read(spark, data_dir, "outbound_messages")
     return sent_runs.unpack(sent, SCORE_BATCHES, "transaction_scores")
 
 
 def reconcile_export_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that each run's records agree with its count, and that its marker came last."""
+    """Check that each run's records agree with its count, and that its marker came last.
+
+    Returns each run's totals, and as ``status`` the first thing that is wrong with it.
+    """
     return sent_runs.reconcile(tables.read(spark, data_dir, "outbound_messages"), SCORE_BATCHES)
 
 
 def resent_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the records that one run sent in several messages."""
+    """Find the records that one run sent in several messages.
+
+    If a retry has ``regrouped`` them, the receiver cannot spot the repeat by comparing messages.
+    """
     return sent_runs.resent(tables.read(spark, data_dir, "outbound_messages"), SCORE_BATCHES)
 
 
 def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set aside the messages that 30-second windows without allowed lateness would discard."""
+    """Set aside the messages that 30-second windows without allowed lateness would discard.
+
+    Returns each with the watermark that it met and how late it was, to show what strict windows
+    would cost.
+    """
     messages = tables.read(spark, data_dir, "queue_messages")
     store = tables.new_store(spark, "late-messages")
     with store.transaction("late") as step:
@@ -63,12 +83,18 @@ def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redelivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the messages that came more than once, how far apart, and whether they differed."""
+    """List the messages that came more than once, how far apart, and whether they differed.
+
+    It shows how long ids must be remembered, and whether dropping the repeats loses anything.
+    """
     return traffic.redeliveries(tables.read(spark, data_dir, "queue_messages"))
 
 
 def queue_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild each queue's depth minute by minute."""
+    """Rebuild each queue's depth minute by minute.
+
+    A depth that keeps rising means that the import is not keeping up.
+    """
     return traffic.backlog(tables.read(spark, data_dir, "queue_messages"))
 
 
@@ -79,12 +105,18 @@ def delivery_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each message back to the one that began its exchange."""
+    """Trace each message back to the one that began its exchange.
+
+    Whole exchanges can then be replayed together. A chain whose start is missing is ``orphaned``.
+    """
     return chains.trace_roots(tables.read(spark, data_dir, "queue_messages"))
 
 
 def field_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct values of every card field."""
+    """Estimate the distinct values of every card field.
+
+    A shard key needs many values, and a folder level few.
+    """
     return table_profiles.cardinalities(tables.read(spark, data_dir, "card_transactions"))
 
 

@@ -18,14 +18,21 @@ from lakepost.session import spread
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the JSON messages into typed card records."""
+    """Decode the JSON messages into typed card records.
+
+    This is the step that all imports share, without key filter or output. Returns one row for each
+    valid delivery, with all fields joined in ``record_text``.
+    """
     records = valid_records(spread(tables.read(spark, data_dir, "queue_messages")), CARD_NULLABLE)
     text = record_text(CARD_NULLABLE).alias("record_text")
     return records.select("delivery_id", "hpan", "utrnno", "utrnno_mq", "reqamt", text)
 
 
 def decode_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set aside each message that an import would reject, with the reason and fields at fault."""
+    """Set aside each message that an import would reject, with the reason and fields at fault.
+
+    Producers can be told exactly what to mend. The payloads go to a table, and never to a log.
+    """
     messages = tables.read(spark, data_dir, "queue_messages")
     store = tables.new_store(spark, "rejects")
     rejects = importing.quarantine_rejects(messages, CARD_IMPORT, store)
@@ -33,7 +40,11 @@ def decode_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the rejected messages, then recover those where only a value's form was wrong."""
+    """Quarantine the rejected messages, then recover those where only a value's form was wrong.
+
+    A quoted number or a value tagged with its type leaves no doubt about what was meant. Returns
+    the recovered records, each with the number of its repaired fields.
+    """
     store = tables.new_store(spark, "replay-quarantine")
     importing.quarantine_rejects(tables.read(spark, data_dir, "queue_messages"), CARD_IMPORT, store)
     fields = "hpan utrnno plastic_id trans_type switch_time reqamt respcode inst_id".split()
@@ -42,38 +53,58 @@ def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each message which fields it lacks for the all-required card schema."""
+    """Tell for each message which fields it lacks for the all-required card schema.
+
+    It shows what a producer must add before its queue can move to that schema.
+    """
     messages = spread(tables.read(spark, data_dir, "queue_messages"))
     return payload_profiles.missing_fields(messages, CARD_REQUIRED)
 
 
 def key_filter_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per queue what the empty-key filter would do with each field as the key."""
+    """Show per queue what the empty-key filter would do with each field as the key.
+
+    A field that is often empty or null would drop or reject many records, so check it here first.
+    """
     messages = spread(tables.read(spark, data_dir, "queue_messages"))
     return payload_profiles.key_filter_effects(messages, CARD_NULLABLE)
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the fields that producers send but the card schema discards."""
+    """Find the fields that producers send but the card schema discards.
+
+    Decoding ignores them silently. Per queue, name and kind of value, this tells how often and
+    since when data has been lost that way.
+    """
     messages = spread(tables.read(spark, data_dir, "queue_messages"))
     return payload_profiles.unknown_fields(messages, CARD_NULLABLE)
 
 
 def propose_queue_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive for each queue the narrowest schema under which its messages lose nothing."""
+    """Derive for each queue the narrowest schema under which its messages lose nothing.
+
+    The Avro document can be given to an import as it is. It decodes faster than the wide schema,
+    and rejects a message as soon as a field that was always there goes missing.
+    """
     messages = spread(tables.read(spark, data_dir, "queue_messages"))
     return payload_profiles.narrowest_schemas(messages, CARD_NULLABLE)
 
 
 def charset_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn message bytes into text by each one's character set, and report those that fail."""
+    """Turn message bytes into text by each one's character set, and report those that fail.
+
+    A faulty byte is never replaced, since that would store a changed name or address unnoticed.
+    """
     decoded = xml_decoding.with_body_text(tables.read(spark, data_dir, "xml_messages"))
     n_chars = F.length("body_text").cast("long").alias("n_chars")
     return decoded.select("message_no", "status", "body_text", n_chars)
 
 
 def xml_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert XML messages in mixed character sets to JSON messages of one form."""
+    """Convert XML messages in mixed character sets to JSON messages of one form.
+
+    Consumers of JSON can then take both kinds of producer. An unreadable message gives null.
+    """
     messages = spread(tables.read(spark, data_dir, "xml_messages"))
     converted = xml_decoding.to_json(messages, CARD_NULLABLE, "transaction")
     return converted.select("message_no", "payload")
@@ -82,7 +113,11 @@ def xml_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def stylesheet_transform(
     spark: SparkSession, data_dir: str, stylesheet: str | None = None
 ) -> DataFrame:
-    """Convert each XML message with XSLT; by default, to a notice that masks the card number."""
+    """Convert each XML message with XSLT; by default, to a notice that masks the card number.
+
+    It serves producers whose XML needs more than flat fields. ``status`` tells why a message has no
+    result.
+    """
     stylesheet = stylesheet or resources.files(__package__).joinpath("card_summary.xsl").read_text()
     messages = spread(tables.read(spark, data_dir, "xml_messages"))
     return stylesheets.transform(messages, stylesheet).select("message_no", "status", "payload")

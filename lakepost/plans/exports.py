@@ -33,7 +33,11 @@ _MESSAGE = ("shard", "batch", "n_records", "payload")
 
 
 def export_data(spark: SparkSession, data_dir: str, spec: ExportSpec = SCORE_EXPORT) -> DataFrame:
-    """Send the score texts as XML batches, placed by id so that a rerun sends the same ones."""
+    """Send the score texts as XML batches, placed by id so that a rerun sends the same ones.
+
+    A queue takes few large messages far faster than many small ones. Returns the outbox: one row
+    for each message, with its shard, its number in the shard and its record count.
+    """
     scores = tables.read(spark, data_dir, "score_summaries")
     return exporting.export_data(scores, spec, tables.new_store(spark, "export")).select(*_MESSAGE)
 
@@ -41,7 +45,11 @@ def export_data(spark: SparkSession, data_dir: str, spec: ExportSpec = SCORE_EXP
 def export_data_avro(
     spark: SparkSession, data_dir: str, pattern: str = "scores/dt=*/part-*.avro"
 ) -> DataFrame:
-    """Send the scores in the Avro files that match a pattern, and list the broken files."""
+    """Send the scores in the Avro files that match a pattern, and list the broken files.
+
+    A half-copied file gives no records at all, so that it can be sent whole once it is repaired.
+    Records keep the order of their files and of their places in them.
+    """
     files = tables.read(spark, data_dir, "score_files")
     found = read_containers(files.where(matches_glob(F.col("file_path"), pattern)), SCORE)
     store = tables.new_store(spark, "export-avro")
@@ -52,35 +60,53 @@ def export_data_avro(
 
 
 def export_random_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send the scores in shards chosen by chance, and tell where each one went."""
+    """Send the scores in shards chosen by chance, and tell where each one went.
+
+    This is the export for data without a usable key: the shards are even whatever the texts are.
+    Returns one row for each record, with its element and its place in a message.
+    """
     scores = tables.read_with_draw(spark, data_dir, "score_summaries")
     spec, store = replace(SCORE_EXPORT, order_by=[DRAW]), tables.new_store(spark, "export-random")
     return exporting.export_traced(scores, spec, ["summary_id"], store)
 
 
 def export_records_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send the message that tells how many rows the lake table holds."""
+    """Send the message that tells how many rows the lake table holds.
+
+    The receiver compares it with the records that have reached it. No column is read.
+    """
     cards = tables.read(spark, data_dir, "card_transactions")
     sent = exporting.export_count(cards, "OUT.CARDS", tables.new_store(spark, "export-count"))
     return sent.select("n_records", "payload")
 
 
 def export_final(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send the end-of-run marker for each export job that sends neither data nor a count."""
+    """Send the end-of-run marker for each export job that sends neither data nor a count.
+
+    The marker tells a receiver that it may start on what it has got. Returns each job's message.
+    """
     options = tables.read(spark, data_dir, "job_options")
     sent = configured.send_final_markers(options, tables.new_store(spark, "export-final"))
     return sent.select("job_id", "queue_name", "payload")
 
 
 def export_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send a whole run: the score batches, then their count, then the final marker."""
+    """Send a whole run: the score batches, then their count, then the final marker.
+
+    Each of the three is a step of its own, told by ``phase``, so a receiver never sees a count or a
+    marker ahead of the data, even after a restart.
+    """
     scores = tables.read(spark, data_dir, "score_summaries")
     sent = exporting.export_run(scores, SCORE_EXPORT, tables.new_store(spark, "export-run"))
     return sent.select("phase", *_MESSAGE)
 
 
 def export_first_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send each score batch only up to its first line break."""
+    """Send each score batch only up to its first line break.
+
+    Receivers that read one line get exactly this. ``n_whole`` and ``was_cut`` show what it costs;
+    :func:`export_single_line` serves the same receivers without the loss.
+    """
     scores = tables.read(spark, data_dir, "score_summaries")
     spec = replace(SCORE_EXPORT, line_breaks="cut")
     sent = exporting.export_data(scores, spec, tables.new_store(spark, "export"))
@@ -93,7 +119,10 @@ def export_single_line(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_card_field(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send every transaction's requested amount, tagged with the field's own name."""
+    """Send every transaction's requested amount, tagged with the field's own name.
+
+    It shows an export of a nullable number from a wide table, of which two columns are read.
+    """
     cards = tables.read_with_draw(spark, data_dir, "card_transactions")
     spec = ExportSpec(
         source_field="reqamt",
@@ -107,7 +136,10 @@ def export_card_field(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_binary_field(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send the XML messages' bodies, each byte as the character of its code."""
+    """Send the XML messages' bodies, each byte as the character of its code.
+
+    The receiver can so restore the bytes without knowing their character set, commas apart.
+    """
     bodies = tables.read(spark, data_dir, "xml_messages")
     spec = ExportSpec(
         source_field="body",
@@ -121,7 +153,10 @@ def export_binary_field(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_keyed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send each terminal's transaction numbers in time order, in messages of its own."""
+    """Send each terminal's transaction numbers in time order, in messages of its own.
+
+    A receiver can then work terminal by terminal. The busiest one is still shared among tasks.
+    """
     cards = tables.read_with_draw(spark, data_dir, "card_transactions")
     keyed = cards.withColumn("batch_key", F.coalesce("atmid", F.lit("")))
     spec = ExportSpec(
@@ -138,7 +173,11 @@ def export_keyed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_size_capped(spark: SparkSession, data_dir: str, max_bytes: int = 4096) -> DataFrame:
-    """Send score batches that fit a queue's largest message, and set oversize records aside."""
+    """Send score batches that fit a queue's largest message, and set oversize records aside.
+
+    A broker refuses a message above its limit, which would stop the run. Returns all batches with
+    their size; those marked ``oversize`` are not in the outbox.
+    """
     scores = tables.read(spark, data_dir, "score_summaries")
     store = tables.new_store(spark, "export")
     batches = exporting.export_size_capped(scores, SCORE_EXPORT, max_bytes, store)
@@ -146,7 +185,11 @@ def export_size_capped(spark: SparkSession, data_dir: str, max_bytes: int = 4096
 
 
 def export_daily_increments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send all days but the latest, then in a second run whatever has not been sent."""
+    """Send all days but the latest, then in a second run whatever has not been sent.
+
+    A table that grows need not be sent again in full, as the store remembers the finished days.
+    Scores without a time go out as the day ``undated``. Returns the outbox after both runs.
+    """
     day = F.coalesce(F.col("scored_ts").cast("date").cast("string"), F.lit("undated"))
     scores = tables.read(spark, data_dir, "score_summaries").withColumn("run_day", day)
     latest = scores.agg(F.max("run_day")).first()[0]
@@ -156,7 +199,10 @@ def export_daily_increments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_export_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every configured export job, and tell what each sent or that it was refused."""
+    """Run every configured export job, and tell what each sent or that it was refused.
+
+    A mistake in one row of the schedule must not hold up the others, so it is only reported.
+    """
     names = ("score_summaries", "card_transactions", "card_archive")
     sources = configured.ExportSources(
         tables={name: tables.dataset(data_dir, name) for name in names},
@@ -168,7 +214,10 @@ def run_export_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_lake_to_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send every stored card record as a canonical JSON message."""
+    """Send every stored card record as a canonical JSON message.
+
+    This refills a queue or feeds another lake: importing a message gives its row back.
+    """
     cards = tables.read_with_draw(spark, data_dir, "card_transactions")
     key = ["utrnno", "utrnno_mq", DRAW]
     messages = cards.select(*key, record_json(CARD_NULLABLE).alias("payload"))
@@ -178,12 +227,18 @@ def replay_lake_to_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_to_xml(spark: SparkSession, data_dir: str, root_tag: str = "transaction") -> DataFrame:
-    """Render each card record as an XML document with one element per field."""
+    """Render each card record as an XML document with one element per field.
+
+    It is for receivers that want whole records. Commas and line breaks stay as they are.
+    """
     cards = spread(tables.read(spark, data_dir, "card_transactions"))
     return cards.select("utrnno", "utrnno_mq", xml.record(cards.schema, root_tag).alias("xml_text"))
 
 
 def nested_to_xml(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Render each scoring record, with its nested records and lists, as an XML document."""
+    """Render each scoring record, with its nested records and lists, as an XML document.
+
+    A record becomes nested tags, and a list repeats its tag for each item.
+    """
     details = tables.read(spark, data_dir, "score_details")
     return details.select("detail_id", xml.record(details.schema, "detail").alias("xml_text"))

@@ -22,7 +22,11 @@ CARD_IMPORT = ImportSpec(CARD_NULLABLE, key_field="HPAN")
 
 
 def import_parquet_panes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Import each queue in Parquet panes that close ten minutes after their first record."""
+    """Import each queue in Parquet panes that close ten minutes after their first record.
+
+    Panes bound both how long a record waits and how many files are written. Returns one row for
+    each stored record, read back from its pane's file.
+    """
     job = PaneImport(tables.new_store(spark, "import-panes"), CARD_IMPORT)
     job.drain(tables.ordered_stream(spark, data_dir, "queue_messages"))
     job.flush()
@@ -48,7 +52,10 @@ def import_clock_panes(
 
 
 def import_avro_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Import into Avro files by 30-second window of message time, and sum up each window."""
+    """Import into Avro files by 30-second window of message time, and sum up each window.
+
+    A late record is added to its own window, beside the files that are already there.
+    """
     spec = ImportSpec(CARD_NULLABLE, key_field="HPAN", file_format="avro")
     job = WindowImport(tables.new_store(spark, "import-avro-windows"), spec, timedelta(seconds=30))
     job.drain(tables.stream(spark, data_dir, "queue_messages"))
@@ -66,7 +73,11 @@ def import_avro_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_parquet_windows(
     spark: SparkSession, data_dir: str, width: timedelta = timedelta(minutes=15)
 ) -> DataFrame:
-    """Import into Parquet folders by queue and window of message time."""
+    """Import into Parquet folders by queue and window of message time.
+
+    Readers of one queue or one stretch of time then skip the other folders. Returns one row for
+    each stored record.
+    """
     store = tables.new_store(spark, "import-windows")
     WindowImport(store, CARD_IMPORT, width, per_queue=True).drain(
         tables.stream(spark, data_dir, "queue_messages")
@@ -79,14 +90,21 @@ def import_parquet_windows(
 def import_raw_strings(
     spark: SparkSession, data_dir: str, target_field: str = "transaction_scores"
 ) -> DataFrame:
-    """Land every payload undecoded, as the one field of a score record."""
+    """Land every payload undecoded, as the one field of a score record.
+
+    Nothing is lost to a wrong schema this way, and the messages can be decoded later.
+    """
     job = RawImport(tables.new_store(spark, "import-raw"), SCORE, target_field)
     job.drain(tables.stream(spark, data_dir, "queue_messages"))
     return job.store.read(RECORDS)
 
 
 def import_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop an import halfway, restart it from its folder, and return its hourly ledger."""
+    """Stop an import halfway, restart it from its folder, and return its hourly ledger.
+
+    Per queue and hour, the ledger splits the deliveries into stored, dropped and quarantined, which
+    proves that the stop has lost and repeated nothing.
+    """
     feed = read_stream_in_steps(spark, tables.dataset(data_dir, "queue_messages"), steps=2)
     folder = new_folder(spark, "import-restart")
     LedgerImport(Store(spark, folder), CARD_IMPORT).step(feed)
@@ -111,14 +129,21 @@ def import_timed_run(
 
 
 def import_required_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Import only the messages that carry all 56 required fields and a key."""
+    """Import only the messages that carry all 56 required fields and a key.
+
+    Readers of the result never meet a null. The quarantine names the fields that a message lacks.
+    """
     messages = tables.read(spark, data_dir, "queue_messages")
     spec = ImportSpec(CARD_REQUIRED, key_field="HPAN")
     return importing.import_all(messages, spec, tables.new_store(spark, "import-required"))
 
 
 def import_avro_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Import every decodable message, with no key filter, into one Avro dataset."""
+    """Import every decodable message, with no key filter, into one Avro dataset.
+
+    The files carry their schema, so other tools can read them as they are. Returns the records as
+    read back, with all fields joined in ``record_text``.
+    """
     messages = tables.read(spark, data_dir, "queue_messages")
     spec = ImportSpec(CARD_NULLABLE, key_field=None, file_format="avro")
     stored = importing.import_all(messages, spec, tables.new_store(spark, "import-avro"))
@@ -130,7 +155,10 @@ def import_avro_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_bounded_runs(
     spark: SparkSession, data_dir: str, limit: int = importing.DEFAULT_LIMIT
 ) -> DataFrame:
-    """Run the import twice with a limit on messages, and tell what became of each one taken."""
+    """Run the import twice with a limit on messages, and tell what became of each one taken.
+
+    The limit keeps a scheduled run short. The second run knows of the first only by the store.
+    """
     messages = tables.read(spark, data_dir, "queue_messages")
     folder = new_folder(spark, "import-runs")
     for _ in range(2):
@@ -140,21 +168,33 @@ def import_bounded_runs(
 
 
 def import_drain_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catch up on all queues at once, in the runs that repeated imports would have made."""
+    """Catch up on all queues at once, in the runs that repeated imports would have made.
+
+    After an outage this takes one pass instead of thousands of runs, and leaves the same run
+    numbers. Returns each run's counts and its first and last delivery.
+    """
     messages = tables.read(spark, data_dir, "queue_messages")
     store = tables.new_store(spark, "import-backlog")
     return importing.import_backlog(messages, CARD_IMPORT, store)
 
 
 def import_fail_fast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Import strictly: a queue with any undecodable message or null key stores nothing."""
+    """Import strictly: a queue with any undecodable message or null key stores nothing.
+
+    Use it where part of a queue is worse than none. Returns each queue's status, and the first
+    delivery at fault.
+    """
     messages = tables.read(spark, data_dir, "queue_messages")
     store = tables.new_store(spark, "import-strict")
     return importing.import_clean_queues(messages, CARD_IMPORT, store)
 
 
 def import_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Import into one folder per institution and business date, and sum up each folder."""
+    """Import into one folder per institution and business date, and sum up each folder.
+
+    Each institution can then be given its own folder. Records without an institution go to
+    ``none``, and those without a date to 0.
+    """
     messages = tables.read(spark, data_dir, "queue_messages")
     store = tables.new_store(spark, "import-partitioned")
     institution = F.when(F.col("inst_id") != "", F.col("inst_id")).otherwise("none")
@@ -172,7 +212,10 @@ def import_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def import_xml_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Import the card events that arrive as XML bytes."""
+    """Import the card events that arrive as XML bytes.
+
+    They end up as the same typed records as JSON messages do. Rejects keep their bytes.
+    """
     messages = tables.read(spark, data_dir, "xml_messages")
     store = tables.new_store(spark, "import-xml")
     fields = "hpan utrnno switch_date inst_id reqamt address_name address_street".split()
@@ -181,7 +224,10 @@ def import_xml_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_import_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every configured import job, and tell what each stored or that it was refused."""
+    """Run every configured import job, and tell what each stored or that it was refused.
+
+    Each job has its own queue, schema, key field, limit, format and folder.
+    """
     return configured.run_imports(
         options=tables.read(spark, data_dir, "job_options"),
         messages=tables.read(spark, data_dir, "queue_messages"),

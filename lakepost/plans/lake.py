@@ -19,7 +19,10 @@ from lakepost.sources.avro_containers import inspect_containers
 
 
 def scan_declared_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the wide lake table under the all-required schema, and set aside rows that break it."""
+    """Read the wide lake table under the all-required schema, and set aside rows that break it.
+
+    Readers written for the older schema can use the result. Files that do not fit are refused.
+    """
     path = tables.dataset(data_dir, "card_transactions").path
     return scanning.scan_complete(path, CARD_REQUIRED, tables.new_store(spark, "scan"))
 
@@ -27,13 +30,20 @@ def scan_declared_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_file_pattern(
     spark: SparkSession, data_dir: str, pattern: str = "scores/dt=2024-03-{1?,2[0-7]}/*"
 ) -> DataFrame:
-    """Count the Avro records of each file that matches, to find empty or half-copied ones."""
+    """Count the Avro records of each file that matches, to find empty or half-copied ones.
+
+    Run it before an export, which would leave the unreadable files out.
+    """
     files = tables.read(spark, data_dir, "score_files")
     return inspect_containers(files.where(matches_glob(F.col("file_path"), pattern)))
 
 
 def scan_mixed_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the archive and the lake table as one table under the wide schema."""
+    """Write the archive and the lake table as one table under the wide schema.
+
+    Readers then need to know one schema only. Fields that the archive lacks are null, and
+    ``origin`` tells where each row came from.
+    """
     paths = {n: tables.dataset(data_dir, n).path for n in ("card_archive", "card_transactions")}
     unified = scanning.unify_versions(paths, CARD_NULLABLE, tables.new_store(spark, "unify"))
     return _described(unified, F.col("origin"))
@@ -46,14 +56,21 @@ def write_labelled_shards(
     prefix: str = "cards",
     suffix: str = ".parquet",
 ) -> DataFrame:
-    """Write the archive as labelled shards, and return the list that proves them complete."""
+    """Write the archive as labelled shards, and return the list that proves them complete.
+
+    A receiver checks its copy against each label's count and range, empty shards included.
+    """
     archive = tables.read(spark, data_dir, "card_archive")
     store = tables.new_store(spark, "shards")
     return write_shards(archive, "utrnno", shards, prefix, suffix, store)
 
 
 def merge_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the queued records into a copy of the lake table, and return the merged table."""
+    """Upsert the queued records into a copy of the lake table, and return the merged table.
+
+    A later version replaces all stored rows of its transaction. ``outcome`` tells whether a row was
+    inserted, updated or left unchanged.
+    """
     lake = _copy_of_lake(spark, data_dir)
     lake.merge(tables.read(spark, data_dir, "queue_messages"))
     merged = lake.read().replace("loaded", "unchanged", subset="last_change")
@@ -61,26 +78,39 @@ def merge_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_new_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append to a copy of the lake table the record versions that it lacks, and return those."""
+    """Append to a copy of the lake table the record versions that it lacks, and return those.
+
+    The table keeps every version, yet replays and redeliveries add nothing to it.
+    """
     new = _copy_of_lake(spark, data_dir).append_new(tables.read(spark, data_dir, "queue_messages"))
     return new.select("utrnno", "utrnno_mq", "delivery_id", "hpan", "reqamt", "reversal")
 
 
 def compact_lake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the lake table into few files per business date, without exact repeats."""
+    """Rewrite the lake table into few files per business date, without exact repeats.
+
+    Frequent imports leave many small files, which are slow to read. Returns each date's rows before
+    and after, and its files.
+    """
     lake = Lake(tables.new_store(spark, "lake"), CARD_IMPORT)
     return lake.compact(tables.read(spark, data_dir, "card_transactions"))
 
 
 def reconcile_queue_lake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check whether the lake holds each queued record alike, otherwise, or not at all."""
+    """Check whether the lake holds each queued record alike, otherwise, or not at all.
+
+    It tells a harmless repeat from a conflict, in which one version has two different contents.
+    """
     queued = CARD_IMPORT.screen(spread(tables.read(spark, data_dir, "queue_messages")))
     stored = tables.read(spark, data_dir, "card_transactions")
     return completeness.compare_with_lake(queued.kept("delivery_id"), stored, CARD_NULLABLE)
 
 
 def sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the messages that never reached the lake, from holes in each terminal's counter."""
+    """Find the messages that never reached the lake, from holes in each terminal's counter.
+
+    Returns each hole's first and last number, which the terminal can be asked to send again.
+    """
     cards = tables.read_with_draw(spark, data_dir, "card_transactions")
     return completeness.counter_gaps(cards, "atmid", "seqno")
 

@@ -19,7 +19,11 @@ from lakepost.sources.datasets import DRAW
 
 
 def message_shape_clusters(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
-    """Group the messages by the fields they fill, and store each group's mean shape."""
+    """Group the messages by the fields they fill, and store each group's mean shape.
+
+    The groups are the kinds of message that share the wide schema, and so the candidates for tables
+    of their own. A large ``distance`` marks an unusual message.
+    """
     messages = spread(tables.read(spark, data_dir, "queue_messages"))
     found = shapes.cluster_shapes(messages, CARD_NULLABLE, k)
     with tables.new_store(spark, "shape-clusters").transaction("clusters") as step:
@@ -30,14 +34,21 @@ def message_shape_clusters(spark: SparkSession, data_dir: str, k: int = 6) -> Da
 def import_volume_forecast(
     spark: SparkSession, data_dir: str, start: datetime = datetime(2024, 4, 1), weeks: int = 3
 ) -> DataFrame:
-    """Learn each institution's rhythm from some weeks, and forecast the hours of the next."""
+    """Learn each institution's rhythm from some weeks, and forecast the hours of the next.
+
+    Import limits and schedules can be sized by it. ``n_actual`` lets the forecast be checked.
+    """
     cards = tables.read(spark, data_dir, "card_transactions")
     time = clock.from_digits(F.col("switch_date"), F.col("switch_time"))
     return volume.forecast_week(cards, "inst_id", time, start, weeks)
 
 
 def score_and_export(spark: SparkSession, data_dir: str, score_from: int = 20240422) -> DataFrame:
-    """Learn the chance of a refusal from the days before a date; score and send the days since."""
+    """Learn the chance of a refusal from the days before a date; score and send the days since.
+
+    It links import to export: stored transactions become the score texts that go out. The model is
+    saved in the store. Returns each scored transaction with what really became of it.
+    """
     cards = refusals.with_outcome(tables.read_with_draw(spark, data_dir, "card_transactions"))
     store = tables.new_store(spark, "refusal-scores")
     model = refusals.train(cards.where(F.col("switch_date") < score_from))

@@ -31,7 +31,11 @@ QUARTER_HOUR = timedelta(minutes=15)
 
 
 def stream_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send a score batch whenever a shard has ten, and hold the rest for later input."""
+    """Send a score batch whenever a shard has ten, and hold the rest for later input.
+
+    Scores so leave soon after they are made, without waiting for a nightly run. Returns the
+    messages sent, each with the ids of its first and last record.
+    """
     store = tables.new_store(spark, "stream-batches")
     job = ContinuousExport(store, replace(SCORE_EXPORT, batch_size=10))
     job.drain(tables.ordered_stream(spark, data_dir, "score_summaries"))
@@ -40,7 +44,11 @@ def stream_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forward each inbound message's place name in XML batches, per queue and quarter-hour."""
+    """Forward each inbound message's place name in XML batches, per queue and quarter-hour.
+
+    Nothing goes through the lake. A short batch leaves when its quarter-hour is over, so a quiet
+    queue does not hold records back.
+    """
     places = ExportSpec(
         source_field="address_name",
         target_field="place",
@@ -57,21 +65,30 @@ def stream_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each queue's messages, redeliveries and bytes per 50-second window up to date."""
+    """Keep each queue's messages, redeliveries and bytes per 50-second window up to date.
+
+    Every delivery counts, even a damaged or late one, so the figures show the real load.
+    """
     job = QueueTraffic(tables.new_store(spark, "traffic"), timedelta(seconds=50))
     job.drain(tables.stream(spark, data_dir, "queue_messages"))
     return job.read()
 
 
 def stream_active_terminals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the terminals heard from in each quarter-hour, and in all so far."""
+    """Estimate the terminals heard from in each quarter-hour, and in all so far.
+
+    A fall in the first figure shows producers going silent while the traffic may look normal.
+    """
     job = ActiveTerminals(tables.new_store(spark, "terminals"), QUARTER_HOUR)
     job.drain(tables.stream(spark, data_dir, "queue_messages"))
     return job.read()
 
 
 def stream_upsert_card_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a table of each card's current status, though changes come late or twice."""
+    """Keep a table of each card's current status, though changes come late or twice.
+
+    The change that was sent last counts, not the one that arrived last.
+    """
     job = CardStatus(tables.new_store(spark, "card-status"))
     job.drain(tables.stream(spark, data_dir, "queue_messages"))
     cards = job.read()
@@ -81,14 +98,20 @@ def stream_upsert_card_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_allowed_lateness(
     spark: SparkSession, data_dir: str, allowed_lateness: timedelta = timedelta(days=1)
 ) -> DataFrame:
-    """File deliveries by quarter-hour, set aside those that are too late, and count each kind."""
+    """File deliveries by quarter-hour, set aside those that are too late, and count each kind.
+
+    Readers can rely on a window staying as it is once its allowed lateness has run out.
+    """
     job = LatenessGate(tables.new_store(spark, "lateness"), QUARTER_HOUR, allowed_lateness)
     job.drain(tables.ordered_stream(spark, data_dir, "queue_messages"))
     return job.counts()
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass on each message once, however often the broker delivers it."""
+    """Pass on each message once, however often the broker delivers it.
+
+    It goes by the message's id, because the broker's own flag is also set on some first deliveries.
+    """
     store = tables.new_store(spark, "redeliveries")
     RedeliveryFilter(store).drain(tables.ordered_stream(spark, data_dir, "queue_messages"))
     firsts = store.read("first_deliveries")
@@ -96,7 +119,10 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_score_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell which imported transactions were scored within ten minutes, and how soon."""
+    """Tell which imported transactions were scored within ten minutes, and how soon.
+
+    Returns one row for each kept delivery: its number of scores, the first one, and the wait.
+    """
     messages = tables.stream(spark, data_dir, "queue_messages")
     scores = tables.stream(spark, data_dir, "score_summaries")
     job = ScoreLatency(tables.new_store(spark, "score-latency"), CARD_IMPORT, timedelta(minutes=10))
@@ -105,7 +131,11 @@ def stream_score_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_run_completion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Announce the message with which each export run has fully arrived."""
+    """Announce the message with which each export run has fully arrived.
+
+    The marker alone does not prove that, as it can overtake the data. Returns one row for each run,
+    with nulls for a run that never adds up.
+    """
     job = RunCompletion(tables.new_store(spark, "run-completion"), SCORE_BATCHES)
     job.drain(tables.ordered_stream(spark, data_dir, "outbound_messages"))
     return job.store.read(RUNS).select("run_id", "completed_id", "completed_ts", "n_after")

@@ -7,7 +7,7 @@ by which a restarted job knows what to skip. Nothing is ever overwritten or dele
 
     records/window_start=.../commit=00000003-5f0c1a7e/part-...
     quarantine/commit=00000003-5f0c1a7e/part-...
-    _commits/00000003.json
+    commits/00000003.json
 
 A folder takes one writer at a time; a second one fails when it publishes its marker.
 """
@@ -79,7 +79,7 @@ class Store:
         self.layouts: dict[str, dict[str, Any]] = {}
         self._notes: dict[str, Any] = {}
         if self._next_marker().exists():
-            markers = spark.read.text(f"{self.folder}/_commits/*.json").collect()
+            markers = spark.read.text(f"{self.folder}/commits", pathGlobFilter="*.json").collect()
             found = (Commit(**json.loads(marker.value)) for marker in markers)
             for commit in sorted(found, key=lambda commit: commit.id):
                 self._adopt(commit)
@@ -145,7 +145,7 @@ class Store:
         self._notes.update(commit.note)
 
     def _next_marker(self) -> Location:
-        return Location(self.spark, f"{self.folder}/_commits/{len(self.commits):08d}.json")
+        return Location(self.spark, f"{self.folder}/commits/{len(self.commits):08d}.json")
 
     def _scan(self, table: str, commits: Sequence[Commit]) -> DataFrame:
         if not commits:
