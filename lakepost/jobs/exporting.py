@@ -25,6 +25,8 @@ BY_SHARD = ("shard",)
 MESSAGE_KEY = ("phase", "shard", "batch")
 LINE_BREAK_MODES = ("keep", "space", "cut")
 
+_ADDED_COLUMNS = {"shard", "batch", "ordinal", "element"}
+
 
 @dataclass(frozen=True)
 class ExportSpec:
@@ -58,6 +60,8 @@ class ExportSpec:
         require_one_of("line break mode", self.line_breaks, LINE_BREAK_MODES)
         if not self.root_tag:
             raise OptionError("an export needs a root tag")
+        if taken := _ADDED_COLUMNS & {self.source_field, *self.order_by}:
+            raise OptionError(f"an export adds the columns {sorted(taken)}; rename the dataset's")
 
     def check_columns(self, columns: Sequence[str]) -> None:
         """Refuse a source field that is not among the columns."""

@@ -30,12 +30,12 @@ def cut_batches(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size
     """
     require_positive(batch_size=size)
     n_rows = rows.count()
-    if is_small(rows.sparkSession, n_rows / PROBING_FROM):
+    is_large = not is_small(rows.sparkSession, n_rows / PROBING_FROM)
+    if is_large and (aligned := _align(Slices.even(rows, keys, order, n_rows, size), rows, size)):
+        placed = _count_on(aligned, rows)
+    else:
         slices = Slices.even(rows, keys, order, n_rows)
         placed = run_through(slices, rows, _place=count_before()).drop(SLICE)
-    else:
-        probes = Slices.even(rows, keys, order, n_rows, probe_rows=size)
-        placed = _count_on(Slices.at(_batch_starts(probes, rows, size), keys, order), rows)
     return placed.withColumns(
         {"batch": F.expr(f"_place div {size}"), "ordinal": F.expr(f"int(_place % {size}) + 1")}
     ).drop("_place")
@@ -52,24 +52,26 @@ def gather_batches(placed: DataFrame, keys: Sequence[str], *riders: str) -> Data
     return placed.groupBy(*same_batch(placed, keys)).agg(items).drop(SLICE)
 
 
-def _batch_starts(probes: Slices, rows: DataFrame, size: int) -> DataFrame:
-    """The first row in each thin slice that begins a batch, with its ``place`` in its key.
+def _align(probes: Slices, rows: DataFrame, size: int) -> Slices | None:
+    """Slices that begin where batches do: at the first such row of each thin slice of ``probes``.
 
-    The rows of the other slices are only counted, and not shuffled.
+    The rows of the other slices are only counted, and not shuffled. If ties leave some thin slice
+    without such a row, the slices would be uneven, and there are none.
     """
     point = [*probes.keys, *probes.order]
-    placed = run_through(probes, rows.select(*point), place=count_before())
+    placed = run_through(probes, rows.select(*point), _place=count_before())
     # Tied rows stay together, so only the first of them can begin a slice.
     ties = placed.where(F.col(SLICE) % 2 == 1).groupBy(SLICE, *point)
-    starts = ties.agg(F.min("place").alias("place")).where(F.col("place") % size == 0)
-    firsts = starts.groupBy(SLICE).agg(F.min(F.struct(*point, "place")).alias("first"))
-    return firsts.select("first.*")
+    starts = ties.agg(F.min("_place").alias("_place")).where(F.col("_place") % size == 0)
+    firsts = starts.groupBy(SLICE).agg(F.min(F.struct(*point, "_place")).alias("first"))
+    aligned = Slices.at(firsts.select("first.*"), probes.keys, probes.order)
+    return aligned if len(aligned.cuts) == probes.count // 2 else None
 
 
 def _count_on(slices: Slices, rows: DataFrame) -> DataFrame:
-    """Add each row's ``_place`` in its key, given cuts that know their own ``place``."""
+    """Add each row's ``_place`` in its key, given cuts that know their own."""
     cut = slices.own_cut()
-    cut_key = F.struct(*(cut["point"][name].alias(name) for name in slices.keys))
-    before = F.when(cut_key == F.struct(*slices.keys), cut["place"])
+    cut_key = F.struct(*(cut["_point"][name].alias(name) for name in slices.keys))
+    before = F.when(cut_key == F.struct(*slices.keys), cut["_place"])
     within = F.row_number().over(Window.partitionBy(*slices.part).orderBy(*slices.order)) - 1
     return slices.distribute(rows).withColumn("_place", F.coalesce(before, F.lit(0)) + within)

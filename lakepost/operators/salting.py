@@ -30,7 +30,7 @@ class HotKeys:
         self._salts = min(MAX_SALTS, 8 * shuffle_partitions(spark))
         hashes = []
         if not is_small(spark, self.n_rows):
-            sample = rows.sample(min(1.0, SAMPLES_PER_SALT * self._salts / self.n_rows), seed=0)
+            sample = rows.sample(min(1.0, SAMPLES_PER_SALT * self._salts / self.n_rows), seed=1)
             counts = sample.groupBy(F.xxhash64(key)).count()
             # No more keys can be this frequent in the sample than there are salts, or about so.
             hashes = [row[0] for row in counts.where(F.col("count") > SAMPLES_PER_SALT).collect()]

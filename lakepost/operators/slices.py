@@ -40,8 +40,8 @@ _EXACT_TIMES = {
 class Slices:
     """The slices of rows that are sorted by ``keys`` and then ``order``, with nulls first.
 
-    ``cuts`` has, in order, the ``point`` at which each slice but the first begins. They are kept as
-    JSON texts of ``cut_type``, from which one call to the JVM makes a constant of any length.
+    ``cuts`` has, in order, the ``_point`` at which each slice but the first begins. They are kept
+    as JSON texts of ``cut_type``, from which one call to the JVM makes a constant of any length.
 
     Rows that tie in all sort columns share a slice, so end the order with a unique column.
     """
@@ -73,7 +73,7 @@ class Slices:
             return cls(keys, order)
 
         fraction = min(1.0, max(MIN_SAMPLES, SAMPLES_PER_SLICE * count) / n_rows)
-        sample = rows.select(*keys, *order).sample(fraction, seed=0)
+        sample = rows.select(*keys, *order).sample(fraction, seed=1)
         ranked = sample.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("ranked"))
         places = f"transform(sequence(1L, {count - 1}), n -> n * size(ranked) div {count})"
         if probe_rows:
@@ -86,13 +86,13 @@ class Slices:
     def at(cls, points: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
         """Slices that begin at the given rows, whose other columns become part of the ``cuts``."""
         sort_columns = [*keys, *order]
-        cuts = points.select(F.struct(*sort_columns).alias("point"), "*").drop(*sort_columns)
+        cuts = points.select(F.struct(*sort_columns).alias("_point"), "*").drop(*sort_columns)
         # Sort and hash the values as they will come back from JSON.
         restored = F.from_json(F.to_json(F.struct("*"), _EXACT_TIMES), cuts.schema, _EXACT_TIMES)
         in_order = cuts.agg(F.sort_array(F.collect_list(restored)).alias("cuts"))
         texts, hashes = in_order.select(
             F.transform("cuts", lambda cut: F.to_json(cut, _EXACT_TIMES)),
-            F.transform("cuts.point", lambda point: F.xxhash64(*(point[k] for k in keys or order))),
+            F.transform("cuts._point", lambda row: F.xxhash64(*(row[k] for k in keys or order))),
         ).first()
         return cls(keys, order, texts, cuts.schema, sorted(set(hashes)))
 
@@ -111,7 +111,10 @@ class Slices:
             return rows.withColumn(SLICE, F.lit(0))
         # Each level of the search tree is a projection, so that it runs as generated code.
         strides = [1 << bit for bit in reversed(range(len(self.cuts).bit_length()))]
-        levels = {f"_level{n}": self._constant(self.cuts[n - 1 :: 2 * n])["point"] for n in strides}
+        levels = {
+            f"_level{stride}": self._constant(self.cuts[stride - 1 :: 2 * stride])["_point"]
+            for stride in strides
+        }
         search = {"_row": F.struct(*self.keys, *self.order), "_node": F.lit(0), **levels}
         rows = rows.withColumns(search)
         for level in levels:

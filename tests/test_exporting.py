@@ -39,6 +39,7 @@ def scores(spark, *texts: str):
         {"null_mode": "none"},
         {"line_breaks": "drop"},
         {"source_field": "scores"},
+        {"order_by": ["batch"]},
     ],
     ids=str,
 )

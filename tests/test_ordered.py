@@ -81,7 +81,9 @@ def test_only_the_last_batch_of_a_key_is_short(spark, configure, small_rows, siz
 
 
 @pytest.mark.parametrize("rows_per_tie", [1, 3])
-def test_a_hot_key_is_gathered_by_many_tasks_but_each_batch_by_one(spark, rows_per_tie):
+def test_a_hot_key_is_gathered_by_many_tasks_but_each_batch_by_one(spark, configure, rows_per_tie):
+    # Spark would merge partitions this small, which hides how the rows were shared.
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = spark.range(80_001).selectExpr("0 key", f"id div {rows_per_tie} time", "'' element")
     batches = gather_batches(cut_batches(rows, ["key"], ["time"], 50), ["key"])
     found = rows_of(batches.select("batch", F.size("items"), F.spark_partition_id()))
