@@ -1,5 +1,7 @@
 """Every ready-made job whose result SQL can state, against DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lakepost.plans import (
@@ -16,6 +18,7 @@ from lakepost.plans import (
     streams,
     streams_sql,
 )
+from lakepost.session import SMALL_INPUT_SETTING
 from tests.comparison import assert_same, connect
 from tests.odd_tables import write_odd_tables
 
@@ -79,20 +82,29 @@ EXPECTED = {
     audits.message_chains: audits_sql.MESSAGE_ROOTS,
 }
 
-each_job = pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
 
+@pytest.fixture(scope="module", params=["sample_tables", "odd_rows"])
+def comparisons(request, spark, data_dir, tmp_path_factory):
+    """Starts the comparisons of all selected jobs, a few at a time, as one leaves most cores idle.
 
-@pytest.fixture(scope="module")
-def odd_dir(spark, tmp_path_factory):
-    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+    The odd rows go through the plans that are meant for large input.
+    """
+    session, folder = spark.newSession(), data_dir
+    if request.param == "odd_rows":
+        folder = write_odd_tables(tmp_path_factory.mktemp("odd"))
+        session.conf.set(SMALL_INPUT_SETTING, "0")
 
+    def compare(job) -> None:
+        assert_same(job(session, folder).toArrow(), connect(folder), EXPECTED[job])
 
-@each_job
-def test_sample_tables(spark, data_dir, job):
-    assert_same(job(spark, data_dir).toArrow(), connect(data_dir), EXPECTED[job])
+    selected = (test for test in request.session.items if test.module is request.module)
+    cases = (test.callspec.params for test in selected)
+    jobs = [case["job"] for case in cases if case["comparisons"] == request.param]
+    pool = ThreadPoolExecutor(4)
+    yield {job: pool.submit(compare, job) for job in jobs}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_job
-@pytest.mark.usefixtures("sliced")
-def test_odd_rows_with_the_plans_for_large_input(spark, odd_dir, job):
-    assert_same(job(spark, odd_dir).toArrow(), connect(odd_dir), EXPECTED[job])
+@pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
+def test_the_result_is_that_of_the_sql(comparisons, job):
+    comparisons[job].result()
