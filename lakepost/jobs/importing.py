@@ -13,7 +13,7 @@ from lakepost.operators import xml_decoding
 from lakepost.operators.decoding import WRONG_TYPE
 from lakepost.operators.ordered import count_before, with_running
 from lakepost.operators.repair import decode_with_repairs
-from lakepost.session import cached, spread
+from lakepost.session import cached, is_small, spread
 from lakepost.sinks.store import Store
 from lakepost.sources import queues
 
@@ -39,7 +39,9 @@ def import_next(
     """
     run_no, noted = store.noted("run_no", 0) + 1, store.noted("position")
     taken, position = queues.take(messages, limit, after=noted and queues.Position(*noted))
-    taken = (spread(taken) if limit > DEFAULT_LIMIT else taken).withColumn("run_no", F.lit(run_no))
+    # A small run becomes one file, however many files its deliveries lay in.
+    taken = taken.repartition(1) if is_small(store.spark, limit) else spread(taken)
+    taken = taken.withColumn("run_no", F.lit(run_no))
     with store.transaction(f"run-{run_no}") as step, spec.intake(taken) as intake:
         step.write(
             records=spec.output(intake.kept("delivery_id", "run_no")),

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lakepost.operators.slices import SLICE, Slices
+from lakepost.session import is_small
 
 
 @dataclass(frozen=True)
@@ -78,14 +79,19 @@ def run_through(slices: Slices, rows: DataFrame, **totals: Running) -> DataFrame
 def nth_point(rows: DataFrame, order: Sequence[str], n: int) -> Row | None:
     """The ``order`` values of the n-th row, counted from 1, or of the last if there are fewer.
 
-    Only the slice that holds the row is sorted, however large ``n`` is.
+    For a small ``n``, each task offers its first rows. Otherwise only the slice that holds the row
+    is sorted, however large ``n`` is.
     """
+    if n < 1:
+        return None
     points = rows.select(*order)
+    if is_small(rows.sparkSession, n * points.rdd.getNumPartitions()):
+        return points.orderBy(*order).limit(n).agg(F.max(F.struct(*order))).first()[0]
     sliced = Slices.even(points, (), order).assign(points)
     sizes = sorted(sliced.groupBy(SLICE).count().collect())
     n = min(n, sum(size for _, size in sizes))
     for index, size in sizes:
-        if 1 <= n <= size:
+        if n <= size:
             return sliced.where(F.col(SLICE) == index).orderBy(*order).offset(n - 1).first()
         n -= size
     return None

@@ -115,7 +115,8 @@ class Slices:
             f"_level{stride}": self._constant(self.cuts[stride - 1 :: 2 * stride])["_point"]
             for stride in strides
         }
-        search = {"_row": F.struct(*self.keys, *self.order), "_node": F.lit(0), **levels}
+        row = F.struct(*self.keys, *self.order).cast(self.cut_type["_point"].dataType)
+        search = {"_row": row, "_node": F.lit(0), **levels}
         rows = rows.withColumns(search)
         for level in levels:
             step = f"2 * _node + if(get({level}, _node) <= _row, 1, 0)"

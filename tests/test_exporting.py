@@ -8,13 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakepost.errors import OptionError
+from lakepost.formats import data_source
 from lakepost.jobs import exporting
 from lakepost.operators import sent_runs
 from lakepost.plans import exports, tables
 from lakepost.plans.audits import SCORE_BATCHES
 from lakepost.plans.exports import SCORE_EXPORT
+from lakepost.schemas import SCORE
 from lakepost.sinks.outbox import OUTBOX
 from lakepost.sinks.store import Store
+from lakepost.sources.datasets import DRAW, Dataset
 from tests import brute_force
 from tests.builders import frame, rows_of, score_file, write_tables
 from tests.odd_tables import TEXTS
@@ -117,6 +120,19 @@ def test_random_shards_are_even_although_the_texts_are_equal(spark, tmp_path):
     assert sorted(row[2:] for row in placed) == gapless
 
 
+@pytest.mark.usefixtures("sliced")
+@pytest.mark.parametrize("file_format", ["parquet", "avro"])
+def test_work_done_again_draws_the_same_places(spark, tmp_path, file_format):
+    texts = spark.range(4000, numPartitions=3).selectExpr("string(id) AS transaction_scores")
+    texts.write.save(f"{tmp_path}/scores", data_source(file_format))
+    dataset = Dataset(f"{tmp_path}/scores", SCORE.struct, file_format)
+    by_chance = replace(SMALL_BATCHES, shards=3, order_by=[DRAW])
+    columns = ("shard", "batch", "ordinal", "transaction_scores")
+    runs = [rows_of(by_chance.place(dataset.read_with_draw(spark)), *columns) for _ in range(2)]
+    assert runs[0] == runs[1]
+    assert len({row[:3] for row in runs[0]}) == 4000
+
+
 def test_configured_exports_run_or_are_refused_one_by_one(spark, tmp_path):
     data = {
         "dataset": "score_summaries",

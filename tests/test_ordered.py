@@ -63,7 +63,9 @@ def test_one_key_is_shared_evenly_among_tasks(spark):
 
 
 @pytest.mark.parametrize(("n", "found"), [(-1, None), (0, None), (1, -50), (63, 12), (999, 49)])
-def test_the_nth_point(spark, n, found):
+@pytest.mark.parametrize("small_rows", ["0", "50000"], ids=["sliced", "not sliced"])
+def test_the_nth_point(spark, configure, small_rows, n, found):
+    configure(SMALL_INPUT_SETTING, small_rows)
     point = ordered.nth_point(shuffled(spark, skewed(100)), ["id"], n)
     assert (point and point.id) == found
 
