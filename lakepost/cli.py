@@ -1,4 +1,4 @@
-"""The command line: ``export``, ``import`` and ``follow``, for ``spark-submit`` or one machine.
+"""The command line: ``export``, ``import``, ``follow`` and ``run``.
 
 Every command keeps its output and its progress in ``--store``, so running it again goes on where
 it stopped. Neither records nor secrets are ever printed.
@@ -7,7 +7,7 @@ it stopped. Neither records nor secrets are ever printed.
 from __future__ import annotations
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 from pkgutil import resolve_name
 
@@ -34,6 +34,7 @@ from lakepost.streaming.job import StreamJob
 from lakepost.streaming.panes import PANE_DELAY, ClockPaneImport, PaneImport
 
 WINDOW_WIDTH = timedelta(seconds=30)
+LOOK_EVERY = timedelta(seconds=10)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -106,7 +107,7 @@ def _follow(options: argparse.Namespace, store: Store) -> None:
         stream = queues.read_paced_stream(store.spark, Dataset(options.messages, queues.ENVELOPE))
     stream = _of_queue(stream, options.queue)
     if options.minutes is not None:
-        job.run_for(stream, timedelta(minutes=options.minutes))
+        job.run_for(stream, timedelta(minutes=options.minutes), LOOK_EVERY)
     elif options.every:
         job.follow(stream, processingTime=options.every)
     else:
@@ -115,6 +116,19 @@ def _follow(options: argparse.Namespace, store: Store) -> None:
         job.flush()
 
 
+def _run(options: argparse.Namespace, store: Store) -> None:
+    if not store.is_done("result"):
+        with store.transaction("result") as step:
+            step.write(result=options.job(store.spark, options.tables))
+
+
+def _ready_made(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    try:
+        return resolve_name(f"lakepost.plans.{name}")
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"there is no ready-made job {name!r}") from error
+
+
 def _stream_job(options: argparse.Namespace, store: Store) -> StreamJob:
     spec = _import_spec(options, store.spark)
     if options.layout == "plain":
@@ -163,13 +177,14 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lakepost", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, purpose: str, schema: str) -> argparse.ArgumentParser:
+    def command(name: str, purpose: str, schema: str | None = None) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=purpose, description=purpose)
         added.add_argument("--store", required=True, help="the folder for output and progress")
-        added.add_argument("--queue", help="the queue to send to, or to take messages from")
-        added.add_argument("--schema", default=schema, help=f"an .avsc file, or {sorted(BUNDLED)}")
-        added.add_argument("--format", choices=DATA_SOURCES, default="parquet")
         added.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+        if schema:
+            added.add_argument("--queue", help="the queue to send to, or to take messages from")
+            added.add_argument("--schema", default=schema, help=f"a file, or {sorted(BUNDLED)}")
+            added.add_argument("--format", choices=DATA_SOURCES, default="parquet")
         return added
 
     export = command("export", "send a field of a dataset as XML batches", "score")
@@ -193,8 +208,13 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--seconds", type=float, help="the length of a pane (600) or window (30)")
     follow.add_argument("--flush", action="store_true", help="at the end, write the open panes")
     duration = follow.add_mutually_exclusive_group()
-    duration.add_argument("--minutes", type=float, help="stop after this time at the latest")
+    duration.add_argument("--minutes", type=float, help="go on for this long")
     duration.add_argument("--every", metavar="INTERVAL", help="go on for ever, as in '1 minute'")
+
+    run = command("run", "run a ready-made job, and store what it returns as the table 'result'")
+    run.set_defaults(run=_run)
+    run.add_argument("job", type=_ready_made, help="such as audits.queue_backlog")
+    run.add_argument("--tables", required=True, help="the folder of card and score tables")
     return parser
 
 

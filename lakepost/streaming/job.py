@@ -81,16 +81,22 @@ class StreamJob(ABC):
         query.awaitTermination()
         return "addBatch" in query.lastProgress.durationMs
 
-    def run_for(self, stream: DataFrame, duration: timedelta) -> bool:
-        """Process micro-batches until the time is up or nothing waits. Tells whether nothing does.
+    def run_for(
+        self, stream: DataFrame, duration: timedelta, look_every: timedelta | None = None
+    ) -> bool:
+        """Process micro-batches until the time is up. Tells whether the job has caught up.
 
-        The micro-batch in hand is always finished, so even the shortest run gets ahead.
+        Once it has, it waits for more input if ``look_every`` is given, and else ends early. The
+        micro-batch in hand is always finished, so even the shortest run gets ahead.
         """
         deadline = time.monotonic() + duration.total_seconds()
-        while self.step(stream):
-            if time.monotonic() >= deadline:
-                return False
-        return True
+        while True:
+            caught_up = not self.step(stream)
+            time_left = deadline - time.monotonic()
+            if time_left <= 0 or (caught_up and look_every is None):
+                return caught_up
+            if caught_up:
+                time.sleep(min(time_left, look_every.total_seconds()))
 
     def flush(self) -> None:
         """Write what the job holds back, as at the end of the input. Stop the stream first."""

@@ -46,13 +46,16 @@ class PaneImport(StreamJob):
             keys, earlier = ["queue_name"], self.state(_LAST_PANES)
             panes = find_panes(kept, keys, "clock_ts", self.delay, earlier, origin=first or 0)
             panes = panes if earlier is None else panes.unionByName(earlier)
-            placed = assign_panes(kept, panes, keys, "clock_ts", self.delay).drop("clock_ts")
+            placed = assign_panes(kept, panes, keys, "clock_ts", self.delay)
 
-            is_closed, held = _starts_by(self._advance_clock(now, step)), self._held()
+            closed_until, held = self._advance_clock(now, step), self._held()
+            is_closed = _is_by("pane_start", closed_until)
             waiting = placed if held is None else placed.unionByName(held)
+            # Only recent rows can be in an open pane; saying so spares the others the join.
+            recent = placed.where(~_is_by("clock_ts", closed_until))
             step.write(
                 records=self._output(waiting.where(is_closed)),
-                held=placed.where(~is_closed),
+                held=recent.where(~is_closed),
                 quarantine=intake.quarantined(),
                 last_panes=panes.groupBy(*keys).agg(
                     F.max("pane_no").alias("pane_no"), F.max("pane_start").alias("pane_start")
@@ -82,11 +85,11 @@ class PaneImport(StreamJob):
         recent = [label for label, now in self.store.all_noted("now").items() if now > closed_until]
         if not recent:
             return None
-        return self.store.written_by(_HELD, *recent).where(~_starts_by(closed_until))
+        return self.store.written_by(_HELD, *recent).where(~_is_by("pane_start", closed_until))
 
     def _output(self, records: DataFrame) -> Output:
         in_folders = records.withColumn("queue", folder_name(F.col("queue_name")))
-        return self.spec.output(in_folders, ["queue", "pane_no"])
+        return self.spec.output(in_folders.drop("clock_ts"), ["queue", "pane_no"])
 
 
 class ClockPaneImport(StreamJob):
@@ -158,8 +161,8 @@ class ClockPaneImport(StreamJob):
         return self.spec.output(records.withColumns(place), ["pane_no"])
 
 
-def _starts_by(micros: int | None) -> Column:
-    return F.lit(False) if micros is None else clock.to_micros(F.col("pane_start")) <= micros
+def _is_by(time_column: str, micros: int | None) -> Column:
+    return F.lit(False) if micros is None else clock.to_micros(F.col(time_column)) <= micros
 
 
 def _utc(seconds: float) -> Column:

@@ -53,6 +53,14 @@ def test_following_twice_imports_once(spark, tmp_path, run):
     assert rows_of(stored.groupBy("window_start").count(), "count") == [(1,), (3,)]
 
 
+def test_a_ready_made_job_runs_by_name(spark, store, tmp_path):
+    folder = write_tables(tmp_path, card_transactions=[{}, {}])
+    cli.main(["run", "exports.export_records_count", "--tables", folder, "--store", store.folder])
+    assert rows_of(Store(spark, store.folder).read("result"), "n_records") == [(2,)]
+    with pytest.raises(SystemExit):
+        cli.main(["run", "exports.unknown", "--tables", folder, "--store", store.folder])
+
+
 @pytest.mark.parametrize(
     "command",
     [

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -31,7 +32,7 @@ from lakepost.streaming.monitors import CardStatus, QueueTraffic
 from lakepost.streaming.panes import ClockPaneImport, PaneImport
 from lakepost.streaming.run_completion import RUNS, RunCompletion
 from lakepost.streaming.score_latency import LATENCIES, ScoreLatency, side_by_side
-from tests.builders import SMALL_CARD, delivery, messages, rows_of, write_tables
+from tests.builders import SMALL_CARD, arrow_table, delivery, messages, rows_of, write_tables
 from tests.comparison import assert_same, connect
 from tests.odd_tables import write_odd_tables
 
@@ -225,6 +226,23 @@ def test_clock_panes_store_each_kept_delivery_once(spark, short_feed):
     assert all(0 <= (row.arrived_ts - row.pane_start).total_seconds() < 1 for row in stored)
 
 
+def test_a_timed_run_takes_what_arrives_while_it_waits(spark, store, tmp_path, monkeypatch):
+    feed, seconds = tmp_path / "queue_messages.parquet", [0]
+    feed.mkdir()
+
+    def wait_and_deliver(pause: float) -> None:
+        seconds[0] += int(pause)
+        arrival = arrow_table("queue_messages", [delivery(seconds[0], {"HPAN": "1"})])
+        pq.write_table(arrival, feed / f"{seconds[0]}.parquet")
+
+    clock = SimpleNamespace(monotonic=lambda: seconds[0], sleep=wait_and_deliver)
+    monkeypatch.setattr("lakepost.streaming.job.time", clock)
+    stream = tables.stream(spark, str(tmp_path), "queue_messages")
+    job = LedgerImport(store, ImportSpec(SMALL_CARD))
+    job.run_for(stream, timedelta(seconds=60), look_every=timedelta(seconds=40))
+    assert rows_of(store.read(RECORDS), "delivery_id") == [(40,), (60,)]
+
+
 def test_timed_runs_share_the_backlog_among_them(spark, short_feed):
     runs = rows_of(imports.import_timed_run(spark, short_feed, timedelta(0)))
     assert [run[0] for run in runs] == [1, 2]
