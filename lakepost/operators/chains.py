@@ -37,7 +37,9 @@ def trace_roots(messages: DataFrame) -> DataFrame:
         if popular.n_rows in (0, n_open):
             break
         n_open = popular.n_rows
-        passes.append(stage(_jump(moving, _current(passes), popular), "pointers"))
+        moved = _jump(moving, _current(passes), popular)
+        # Rebalancing keeps the files few, which every later pass reads again.
+        passes.append(stage(moved.hint("rebalance"), "pointers"))
 
     traced = _current(passes).select(
         "message_id",

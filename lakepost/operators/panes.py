@@ -41,7 +41,7 @@ def find_panes(
     """
     length = clock.in_micros(delay)
     require_positive(delay_microseconds=length, lookahead=lookahead)
-    instants = rows.select(*keys, clock.to_micros(F.col(time)).alias("at")).distinct()
+    instants = rows.select(*keys, clock.to_micros(F.col(time)).alias("at"))
     if last_panes is None:
         pending = instants.withColumns({"last_no": F.lit(-1), "due": F.lit(None).cast("long")})
     else:
@@ -92,6 +92,7 @@ def _follow_chains(
     cell = clock.floor_div(F.col("at") - F.coalesce("due", F.lit(origin)), length)
     heads = (
         pending.where("due IS NULL OR at >= due")
+        .distinct()
         .withColumn("cell", cell)
         .withColumn("nth", F.row_number().over(Window.partitionBy(*keys, "cell").orderBy("at")))
         .where(F.col("nth") <= lookahead)

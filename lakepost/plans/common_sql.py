@@ -16,6 +16,7 @@ LINE_BREAK = r"'[\r\n]'"
 
 
 def escaped(text: str) -> str:
+    """The text with entities for markup and hexadecimal escapes for control characters."""
     named = (
         f"replace(replace(replace(replace(replace({text}, "
         """'&', '&amp;'), '<', '&lt;'), '>', '&gt;'), '"', '&quot;'), '''', '&apos;')"""
@@ -29,6 +30,7 @@ def escaped(text: str) -> str:
 
 
 def element(value: str, tag: str) -> str:
+    """A value as one XML element."""
     text = f"CAST({value} AS VARCHAR)"
     return f"""
         CASE WHEN {value} IS NULL THEN '<{tag}>null</{tag}>'
@@ -37,11 +39,13 @@ def element(value: str, tag: str) -> str:
 
 
 def document(root_tag: str, order: str) -> str:
+    """The aggregate that joins a group's ``element`` values into one message."""
     joined = f"string_agg(element, '' ORDER BY {order})"
     return f"'<{root_tag}>' || replace({joined}, ',', ';') || '</{root_tag}>'"
 
 
 def shard(number: str, shards: int) -> str:
+    """The number modulo ``shards``: never negative, and 0 for null."""
     return f"CAST(coalesce(({number} % {shards} + {shards}) % {shards}, 0) AS INTEGER)"
 
 
@@ -56,14 +60,17 @@ def batches(elements: str, keys: str, order: str, size: int, root_tag: str) -> s
 
 
 def window_start(time: str, seconds: int) -> str:
+    """The start of the epoch-aligned window that holds the time."""
     return f"time_bucket(INTERVAL {seconds} SECONDS, {time}, TIMESTAMP '1970-01-01')"
 
 
 def millis_between(start: str, end: str) -> str:
+    """``end`` minus ``start`` in whole milliseconds, taking the floor."""
     return f"CAST(floor((epoch_us({end}) - epoch_us({start})) / 1000) AS BIGINT)"
 
 
 def count_where(condition: str) -> str:
+    """The aggregate that counts the rows which meet the condition."""
     return f"count(*) FILTER ({condition})"
 
 
