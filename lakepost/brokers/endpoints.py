@@ -41,7 +41,13 @@ class Endpoint:
 
 @dataclass(frozen=True)
 class KafkaEndpoint(Endpoint):
-    """One topic to receive from, or any to send to, through Spark's Kafka connector."""
+    """One topic to receive from, or any to send to, through Spark's Kafka connector.
+
+    A received ``message_id`` is the record's topic, partition and offset, since many records may
+    share a key. Set ``keys_are_ids`` only if the sender gives each message a key of its own.
+    """
+
+    keys_are_ids: bool = False
 
     def receive(self, spark: SparkSession) -> DataFrame:
         options = self.connection.resolve(spark)
@@ -53,7 +59,7 @@ class KafkaEndpoint(Endpoint):
         nothing = F.lit(None).cast("string")
         return records.select(
             F.shiftleft(F.col("partition").cast("long"), 48) + F.col("offset"),
-            F.coalesce(F.col("key").cast("string"), address),
+            F.coalesce(F.col("key").cast("string"), address) if self.keys_are_ids else address,
             "topic",
             nothing,
             nothing,
@@ -65,15 +71,3 @@ class KafkaEndpoint(Endpoint):
 
     def as_sent(self, messages: DataFrame) -> DataFrame:
         return super().as_sent(messages).toDF("key", "topic", "value")
-
-
-def relay_outbox(store: Store, endpoint: Endpoint) -> None:
-    """Send the outbox steps that have not been sent, one after the other in commit order.
-
-    A stop in the middle of a step sends it again, under the same message ids.
-    """
-    for commit in list(store.commits.values()):
-        label = f"relayed-{commit.label}"
-        if OUTBOX in commit.tables and not store.is_done(label):
-            with store.transaction(label):
-                endpoint.send(store.written_by(OUTBOX, commit.label))

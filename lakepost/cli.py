@@ -9,6 +9,7 @@ from __future__ import annotations
 import argparse
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import partial
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,9 +64,8 @@ def _export(options: argparse.Namespace, store: Store) -> None:
             exporting.export_count(dataset.read_checked(store.spark), options.queue, store)
         else:
             spec = _export_spec(options, schema)
-            dataset.check(store.spark)
             job = exporting.export_run if options.mode == "run" else exporting.export_data
-            job(dataset.read_with_draw(store.spark), spec, store)
+            job(spec.read(store.spark, dataset), spec, store)
     if options.broker:
         exchange.relay_outbox(store, _endpoint(options))
     elif options.client:
@@ -134,7 +134,7 @@ def _stream_job(options: argparse.Namespace, store: Store) -> StreamJob:
     if options.layout == "plain":
         return LedgerImport(store, spec)
     job, length = {
-        "panes": (PaneImport, PANE_DELAY),
+        "panes": (partial(PaneImport, files_per_pane=options.files_per_pane), PANE_DELAY),
         "clock-panes": (ClockPaneImport, PANE_DELAY),
         "windows": (WindowImport, WINDOW_WIDTH),
     }[options.layout]
@@ -206,6 +206,7 @@ def _parser() -> argparse.ArgumentParser:
     layouts = ("panes", "clock-panes", "windows", "plain")
     follow.add_argument("--layout", choices=layouts, default="panes")
     follow.add_argument("--seconds", type=float, help="the length of a pane (600) or window (30)")
+    follow.add_argument("--files-per-pane", type=int, help="by default one, or more if it is large")
     follow.add_argument("--flush", action="store_true", help="at the end, write the open panes")
     duration = follow.add_mutually_exclusive_group()
     duration.add_argument("--minutes", type=float, help="go on for this long")

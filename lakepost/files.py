@@ -1,7 +1,8 @@
-"""Small text files on any file system that Spark's Hadoop configuration reaches."""
+"""Small files on any file system that Spark's Hadoop configuration reaches."""
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,6 +23,10 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
+    def matches(self) -> list[str]:
+        """The existing paths that this one matches as a pattern."""
+        return [found.getPath().toString() for found in self._system.globStatus(self._path) or ()]
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
@@ -29,13 +34,32 @@ class Location:
         finally:
             stream.close()
 
+    def touch(self) -> None:
+        """Make sure that the file exists. Its name is all that it has to say."""
+        self._system.createNewFile(self._path)
+
+    def move_to(self, path: str) -> None:
+        """Move a file or folder to a path that does not exist yet."""
+        target = Location(self._spark, path)._path
+        self._system.mkdirs(target.getParent())
+        if not self._system.rename(self._path, target) and self.exists():
+            raise OSError(f"cannot move {self._text} to {path}")
+
     def publish(self, content: bytes) -> None:
-        """Create the file so that readers see all of it or none. It must not exist yet."""
+        """Create the file so that readers see all of it or none. It must not exist yet.
+
+        Of two racing writers one fails on HDFS, whose rename never overwrites, and on a local or
+        mounted disk, where a link is made instead. Most object stores cannot promise that.
+        """
         draft = Location(self._spark, f"{self._text}.{uuid.uuid4().hex}.draft")._path
         stream = self._system.create(draft, False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self.exists() or not self._system.rename(draft, self._path):
+        if self._system.getUri().getScheme() == "file":
+            own_draft = draft.toUri().getPath()
+            os.link(own_draft, self._path.toUri().getPath())
+            os.unlink(own_draft)
+        elif self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(self._text)

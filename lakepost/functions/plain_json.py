@@ -15,9 +15,13 @@ from pyspark.sql import Column
 from lakepost.schemas import RecordSchema
 
 _UNESCAPED = r'[^"\\\x00-\x1F]*'
+_SHORT_NUMBER = r"-?+(?:0|[1-9][0-9]{0,17}+)(?:\.[0-9]{1,17}+)?+"
 
-# JSON values by Avro type. The integers have too few digits to be out of range.
+# JSON values by Avro type. The numbers have too few digits to be out of range.
 _VALUES = {
+    "boolean": "true|false",
+    "float": _SHORT_NUMBER,
+    "double": _SHORT_NUMBER,
     "int": "-?+[1-9][0-9]{0,8}+|0",
     "long": "-?+[1-9][0-9]{0,17}+|0",
     "string": rf'"{_UNESCAPED}(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){_UNESCAPED})*+"',

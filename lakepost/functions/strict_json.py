@@ -4,34 +4,46 @@
 text when a string is asked for. Two small rewrites of the payload expose all of this in a single
 parse:
 
-* Marking puts a space after every quote that follows a colon. If that quote opens a string value,
-  the value now starts with a space, which the text of a number, boolean, object or array never
-  does. If it closes a string, the space falls between two tokens and changes nothing.
+* Marking puts a space after the opening quote of every string that is not a name. Such a value
+  now starts with a space, which the text of a number, boolean, object or array never does.
 * Framing puts the payload in an array, ahead of a closing object under a name that no sender can
   know. That object is the array's second item only if the payload is exactly one JSON value.
 
+Spark's parser has limits, as JSON allows: 1,000 digits in a number, 50,000 characters in a name,
+and, with the frame, 998 levels of nesting. A payload beyond them counts as no JSON object.
+
 The functions here take and return SQL text.
 """
 
 from __future__ import annotations
 
 import secrets
+from collections.abc import Callable
 
-from lakepost.functions.sql_text import all_of, is_one_of, let
-from lakepost.schemas import RecordSchema
+from lakepost.functions.sql_text import all_of, is_one_of, let, literal
+from lakepost.schemas import Field, RecordSchema
 
 _FRAME = f"frame_{secrets.token_hex(8)}"
 _FRAME_TYPE = f"'{_FRAME} array<map<string, string>>, parse_fault string'"
 _OPTIONS = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
                   'columnNameOfCorruptRecord', 'parse_fault')"""
 
+_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
+_NAME_OR_STRING = rf'("{_CHARACTERS}"\s*+:)|(")({_CHARACTERS}"?)'
+
+# The Avro types that have a plain form in JSON.
+CARRIED_TYPES = {
+    *("boolean", "int", "long", "float", "double", "string"),
+    *("enum", "array", "map", "record"),
+}
+
 
 def members(payload: str) -> str:
     """A map from each top-level name to the marked text of its value.
 
     It is null unless the payload is exactly one JSON object with no name twice.
     """
-    with_marks = rf"""regexp_replace({payload}, r':\s*+"', '$0 ')"""
+    with_marks = f"regexp_replace({payload}, r'{_NAME_OR_STRING}', '$1$2 $3')"
     framed = f"""concat('{{"{_FRAME}":[', {with_marks}, ',{{"{_FRAME}":""}}]}}')"""
     content = f"get(_parsed.{_FRAME}, 0)"
     is_one_object = all_of(
@@ -78,24 +90,61 @@ def kind(text: str) -> str:
 
 def declared_type(name: str, schema: RecordSchema) -> str:
     """The Avro type of the field called ``name``; null if the schema has no such field."""
-    return _by_type(name, schema, string="'string'", int="'int'", long="'long'")
+    return _by_field(name, schema, lambda field: literal(field.avro_type))
 
 
 def suits_field(text: str, name: str, schema: RecordSchema) -> str:
     """Whether the marked text is a value of the field's type; null without a text or a field."""
-    as_int, as_long = (is_integer(text, avro_type) for avro_type in ("int", "long"))
-    return _by_type(name, schema, string=is_string(text), int=as_int, long=as_long)
+    return f"if({text} IS NULL, NULL, {_by_field(name, schema, lambda field: _suits(text, field))})"
+
 
+def _suits(text: str, field: Field, depth: int = 0) -> str:
+    """Whether a marked text, which is not null, is a value of the field's type."""
+    value = f"_value{depth}"
 
-def is_integer(text: str, avro_type: str) -> str:
-    """Whether the text is digits in the range of ``int`` or ``long``; null if it is null."""
-    in_range = f"{text} IS NULL OR try_cast({text} AS {avro_type}) IS NOT NULL"
-    return f"({is_digits(text)} AND ({in_range}))"
+    def all_suit(texts: str, part: Field) -> str:
+        suits = f"if({value} IS NULL, {part.nullable}, {_suits(value, part, depth + 1)})"
+        return f"forall({texts}, {value} -> {suits})"
 
+    def as_object(conditions: Callable[[str], list[str]]) -> str:
+        inner, parsed = f"_members{depth}", f"from_json({text}, 'map<string, string>')"
+        return f"(startswith({text}, '{{') AND {let(inner, parsed, all_of(conditions(inner)))})"
+
+    def as_map(inner: str) -> list[str]:
+        no_name_twice = f"size(array_distinct(map_keys({inner}))) = size({inner})"
+        return [no_name_twice, all_suit(f"map_values({inner})", field.parts[0])]
+
+    def as_record(inner: str) -> list[str]:
+        return [
+            f"size({inner}) - size(array_remove(map_keys({inner}), {literal(part.name)})) <= 1"
+            f" AND {all_suit(f'array({inner}[{literal(part.name)}])', part)}"
+            for part in field.parts
+        ]
 
-def _by_type(name: str, schema: RecordSchema, **results: str) -> str:
-    branches = []
-    for avro_type, result in results.items():
-        names = (field.name for field in schema.fields if field.avro_type == avro_type)
-        branches.append(f"WHEN {is_one_of(name, names)} THEN {result}")
+    match field.avro_type:
+        case "string":
+            return is_string(text)
+        case "int" | "long":
+            return f"({is_digits(text)} AND try_cast({text} AS {field.avro_type}) IS NOT NULL)"
+        case "float" | "double":
+            is_finite = f"abs(try_cast({text} AS {field.avro_type})) < double('inf')"
+            return rf"({text} RLIKE r'\A-?[0-9]' AND {is_finite})"
+        case "boolean":
+            return is_one_of(text, ("true", "false"))
+        case "enum":
+            return is_one_of(text, (f" {symbol}" for symbol in field.symbols))
+        case "array":
+            items = f"from_json({text}, 'array<string>')"
+            return f"(startswith({text}, '[') AND {all_suit(items, field.parts[0])})"
+        case "map":
+            return as_object(as_map)
+        case _:
+            return as_object(as_record)
+
+
+def _by_field(name: str, schema: RecordSchema, result: Callable[[Field], str]) -> str:
+    names: dict[str, list[str]] = {}
+    for field in schema.fields:
+        names.setdefault(result(field), []).append(field.name)
+    branches = (f"WHEN {is_one_of(name, alike)} THEN {sql}" for sql, alike in names.items())
     return f"CASE {' '.join(branches)} END"

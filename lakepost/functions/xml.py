@@ -23,6 +23,11 @@ _CONTROLS = "".join(
     f"\\x{code:02x}" for code in (*range(0x20), *range(0x7F, 0xA0)) if chr(code) not in "\t\n\r"
 )
 _NOTHING_TO_ESCAPE = rf"\A[^{''.join(ENTITIES)}{_CONTROLS}]*\z"
+_AS_NUMBER = {
+    "date": "unix_date({})",
+    "timestamp": "unix_micros({})",
+    "timestamp_ntz": "({} - TIMESTAMP_NTZ '1970-01-01') div INTERVAL 1 MICROSECOND",
+}
 _NAME = re.compile(r"(?:[^\W\d]|:)[\w.:-]*")
 
 
@@ -37,7 +42,8 @@ def element(field: T.StructField, tag: str | None = None, null_mode: str = "lite
     """A column as XML under ``tag``, or under its own name if the tag is null or empty.
 
     Text is escaped, and the empty string gives ``<tag/>``. Bytes are read as the characters
-    U+0000 to U+00FF. A struct nests its fields; a list repeats the tag for each item.
+    U+0000 to U+00FF. Timestamps are microseconds since the epoch in UTC, and dates are days. A
+    struct nests its fields; a list repeats the tag for each item.
     """
     return F.expr(_column_sql(field, tag or message_name(field), null_mode))
 
@@ -123,7 +129,8 @@ def _element_sql(value: str, kind: T.DataType, tag: str, null_form: str, depth:
     elif isinstance(kind, T.MapType):
         raise OptionError(f"field {tag} is a map, which has no XML form")
     else:
-        markup = f"concat({opening}, cast({value} AS string), {closing})"
+        number = _AS_NUMBER.get(kind.typeName(), "{}").format(value)
+        markup = f"concat({opening}, cast({number} AS string), {closing})"
     return f"if({value} IS NULL, {literal(null_form.format(tag=tag))}, {markup})"
 
 

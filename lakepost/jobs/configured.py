@@ -114,6 +114,7 @@ def run_exports(options: DataFrame, sources: ExportSources, folder: str) -> Data
             shards=job.number_of_batches,
             batch_size=job.batch_size,
             queue=job.queue_name,
+            loose_tags=True,
         )
         spec.check_columns(columns)
         records = sources.read(job.source_format, job.dataset)

@@ -45,9 +45,9 @@ def relay_outbox(store: Store, broker: Endpoint | ClientBroker) -> None:
 
 
 def _hand_over(store: Store, table: str, verb: str, action: Callable[[DataFrame], None]) -> None:
-    """Pass each step's rows of a table to ``action``, and note the steps for which it returned."""
-    for commit in list(store.commits.values()):
-        label = f"{verb}-{commit.label}"
-        if table in commit.tables and not store.is_done(label):
-            with store.transaction(label):
+    """Pass each step's rows of a table to ``action``, and note how far it has got."""
+    for commit in store.history(store.noted(verb, 0)):
+        if table in commit.tables:
+            with store.transaction(f"{verb}-{commit.label}") as step:
                 action(store.written_by(table, commit.label))
+                step.note[verb] = commit.number + 1

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +14,12 @@ from lakepost.errors import OptionError, require_one_of, require_positive
 from lakepost.functions import protocol, xml
 from lakepost.operators.batching import cut_batches, gather_batches, shard_of
 from lakepost.operators.packing import pack_batches
-from lakepost.session import cached
+from lakepost.schemas.records import message_name
+from lakepost.session import concurrently
 from lakepost.sinks.outbox import OUTBOX, addressed
 from lakepost.sinks.store import Store
-from lakepost.sources.datasets import DRAW
+from lakepost.sources.datasets import DRAW, Dataset
+from lakepost.workspace import materialized
 
 # The order in which a receiver must get the messages of a run.
 DATA_PHASE, COUNT_PHASE, FINAL_PHASE = 1, 2, 3
@@ -40,7 +43,7 @@ class ExportSpec:
     ``target_field`` is the tag of a record; if it is null or empty, the source field's name is.
     ``sanitize`` turns commas into semicolons, as most receivers require. For receivers that take
     one line, ``line_breaks`` turns each break into a ``space``, or has the first ``cut`` the rest
-    of the message off.
+    of the message off. Tags must be XML names, unless ``loose_tags`` lets them be any text.
     """
 
     source_field: str
@@ -53,6 +56,7 @@ class ExportSpec:
     null_mode: str = "literal"
     sanitize: bool = True
     line_breaks: str = "keep"
+    loose_tags: bool = False
 
     def __post_init__(self) -> None:
         require_positive(shards=self.shards, batch_size=self.batch_size)
@@ -60,6 +64,9 @@ class ExportSpec:
         require_one_of("line break mode", self.line_breaks, LINE_BREAK_MODES)
         if not self.root_tag:
             raise OptionError("an export needs a root tag")
+        if not self.loose_tags:
+            for tag in filter(None, (self.root_tag, self.target_field)):
+                xml.require_name(tag)
         if taken := _ADDED_COLUMNS & {self.source_field, *self.order_by}:
             raise OptionError(f"an export adds the columns {sorted(taken)}; rename the dataset's")
 
@@ -68,6 +75,12 @@ class ExportSpec:
         if self.source_field not in columns:
             raise OptionError(f"the dataset has no field {self.source_field!r}")
 
+    def read(self, spark: SparkSession, dataset: Dataset, *others: str) -> DataFrame:
+        """The export's columns and ``others``, after refusing files that lack or retype one."""
+        needed = dataset.only({self.source_field, *self.order_by, *others} - {DRAW})
+        needed.check(spark)
+        return needed.read_with_draw(spark) if DRAW in self.order_by else needed.read(spark)
+
     def sharded(self, records: DataFrame) -> DataFrame:
         """Add each record's ``shard``."""
         self.check_columns(records.columns)
@@ -150,6 +163,30 @@ def export_data(
     return send(store, "data", spec.queue, lambda: data_messages(records, spec, keys), key)
 
 
+def export_fields(
+    dataset: Dataset, specs: Sequence[ExportSpec], store: Store, evolving: bool = False
+) -> DataFrame:
+    """Send several fields of a dataset in one step, each message with its ``source_field``.
+
+    All files are checked before anything is sent. They must have the exported fields, unless the
+    dataset is ``evolving``: then older files may lack nullable ones, but must fit the whole schema.
+    """
+    spark = store.spark
+
+    def of_field(spec: ExportSpec) -> DataFrame:
+        records = dataset.read_with_draw(spark) if evolving else spec.read(spark, dataset)
+        messages = data_messages(records, spec)
+        name = message_name(records.schema[spec.source_field])
+        return messages.withColumns({"source_field": F.lit(name), "queue": F.lit(spec.queue)})
+
+    def of_all() -> DataFrame:
+        if evolving:
+            dataset.check(spark, evolving)
+        return reduce(DataFrame.unionByName, concurrently(spark, of_field, specs))
+
+    return send(store, "data", F.col("queue"), of_all, ["queue", "source_field", "shard", "batch"])
+
+
 def export_count(records: DataFrame, queue: str | None, store: Store) -> DataFrame:
     """Send the number of records."""
     return send(store, "count", queue, lambda: count_message(records))
@@ -187,8 +224,8 @@ def export_size_capped(
         measured = spec.messages(gather_batches(placed, BY_SHARD)).withColumns(
             {"n_bytes": n_bytes, "oversize": n_bytes > max_bytes}
         )
-        with store.transaction("data") as step, cached(measured):
-            messages = addressed(measured, spec.queue, step, MESSAGE_KEY)
+        with store.transaction("data") as step, materialized(measured) as batches:
+            messages = addressed(batches, spec.queue, step, MESSAGE_KEY)
             step.write(outbox=messages.where("NOT oversize"), oversize=messages.where("oversize"))
     return store.read(OUTBOX).unionByName(store.read("oversize"))
 
@@ -198,9 +235,9 @@ def export_traced(
 ) -> DataFrame:
     """Send all records, and return the message and place that each one went to."""
     if not store.is_done("data"):
-        batches = gather_batches(spec.render(spec.place(records)), BY_SHARD, *trace_by)
+        gathered = gather_batches(spec.render(spec.place(records)), BY_SHARD, *trace_by)
         element = spec.rewrite(F.col("element")).alias("element")
-        with store.transaction("data") as step, cached(batches):
+        with store.transaction("data") as step, materialized(gathered) as batches:
             places = batches.select("shard", "batch", F.inline("items"))
             step.write(
                 outbox=addressed(spec.messages(batches), spec.queue, step, MESSAGE_KEY),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +14,10 @@ from lakepost.operators import xml_decoding
 from lakepost.operators.decoding import WRONG_TYPE
 from lakepost.operators.ordered import count_before, with_running
 from lakepost.operators.repair import decode_with_repairs
-from lakepost.session import cached, is_small, spread
-from lakepost.sinks.store import Store
+from lakepost.session import is_small, spread
+from lakepost.sinks.store import Store, folders_of
 from lakepost.sources import queues
+from lakepost.workspace import materialized
 
 DEFAULT_LIMIT = 1000
 
@@ -39,10 +41,11 @@ def import_next(
     """
     run_no, noted = store.noted("run_no", 0) + 1, store.noted("position")
     taken, position = queues.take(messages, limit, after=noted and queues.Position(*noted))
-    # A small run becomes one file, however many files its deliveries lay in.
-    taken = taken.repartition(1) if is_small(store.spark, limit) else spread(taken)
-    taken = taken.withColumn("run_no", F.lit(run_no))
+    taken = spread(taken).withColumn("run_no", F.lit(run_no))
     with store.transaction(f"run-{run_no}") as step, spec.intake(taken) as intake:
+        if is_small(store.spark, limit):
+            # A small run becomes one file, however many tasks have decoded it.
+            intake = replace(intake, deliveries=intake.deliveries.coalesce(1))
         step.write(
             records=spec.output(intake.kept("delivery_id", "run_no")),
             quarantine=intake.quarantined(),
@@ -104,14 +107,15 @@ def import_to_destinations(
     """Import each record into the folder that its own fields choose. Returns the stored records.
 
     ``destination`` gives each folder level a name and a value that is never null. A run replaces
-    the destinations that it has records for, and leaves the others alone.
+    the destinations that it has records for, and leaves the others alone. Each folder then holds
+    only its current files, so it can be read or handed over as it is.
     """
     levels, label = list(destination), store.next_label("run")
     with store.transaction(label) as step, spec.intake(spread(messages)) as intake:
         routed = intake.kept("delivery_id").withColumns(dict(destination))
-        step.write(records=spec.output(routed, levels), quarantine=intake.quarantined())
-        step.replace(RECORDS, routed.select(*levels).distinct())
-        step.replace(QUARANTINE, intake.rejected_ids())
+        step.write(records=spec.output(routed, levels), quarantine=intake.newly_quarantined(store))
+        if store.has_table(RECORDS):
+            step.replace(RECORDS, folders_of(routed, levels))
     return store.read(RECORDS)
 
 
@@ -139,10 +143,14 @@ def replay_quarantine(spec: ImportSpec, store: Store) -> DataFrame:
     The other deliveries stay in quarantine as they are. Returns the records recovered.
     """
     label = store.next_label("replay")
-    repairable = store.read(QUARANTINE).where(F.col("reason") == WRONG_TYPE)
-    retried = decode_with_repairs(repairable.select("delivery_id", "payload"), spec.schema)
-    recovered = spec.triage(retried).kept("delivery_id", "n_repaired")
-    with store.transaction(label) as step, cached(recovered):
-        step.write(recovered=spec.output(recovered))
-        step.replace(QUARANTINE, recovered.select("delivery_id"))
+    quarantine = store.read(QUARANTINE)
+    repairable = quarantine.where(F.col("reason") == WRONG_TYPE).select("delivery_id", "payload")
+    repaired = spec.triage(decode_with_repairs(repairable, spec.schema))
+    with (
+        store.transaction(label) as step,
+        materialized(repaired.kept("delivery_id", "n_repaired")) as recovered,
+    ):
+        remaining = quarantine.join(recovered, "delivery_id", "left_anti")
+        step.write(recovered=spec.output(recovered), quarantine=remaining)
+        step.replace(QUARANTINE)
     return store.written_by("recovered", label)

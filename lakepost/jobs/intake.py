@@ -14,8 +14,8 @@ from lakepost.formats import DATA_SOURCES
 from lakepost.functions.sql_text import identifier
 from lakepost.operators import decoding
 from lakepost.schemas import CARD_NULLABLE, RecordSchema
-from lakepost.session import cached
-from lakepost.sinks.store import Output
+from lakepost.sinks.store import Output, Store
+from lakepost.workspace import materialized
 
 # The tables of an import's store.
 RECORDS = "records"
@@ -106,19 +106,15 @@ class Intake:
 
     @contextmanager
     def held(self, content: str = "payload") -> Iterator[Intake]:
-        """Cache the deliveries for a block. Only the rejected ones keep their raw ``content``."""
+        """Keep the deliveries for a block. Only the rejected ones keep their raw ``content``."""
         lean = self.deliveries.withColumn(content, F.when(is_rejected(), F.col(content)))
-        with cached(lean):
-            yield replace(self, deliveries=lean)
+        with materialized(lean) as deliveries:
+            yield replace(self, deliveries=deliveries)
 
     def kept(self, *lineage: str | Column) -> DataFrame:
         """The records to store: the ``lineage`` columns, then the schema's."""
         return self.deliveries.where(is_kept()).select(*lineage, "record.*")
 
-    def rejected_ids(self) -> DataFrame:
-        """The keys by which a rerun replaces what earlier runs put in quarantine."""
-        return self.deliveries.where(is_rejected()).select("delivery_id")
-
     def quarantined(self) -> DataFrame:
         """The rejected deliveries, unchanged, with the ``reason`` and the ``bad_fields``."""
         reason = F.coalesce("reason", "outcome")
@@ -128,6 +124,12 @@ class Intake:
         rejected = self.deliveries.where(is_rejected() & F.lit(self.on_reject != "drop"))
         return rejected.withColumn("reason", reason).drop("record", "outcome")
 
+    def newly_quarantined(self, store: Store) -> DataFrame:
+        """For a job that may see deliveries again: the rejects that the store does not hold yet."""
+        if not store.has_table(QUARANTINE):
+            return self.quarantined()
+        return self.quarantined().join(store.read(QUARANTINE), "delivery_id", "left_anti")
+
 
 def is_kept() -> Column:
     """Whether a delivery's record is to be stored."""

@@ -9,10 +9,12 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakepost.jobs.intake import QUARANTINE, ImportSpec, Intake, is_kept
+from lakepost.jobs.intake import ImportSpec, Intake, is_kept
+from lakepost.operators.salting import HotKeys
 from lakepost.session import spread
-from lakepost.sinks.store import Output, Store, Transaction
+from lakepost.sinks.store import Output, Store, Transaction, folders_of
 from lakepost.sources.queues import ARRIVAL_ORDER
+from lakepost.workspace import stage
 
 TRANSACTIONS = "transactions"
 
@@ -23,8 +25,9 @@ NUMBER, VERSION, DATE = "utrnno", "utrnno_mq", "switch_date"
 class Lake:
     """The transactions in a store, one folder for each business date.
 
-    Every change is one commit, so a stop leaves the old table or the new one. An upsert or an
-    append writes only its own rows, and reads only the number and version of the stored ones.
+    Every change is one commit, so a stop leaves the old table or the new one. What to change is
+    decided from numbers and versions alone. An append then writes only its own rows, and an upsert
+    also rewrites the dates that lose one. The table is always plain Parquet, read without a join.
     The columns ``last_change`` and ``delivery_id`` tell how each row got there.
     """
 
@@ -50,8 +53,8 @@ class Lake:
         Returns each date's rows before and after, and its number of files.
         """
         rows = self.read().select(*self.spec.schema.columns) if rows is None else rows
+        before = stage(rows.groupBy(DATE).agg(F.count("*").alias("n_before")), "date-counts")
         self.load(rows.distinct())
-        before = rows.groupBy(DATE).agg(F.count("*").alias("n_before"))
         files = self.read().groupBy(DATE, "_metadata.file_path").agg(F.count("*").alias("n_after"))
         return (
             before.unionByName(files, allowMissingColumns=True)
@@ -70,41 +73,58 @@ class Lake:
         """
         spec = replace(self.spec, numbered_by=[NUMBER.upper()])
         with self._transaction("merge") as step, spec.intake(spread(messages)) as intake:
-            order = [f"record.{VERSION}", "delivery_id"]
-            latest = _one_delivery(intake, [NUMBER], F.max_by, order)
-            versions = self.read().groupBy(NUMBER)
-            stored = versions.agg(F.max(VERSION).alias("newest"), F.count("*").alias("n_stored"))
-            version, newest = F.col(f"chosen.record.{VERSION}"), F.col("newest")
-            is_later = (version > newest) | (version.isNotNull() & newest.isNull())
-            change = F.when(F.col("n_stored").isNull(), "inserted").when(is_later, "updated")
-            changed = latest.join(stored, NUMBER, "left").where(change.isNotNull())
-            _write_changes(step, intake, changed, change)
-            updated = step.written(TRANSACTIONS).where(F.col("last_change") == "updated")
-            step.replace(TRANSACTIONS, updated.select(NUMBER))
+            changes = stage(self._changes(intake), "changes")
+            updates = changes.where(F.col("last_change") == "updated")
+            touched = folders_of(updates.select(F.inline("dates")), [DATE])
+            rows = _records(intake, changes.select("delivery_id", "last_change"))
+            if touched:
+                rows = rows.unionByName(self._without(updates.select(NUMBER), touched))
+            rejects = intake.newly_quarantined(self.store)
+            step.write(transactions=Output(rows, [DATE]), quarantine=rejects)
+            step.replace(TRANSACTIONS, touched)
 
     def append_new(self, messages: DataFrame) -> DataFrame:
         """Append the first delivery of each version that the table lacks. Returns those records."""
         spec = replace(self.spec, numbered_by=[NUMBER.upper(), VERSION.upper()])
         with self._transaction("append") as step, spec.intake(spread(messages)) as intake:
-            first = _one_delivery(intake, [NUMBER, VERSION], F.min_by, ARRIVAL_ORDER)
+            first = _one_delivery(intake, [NUMBER, VERSION], F.min, ARRIVAL_ORDER)
             stored = self.read().select(NUMBER, VERSION).distinct()
             new = first.join(stored, [NUMBER, VERSION], "left_anti")
-            _write_changes(step, intake, new, F.lit("appended"))
+            rows = _records(intake, new.select("delivery_id", F.lit("appended").alias("last_change")))
+            rejects = intake.newly_quarantined(self.store)
+            step.write(transactions=Output(rows, [DATE]), quarantine=rejects)
         return step.written(TRANSACTIONS)
 
     def _transaction(self, kind: str) -> AbstractContextManager[Transaction]:
         return self.store.transaction(self.store.next_label(kind))
 
+    def _changes(self, intake: Intake) -> DataFrame:
+        """The deliveries to insert or update with, and the ``dates`` of the rows they replace."""
+        latest = _one_delivery(intake, [NUMBER], F.max, [f"record.{VERSION}", "delivery_id"])
+        # In a struct, a null date is collected too.
+        dates = F.collect_set(F.struct(DATE)).alias("dates")
+        stored = self.read().groupBy(NUMBER).agg(F.max(VERSION).alias("newest"), dates)
+        version, newest = F.col(VERSION), F.col("newest")
+        is_later = (version > newest) | (version.isNotNull() & newest.isNull())
+        change = F.when(F.col("dates").isNull(), "inserted").when(is_later, "updated")
+        compared = latest.join(stored, NUMBER, "left").withColumn("last_change", change)
+        return compared.where(change.isNotNull())
+
+    def _without(self, numbers: DataFrame, folders: Sequence[str]) -> DataFrame:
+        """The stored rows in some folders, less those of certain transactions."""
+        stored, marked = self.store.read(TRANSACTIONS, folders), numbers.withColumn("gone", F.lit(1))
+        joined = HotKeys(stored, NUMBER).join(stored, marked, [NUMBER], "left")
+        return joined.where(F.col("gone").isNull()).drop("gone")
+
 
 def _one_delivery(
-    intake: Intake, fields: Sequence[str], pick: Callable[..., Column], order: Sequence[str]
+    intake: Intake, fields: Sequence[str], pick: Callable[[Column], Column], order: Sequence[str]
 ) -> DataFrame:
-    """The ``chosen`` kept delivery per value of ``fields``. Each task reduces its own first."""
+    """The ``order`` columns of one kept delivery per value of ``fields``."""
     groups = intake.deliveries.where(is_kept()).groupBy(*(f"record.{name}" for name in fields))
-    return groups.agg(pick(F.struct("delivery_id", "record"), F.struct(*order)).alias("chosen"))
+    return groups.agg(pick(F.struct(*order)).alias("chosen")).select(*fields, "chosen.*")
 
 
-def _write_changes(step: Transaction, intake: Intake, chosen: DataFrame, change: Column) -> None:
-    rows = chosen.select("chosen.record.*", change.alias("last_change"), "chosen.delivery_id")
-    step.write(transactions=Output(rows, [DATE]), quarantine=intake.quarantined())
-    step.replace(QUARANTINE, intake.rejected_ids())
+def _records(intake: Intake, chosen: DataFrame) -> DataFrame:
+    joined = intake.deliveries.join(chosen, "delivery_id")
+    return joined.select("record.*", "last_change", "delivery_id")

@@ -1,15 +1,18 @@
-"""Reading lake files under another schema than they were written with."""
+"""Reading lake files under another schema, or into another format, than they were written with."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lakepost.functions.records import is_complete, lacking_fields
 from lakepost.schemas import RecordSchema
 from lakepost.sinks.store import Store
-from lakepost.sources.datasets import Dataset, union_versions
+from lakepost.sources.avro_containers import read_containers
+from lakepost.sources.datasets import Dataset
 
 
 def scan_complete(
@@ -25,9 +28,39 @@ def scan_complete(
 
 
 def unify_versions(paths: Mapping[str, str], schema: RecordSchema, store: Store) -> DataFrame:
-    """Write Parquet datasets of several schema versions as one table, and return its rows."""
+    """Write Parquet datasets of several schema versions as one table, and return its rows.
+
+    A dataset may itself mix versions, and its name becomes its rows' ``origin``. A nullable column
+    that a file lacks is null. Any other difference in any file is refused.
+    """
     if not store.is_done("unify"):
-        versions = {origin: store.spark.read.parquet(path) for origin, path in paths.items()}
+        versions = [
+            Dataset(path, schema.struct)
+            .read_checked(store.spark, evolving=True)
+            .select(F.lit(origin).alias("origin"), "*")
+            for origin, path in paths.items()
+        ]
         with store.transaction("unify") as step:
-            step.write(records=union_versions(versions, schema.struct))
+            step.write(records=reduce(DataFrame.unionByName, versions))
+    return store.read("records")
+
+
+def migrate_containers(files: DataFrame, schema: RecordSchema, store: Store) -> DataFrame:
+    """Copy the records of a table of Avro files into one Parquet table, and return its rows.
+
+    A damaged file gives its leading whole blocks, marked as ``salvaged``. The table ``files`` lists
+    every file with its ``problem``, if it has one, and a later run passes over those that it lists.
+    """
+    if store.has_table("files"):
+        files = files.join(store.read("files"), "file_id", "left_anti")
+    found = read_containers(files, schema)
+    records = found.leading_records.select(
+        "file_id",
+        (F.col("place") + 1).alias("ordinal"),
+        "file_path",
+        *schema.columns,
+        F.col("damaged").alias("salvaged"),
+    )
+    with store.transaction(store.next_label("migrate")) as step:
+        step.write(records=records, files=found.files)
     return store.read("records")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lakepost.functions.sql_text import string_array
 from lakepost.operators.decoding import filled_names
+from lakepost.operators.salting import HotKeys
 from lakepost.schemas import RecordSchema
 from lakepost.workspace import stage
 
@@ -50,11 +51,15 @@ def cluster_shapes(
     best = costs.agg(F.min(F.struct("cost", "method"))["method"]).first()[0]
     means = means.where(F.col("method") == F.lit(best))
     squares = F.zip_with("shape", "mean_shape", lambda own, mean: (own - mean) * (own - mean))
+    # A few shapes hold most deliveries, and their lists of names are long.
+    digest = F.unhex(F.md5("filled")).alias("digest")
     placed = rivals.join(means, ["method", "cluster_no"]).select(
-        "filled", "n_fields", "cluster_no", _total(squares).alias("distance")
+        digest, "n_fields", "cluster_no", _total(squares).alias("distance")
     )
+    keyed = deliveries.select("delivery_id", digest)
+    joined = HotKeys(keyed, "digest").join(keyed, stage(placed, "placed-shapes"), ["digest"], "inner")
     return ShapeClusters(
-        deliveries=deliveries.join(stage(placed, "placed-shapes"), "filled").drop("filled"),
+        deliveries=joined.drop("digest"),
         means=means.select("cluster_no", "n_deliveries", "mean_shape"),
     )
 

@@ -33,16 +33,17 @@ def counter_gaps(records: DataFrame, key: str, counter: str) -> DataFrame:
 def compare_with_lake(records: DataFrame, lake: DataFrame, schema: RecordSchema) -> DataFrame:
     """Per ``delivery_id``: how many lake rows have its ``utrnno``, and how they compare with it.
 
-    The lake side of each join is reduced to one row per key first, so a transaction that is
-    frequent on both sides multiplies nothing. Only numbers and digests are shuffled.
+    The lake is scanned once, into counts by number, version and digest. These are rolled up to one
+    row per key for each join, so a transaction that is frequent on both sides multiplies nothing.
     """
     # Wrapped in a struct, a null version equals a null version.
     version, digest = F.struct("utrnno_mq").alias("version"), record_digest(schema).alias("digest")
-    stored = lake.where("utrnno IS NOT NULL").select("utrnno", version, digest)
+    contents = lake.where("utrnno IS NOT NULL").groupBy("utrnno", version, digest).count()
+    stored = stage(contents, "stored-digests")
     checked = stage(records.select("delivery_id", "utrnno", version, digest), "digests")
     hot = HotKeys(checked, "utrnno")
     for name, alike in {"n_stored": [], "n_of_version": ["version"], "n_equal": ["digest"]}.items():
-        counts = stored.groupBy("utrnno", *alike).agg(F.count("*").alias(name))
+        counts = stored.groupBy("utrnno", *alike).agg(F.sum("count").alias(name))
         checked = hot.join(checked, counts, ["utrnno", *alike], "left")
     status = (
         F.when(F.col("utrnno").isNull(), "no_number")

@@ -18,7 +18,7 @@ from lakepost.functions.plain_json import is_plain
 from lakepost.functions.records import lacking_fields
 from lakepost.functions.sql_text import let, string_array
 from lakepost.operators.evaluation import computed_once
-from lakepost.schemas import RecordSchema
+from lakepost.schemas import Field, RecordSchema
 
 # Why a payload is not valid. The first that applies is given.
 NO_PAYLOAD = "no_payload"
@@ -29,9 +29,19 @@ MISSING_FIELD = "missing_field"
 
 def require_decodable(schema: RecordSchema) -> None:
     """Refuse a schema with a type that messages cannot carry."""
-    unsupported = [f.name for f in schema.fields if not (f.is_string or f.is_integer)]
-    if unsupported:
-        raise SchemaError(f"messages can only carry int, long and string fields: {unsupported}")
+
+    def is_carried(field: Field) -> bool:
+        is_plain_json = field.has_column and field.avro_type in strict_json.CARRIED_TYPES
+        return is_plain_json and all(map(is_carried, field.parts))
+
+    if unsupported := [field.name for field in schema.fields if not is_carried(field)]:
+        raise SchemaError(f"bytes, logical types and unions have no plain JSON form: {unsupported}")
+
+
+def require_flat(schema: RecordSchema) -> None:
+    """Refuse a schema with other fields than integers and strings."""
+    if others := [f.name for f in schema.fields if not (f.is_string or f.is_integer)]:
+        raise SchemaError(f"this job takes only int, long and string fields, not {others}")
 
 
 def decode(
@@ -39,9 +49,11 @@ def decode(
 ) -> DataFrame:
     """Add ``reason``, ``bad_fields`` and ``record`` to messages with a JSON ``payload``.
 
-    A valid payload is one strict JSON object with no name twice. Each field of the schema is a
-    JSON string or an in-range integer literal as declared, or, if nullable, null or absent. Names
-    count at the top level only and are case-sensitive; those outside the schema are ignored.
+    A valid payload is one strict JSON object with no name twice. Each field of the schema has
+    a value of its type or, if nullable, is null or absent. Nothing is coerced: an integer is an
+    in-range integer literal, a double any finite number, a boolean ``true`` or ``false``, an enum
+    one of its symbols, and the same holds within lists, maps and records. Names are case-sensitive;
+    those outside the schema are ignored.
 
     ``only`` names the fields that the caller needs. Other nullable ones are checked, but not read.
     """

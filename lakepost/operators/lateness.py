@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lakepost.errors import OptionError
 from lakepost.functions import clock
 from lakepost.operators.ordered import max_before, min_before, with_running
+from lakepost.operators.salting import HotKeys
 from lakepost.sources.queues import ARRIVAL_ORDER, message_time
 from lakepost.workspace import stage
 
@@ -54,7 +55,8 @@ def with_timeliness(
         .when((before >= end) | (arrival > F.col("closed_by")), LATE)
         .otherwise(ON_TIME)
     )
-    triaged = windowed.join(_deadlines(windowed, width, allowed), "window_start")
+    deadlines = _deadlines(windowed, width, allowed)
+    triaged = HotKeys(windowed, "window_start").join(windowed, deadlines, ["window_start"], "inner")
     return triaged.select(*windowed.columns, timeliness.alias("timeliness"))
 
 

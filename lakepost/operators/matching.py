@@ -47,7 +47,7 @@ def match_scores(events: DataFrame, within: timedelta) -> DataFrame:
 
     return (
         timeline.where(~is_score)
-        .groupBy(F.col("event_id").alias("delivery_id"), "utrnno")
+        .groupBy(F.col("event_id").alias("delivery_id"), "utrnno", "event_ts")
         .agg(
             n_scores.alias("n_scores"),
             if_matched(F.col("nearest.event_id")).alias("summary_id"),

@@ -7,11 +7,13 @@ rows, so a slice has just that many possible outcomes:
 1. every slice lists those outcomes, from the sizes of its rows alone;
 2. one pass over a key's lists picks the true outcome, slice by slice;
 3. every slice numbers its own batches, now that it knows how it is entered.
+
+These steps see only sort columns and sizes. The elements stay in the JVM and meet their places last.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 from lakepost.errors import require_positive
 from lakepost.operators.slices import SLICE, Slices
 from lakepost.session import ship_with_tasks
+from lakepost.workspace import stage
 
 ship_with_tasks(__name__)
 
@@ -43,18 +46,19 @@ def pack_batches(
     require_positive(max_records=max_records, max_bytes=max_bytes)
     packer = _Packer(max_records, max_bytes)
     slices = Slices.even(elements, keys, order)
-    part = slices.part
-    sized = elements.withColumn("_bytes", F.octet_length("element"))
+    part, point = slices.part, [*keys, *order, "_bytes"]
+    sized = elements.select(*keys, *order, F.octet_length("element").alias("_bytes"), "element")
+    sizes = stage(sized.select(*point), "sizes") if slices.count > 1 else sized.select(*point)
 
     def numbered(rows: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy(*part).orderBy(*order)
+        in_order = Window.partitionBy(*part).orderBy(*order, "_bytes")
         return slices.distribute(rows).withColumn("_place", F.row_number().over(in_order))
 
-    rows, entry = numbered(sized), F.lit(packer.nothing_open).cast("array<long>")
+    rows, entry = numbered(sizes), F.lit(packer.nothing_open).cast("array<long>")
     if slices.count > 1:
         part_type = rows.select(*part).schema.toNullable().toDDL()
         outcomes = (
-            numbered(slices.of_cut_keys(sized))
+            numbered(slices.of_cut_keys(sizes))
             .select(*part, "_place", "_bytes")
             .groupBy(*part)
             .applyInArrow(lambda run: packer.list_outcomes(run), f"{part_type}, {_OUTCOMES}")
@@ -64,11 +68,19 @@ def pack_batches(
         )
         rows, entry = slices.carry_in(rows, entries), F.coalesce("_entry", entry)
 
-    ordered = rows.sortWithinPartitions(*part, *order).select(
-        *keys, "element", "_bytes", F.when(F.col("_place") == 1, entry).alias("_entry")
+    place_type = f"{sizes.schema.toNullable().toDDL()}, batch long, ordinal int"
+    entered = rows.withColumn("_entry", F.when(F.col("_place") == 1, entry)).groupBy(*part)
+    places = entered.applyInArrow(lambda run: packer.number_batches(run), place_type)
+
+    # Rows that tie in order and size can take each other's places, so they are paired off.
+    place = F.when(F.col("batch").isNotNull(), F.struct("batch", "ordinal"))
+    met = sized.unionByName(places, allowMissingColumns=True).groupBy(*point)
+    listed = met.agg(
+        F.sort_array(F.collect_list("element")).alias("element"),
+        F.sort_array(F.collect_list(place)).alias("place"),
     )
-    result_type = ordered.select(*keys, "element").schema.toNullable().toDDL()
-    return ordered.mapInArrow(packer.number_batches, f"{result_type}, batch long, ordinal int")
+    paired = listed.select(*keys, F.inline(F.arrays_zip("element", "place")))
+    return paired.select(*keys, "element", "place.*")
 
 
 @dataclass(frozen=True)
@@ -84,18 +96,16 @@ class _Packer:
 
     def list_outcomes(self, run: pa.Table) -> pa.Table:
         n = run.num_rows
-        before = np.concatenate([[0], np.cumsum(run.sort_by("_place")["_bytes"].to_numpy())])
-        places = np.arange(n)
-        fitting = np.searchsorted(before, before[:-1] + self.max_bytes, side="right") - 1
-        following = np.clip(fitting, places + 1, places + self.max_records).tolist()
-        opened, last = [1] * n, places.tolist()
-        for start in reversed(range(n)):
-            if (after := following[start]) < n:
-                opened[start], last[start] = opened[after] + 1, last[after]
-        outcomes = [
-            [before[start + 1], opened[start], n - last[start], before[n] - before[last[start]]]
-            for start in range(min(n, self.max_records, fitting[0] + 1))
-        ]
+        before, following = self._greedy_steps(run.sort_by("_place"))
+        # Doubling each row's step leads to the last batch that follows from one opened there.
+        is_last = following == n
+        last, n_steps = np.where(is_last, np.arange(n), following), (~is_last).astype(np.int64)
+        starts = np.arange(min(n, self.max_records, following[0] + 1))
+        while not is_last[last[starts]].all():
+            last, n_steps = last[last], n_steps + n_steps[last]
+        ends = last[starts]
+        columns = before[starts + 1], n_steps[starts] + 1, n - ends, before[n] - before[ends]
+        outcomes = np.column_stack(columns).tolist()
         summary = run.drop_columns(["_place", "_bytes"]).slice(0, 1)
         return summary.append_column("_n_rows", [[n]]).append_column("_outcomes", [[outcomes]])
 
@@ -114,22 +124,25 @@ class _Packer:
                 batch += opened
         return runs.drop_columns(["_n_rows", "_outcomes"]).append_column("_entry", [entries])
 
-    def number_batches(self, chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batch, records, used = self.nothing_open
-        for chunk in chunks:
-            starts = np.flatnonzero(chunk["_entry"].is_valid()).tolist()
-            entries = {place: chunk["_entry"][place].as_py() for place in starts}
-            batches, ordinals = [], []
-            for place, size in enumerate(chunk["_bytes"].to_numpy().tolist()):
-                if place in entries:
-                    batch, records, used = entries[place]
-                if records == self.max_records or used + size > self.max_bytes:
-                    batch, records, used = batch + 1, 0, 0
-                records, used = records + 1, used + size
-                batches.append(batch)
-                ordinals.append(records)
-            yield (
-                chunk.drop_columns(["_bytes", "_entry"])
-                .append_column("batch", pa.array(batches, pa.int64()))
-                .append_column("ordinal", pa.array(ordinals, pa.int32()))
-            )
+    def number_batches(self, run: pa.Table) -> pa.Table:
+        run, n = run.sort_by("_place"), run.num_rows
+        batch, records, used = run["_entry"][0].as_py()
+        before, following = self._greedy_steps(run)
+        fitting = np.searchsorted(before[1:], self.max_bytes - used, side="right")
+        starts, step = np.array([min(fitting, self.max_records - records)]), np.append(following, n)
+        while starts[-1] < n:
+            starts, step = np.append(starts, step[starts]), step[step]
+
+        places = np.arange(n)
+        n_opened = np.searchsorted(starts, places, side="right")
+        ordinals = places - np.append(-records, starts)[n_opened] + 1
+        own = [name for name in run.column_names if name not in (SLICE, "_place", "_entry")]
+        numbered = run.select(own).append_column("batch", pa.array(batch + n_opened))
+        return numbered.append_column("ordinal", pa.array(ordinals, pa.int32()))
+
+    def _greedy_steps(self, run: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes before each row, and where the next batch opens if one opens at that row."""
+        before = np.append(0, np.cumsum(run["_bytes"].to_numpy(), dtype=np.int64))
+        places = np.arange(run.num_rows)
+        fitting = np.searchsorted(before, before[:-1] + self.max_bytes, side="right") - 1
+        return before, np.clip(fitting, places + 1, places + self.max_records)

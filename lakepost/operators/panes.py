@@ -1,27 +1,43 @@
 """Panes that open at their first row and close a fixed delay later.
 
 Each pane starts at the first row that the one before did not take, so the starts form a chain.
-Only a few rows can be links of it, though. Time is cut into cells as long as the delay, of which
-each holds at most one start, and the chain is followed through the earliest instants of every
-cell. If it runs past those in some cell, the cells are laid anew from the last start found, which
-puts the next starts at the front of their cells again. Steady traffic needs one or two passes.
+Only a few rows can be links of it, though. Time is cut into cells no longer than the delay, of
+which each holds at most one start, and the chain is followed through the earliest instants of every
+cell. That works as long as the starts lie at the front of their cells.
+
+The first pass lays the cells evenly, which suits steady and sparse traffic. A pause in busy traffic
+shifts all later starts. So if the chain is lost, its rest is forecast from a coarse outline of the
+traffic, which shows every pause at once, and the second pass lays a cell at each forecast start.
+A key's task only streams through outlines and cell fronts, whose size is bounded for each pane.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import timedelta
-from functools import reduce
+from functools import partial, reduce
+from itertools import batched, groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from lakepost.errors import require_positive
 from lakepost.functions import clock
+from lakepost.session import ship_with_tasks
 from lakepost.workspace import stage
 
-# One pass looks at so many instants of a cell, and so many cells of a key.
+ship_with_tasks(__name__)
+
+# One pass looks at so many instants of a cell.
 LOOKAHEAD = 1000
+# The outline has the first and last instant of so many stretches per delay.
+OUTLINE_STRETCHES = 256
+
+_ROWS_AT_ONCE = 256
 
 
 def find_panes(
@@ -37,88 +53,110 @@ def find_panes(
 
     ``last_panes`` has the latest pane of each key from earlier rows; the chains go on from there.
     Neither keys nor times may be null. ``origin``, in microseconds since the epoch, is where the
-    cells of a new key are laid from; the time of the first row saves a pass.
+    cells of a new key are laid from; the time of the first row may save a pass.
     """
     length = clock.in_micros(delay)
     require_positive(delay_microseconds=length, lookahead=lookahead)
     instants = rows.select(*keys, clock.to_micros(F.col(time)).alias("at"))
     if last_panes is None:
-        pending = instants.withColumns({"last_no": F.lit(-1), "due": F.lit(None).cast("long")})
+        pending = instants.withColumns({"next_no": F.lit(0), "due": F.lit(None).cast("long")})
     else:
         due = (clock.to_micros(F.col("pane_start")) + length).alias("due")
-        known = last_panes.select(*keys, F.col("pane_no").alias("last_no"), due)
-        pending = instants.join(known, list(keys), "left").fillna({"last_no": -1})
-
-    passes = []
-    while True:
-        followed = _follow_chains(pending, keys, origin, length, lookahead)
-        passes.append(stage(followed, "pane-starts"))
-        stalled = passes[-1].where("stalled")
-        if stalled.isEmpty():
-            break
-        reached = stalled.select(
-            *keys,
-            (F.col("last_no") + F.size("starts")).alias("last_no"),
-            (F.array_max("starts") + length).alias("due"),
-        )
-        pending = instants.join(reached, list(keys))
-
-    found = reduce(DataFrame.union, passes).select(*keys, "last_no", F.posexplode("starts"))
-    return found.select(
-        *keys,
-        (F.col("last_no") + F.col("pos") + 1).cast("long").alias("pane_no"),
-        clock.from_micros(F.col("col")).alias("pane_start"),
-    )
+        known = last_panes.select(*keys, (F.col("pane_no") + 1).alias("next_no"), due)
+        pending = instants.join(known, list(keys), "left").fillna({"next_no": 0})
+    pending = pending.where("due IS NULL OR at >= due").distinct()
+
+    even = clock.floor_div(F.col("at") - F.coalesce("due", F.lit(origin)), length)
+    passes = [_follow_chains(pending.withColumn("cell", even), keys, length, lookahead)]
+    while not (lost := passes[-1].where("lost")).isEmpty():
+        reached = lost.select(*keys, F.col("pane_no").alias("next_no"), F.col("start").alias("due"))
+        rest = pending.select(*keys, "at").join(reached, list(keys)).where("at >= due")
+        pending = stage(rest, "instants")
+        in_cells = _in_cells(pending, _forecast(pending, keys, length), keys, "at", "cell", length)
+        passes.append(_follow_chains(in_cells, keys, length, lookahead))
+
+    found = reduce(DataFrame.union, passes).where("NOT lost")
+    return found.select(*keys, "pane_no", clock.from_micros(F.col("start")).alias("pane_start"))
 
 
 def assign_panes(
     rows: DataFrame, panes: DataFrame, keys: Sequence[str], time: str, delay: timedelta
 ) -> DataFrame:
-    """Add each row's ``pane_no`` and ``pane_start``. A row meets at most two candidate panes."""
-    length = clock.in_micros(delay)
-    first_cell = clock.floor_div(clock.to_micros(F.col("pane_start")), length)
-    by_cell = panes.withColumn("_cell", F.explode(F.array(first_cell, first_cell + 1)))
-    in_cells = rows.withColumn("_cell", clock.floor_div(clock.to_micros(F.col(time)), length))
-    waited = clock.micros_between(F.col("pane_start"), F.col(time))
-    candidates = in_cells.join(by_cell, [*keys, "_cell"])
-    return candidates.where(waited.between(0, length - 1)).drop("_cell")
+    """Add each row's ``pane_no`` and ``pane_start``."""
+    timed = rows.withColumn("_at", clock.to_micros(F.col(time)))
+    started = panes.withColumn("_start", clock.to_micros(F.col("pane_start")))
+    placed = _in_cells(timed, started, keys, "_at", "_start", clock.in_micros(delay))
+    return placed.drop("_at", "_start")
+
+
+def _in_cells(
+    rows: DataFrame, cells: DataFrame, keys: Sequence[str], at: str, start: str, length: int
+) -> DataFrame:
+    """Join each row with the cell that holds it. A row meets at most two candidates."""
+    first_slot = clock.floor_div(F.col(start), length)
+    by_slot = cells.withColumn("_slot", F.explode(F.array(first_slot, first_slot + 1)))
+    in_slots = rows.withColumn("_slot", clock.floor_div(F.col(at), length))
+    candidates = in_slots.join(by_slot, [*keys, "_slot"])
+    return candidates.where((F.col(at) - F.col(start)).between(0, length - 1)).drop("_slot")
 
 
 def _follow_chains(
-    pending: DataFrame, keys: Sequence[str], origin: int, length: int, lookahead: int
+    in_cells: DataFrame, keys: Sequence[str], length: int, lookahead: int
 ) -> DataFrame:
-    """Per key, the ``starts`` that this pass proves, and whether it ``stalled`` before the end."""
-    chain = [*keys, "last_no", "due"]
-    cell = clock.floor_div(F.col("at") - F.coalesce("due", F.lit(origin)), length)
-    heads = (
-        pending.where("due IS NULL OR at >= due")
-        .distinct()
-        .withColumn("cell", cell)
-        .withColumn("nth", F.row_number().over(Window.partitionBy(*keys, "cell").orderBy("at")))
-        .where(F.col("nth") <= lookahead)
-        .groupBy(*chain, "cell")
-        .agg(F.sort_array(F.collect_list("at")).alias("head"))
-        .withColumn("nth", F.row_number().over(Window.partitionBy(*keys).orderBy("cell")))
+    """The panes that one pass proves. A row that is ``lost`` tells when the next one is due."""
+    fronts = (
+        in_cells.withColumn("nth", F.row_number().over(Window.partitionBy(*keys, "cell").orderBy("at")))
         .where(F.col("nth") <= lookahead)
-        .groupBy(*chain)
-        .agg(F.sort_array(F.collect_list("head")).alias("heads"))
-    )
-    next_due = f"try_element_at(walk.starts, -1) + {length}L"
-    walked = heads.withColumn(
-        "walk",
-        F.expr(f"""
-            aggregate(
-                slice(heads, 2, {lookahead}),
-                named_struct('starts', array(get(get(heads, 0), 0)), 'stalled', false),
-                (walk, head) -> CASE
-                    WHEN walk.stalled THEN walk
-                    WHEN array_max(head) < {next_due}
-                    THEN named_struct('starts', walk.starts, 'stalled', size(head) = {lookahead})
-                    ELSE named_struct(
-                        'starts',
-                        array_append(walk.starts, array_min(filter(head, at -> at >= {next_due}))),
-                        'stalled', false)
-                END)"""),
+        .groupBy(*keys, "next_no", "due", "cell")
+        .agg(F.sort_array(F.collect_list("at")).alias("instants"))
     )
-    stalled = F.col("walk.stalled") | (F.size("heads") == lookahead)
-    return walked.select(*keys, "last_no", "walk.starts", stalled.alias("stalled"))
+    return stage(_walk(fronts, keys, partial(_proven_starts, length, lookahead)), "pane-starts")
+
+
+def _forecast(pending: DataFrame, keys: Sequence[str], length: int) -> DataFrame:
+    """Where panes would start, each as a ``cell``, if no stretch of the outline had a gap."""
+    stretch = clock.floor_div(F.col("at"), max(1, length // OUTLINE_STRETCHES)).alias("cell")
+    bounds = F.array(F.min("at"), F.max("at")).alias("instants")
+    outline = pending.groupBy(*keys, "next_no", "due", stretch).agg(bounds)
+    starts = _walk(outline, keys, partial(_likely_starts, length))
+    return starts.select(*keys, F.col("start").alias("cell"))
+
+
+def _proven_starts(
+    length: int, lookahead: int, due: int | None, fronts: Iterable[list[int]]
+) -> Iterator[tuple[int, bool]]:
+    for front in fronts:
+        place = 0 if due is None else bisect_left(front, due)
+        if place == lookahead:
+            yield due, True
+            return
+        if place < len(front):
+            yield front[place], False
+            due = front[place] + length
+
+
+def _likely_starts(length: int, due: int, outline: Iterable[list[int]]) -> Iterator[tuple[int, bool]]:
+    for first, last in outline:
+        if last >= due:
+            yield max(due, first), False
+            due = max(due, first) + length
+
+
+def _walk(cells: DataFrame, keys: Sequence[str], starts_of: Callable[..., Iterator]) -> DataFrame:
+    """Number the starts that ``starts_of(due, each cell's instants in order)`` finds for a key."""
+    added = "0L pane_no", "0L start", "false lost"
+    schema = cells.select(*keys).selectExpr("*", *added).schema.toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def panes(chunks: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        parts = (c.slice(n, _ROWS_AT_ONCE) for c in chunks for n in range(0, len(c), _ROWS_AT_ONCE))
+        rows = (row for part in parts for row in part.to_pylist())
+        for (*key, next_no, due), own in groupby(rows, itemgetter(*keys, "next_no", "due")):
+            starts = starts_of(due, (row["instants"] for row in own))
+            yield from ((*key, pane_no, *start) for pane_no, start in enumerate(starts, next_no))
+
+    def walk(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(panes(chunks), _ROWS_AT_ONCE):
+            yield pa.record_batch(list(zip(*some)), schema=arrow_schema)
+
+    return cells.repartition(*keys).sortWithinPartitions(*keys, "cell").mapInArrow(walk, schema)

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from lakepost.functions import strict_json
 from lakepost.functions.sql_text import let, literal
-from lakepost.operators.decoding import NOT_OBJECT, WRONG_TYPE, check_required, wrongly_typed
+from lakepost.operators.decoding import (
+    NOT_OBJECT,
+    WRONG_TYPE,
+    check_required,
+    require_flat,
+    wrongly_typed,
+)
 from lakepost.operators.evaluation import computed_once
 from lakepost.schemas import RecordSchema
 
@@ -23,6 +29,7 @@ def decode_with_repairs(messages: DataFrame, schema: RecordSchema) -> DataFrame:
 
     This is slower than plain decoding, so give it the quarantined rows only.
     """
+    require_flat(schema)
     parsed = messages.withColumn("_members", F.expr(strict_json.members("payload")))
     beyond_repair = F.map_keys(F.map_filter("_repairs", lambda _, text: text.isNull()))
     is_wrong = F.size(beyond_repair) > 0
@@ -43,10 +50,13 @@ def _repairs(schema: RecordSchema) -> Column:
         "from_json(_text, 'map<string, string>')",
         f"if(size(_tagged) = 1, _tagged[{strict_json.declared_type('_name', schema)}], NULL)",
     )
+    # The parser drops the sign of -0, so it is looked up in a payload with -1 in its place.
+    signed = strict_json.members(r"regexp_replace(payload, r':\s*+-0', ':-1')")
+    as_written = f"if(_text = '0' AND ({signed})[_name] = '-1', '-0', _text)"
     attempt = f"""
         CASE WHEN startswith(_text, '{{') THEN {untagged}
              WHEN {strict_json.is_string("_text")} THEN {strict_json.unmarked("_text")}
-             WHEN {strict_json.is_digits("_text")} THEN {strict_json.marked("_text")}
+             WHEN {strict_json.is_digits("_text")} THEN {strict_json.marked(as_written)}
         END"""
     suits = strict_json.suits_field("_attempt", "_name", schema)
     repair = let("_attempt", attempt, f"if({suits}, _attempt, NULL)")

@@ -94,7 +94,7 @@ class Slices:
             F.transform("cuts", lambda cut: F.to_json(cut, _EXACT_TIMES)),
             F.transform("cuts._point", lambda row: F.xxhash64(*(row[k] for k in keys or order))),
         ).first()
-        return cls(keys, order, texts, cuts.schema, sorted(set(hashes)))
+        return cls(keys, order, texts, cuts.schema.toNullable(), sorted(set(hashes)))
 
     @property
     def count(self) -> int:

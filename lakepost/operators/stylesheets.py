@@ -6,25 +6,16 @@ Stylesheets run in secure mode, so they can neither read files nor call Java.
 
 from __future__ import annotations
 
-import io
-import zipfile
-from importlib import resources
-from weakref import WeakSet
-
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakepost.errors import OptionError
-from lakepost.files import Location
+from lakepost.jvm import java_class
 from lakepost.operators.xml_decoding import with_body_text
-from lakepost.workspace import new_folder
 
-_CLASS = "lakepost.Stylesheet"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-_equipped: WeakSet[SparkSession] = WeakSet()
-
 
 def transform(messages: DataFrame, stylesheet: str) -> DataFrame:
     """Add the stylesheet's output as ``payload``, and a ``status`` that says why there is none.
@@ -33,30 +24,15 @@ def transform(messages: DataFrame, stylesheet: str) -> DataFrame:
     or the stylesheet terminates on it. A faulty stylesheet is refused before any message is read.
     """
     spark, source = messages.sparkSession, F.lit(stylesheet)
-    _equip(spark)
-    compiles = F.reflect(F.lit(_CLASS), F.lit("check"), source)
+    processor = java_class(spark, __package__, "Stylesheet")
+    compiles = F.reflect(processor, F.lit("check"), source)
     try:
         spark.range(1, numPartitions=1).select(compiles).first()
     except Py4JJavaError as error:
         raise OptionError("the stylesheet does not compile") from error
 
     text, decoded = F.ltrim("body_text", F.lit(_BYTE_ORDER_MARK)), F.col("status") == "ok"
-    payload = F.when(decoded, F.try_reflect(F.lit(_CLASS), F.lit("apply"), source, text))
+    payload = F.when(decoded, F.try_reflect(processor, F.lit("apply"), source, text))
     status = F.when(decoded & F.col("payload").isNull(), "refused").otherwise(F.col("status"))
     converted = with_body_text(messages).withColumn("payload", payload)
     return converted.withColumn("status", status).drop("body_text")
-
-
-def _equip(spark: SparkSession) -> None:
-    """Compile the Java class with Spark's own compiler, and hand it to the executors."""
-    if spark in _equipped:
-        return
-    compiler = getattr(spark._jvm, "org.codehaus.janino.SimpleCompiler")()
-    compiler.cook(resources.files(__package__).joinpath("Stylesheet.java").read_text())
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as jar:
-        jar.writestr(f"{_CLASS.replace('.', '/')}.class", bytes(compiler.getBytecodes()[_CLASS]))
-    path = f"{new_folder(spark, 'stylesheet')}.jar"
-    Location(spark, path).publish(archive.getvalue())
-    spark.sql(f'ADD JAR "{path}"')
-    _equipped.add(spark)

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from xml.etree import ElementTree
 from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from lakepost.functions import charsets
-from lakepost.operators import decoding
+from lakepost.operators.decoding import WRONG_TYPE, check_required, require_flat
 from lakepost.schemas import RecordSchema
 from lakepost.session import ship_with_tasks
 
@@ -22,6 +24,7 @@ ship_with_tasks(__name__)
 UNREADABLE = "unreadable"
 
 _INTEGER = re.compile(r"(-?)0*([0-9]{1,19})")
+_INTEGER_LIMITS = {"int": 2**31, "long": 2**63}
 
 
 def with_body_text(messages: DataFrame) -> DataFrame:
@@ -37,26 +40,21 @@ def with_body_text(messages: DataFrame) -> DataFrame:
     return decoded.withColumn("status", status)
 
 
-def to_json(
-    messages: DataFrame, schema: RecordSchema, root_tag: str, typed: bool = False
-) -> DataFrame:
+def to_json(messages: DataFrame, schema: RecordSchema, root_tag: str) -> DataFrame:
     """Add ``payload``: the root's children that are fields, as a JSON object in schema order.
 
-    Of repeated children the last counts. All values are strings, unless ``typed`` asks for numbers
-    where an integer field holds digits. The payload is null unless the body decodes faultlessly to
-    well-formed XML with that root.
+    Of repeated children the last counts, and all values are strings. The payload is null unless
+    the body decodes faultlessly to well-formed XML with that root.
 
     Spark's own XML functions trim text, accept some malformed documents or fail the job on them,
     so this step uses the expat parser on Arrow batches.
     """
     places = {name: place for place, name in enumerate(schema.names)}
-    integers = {field.name for field in schema.fields if typed and field.is_integer}
 
     @F.arrow_udf("string")
     def convert(texts: pa.Array) -> pa.Array:
         encode = json.JSONEncoder(ensure_ascii=False, separators=(",", ":")).encode
-        roots = (_parse(text, root_tag) for text in texts.to_pylist())
-        found = (None if root is None else _fields(root, places, integers) for root in roots)
+        found = (_fields(_parse(text, root_tag), places) for text in texts.to_pylist())
         return pa.array([None if each is None else encode(each) for each in found], pa.string())
 
     text = charsets.decode(F.col("body"), F.col("charset_name"))
@@ -64,14 +62,28 @@ def to_json(
 
 
 def decode(messages: DataFrame, schema: RecordSchema, root_tag: str) -> DataFrame:
-    """Add ``reason``, ``bad_fields`` and ``record``, as for JSON messages.
+    """Add ``reason``, ``bad_fields`` and ``record``, as for JSON messages, from one parse.
 
     An absent child and an empty integer are null. Other integer text must be ASCII digits with an
-    optional minus and in range. A body that gives no JSON at all is ``unreadable``.
+    optional minus and in range. A body for which :func:`to_json` gives null is ``unreadable``.
     """
-    decoded = decoding.decode(to_json(messages, schema, root_tag, typed=True), schema)
-    reason = F.when(F.col("reason") == decoding.NO_PAYLOAD, UNREADABLE).otherwise(F.col("reason"))
-    return decoded.withColumn("reason", reason).drop("payload")
+    require_flat(schema)
+    places = {name: place for place, name in enumerate(schema.names)}
+    limits = {f.name: _INTEGER_LIMITS[f.avro_type] for f in schema.fields if f.is_integer}
+    as_sent = T.StructType([T.StructField(f.name, f.spark_type) for f in schema.fields])
+    as_stored = T.StructType([T.StructField(f.column, f.spark_type) for f in schema.fields])
+    verdict = T.StructType.fromDDL("reason string, bad_fields string").add("record", as_sent)
+    arrow_verdict = pa.struct(to_arrow_schema(verdict))
+
+    @F.arrow_udf(verdict)
+    def parse(texts: pa.Array) -> pa.Array:
+        found = (_fields(_parse(text, root_tag), places) for text in texts.to_pylist())
+        return pa.array([_typed(each, limits) for each in found], arrow_verdict)
+
+    # Spark would repeat a deterministic function below any filter on its result.
+    parsed = parse.asNondeterministic()(charsets.decode(F.col("body"), F.col("charset_name")))
+    decoded = messages.withColumn("_parsed", parsed).select(*messages.columns, "_parsed.*")
+    return check_required(decoded.withColumn("record", F.col("record").cast(as_stored)), schema)
 
 
 def _parse(text: str | None, root_tag: str) -> ElementTree.Element | None:
@@ -97,19 +109,28 @@ def _refuse_doctype(*declaration: object) -> None:
     raise expat.ExpatError("a message must not declare a document type")
 
 
-def _fields(
-    root: ElementTree.Element, places: Mapping[str, int], integers: Collection[str]
-) -> dict[str, str | int | None]:
+def _fields(root: ElementTree.Element | None, places: Mapping[str, int]) -> dict[str, str] | None:
+    if root is None:
+        return None
     texts = {
         child.tag: "".join(child.itertext()) if len(child) else child.text or ""
         for child in root
         if child.tag in places
     }
-    in_order = sorted(texts, key=places.get)
-    return {name: _number(texts[name]) if name in integers else texts[name] for name in in_order}
-
-
-def _number(text: str) -> str | int | None:
-    """The number that the text spells, null for no text, or else the text as it is."""
-    digits = _INTEGER.fullmatch(text)
-    return int(digits[1] + digits[2]) if digits else text or None
+    return {name: texts[name] for name in sorted(texts, key=places.get)}
+
+
+def _typed(texts: dict[str, str] | None, limits: Mapping[str, int]) -> dict:
+    if texts is None:
+        return {"reason": UNREADABLE}
+    record, wrong = {}, []
+    for name, text in texts.items():
+        if name not in limits:
+            record[name] = text
+        elif digits := _INTEGER.fullmatch(text):
+            record[name] = int(digits[1] + digits[2])
+            if not -limits[name] <= record[name] < limits[name]:
+                wrong.append(name)
+        elif text:
+            wrong.append(name)
+    return {"reason": WRONG_TYPE, "bad_fields": ",".join(wrong)} if wrong else {"record": record}

@@ -38,7 +38,7 @@ def export_data(spark: SparkSession, data_dir: str, spec: ExportSpec = SCORE_EXP
     A queue takes few large messages far faster than many small ones. Returns the outbox: one row
     for each message, with its shard, its number in the shard and its record count.
     """
-    scores = tables.read(spark, data_dir, "score_summaries")
+    scores = spec.read(spark, tables.dataset(data_dir, "score_summaries"))
     return exporting.export_data(scores, spec, tables.new_store(spark, "export")).select(*_MESSAGE)
 
 
@@ -65,8 +65,8 @@ def export_random_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     This is the export for data without a usable key: the shards are even whatever the texts are.
     Returns one row for each record, with its element and its place in a message.
     """
-    scores = tables.read_with_draw(spark, data_dir, "score_summaries")
     spec, store = replace(SCORE_EXPORT, order_by=[DRAW]), tables.new_store(spark, "export-random")
+    scores = spec.read(spark, tables.dataset(data_dir, "score_summaries"), "summary_id")
     return exporting.export_traced(scores, spec, ["summary_id"], store)
 
 
@@ -96,7 +96,7 @@ def export_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     Each of the three is a step of its own, told by ``phase``, so a receiver never sees a count or a
     marker ahead of the data, even after a restart.
     """
-    scores = tables.read(spark, data_dir, "score_summaries")
+    scores = SCORE_EXPORT.read(spark, tables.dataset(data_dir, "score_summaries"))
     sent = exporting.export_run(scores, SCORE_EXPORT, tables.new_store(spark, "export-run"))
     return sent.select("phase", *_MESSAGE)
 
@@ -107,8 +107,8 @@ def export_first_line(spark: SparkSession, data_dir: str) -> DataFrame:
     Receivers that read one line get exactly this. ``n_whole`` and ``was_cut`` show what it costs;
     :func:`export_single_line` serves the same receivers without the loss.
     """
-    scores = tables.read(spark, data_dir, "score_summaries")
     spec = replace(SCORE_EXPORT, line_breaks="cut")
+    scores = spec.read(spark, tables.dataset(data_dir, "score_summaries"))
     sent = exporting.export_data(scores, spec, tables.new_store(spark, "export"))
     return sent.select("shard", "batch", "n_records", "n_whole", "was_cut", "payload")
 
@@ -123,7 +123,6 @@ def export_card_field(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It shows an export of a nullable number from a wide table, of which two columns are read.
     """
-    cards = tables.read_with_draw(spark, data_dir, "card_transactions")
     spec = ExportSpec(
         source_field="reqamt",
         root_tag="amounts",
@@ -132,6 +131,7 @@ def export_card_field(spark: SparkSession, data_dir: str) -> DataFrame:
         order_by=["utrnno", "reqamt", DRAW],
         queue="OUT.CARDS",
     )
+    cards = spec.read(spark, tables.dataset(data_dir, "card_transactions"))
     return exporting.export_data(cards, spec, tables.new_store(spark, "export")).select(*_MESSAGE)
 
 
@@ -140,7 +140,6 @@ def export_binary_field(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The receiver can so restore the bytes without knowing their character set, commas apart.
     """
-    bodies = tables.read(spark, data_dir, "xml_messages")
     spec = ExportSpec(
         source_field="body",
         root_tag="bodies",
@@ -149,6 +148,7 @@ def export_binary_field(spark: SparkSession, data_dir: str) -> DataFrame:
         order_by=["message_no"],
         queue="OUT.BODIES",
     )
+    bodies = spec.read(spark, tables.dataset(data_dir, "xml_messages"))
     return exporting.export_data(bodies, spec, tables.new_store(spark, "export")).select(*_MESSAGE)
 
 
@@ -157,8 +157,6 @@ def export_keyed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A receiver can then work terminal by terminal. The busiest one is still shared among tasks.
     """
-    cards = tables.read_with_draw(spark, data_dir, "card_transactions")
-    keyed = cards.withColumn("batch_key", F.coalesce("atmid", F.lit("")))
     spec = ExportSpec(
         source_field="utrnno",
         target_field="txn",
@@ -168,6 +166,8 @@ def export_keyed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
         order_by=["switch_date", "switch_time", "utrnno", DRAW],
         queue="OUT.CARDS",
     )
+    cards = spec.read(spark, tables.dataset(data_dir, "card_transactions"), "atmid")
+    keyed = cards.withColumn("batch_key", F.coalesce("atmid", F.lit("")))
     sent = exporting.export_data(keyed, spec, tables.new_store(spark, "export"), ["batch_key"])
     return sent.select("batch_key", "batch", "n_records", "payload")
 
@@ -178,7 +178,7 @@ def export_size_capped(spark: SparkSession, data_dir: str, max_bytes: int = 4096
     A broker refuses a message above its limit, which would stop the run. Returns all batches with
     their size; those marked ``oversize`` are not in the outbox.
     """
-    scores = tables.read(spark, data_dir, "score_summaries")
+    scores = SCORE_EXPORT.read(spark, tables.dataset(data_dir, "score_summaries"))
     store = tables.new_store(spark, "export")
     batches = exporting.export_size_capped(scores, SCORE_EXPORT, max_bytes, store)
     return batches.select("shard", "batch", "n_records", "n_bytes", "oversize", "payload")
@@ -191,7 +191,8 @@ def export_daily_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     Scores without a time go out as the day ``undated``. Returns the outbox after both runs.
     """
     day = F.coalesce(F.col("scored_ts").cast("date").cast("string"), F.lit("undated"))
-    scores = tables.read(spark, data_dir, "score_summaries").withColumn("run_day", day)
+    checked = tables.dataset(data_dir, "score_summaries").read_checked(spark)
+    scores = checked.withColumn("run_day", day)
     latest = scores.agg(F.max("run_day")).first()[0]
     store = tables.new_store(spark, "export-days")
     exporting.export_new_days(scores.where(F.col("run_day") < F.lit(latest)), SCORE_EXPORT, store)

@@ -11,11 +11,11 @@ from lakepost.functions.records import record_text
 from lakepost.jobs import configured, importing
 from lakepost.jobs.intake import RECORDS, ImportSpec
 from lakepost.plans import tables
-from lakepost.schemas import CARD_NULLABLE, CARD_REQUIRED, SCORE
+from lakepost.schemas import CARD_NULLABLE, CARD_REQUIRED, CARD_TAP, SCORE
 from lakepost.sinks.store import Store, folder_name
-from lakepost.sources.queues import read_stream_in_steps
+from lakepost.sources.queues import read_stoppable_stream
 from lakepost.streaming.imports import LedgerImport, RawImport, WindowImport
-from lakepost.streaming.panes import ClockPaneImport, PaneImport
+from lakepost.streaming.panes import PANE_DELAY, ClockPaneImport, PaneImport
 from lakepost.workspace import new_folder
 
 CARD_IMPORT = ImportSpec(CARD_NULLABLE, key_field="HPAN")
@@ -36,16 +36,16 @@ def import_parquet_panes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def import_clock_panes(
-    spark: SparkSession, data_dir: str, delay: timedelta = timedelta(seconds=1)
+    spark: SparkSession, data_dir: str, delay: timedelta = PANE_DELAY
 ) -> DataFrame:
-    """Import a feed in panes that the wall clock closes, the last one after the feed falls silent.
+    """Import a feed in panes that the wall clock closes ten minutes after their first record.
 
-    A stored feed passes far faster than a live one, so the delay here is a second; on a live feed
-    :class:`ClockPaneImport` waits ten minutes. Which pane a record is in depends on timing.
+    A stored feed ends, and its last pane is closed then. On a live one, the timer of
+    :class:`ClockPaneImport` closes it even in silence. Which pane a record is in depends on timing.
     """
-    feed = read_stream_in_steps(spark, tables.dataset(data_dir, "queue_messages"), steps=2)
     job = ClockPaneImport(tables.new_store(spark, "import-clock-panes"), CARD_IMPORT, delay)
-    job.drain(feed)
+    job.drain(tables.stream(spark, data_dir, "queue_messages"))
+    job.flush()
     return job.store.read(RECORDS).select(
         "delivery_id", "queue_name", "pane_no", "pane_start", "arrived_ts", "hpan", "utrnno"
     )
@@ -100,28 +100,29 @@ def import_raw_strings(
 
 
 def import_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop an import halfway, restart it from its folder, and return its hourly ledger.
+    """Stop an import after one micro-batch, restart it from its folder, and return its ledger.
 
     Per queue and hour, the ledger splits the deliveries into stored, dropped and quarantined, which
     proves that the stop has lost and repeated nothing.
     """
-    feed = read_stream_in_steps(spark, tables.dataset(data_dir, "queue_messages"), steps=2)
+    feed = read_stoppable_stream(spark, tables.dataset(data_dir, "queue_messages"))
     folder = new_folder(spark, "import-restart")
-    LedgerImport(Store(spark, folder), CARD_IMPORT).step(feed)
+    LedgerImport(Store(spark, folder), CARD_IMPORT).run_for(feed, timedelta(0))
     restarted = LedgerImport(Store(spark, folder), CARD_IMPORT)
     restarted.drain(feed)
     return restarted.ledger("queue_name", "hour_start")
 
 
 def import_timed_run(
-    spark: SparkSession, data_dir: str, duration: timedelta = timedelta(milliseconds=200)
+    spark: SparkSession, data_dir: str, minutes: int = 5, batch_bytes: int | None = None
 ) -> DataFrame:
-    """Import in runs of a set duration, each going on from the last, until nothing waits.
+    """Import in runs of so many minutes, each going on from the last, until nothing waits.
 
-    Returns each run's ledger by queue. A run finishes the micro-batch in hand, so with this short
-    a duration each takes one; a schedule would give it minutes.
+    Returns each run's ledger by queue. A run overruns by at most the micro-batch in hand, whose
+    size suits the cluster unless ``batch_bytes`` is lower.
     """
-    feed = read_stream_in_steps(spark, tables.dataset(data_dir, "queue_messages"), steps=2)
+    feed = tables.stream(spark, data_dir, "queue_messages", batch_bytes)
+    duration = timedelta(minutes=minutes)
     folder = new_folder(spark, "import-timed")
     while not (run := LedgerImport(Store(spark, folder), CARD_IMPORT)).run_for(feed, duration):
         pass
@@ -138,6 +139,19 @@ def import_required_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return importing.import_all(messages, spec, tables.new_store(spark, "import-required"))
 
 
+def import_any_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import under a schema with a double, a boolean, an enum, a list and a nested record.
+
+    It shows an import under a user's own schema document. Nothing is coerced, and the files keep
+    lists and records as such. Returns the stored records, with those two flattened for reading.
+    """
+    messages = tables.read(spark, data_dir, "queue_messages")
+    spec = ImportSpec(CARD_TAP, key_field="HPAN")
+    stored = importing.import_all(messages, spec, tables.new_store(spark, "import-taps"))
+    flat = {"rules_text": F.array_join("rules", ","), "device_os": F.col("device.OS")}
+    return stored.withColumns(flat).drop("rules", "device")
+
+
 def import_avro_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import every decodable message, with no key filter, into one Avro dataset.
 

@@ -8,6 +8,7 @@ from lakepost.plans.common_sql import (
     TRIAGED,
     count_where,
     fields,
+    has_type,
     valid_records,
     window_start,
 )
@@ -123,3 +124,32 @@ IMPORT_JOB_RESULTS = f"""
            if(accepted, coalesce(n_read, 0), NULL) AS n_read,
            if(accepted, coalesce(n_stored, 0), NULL) AS n_stored
     FROM jobs LEFT JOIN totals USING (job_id)"""
+
+TAP_RECORDS = f"""
+    WITH {MEMBERS},
+    checked AS (
+        SELECT *, text IS NULL OR CASE name
+            WHEN 'HPAN' THEN json_type = 'VARCHAR'
+            WHEN 'UTRNNO' THEN {has_type("value", "'long'")}
+            WHEN 'REQAMT' THEN json_type IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                               AND coalesce(isfinite(TRY_CAST(text AS DOUBLE)), false)
+            WHEN 'TAPPED' THEN json_type = 'BOOLEAN'
+            WHEN 'CHANNEL' THEN json_type = 'VARCHAR' AND text IN ('app', 'web')
+            WHEN 'RULES' THEN json_type = 'ARRAY' AND NOT list_contains(
+                [{has_type("rule", "'int'")} FOR rule IN json_extract(value, '$[*]')], false)
+            WHEN 'DEVICE' THEN json_type = 'OBJECT'
+                               AND len([key FOR key IN json_keys(value) IF key = 'OS']) = 1
+                               AND json_type(value, '$.OS') = 'VARCHAR'
+            ELSE true END AS is_right
+        FROM members)
+    SELECT delivery_id,
+           max(text) FILTER (name = 'HPAN') AS hpan,
+           TRY_CAST(max(text) FILTER (name = 'UTRNNO') AS BIGINT) AS utrnno,
+           TRY_CAST(max(text) FILTER (name = 'REQAMT') AS DOUBLE) AS reqamt,
+           max(text) FILTER (name = 'TAPPED') = 'true' AS tapped,
+           max(text) FILTER (name = 'CHANNEL') AS channel,
+           trim(max(text) FILTER (name = 'RULES'), '[]') AS rules_text,
+           max(value ->> '$.OS') FILTER (name = 'DEVICE') AS device_os
+    FROM checked
+    GROUP BY delivery_id
+    HAVING bool_and(is_right) AND hpan <> ''"""

@@ -12,7 +12,7 @@ from lakepost.jobs.lake import Lake
 from lakepost.operators import completeness
 from lakepost.plans import tables
 from lakepost.plans.imports import CARD_IMPORT
-from lakepost.schemas import CARD_NULLABLE, CARD_REQUIRED
+from lakepost.schemas import CARD_NULLABLE, CARD_REQUIRED, SCORE
 from lakepost.session import spread
 from lakepost.sinks.shards import write_shards
 from lakepost.sources.avro_containers import inspect_containers
@@ -49,6 +49,16 @@ def scan_mixed_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     return _described(unified, F.col("origin"))
 
 
+def migrate_avro_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy a tree of small Avro score files into one Parquet table, which is far faster to read.
+
+    Files are known by their content, whatever their names. A half-copied one gives its whole blocks,
+    marked as ``salvaged``, and every file that was not read to its end is reported.
+    """
+    files = tables.read(spark, data_dir, "score_files")
+    return scanning.migrate_containers(files, SCORE, tables.new_store(spark, "migrate"))
+
+
 def write_labelled_shards(
     spark: SparkSession,
     data_dir: str,

@@ -24,7 +24,7 @@ from lakepost.streaming.deliveries import LatenessGate, RedeliveryFilter
 from lakepost.streaming.imports import LedgerImport
 from lakepost.streaming.monitors import ActiveTerminals, CardStatus, QueueTraffic
 from lakepost.streaming.run_completion import RUNS, RunCompletion
-from lakepost.streaming.score_latency import LATENCIES, ScoreLatency, side_by_side
+from lakepost.streaming.score_latency import ScoreLatency, side_by_side
 from lakepost.workspace import new_folder
 
 QUARTER_HOUR = timedelta(minutes=15)
@@ -127,7 +127,7 @@ def stream_score_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = tables.stream(spark, data_dir, "score_summaries")
     job = ScoreLatency(tables.new_store(spark, "score-latency"), CARD_IMPORT, timedelta(minutes=10))
     job.drain(side_by_side(messages, scores))
-    return job.store.read(LATENCIES)
+    return job.read()
 
 
 def stream_run_completion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,9 +49,11 @@ def read_with_draw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return dataset(data_dir, name).read_with_draw(spark)
 
 
-def stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream(
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None
+) -> DataFrame:
     """A table as a stream of bounded micro-batches, for jobs that take rows in any order."""
-    return queues.read_paced_stream(spark, dataset(data_dir, name))
+    return queues.read_paced_stream(spark, dataset(data_dir, name), batch_bytes)
 
 
 def ordered_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

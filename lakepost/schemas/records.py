@@ -1,4 +1,4 @@
-"""Flat record schemas, declared as Avro schema documents.
+"""Record schemas, declared as Avro schema documents.
 
 Messages name a field exactly as the document does (``HPAN``); lake tables use the same name in
 lower case (``hpan``).
@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass, replace
+from functools import partial
 from importlib import resources
 
 from pyspark.sql import types as T
@@ -25,24 +26,41 @@ SPARK_TYPES = {
     "string": T.StringType(),
 }
 
+# Avro's logical types that Spark knows, with the types that they annotate. Decimals apart.
+LOGICAL_TYPES = {
+    ("date", "int"): T.DateType(),
+    ("timestamp-millis", "long"): T.TimestampType(),
+    ("timestamp-micros", "long"): T.TimestampType(),
+    ("local-timestamp-millis", "long"): T.TimestampNTZType(),
+    ("local-timestamp-micros", "long"): T.TimestampNTZType(),
+}
+
 _MESSAGE_NAME = "message_name"
 
 
 @dataclass(frozen=True)
 class Field:
-    """One field of a record, under the name that messages use for it."""
+    """One field of a record, under the name that messages use for it.
+
+    ``avro_type`` is the name of a primitive or logical type, or the kind of a complex one. The
+    ``parts`` are a record's fields, or the one item of a list or map. No column can hold a union of
+    several types or a record that contains itself, so these have no ``spark_type``.
+    """
 
     name: str
     avro_type: str
-    nullable: bool
+    spark_type: T.DataType | None
+    nullable: bool = False
+    symbols: tuple[str, ...] = ()
+    parts: tuple[Field, ...] = ()
 
     @property
     def column(self) -> str:
         return self.name.lower()
 
     @property
-    def spark_type(self) -> T.DataType:
-        return SPARK_TYPES[self.avro_type]
+    def has_column(self) -> bool:
+        return self.spark_type is not None
 
     @property
     def is_string(self) -> bool:
@@ -52,16 +70,6 @@ class Field:
     def is_integer(self) -> bool:
         return self.avro_type in ("int", "long")
 
-    @classmethod
-    def parse(cls, declaration: dict) -> Field:
-        declared = declaration["type"]
-        listed = declared if isinstance(declared, list) else [declared]
-        branches = [_bare_type(branch) for branch in listed]
-        types = [branch for branch in branches if branch != "null"]
-        if len(types) != 1 or not isinstance(types[0], str) or types[0] not in SPARK_TYPES:
-            raise SchemaError(f"field {declaration['name']} has unsupported type {declared}")
-        return cls(declaration["name"], types[0], nullable="null" in branches)
-
 
 @dataclass(frozen=True)
 class RecordSchema:
@@ -77,11 +85,14 @@ class RecordSchema:
 
     @classmethod
     def parse(cls, document: str) -> RecordSchema:
-        """Read an Avro schema document that declares one record of primitive fields."""
-        record = json.loads(document)
-        if not isinstance(record, dict) or record.get("type") != "record":
+        """Read an Avro schema document that declares a record, with fields of any types."""
+        try:
+            record = _field("", json.loads(document), {}, "")
+        except (ValueError, LookupError, TypeError, AttributeError) as error:
+            raise SchemaError(f"not an Avro schema document: {error!r}") from error
+        if record.avro_type != "record" or record.nullable:
             raise SchemaError("the schema document must declare a record")
-        fields = tuple(Field.parse(declaration) for declaration in record["fields"])
+        fields = record.parts
         if len({field.column for field in fields}) != len(fields):
             raise SchemaError("field names must differ in more than case")
         return cls(fields, document, usually_sent=fields)
@@ -97,7 +108,12 @@ class RecordSchema:
         strangers = [f.name for f in self.fields if types.get(f.name) != f.avro_type]
         if strangers:
             raise SchemaError(f"the wider schema lacks or retypes {strangers}")
-        return replace(self, usually_sent=wider.fields)
+        return self.sent_like(wider)
+
+    def sent_like(self, usual: RecordSchema) -> RecordSchema:
+        """This schema for messages that mostly carry another's fields, and then its own others."""
+        by_name = {field.name: field for field in (*usual.fields, *self.fields)}
+        return replace(self, usually_sent=tuple(by_name.values()))
 
     @property
     def names(self) -> list[str]:
@@ -105,11 +121,11 @@ class RecordSchema:
 
     @property
     def columns(self) -> list[str]:
-        return [field.column for field in self.fields]
+        return [field.column for field in self.fields if field.has_column]
 
     @property
     def required(self) -> list[Field]:
-        return [field for field in self.fields if not field.nullable]
+        return [field for field in self.fields if field.has_column and not field.nullable]
 
     @property
     def struct(self) -> T.StructType:
@@ -118,6 +134,7 @@ class RecordSchema:
             [
                 T.StructField(f.column, f.spark_type, f.nullable, {_MESSAGE_NAME: f.name})
                 for f in self.fields
+                if f.has_column
             ]
         )
 
@@ -129,10 +146,54 @@ class RecordSchema:
         raise OptionError(f"the schema has no field {name!r}")
 
 
-def _bare_type(declared: str | dict) -> str | dict:
-    """A type without the hints that writers add to it. A logical type is more than a hint."""
-    is_annotated = isinstance(declared, dict) and "logicalType" not in declared
-    return declared["type"] if is_annotated else declared
+def _field(name: str, declared: str | list | dict, named: dict[str, Field], space: str) -> Field:
+    """A field of a declared type. ``named`` collects the types that later ones may refer to."""
+    if isinstance(declared, list):
+        branches = [_field(name, branch, named, space) for branch in declared]
+        filled = [branch for branch in branches if branch.avro_type != "null"]
+        only = filled[0] if len(filled) == 1 else Field(name, "union", None)
+        return replace(only, nullable=len(filled) < len(branches))
+
+    declared = {"type": declared} if isinstance(declared, str) else declared
+    kind, logical = declared["type"], declared.get("logicalType")
+    if kind in ("record", "enum", "fixed"):
+        full_name = _full_name(declared["name"], declared.get("namespace", space))
+        named[full_name] = Field(name, kind, None)
+        named[full_name] = _named_field(name, declared, named, full_name.rpartition(".")[0])
+        return named[full_name]
+    if kind in ("array", "map"):
+        item = _field(name, declared["items" if kind == "array" else "values"], named, space)
+        holder = T.ArrayType if kind == "array" else partial(T.MapType, T.StringType())
+        return Field(name, kind, holder(item.spark_type) if item.has_column else None, parts=(item,))
+    if (logical, kind) == ("decimal", "bytes"):
+        return _decimal(name, declared)
+    if (logical, kind) in LOGICAL_TYPES:
+        return Field(name, logical, LOGICAL_TYPES[logical, kind])
+    if kind in SPARK_TYPES or kind == "null":
+        return Field(name, kind, SPARK_TYPES.get(kind), nullable=kind == "null")
+    return replace(named.get(_full_name(kind, space)) or named[kind], name=name)
+
+
+def _named_field(name: str, declared: dict, named: dict[str, Field], space: str) -> Field:
+    if declared["type"] == "enum":
+        return Field(name, "enum", T.StringType(), symbols=tuple(declared["symbols"]))
+    if declared["type"] == "fixed":
+        is_decimal = declared.get("logicalType") == "decimal"
+        return _decimal(name, declared) if is_decimal else Field(name, "fixed", T.BinaryType())
+    parts = tuple(_field(part["name"], part["type"], named, space) for part in declared["fields"])
+    if not all(part.has_column for part in parts):
+        return Field(name, "record", None, parts=parts)
+    struct = T.StructType([T.StructField(part.name, part.spark_type) for part in parts])
+    return Field(name, "record", struct, parts=parts)
+
+
+def _decimal(name: str, declared: dict) -> Field:
+    precision, scale = declared["precision"], declared.get("scale", 0)
+    return Field(name, "decimal", T.DecimalType(precision, scale) if precision <= 38 else None)
+
+
+def _full_name(name: str, space: str | None) -> str:
+    return name if "." in name or not space else f"{space}.{name}"
 
 
 def message_name(column: T.StructField) -> str:

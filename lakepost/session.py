@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 from typing import TypeVar
 from weakref import WeakKeyDictionary
 
-from pyspark import StorageLevel, cloudpickle, inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
@@ -23,6 +23,8 @@ MAX_CONCURRENT_ACTIONS = 8
 SMALL_INPUT_SETTING = "spark.lakepost.smallInputRows"
 SMALL_INPUT_ROWS = 50_000
 
+_ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for one machine. On a cluster, use the one that ``spark-submit`` configures."""
@@ -63,6 +65,9 @@ def _tuning(spark: SparkSession) -> dict[str, str]:
         # List a tree of folders in one job, not in one job per branch with one task per folder.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "8",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        # Keep a stream's keyed state off the heap, and save only its changes.
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
 
 
@@ -100,21 +105,6 @@ def tuned(spark: SparkSession) -> Iterator[None]:
                 spark.conf.unset(state.applied.pop())
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for several actions. The lineage stays, so a lost executor only costs time.
-
-    They are computed at once; actions that start side by side would each compute them.
-    """
-    with tuned(rows.sparkSession):
-        rows.persist(StorageLevel.MEMORY_AND_DISK_DESER)
-        try:
-            rows.count()
-            yield rows
-        finally:
-            rows.unpersist()
-
-
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits, ahead of costly row work.
 

@@ -2,46 +2,75 @@
 
 An import must store its records, its rejects and its position together or not at all, but a Spark
 write is atomic for one table at best. So Spark writes the files of a step into new ``commit=<id>``
-folders, and one small marker then declares all of them done. The marker carries the step's label,
-by which a restarted job knows what to skip. Nothing is ever overwritten or deleted::
+folders, and one small marker then declares all of them done::
 
     records/window_start=.../commit=00000003-5f0c1a7e/part-...
     quarantine/commit=00000003-5f0c1a7e/part-...
     commits/00000003.json
 
-A folder takes one writer at a time; a second one fails when it publishes its marker.
+After the marker, the folders that the step has replaced, and those of steps that were stopped, are
+moved out of their tables into ``superseded``. A table's folder is then a plain dataset that any
+tool can read. No data file is ever overwritten or deleted.
+
+The latest marker holds all that a job needs in order to go on, so opening a store and reading a
+table take no longer for a long history. A folder takes one writing process at a time; a second one
+fails when it publishes its marker (see :meth:`lakepost.files.Location.publish`).
 """
 
 from __future__ import annotations
 
 import json
+import re
+import threading
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakepost.errors import OptionError
+from lakepost.errors import OptionError, require_positive
 from lakepost.files import Location
 from lakepost.formats import data_source
 from lakepost.functions.sql_text import is_one_of
-from lakepost.session import concurrently, tuned
+from lakepost.session import concurrently, shuffle_partitions, tuned
 
 COMMIT = "commit"
+SUPERSEDED = "superseded"
+
+# How Spark spells a null in a folder's name, and the characters that it writes as %XX there.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
 
 @dataclass(frozen=True)
 class Output:
-    """Rows for one table, with the columns that choose each row's folder."""
+    """Rows for one table, with the columns that choose each row's folder.
+
+    A folder gets one file, or as many as its size calls for, unless ``files_per_folder`` is given:
+    then its rows are dealt to at most that many.
+    """
 
     rows: DataFrame
     folders: Sequence[str] = ()
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    files_per_folder: int | None = None
+
+    def gathered(self) -> DataFrame:
+        """The rows, with those of one file in one task."""
+        if self.files_per_folder is None:
+            return self.rows.hint("rebalance", *self.folders)
+        require_positive(files_per_folder=self.files_per_folder)
+        n_tasks = max(self.files_per_folder, shuffle_partitions(self.rows.sparkSession))
+        first = F.pmod(F.hash(*self.folders), F.lit(n_tasks))
+        file = F.pmod(F.hash(*self.rows.columns), F.lit(self.files_per_folder))
+        return self.rows.repartitionById(n_tasks, first + file)
 
 
 def folder_name(text: Column) -> Column:
@@ -53,104 +82,206 @@ def folder_name(text: Column) -> Column:
     return F.when(is_usual, text).otherwise(F.concat(F.lit("~"), F.sha2(text, 256)))
 
 
+def folders_of(rows: DataFrame, levels: Sequence[str]) -> list[str]:
+    """The folders in which these rows belong, such as ``switch_date=20240401``."""
+
+    def spelled(level: str, value: str | None) -> str:
+        escaped = _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", value or _NULL_FOLDER)
+        return f"{level}={escaped}"
+
+    values = rows.select(*(F.col(level).cast("string") for level in levels)).distinct()
+    return sorted("/".join(map(spelled, levels, row)) for row in values.collect())
+
+
 @dataclass
 class Commit:
-    """The marker of one step.
+    """The marker of one step, which is the store's ``number``-th.
 
-    It names the ``tables`` that the step wrote and those it ``replaced`` as a whole, gives the
-    ``layouts`` that are new, and holds the few values that the step's ``note`` leaves for the next.
+    It names the ``tables`` that the step wrote and the folders that it ``replaced``. It carries on
+    the ``layouts`` of all tables and the few values that steps leave in the ``note`` for later ones.
+    Writes of other steps that were ``unfinished`` at the time are listed so that readers skip them.
     """
 
-    id: str
-    label: str
+    id: str = ""
+    label: str = ""
+    number: int = -1
     tables: list[str] = field(default_factory=list)
-    replaced: list[str] = field(default_factory=list)
+    replaced: dict[str, list[str]] = field(default_factory=dict)
     layouts: dict[str, dict[str, Any]] = field(default_factory=dict)
     note: dict[str, Any] = field(default_factory=dict)
+    unfinished: dict[str, dict[str, int]] = field(default_factory=dict)
+    """By step id and table, the table's number of folder levels."""
 
 
 class Store:
-    """The tables in one folder, as of the commits that were there when it was opened."""
+    """The tables in one folder, as of its own commits and those there when it was opened."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self.commits: dict[str, Commit] = {}
-        self.layouts: dict[str, dict[str, Any]] = {}
-        self._notes: dict[str, Any] = {}
-        if self._next_marker().exists():
-            markers = spark.read.text(f"{self.folder}/commits", pathGlobFilter="*.json").collect()
-            found = (Commit(**json.loads(marker.value)) for marker in markers)
-            for commit in sorted(found, key=lambda commit: commit.id):
-                self._adopt(commit)
+        self._lock = threading.RLock()
+        self._running: set[str] = set()
+        self._last = self._find_last()
+        if self.n_commits and not self._id_on_file(self._last.label):
+            self._complete(self._last)
+
+    @property
+    def n_commits(self) -> int:
+        return self._last.number + 1
+
+    def history(self, start: int = 0) -> Iterator[Commit]:
+        """The commits so far from number ``start`` on, read one at a time."""
+        return map(self._read_marker, range(start, self.n_commits))
 
     def is_done(self, label: str) -> bool:
         """Whether the step with this label has been committed."""
-        return label in self.commits
+        return self._id_of(label) is not None
 
     def has_table(self, table: str) -> bool:
         """Whether any step has written the table."""
-        return table in self.layouts
+        return table in self._last.layouts
 
     def noted(self, name: str, default: Any = None) -> Any:
         """The value that the latest commit to note ``name`` gave it."""
-        return self._notes.get(name, default)
-
-    def all_noted(self, name: str) -> dict[str, Any]:
-        """The label of each step that has noted ``name``, with the value."""
-        return {c.label: c.note[name] for c in self.commits.values() if name in c.note}
+        return self._last.note.get(name, default)
 
     def next_label(self, kind: str) -> str:
         """A new label, for a step that may be taken any number of times."""
-        return f"{kind}-{len(self.commits)}"
+        return f"{kind}-{self.n_commits}"
 
     @contextmanager
     def transaction(self, label: str) -> Iterator[Transaction]:
-        """Commit all that is written in the block, or nothing if the block fails."""
-        if self.is_done(label):
-            raise OptionError(f"step {label!r} is already committed in {self.folder}")
-        commit = Commit(f"{len(self.commits):08d}-{uuid.uuid4().hex[:8]}", label)
-        yield Transaction(self, commit)
-        self._next_marker().publish(json.dumps(asdict(commit)).encode())
-        self._adopt(commit)
-
-    def read(self, table: str) -> DataFrame:
-        """The current rows of a table."""
-        commits = self.live_commits(table)
-        rows = self._scan(table, [commit for commit in commits if table in commit.tables])
-        retiring = [commit for commit in commits if _retired(table) in commit.tables]
-        if retiring:
-            keys = self._scan(_retired(table), retiring)
-            same_key = [rows[name] == keys[name] for name in keys.columns if name != COMMIT]
-            rows = rows.join(keys, [*same_key, rows[COMMIT] < keys[COMMIT]], "left_anti")
-        return rows.drop(COMMIT)
+        """Commit all that is written in the block, or nothing if the block fails.
+
+        Steps in different threads may overlap if they write different tables and notes.
+        """
+        with self._lock:
+            if self.is_done(label):
+                raise OptionError(f"step {label!r} is already committed in {self.folder}")
+            commit = Commit(f"{self.n_commits:08d}-{uuid.uuid4().hex[:8]}", label)
+            self._running.add(commit.id)
+        try:
+            yield Transaction(self, commit)
+            self._publish(commit)
+        finally:
+            with self._lock:
+                self._running.discard(commit.id)
+
+    def read(self, table: str, folders: Iterable[str] | None = None) -> DataFrame:
+        """The current rows of a table. Given ``folders``, no others are read or even listed."""
+        last = self._last
+        is_committed = F.col(COMMIT) < f"{last.number + 1:08d}"
+        is_committed &= ~F.expr(is_one_of(COMMIT, last.unfinished))
+        return self._scan(table, self._layout(table), folders).where(is_committed).drop(COMMIT)
 
     def written_by(self, table: str, *labels: str) -> DataFrame:
-        """The rows that certain steps wrote to a table."""
-        return self._scan(table, [self.commits[label] for label in labels]).drop(COMMIT)
-
-    def live_commits(self, table: str) -> list[Commit]:
-        """The commits that have changed the table, from the last that replaced it."""
-        live: list[Commit] = []
-        for commit in self.commits.values():
-            if table in commit.replaced:
-                live.clear()
-            if table in commit.tables or _retired(table) in commit.tables:
-                live.append(commit)
-        return live
-
-    def _adopt(self, commit: Commit) -> None:
-        self.commits[commit.label] = commit
-        self.layouts.update(commit.layouts)
-        self._notes.update(commit.note)
-
-    def _next_marker(self) -> Location:
-        return Location(self.spark, f"{self.folder}/commits/{len(self.commits):08d}.json")
-
-    def _scan(self, table: str, commits: Sequence[Commit]) -> DataFrame:
-        if not commits:
+        """The rows that certain steps wrote to a table, unless later ones have replaced them."""
+        return self._scan_steps(table, self._layout(table), list(map(self._id_of, labels)))
+
+    def _at(self, path: str) -> Location:
+        return Location(self.spark, f"{self.folder}/{path}")
+
+    def _marker(self, number: int) -> Location:
+        return self._at(f"commits/{number:08d}.json")
+
+    def _read_marker(self, number: int) -> Commit:
+        return Commit(**json.loads(self._marker(number).read_text()))
+
+    def _find_last(self) -> Commit:
+        """Markers are numbered without gaps, so a binary search finds the last."""
+        beyond = 1
+        while self._marker(beyond - 1).exists():
+            beyond *= 2
+        n_commits = bisect_left(
+            range(beyond - 1), True, lo=beyond // 2, key=lambda n: not self._marker(n).exists()
+        )
+        return self._read_marker(n_commits - 1) if n_commits else Commit()
+
+    def _id_of(self, label: str) -> str | None:
+        with self._lock:
+            return self._last.id if label == self._last.label else self._id_on_file(label)
+
+    def _id_on_file(self, label: str) -> str | None:
+        found = self._at(f"{_label_folder(label)}/*").matches() if self.n_commits else []
+        return found[0].rpartition("/")[2] if found else None
+
+    def _layout(self, table: str) -> dict[str, Any]:
+        if not self.has_table(table):
             raise OptionError(f"no commit in {self.folder} has written the table {table!r}")
-        return _scan(self.spark, f"{self.folder}/{table}", self.layouts[table], commits)
+        return self._last.layouts[table]
+
+    def _announce(self, step_id: str, table: str, n_levels: int) -> None:
+        """Leave word of a write, by which the next commit finds its files if it is stopped."""
+        with self._lock:
+            self._at(f"commits/writes/{self.n_commits:08d}/{step_id}.{n_levels}.{table}").touch()
+            if self._marker(self.n_commits).exists():
+                raise FileExistsError(f"another writer has committed to {self.folder}")
+
+    def _publish(self, commit: Commit) -> None:
+        with self._lock:
+            last, number = self._last, self.n_commits
+            unfinished = {step_id: {} for step_id in self._running}
+            for path in self._at(f"commits/writes/{number:08d}/*").matches():
+                step_id, n_levels, table = path.rpartition("/")[2].split(".", 2)
+                unfinished.setdefault(step_id, {})[table] = int(n_levels)
+            for step_id, tables in self._clear_away(last.unfinished).items():
+                unfinished.setdefault(step_id, {}).update(tables)
+            del unfinished[commit.id]
+
+            layouts, note = last.layouts | commit.layouts, last.note | commit.note
+            commit = replace(commit, number=number, layouts=layouts, note=note, unfinished=unfinished)
+            self._marker(number).publish(json.dumps(asdict(commit)).encode())
+            self._last = commit
+            self._clear_away(unfinished)
+            self._complete(commit)
+
+    def _complete(self, commit: Commit) -> None:
+        """Move out what a commit has replaced. After a stop in here, opening does it again."""
+
+        def is_earlier(step_id: str) -> bool:
+            is_other = step_id != commit.id and step_id not in commit.unfinished
+            return is_other and step_id < f"{commit.number + 1:08d}"
+
+        for table, folders in commit.replaced.items():
+            for folder in folders:
+                for path in self._find(f"{table}/{folder}/{COMMIT}=*"):
+                    if is_earlier(path.rpartition("=")[2]):
+                        self._at(path).move_to(f"{self.folder}/{SUPERSEDED}/{path}")
+        self._at(f"{_label_folder(commit.label)}/{commit.id}").touch()
+
+    def _clear_away(self, unfinished: dict[str, dict[str, int]]) -> dict[str, dict[str, int]]:
+        """Move out the files of stopped steps, unless another step is writing. Returns the rest."""
+        if len(self._running) > 1:
+            return unfinished
+        for step_id in unfinished.keys() - self._running:
+            for table, n_levels in unfinished[step_id].items():
+                written = self._find(f"{table}/{'*=*/' * n_levels}{COMMIT}={step_id}")
+                for path in written + self._find(f"{table}/_temporary"):
+                    target = f"{self.folder}/{SUPERSEDED}/stopped-{uuid.uuid4().hex[:8]}/{path}"
+                    self._at(path).move_to(target)
+        return {step_id: unfinished[step_id] for step_id in unfinished.keys() & self._running}
+
+    def _find(self, pattern: str) -> list[str]:
+        """The paths within the store that match a pattern."""
+        parts = [part for part in pattern.split("/") if part]
+        found = self._at("/".join(parts)).matches()
+        return ["/".join(path.split("/")[-len(parts) :]) for path in found]
+
+    def _scan(
+        self, table: str, layout: Mapping[str, Any], folders: Iterable[str] | None = None
+    ) -> DataFrame:
+        root = f"{self.folder}/{table}"
+        paths = [root]
+        if folders is not None:
+            paths = [f"{root}/{each}" for each in folders if self._at(f"{table}/{each}").exists()]
+        schema = T.StructType.fromJson(layout["schema"]).add(COMMIT, T.StringType())
+        reader = self.spark.read.format(data_source(layout["format"])).schema(schema)
+        with tuned(self.spark):
+            return reader.load(paths, basePath=root)
+
+    def _scan_steps(self, table: str, layout: Mapping[str, Any], ids: Sequence[str]) -> DataFrame:
+        folders = None if layout["folders"] else [f"{COMMIT}={each}" for each in ids]
+        return self._scan(table, layout, folders).where(is_one_of(COMMIT, ids)).drop(COMMIT)
 
 
 class Transaction:
@@ -169,28 +300,23 @@ class Transaction:
 
     def written(self, table: str) -> DataFrame:
         """The rows that this step has written to a table, read from their files."""
-        layout = self._commit.layouts.get(table) or self._store.layouts[table]
-        root = f"{self._store.folder}/{table}"
-        return _scan(self._store.spark, root, layout, [self._commit]).drop(COMMIT)
+        return self._store._scan_steps(table, self._commit.layouts[table], [self._commit.id])
 
-    def replace(self, table: str, keys: DataFrame | None = None) -> None:
-        """Let what this step has written take the place of the table's earlier rows.
+    def replace(self, table: str, folders: Iterable[str] | None = None) -> None:
+        """Let what this step has written to a table take the place of its earlier rows.
 
-        With ``keys``, which lists each key once, only the earlier rows that have one of them go.
+        With ``folders``, as from :func:`folders_of`, only the earlier rows in those go.
         """
-        if keys is None:
-            self._commit.replaced.append(table)
-        elif self._store.has_table(table):
-            self._write(_retired(table), keys)
+        everything = ["/".join("*=*" for _ in self._commit.layouts[table]["folders"])]
+        self._commit.replaced[table] = everything if folders is None else list(folders)
 
     def _write(self, table: str, output: DataFrame | Output) -> None:
         output = output if isinstance(output, Output) else Output(output)
         self._declare(table, output)
+        self._store._announce(self._commit.id, table, len(output.folders))
         rows, path, folders = output.rows, f"{self._store.folder}/{table}", []
         if output.folders:
-            # Rebalancing gathers a folder's rows in one task, and splits a folder that is too big.
-            balanced = rows.hint("rebalance", *output.folders)
-            rows = balanced.withColumn(COMMIT, F.lit(self._commit.id))
+            rows = output.gathered().withColumn(COMMIT, F.lit(self._commit.id))
             folders = [*output.folders, COMMIT]
         else:
             path = f"{path}/{COMMIT}={self._commit.id}"
@@ -200,29 +326,14 @@ class Transaction:
         self._commit.tables.append(table)
 
     def _declare(self, table: str, output: Output) -> None:
-        """Note the table's layout if it is new. Only its columns may change."""
+        """Note the table's layout. Only its columns may change."""
         fixed = {"format": output.file_format, "folders": list(output.folders)}
-        layout = {**fixed, "schema": output.rows.schema.toNullable().jsonValue()}
-        earlier = self._store.layouts.get(table, {})
+        earlier = self._store._layout(table) if self._store.has_table(table) else fixed
         for setting, value in fixed.items():
-            if earlier.get(setting, value) != value:
+            if earlier[setting] != value:
                 raise OptionError(f"table {table!r} is written with {setting}={earlier[setting]}")
-        if layout != earlier:
-            self._commit.layouts[table] = layout
-
-
-def _retired(table: str) -> str:
-    """The table that lists the keys whose earlier rows have been replaced."""
-    return f"{table}_retired"
+        self._commit.layouts[table] = {**fixed, "schema": output.rows.schema.toNullable().jsonValue()}
 
 
-def _scan(
-    spark: SparkSession, root: str, layout: Mapping[str, Any], commits: Sequence[Commit]
-) -> DataFrame:
-    schema = T.StructType.fromJson(layout["schema"]).add(COMMIT, T.StringType())
-    reader = spark.read.format(data_source(layout["format"])).schema(schema)
-    ids = [commit.id for commit in commits]
-    with tuned(spark):
-        if layout["folders"]:
-            return reader.load(root).where(is_one_of(COMMIT, ids))
-        return reader.load([f"{root}/{COMMIT}={each}" for each in ids], basePath=root)
+def _label_folder(label: str) -> str:
+    return f"commits/labels/{quote(label, safe='')}"

@@ -1,43 +1,57 @@
 """Avro container files that are held as ``file_bytes`` in a table, one row for each file.
 
-Spark's Avro source reads folders (see :class:`lakepost.sources.datasets.Dataset`), but it cannot
-read a binary column, and it may take a half-copied file for a shorter one. So the files are
-spread over tasks, which walk their framing and give all of a file's records or none. Only flat
-records are read; a file with nested ones is reported as unreadable.
+Spark's Avro reader decodes the records, whatever their types. But it cannot read a binary column,
+is slow on many small files, and may take a half-copied file for a shorter one. So tasks walk the
+files' framing and pack their blocks, undecoded, into a few large containers in the shared folder.
+Each block becomes one record there, which says where it is from and has the block as its list of
+records. Comparing what Spark reads with the framing then tells how far each file is sound.
 """
 
 from __future__ import annotations
 
-import bz2
+import hashlib
 import json
-import lzma
-import struct
-import zlib
-from collections.abc import Callable, Iterator
-from typing import Any, NamedTuple
+import secrets
+from collections.abc import Iterable, Iterator
+from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
+from lakepost.formats import data_source
 from lakepost.schemas import RecordSchema
 from lakepost.session import ship_with_tasks, spread
-from lakepost.workspace import stage
+from lakepost.sources.avro_framing import SYNC_BYTES, expand, header, number, sized, split
+from lakepost.sources.datasets import mismatches
+from lakepost.workspace import new_folder, stage
 
 ship_with_tasks(__name__)
 
-_MAGIC = b"Obj\x01"
-_SYNC_BYTES = 16
-_FILES_PER_BATCH = 64
+_FRAMING = "schema string, n_blocks long, n_records long, damage string"
+# It ends each packed block, and is read back only if the records fill the block exactly.
+_SEAL = 0x5EA1_0F_B10C
 
 
 class ContainerRead(NamedTuple):
-    """``records`` has file_id, place and the fields; ``unreadable`` has file_id, path, problem."""
+    """What was found in a table of files."""
 
-    records: DataFrame
-    unreadable: DataFrame
+    leading_records: DataFrame
+    """The records of each file's blocks up to the first that is not sound: ``file_id``,
+    ``file_path``, ``place`` from 0, whether the file is ``damaged``, and the declared fields."""
+    files: DataFrame
+    """Each ``file_id`` and ``file_path``, with the ``problem`` if it cannot be read to its end."""
+
+    @property
+    def unreadable(self) -> DataFrame:
+        return self.files.where("problem IS NOT NULL")
+
+    @property
+    def records(self) -> DataFrame:
+        """``file_id``, ``place`` and the fields, for the files that are sound throughout."""
+        return self.leading_records.where("NOT damaged").drop("file_path", "damaged")
 
 
 def folder_files(spark: SparkSession, pattern: str) -> DataFrame:
@@ -51,164 +65,161 @@ def folder_files(spark: SparkSession, pattern: str) -> DataFrame:
 
 def inspect_containers(files: DataFrame) -> DataFrame:
     """Each file's size, whether its framing is whole, and if so its number of records."""
-
-    @F.arrow_udf("long")
-    def count_records(contents: pa.Array) -> pa.Array:
-        return pa.array([_count_records(content.as_py()) for content in contents], pa.int64())
-
-    return files.withColumn("n_records", count_records("file_bytes")).select(
+    readable = F.col("framing.damage").isNull()
+    return files.withColumn("framing", _framing("file_bytes")).select(
         "file_id",
         "file_path",
         F.octet_length("file_bytes").cast("long").alias("n_bytes"),
-        F.col("n_records").isNotNull().alias("readable"),
-        "n_records",
+        readable.alias("readable"),
+        F.when(readable, F.col("framing.n_records")).alias("n_records"),
     )
 
 
 def read_containers(files: DataFrame, schema: RecordSchema) -> ContainerRead:
-    """Decode every file once, under the declared schema."""
-    wanted = {field.name: (field.avro_type, field.nullable) for field in schema.fields}
-    file_type = T.StructType.fromDDL("file_id long, file_path string, problem string")
-    file_type.add("records", T.ArrayType(schema.struct.toNullable()))
-    arrow_type = pa.struct(to_arrow_schema(file_type))
-
-    def decode(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            for start in range(0, chunk.num_rows, _FILES_PER_BATCH):
-                some = zip(*chunk.slice(start, _FILES_PER_BATCH).to_pydict().values())
-                read = [(id_, path, *_try_decoding(content, wanted)) for id_, path, content in some]
-                yield pa.RecordBatch.from_struct_array(pa.array(read, arrow_type))
-
-    contents = spread(files.select("file_id", "file_path", "file_bytes"))
-    listed = contents.mapInArrow(decode, file_type).select(
-        "file_id", "file_path", "problem", F.posexplode_outer("records").alias("place", "record")
-    )
-    rows = stage(listed, "avro-records")
-    return ContainerRead(
-        records=rows.where("place IS NOT NULL").select("file_id", "place", "record.*"),
-        unreadable=rows.where("problem IS NOT NULL").select("file_id", "file_path", "problem"),
+    """Read the declared fields of every file that has them, whatever other fields it has."""
+    files = spread(files.select("file_id", "file_path", "file_bytes"))
+    framed = files.withColumn("framing", _framing("file_bytes"))
+    framed = stage(framed.select("file_id", "file_path", "framing.*"), "avro-files")
+    versions = framed.where("schema IS NOT NULL").select("schema").distinct().collect()
+    misfits = {version: _misfit(version, schema) for (version,) in versions}
+    fitting = {version for version, problem in misfits.items() if problem is None}
+
+    blocks = _decode(files, schema, fitting, apart=False)
+    verdicts = _sound_blocks(framed, blocks)
+    # A block that Spark cannot decode takes the rest of its container along, so the files that
+    # have lost any block are read again in containers of their own.
+    short = verdicts.where(F.col("schema").isin(*fitting) & F.expr("n_sound < n_blocks"))
+    if not short.isEmpty():
+        again = _decode(files.join(short, "file_id", "left_semi"), schema, fitting, apart=True)
+        blocks = blocks.join(short, "file_id", "left_anti").unionByName(again)
+        verdicts = _sound_blocks(framed, blocks)
+
+    problem = F.when(F.expr("n_sound < n_blocks"), "a block cannot be decoded")
+    problem = problem.otherwise(F.col("damage"))
+    for version in misfits.keys() - fitting:
+        problem = F.when(F.col("schema") == version, misfits[version]).otherwise(problem)
+    verdicts = verdicts.select("file_id", "file_path", "n_sound", problem.alias("problem"))
+    sound = blocks.join(verdicts, "file_id").where("block < n_sound")
+    leading = sound.select("*", F.posexplode("records")).select(
+        "file_id",
+        "file_path",
+        (F.col("first_place") + F.col("pos")).alias("place"),
+        F.col("problem").isNotNull().alias("damaged"),
+        "col.*",
     )
+    return ContainerRead(leading, verdicts.drop("n_sound"))
 
 
-class _Reader:
-    """A position in Avro's binary encoding, with a method for each primitive type."""
+def _framing(content: str) -> Column:
+    def describe(file_bytes: bytes | None) -> dict:
+        try:
+            schema, _, blocks, damage = split(file_bytes or b"")
+        except ValueError as error:
+            schema, blocks, damage = None, [], str(error)
+        n_records = sum(n for n, _ in blocks)
+        return {"schema": schema, "n_blocks": len(blocks), "n_records": n_records, "damage": damage}
 
-    def __init__(self, data: bytes):
-        self.data, self.at = data, 0
+    @F.arrow_udf(_FRAMING)
+    def framing(contents: pa.Array) -> pa.Array:
+        counts = {"n_blocks": pa.int64(), "n_records": pa.int64()}
+        described = pa.struct({"schema": pa.string(), **counts, "damage": pa.string()})
+        return pa.array([describe(each.as_py()) for each in contents], described)
 
-    @property
-    def exhausted(self) -> bool:
-        return self.at == len(self.data)
-
-    def take(self, size: int) -> bytes:
-        start, self.at = self.at, self.at + size
-        if size < 0 or self.at > len(self.data):
-            raise ValueError("the file is cut off")
-        return self.data[start : self.at]
-
-    def read_unsigned(self) -> int:
-        value = 0
-        for shift in range(0, 70, 7):
-            byte = self.take(1)[0]
-            value |= (byte & 0x7F) << shift
-            if byte < 0x80:
-                return value
-        raise ValueError("a number is too long")
-
-    def read_long(self) -> int:
-        zigzag = self.read_unsigned()
-        return (zigzag >> 1) ^ -(zigzag & 1)
-
-    def read_bytes(self) -> bytes:
-        return self.take(self.read_long())
-
-
-_PRIMITIVES: dict[str, Callable[[_Reader], Any]] = {
-    "null": lambda reader: None,
-    "boolean": lambda reader: reader.take(1) != b"\0",
-    "int": _Reader.read_long,
-    "long": _Reader.read_long,
-    "float": lambda reader: struct.unpack("<f", reader.take(4))[0],
-    "double": lambda reader: struct.unpack("<d", reader.take(8))[0],
-    "bytes": _Reader.read_bytes,
-    "string": lambda reader: reader.read_bytes().decode(),
-}
-
-_CODECS: dict[bytes, Callable[[bytes], bytes]] = {
-    b"null": lambda block: block,
-    b"deflate": lambda block: zlib.decompress(block, wbits=-15),
-    b"bzip2": bz2.decompress,
-    b"xz": lzma.decompress,
-    b"zstandard": lambda block: pa.input_stream(pa.py_buffer(block), "zstd").read(),
-    b"snappy": lambda block: pa.decompress(
-        block[:-4], _Reader(block).read_unsigned(), "snappy", asbytes=True
-    ),
-}
-
-
-def _split(content: bytes) -> tuple[dict[bytes, bytes], list[tuple[int, bytes]]]:
-    """The header's metadata, and each block's record count and bytes."""
-    reader, metadata, blocks = _Reader(content), {}, []
-    if reader.take(len(_MAGIC)) != _MAGIC:
-        raise ValueError("not an Avro container")
-    while n_entries := reader.read_long():
-        if n_entries < 0:
-            reader.read_long()
-        for _ in range(abs(n_entries)):
-            name = reader.read_bytes()
-            metadata[name] = reader.read_bytes()
-    sync = reader.take(_SYNC_BYTES)
-    while not reader.exhausted:
-        n_records, block = reader.read_long(), reader.read_bytes()
-        if n_records < 0 or reader.take(_SYNC_BYTES) != sync:
-            raise ValueError("a block is damaged")
-        blocks.append((n_records, block))
-    return metadata, blocks
-
-
-def _count_records(content: bytes) -> int | None:
-    try:
-        return sum(n_records for n_records, _ in _split(content)[1])
-    except ValueError:
-        return None
+    return framing(content)
 
 
-def _try_decoding(content: bytes, wanted: dict) -> tuple[str | None, list[tuple] | None]:
-    """A file's problem, or else its records."""
+def _misfit(version: str, declared: RecordSchema) -> str | None:
+    """Why files with this schema cannot be read under the declared one, if they cannot."""
     try:
-        return None, _decode_file(content, wanted)
-    except (ValueError, LookupError, TypeError, OSError, zlib.error, lzma.LZMAError) as error:
-        return f"{type(error).__name__}: {error}", None
-
-
-def _decode_file(content: bytes, wanted: dict[str, tuple[str, bool]]) -> list[tuple]:
-    """The wanted fields of each record, which the file must hold with their declared types."""
-    metadata, blocks = _split(content)
-    declarations = json.loads(metadata[b"avro.schema"])["fields"]
-    written = {field["name"]: _bare(field["type"]) for field in declarations}
-    for name, (kind, nullable) in wanted.items():
-        allowed = [kind, ["null", kind], [kind, "null"]] if nullable else [kind]
-        if written.get(name) not in allowed:
-            raise ValueError(f"field {name} is {written.get(name, 'missing')}, declared {kind}")
-    expand = _CODECS[metadata.get(b"avro.codec", b"null")]
-    fields, values = [_value_reader(kind) for kind in written.values()], []
-    for n_records, block in blocks:
-        reader = _Reader(expand(block))
-        values += [read(reader) for _ in range(n_records) for read in fields]
-        if not reader.exhausted:
-            raise ValueError("a block holds more than its records")
-    places = (list(written).index(name) for name in wanted)
-    return list(zip(*(values[place :: len(fields)] for place in places)))
-
-
-def _bare(kind: str | list | dict) -> str | list[str]:
-    """A type without the annotations that writers add, as in ``{"type": "string", ...}``."""
-    if isinstance(kind, list):
-        return [_bare(branch) for branch in kind]
-    return kind["type"] if isinstance(kind, dict) else kind
-
-
-def _value_reader(kind: str | list[str]) -> Callable[[_Reader], Any]:
-    if isinstance(kind, list):
-        return lambda reader: _PRIMITIVES[kind[reader.read_long()]](reader)
-    return _PRIMITIVES[kind]
+        written = RecordSchema.parse(version)
+    except ValueError as error:
+        return str(error)
+    found = {f.name: f.spark_type.simpleString() for f in written.fields if f.has_column}
+    found = {name: kind for name, kind in found.items() if name in declared.names}
+    return "; ".join(mismatches(declared.struct, found)) or None
+
+
+def _decode(files: DataFrame, schema: RecordSchema, versions: set[str], apart: bool) -> DataFrame:
+    """The blocks that Spark can decode: ``file_id``, ``block``, ``first_place`` and ``records``."""
+    spark, folder = files.sparkSession, new_folder(files.sparkSession, "avro-blocks")
+    pack = partial(_pack_blocks, versions, apart)
+    lines = files.mapInArrow(pack, "container string, line long, bytes binary")
+    # A container is its header and its blocks, each followed by the sync marker.
+    lines.sortWithinPartitions("container", "line").select(
+        "container", F.col("bytes").cast("string")
+    ).write.partitionBy("container").text(folder, "none", secrets.token_hex(SYNC_BYTES // 2))
+
+    packed = T.StructType.fromDDL("file_id long, block long, first_place long, n long, seal long")
+    packed.add("records", T.ArrayType(schema.struct.toNullable()))
+    reader = spark.read.options(ignoreCorruptFiles=True, recursiveFileLookup=True)
+    blocks = reader.load(folder, data_source("avro"), packed).where(
+        (F.col("seal") == _SEAL)
+        & (F.size("records") == F.col("n"))
+        & F.forall("records", partial(_is_valid, schema))
+    )
+    return stage(blocks.drop("n", "seal"), "avro-records")
+
+
+def _is_valid(schema: RecordSchema, record: Column) -> Column:
+    is_valid = F.lit(True)
+    for field in schema.struct:
+        value = record[field.name]
+        is_text = isinstance(field.dataType, T.StringType)
+        if_filled = F.is_valid_utf8(value) if is_text else F.lit(True)
+        is_valid &= F.when(value.isNull(), field.nullable).otherwise(if_filled)
+    return is_valid
+
+
+def _sound_blocks(framed: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Add ``n_sound``: how many of a file's blocks were decoded before the first that was not."""
+    leading = F.filter(F.sort_array(F.collect_list("block")), lambda block, place: block == place)
+    counted = blocks.groupBy("file_id").agg(F.size(leading).alias("n_sound"))
+    return stage(framed.join(counted, "file_id", "left").fillna({"n_sound": 0}), "avro-verdicts")
+
+
+def _pack_blocks(
+    versions: set[str], apart: bool, chunks: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The pieces of this task's containers: one per schema version, or per file if ``apart``."""
+    begun, n_lines = set(), 0
+    for chunk in chunks:
+        names, pieces = [], []
+        for file_id, content in zip(chunk["file_id"].to_pylist(), chunk["file_bytes"]):
+            try:
+                version, codec, blocks, _ = split(content.as_py() or b"")
+            except ValueError:
+                continue
+            if version not in versions:
+                continue
+            name = str(file_id) if apart else hashlib.sha256(version.encode()).hexdigest()
+            if name not in begun:
+                begun.add(name)
+                pieces.append(header(_packed_schema(version)))
+            pieces.extend(_packed_blocks(file_id, codec, blocks))
+            names += [name] * (len(pieces) - len(names))
+        if pieces:
+            lines = range(n_lines, n_lines := n_lines + len(pieces))
+            yield pa.record_batch({"container": names, "line": lines, "bytes": pieces})
+
+
+def _packed_schema(version: str) -> str:
+    def without_hint(part: dict) -> dict:
+        # This hint would make the reader replace faulty bytes in a text unnoticed.
+        return {key: value for key, value in part.items() if key != "avro.java.string"}
+
+    record = json.loads(version, object_hook=without_hint)
+    types = dict.fromkeys(("file_id", "block", "first_place", "n"), "long")
+    types |= {"records": {"type": "array", "items": record}, "seal": "long"}
+    fields = [{"name": name, "type": kind} for name, kind in types.items()]
+    return json.dumps({"type": "record", "name": "lakepost_packed_block", "fields": fields})
+
+
+def _packed_blocks(file_id: int, codec: bytes, blocks: list[tuple[int, bytes]]) -> Iterator[bytes]:
+    place = 0
+    for block_no, (n_records, block) in enumerate(blocks):
+        if (records := expand(block, codec)) is None:
+            return
+        origin = b"".join(map(number, (file_id, block_no, place, n_records)))
+        as_list = (number(n_records) if n_records else b"") + records + number(0)
+        yield number(1) + sized(origin + as_list + number(_SEAL))
+        place += n_records

@@ -2,22 +2,17 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, replace
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakepost.errors import SchemaError
+from lakepost.errors import OptionError, SchemaError
+from lakepost.files import Location
 from lakepost.formats import data_source
-from lakepost.functions.sql_text import identifier, literal
-from lakepost.session import ship_with_tasks
-
-ship_with_tasks(__name__)
+from lakepost.jvm import java_class
 
 DRAW = "draw"
 
@@ -40,6 +35,10 @@ class Dataset:
         """The rows under the declared schema, without a look at the files' own."""
         return spark.read.load(self.path, data_source(self.file_format), self.schema)
 
+    def files(self, spark: SparkSession) -> DataFrame:
+        """One row per file: ``path``, ``length`` and its folders' columns. No file is opened."""
+        return spark.read.load(self.path, "binaryFile").drop("content", "modificationTime")
+
     def read_with_draw(self, spark: SparkSession) -> DataFrame:
         """The rows and their ``draw``: a number that looks random, but that a retry draws again.
 
@@ -51,68 +50,57 @@ class Dataset:
             draw = F.xxhash64(F.monotonically_increasing_id())
         return self.read(spark).withColumn(DRAW, draw)
 
-    def read_checked(self, spark: SparkSession) -> DataFrame:
+    def only(self, columns: Collection[str]) -> Dataset:
+        """The same files under a schema of just these columns."""
+        if unknown := set(columns) - set(self.schema.names):
+            raise OptionError(f"the schema of {self.path} has no column for {sorted(unknown)}")
+        return replace(self, schema=T.StructType([f for f in self.schema if f.name in columns]))
+
+    def read_checked(self, spark: SparkSession, evolving: bool = False) -> DataFrame:
         """Like :meth:`read`, after :meth:`check`."""
-        self.check(spark)
+        self.check(spark, evolving)
         return self.read(spark)
 
-    def check(self, spark: SparkSession) -> None:
-        """Refuse files that lack a declared column or give it another type.
+    def check(self, spark: SparkSession, evolving: bool = False) -> None:
+        """Refuse the dataset if any file lacks a declared column or gives it another type.
 
-        The footers of all Parquet files are checked; of Avro files, the header of one.
+        If it is ``evolving``, a file may lack nullable columns, which are read as null. Tasks read
+        all footers or headers, and only each distinct one reaches the driver.
         """
-        found = spark.read.load(self.path, data_source(self.file_format))
-        problems = _mismatches(self.schema, found.schema)
-        files = found.inputFiles()
-        if not problems and self.file_format == "parquet" and len(files) > 1:
-            problems = _footer_mismatches(spark, files, self.schema)
-        if problems:
-            raise SchemaError(f"{self.path} does not fit its schema: {'; '.join(problems)}")
-
-
-def union_versions(versions: Mapping[str, DataFrame], schema: T.StructType) -> DataFrame:
-    """Rows of several schema versions under one schema, with their version's name as ``origin``.
-
-    A nullable column that a version lacks is null. Any other difference is refused.
-    """
-    widened = []
-    for origin, rows in versions.items():
-        present = {name.lower() for name in rows.columns}
-        absent = [f for f in schema if f.nullable and f.name.lower() not in present]
-        problems = _mismatches(T.StructType([f for f in schema if f not in absent]), rows.schema)
-        if problems:
-            raise SchemaError(f"{origin} does not fit the common schema: {'; '.join(problems)}")
-        nulls = {f.name: f"cast(NULL AS {f.dataType.simpleString()}) AS " for f in absent}
-        columns = [nulls.get(name, "") + identifier(name) for name in schema.names]
-        widened.append(rows.selectExpr(f"{literal(origin)} AS origin", *columns))
-    return reduce(DataFrame.unionByName, widened)
-
-
-def _mismatches(declared: T.StructType, found: T.StructType) -> list[str]:
-    types = {field.name.lower(): field.dataType.simpleString() for field in found}
-    wanted = {field.name.lower(): field.dataType.simpleString() for field in declared}
-    return [
-        f"{name} is {types.get(name, 'missing')}, declared {kind}"
-        for name, kind in wanted.items()
-        if types.get(name) != kind
-    ]
-
-
-def _footer_mismatches(spark: SparkSession, files: list[str], declared: T.StructType) -> list[str]:
-    """Read all footers in tasks, and describe the first file that does not fit."""
-
-    def check(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow import fs, parquet
-        from pyspark.sql.pandas.types import from_arrow_schema
-
-        for file in (file for chunk in chunks for file in chunk["file"].to_pylist()):
-            system, path = fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", file))
-            footer = parquet.read_schema(path, filesystem=system)
-            in_file = T.StructType([field for field in declared if f"/{field.name}=" not in path])
-            problems = _mismatches(in_file, from_arrow_schema(footer, prefer_timestamp_ntz=True))
-            if problems:
-                yield pa.record_batch({"problem": [f"in {file}, {'; '.join(problems)}"]})
-
-    listed = spark.createDataFrame(pa.table({"file": files}))
-    first = listed.mapInArrow(check, "problem string").agg(F.min("problem")).first()[0]
-    return [first] if first else []
+        for file, found in self._versions(spark).items():
+            if found is None:
+                raise SchemaError(f"{file} cannot be read as {self.file_format}")
+            if problems := mismatches(self.schema, found, evolving):
+                raise SchemaError(f"{file} does not fit its schema: {'; '.join(problems)}")
+
+    def _versions(self, spark: SparkSession) -> dict[str, dict[str, str] | None]:
+        """One file of each schema version, with its columns' types; null for an unreadable one."""
+        if self.file_format == "parquet" and Location(spark, self.path).is_file():
+            return {self.path: dict(spark.read.parquet(self.path).dtypes)}
+        files = self.files(spark)
+        levels = files.drop("path", "length").columns
+        in_folders = {f.name: f.dataType.simpleString() for f in self.schema if f.name in levels}
+        reader = java_class(spark, __package__, "FileColumns")
+        listing = F.try_reflect(reader, F.lit(self.file_format), "path").alias("listing")
+        shared = files.coalesce(spark.sparkContext.defaultParallelism).select("path", listing)
+        versions = {}
+        for lines, file in shared.groupBy("listing").agg(F.min("path")).collect():
+            in_file = (line.split("\t") for line in (lines or "").splitlines())
+            versions[file] = None if lines is None else dict(in_file) | in_folders
+        return versions
+
+
+def mismatches(declared: T.StructType, found: Mapping[str, str], evolving: bool = False) -> list[str]:
+    """How columns of the ``found`` types differ from the declared ones. Case does not matter."""
+
+    def comparable(kind: str) -> str:
+        # Both kinds of timestamp are stored as the same number.
+        return kind.lower().replace("timestamp_ntz", "timestamp")
+
+    types, problems = {name.lower(): kind for name, kind in found.items()}, []
+    for field in declared:
+        wanted = field.dataType.simpleString()
+        kind = types.get(field.name.lower(), wanted if evolving and field.nullable else "missing")
+        if comparable(kind) != comparable(wanted):
+            problems.append(f"{field.name} is {kind}, declared {wanted}")
+    return problems

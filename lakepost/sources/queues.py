@@ -83,20 +83,28 @@ def read_stream(spark: SparkSession, dataset: Dataset, **pacing: int) -> DataFra
     return spark.readStream.load(path, source, dataset.schema, **pacing)
 
 
-def read_paced_stream(spark: SparkSession, dataset: Dataset) -> DataFrame:
-    """A stream that works off a backlog, oldest files first, in pieces that suit the cluster."""
-    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return read_stream(spark, dataset, maxBytesPerTrigger=batch_bytes)
+def read_paced_stream(
+    spark: SparkSession, dataset: Dataset, batch_bytes: int | None = None
+) -> DataFrame:
+    """A stream that works off a backlog, oldest files first, in micro-batches of bounded bytes.
+
+    The bound suits the cluster, unless ``batch_bytes`` is lower. A file is never split.
+    """
+    suitable = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return read_stream(spark, dataset, maxBytesPerTrigger=min(suitable, batch_bytes or suitable))
 
 
-def read_stream_in_steps(spark: SparkSession, dataset: Dataset, steps: int) -> DataFrame:
-    """A stored backlog as a stream of about ``steps`` micro-batches, in no particular order.
+def read_stoppable_stream(spark: SparkSession, dataset: Dataset) -> DataFrame:
+    """A paced stream of a stored backlog, of which no micro-batch takes more than a part.
 
-    A stream can stop only between files, so a backlog in too few of them is filed anew.
+    A stream can stop only between files. So a backlog of one file is first copied into several, by
+    all tasks of its scan and without a shuffle.
     """
-    backlog = dataset.read(spark)
-    n_files = len(backlog.inputFiles())
-    if n_files < steps:
-        dataset, n_files = Dataset(new_folder(spark, "backlog"), dataset.schema), steps
-        backlog.repartition(steps, "delivery_id").write.parquet(dataset.path)
-    return read_stream(spark, dataset, maxFilesPerTrigger=math.ceil(n_files / steps))
+    n_files, n_bytes = dataset.files(spark).agg(F.count("*"), F.sum("length")).first()
+    if n_files == 1:
+        backlog, dataset = dataset.read(spark), Dataset(new_folder(spark, "backlog"), dataset.schema)
+        n_pieces = max(2, math.ceil(n_bytes / BATCH_BYTES_PER_CORE))
+        writer = backlog.write.option("maxRecordsPerFile", math.ceil(backlog.count() / n_pieces))
+        writer.parquet(dataset.path)
+        n_bytes = dataset.files(spark).agg(F.sum("length")).first()[0]
+    return read_paced_stream(spark, dataset, (n_bytes or 0) * 2 // 3)

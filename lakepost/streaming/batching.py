@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +14,12 @@ from lakepost.jobs.exporting import BY_SHARD, ExportSpec
 from lakepost.jobs.intake import ImportSpec
 from lakepost.operators.batching import cut_batches, gather_batches
 from lakepost.schemas.records import message_name
-from lakepost.session import cached, spread
+from lakepost.session import spread
 from lakepost.sinks.outbox import addressed
 from lakepost.sinks.store import Store, Transaction
 from lakepost.sources.queues import ARRIVAL_ORDER
 from lakepost.streaming.job import StreamJob
+from lakepost.workspace import materialized
 
 OPEN_BATCHES = "open_batches"
 
@@ -36,10 +37,10 @@ class BatchingJob(StreamJob):
         self.export, self.keys = export, list(keys)
 
     def advance(self, records: DataFrame, is_over: Column, step: Transaction) -> None:
-        """Send the full batches, and the short last one of each key for which ``is_over`` holds."""
+        """Send the full batches. A key that ``is_over`` sends its last and leaves the state."""
         state = self.state(OPEN_BATCHES)
         leaves = (F.size("items") == self.export.batch_size) | is_over
-        with cached(self._batches(records, state)) as batches:
+        with materialized(self._batches(records, state)) as batches:
             progress = batches.select(
                 *self.keys,
                 (F.col("batch") + leaves.cast("int")).alias("next_batch"),
@@ -51,7 +52,7 @@ class BatchingJob(StreamJob):
                 F.max("next_batch").alias("next_batch"),
                 F.any_value("items", ignoreNulls=True).alias("items"),
             )
-            self._write(step, batches.where(leaves), next_state)
+            self._write(step, batches.where(leaves), next_state.where(~is_over))
 
     def flush(self) -> None:
         state = self.state(OPEN_BATCHES)
@@ -106,8 +107,8 @@ class ContinuousExport(BatchingJob):
         return self.export.sharded(stream).select(*needed)
 
     def process(self, batch: DataFrame, step: Transaction) -> None:
-        with cached(batch):
-            self.advance(batch, F.lit(False), step)
+        with materialized(batch) as records:
+            self.advance(records, F.lit(False), step)
 
 
 class Bridge(BatchingJob):
@@ -115,7 +116,8 @@ class Bridge(BatchingJob):
 
     Batches are cut per queue and window of ``received_ts``, in arrival order; the export's own
     shards and order are not used. A window's short last batch leaves once any later delivery shows
-    that the window has ended.
+    that the window has ended, so the state holds one window per queue at most. The clock never runs
+    backwards: a delivery from before an earlier micro-batch goes into the window that is open.
     """
 
     def __init__(self, store: Store, spec: ImportSpec, export: ExportSpec, width: timedelta):
@@ -127,10 +129,13 @@ class Bridge(BatchingJob):
         super().__init__(store, in_arrival_order, ["queue_name", "window_start"])
 
     def process(self, batch: DataFrame, step: Transaction) -> None:
-        window = clock.window_start(F.col("received_ts"), self.width).alias("window_start")
+        noted = self.store.noted("now")
+        received = F.greatest("received_ts", clock.instant(noted and datetime.fromisoformat(noted)))
+        window = clock.window_start(received, self.width).alias("window_start")
         with self.spec.intake(spread(batch), only=[self.field_name]) as intake:
             step.write(quarantine=intake.quarantined())
-            now = intake.deliveries.agg(F.max("received_ts")).first()[0]
+            now = intake.deliveries.agg(F.max(received)).first()[0]
+            step.note["now"] = now.isoformat() if now else noted
             has_ended = F.col("window_start") + self.width <= clock.instant(now)
             records = intake.kept("queue_name", window, *ARRIVAL_ORDER)
             self.advance(records, F.coalesce(has_ended, F.lit(False)), step)

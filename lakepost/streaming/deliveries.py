@@ -12,27 +12,32 @@ from pyspark.sql import functions as F
 
 from lakepost.functions import clock
 from lakepost.operators.lateness import DROPPED, LATE, ON_TIME, with_timeliness
-from lakepost.operators.traffic import first_deliveries
-from lakepost.session import cached
 from lakepost.sinks.store import Output, Store, Transaction
-from lakepost.sources.queues import message_time
+from lakepost.sources.queues import ARRIVAL_ORDER, message_time
 from lakepost.streaming.job import StreamJob
+from lakepost.workspace import materialized
 
 
 class RedeliveryFilter(StreamJob):
     """Appends the first delivery of each message to the table ``first_deliveries``.
 
-    That table's id column is the memory of what has been seen, so a redelivery is recognised
-    however late it is. Spark's ``dropDuplicates`` would keep any delivery of a micro-batch.
+    The ids seen are Spark's keyed state in RocksDB, so a redelivery is recognised however late it
+    is, by a look-up that reads none of the earlier output. ``dropDuplicates`` only tells which ids
+    are new, as it would keep any of a micro-batch's deliveries and not the first.
     """
 
+    has_keyed_state = True
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        new_ids = stream.select("message_id").dropDuplicates()
+        return stream.unionByName(new_ids, allowMissingColumns=True)
+
     def process(self, batch: DataFrame, step: Transaction) -> None:
-        firsts, seen = first_deliveries(batch, ["message_id"]), self.state("first_deliveries")
-        if seen is not None:
-            # Narrowing the history first lets Spark skip its shuffle for a small micro-batch.
-            again = seen.join(batch.select("message_id").distinct(), "message_id", "left_semi")
-            firsts = firsts.join(again, "message_id", "left_anti")
-        step.write(first_deliveries=firsts)
+        is_new_id = F.col("delivery_id").isNull()
+        rest = [name for name in batch.columns if name not in ("message_id", *ARRIVAL_ORDER)]
+        first = F.min(F.when(~is_new_id, F.struct(*ARRIVAL_ORDER, *rest))).alias("first")
+        messages = batch.groupBy("message_id").agg(first, F.max(is_new_id).alias("is_new"))
+        step.write(first_deliveries=messages.where("is_new").select("message_id", "first.*"))
 
 
 class LatenessGate(StreamJob):
@@ -45,11 +50,11 @@ class LatenessGate(StreamJob):
     def process(self, batch: DataFrame, step: Transaction) -> None:
         noted = self.store.noted("watermark")
         watermark = noted and datetime.fromisoformat(noted)
-        with cached(batch):
+        with materialized(batch) as deliveries:
             so_far = F.greatest(F.max(message_time()), clock.instant(watermark))
-            latest = batch.agg(so_far).first()[0]
+            latest = deliveries.agg(so_far).first()[0]
             step.note["watermark"] = latest and latest.isoformat()
-            triaged = with_timeliness(batch, self.width, self.allowed_lateness, watermark)
+            triaged = with_timeliness(deliveries, self.width, self.allowed_lateness, watermark)
             is_dropped = F.col("timeliness") == DROPPED
             step.write(
                 accepted=Output(triaged.where(~is_dropped), ["window_start"]),

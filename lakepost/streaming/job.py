@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
+import threading
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakepost.session import cached
-from lakepost.sinks.store import Store, Transaction
+from lakepost.session import tuned
+from lakepost.sinks.store import Output, Store, Transaction, folders_of
+from lakepost.workspace import materialized
 
 POLL_SECONDS = 0.02
 
-# An upserted table is rewritten whole after so many commits, which keeps reading it cheap.
-UPSERTS_PER_REWRITE = 20
+# The column by which a table that is kept up to date is filed.
+PART = "part"
+# The folders of such a table whose keys have no time. A change rewrites the folders it touches.
+KEY_PARTS = 16
+
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 class StreamJob(ABC):
@@ -27,7 +34,8 @@ class StreamJob(ABC):
     the store's folder, so a new job on that folder goes on where the last one stopped.
     """
 
-    output_mode = "append"
+    # Whether :meth:`prepare` uses Spark's own keyed state.
+    has_keyed_state = False
 
     def __init__(self, store: Store):
         self.store = store
@@ -40,78 +48,120 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame, step: Transaction) -> None:
         """Write what follows from one micro-batch of the prepared stream."""
 
+    def tick(self) -> None:
+        """Do what the wall clock calls for. It is called often, also during a micro-batch."""
+
+    def flush(self) -> None:
+        """Write what the job holds back, as at the end of the input. Stop the stream first."""
+
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Commit a micro-batch, unless that is already done."""
         label = f"batch-{batch_id}"
         if not self.store.is_done(label):
             with self.store.transaction(label) as step:
                 self.process(batch, step)
-        elif self.output_mode == "update":
+        elif self.has_keyed_state:
             # Spark's own state advances only if the micro-batch is computed.
             batch.write.save(format="noop", mode="append")
 
-    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        """Run in the background with a trigger such as ``processingTime="1 minute"``."""
-        return (
-            self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.handle)
-            .option("checkpointLocation", f"{self.store.folder}/_checkpoint")
-            .trigger(**trigger)
-            .start()
-        )
-
     def follow(self, stream: DataFrame, **trigger: str | bool) -> None:
-        """Like :meth:`start`, but wait until the stream ends."""
-        self.start(stream, **trigger).awaitTermination()
+        """Run until the stream ends, with a trigger such as ``processingTime="1 minute"``."""
+        self._run(stream, self.handle, trigger, is_over=lambda query: False)
 
     def drain(self, stream: DataFrame) -> None:
         """Process all that has arrived, then stop."""
         self.follow(stream, availableNow=True)
 
-    def step(self, stream: DataFrame) -> bool:
-        """Process one micro-batch, then stop. Tells whether there was one."""
-        # The first trigger fires at once and the second never, so the stop interrupts nothing.
-        query = self.start(stream, processingTime="36500 days")
-        try:
-            while query.isActive and query.lastProgress is None:
-                query.awaitTermination(POLL_SECONDS)
-        finally:
-            query.stop()
-        query.awaitTermination()
-        return "addBatch" in query.lastProgress.durationMs
-
     def run_for(
-        self, stream: DataFrame, duration: timedelta, look_every: timedelta | None = None
+        self,
+        stream: DataFrame,
+        duration: timedelta,
+        look_every: timedelta | None = None,
+        now: Callable[[], float] = time.monotonic,
     ) -> bool:
-        """Process micro-batches until the time is up. Tells whether the job has caught up.
+        """Process micro-batches until the time is up. Tells whether the input ended before that.
 
-        Once it has, it waits for more input if ``look_every`` is given, and else ends early. The
-        micro-batch in hand is always finished, so even the shortest run gets ahead.
+        With ``look_every`` it never does, as the job waits for more. The micro-batch in hand is
+        always finished, so even the shortest run gets ahead, and none overruns by more than one.
         """
-        deadline = time.monotonic() + duration.total_seconds()
-        while True:
-            caught_up = not self.step(stream)
-            time_left = deadline - time.monotonic()
-            if time_left <= 0 or (caught_up and look_every is None):
-                return caught_up
-            if caught_up:
-                time.sleep(min(time_left, look_every.total_seconds()))
-
-    def flush(self) -> None:
-        """Write what the job holds back, as at the end of the input. Stop the stream first."""
+        shift = _Shift(self, now() + duration.total_seconds(), now)
+        if look_every is None:
+            return self._run(stream, shift.handle, {"availableNow": True}, lambda _: shift.is_over)
+        trigger = {"processingTime": f"{look_every // timedelta(milliseconds=1)} milliseconds"}
+        return self._run(stream, shift.handle, trigger, shift.end_if_idle)
 
     def state(self, table: str) -> DataFrame | None:
         """A table as earlier micro-batches left it; null before the first."""
         return self.store.read(table) if self.store.has_table(table) else None
 
-    def upsert(self, step: Transaction, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert or replace rows by ``keys``, which are unique and never null."""
-        if len(self.store.live_commits(table)) < UPSERTS_PER_REWRITE:
-            step.write(**{table: rows})
-            step.replace(table, step.written(table).select(*keys))
+    def update(self, step: Transaction, table: str, changes: DataFrame, merge: Merge) -> None:
+        """Rewrite the folders that ``changes`` touch as ``merge(their rows, changes)``.
+
+        The changes have the column ``part``, which must follow from a row's key.
+        """
+        if not self.store.has_table(table):
+            step.write(**{table: Output(changes, [PART])})
             return
-        with cached(rows):
-            unchanged = self.store.read(table).join(rows, list(keys), "left_anti")
-            step.write(**{table: rows.unionByName(unchanged)})
-            step.replace(table)
+        with materialized(changes) as new:
+            touched = folders_of(new, [PART])
+            step.write(**{table: Output(merge(self.store.read(table, touched), new), [PART])})
+            step.replace(table, touched)
+
+    def _run(
+        self,
+        stream: DataFrame,
+        handle: Callable[[DataFrame, int], None],
+        trigger: dict[str, str | bool],
+        is_over: Callable[[StreamingQuery], bool],
+    ) -> bool:
+        """Run one streaming query and the clock beside it. Tells whether it ended by itself."""
+        writer = self.prepare(stream).writeStream.foreachBatch(handle).trigger(**trigger)
+        with tuned(stream.sparkSession):
+            query = writer.start(checkpointLocation=f"{self.store.folder}/_checkpoint")
+        try:
+            while query.isActive and not is_over(query):
+                self.tick()
+                time.sleep(POLL_SECONDS)
+            if is_over(query):
+                return False
+            query.awaitTermination()
+            return True
+        finally:
+            query.stop()
+
+
+def key_part(*keys: str) -> Column:
+    """The ``part`` of a row in a table whose keys have no time."""
+    return F.pmod(F.hash(*keys), F.lit(KEY_PARTS)).alias(PART)
+
+
+def upserted_by(keys: Sequence[str]) -> Merge:
+    """A merge in which each change replaces the stored row with its keys. These are never null."""
+    return lambda stored, new: new.unionByName(stored.join(new, list(keys), "left_anti"))
+
+
+class _Shift:
+    """Lets a job take micro-batches until a deadline, and ends only between two of them."""
+
+    def __init__(self, job: StreamJob, deadline: float, now: Callable[[], float]):
+        self._job, self._deadline, self._now = job, deadline, now
+        self._lock = threading.Lock()
+        self._is_busy = self.is_over = False
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        with self._lock:
+            if self.is_over:
+                # Returning would tell Spark that the micro-batch is done.
+                raise InterruptedError("the time is up; the next run takes this micro-batch")
+            self._is_busy = True
+        n_commits = self._job.store.n_commits
+        self._job.handle(batch, batch_id)
+        with self._lock:
+            self._is_busy = False
+            self.is_over = self._job.store.n_commits > n_commits and self._now() >= self._deadline
+
+    def end_if_idle(self, query: StreamingQuery) -> bool:
+        with self._lock:
+            if not self._is_busy and self._now() >= self._deadline and query.lastProgress:
+                self.is_over = True
+            return self.is_over

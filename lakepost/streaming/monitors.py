@@ -1,16 +1,17 @@
 """Tables that follow a stream: traffic, active terminals and the status of cards.
 
-All three are Spark streaming aggregations. They combine rows before the shuffle, so a hot key
-costs no more than any other, and they give the same table in any arrival order. None has a
-watermark, because a delivery must count however late it is.
+Each micro-batch is reduced to one row per key before any shuffle, so a hot key costs no more than
+another, and is merged into the folders of the table that it touches. The table is the only state.
+It comes out the same in any arrival order, and a delivery counts however late it is.
 """
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakepost.functions import clock, sketches
@@ -18,26 +19,36 @@ from lakepost.operators.decoding import valid_records
 from lakepost.schemas import CARD_NULLABLE
 from lakepost.sinks.store import Store, Transaction
 from lakepost.sources.queues import message_time
-from lakepost.streaming.job import StreamJob
+from lakepost.streaming.job import PART, StreamJob, key_part
 
 
 class Monitor(StreamJob):
-    """A streaming aggregation whose changed rows are upserted into ``table``."""
+    """Keeps ``table`` as an aggregate, by ``keys``, of all that the stream has brought."""
 
-    output_mode = "update"
     table: str
     keys: Sequence[str]
 
+    @abstractmethod
+    def summarize(self, batch: DataFrame) -> DataFrame:
+        """The table of one micro-batch alone, with each row's ``part``."""
+
+    @abstractmethod
+    def totals(self) -> list[Column]:
+        """The aggregates that merge a key's rows of several such tables."""
+
     def process(self, batch: DataFrame, step: Transaction) -> None:
-        self.upsert(step, self.table, batch, self.keys)
+        def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return new.unionByName(stored).groupBy(*self.keys, PART).agg(*self.totals())
+
+        self.update(step, self.table, self.summarize(batch), merge)
 
     def read(self) -> DataFrame:
         """The table as of the last micro-batch."""
-        return self.store.read(self.table)
+        return self.store.read(self.table).drop(PART)
 
 
 class QueueTraffic(Monitor):
-    """Messages, redeliveries and bytes per queue and window of message time."""
+    """Messages, redeliveries and bytes per queue and window of message time, filed by day."""
 
     table, keys = "traffic", ("queue_name", "window_start")
 
@@ -46,16 +57,23 @@ class QueueTraffic(Monitor):
         self.width = width
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        windowed = stream.withColumn("window_start", clock.window_start(message_time(), self.width))
-        return windowed.groupBy(*self.keys).agg(
-            F.count("*").alias("n_messages"),
-            F.count_if("redelivered").alias("n_redelivered"),
-            F.sum(F.coalesce(F.octet_length("payload"), F.lit(0))).alias("n_bytes"),
+        return stream.select(
+            "queue_name",
+            clock.window_start(message_time(), self.width).alias("window_start"),
+            F.lit(1).alias("n_messages"),
+            F.col("redelivered").cast("int").alias("n_redelivered"),
+            F.coalesce(F.octet_length("payload"), F.lit(0)).alias("n_bytes"),
         )
 
+    def summarize(self, batch: DataFrame) -> DataFrame:
+        return _by_day(batch.groupBy(*self.keys).agg(*self.totals()))
+
+    def totals(self) -> list[Column]:
+        return [F.sum(name).alias(name) for name in ("n_messages", "n_redelivered", "n_bytes")]
+
 
 class ActiveTerminals(Monitor):
-    """An estimate of the terminals heard from in each window of ``received_ts``."""
+    """An estimate of the terminals heard from in each window of ``received_ts``, filed by day."""
 
     table, keys = "terminals", ("window_start",)
 
@@ -65,11 +83,14 @@ class ActiveTerminals(Monitor):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         window = clock.window_start(F.col("received_ts"), self.width)
-        windowed = stream.withColumn("window_start", window)
-        return windowed.groupBy(*self.keys).agg(
-            F.count("*").alias("n_messages"),
-            F.expr(sketches.distinct("terminal_id")).alias("sketch"),
-        )
+        return stream.select(window.alias("window_start"), "terminal_id")
+
+    def summarize(self, batch: DataFrame) -> DataFrame:
+        sketch = F.expr(sketches.distinct("terminal_id")).alias("sketch")
+        return _by_day(batch.groupBy(*self.keys).agg(F.count("*").alias("n_messages"), sketch))
+
+    def totals(self) -> list[Column]:
+        return [F.sum("n_messages").alias("n_messages"), F.hll_union_agg("sketch").alias("sketch")]
 
     def read(self) -> DataFrame:
         """Per window, its own terminals and those of all windows so far.
@@ -106,9 +127,18 @@ class CardStatus(Monitor):
         likely = stream.where(payload.contains('"CARD"') | payload.contains("\\u"))
         timed = likely.select(message_time().alias("changed_ts"), "delivery_id", payload)
         fields = ["TRANS_CLASS", "PLASTIC_ID", "CD_CAPT_OLD", "CD_CAPT_NEW"]
-        changes = valid_records(timed, CARD_NULLABLE, only=fields).where(
+        return valid_records(timed, CARD_NULLABLE, only=fields).where(
             "trans_class = 'CARD' AND plastic_id IS NOT NULL AND cd_capt_new IS NOT NULL"
         )
-        latest = F.max(F.struct("changed_ts", "delivery_id", "cd_capt_old", "cd_capt_new"))
-        cards = changes.groupBy("plastic_id").agg(latest.alias("latest"))
-        return cards.select("plastic_id", "latest.*")
+
+    def summarize(self, batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*self.keys, key_part(*self.keys)).agg(*self.totals())
+
+    def totals(self) -> list[Column]:
+        names = ("changed_ts", "delivery_id", "cd_capt_old", "cd_capt_new")
+        return [F.max(F.struct(*names))[name].alias(name) for name in names]
+
+
+def _by_day(windows: DataFrame) -> DataFrame:
+    start = clock.to_micros(F.col("window_start"))
+    return windows.withColumn(PART, clock.floor_div(start, clock.in_micros(timedelta(days=1))))

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-import threading
+import math
 import time
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakepost.errors import require_positive
 from lakepost.functions import clock
 from lakepost.jobs.intake import RECORDS, ImportSpec
 from lakepost.operators.panes import assign_panes, find_panes
 from lakepost.session import spread
 from lakepost.sinks.store import Output, Store, Transaction, folder_name
-from lakepost.streaming.job import POLL_SECONDS, StreamJob
+from lakepost.streaming.job import StreamJob
 
 PANE_DELAY = timedelta(minutes=10)
 
@@ -27,13 +30,19 @@ class PaneImport(StreamJob):
     """Panes per queue by the clock of ``received_ts``, so that a replay gives the same panes.
 
     Records of a pane that is still open wait in the table ``held``. A pane is one file, unless it
-    is too large for one task. The clock never runs backwards: a delivery from before an earlier
-    micro-batch counts as received at the time that the clock has reached.
+    is too large for one task or ``files_per_pane`` asks for more. The clock never runs backwards: a
+    delivery from before an earlier micro-batch counts as received at the time that it has reached.
     """
 
-    def __init__(self, store: Store, spec: ImportSpec, delay: timedelta = PANE_DELAY):
+    def __init__(
+        self,
+        store: Store,
+        spec: ImportSpec,
+        delay: timedelta = PANE_DELAY,
+        files_per_pane: int | None = None,
+    ):
         super().__init__(store)
-        self.spec, self.delay = spec, delay
+        self.spec, self.delay, self.files_per_pane = spec, delay, files_per_pane
 
     def process(self, batch: DataFrame, step: Transaction) -> None:
         with self.spec.intake(spread(batch)) as intake:
@@ -68,7 +77,7 @@ class PaneImport(StreamJob):
         if held is not None:
             with self.store.transaction(self.store.next_label("flush")) as step:
                 step.write(records=self._output(held))
-                step.note["closed_until"] = self.store.noted("now")
+                step.note.update(closed_until=self.store.noted("now"), holding={})
 
     def _advance_clock(self, now: int | None, step: Transaction) -> int | None:
         """Note the time that a micro-batch has reached. Returns the latest start that is closed."""
@@ -76,27 +85,30 @@ class PaneImport(StreamJob):
         if now is not None:
             closes = now - clock.in_micros(self.delay)
             closed_until = closes if closed_until is None else max(closed_until, closes)
-            step.note.update(now=now, closed_until=closed_until)
+            reached = {**self.store.noted("holding", {}), step.label: now}
+            holding = {label: until for label, until in reached.items() if until > closed_until}
+            step.note.update(now=now, closed_until=closed_until, holding=holding)
         return closed_until
 
     def _held(self) -> DataFrame | None:
         """The records that wait. Only the micro-batches of the last delay can have left any."""
-        closed_until = self.store.noted("closed_until")
-        recent = [label for label, now in self.store.all_noted("now").items() if now > closed_until]
+        closed_until, recent = self.store.noted("closed_until"), self.store.noted("holding")
         if not recent:
             return None
         return self.store.written_by(_HELD, *recent).where(~_is_by("pane_start", closed_until))
 
     def _output(self, records: DataFrame) -> Output:
         in_folders = records.withColumn("queue", folder_name(F.col("queue_name")))
-        return self.spec.output(in_folders.drop("clock_ts"), ["queue", "pane_no"])
+        output = self.spec.output(in_folders.drop("clock_ts"), ["queue", "pane_no"])
+        return replace(output, files_per_folder=self.files_per_pane)
 
 
 class ClockPaneImport(StreamJob):
     """One pane at a time for a live feed, closed by the wall clock even if the feed is silent.
 
-    The time at which the pane opened is part of the commit, so it still closes when due after a
-    restart. ``now`` gives the time in seconds since the epoch.
+    Micro-batches only add their records to the table ``held`` and note when they arrived; the timer
+    only notes how far it has written panes. So neither waits for the other, and a pane still closes
+    when due after a restart. ``now`` gives the time in seconds since the epoch.
     """
 
     def __init__(
@@ -107,17 +119,8 @@ class ClockPaneImport(StreamJob):
         now: Callable[[], float] = time.time,
     ):
         super().__init__(store)
+        require_positive(delay_microseconds=clock.in_micros(delay))
         self.spec, self.delay, self.now = spec, delay, now
-        self._committing = threading.RLock()
-
-    @property
-    def has_open_pane(self) -> bool:
-        return bool(self.store.noted("pane_steps"))
-
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        with self._committing:
-            self.close_if_due()
-            super().handle(batch, batch_id)
 
     def process(self, batch: DataFrame, step: Transaction) -> None:
         arrived = self.now()
@@ -128,33 +131,29 @@ class ClockPaneImport(StreamJob):
                 # Readers find an empty table until the first pane closes.
                 step.write(records=self._pane(kept.limit(0), 0, arrived))
             if not kept.isEmpty():
-                if not self.has_open_pane:
-                    step.note.update(opened=arrived, pane_no=self.store.noted("pane_no", -1) + 1)
-                step.note["pane_steps"] = [*self.store.noted("pane_steps", []), step.label]
+                serial = self.store.noted("n_arrivals", 0)
+                arrival = {"serial": serial, "label": step.label, "time": arrived}
+                step.note.update(n_arrivals=serial + 1, arrivals=[*self._waiting(), arrival])
 
-    def close_if_due(self) -> None:
-        """Write the open pane if its delay has passed."""
-        with self._committing:
-            if self.now() >= self.store.noted("opened", 0) + self.delay.total_seconds():
-                self.flush()
+    def tick(self) -> None:
+        self._close_panes(opened_by=self.now() - self.delay.total_seconds())
 
     def flush(self) -> None:
-        if self.has_open_pane:
-            pane_no = self.store.noted("pane_no")
-            records = self.store.written_by(_HELD, *self.store.noted("pane_steps"))
+        self._close_panes(opened_by=math.inf)
+
+    def _waiting(self) -> list[dict]:
+        """The micro-batches whose records are in no written pane."""
+        n_written = self.store.noted("n_written", 0)
+        return [each for each in self.store.noted("arrivals", []) if each["serial"] >= n_written]
+
+    def _close_panes(self, opened_by: float) -> None:
+        while (waiting := self._waiting()) and (opened := waiting[0]["time"]) <= opened_by:
+            closes, pane_no = opened + self.delay.total_seconds(), self.store.noted("n_panes", 0)
+            members = list(takewhile(lambda each: each["time"] < closes, waiting))
+            records = self.store.written_by(_HELD, *(each["label"] for each in members))
             with self.store.transaction(f"pane-{pane_no}") as step:
-                step.write(records=self._pane(records, pane_no, self.store.noted("opened")))
-                step.note["pane_steps"] = []
-
-    def follow(self, stream: DataFrame, **trigger: str | bool) -> None:
-        """Run the stream and the timer, until the stream has ended and its last pane closed."""
-        query = self.start(stream, **trigger)
-        try:
-            while not query.awaitTermination(POLL_SECONDS) or self.has_open_pane:
-                self.close_if_due()
-                time.sleep(POLL_SECONDS)
-        finally:
-            query.stop()
+                step.write(records=self._pane(records, pane_no, opened))
+                step.note.update(n_panes=pane_no + 1, n_written=members[-1]["serial"] + 1)
 
     def _pane(self, records: DataFrame, pane_no: int, opened: float) -> Output:
         place = {"pane_no": F.lit(pane_no).cast("long"), "pane_start": _utc(opened)}

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from lakepost.functions.protocol import BatchGrammar
 from lakepost.operators.ordered import count_before, max_before, sum_before, with_running
 from lakepost.operators.sent_runs import SENT_ORDER, classify
-from lakepost.session import cached
 from lakepost.sinks.store import Store, Transaction
-from lakepost.streaming.job import StreamJob
+from lakepost.streaming.job import PART, StreamJob, key_part, upserted_by
+from lakepost.workspace import materialized
 
 RUNS = "runs"
 
@@ -30,8 +30,12 @@ class RunCompletion(StreamJob):
         return classify(stream, self.grammar)
 
     def process(self, batch: DataFrame, step: Transaction) -> None:
-        with cached(batch), cached(_advance(self._after_history(batch))) as runs:
-            self.upsert(step, RUNS, runs.drop("is_news"), ["run_id"])
+        with (
+            materialized(batch) as messages,
+            materialized(_advance(self._after_history(messages))) as runs,
+        ):
+            changes = runs.drop("is_news").select("*", key_part("run_id"))
+            self.update(step, RUNS, changes, upserted_by(["run_id"]))
             completed = runs.where("is_news")
             step.write(notices=completed.select("run_id", "completed_id", "completed_ts"))
 
@@ -42,7 +46,7 @@ class RunCompletion(StreamJob):
             types = {"completed_id": "long", "completed_ts": "timestamp_ntz", "n_after": "long"}
             return messages.withColumns({name: F.lit(None).cast(to) for name, to in types.items()})
         touched = known.join(messages.select("run_id").distinct(), "run_id", "left_semi")
-        return messages.unionByName(touched, allowMissingColumns=True)
+        return messages.unionByName(touched.drop(PART), allowMissingColumns=True)
 
 
 def _advance(messages: DataFrame) -> DataFrame:

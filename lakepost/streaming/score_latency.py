@@ -12,10 +12,12 @@ from lakepost.jobs.intake import ImportSpec, is_kept
 from lakepost.operators.matching import match_scores
 from lakepost.operators.salting import HotKeys
 from lakepost.session import spread
-from lakepost.sinks.store import Store, Transaction
-from lakepost.streaming.job import StreamJob
+from lakepost.sinks.store import Output, Store, Transaction, folders_of
+from lakepost.streaming.job import PART, StreamJob, upserted_by
+from lakepost.workspace import materialized
 
 LATENCIES = "latencies"
+HOUR = timedelta(hours=1)
 
 
 def side_by_side(messages: DataFrame, scores: DataFrame) -> DataFrame:
@@ -28,8 +30,8 @@ def side_by_side(messages: DataFrame, scores: DataFrame) -> DataFrame:
 class ScoreLatency(StreamJob):
     """Keeps, for each delivery, how many scores followed it in time and how soon the first did.
 
-    Either side may come first, by any margin, which rules out a watermarked stream join. Each
-    micro-batch instead revisits the stored events of its own transactions and time span.
+    Either side may come first, by any margin, which rules out a watermarked stream join. Events and
+    results are filed by hour, and a micro-batch revisits only the hours around its own events.
     """
 
     def __init__(self, store: Store, spec: ImportSpec, within: timedelta):
@@ -37,13 +39,15 @@ class ScoreLatency(StreamJob):
         self.spec, self.within = spec, within
 
     def process(self, batch: DataFrame, step: Transaction) -> None:
-        step.write(events=self._events(batch))
-        events, micros = step.written("events"), clock.to_micros(F.col("event_ts"))
-        first, last = events.agg(F.min(micros), F.max(micros)).first()
-        if first is not None:
-            step.note["span"] = [first, last]
-            events = self._with_related(events, first, last)
-        self.upsert(step, LATENCIES, match_scores(events, self.within), ["delivery_id"])
+        with materialized(self._events(batch)) as arrived:
+            step.write(events=Output(arrived.withColumn(PART, _hour()), [PART]))
+            matched = match_scores(self._with_related(arrived), self.within)
+            changes = matched.withColumn(PART, _hour()).drop("event_ts")
+            self.update(step, LATENCIES, changes, upserted_by(["delivery_id"]))
+
+    def read(self) -> DataFrame:
+        """One row per kept delivery, as of the last micro-batch."""
+        return self.store.read(LATENCIES).drop(PART)
 
     def _events(self, batch: DataFrame) -> DataFrame:
         """The scores and the kept deliveries, each with its transaction's number."""
@@ -52,19 +56,22 @@ class ScoreLatency(StreamJob):
         counting = triaged.where(F.col("is_score") | is_kept())
         return counting.select("is_score", "event_id", number, "event_ts")
 
-    def _with_related(self, arrived: DataFrame, first: int, last: int) -> DataFrame:
-        """Add the stored deliveries that a new score may match, and all scores that any may need.
-
-        Only the micro-batches whose times come near those from ``first`` to ``last`` are read.
-        """
-        start, end = first - clock.in_micros(self.within), last + clock.in_micros(self.within)
-        spans = self.store.all_noted("span")
-        near = [label for label, (since, until) in spans.items() if since <= end and start <= until]
-        if not near:
+    def _with_related(self, arrived: DataFrame) -> DataFrame:
+        """Add the stored deliveries that a new score may match, and all scores that any may need."""
+        if not self.store.has_table("events"):
             return arrived
-        micros = clock.to_micros(F.col("event_ts"))
-        is_in_reach = micros.between(start, end) & (F.col("is_score") | (micros <= last))
-        stored = self.store.written_by("events", *near).where(is_in_reach)
+
+        def stored_in(earliest: timedelta, latest: timedelta) -> DataFrame:
+            hours = F.explode(F.sequence(_hour(earliest), _hour(latest))).alias(PART)
+            return self.store.read("events", folders_of(arrived.select(hours), [PART])).drop(PART)
+
+        deliveries = stored_in(-self.within, timedelta(0)).where("NOT is_score")
+        stored = deliveries.union(stored_in(-self.within, HOUR + self.within).where("is_score"))
         touched = arrived.select("utrnno").distinct()
         related = HotKeys(stored, "utrnno").join(stored, touched, ["utrnno"], "left_semi")
         return arrived.unionByName(related)
+
+
+def _hour(later: timedelta = timedelta(0)) -> Column:
+    micros = clock.to_micros(F.col("event_ts")) + clock.in_micros(later)
+    return clock.floor_div(micros, clock.in_micros(HOUR))

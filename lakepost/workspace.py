@@ -5,13 +5,21 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from lakepost.errors import OptionError
+from lakepost.session import tuned
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Executors cache what is computed from at most so many stored bytes for each of their cores.
+CACHE_SETTING = "spark.lakepost.cacheBytesPerCore"
+CACHE_BYTES_PER_CORE = 32 * 2**20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -40,3 +48,30 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     folder = new_folder(spark, purpose)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows, computed once for all actions in a block.
+
+    They are cached only if their input is known to be small; the lineage then stays, so a lost
+    executor only costs time. All others, such as a whole backlog, are staged in the shared folder.
+    """
+    spark = rows.sparkSession
+    per_core = int(spark.conf.get(CACHE_SETTING, str(CACHE_BYTES_PER_CORE)))
+    with tuned(spark):
+        if _input_bytes(rows) >= per_core * spark.sparkContext.defaultParallelism:
+            yield stage(rows, "rows")
+            return
+        rows.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        try:
+            rows.count()
+            yield rows
+        finally:
+            rows.unpersist()
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """Spark's figure for all that a plan reads. It is huge for a source of unknown size."""
+    sources = rows._jdf.queryExecution().withCachedData().collectLeaves()
+    return sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))

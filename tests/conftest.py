@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from lakepost.files import Location
+from lakepost.plans import tables
 from lakepost.session import SMALL_INPUT_SETTING, local_session
 from lakepost.sinks.store import Store
 
@@ -31,6 +32,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_root() -> str:
     """The folder that holds the sample tables in their three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -47,15 +50,18 @@ def store(spark: SparkSession, tmp_path) -> Store:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     """Change session settings for one test."""
-    changed = []
+    earlier: dict[str, str | None] = {}
 
     def change(name: str, value: str) -> None:
-        changed.append(name)
+        earlier.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, value)
 
     yield change
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in earlier.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
@@ -80,3 +86,16 @@ def stop_at_commit(monkeypatch: pytest.MonkeyPatch) -> Callable[[int], None]:
         monkeypatch.setattr(Location, "publish", failing)
 
     return arm
+
+
+@pytest.fixture
+def new_stores(monkeypatch: pytest.MonkeyPatch) -> list[Store]:
+    """The stores that ready-made jobs open during the test, in order."""
+    opened, new_store = [], tables.new_store
+
+    def remembered(spark: SparkSession, job: str) -> Store:
+        opened.append(new_store(spark, job))
+        return opened[-1]
+
+    monkeypatch.setattr(tables, "new_store", remembered)
+    return opened

@@ -91,12 +91,14 @@ def test_a_relay_keeps_the_order_and_resends_under_the_same_id(spark, store, sto
 
 def test_kafka_records_become_envelopes(spark):
     records = spark.sql("""
-        SELECT binary(NULL) AS key, binary('{}') AS value, 'cards' AS topic, 2 AS partition,
+        SELECT binary('card-1') AS key, binary('{}') AS value, 'cards' AS topic, 2 AS partition,
                5L AS offset, timestamp_seconds(60) AS timestamp""")
     received = KafkaEndpoint("kafka", Connection()).as_received(records)
     assert rows_of(received, "delivery_id", "message_id", "queue_name", "sent_ts", "payload") == [
         ((2 << 48) + 5, "cards-2-5", "cards", datetime(1970, 1, 1, 0, 1), "{}")
     ]
+    by_key = KafkaEndpoint("kafka", Connection(), keys_are_ids=True).as_received(records)
+    assert by_key.first().message_id == "card-1"
 
 
 def test_an_exchange_accounts_for_both_directions(spark, tmp_path):

@@ -1,5 +1,6 @@
 """Sketches and models, against exact counts and held-out data. The built rows are made up."""
 
+import re
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from datetime import datetime, timedelta
@@ -8,6 +9,7 @@ from random import Random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 
 from lakepost.plans import audits, models, streams
 from lakepost.schemas import CARD_NULLABLE
@@ -100,6 +102,12 @@ def test_clusters_separate_the_kinds_of_message(spark, tmp_path):
     assert len({(clusters[n], n % 3) for n in range(150)}) == len(set(clusters[:150]))
 
 
+def test_the_mean_shape_of_each_cluster_is_stored(spark, tmp_path, new_stores):
+    sent = map(delivery, range(4), [{"TRANS_TYPE": 1}] * 3 + [{"TRANS_TYPE": 1, "SWITCH_DATE": 2}])
+    models.message_shape_clusters(spark, write_tables(tmp_path, queue_messages=sent), k=1)
+    assert rows_of(new_stores[0].read("mean_shapes")) == [(0, 4, [1.0, 0.25] + [0.0] * 86)]
+
+
 def test_the_forecast_learns_both_rhythms_from_the_training_weeks_only(spark, tmp_path):
     def card(time: datetime, institution: str | None = "") -> dict:
         date, clock = int(f"{time:%Y%m%d}"), int(f"{time:%H%M%S}")
@@ -141,7 +149,7 @@ def area_under_curve(scores, outcomes) -> float:
     return (ranks[positive].sum() - n_positive * (n_positive + 1) / 2) / (n_positive * n_negative)
 
 
-def test_refusal_scores_learn_a_rule_and_cover_odd_rows(spark, tmp_path):
+def test_refusal_scores_learn_a_rule_and_cover_odd_rows(spark, tmp_path, new_stores):
     random, cards = Random(0), []
     for number in range(600):
         asked, funds = random.randrange(1000), random.randrange(1000)
@@ -159,6 +167,10 @@ def test_refusal_scores_learn_a_rule_and_cover_odd_rows(spark, tmp_path):
     assert all(0 <= score <= 1 for score in scores)
     assert area_under_curve(scores, refused) > 0.97
 
+    assert PipelineModel.load(f"{new_stores[0].folder}/model").stages
+    sent = "".join(payload for (payload,) in rows_of(new_stores[0].read("outbox"), "payload"))
+    assert sorted(map(float, re.findall("refusal:([^<]*)", sent))) == sorted(scores)
+
 
 def test_refusal_scores_beat_the_amount_on_held_out_days(spark, data_root):
     folder = f"{data_root}/sf0.1"

@@ -1,17 +1,17 @@
 """Export jobs: their options, their restarts, and that every record arrives."""
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from lakepost.errors import OptionError
+from lakepost.errors import OptionError, SchemaError
 from lakepost.formats import data_source
 from lakepost.jobs import exporting
 from lakepost.operators import sent_runs
-from lakepost.plans import exports, tables
+from lakepost.plans import audits, exports, tables
 from lakepost.plans.audits import SCORE_BATCHES
 from lakepost.plans.exports import SCORE_EXPORT
 from lakepost.schemas import SCORE
@@ -19,7 +19,7 @@ from lakepost.sinks.outbox import OUTBOX
 from lakepost.sinks.store import Store
 from lakepost.sources.datasets import DRAW, Dataset
 from tests import brute_force
-from tests.builders import frame, rows_of, score_file, write_tables
+from tests.builders import frame, rows_of, schema_of, score_file, write_tables
 from tests.odd_tables import TEXTS
 
 SMALL_BATCHES = replace(SCORE_EXPORT, shards=1, batch_size=2)
@@ -39,6 +39,8 @@ def scores(spark, *texts: str):
         {"shards": 0},
         {"batch_size": None},
         {"root_tag": ""},
+        {"root_tag": "a b<"},
+        {"target_field": "1st"},
         {"null_mode": "none"},
         {"line_breaks": "drop"},
         {"source_field": "scores"},
@@ -66,7 +68,7 @@ def test_a_run_stopped_in_any_phase_ends_the_same(spark, store, stop_at_commit,
     stop_at_commit(phase)
     with pytest.raises(InterruptedError):
         exporting.export_run(source, SMALL_BATCHES, store)
-    assert list(store.commits) == ["data", "count"][: phase - 1]
+    assert [commit.label for commit in store.history()] == ["data", "count"][: phase - 1]
 
     outbox = exporting.export_run(source, SMALL_BATCHES, Store(spark, store.folder))
     assert rows_of(outbox, "phase", "batch", "destination", "payload") == [
@@ -107,7 +109,7 @@ def test_a_finished_day_is_never_sent_again(spark, store):
 
 
 @pytest.mark.usefixtures("sliced")
-def test_random_shards_are_even_although_the_texts_are_equal(spark, tmp_path):
+def test_random_shards_are_even_although_the_texts_are_equal(spark, tmp_path, new_stores):
     texts = [*TEXTS, *["same"] * 3000]
     folder = write_tables(tmp_path, score_summaries=summaries(texts))
     placed = rows_of(exports.export_random_shards(spark, folder))
@@ -119,6 +121,49 @@ def test_random_shards_are_even_although_the_texts_are_equal(spark, tmp_path):
     gapless = [(shard, n // 50, n % 50 + 1) for shard in range(16) for n in range(sizes[shard])]
     assert sorted(row[2:] for row in placed) == gapless
 
+    traced = defaultdict(list)
+    for number, _, shard, batch, _ in sorted(placed, key=lambda row: row[2:]):
+        traced[shard, batch].append(texts[number])
+    assert rows_of(new_stores[0].read(OUTBOX), "shard", "batch", "payload") == [
+        (*message, brute_force.score_document(own)) for message, own in traced.items()
+    ]
+
+
+def test_files_without_the_source_field_are_refused(spark, tmp_path):
+    spark.sql("SELECT 1L summary_id").write.parquet(f"{tmp_path}/score_summaries.parquet")
+    with pytest.raises(SchemaError, match="transaction_scores is missing"):
+        exports.export_data(spark, str(tmp_path))
+
+
+def test_fields_of_any_type_are_exported_from_files_of_two_versions(spark, tmp_path, store):
+    old = {"ID": "long", "STATE": {"type": "enum", "name": "state", "symbols": ["NEW"]}}
+    added = {
+        "AT": ["null", {"type": "long", "logicalType": "timestamp-micros"}],
+        "SUM": ["null", {"type": "bytes", "logicalType": "decimal", "precision": 3, "scale": 3}],
+    }
+    newer = "2L ID, 'NEW' STATE, timestamp_micros(5) AT, -0.050 SUM"
+    for name, types, columns in (("a", old, "1L ID, 'NEW' STATE"), ("b", old | added, newer)):
+        writer = spark.sql(f"SELECT {columns}").write.option("avroSchema", schema_of(**types).document)
+        writer.save(f"{tmp_path}/lake/{name}", data_source("avro"))
+
+    declared = schema_of(**old, **added, EITHER=["int", "string"])
+    lake = Dataset(f"{tmp_path}/lake/*/*.avro", declared.struct, "avro")
+    specs = [exporting.ExportSpec(name, "r", 1, 9, order_by=["id"]) for name in ("state", "at", "sum")]
+    with pytest.raises(SchemaError, match="is missing"):
+        exporting.export_fields(lake, specs, store)
+    assert rows_of(exporting.export_fields(lake, specs, store, evolving=True), "payload") == [
+        ("<r><AT>null</AT><AT>5</AT></r>",),
+        ("<r><STATE>NEW</STATE><STATE>NEW</STATE></r>",),
+        ("<r><SUM>null</SUM><SUM>-0.050</SUM></r>",),
+    ]
+
+
+def test_the_loss_report_stores_what_has_to_be_sent_again(spark, tmp_path, new_stores):
+    texts = {0: "whole", 16: "a,b", 32: "cut\nhere", 48: "lost"}
+    rows = [{"summary_id": number, "transaction_scores": text} for number, text in texts.items()]
+    audits.export_loss_report(spark, write_tables(tmp_path, score_summaries=rows))
+    assert rows_of(new_stores[0].read("resend")) == [(32, texts[32]), (48, texts[48])]
+
 
 @pytest.mark.usefixtures("sliced")
 @pytest.mark.parametrize("file_format", ["parquet", "avro"])
@@ -159,6 +204,7 @@ def test_configured_exports_run_or_are_refused_one_by_one(spark, tmp_path):
         ({**data, "dataset": "job_options"}, refused),
         ({**data, "source_field": "TRANSACTION_SCORES"}, refused),
         ({**data, "root_tag": ""}, refused),
+        ({**data, "root_tag": "a b"}, ("data", 5, 3)),
         ({**data, "number_of_batches": None}, refused),
         ({**data, "batch_size": -1}, refused),
         ({**data, "direction": "import"}, None),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lakepost.errors import OptionError
 from lakepost.jobs import importing
 from lakepost.jobs.intake import QUARANTINE, RECORDS, ImportSpec
-from lakepost.jobs.lake import Lake
+from lakepost.jobs.lake import TRANSACTIONS, Lake
 from lakepost.plans.lake import compact_lake
 from lakepost.sinks.store import Store, folder_name
 from tests.builders import SMALL_CARD, at, delivery, frame, messages, rows_of, write_tables
@@ -68,7 +68,7 @@ def test_a_reject_can_fail_the_import_without_showing_its_payload(spark, store):
     with pytest.raises(SparkRuntimeException, match="wrong_type HPAN") as failure:
         importing.import_all(messages(spark, [MIXED[0], {"HPAN": 4000123}]), strict, store)
     assert "4000123" not in str(failure.value)
-    assert not store.commits
+    assert not store.n_commits
     assert importing.import_all(messages(spark, MIXED[:3]), strict, store).count() == 2
 
 
@@ -108,6 +108,19 @@ def test_a_rerun_replaces_only_its_own_destinations(spark, store):
     assert store.read(QUARANTINE).count() == 1
 
 
+def test_destinations_are_plain_parquet_after_a_rerun(spark, store):
+    def run(*sent: dict) -> None:
+        importing.import_to_destinations(messages(spark, sent), SPEC, {"card": F.col("hpan")}, store)
+
+    odd = "x/y=*{1,2} [%]"
+    run(version(1, 1, "a"), version(2, 1, odd))
+    untouched = set(Path(store.folder, RECORDS, "card=a").rglob("*"))
+    run(version(3, 1, odd))
+    plain = spark.read.parquet(f"{store.folder}/{RECORDS}")
+    assert rows_of(plain, "card", "utrnno") == [("a", 1), (odd, 3)]
+    assert set(Path(store.folder, RECORDS, "card=a").rglob("*")) == untouched
+
+
 def test_a_replay_takes_only_what_it_recovers_out_of_quarantine(spark, store):
     sent = [{"HPAN": 7}, {"HPAN": 1.5}, {"HPAN": "", "UTRNNO": "7"}, "junk"]
     before = rows_of(importing.quarantine_rejects(messages(spark, sent), SPEC, store))
@@ -136,6 +149,19 @@ def test_a_merge_is_all_or_nothing_and_changes_nothing_twice(spark, lake, stop_a
     assert rows_of(lake.compact()) == [(None, 3, 3, 1), (7, 1, 1, 1)]
 
 
+def test_a_merged_lake_is_plain_parquet_and_is_read_without_a_join(spark, lake, capsys):
+    folder = Path(lake.store.folder, TRANSACTIONS)
+    undated = set(folder.glob("switch_date=__HIVE*/*/part-*"))
+    lake.merge(messages(spark, [{**version(1, 6), "SWITCH_DATE": 8}]))
+    plain = spark.read.parquet(str(folder))
+    assert rows_of(plain, "utrnno", "switch_date") == [(None, 7), (1, 8), (2, None)]
+    assert set(folder.glob("switch_date=__HIVE*/*/part-*")) == undated
+    lake.read().explain()
+    assert "Join" not in capsys.readouterr().out
+    lake.compact()
+    assert len(list(folder.rglob("part-*"))) == 3
+
+
 def test_appending_again_adds_nothing(spark, lake):
     sent = messages(spark, [version(1, 5), version(1, 4, "first"), version(1, 4, "second")])
     assert rows_of(lake.append_new(sent), "hpan") == [("first",)]

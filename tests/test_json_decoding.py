@@ -11,7 +11,7 @@ from lakepost.functions.records import record_json
 from lakepost.operators import decoding, payload_profiles
 from lakepost.operators.repair import decode_with_repairs
 from lakepost.plans import tables
-from lakepost.schemas import CARD_NULLABLE, RecordSchema
+from lakepost.schemas import CARD_NULLABLE, CARD_TAP, RecordSchema
 from tests import brute_force
 from tests.builders import messages, rows_of, schema_of
 
@@ -93,6 +93,8 @@ def test_each_wrongly_typed_field_gets_one_repair(spark):
         '{"C":{ "string" : "a:\\"b" }}': (1, (None, None, 'a:"b')),
         '{"C":123456789012345678901234567890}': (1, (None, None, "123456789012345678901234567890")),
         '{"A":1}': (0, (1, None, None)),
+        '{"C": -0}': (1, (None, None, "-0")),
+        '{"C":0,"x":{"C":-0}}': (1, (None, None, "0")),
     }
     beyond_repair = [
         *('{"A":" 7"}', '{"A":"+7"}', '{"A":"7\\n"}', '{"A":"2147483648"}', '{"A":7.0}', "[]"),
@@ -114,4 +116,51 @@ def test_a_proposed_schema_takes_all_valid_messages_of_its_queue(spark):
 
 def test_a_type_that_messages_cannot_carry_is_refused(spark):
     with pytest.raises(SchemaError, match="RATE"):
-        decoding.decode(messages(spark, []), schema_of(RATE="double"))
+        decoding.decode(messages(spark, []), schema_of(RATE="bytes"))
+
+
+def test_other_types_are_decoded_as_strictly(spark):
+    valid = {
+        '"REQAMT":7': 7.0,
+        '"REQAMT":-1.5e-400': 0.0,
+        f'"REQAMT":{10**30}': 1e30,
+        '"TAPPED":false': False,
+        r'"CHANNEL":"\u0061pp"': "app",
+        '"RULES":[]': [],
+        '"RULES":[ 1, -2147483648 ]': [1, -(2**31)],
+        '"DEVICE":{"x":1,"x":["OS"],"OS":"a:\\"","os":2}': ('a:"',),
+        '"DEVICE":null': None,
+    }
+    invalid = [
+        *(f'"REQAMT":{each}' for each in ('"7"', "1e999", 10**400, "true", '"NaN"', '{"double":7}')),
+        *(f'"TAPPED":{each}' for each in ("1", '"true"', "[true]")),
+        *(f'"CHANNEL":{each}' for each in ('"App"', '" app"', '""', "0", '["app"]')),
+        *(f'"RULES":{each}' for each in ("1", '["1"]', "[1.0]", "[null]", f"[{2**31}]", '"[1]"')),
+        *(f'"DEVICE":{each}' for each in ("{}", '{"OS":null}', '{"OS":1}', '[{"OS":"a"}]')),
+        '"DEVICE":{"OS":"a","OS":"a"}',
+    ]
+    sent = messages(spark, [f"{{{member}}}" for member in (*valid, *invalid)])
+    for row in decoding.decode(sent, CARD_TAP).collect():
+        member, name = row.payload[1:-1], row.payload.split('"')[1]
+        if member in valid:
+            assert (row.reason, row.record[name.lower()]) == (None, valid[member]), member
+        else:
+            assert (row.reason, row.bad_fields) == ("wrong_type", name), member
+
+
+def test_strings_are_told_from_numbers_at_any_depth(spark):
+    schema = schema_of(TAGS={"type": "map", "values": {"type": "array", "items": ["null", "string"]}})
+    sent = [{"TAGS": {"a": ["1", None, ","]}}, {"TAGS": {"a": ["1", 1]}}, '{"TAGS":{"a":[],"a":[]}}']
+    records = decoding.valid_records(messages(spark, sent), schema).collect()
+    assert [row.tags for row in records] == [sent[0]["TAGS"]]
+
+
+def test_the_limits_of_the_parser_are_as_documented(spark):
+    def extremes(excess: int) -> list[str]:
+        digits, levels, letters = (limit + excess for limit in (1000, 997, 50_000))
+        nested = "[" * levels + "]" * levels
+        return [f'{{"x":{"1" * digits}}}', f'{{"x":{nested}}}', f'{{"{"x" * letters}":1}}']
+
+    decoded = decoding.decode(messages(spark, extremes(0) + extremes(1)), NULLABLE)
+    reasons = [reason for _, reason in rows_of(decoded, "delivery_id", "reason")]
+    assert reasons == [None] * 3 + ["not_object"] * 3

@@ -3,12 +3,16 @@
 from collections import Counter, defaultdict
 from datetime import timedelta
 from random import Random
+from unittest.mock import Mock
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from lakepost.functions import clock
 from lakepost.operators import ordered
+from lakepost.operators import panes as pane_search
 from lakepost.operators.batching import cut_batches, gather_batches
 from lakepost.operators.packing import pack_batches
 from lakepost.operators.panes import assign_panes, find_panes
@@ -128,3 +132,23 @@ def test_each_pane_opens_at_the_first_row_left_over(spark, lookahead):
     panes = find_panes(rows, ["key"], "time", delay, lookahead=lookahead)
     placed = assign_panes(rows, panes, ["key"], "time", delay)
     assert rows_of(placed, "key", "time", "pane_no", "pane_start") == expected
+
+
+@pytest.mark.parametrize("pause_minutes", [7, 45], ids=["short pauses", "long pauses"])
+def test_the_passes_do_not_grow_with_the_number_of_pauses(spark, monkeypatch, pause_minutes):
+    random, minute = np.random.default_rng(0), 60 * 10**6
+    bursts = np.cumsum(random.integers(25 * minute, 26 * minute, 40) + pause_minutes * minute)
+    micros = np.sort((bursts[:, None] + random.integers(0, 25 * minute, (40, 15_000))).ravel())
+    expected = [int(micros[0])]
+    for instant in micros.tolist():
+        if instant >= expected[-1] + 10 * minute:
+            expected.append(instant)
+
+    one_pass = Mock(wraps=pane_search._follow_chains)
+    monkeypatch.setattr(pane_search, "_follow_chains", one_pass)
+    times = spark.createDataFrame(pa.table({"at": micros}))
+    rows = times.select(F.lit("busy").alias("key"), clock.from_micros(F.col("at")).alias("time"))
+    panes = find_panes(rows, ["key"], "time", timedelta(minutes=10))
+    found = panes.select("pane_no", clock.to_micros(F.col("pane_start")))
+    assert rows_of(found) == list(enumerate(expected))
+    assert one_pass.call_count <= 3

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from lakepost.functions.globs import matches_glob
 from lakepost.jobs import exporting
+from lakepost.operators import xml_decoding
 from lakepost.operators.completeness import compare_with_lake
+from lakepost.operators.packing import pack_batches
 from lakepost.plans import tables
 from lakepost.plans.exports import SCORE_EXPORT
 from lakepost.plans.imports import CARD_IMPORT
+from lakepost.plans.lake import reconcile_queue_lake
 from lakepost.sinks.store import Output
 from lakepost.sources import queues
 from tests.builders import SMALL_CARD
@@ -43,6 +46,28 @@ def test_decoding_needs_neither_a_shuffle_nor_python_and_parses_once(spark, data
     assert "Python" not in plan
 
 
+def test_an_xml_import_parses_each_message_once(spark, data_dir, plan_of):
+    messages = tables.read(spark, data_dir, "xml_messages")
+    decoded = xml_decoding.decode(messages, CARD_IMPORT.schema, "transaction")
+    plan = plan_of(CARD_IMPORT.triage(decoded).kept(), "simple")
+    assert plan.count("EvalPython") == 1
+    assert "json" not in plan.lower()
+
+
+@pytest.mark.usefixtures("sliced")
+def test_packing_keeps_the_texts_out_of_python(spark, plan_of):
+    elements = spark.range(500).selectExpr("id % 2 AS key", "id", "repeat('x', id) AS element")
+    plan = plan_of(pack_batches(elements, ["key"], ["id"], 50, 4096))
+    in_python = re.findall(r"^\(\d+\) \w*InArrow\nInput.*", plan, re.MULTILINE)
+    assert len(in_python) == 3
+    assert not any("element" in step for step in in_python)
+
+
+def test_a_reconciliation_scans_the_lake_only_once(spark, data_dir):
+    compared = reconcile_queue_lake(spark, data_dir)
+    assert not any("card_transactions" in file for file in compared.inputFiles())
+
+
 def test_a_count_reads_no_column(spark, data_dir, plan_of):
     cards = tables.read(spark, data_dir, "card_transactions")
     assert "ReadSchema: struct<>" in plan_of(exporting.count_message(cards))

@@ -19,6 +19,7 @@ from lakepost.plans import (
     streams_sql,
 )
 from lakepost.session import SMALL_INPUT_SETTING
+from lakepost.workspace import CACHE_SETTING
 from tests.comparison import assert_same, connect
 from tests.odd_tables import write_odd_tables
 
@@ -43,6 +44,7 @@ EXPECTED = {
     imports.import_raw_strings: imports_sql.RAW_RECORDS,
     imports.import_restart: imports_sql.HOURLY_LEDGER,
     imports.import_required_schema: imports_sql.REQUIRED_RECORDS,
+    imports.import_any_schema: imports_sql.TAP_RECORDS,
     imports.import_avro_dataset: imports_sql.UNFILTERED_RECORDS,
     imports.import_bounded_runs: imports_sql.TWO_BOUNDED_RUNS,
     imports.import_drain_backlog: imports_sql.BACKLOG_RUNS,
@@ -93,6 +95,7 @@ def comparisons(request, spark, data_dir, tmp_path_factory):
     if request.param == "odd_rows":
         folder = write_odd_tables(tmp_path_factory.mktemp("odd"))
         session.conf.set(SMALL_INPUT_SETTING, "0")
+        session.conf.set(CACHE_SETTING, "0")
 
     def compare(job) -> None:
         assert_same(job(session, folder).toArrow(), connect(folder), EXPECTED[job])

@@ -4,6 +4,7 @@ import pytest
 
 from lakepost.errors import OptionError, SchemaError
 from lakepost.schemas import CARD_NULLABLE, CARD_REQUIRED, SCORE, RecordSchema
+from lakepost.sources.datasets import Dataset
 from tests.builders import schema_of
 
 
@@ -22,15 +23,36 @@ def test_a_hint_on_a_type_is_ignored():
     assert schema_of(A={"type": "string", "avro.java.string": "String"}).field("A").is_string
 
 
-@pytest.mark.parametrize(
-    "kind",
-    [["int", "string"], "null", "decimal", {"type": "array"}, {"type": "int", "logicalType": "x"}],
-)
-def test_an_unsupported_type_is_refused(kind):
+@pytest.mark.parametrize("kind", ["decimal", {"type": "array"}, {"type": "enum"}, 7])
+def test_a_malformed_type_is_refused(kind):
     with pytest.raises(SchemaError):
         schema_of(A=kind)
 
 
+def test_logical_complex_and_named_types_have_columns():
+    point = {"type": "record", "name": "geo.point", "fields": [{"name": "X", "type": "float"}]}
+    schema = schema_of(
+        AT={"type": "long", "logicalType": "timestamp-millis"},
+        SUM={"type": "fixed", "name": "sum", "size": 8, "logicalType": "decimal", "precision": 9},
+        STATE={"type": "enum", "name": "state", "symbols": ["ON"]},
+        PATH={"type": "array", "items": point},
+        PLACES={"type": "map", "values": ["null", "geo.point"]},
+        OTHER={"type": "int", "logicalType": "unknown"},
+    )
+    assert [field.dataType.simpleString() for field in schema.struct] == [
+        *("timestamp", "decimal(9,0)", "string"),
+        *("array<struct<X:float>>", "map<string,struct<X:float>>", "int"),
+    ]
+
+
+@pytest.mark.parametrize("kind", [["int", "string"], "null", ["null", "sample"]])
+def test_a_field_that_no_column_can_hold_is_refused_only_when_it_is_used(kind):
+    dataset = Dataset("anywhere", schema_of(A=kind, B="string").struct)
+    assert dataset.only(["b"]).schema.names == ["b"]
+    with pytest.raises(OptionError):
+        dataset.only(["a"])
+
+
 def test_only_a_record_with_distinct_columns_is_a_schema():
     with pytest.raises(SchemaError):
         RecordSchema.parse('"string"')

@@ -10,10 +10,21 @@ from lakepost.formats import data_source
 from lakepost.functions.globs import glob_regex, matches_glob
 from lakepost.jobs import scanning
 from lakepost.plans import exports, lake
+from lakepost.schemas import SCORE
+from lakepost.sinks.store import Store
 from lakepost.sources.avro_containers import folder_files, read_containers
-from lakepost.sources.datasets import DRAW, Dataset, union_versions
+from lakepost.sources.datasets import DRAW, Dataset
 from tests import brute_force
-from tests.builders import rows_of, schema_of, score_file, write_tables
+from tests.builders import (
+    SYNC,
+    avro_bytes,
+    avro_long,
+    frame,
+    rows_of,
+    schema_of,
+    score_file,
+    write_tables,
+)
 from tests.odd_tables import TEXTS
 
 PAIR = schema_of(ID="long", NOTE=["null", "string"])
@@ -60,11 +71,36 @@ def test_rows_without_a_required_field_are_quarantined(tmp_path, store):
     assert rows_of(store.read("quarantine")) == [(None, "x", "ID")]
 
 
-def test_versions_may_lack_a_column_but_not_retype_it(spark):
-    old = spark.sql("SELECT 1L id")
-    assert rows_of(union_versions({"old": old}, PAIR.struct)) == [("old", 1, None)]
-    with pytest.raises(SchemaError):
-        union_versions({"old": old, "new": spark.sql("SELECT 1L id, 2 note")}, PAIR.struct)
+@pytest.mark.parametrize(("old", "new"), ["ab", "ba"])
+def test_versions_in_one_folder_may_lack_a_column_but_not_retype_it(spark, tmp_path, old, new):
+    def unify(run: str):
+        store = Store(spark, f"{tmp_path}/{run}")
+        return scanning.unify_versions({"lake": f"{tmp_path}/*.parquet"}, PAIR, store)
+
+    pq.write_table(pa.table({"id": [1]}), tmp_path / f"{old}.parquet")
+    pq.write_table(pa.table({"note": ["x"], "id": [2]}), tmp_path / f"{new}.parquet")
+    assert rows_of(unify("first")) == [("lake", 1, None), ("lake", 2, "x")]
+    pq.write_table(pa.table({"id": [3], "note": [3]}), tmp_path / "c d%20.parquet")
+    with pytest.raises(SchemaError, match="note is bigint"):
+        unify("second")
+
+
+@pytest.mark.parametrize(("good", "bad"), ["ab", "ba"])
+@pytest.mark.parametrize("misfit", ["'x' NOTE", "'1' ID, 'x' NOTE"])
+def test_the_header_of_every_avro_file_is_checked(spark, tmp_path, good, bad, misfit):
+    for name, columns in {good: "1L ID, 'x' NOTE", bad: misfit}.items():
+        spark.sql(f"SELECT {columns}").write.save(f"{tmp_path}/{name}", data_source("avro"))
+    with pytest.raises(SchemaError, match=f"/{bad}/.*id is"):
+        Dataset(f"{tmp_path}/*/*.avro", PAIR.struct, "avro").check(spark, evolving=True)
+
+
+def test_a_column_may_be_given_by_folders_but_a_broken_file_is_refused(spark, tmp_path):
+    spark.sql("SELECT 1L id, 'x' note").write.partitionBy("id").parquet(f"{tmp_path}/lake")
+    dataset = Dataset(f"{tmp_path}/lake", PAIR.struct)
+    assert rows_of(dataset.read_checked(spark), "id", "note") == [(1, "x")]
+    (tmp_path / "lake" / "id=1" / "cut.parquet").write_bytes(b"PAR1")
+    with pytest.raises(SchemaError, match="cut.parquet cannot be read"):
+        dataset.check(spark)
 
 
 @pytest.mark.parametrize(
@@ -105,7 +141,7 @@ def test_a_file_is_readable_only_if_it_ends_with_a_block(spark, tmp_path):
 
 
 @pytest.mark.usefixtures("sliced")
-def test_the_avro_export_sends_all_records_of_whole_files_in_order(spark, tmp_path):
+def test_the_avro_export_sends_all_records_of_whole_files_in_order(spark, tmp_path, new_stores):
     files = {
         "scores/dt=1/part-0.avro": score_file(TEXTS, TEXTS),
         "scores/dt=1/part-1.avro": score_file(["whole"], ["cut off"])[:-1],
@@ -120,6 +156,58 @@ def test_the_avro_export_sends_all_records_of_whole_files_in_order(spark, tmp_pa
         (15, number, len(texts), brute_force.score_document(texts))
         for number, texts in enumerate(brute_force.chunks(TEXTS * 2 + TEXTS[::-1], 50))
     ]
+    reported = rows_of(new_stores[0].read("unreadable_files"), "file_path")
+    assert reported == [(f"scores/dt=1/part-{number}.avro",) for number in (1, 2, 3)]
+
+
+def test_files_with_nested_and_enum_fields_are_exported_and_counted(spark, tmp_path):
+    detailed = schema_of(
+        tags={"type": "array", "items": "string"},
+        state={"type": "enum", "name": "state", "symbols": ["OLD", "NEW"]},
+        transaction_scores=["string", "null"],
+        scorer={"type": "record", "name": "scorer", "fields": [{"name": "n", "type": "long"}]},
+    )
+    columns = "array('a') tags", "'NEW' state", "string(9 - id) transaction_scores"
+    records = spark.range(3, numPartitions=1).selectExpr(*columns, "struct(id n) scorer")
+    records.write.save(f"{tmp_path}/written", data_source("avro"), avroSchema=detailed.document)
+    content = next(tmp_path.glob("written/*.avro")).read_bytes()
+    count = {"export_mode": "export_records_count", "source_format": "avro", "dataset": "*/*/*"}
+    folder = write_tables(
+        tmp_path / "tables",
+        score_files=listed({"scores/dt=1/part-0.avro": content}),
+        job_options=[{"job_id": 1, **count}],
+    )
+    assert exports.export_data_avro(spark, folder).first().payload == brute_force.score_document("987")
+    assert rows_of(exports.run_export_jobs(spark, folder)) == [(1, "count", 3, 1)]
+
+
+def test_a_migration_saves_the_blocks_before_the_first_bad_one_and_only_once(spark, store):
+    def with_block(n_records: int, data: bytes, codec: str = "null") -> bytes:
+        start, rest = score_file(["a", ""], codec=codec), score_file(["a", ""], ["z"], codec=codec)
+        return start + avro_long(n_records) + avro_bytes(data) + SYNC + rest[len(start) :]
+
+    # These files are damaged on purpose.
+    salvaged = {
+        "cut.tmp": score_file(["a", ""], ["lost"])[:-3],
+        "short": with_block(3, avro_bytes(b"x")),
+        "long": with_block(1, avro_bytes(b"x") + avro_bytes(b"")),
+        "negative": with_block(1, avro_long(-5)),
+        "no text": with_block(1, avro_bytes(b"\xff")),
+        "no deflate": with_block(1, b"\xff\xff", "deflate"),
+    }
+    unknown = {"empty": b"", "header": score_file()[:-1], "other": score_file(["a"], field="other")}
+    whole = {"ANY NAME": score_file(["a"], [], [""], codec="deflate"), "none": score_file()}
+    files = frame(spark, "score_files", listed(salvaged | unknown | whole))
+
+    for _ in range(2):
+        records = scanning.migrate_containers(files, SCORE, store)
+    assert rows_of(records, "file_path", "ordinal", "transaction_scores", "salvaged") == [
+        (path, ordinal, text, path in salvaged)
+        for path in sorted([*salvaged, "ANY NAME"])
+        for ordinal, text in ((1, "a"), (2, ""))
+    ]
+    reported = store.read("files").where("problem IS NOT NULL")
+    assert rows_of(reported, "file_path") == [(path,) for path in sorted(salvaged | unknown)]
 
 
 @pytest.mark.parametrize("codec", ["uncompressed", "deflate", "snappy", "bzip2", "xz", "zstandard"])
@@ -132,4 +220,4 @@ def test_containers_written_by_spark_are_read_back_and_broken_ones_reported(spar
 
     found = read_containers(folder_files(spark, f"{tmp_path}/data/*.avro"), schema)
     assert rows_of(found.records, *schema.columns) == rows
-    assert rows_of(found.unreadable, "problem") == [("ValueError: the file is cut off",)]
+    assert rows_of(found.unreadable, "problem") == [("the file is cut off",)]

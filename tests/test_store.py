@@ -1,14 +1,17 @@
 """Steps that change several tables together and exactly once."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock, create_autospec
 
 import pytest
 from pyspark.sql import functions as F
 
 from lakepost.errors import OptionError
+from lakepost.files import Location
 from lakepost.session import tuned
-from lakepost.sinks.store import Output, Store, folder_name
-from lakepost.workspace import shared_folder
+from lakepost.sinks.store import SUPERSEDED, Output, Store, folder_name
+from lakepost.workspace import CACHE_SETTING, materialized, shared_folder
 from tests.builders import rows_of
 
 
@@ -20,6 +23,11 @@ def in_folders(rows):
     return Output(rows.withColumn("odd", F.col("n") % 2), ["odd"])
 
 
+def plainly(store: Store, folder: str) -> list[tuple]:
+    """The numbers that a reader finds who knows nothing of stores."""
+    return rows_of(store.spark.read.parquet(f"{store.folder}/{folder}"), "n")
+
+
 def test_a_stopped_step_leaves_no_trace_and_can_be_done_again(spark, store, stop_at_commit):
     def add(target: Store, value: int) -> None:
         with target.transaction(f"add-{value}") as step:
@@ -38,20 +46,70 @@ def test_a_stopped_step_leaves_no_trace_and_can_be_done_again(spark, store, stop
     assert contents() == ([(1,)], [(1,)], 1)
     add(Store(spark, store.folder), 3)
     assert contents() == ([(1,), (3,)], [(1,), (3,)], 3)
+    assert plainly(store, "flat") == plainly(store, "filed") == [(1,), (3,)]
 
 
-def test_rows_are_replaced_by_key_or_as_a_whole(spark, store):
+def test_rows_are_replaced_by_folder_or_as_a_whole_and_no_file_is_lost(spark, store):
     with store.transaction("first") as step:
-        step.write(table=numbers(spark, 1, 1, 2, 3))
-    with store.transaction("by-key") as step:
-        step.write(table=numbers(spark, 1))
-        step.replace("table", numbers(spark, 1, 2))
-    assert rows_of(store.read("table")) == [(1,), (3,)]
+        step.write(table=in_folders(numbers(spark, 1, 1, 2, 3)))
+    with store.transaction("by-folder") as step:
+        step.write(table=in_folders(numbers(spark, 5)))
+        step.replace("table", ["odd=1"])
+    assert rows_of(store.read("table"), "n") == plainly(store, "table") == [(2,), (5,)]
+    assert rows_of(store.read("table", ["odd=1", "odd=7"]), "n") == [(5,)]
+    assert store.read("table", []).isEmpty()
     with store.transaction("whole") as step:
-        step.write(table=numbers(spark, 2))
+        step.write(table=in_folders(numbers(spark, 7)))
         step.replace("table")
-    assert rows_of(store.read("table")) == [(2,)]
-    assert store.written_by("table", "first").count() == 4
+    assert rows_of(store.read("table"), "n") == plainly(store, "table") == [(7,)]
+    assert plainly(store, f"{SUPERSEDED}/table") == [(1,), (1,), (2,), (3,), (5,)]
+
+
+def test_a_replacement_that_stops_after_its_marker_is_completed(spark, store, monkeypatch):
+    def replace_with(value: int) -> None:
+        with store.transaction(f"set-{value}") as step:
+            step.write(table=numbers(spark, value))
+            step.replace("table")
+
+    replace_with(1)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, "move_to", Mock(side_effect=InterruptedError))
+        replace_with(2)
+    reopened = Store(spark, store.folder)
+    assert rows_of(reopened.read("table")) == plainly(store, "table") == [(2,)]
+
+
+def test_a_step_stays_invisible_while_another_commits(spark, store):
+    with store.transaction("first") as step:
+        step.write(slow=numbers(spark, 1))
+    with store.transaction("outer") as outer:
+        outer.write(slow=numbers(spark, 2))
+        for label in ("inner", "second inner"):
+            with store.transaction(label) as inner:
+                inner.write(quick=numbers(spark, 3))
+        assert rows_of(Store(spark, store.folder).read("slow")) == [(1,)]
+    assert rows_of(Store(spark, store.folder).read("slow")) == [(1,), (2,)]
+
+
+def test_opening_reads_one_marker_however_long_the_history_is(spark, store, monkeypatch):
+    for number in range(37):
+        with store.transaction(f"step/{number}") as step:
+            step.note[f"last-{number % 2}"] = number
+        assert Store(spark, store.folder).n_commits == number + 1
+    read_text = create_autospec(Location.read_text, side_effect=Location.read_text)
+    monkeypatch.setattr(Location, "read_text", read_text)
+    reopened = Store(spark, store.folder)
+    assert (reopened.noted("last-0"), reopened.noted("last-1")) == (36, 35)
+    assert reopened.is_done("step/3") and not reopened.is_done("step/37")
+    assert read_text.call_count == 1
+
+
+def test_a_folder_can_be_dealt_to_a_given_number_of_files(spark, store):
+    rows = in_folders(numbers(spark, *range(200))).rows
+    with store.transaction("write") as step:
+        step.write(table=Output(rows, ["odd"], files_per_folder=3))
+    folders = Path(store.folder, "table").glob("odd=*")
+    assert [len(list(folder.rglob("part-*"))) for folder in folders] == [3, 3]
 
 
 def test_a_step_is_committed_only_once(store):
@@ -67,7 +125,7 @@ def test_the_second_of_two_writers_fails(spark, store):
         pass
     with pytest.raises(FileExistsError), rival.transaction("theirs"):
         pass
-    assert list(Store(spark, store.folder).commits) == ["mine"]
+    assert [commit.label for commit in Store(spark, store.folder).history()] == ["mine"]
 
 
 def test_a_table_keeps_its_folders(spark, store):
@@ -95,6 +153,14 @@ def test_tuning_respects_the_callers_settings_and_is_taken_back(spark, configure
     assert spark.conf.getAll == before
 
 
+@pytest.mark.parametrize(("limit", "is_staged"), [("1000000", False), ("10", True)])
+def test_only_rows_from_a_small_input_are_cached(spark, configure, limit, is_staged):
+    configure(CACHE_SETTING, limit)
+    with materialized(spark.range(1000)) as rows:
+        assert (bool(rows.inputFiles()), rows.is_cached) == (is_staged, not is_staged)
+        assert rows.count() == 1000
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn"))
     with pytest.raises(OptionError, match="spark.checkpoint.dir"):

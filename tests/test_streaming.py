@@ -1,11 +1,12 @@
 """Streaming jobs give the batch result however their input is split and wherever they stop."""
 
 import math
+import os
+import threading
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
-from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -23,8 +24,8 @@ from lakepost.plans.streams import QUARTER_HOUR
 from lakepost.schemas import SCORE
 from lakepost.sinks.outbox import OUTBOX
 from lakepost.sinks.store import Store
-from lakepost.sources.queues import ARRIVAL_ORDER
-from lakepost.streaming.batching import Bridge, ContinuousExport
+from lakepost.sources.queues import ARRIVAL_ORDER, read_stoppable_stream
+from lakepost.streaming.batching import OPEN_BATCHES, Bridge, ContinuousExport
 from lakepost.streaming.deliveries import LatenessGate, RedeliveryFilter
 from lakepost.streaming.imports import LedgerImport, RawImport, WindowImport
 from lakepost.streaming.job import StreamJob
@@ -32,11 +33,21 @@ from lakepost.streaming.monitors import CardStatus, QueueTraffic
 from lakepost.streaming.panes import ClockPaneImport, PaneImport
 from lakepost.streaming.run_completion import RUNS, RunCompletion
 from lakepost.streaming.score_latency import LATENCIES, ScoreLatency, side_by_side
-from tests.builders import SMALL_CARD, arrow_table, delivery, messages, rows_of, write_tables
+from tests.builders import (
+    SMALL_CARD,
+    arrow_table,
+    at,
+    delivery,
+    frame,
+    messages,
+    rows_of,
+    write_tables,
+)
 from tests.comparison import assert_same, connect
 from tests.odd_tables import write_odd_tables
 
 ARRIVALS = 3
+OFTEN = timedelta(milliseconds=50)
 ANY_ORDER = ("terminal_id", "message_id")
 
 
@@ -154,12 +165,12 @@ def test_bridge(replay):
     replay.check(job.store.read(OUTBOX), streams_sql.PLACE_BATCHES)
 
 
-def test_traffic_with_a_rewrite_of_its_table(replay, monkeypatch):
-    monkeypatch.setattr("lakepost.streaming.job.UPSERTS_PER_REWRITE", 2)
+def test_traffic(replay):
     width = timedelta(seconds=50)
     job = replay.run(lambda store: QueueTraffic(store, width), queue_messages=ANY_ORDER)
     replay.check(job.read(), streams_sql.QUEUE_TRAFFIC)
-    assert len(job.store.live_commits(job.table)) == 1
+    plain = replay.spark.read.parquet(f"{job.store.folder}/{job.table}")
+    replay.check(plain, streams_sql.QUEUE_TRAFFIC)
 
 
 def test_card_status(replay):
@@ -209,7 +220,7 @@ def test_a_clock_pane_closes_when_due_also_after_a_restart(spark, store):
         job_at(seconds).handle(messages(spark, [payload]), batch_id)
     for seconds, n_stored in ((1299, 2), (1300, 3)):
         silent = job_at(seconds)
-        silent.close_if_due()
+        silent.tick()
         stored = rows_of(silent.store.read(RECORDS), "pane_no", "hpan")
         assert stored == [(0, "a"), (0, "b"), (1, "c")][:n_stored]
 
@@ -220,31 +231,122 @@ def short_feed(spark, tmp_path) -> str:
     return write_tables(tmp_path, queue_messages=map(delivery, range(40), payloads))
 
 
+class Feed:
+    """A folder in which files of deliveries arrive."""
+
+    def __init__(self, spark, folder: Path):
+        self.data_dir, self._files = str(folder), folder / "queue_messages.parquet"
+        self._files.mkdir()
+        self.one_file_at_a_time = tables.stream(spark, self.data_dir, "queue_messages", 1)
+
+    def add(self, *deliveries: dict) -> None:
+        name = f"{deliveries[0]['delivery_id']}.parquet"
+        pq.write_table(arrow_table("queue_messages", deliveries), self._files / f".{name}")
+        arrived = deliveries[0]["received_ts"].timestamp()
+        os.utime(self._files / f".{name}", (arrived, arrived))
+        (self._files / f".{name}").rename(self._files / name)
+
+
+@pytest.fixture
+def feed(spark, tmp_path) -> Feed:
+    return Feed(spark, tmp_path)
+
+
 def test_clock_panes_store_each_kept_delivery_once(spark, short_feed):
     stored = imports.import_clock_panes(spark, short_feed).collect()
     assert sorted(row.delivery_id for row in stored) == list(range(0, 40, 4))
     assert all(0 <= (row.arrived_ts - row.pane_start).total_seconds() < 1 for row in stored)
 
 
-def test_a_timed_run_takes_what_arrives_while_it_waits(spark, store, tmp_path, monkeypatch):
-    feed, seconds = tmp_path / "queue_messages.parquet", [0]
-    feed.mkdir()
+def test_a_silent_feed_closes_its_pane_during_a_timed_run(store, feed):
+    def now() -> float:
+        """Ten minutes pass with each commit."""
+        return 600.0 * store.n_commits
 
-    def wait_and_deliver(pause: float) -> None:
-        seconds[0] += int(pause)
-        arrival = arrow_table("queue_messages", [delivery(seconds[0], {"HPAN": "1"})])
-        pq.write_table(arrival, feed / f"{seconds[0]}.parquet")
+    feed.add(delivery(0, {"HPAN": "a"}))
+    job = ClockPaneImport(store, ImportSpec(SMALL_CARD), now=now)
+    job.run_for(feed.one_file_at_a_time, timedelta(minutes=15), OFTEN, now)
+    assert rows_of(store.read(RECORDS), "pane_no", "hpan") == [(0, "a")]
 
-    clock = SimpleNamespace(monotonic=lambda: seconds[0], sleep=wait_and_deliver)
-    monkeypatch.setattr("lakepost.streaming.job.time", clock)
-    stream = tables.stream(spark, str(tmp_path), "queue_messages")
-    job = LedgerImport(store, ImportSpec(SMALL_CARD))
-    job.run_for(stream, timedelta(seconds=60), look_every=timedelta(seconds=40))
-    assert rows_of(store.read(RECORDS), "delivery_id") == [(40,), (60,)]
 
+def test_a_pane_closes_while_a_slow_micro_batch_is_in_hand(store, feed):
+    seconds, closed = [0.0], threading.Event()
+
+    class Slow(ClockPaneImport):
+        def process(self, batch, step):
+            if store.n_commits:
+                seconds[0] = 600.0
+                assert closed.wait(60)
+            super().process(batch, step)
+
+        def tick(self):
+            super().tick()
+            if store.noted("n_panes"):
+                closed.set()
+
+    feed.add(delivery(0, {"HPAN": "a"}))
+    feed.add(delivery(1, {"HPAN": "b"}))
+    job = Slow(store, ImportSpec(SMALL_CARD), now=lambda: seconds[0])
+    job.drain(feed.one_file_at_a_time)
+    job.flush()
+    assert rows_of(store.read(RECORDS), "pane_no", "hpan") == [(0, "a"), (1, "b")]
 
-def test_timed_runs_share_the_backlog_among_them(spark, short_feed):
-    runs = rows_of(imports.import_timed_run(spark, short_feed, timedelta(0)))
-    assert [run[0] for run in runs] == [1, 2]
-    assert [sum(counts) for counts in zip(*(run[2:] for run in runs))] == [40, 10, 10, 10, 10]
-    assert imports.import_timed_run(spark, short_feed, timedelta(hours=1)).count() == 1
+
+def test_a_timed_run_takes_what_arrives_while_it_waits(store, feed):
+    class Fed(LedgerImport):
+        n_fed = 0
+
+        def tick(self):
+            if self.n_fed == store.n_commits:
+                feed.add(delivery(self.n_fed, {"HPAN": "1"}))
+                self.n_fed += 1
+
+    job, minute = Fed(store, ImportSpec(SMALL_CARD)), timedelta(minutes=1)
+    assert not job.run_for(feed.one_file_at_a_time, minute, OFTEN, lambda: 40.0 * store.n_commits)
+    assert rows_of(store.read(RECORDS), "delivery_id") == [(0,), (1,)]
+
+
+def test_a_failure_in_a_timed_run_is_not_taken_for_its_end(store, feed):
+    feed.add(delivery(0, "junk"))
+    job = LedgerImport(store, ImportSpec(SMALL_CARD, on_reject="fail"))
+    with pytest.raises(StreamingQueryException):
+        job.run_for(feed.one_file_at_a_time, timedelta(0), OFTEN)
+
+
+def test_timed_runs_share_the_backlog_among_them(spark, feed):
+    for first in (0, 4, 8):
+        feed.add(*map(delivery, range(first, 12), [{"HPAN": "1"}, {"HPAN": ""}, {}, None]))
+    runs = imports.import_timed_run(spark, feed.data_dir, minutes=0, batch_bytes=1)
+    assert rows_of(runs) == [(run_no, "IN.A", 4, 1, 1, 1, 1) for run_no in (1, 2, 3)]
+    assert imports.import_timed_run(spark, feed.data_dir).count() == 1
+
+
+def test_even_a_backlog_of_one_file_can_be_left_partly_unread(spark, store, short_feed):
+    stream = read_stoppable_stream(spark, tables.dataset(short_feed, "queue_messages"))
+    job = LedgerImport(store, ImportSpec(SMALL_CARD))
+    job.run_for(stream, timedelta(0))
+    assert job.ledger().first().n_received == 20
+
+
+def test_the_state_of_a_bridge_does_not_grow_with_its_history(spark, store):
+    cards = ExportSpec("hpan", "cards", shards=1, batch_size=50)
+    job, sizes = Bridge(store, ImportSpec(SMALL_CARD), cards, timedelta(seconds=1)), []
+    for number in range(20):
+        job.handle(frame(spark, "queue_messages", [delivery(number, {"HPAN": "1"})]), number)
+        sizes.append(pq.read_table(f"{store.folder}/{OPEN_BATCHES}").num_rows)
+    assert sizes == [1] * 20
+    job.handle(frame(spark, "queue_messages", [delivery(3, {"HPAN": "late"})]), 20)
+    job.flush()
+    sent = rows_of(store.read(OUTBOX), "window_start", "batch", "n_records")
+    assert sent == [*((at(number), 0, 1) for number in range(19)), (at(19), 0, 2)]
+
+
+def test_dropping_redeliveries_reads_no_earlier_output(store, feed, configure, monkeypatch):
+    configure("spark.sql.shuffle.partitions", "2")
+    for number in range(0, 40, 2):
+        feed.add(delivery(number, "new"), delivery(number + 1, "again", message_id="m0"))
+    with monkeypatch.context() as patch:
+        patch.delattr(Store, "_scan")
+        RedeliveryFilter(store).drain(feed.one_file_at_a_time)
+    assert store.n_commits == 20
+    assert rows_of(store.read("first_deliveries"), "payload") == [("new",)] * 20

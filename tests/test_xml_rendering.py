@@ -32,6 +32,10 @@ def test_texts_are_escaped_and_come_back_unchanged(spark):
         ("-9223372036854775808L", "<f>-9223372036854775808</f>"),
         ("x'3C00FF'", "<f>&lt;&#x0;\xff</f>"),
         ("x''", "<f/>"),
+        ("-0.050", "<f>-0.050</f>"),
+        ("TIMESTAMP_NTZ '1969-12-31 23:59:59.999999'", "<f>-1</f>"),
+        ("timestamp_micros(1714348800000001)", "<f>1714348800000001</f>"),
+        ("DATE '1970-01-03'", "<f>2</f>"),
         ("array('a', NULL, '')", "<f>a</f><f>null</f><f/>"),
         ("cast(array() AS array<int>)", ""),
         ("named_struct('a', 1, 'b', array(array(2), array(3)))", "<f><a>1</a><b>2</b><b>3</b></f>"),
