@@ -34,9 +34,9 @@ class Level(NamedTuple):
 class Smoothing(NamedTuple):
     """How counts become chances, and when a context is worth a state.
 
-    Each count loses ``discount``, and the suffix's distribution is added with the weight of
-    ``strength`` occurrences. A context is retained if its Kullback-Leibler divergence from its
-    suffix, in nats, is at least ``min_divergence``.
+    Each frequent successor's count loses ``discount``. What they lose, and ``strength`` more
+    occurrences, are spread like the suffix's distribution. A context is retained if its
+    Kullback-Leibler divergence from its suffix, in nats, is at least ``min_divergence``.
     """
 
     discount: float = 1.0
@@ -93,11 +93,8 @@ def grow(
         context, symbol, n_contexts = keys >> 32, keys & SYMBOL_MASK, len(context_counts)
         suffixes = levels[-1].keys.get_indexer(suffixes[context] << 32 | symbol) if levels else symbol
         inherited = chances[suffixes]
-        own = (counts - smoothing.discount + smoothing.strength * inherited) / (
-            context_counts[context] + smoothing.strength
-        )
+        own, escape = _smoothed(context, counts, inherited, context_counts, smoothing)
         own_rest = 1 - np.bincount(context, own, n_contexts)
-        escape = own_rest / (1 - np.bincount(context, inherited, n_contexts))
         divergence = np.bincount(context, own * np.log(own / inherited), n_contexts)
         retained = divergence + own_rest * np.log(escape) >= smoothing.min_divergence
 
@@ -110,3 +107,23 @@ def grow(
             )
         )
     return levels
+
+
+def _smoothed(
+    context: np.ndarray,
+    counts: np.ndarray,
+    inherited: np.ndarray,
+    context_counts: np.ndarray,
+    smoothing: Smoothing,
+) -> tuple[np.ndarray, np.ndarray]:
+    """The chance of each frequent successor, and each context's factor for all the others."""
+
+    def by_context(values: np.ndarray | None) -> np.ndarray:
+        return np.bincount(context, values, len(context_counts))
+
+    totals = context_counts + smoothing.strength
+    borrowed = smoothing.strength + smoothing.discount * by_context(None)
+    own = (counts - smoothing.discount + borrowed[context] * inherited) / totals[context]
+    n_others = context_counts - by_context(counts)
+    inherited_by_others = np.where(n_others > 0, 1 - by_context(inherited), 1)
+    return own, (n_others / inherited_by_others + borrowed) / totals
