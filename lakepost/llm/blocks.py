@@ -38,9 +38,9 @@ def texts_of(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
-def block_slices(values: pa.Array) -> Iterator[slice]:
-    """Stretches of whole values, each at most a block plus its last value long."""
-    block = offsets_of(pc.binary_length(values).to_numpy())[:-1] // BLOCK_BYTES
+def block_slices(values: pa.Array, parts: int = 1) -> Iterator[slice]:
+    """Stretches of whole values: a block, or one of its ``parts``, plus one value at most."""
+    block = offsets_of(pc.binary_length(values).to_numpy())[:-1] * parts // BLOCK_BYTES
     starts = np.flatnonzero(np.diff(block, prepend=-1)).tolist()
     return (slice(*bounds) for bounds in pairwise([*starts, len(values)]))
 

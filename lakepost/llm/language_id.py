@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -93,7 +94,8 @@ def identify_language(
     stretch in one language. The main language has the most letters. The score is its share of the
     letters times its probability for those words; letters in a script that no language uses count
     for none. A null text, or one without letters, is ``und`` with score 0 and no spans.
-    ``switch_penalty`` is in nats. The result depends on the text alone, and takes no shuffle.
+    ``switch_penalty`` is in nats, and ties go to the more frequent language. The result depends on
+    the text alone, whatever its length, so other columns and repeated rows make no difference.
     """
     bound_batches(spark)
     shared = spark.sparkContext.broadcast(vars(model))
@@ -102,16 +104,22 @@ def identify_language(
     def language(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = LanguageModel(**shared.value)
         for texts in batches:
-            for rows in block_slices(texts):
+            # The scores of a block take memory for each word and language.
+            for rows in block_slices(texts, parts=1 + len(known.languages) // 8):
                 yield _predict(known, texts[rows], switch_penalty)
 
     return language(whole_text(text))
 
 
 def keep_identified(
-    documents: DataFrame, model: LanguageModel, min_score: float = 0.3, text_col: str = "text"
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.5, text_col: str = "text"
 ) -> DataFrame:
-    """The rows, unchanged, whose text is in a known language with at least this score."""
+    """The rows, unchanged, whose text is in a known language with at least this score.
+
+    A model that knows no language can reject only the texts without a letter.
+    """
+    if not model.languages:
+        return documents.where(F.col(text_col).rlike(r"\p{L}"))
     score = identify_language(documents.sparkSession, text_col, model)["score"]
     return documents.where(score >= min_score)
 
@@ -182,9 +190,14 @@ def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 total[:N_FEATURES] += np.bincount(features, weights, N_FEATURES)[:N_FEATURES]
             lettered = times * (spellings.n_letters > 0)
             total[N_FEATURES:] += np.bincount(spellings.script, lettered, N_SCRIPTS)
-    for lang, total in counts.items():
-        seen = np.flatnonzero(total)
-        yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "feature": seen, "n": total[seen]})
+            if len(counts) > MAX_LANGUAGES:
+                yield _as_rows(*counts.popitem())
+    yield from starmap(_as_rows, counts.items())
+
+
+def _as_rows(lang: str, counts: np.ndarray) -> pa.RecordBatch:
+    seen = np.flatnonzero(counts)
+    return pa.record_batch({"lang": pa.repeat(lang, len(seen)), "feature": seen, "n": counts[seen]})
 
 
 def _word_scores(model: LanguageModel, spellings: _Spellings) -> tuple[np.ndarray, np.ndarray]:

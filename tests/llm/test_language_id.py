@@ -65,6 +65,8 @@ def test_without_training_texts_everything_is_undetermined(spark):
     untrained = learn_languages(documents(spark, {}, lang=[]))
     assert predictions(spark, untrained, [ENGLISH])[0][:2] == ("und", 0.0)
     assert predictions(spark, untrained, []) == []
+    kept = keep_identified(documents(spark, {1: ENGLISH, 2: "12", 3: None}), untrained)
+    assert rows_of(kept, "doc_id") == [(1,)]
 
 
 def test_the_path_is_the_best_of_all():
