@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in four stages.
 
 Each stage learns what it needs from its own input, and its result is written to the shared folder
-before the next one starts, so a lost executor never repeats more than a part of one stage.
+before the next one starts, so a lost executor never repeats more than a part of one stage. Texts
+of any length are processed whole, an empty table stays empty, and further columns, whatever their
+names, pass unchanged through all stages but the last.
 """
 
 from __future__ import annotations
@@ -18,9 +20,9 @@ from lakepost.workspace import stage
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are in none of the labelled languages.
+    """Drop texts that are null, have no letter, or are not mainly in one labelled language.
 
-    A document's own label may be null. If no document has one, no language is known and all go.
+    A document's own label may be null. If no document has one, every text with a letter stays.
     """
     return keep_identified(docs, learn_languages(docs))
 
