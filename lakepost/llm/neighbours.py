@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -61,7 +61,8 @@ def nearest_neighbours(
     The score is the Euclidean distance of the original vectors in double precision, and ties go to
     the smaller id. A query never finds the row with its own id, and gets fewer than ``k`` rows only
     if there are no more. Rows without an id take no part, nor do vectors that are null, zero, hold
-    a null or non-finite value, or have another length than most. Repeated rows count once.
+    a null or non-finite value, or have another length than most. Repeated rows count once,
+    other columns are ignored, and without rows or queries the result is empty.
     """
     spark = rows.sparkSession
     bound_batches(spark)
@@ -77,7 +78,7 @@ def nearest_neighbours(
 
     depth = round(math.log(n_rows / ROWS_PER_BUCKET, 2 * padded_size(dimensions)))
     tables = CrossPolytopeTables(_mean(rows), search.n_tables, max(depth, 1), search.seed)
-    n_probes = _tune_probes(rows, sample, tables, search)
+    tables, n_probes = _tune(tables, sample, _brute_force(rows, sample, search.k), search)
     hits = _rerank(_bucketed(rows, tables, 1), _bucketed(queries, tables, n_probes), search.k)
     found = stage(_ranked(hits, search.k), "neighbours")
 
@@ -104,37 +105,42 @@ def _mean(rows: DataFrame) -> np.ndarray:
     return np.array([mean for _, mean in sorted(by_axis.collect())])
 
 
-def _tune_probes(
-    rows: DataFrame, sample: pa.Table, tables: CrossPolytopeTables, search: Search
-) -> int:
-    """The probes per table with which the sample's true neighbours are found often enough."""
-    k, most = search.k, min(tables.n_buckets, MAX_PROBES)
+def _brute_force(rows: DataFrame, sample: pa.Table, k: int) -> pa.Table:
+    """The ``vector`` of each true neighbour, with its query's place in the sample as ``query_id``."""
     query_ids, query_vectors = sample["id"].to_numpy(), _matrix(sample["vector"])
 
-    def brute_force(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["id"].to_numpy()
             query, row, score = _closest(query_ids, query_vectors, ids, _matrix(batch["vector"]), k)
             hits = {"query_id": query, "vec_id": ids[row], "score": score}
             yield pa.record_batch({**hits, "vector": batch["vector"].take(row)})
 
-    hits = rows.mapInArrow(brute_force, f"{HIT}, vector {dict(rows.dtypes)['vector']}")
-    truth = hits.withColumn("rank", _rank()).where(F.col("rank") <= k).toArrow()
+    hits = rows.mapInArrow(search, f"{HIT}, vector {dict(rows.dtypes)['vector']}")
+    return hits.withColumn("rank", _rank()).where(F.col("rank") <= k).distinct().toArrow()
+
+
+def _tune(
+    tables: CrossPolytopeTables, sample: pa.Table, truth: pa.Table, search: Search
+) -> tuple[CrossPolytopeTables, int]:
+    """The tables, and the probes in each, that find enough of the sample's true neighbours.
+
+    Where that would take too many probes, the tables are given fewer and larger buckets.
+    """
     if not len(truth):
-        return 1
-    asked, neighbours = truth["query_id"].to_numpy(), _matrix(truth["vector"])
-    needed = np.full(len(truth), most + 1)
+        return tables, 1
+    most = tables.n_buckets if tables.depth == 1 else min(tables.n_buckets, MAX_PROBES)
+    queries, neighbours = _matrix(sample["vector"]), _matrix(truth["vector"])
+    asked, needed = truth["query_id"].to_numpy(), np.full(len(truth), most + 1)
     for table in range(tables.n_tables):
-        met = tables.probes(query_vectors, table, most)[asked] == tables.probes(neighbours, table, 1)
+        met = tables.probes(queries, table, most)[asked] == tables.probes(neighbours, table, 1)
         needed = np.where(met.any(axis=1), np.minimum(needed, met.argmax(axis=1) + 1), needed)
-    n_probes = min(most, int(np.quantile(needed, search.target_recall, method="higher")))
-
-    recall = (needed <= n_probes).mean()
-    level = logging.INFO if recall >= search.target_recall else logging.WARNING
-    logging.getLogger(__name__).log(
-        level, "%d tables with %d probes have a recall of %.3f", tables.n_tables, n_probes, recall
-    )
-    return n_probes
+    n_probes = int(np.quantile(needed, search.target_recall, method="higher"))
+    if n_probes > most:
+        return _tune(replace(tables, depth=tables.depth - 1), sample, truth, search)
+    report = "probing %d of each table's %d buckets finds %.3f of the sample's neighbours"
+    logging.getLogger(__name__).info(report, n_probes, tables.n_buckets, np.mean(needed <= n_probes))
+    return tables, n_probes
 
 
 def _bucketed(vectors: DataFrame, tables: CrossPolytopeTables, n_probes: int) -> DataFrame:
