@@ -66,7 +66,10 @@ class BytePairCodec:
         return cls(spark, {base64.b64decode(token): int(rank) for token, rank in lines})
 
     def encode(self, text: Column | str) -> Column:
-        """The packed ids of a whole text. A null or empty text has none."""
+        """The packed ids of a whole text of any length. A null or empty text has none.
+
+        Of equal pairs the leftmost merges first. Other columns and rows make no difference.
+        """
         shared = self._merges
 
         @F.arrow_udf("binary")

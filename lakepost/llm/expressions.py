@@ -21,7 +21,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     def widen(totals: Column, level: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), level)
         return F.transform(
-            totals, lambda own, at: F.when(at >= reach, combine(totals[at - reach], own)).otherwise(own)
+            totals,
+            lambda own, at: F.when(at >= reach, combine(totals[at - reach], own)).otherwise(own),
         )
 
     def scan(items: Column) -> Column:
@@ -39,7 +40,8 @@ def cut_out(text: Column, spans: Column) -> Column:
 
     def part(chunks: Column, span: Column) -> Column:
         first, last = (F.floor(span[bound] / CHUNK_CHARS).cast("int") for bound in ("start", "end"))
-        around = F.array_join(F.transform(F.sequence(first, last), lambda at: F.get(chunks, at)), "")
+        touched = F.transform(F.sequence(first, last), lambda at: F.get(chunks, at))
+        around = F.array_join(touched, "")
         return F.substr(around, span["start"] % CHUNK_CHARS + 1, span["end"] - span["start"])
 
     return let(

@@ -24,6 +24,7 @@ def sketch(text: Column | str, fraction: float = 1 / 8, shingle_words: int = 5)
 
     Words are lower-cased and split at white space. A text shorter than a shingle is one shingle; a
     null or blank one has none. The digest tells apart short texts of which nothing is retained.
+    The result depends on the whole text alone, so other columns and rows make no difference.
     """
     if not 0 < fraction <= 1 or shingle_words < 1:
         raise OptionError("the fraction must be in (0, 1], and shingles need a word")

@@ -228,7 +228,8 @@ def _predict(model: LanguageModel, texts: pa.Array, penalty: float) -> pa.Struct
     scores, text, letters = word_scores[codes], owners(offsets), spellings.n_letters[codes]
     states = best_paths(scores, offsets, penalty)
 
-    cells = np.bincount(text * n_languages + states, letters * readable[codes], n_texts * n_languages)
+    counted = letters * readable[codes]
+    cells = np.bincount(text * n_languages + states, counted, n_texts * n_languages)
     letters_by_language = cells.reshape(n_texts, n_languages)
     main, n_letters = letters_by_language.argmax(axis=1), np.bincount(text, letters, n_texts)
     in_main = states == main[text]

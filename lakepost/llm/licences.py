@@ -44,7 +44,8 @@ EQUIVALENT_SPELLINGS = {
 
 # These work on lower-cased text. A line that only happens to begin with "copyright notice" stays.
 _LINE_START = r"\n[^\p{L}\p{N}\n©(]*+"
-COPYRIGHT_LINE = _LINE_START + r"(?:copyright:? *+(?:\(c\)|©|[0-9]{4}|[<\[{])|©|\(c\) *+[0-9]{4}).*+"
+_COPYRIGHT = r"copyright:? *+(?:\(c\)|©|[0-9]{4}|[<\[{])|©|\(c\) *+[0-9]{4}"
+COPYRIGHT_LINE = f"{_LINE_START}(?:{_COPYRIGHT}).*+"
 RESERVATION_LINE = _LINE_START + r"all rights reserved[^\p{L}\p{N}\n]*+(?=\n)"
 LIST_MARKER = _LINE_START + r"\(?(?:[0-9]{1,2}|[a-z])[.)](?= +\p{L})"
 # The many ways to say "licensed under" at the start of a notice.
@@ -74,7 +75,8 @@ def scan_licences(
     Returns ``doc_id``; the ``digest`` of the whole canonical text; the ``whole_text_licence`` that
     this is, or null; and the sorted ``licences`` of the whole, its paragraphs and its lines. A null
     or blank text has the digest of the empty text and no licence. Repeated rows give one. If one
-    wording is known under several names, the first in sort order counts.
+    wording is known under several names, the first in sort order counts. Texts of any length count
+    whole, a null id is kept, other columns are ignored, and an empty table gives no rows.
     """
     wordings = known.select("licence", _units(F.col("text"))[0].alias("unit"))
     by_digest = wordings.groupBy(_digest(F.col("unit")).alias("unit_digest"))
@@ -85,7 +87,8 @@ def scan_licences(
 
     def with_whole(all_digests: Column) -> Column:
         return F.transform(
-            all_digests, lambda own: F.struct(all_digests[0].alias("digest"), own.alias("unit_digest"))
+            all_digests,
+            lambda own: F.struct(all_digests[0].alias("digest"), own.alias("unit_digest")),
         )
 
     units = let(F.transform(_units(F.col(text_col)), _digest), with_whole)

@@ -44,8 +44,8 @@ def spanning_links(members: DataFrame, likeness: Likeness) -> DataFrame:
     """
     leader = F.max(F.struct("weight", "id", "item")).alias("leader")
     led = with_group_facts(stage(members, "members"), "group", "id", leader)
-    followers = led.where(F.col("id") != F.col("leader.id")).select(
-        "group", "id", "item", F.col("leader.id").alias("other"), F.col("leader.item").alias("model")
+    followers = led.where(F.col("id") != F.col("leader.id")).selectExpr(
+        "group", "id", "item", "leader.id AS other", "leader.item AS model"
     )
     schema = followers.drop("model").withColumn("settled", F.lit(None).cast("boolean")).schema
     compared = stage(followers.mapInArrow(partial(_compare_with_leader, likeness), schema), "led")

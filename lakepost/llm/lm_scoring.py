@@ -68,8 +68,9 @@ def score_documents(
 
     Tokens are the words, split at ASCII white space with A to Z lower-cased, and one end. So a null
     or blank text is its end alone. Repeated rows and rows without an id count like any other.
+    Texts of any length count whole, other columns are ignored, and an empty table gives no rows.
 
-    Returns ``doc_id``, ``training``, ``n_tokens``, ``n_known`` (seen in training), ``train_tokens``,
+    Returns ``doc_id``, ``training``, ``n_tokens``, ``n_known`` (seen before), ``train_tokens``,
     ``score`` (the text's log10 probability) and ``base_score``: the same under the tree's root, an
     add-one unigram model with one class for unseen words. Without training rows both are 0.
     """

@@ -45,7 +45,7 @@ class Similarity:
     """When two texts are linked, and how surely such a link is found.
 
     ``threshold`` is the least Jaccard similarity of their sets of ``shingle_words``-word shingles.
-    A pair just at the threshold is missed with at most ``miss_chance``, a closer one far less often.
+    A pair just at the threshold is missed with at most ``miss_chance``, a closer one far less.
     """
 
     shingle_words: int = 5
@@ -79,6 +79,7 @@ def near_duplicate_classes(
     are split at ASCII white space, with A to Z lower-cased. A text shorter than a shingle is one
     shingle. A null or blank text, or a row without an id, is linked with nothing and kept. Repeated
     rows get equal results. Ids are integers, and rows that share one are taken to share their text.
+    Texts of any length count whole, other columns are ignored, and an empty table gives no rows.
     """
     texts = texts_of(documents, id_col, text_col)
     sketch = partial(_sketch, similarity.shingle_words, similarity.coordinates)

@@ -24,6 +24,8 @@ from lakepost.llm.cross_polytope import CrossPolytopeTables, padded_size
 from lakepost.llm.skew import with_group_facts
 from lakepost.workspace import stage
 
+log = logging.getLogger(__name__)
+
 HIT = "query_id long, vec_id long, score double"
 TILE_ROWS, TILE_QUERIES = 4096, 512
 ROWS_PER_BUCKET = 256
@@ -106,7 +108,7 @@ def _mean(rows: DataFrame) -> np.ndarray:
 
 
 def _brute_force(rows: DataFrame, sample: pa.Table, k: int) -> pa.Table:
-    """The ``vector`` of each true neighbour, with its query's place in the sample as ``query_id``."""
+    """Each true neighbour's ``vector``, with its query's place in the sample as ``query_id``."""
     query_ids, query_vectors = sample["id"].to_numpy(), _matrix(sample["vector"])
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +141,7 @@ def _tune(
     if n_probes > most:
         return _tune(replace(tables, depth=tables.depth - 1), sample, truth, search)
     report = "probing %d of each table's %d buckets finds %.3f of the sample's neighbours"
-    logging.getLogger(__name__).info(report, n_probes, tables.n_buckets, np.mean(needed <= n_probes))
+    log.info(report, n_probes, tables.n_buckets, np.mean(needed <= n_probes))
     return tables, n_probes
 
 

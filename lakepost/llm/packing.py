@@ -15,9 +15,9 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 
 from lakepost.errors import OptionError
 from lakepost.llm.bin_completion import Packing, complete_bins
@@ -41,7 +41,7 @@ from lakepost.session import shuffle_partitions
 from lakepost.workspace import stage
 
 PIECE = "doc_id long, piece int, start long, length long, ids binary"
-SLOT_COLUMNS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
+SLOT_COLUMNS = "length first_rank end_rank per_sequence first_sequence first_offset".split()
 MAX_BROADCAST_SLOTS = 500_000
 
 
@@ -58,7 +58,8 @@ def cut_into_pieces(
     Returns ``doc_id``, ``piece``, ``start``, ``length`` and the packed ``ids``. All pieces of a
     document but its first are full. A null or empty text is the end token alone, and rows with a
     null or repeated id are cut like any other. The file is a byte-level BPE in the JSON format of
-    the tokenizers library; the names of its special tokens are ordinary text.
+    the tokenizers library; the names of its special tokens are ordinary text. Its merges are run by
+    tiktoken, which gives the same ids several times faster. Other columns are ignored.
     """
     if capacity < 1:
         raise OptionError("a sequence must hold at least one token")
@@ -79,7 +80,8 @@ def pack(pieces: DataFrame, capacity: int, search_steps: int = 5_000) -> DataFra
 
     Sequences are numbered from 0 and filled from offset 0, both without gaps. Other columns pass
     through, but for ones of those two names. Repeated rows each get a place; a row whose length is
-    null or not positive gets nulls. ``search_steps`` bounds the effort to beat best-fit decreasing.
+    null or not positive gets nulls. Pieces of equal length are interchangeable, and no rows give no
+    sequences. ``search_steps`` bounds the effort to beat best-fit decreasing.
     """
     spark = pieces.sparkSession
     row = F.struct(F.col("*"))
@@ -159,11 +161,11 @@ def _ranks_of(document: str) -> dict[bytes, int]:
 
 
 def _encoder(ranks: dict[bytes, int]) -> SegmentEncoder:
-    encoding = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return SegmentEncoder(partial(_encode_segments, encoding))
 
 
-def _encode_segments(encoding: tiktoken.Encoding, segments: list[str]) -> pa.Array:
+def _encode_segments(encoding: Encoding, segments: list[str]) -> pa.Array:
     ids, offsets = array("I"), [0]
     for segment_ids in map(encoding.encode_ordinary, segments):
         ids.fromlist(segment_ids)

@@ -24,7 +24,7 @@ class Finder:
 
     ``pattern`` runs only on texts that hold ``trigger``. ``check`` tests a match's form or check
     digits; for a ``base`` finder, passing it is enough to report the match. ``listed`` and
-    ``harmless`` look the lower-cased match up in gazetteers, and ``cues`` are words that announce it.
+    ``harmless`` look the lower-cased match up in gazetteers; ``cues`` are words that announce it.
     """
 
     kind: str
@@ -52,7 +52,8 @@ def _digit_count_between(least: int, most: int) -> Callable[[Column], Column]:
 def _is_card(value: Column) -> Column:
     digits = F.split(F.reverse(digits_of(value)), "").cast("array<int>")
     terms = F.transform(digits, lambda digit, place: digit * (place % 2 + 1))
-    total = F.aggregate(terms, F.lit(0), lambda luhn, term: luhn + term - 9 * (term > 9).cast("int"))
+    digit_sums = F.transform(terms, lambda term: F.when(term > 9, term - 9).otherwise(term))
+    total = F.aggregate(digit_sums, F.lit(0), lambda so_far, each: so_far + each)
     return F.when(_digit_count_between(12, 19)(value), total % 10 == 0).otherwise(False)
 
 
@@ -202,7 +203,8 @@ FINDERS = (
     ),
     Finder(
         "secret",
-        r"(?=[Agsx])(?:A[KS]IA[0-9A-Z]{16}|(?:AIza|gh[po]_|glpat-|sk-|sk_live_|xox[bp]-)[\w-]{20,}+)",
+        r"(?=[Agsx])(?:A[KS]IA[0-9A-Z]{16}"
+        r"|(?:AIza|gh[po]_|glpat-|sk-|sk_live_|xox[bp]-)[\w-]{20,}+)",
         listed=f"^{any_of(gazetteers.KEY_PREFIXES)}",
         harmless=any_of(gazetteers.PLACEHOLDERS),
         cues=_SECRET_WORDS,
@@ -233,7 +235,9 @@ def candidates(text: Column, describe: Callable[[Finder, Column], Column]) -> Co
 
     def found(finder: Finder, whole: Column, present: Column) -> Column:
         described = F.transform(_matches(whole, finder.pattern), lambda one: describe(finder, one))
-        return F.when(present[triggers.index(finder.trigger)], described) if finder.trigger else described
+        if finder.trigger is None:
+            return described
+        return F.when(present[triggers.index(finder.trigger)], described)
 
     def all_found(whole: Column) -> Column:
         return let(

@@ -33,4 +33,5 @@ KEY_PREFIXES = "akia asia aiza ghp_ gho_ glpat- sk- sk_live_ xoxb- xoxp-".split(
 PLACEHOLDERS = "changeme example placeholder redacted xxxx your".split()
 
 # Words after which a number names a thing, not a person.
-NUMBERED_THINGS = "build invoice isbn item order release section serial sku tracking version".split()
+NUMBERED_THINGS = """
+    build invoice isbn item order release section serial sku tracking version""".split()

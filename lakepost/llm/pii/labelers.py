@@ -41,7 +41,8 @@ def _form(finder: Finder, value: Column) -> Column:
 
 def _boundary(before: Column, after: Column) -> Column:
     """Against a span that is only a part of a longer word or number."""
-    embedded = before.rlike(r"(?:[\p{L}0-9]|[0-9][.-])\z") | after.rlike(r"^(?:[\p{L}0-9]|[.-][0-9])")
+    goes_on = after.rlike(r"^(?:[\p{L}0-9]|[.-][0-9])")
+    embedded = before.rlike(r"(?:[\p{L}0-9]|[0-9][.-])\z") | goes_on
     return F.when(embedded, AGAINST).otherwise(ABSTAIN)
 
 

@@ -18,7 +18,8 @@ def personal_spans(text: Column | str, classifier: SpanClassifier) -> Column:
     Offsets are code points, with exclusive ends. The base spans are the well-formed e-mail
     addresses, IPv4 addresses, card numbers and international phone numbers; they are always
     reported, even where they overlap. The classifier adds others, unless they lie within a span
-    already reported. A null or empty text has no spans.
+    already reported. A null or empty text has no spans. The result depends on the whole text alone,
+    whatever its length, so other columns and repeated rows make no difference.
     """
 
     def describe(finder: Finder, match: Column) -> Column:
@@ -46,7 +47,8 @@ def personal_spans(text: Column | str, classifier: SpanClassifier) -> Column:
         ),
     )
     reported = F.filter(
-        _with_reach(spans), lambda each: each["span"]["base"] | (each["span"]["end"] > each["reach"])
+        _with_reach(spans),
+        lambda each: each["span"]["base"] | (each["span"]["end"] > each["reach"]),
     )
     return F.transform(
         F.sort_array(reported["span"]),
@@ -69,7 +71,8 @@ def redacted(text: Column | str, spans: Column) -> Column:
         tail = _span(F.array_max(found["end"]), F.length(whole))
         tags = F.transform(openers, lambda each: F.printf(F.lit("[%S]"), each["span"]["kind"]))
         kept = cut_out(whole, F.array_append(gaps, tail))
-        return F.array_join(F.zip_with(kept, tags, lambda part, tag: F.concat_ws("", part, tag)), "")
+        tagged = F.zip_with(kept, tags, lambda part, tag: F.concat_ws("", part, tag))
+        return F.array_join(tagged, "")
 
     def replaced(found: Column) -> Column:
         openers = F.filter(_with_reach(found), lambda each: each["span"]["start"] >= each["reach"])

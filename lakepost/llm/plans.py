@@ -49,7 +49,8 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents in shards of at most 32 MiB of text, and tell where each one is."""
-    written = write_shards(read_documents(spark, data_dir), new_folder(spark, "shards"), SHARD_BYTES)
+    folder = new_folder(spark, "shards")
+    written = write_shards(read_documents(spark, data_dir), folder, SHARD_BYTES)
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     prefix = F.substr(F.bin("shard_id"), F.lit(2))
     return written.select(

@@ -82,7 +82,7 @@ class SegmentEncoder:
 
 
 def _segment_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """The bounds of the texts, and each place where ASCII white space follows a visible character."""
+    """The texts' bounds, and each place where ASCII white space follows a visible character."""
     blank = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = blank[1:] & ~blank[:-1]

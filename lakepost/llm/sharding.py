@@ -1,7 +1,7 @@
 """Shards with a byte limit, by extendible hashing.
 
 Each document has a hash as its address. A shard holds all addresses that begin with its prefix, and
-only a shard that exceeds the limit is split on the next bit. So when a corpus grows, the shards that
+only a shard that exceeds the limit is split on the next bit. So when a corpus grows, shards that
 still fit keep their names and their documents. The directory is built by aggregations and stays a
 table; no task and no driver has to hold the documents' addresses.
 """
@@ -31,7 +31,8 @@ def assign_shards(
     A shard's id is its prefix of ``shard_depth`` bits after a leading 1 bit. Its bytes are those of
     its texts in UTF-8, with null as empty. They exceed ``max_bytes`` only where one document alone
     does, which then has the shard to itself. Addresses come from id and text, either of which may
-    be null. Repeated rows stay together unless they would overfill a shard.
+    be null. Repeated rows stay together unless they would overfill a shard. All other columns pass
+    through, and an empty table has no shards.
     """
     require_positive(max_bytes=max_bytes)
     rows = documents.drop(*SHARD_COLUMNS).select(

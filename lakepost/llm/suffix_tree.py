@@ -44,7 +44,9 @@ class Smoothing(NamedTuple):
     min_divergence: float = 0.005
 
 
-def extend(numbers: np.ndarray, symbols: np.ndarray, boundary: int) -> tuple[np.ndarray, np.ndarray]:
+def extend(
+    numbers: np.ndarray, symbols: np.ndarray, boundary: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The positions that follow a frequent sequence, and the key of each with its symbol.
 
     ``numbers`` tells the frequent sequence that ends at each position. None runs into a text's
@@ -91,7 +93,10 @@ def grow(
     context_counts, chances, suffixes = symbol_counts, 10.0**root, None
     for keys, counts in frequent:
         context, symbol, n_contexts = keys >> 32, keys & SYMBOL_MASK, len(context_counts)
-        suffixes = levels[-1].keys.get_indexer(suffixes[context] << 32 | symbol) if levels else symbol
+        if levels:
+            suffixes = levels[-1].keys.get_indexer(suffixes[context] << 32 | symbol)
+        else:
+            suffixes = symbol
         inherited = chances[suffixes]
         own, escape = _smoothed(context, counts, inherited, context_counts, smoothing)
         own_rest = 1 - np.bincount(context, own, n_contexts)

@@ -57,7 +57,7 @@ def duplicate_classes(texts: dict[int, str | None], width: int) -> dict[int, tup
     }
 
 
-def unigram_scores(texts: dict[int, str | None], training) -> dict[int, tuple[int, int, int, float]]:
+def unigram_scores(texts: dict[int, str | None], training) -> dict[int, tuple]:
     tokens = {doc_id: [*words_of(text), None] for doc_id, text in texts.items()}
     counts = Counter(token for doc_id in tokens if training(doc_id) for token in tokens[doc_id])
     total = counts.total()

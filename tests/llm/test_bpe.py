@@ -18,7 +18,8 @@ BYTES = [bytes([byte]) for byte in range(256)]
 
 def assert_like_the_library(spark, ranks: dict[bytes, int], texts: list[str | None]) -> None:
     codec, library = BytePairCodec(spark, ranks), brute_force.rank_encoder(ranks)
-    rows = documents(spark, [(None, text) for text in texts]).withColumn("ids", codec.encode("text"))
+    rows = documents(spark, [(None, text) for text in texts])
+    rows = rows.withColumn("ids", codec.encode("text"))
     found = rows.select("text", "ids", codec.decode("ids")).collect()
     assert len(found) == len(texts)
     for text, ids, decoded in found:
@@ -30,7 +31,8 @@ def test_the_sample_corpus(spark, data_dir, sample_texts):
     library, expected = brute_force.rank_encoder(brute_force.multilingual_ranks()), []
     for doc_id, text in sorted(sample_texts.items()):
         ids = library.encode_ordinary(text)
-        digests = (hashlib.sha256(each).hexdigest() for each in (brute_force.packed(ids), text.encode()))
+        contents = brute_force.packed(ids), text.encode()
+        digests = (hashlib.sha256(content).hexdigest() for content in contents)
         expected.append((doc_id, len(ids), *digests))
     assert sorted(plans.token_round_trip(spark, data_dir).collect()) == expected
 

@@ -48,8 +48,10 @@ def test_merged_sketches_contain_what_their_texts_do(spark):
 def test_odd_texts_are_like_themselves_and_unlike_others(spark):
     own, other = sketch("text"), sketch(F.lit("other"))
     rows = documents(spark, [(None, text) for text in ODD_TEXTS * 2])
-    found = rows.select("text", as_text(own), resemblance(own, own), containment(own, other)).collect()
+    likeness = resemblance(own, own), containment(own, other)
+    found = rows.select("text", as_text(own), *likeness).collect()
     assert {tuple(row[2:]) for row in found} == {(1.0, 0.0)}
     by_text = dict(row[:2] for row in found)
-    assert by_text[None] == by_text[""] != by_text["one"] != by_text["one two"] == by_text["One\tTWO"]
+    assert by_text[None] == by_text[""] != by_text["one"]
+    assert by_text["one"] != by_text["one two"] == by_text["One\tTWO"]
     assert documents(spark, {}).select(own).isEmpty()

@@ -70,7 +70,8 @@ def test_without_training_texts_everything_is_undetermined(spark):
 
 
 def test_the_path_is_the_best_of_all():
-    scores, offsets = np.random.default_rng(0).normal(size=(20, 3)), np.array([0, 0, 7, 8, 8, 14, 20])
+    scores = np.random.default_rng(0).normal(size=(20, 3))
+    offsets = np.array([0, 0, 7, 8, 8, 14, 20])
     found = best_paths(scores, offsets, penalty=0.8)
     for start, end in pairwise(offsets):
 

@@ -40,7 +40,8 @@ def test_only_the_wording_matters(spark):
     }
     found = scan_licences(documents(spark, enumerate(texts)), built_in_licences(spark))
     assert rows_of(found, "doc_id", "whole_text_licence", "licences") == [
-        (doc_id, licence, [licence] if licence else []) for doc_id, licence in enumerate(texts.values())
+        (doc_id, licence, [licence] if licence else [])
+        for doc_id, licence in enumerate(texts.values())
     ]
 
 

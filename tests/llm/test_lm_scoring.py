@@ -37,7 +37,8 @@ def test_held_out_sample_texts_are_likelier_than_without_context(spark, data_dir
 
 
 def test_without_a_retained_context_odd_texts_score_as_under_the_root(spark):
-    texts = dict(enumerate([*ODD_TEXTS, *ODD_TEXTS, prose(50_000, 0), *["x" * 9999] * 3, "x" * 9998]))
+    long_words = ["x" * 9999] * 3 + ["x" * 9998]
+    texts = dict(enumerate([*ODD_TEXTS, *ODD_TEXTS, prose(50_000, 0), *long_words]))
     settings = TreeSettings(max_depth=1, smoothing=Smoothing(min_divergence=math.inf))
     rows = score_documents(documents(spark, texts), F.col("doc_id") % 4 > 0, settings).collect()
     assert_counts_match(rows, brute_force.unigram_scores(texts, lambda doc_id: doc_id % 4))
@@ -78,7 +79,8 @@ def test_the_chances_after_every_history_add_up_to_one():
 def test_rows_without_an_id_repeated_rows_and_no_training_rows(spark):
     rows = documents(spark, [(None, "a b"), (1, "a"), (1, "a")])
     shallow = TreeSettings(max_depth=1)
-    counted = rows_of(score_documents(rows, F.lit(True), shallow), "doc_id", "n_known", "train_tokens")
+    scored = score_documents(rows, F.lit(True), shallow)
+    counted = rows_of(scored, "doc_id", "n_known", "train_tokens")
     assert counted == [(None, 3, 7), (1, 2, 7), (1, 2, 7)]
     untrained = score_documents(rows, F.lit(None).cast("boolean"))
     assert rows_of(untrained, "n_known", "base_score", "score") == [(0, 0.0, 0.0)] * 3

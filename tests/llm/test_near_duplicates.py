@@ -42,7 +42,8 @@ def test_odd_texts_borderline_pairs_chains_and_large_families(spark, monkeypatch
 
 def test_dropping_keeps_all_columns_one_of_repeated_rows_and_rows_without_an_id(spark):
     text = prose(50, 0)
-    rows = documents(spark, [(2, text), (2, text), (3, text.upper()), (None, text), (4, None), (5, "")])
+    copies = [(2, text), (2, text), (3, text.upper()), (None, text)]
+    rows = documents(spark, [*copies, (4, None), (5, "")])
     kept = drop_near_duplicates(rows)
     assert kept.columns == rows.columns
     assert rows_of(kept, "doc_id", "text") == [(None, text), (2, text), (4, None), (5, "")]

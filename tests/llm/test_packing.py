@@ -53,7 +53,7 @@ def test_the_sample_corpus(spark, data_dir, sample_texts):
 
 
 def test_odd_and_repeated_rows_can_be_read_back_from_their_sequences(spark):
-    texts = [*enumerate(ODD_TEXTS), *enumerate(ODD_TEXTS), (None, prose(20_000, 0)), (99, " a" * 15)]
+    texts = [*enumerate(ODD_TEXTS)] * 2 + [(None, prose(20_000, 0)), (99, " a" * 15)]
     tokenizer = tokenizer_file("byte_bpe_50k.json")
     placed = packing.pack(packing.cut_into_pieces(documents(spark, texts), tokenizer, 2, 16), 16)
     sequences = dict(packing.assemble(placed).select("sequence_id", "ids").collect())

@@ -20,7 +20,8 @@ def split(items: list[tuple[int, int, int]], prefix: str = "") -> dict[int, tupl
         return {doc_id: (int(f"1{prefix}", 2), len(prefix), total) for doc_id, _, _ in items}
     shards = {}
     for half in (f"{prefix}0", f"{prefix}1"):
-        shards |= split([item for item in items if f"{item[1] % 2**64:064b}".startswith(half)], half)
+        within = [item for item in items if f"{item[1] % 2**64:064b}".startswith(half)]
+        shards |= split(within, half)
     return shards
 
 
@@ -29,7 +30,8 @@ def test_exactly_the_oversized_buckets_are_split(spark, monkeypatch, bits_per_pa
     monkeypatch.setattr(sharding, "BITS_PER_PASS", bits_per_pass)
     monkeypatch.setattr(sharding, "MAX_BROADCAST_SHARDS", 10 * bits_per_pass)
     random = Random(0)
-    texts = [*ODD_TEXTS, "ё" * 100_000, "x" * LIMIT, *("x" * random.randrange(300) for _ in range(300))]
+    texts = [*ODD_TEXTS, "ё" * 100_000, "x" * LIMIT]
+    texts += ["x" * random.randrange(300) for _ in range(300)]
     rows = documents(spark, enumerate(texts))
     items = rows_of(rows, "doc_id", F.xxhash64("doc_id", "text"), F.octet_length("text"))
     assigned = sharding.assign_shards(rows.withColumn("shard_id", F.lit("old")), LIMIT)
