@@ -90,7 +90,8 @@ class Lake:
             first = _one_delivery(intake, [NUMBER, VERSION], F.min, ARRIVAL_ORDER)
             stored = self.read().select(NUMBER, VERSION).distinct()
             new = first.join(stored, [NUMBER, VERSION], "left_anti")
-            rows = _records(intake, new.select("delivery_id", F.lit("appended").alias("last_change")))
+            appended = F.lit("appended").alias("last_change")
+            rows = _records(intake, new.select("delivery_id", appended))
             rejects = intake.newly_quarantined(self.store)
             step.write(transactions=Output(rows, [DATE]), quarantine=rejects)
         return step.written(TRANSACTIONS)
@@ -112,7 +113,8 @@ class Lake:
 
     def _without(self, numbers: DataFrame, folders: Sequence[str]) -> DataFrame:
         """The stored rows in some folders, less those of certain transactions."""
-        stored, marked = self.store.read(TRANSACTIONS, folders), numbers.withColumn("gone", F.lit(1))
+        stored = self.store.read(TRANSACTIONS, folders)
+        marked = numbers.withColumn("gone", F.lit(True))
         joined = HotKeys(stored, NUMBER).join(stored, marked, [NUMBER], "left")
         return joined.where(F.col("gone").isNull()).drop("gone")
 

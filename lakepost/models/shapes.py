@@ -57,7 +57,8 @@ def cluster_shapes(
         digest, "n_fields", "cluster_no", _total(squares).alias("distance")
     )
     keyed = deliveries.select("delivery_id", digest)
-    joined = HotKeys(keyed, "digest").join(keyed, stage(placed, "placed-shapes"), ["digest"], "inner")
+    by_digest = stage(placed, "placed-shapes")
+    joined = HotKeys(keyed, "digest").join(keyed, by_digest, ["digest"], "inner")
     return ShapeClusters(
         deliveries=joined.drop("digest"),
         means=means.select("cluster_no", "n_deliveries", "mean_shape"),

@@ -8,7 +8,7 @@ rows, so a slice has just that many possible outcomes:
 2. one pass over a key's lists picks the true outcome, slice by slice;
 3. every slice numbers its own batches, now that it knows how it is entered.
 
-These steps see only sort columns and sizes. The elements stay in the JVM and meet their places last.
+These steps see only sort columns and sizes. The elements stay in the JVM and get their places last.
 """
 
 from __future__ import annotations

@@ -104,8 +104,9 @@ def _follow_chains(
     in_cells: DataFrame, keys: Sequence[str], length: int, lookahead: int
 ) -> DataFrame:
     """The panes that one pass proves. A row that is ``lost`` tells when the next one is due."""
+    in_order = Window.partitionBy(*keys, "cell").orderBy("at")
     fronts = (
-        in_cells.withColumn("nth", F.row_number().over(Window.partitionBy(*keys, "cell").orderBy("at")))
+        in_cells.withColumn("nth", F.row_number().over(in_order))
         .where(F.col("nth") <= lookahead)
         .groupBy(*keys, "next_no", "due", "cell")
         .agg(F.sort_array(F.collect_list("at")).alias("instants"))
@@ -135,7 +136,9 @@ def _proven_starts(
             due = front[place] + length
 
 
-def _likely_starts(length: int, due: int, outline: Iterable[list[int]]) -> Iterator[tuple[int, bool]]:
+def _likely_starts(
+    length: int, due: int, outline: Iterable[list[int]]
+) -> Iterator[tuple[int, bool]]:
     for first, last in outline:
         if last >= due:
             yield max(due, first), False

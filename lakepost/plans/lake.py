@@ -52,7 +52,7 @@ def scan_mixed_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 def migrate_avro_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy a tree of small Avro score files into one Parquet table, which is far faster to read.
 
-    Files are known by their content, whatever their names. A half-copied one gives its whole blocks,
+    Files are known by their content, not by their names. A half-copied one gives its whole blocks,
     marked as ``salvaged``, and every file that was not read to its end is reported.
     """
     files = tables.read(spark, data_dir, "score_files")

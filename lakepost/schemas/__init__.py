@@ -14,4 +14,12 @@ BUNDLED = {
     "score": SCORE,
 }
 
-__all__ = ["BUNDLED", "CARD_NULLABLE", "CARD_REQUIRED", "CARD_TAP", "SCORE", "Field", "RecordSchema"]
+__all__ = [
+    "BUNDLED",
+    "CARD_NULLABLE",
+    "CARD_REQUIRED",
+    "CARD_TAP",
+    "SCORE",
+    "Field",
+    "RecordSchema",
+]

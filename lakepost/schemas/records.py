@@ -164,7 +164,8 @@ def _field(name: str, declared: str | list | dict, named: dict[str, Field], spac
     if kind in ("array", "map"):
         item = _field(name, declared["items" if kind == "array" else "values"], named, space)
         holder = T.ArrayType if kind == "array" else partial(T.MapType, T.StringType())
-        return Field(name, kind, holder(item.spark_type) if item.has_column else None, parts=(item,))
+        spark_type = holder(item.spark_type) if item.has_column else None
+        return Field(name, kind, spark_type, parts=(item,))
     if (logical, kind) == ("decimal", "bytes"):
         return _decimal(name, declared)
     if (logical, kind) in LOGICAL_TYPES:

@@ -98,7 +98,7 @@ class Commit:
     """The marker of one step, which is the store's ``number``-th.
 
     It names the ``tables`` that the step wrote and the folders that it ``replaced``. It carries on
-    the ``layouts`` of all tables and the few values that steps leave in the ``note`` for later ones.
+    the ``layouts`` of all tables, and the few values that steps ``note`` for later ones.
     Writes of other steps that were ``unfinished`` at the time are listed so that readers skip them.
     """
 
@@ -229,7 +229,9 @@ class Store:
             del unfinished[commit.id]
 
             layouts, note = last.layouts | commit.layouts, last.note | commit.note
-            commit = replace(commit, number=number, layouts=layouts, note=note, unfinished=unfinished)
+            commit = replace(
+                commit, number=number, layouts=layouts, note=note, unfinished=unfinished
+            )
             self._marker(number).publish(json.dumps(asdict(commit)).encode())
             self._last = commit
             self._clear_away(unfinished)
@@ -332,7 +334,8 @@ class Transaction:
         for setting, value in fixed.items():
             if earlier[setting] != value:
                 raise OptionError(f"table {table!r} is written with {setting}={earlier[setting]}")
-        self._commit.layouts[table] = {**fixed, "schema": output.rows.schema.toNullable().jsonValue()}
+        columns = output.rows.schema.toNullable().jsonValue()
+        self._commit.layouts[table] = {**fixed, "schema": columns}
 
 
 def _label_folder(label: str) -> str:

@@ -90,7 +90,9 @@ class Dataset:
         return versions
 
 
-def mismatches(declared: T.StructType, found: Mapping[str, str], evolving: bool = False) -> list[str]:
+def mismatches(
+    declared: T.StructType, found: Mapping[str, str], evolving: bool = False
+) -> list[str]:
     """How columns of the ``found`` types differ from the declared ones. Case does not matter."""
 
     def comparable(kind: str) -> str:

@@ -102,7 +102,8 @@ def read_stoppable_stream(spark: SparkSession, dataset: Dataset) -> DataFrame:
     """
     n_files, n_bytes = dataset.files(spark).agg(F.count("*"), F.sum("length")).first()
     if n_files == 1:
-        backlog, dataset = dataset.read(spark), Dataset(new_folder(spark, "backlog"), dataset.schema)
+        backlog = dataset.read(spark)
+        dataset = Dataset(new_folder(spark, "backlog"), dataset.schema)
         n_pieces = max(2, math.ceil(n_bytes / BATCH_BYTES_PER_CORE))
         writer = backlog.write.option("maxRecordsPerFile", math.ceil(backlog.count() / n_pieces))
         writer.parquet(dataset.path)

@@ -57,7 +57,7 @@ class ScoreLatency(StreamJob):
         return counting.select("is_score", "event_id", number, "event_ts")
 
     def _with_related(self, arrived: DataFrame) -> DataFrame:
-        """Add the stored deliveries that a new score may match, and all scores that any may need."""
+        """Add the stored deliveries that a new score may match, and all scores that any needs."""
         if not self.store.has_table("events"):
             return arrived
 

@@ -143,12 +143,14 @@ def test_fields_of_any_type_are_exported_from_files_of_two_versions(spark, tmp_p
     }
     newer = "2L ID, 'NEW' STATE, timestamp_micros(5) AT, -0.050 SUM"
     for name, types, columns in (("a", old, "1L ID, 'NEW' STATE"), ("b", old | added, newer)):
-        writer = spark.sql(f"SELECT {columns}").write.option("avroSchema", schema_of(**types).document)
+        document = schema_of(**types).document
+        writer = spark.sql(f"SELECT {columns}").write.option("avroSchema", document)
         writer.save(f"{tmp_path}/lake/{name}", data_source("avro"))
 
     declared = schema_of(**old, **added, EITHER=["int", "string"])
     lake = Dataset(f"{tmp_path}/lake/*/*.avro", declared.struct, "avro")
-    specs = [exporting.ExportSpec(name, "r", 1, 9, order_by=["id"]) for name in ("state", "at", "sum")]
+    fields = ("state", "at", "sum")
+    specs = [exporting.ExportSpec(name, "r", 1, 9, order_by=["id"]) for name in fields]
     with pytest.raises(SchemaError, match="is missing"):
         exporting.export_fields(lake, specs, store)
     assert rows_of(exporting.export_fields(lake, specs, store, evolving=True), "payload") == [

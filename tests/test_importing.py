@@ -110,7 +110,8 @@ def test_a_rerun_replaces_only_its_own_destinations(spark, store):
 
 def test_destinations_are_plain_parquet_after_a_rerun(spark, store):
     def run(*sent: dict) -> None:
-        importing.import_to_destinations(messages(spark, sent), SPEC, {"card": F.col("hpan")}, store)
+        by_card = {"card": F.col("hpan")}
+        importing.import_to_destinations(messages(spark, sent), SPEC, by_card, store)
 
     odd = "x/y=*{1,2} [%]"
     run(version(1, 1, "a"), version(2, 1, odd))

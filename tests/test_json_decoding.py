@@ -132,7 +132,7 @@ def test_other_types_are_decoded_as_strictly(spark):
         '"DEVICE":null': None,
     }
     invalid = [
-        *(f'"REQAMT":{each}' for each in ('"7"', "1e999", 10**400, "true", '"NaN"', '{"double":7}')),
+        *(f'"REQAMT":{each}' for each in ('"7"', "1e999", 10**400, "true", '"NaN"', '{"int":7}')),
         *(f'"TAPPED":{each}' for each in ("1", '"true"', "[true]")),
         *(f'"CHANNEL":{each}' for each in ('"App"', '" app"', '""', "0", '["app"]')),
         *(f'"RULES":{each}' for each in ("1", '["1"]', "[1.0]", "[null]", f"[{2**31}]", '"[1]"')),
@@ -149,8 +149,9 @@ def test_other_types_are_decoded_as_strictly(spark):
 
 
 def test_strings_are_told_from_numbers_at_any_depth(spark):
-    schema = schema_of(TAGS={"type": "map", "values": {"type": "array", "items": ["null", "string"]}})
-    sent = [{"TAGS": {"a": ["1", None, ","]}}, {"TAGS": {"a": ["1", 1]}}, '{"TAGS":{"a":[],"a":[]}}']
+    texts = {"type": "array", "items": ["null", "string"]}
+    schema = schema_of(TAGS={"type": "map", "values": texts})
+    sent = [{"TAGS": {"a": ["1", None, ","]}}, {"TAGS": {"a": [1]}}, '{"TAGS":{"a":[],"a":[]}}']
     records = decoding.valid_records(messages(spark, sent), schema).collect()
     assert [row.tags for row in records] == [sent[0]["TAGS"]]
 

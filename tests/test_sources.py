@@ -177,7 +177,8 @@ def test_files_with_nested_and_enum_fields_are_exported_and_counted(spark, tmp_p
         score_files=listed({"scores/dt=1/part-0.avro": content}),
         job_options=[{"job_id": 1, **count}],
     )
-    assert exports.export_data_avro(spark, folder).first().payload == brute_force.score_document("987")
+    sent = exports.export_data_avro(spark, folder)
+    assert sent.first().payload == brute_force.score_document(["9", "8", "7"])
     assert rows_of(exports.run_export_jobs(spark, folder)) == [(1, "count", 3, 1)]
 
 
