@@ -224,8 +224,9 @@ class Store:
             for path in self._at(f"commits/writes/{number:08d}/*").matches():
                 step_id, n_levels, table = path.rpartition("/")[2].split(".", 2)
                 unfinished.setdefault(step_id, {})[table] = int(n_levels)
-            for step_id, tables in self._clear_away(last.unfinished).items():
-                unfinished.setdefault(step_id, {}).update(tables)
+            for step_id, tables in last.unfinished.items():
+                if step_id in self._running or self._left_by(step_id, tables):
+                    unfinished.setdefault(step_id, {}).update(tables)
             del unfinished[commit.id]
 
             layouts, note = last.layouts | commit.layouts, last.note | commit.note
@@ -234,8 +235,9 @@ class Store:
             )
             self._marker(number).publish(json.dumps(asdict(commit)).encode())
             self._last = commit
-            self._clear_away(unfinished)
             self._complete(commit)
+            if self._running == {commit.id}:
+                self._clear_away(unfinished)
 
     def _complete(self, commit: Commit) -> None:
         """Move out what a commit has replaced. After a stop in here, opening does it again."""
@@ -251,17 +253,20 @@ class Store:
                         self._at(path).move_to(f"{self.folder}/{SUPERSEDED}/{path}")
         self._at(f"{_label_folder(commit.label)}/{commit.id}").touch()
 
-    def _clear_away(self, unfinished: dict[str, dict[str, int]]) -> dict[str, dict[str, int]]:
-        """Move out the files of stopped steps, unless another step is writing. Returns the rest."""
-        if len(self._running) > 1:
-            return unfinished
-        for step_id in unfinished.keys() - self._running:
-            for table, n_levels in unfinished[step_id].items():
-                written = self._find(f"{table}/{'*=*/' * n_levels}{COMMIT}={step_id}")
-                for path in written + self._find(f"{table}/_temporary"):
-                    target = f"{self.folder}/{SUPERSEDED}/stopped-{uuid.uuid4().hex[:8]}/{path}"
-                    self._at(path).move_to(target)
-        return {step_id: unfinished[step_id] for step_id in unfinished.keys() & self._running}
+    def _clear_away(self, stopped: Mapping[str, Mapping[str, int]]) -> None:
+        """Move out the files of steps that can no longer commit."""
+        for step_id, tables in stopped.items():
+            for path in self._left_by(step_id, tables):
+                self._at(path).move_to(f"{self.folder}/{SUPERSEDED}/by-{self._last.id}/{path}")
+
+    def _left_by(self, step_id: str, tables: Mapping[str, int]) -> list[str]:
+        """A step's folders, and what Spark keeps in its tables of a write that has not ended."""
+        return [
+            path
+            for table, n_levels in tables.items()
+            for pattern in (f"{'*=*/' * n_levels}{COMMIT}={step_id}", "_temporary")
+            for path in self._find(f"{table}/{pattern}")
+        ]
 
     def _find(self, pattern: str) -> list[str]:
         """The paths within the store that match a pattern."""
