@@ -8,13 +8,14 @@ among other text. A match is always of an entire unit: one changed word is anoth
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakepost.llm.blocks import whole_text
-from lakepost.llm.expressions import let
-from lakepost.llm.licence_texts import known_wordings
+from lakepost.llm.expressions import let, whole_text
+from lakepost.llm.licence_texts import FULL_TEXT_DIGESTS, known_wordings
 from lakepost.workspace import stage
 
 MAX_BROADCAST_DIGESTS = 500_000
@@ -55,22 +56,32 @@ GRANT = (
 )
 
 
+def licence_digests(wordings: DataFrame) -> DataFrame:
+    """For each ``licence`` and ``text``, the licence and its canonical ``digest``."""
+    return wordings.select("licence", _digest(_units(F.col("text"))[0]).alias("digest"))
+
+
 def built_in_licences(spark: SparkSession) -> DataFrame:
-    """The ``licence`` and ``text`` of each wording that ships with the library."""
-    licences, texts = zip(*known_wordings())
-    return spark.createDataFrame(pa.table({"licence": licences, "text": texts}))
+    """The digests of the licences and notices that ship with the library."""
+
+    def table(pairs: Iterable[tuple[str, str]], name: str) -> DataFrame:
+        return spark.createDataFrame(pa.table(list(zip(*pairs)), ["licence", name]))
+
+    quoted = licence_digests(table(known_wordings(), "text"))
+    return quoted.union(table(FULL_TEXT_DIGESTS, "digest"))
 
 
 def read_licence_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The same for a folder with one text file per licence, named like ``GPL-3.0-only.txt``."""
+    """The digests of a folder with one text file per licence, named like ``EPL-2.0.txt``."""
     name = F.regexp_replace(F.col("_metadata.file_name"), r"\.txt$", "")
-    return spark.read.text(path, wholetext=True).select(name, "value").toDF("licence", "text")
+    files = spark.read.text(path, wholetext=True).select(name, "value")
+    return licence_digests(files.toDF("licence", "text"))
 
 
 def scan_licences(
     documents: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Look every document up among the ``known`` pairs of ``licence`` and ``text``.
+    """Look every document up among the ``known`` pairs of ``licence`` and ``digest``.
 
     Returns ``doc_id``; the ``digest`` of the whole canonical text; the ``whole_text_licence`` that
     this is, or null; and the sorted ``licences`` of the whole, its paragraphs and its lines. A null
@@ -78,8 +89,7 @@ def scan_licences(
     wording is known under several names, the first in sort order counts. Texts of any length count
     whole, a null id is kept, other columns are ignored, and an empty table gives no rows.
     """
-    wordings = known.select("licence", _units(F.col("text"))[0].alias("unit"))
-    by_digest = wordings.groupBy(_digest(F.col("unit")).alias("unit_digest"))
+    by_digest = known.groupBy(F.col("digest").alias("unit_digest"))
     named = by_digest.agg(F.min("licence").alias("licence"))
     digests = stage(named.where(F.col("unit_digest") != _digest(F.lit(""))), "licences")
     if digests.count() <= MAX_BROADCAST_DIGESTS:

@@ -2,12 +2,17 @@
 
 import hashlib
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from lakepost.llm import licence_texts, plans
 from lakepost.llm.licences import built_in_licences, read_licence_folder, scan_licences
 from tests.builders import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
+SYSTEM_LICENCES = Path("/usr/share/common-licenses")
+
 NOTICES = {
     "Released under the MIT License.": "MIT",
     "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
@@ -45,6 +50,14 @@ def test_only_the_wording_matters(spark):
     ]
 
 
+@pytest.mark.skipif(not SYSTEM_LICENCES.is_dir(), reason="this system has no licence texts")
+def test_the_long_licences_are_known_by_their_digests(spark):
+    files = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "LGPL-3": "LGPL-3.0"}
+    texts = [(SYSTEM_LICENCES / name).read_text().upper() for name in files]
+    found = scan_licences(documents(spark, enumerate(texts)), built_in_licences(spark))
+    assert rows_of(found, "doc_id", "whole_text_licence") == list(enumerate(files.values()))
+
+
 def test_odd_rows_notices_in_long_texts_and_licences_from_a_folder(spark, tmp_path):
     (tmp_path / "Own-1.0.txt").write_text("Do as you like,\nbut be kind.")
     (tmp_path / "Blank.txt").write_text("...")
