@@ -9,9 +9,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakepost.llm.expressions import whole_text
+
 BLOCK_BYTES = 4 << 20
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -25,11 +27,6 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, str(BLOCK_BYTES))
 
 
-def whole_text(text: Column | str) -> Column:
-    """The text as the operators read it: null is empty, and broken UTF-8 is U+FFFD."""
-    return F.coalesce(F.make_valid_utf8(text), F.lit(""))
-
-
 def texts_of(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Only ``doc_id`` and ``text``, so that no other column can clash with an operator's own."""
     bound_batches(documents.sparkSession)

@@ -1,7 +1,7 @@
 """Connected components of a table of links, by randomised contraction.
 
-In each round every node moves to the first of itself and its neighbours in a pseudo-random order,
-and the links between the nodes moved to form a smaller graph. The expected number of rounds is
+In each pass every node moves to the first of itself and its neighbours in a pseudo-random order,
+and the links between the nodes moved to form a smaller graph. The expected number of passes is
 logarithmic, for chains as for stars (Bögeholz, Brand and Todor, 2020).
 """
 
@@ -45,7 +45,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     return with_group_facts(labels, "label", "id", F.min("id").alias("component")).drop("label")
 
 
-def _labels(links: DataFrame, round_number: int) -> DataFrame:
+def _labels(links: DataFrame, pass_number: int) -> DataFrame:
     """Each linked ``id`` with a ``label`` that its whole component shares."""
     ordered = links.where(F.col("id") != F.col("other")).select(
         F.least("id", "other").alias("id"), F.greatest("id", "other").alias("other")
@@ -54,9 +54,9 @@ def _labels(links: DataFrame, round_number: int) -> DataFrame:
     if is_small(links.sparkSession, links.count()):
         return links.coalesce(1).mapInArrow(_label_in_task, "id long, label long")
 
-    # A star needs two rounds under one order to shrink to a point.
+    # A star needs two passes under one order to shrink to a point.
     def place(node: str) -> Column:
-        order = F.xxhash64(node, F.lit(round_number // 2))
+        order = F.xxhash64(node, F.lit(pass_number // 2))
         return F.struct(order.alias("order"), F.col(node).alias("node"))
 
     first = F.min(F.least(place("id"), place("other")))["node"]
@@ -64,7 +64,7 @@ def _labels(links: DataFrame, round_number: int) -> DataFrame:
     moves = stage(both_ways.groupBy("id").agg(first.alias("target")), "moves")
     half_moved = look_up(links, moves, "id", "other").select("other", "target").toDF("id", "other")
     moved = look_up(stage(half_moved.distinct(), "links"), moves, "id", "other")
-    above = _labels(moved.select(F.col("target").alias("id"), "other"), round_number + 1)
+    above = _labels(moved.select(F.col("target").alias("id"), "other"), pass_number + 1)
     labelled = look_up(moves, above.toDF("target", "label"), "target", "id")
     return labelled.select("id", F.coalesce("label", "target").alias("label"))
 

@@ -27,8 +27,8 @@ from lakepost.llm.blocks import (
     offsets_of,
     owners,
     split_words,
-    whole_text,
 )
+from lakepost.llm.expressions import whole_text
 from lakepost.llm.scripts import N_SCRIPTS, NO_LETTER, scripts_of
 from lakepost.workspace import stage
 

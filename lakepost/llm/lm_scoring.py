@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakepost.errors import OptionError
-from lakepost.llm.blocks import Words, blocks, bound_batches, offsets_of, split_words, whole_text
+from lakepost.llm.blocks import Words, blocks, bound_batches, offsets_of, split_words
+from lakepost.llm.expressions import whole_text
 from lakepost.llm.suffix_tree import NOT_FREQUENT, Level, Smoothing, extend, grow, log_chances, walk
 from lakepost.workspace import stage
 

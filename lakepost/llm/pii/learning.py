@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakepost.llm.blocks import whole_text
+from lakepost.llm.expressions import whole_text
 from lakepost.llm.pii.finders import candidates
 from lakepost.llm.pii.labelers import ABSTAIN, CATEGORIES, FOR, LABELERS, features
 

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakepost.llm.blocks import whole_text
-from lakepost.llm.expressions import cut_out, let, running
+from lakepost.llm.expressions import cut_out, let, running, whole_text
 from lakepost.llm.pii.finders import KINDS, Finder, candidates
 from lakepost.llm.pii.labelers import FOR, features
 from lakepost.llm.pii.learning import SpanClassifier

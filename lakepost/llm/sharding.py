@@ -3,7 +3,7 @@
 Each document has a hash as its address. A shard holds all addresses that begin with its prefix, and
 only a shard that exceeds the limit is split on the next bit. So when a corpus grows, shards that
 still fit keep their names and their documents. The directory is built by aggregations and stays a
-table; no task and no driver has to hold the documents' addresses.
+table; no one process has to hold the documents' addresses.
 """
 
 from __future__ import annotations

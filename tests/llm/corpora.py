@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 CLASHING = "id item group row key n length score digest address bytes spans ids salt _salt".split()
 
 ODD_TEXTS = [
-    *(None, "", " \t\r\n\v\f", "one", "One\tTWO", "one two", "\0", "no break   \u0085 x"),
+    *(None, "", " \t\r\n\v\f", "one", "One\tTWO", "one two", "\0", "no\u00a0break \u2028 \u0085 x"),
     *("ÉCOLE école", "İı ß ǅ", "😀😀 a😀", "it's  we'll\n\n  'tis\n", "日本語のテキスト", "a\x1c \x1f b"),
     "<|endoftext|> 1234567 ... --- aaaaaaa",
 ]

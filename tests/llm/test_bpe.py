@@ -40,7 +40,7 @@ def test_the_sample_corpus(spark, data_dir, sample_texts):
 def test_odd_and_long_texts_in_many_blocks_with_a_short_memory(spark, monkeypatch):
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 5000)
     monkeypatch.setattr(segments, "MEMO_BYTES", 5000)
-    random, characters = Random(0), "  \n\t\r'slt1.é語😀\x1c\x85\xa0  　᠎́"
+    random, characters = Random(0), "  \n\t\r'slt1.é語😀\x1c\x85\xa0\u2003\u2028\u3000\u180e\u0301"
     mixed = ["".join(random.choices(characters, k=random.randrange(20))) for _ in range(2000)]
     texts = [*ODD_TEXTS, *ODD_TEXTS, *mixed, "a" * 20_001, " " * 999, prose(30_000, 0)]
     assert_like_the_library(spark, brute_force.multilingual_ranks(), texts)
@@ -60,6 +60,6 @@ def test_empty_input_unknown_ids_and_an_incomplete_vocabulary(spark):
     for texts in ([], [None, ""]):
         assert_like_the_library(spark, ranks, texts)
     decoded = BytePairCodec(spark, ranks).decode(F.lit(brute_force.packed([97, 2**32 - 1])))
-    assert spark.range(1).select(decoded).first()[0] == "a�".encode()
+    assert spark.range(1).select(decoded).first()[0] == "a\ufffd".encode()
     with pytest.raises(OptionError):
         BytePairCodec(spark, {b"a": 0})
