@@ -48,8 +48,8 @@ class Location:
     def publish(self, content: bytes) -> None:
         """Create the file so that readers see all of it or none. It must not exist yet.
 
-        Of two racing writers one fails on HDFS, whose rename never overwrites, and on a local or
-        mounted disk, where a link is made instead. Most object stores cannot promise that.
+        Of two racing writers one fails on HDFS, whose rename never overwrites, and on a disk
+        that has hard links. Most object stores cannot promise that.
         """
         draft = Location(self._spark, f"{self._text}.{uuid.uuid4().hex}.draft")._path
         stream = self._system.create(draft, False)
@@ -57,9 +57,18 @@ class Location:
             stream.write(content)
         finally:
             stream.close()
-        if self._system.getUri().getScheme() == "file":
-            own_draft = draft.toUri().getPath()
-            os.link(own_draft, self._path.toUri().getPath())
-            os.unlink(own_draft)
-        elif self.exists() or not self._system.rename(draft, self._path):
+        is_on_disk = self._system.getUri().getScheme() == "file"
+        if is_on_disk and _relinked(draft.toUri().getPath(), self._path.toUri().getPath()):
+            return
+        if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(self._text)
+
+
+def _relinked(draft: str, path: str) -> bool:
+    """Give a draft its final name. Fails if that is taken, or the disk has no hard links."""
+    try:
+        os.link(draft, path)
+    except OSError:
+        return False
+    os.unlink(draft)
+    return True

@@ -65,7 +65,7 @@ class Dataset:
         """Refuse the dataset if any file lacks a declared column or gives it another type.
 
         If it is ``evolving``, a file may lack nullable columns, which are read as null. Tasks read
-        all footers or headers, and only each distinct one reaches the driver.
+        all footers or headers, and only the distinct ones are collected.
         """
         for file, found in self._versions(spark).items():
             if found is None:
