@@ -114,7 +114,7 @@ class Commit:
 
 
 class Store:
-    """The tables in one folder, as of its own commits and those there when it was opened."""
+    """The tables in one folder, and the progress of the job that writes them."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -122,8 +122,8 @@ class Store:
         self._lock = threading.RLock()
         self._running: set[str] = set()
         self._last = self._find_last()
-        if self.n_commits and not self._id_on_file(self._last.label):
-            self._complete(self._last)
+        self._is_complete = not self.n_commits or bool(self._id_on_file(self._last.label))
+        self._complete()
 
     @property
     def n_commits(self) -> int:
@@ -169,7 +169,12 @@ class Store:
 
     def read(self, table: str, folders: Iterable[str] | None = None) -> DataFrame:
         """The current rows of a table. Given ``folders``, no others are read or even listed."""
-        last = self._last
+        with self._lock:
+            if self._marker(self.n_commits).exists():
+                # Another process has committed since, and may have replaced what was there.
+                return Store(self.spark, self.folder).read(table, folders)
+            self._complete()
+            last = self._last
         is_committed = F.col(COMMIT) < f"{last.number + 1:08d}"
         is_committed &= ~F.expr(is_one_of(COMMIT, last.unfinished))
         return self._scan(table, self._layout(table), folders).where(is_committed).drop(COMMIT)
@@ -219,6 +224,7 @@ class Store:
 
     def _publish(self, commit: Commit) -> None:
         with self._lock:
+            self._complete()
             last, number = self._last, self.n_commits
             unfinished = {step_id: {} for step_id in self._running}
             for path in self._at(f"commits/writes/{number:08d}/*").matches():
@@ -234,13 +240,16 @@ class Store:
                 commit, number=number, layouts=layouts, note=note, unfinished=unfinished
             )
             self._marker(number).publish(json.dumps(asdict(commit)).encode())
-            self._last = commit
-            self._complete(commit)
+            self._last, self._is_complete = commit, False
+            self._complete()
             if self._running == {commit.id}:
                 self._clear_away(unfinished)
 
-    def _complete(self, commit: Commit) -> None:
-        """Move out what a commit has replaced. After a stop in here, opening does it again."""
+    def _complete(self) -> None:
+        """Move out what the last commit has replaced. After a stop in here, it is done again."""
+        if self._is_complete:
+            return
+        commit = self._last
 
         def is_earlier(step_id: str) -> bool:
             is_other = step_id != commit.id and step_id not in commit.unfinished
@@ -252,6 +261,7 @@ class Store:
                     if is_earlier(path.rpartition("=")[2]):
                         self._at(path).move_to(f"{self.folder}/{SUPERSEDED}/{path}")
         self._at(f"{_label_folder(commit.label)}/{commit.id}").touch()
+        self._is_complete = True
 
     def _clear_away(self, stopped: Mapping[str, Mapping[str, int]]) -> None:
         """Move out the files of steps that can no longer commit."""

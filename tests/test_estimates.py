@@ -9,7 +9,7 @@ from random import Random
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 
 from lakepost.plans import audits, models, streams
 from lakepost.schemas import CARD_NULLABLE
@@ -167,7 +167,7 @@ def test_refusal_scores_learn_a_rule_and_cover_odd_rows(spark, tmp_path, new_sto
     assert all(0 <= score <= 1 for score in scores)
     assert area_under_curve(scores, refused) > 0.97
 
-    assert PipelineModel.load(f"{new_stores[0].folder}/model").stages
+    assert LogisticRegressionModel.load(f"{new_stores[0].folder}/model").coefficients.numNonzeros()
     sent = "".join(payload for (payload,) in rows_of(new_stores[0].read("outbox"), "payload"))
     assert sorted(map(float, re.findall("refusal:([^<]*)", sent))) == sorted(scores)
 

@@ -72,11 +72,12 @@ def test_a_replacement_that_stops_after_its_marker_is_completed(spark, store, mo
             step.replace("table")
 
     replace_with(1)
+    reader = Store(spark, store.folder)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Location, "move_to", Mock(side_effect=InterruptedError))
         replace_with(2)
-    reopened = Store(spark, store.folder)
-    assert rows_of(reopened.read("table")) == plainly(store, "table") == [(2,)]
+    assert rows_of(reader.read("table")) == plainly(store, "table") == [(2,)]
+    assert rows_of(store.read("table")) == [(2,)]
 
 
 def test_a_step_stays_invisible_while_another_commits(spark, store):
