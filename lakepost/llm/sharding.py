@@ -43,14 +43,13 @@ def assign_shards(
     directory = _directory(rows, max_bytes)
     overfull = directory.where((F.col("shard_bytes") > max_bytes) & (F.col("n_rows") > 1))
     if not overfull.isEmpty():
-        rows = _tell_apart(rows, overfull.select("address"))
+        rows = _tell_apart(rows, _broadcast_if_few(overfull.select("address")))
         directory = _directory(rows, max_bytes)
 
-    n_shards, least_depth = directory.agg(F.count("*"), F.min("shard_depth")).first()
-    slots = directory.select(_prefix(F.lit(least_depth or 0)).alias("slot"), *SHARD_COLUMNS)
-    if n_shards <= MAX_BROADCAST_SHARDS:
-        slots = F.broadcast(slots)
-    in_slot = _prefix(F.lit(least_depth or 0)) == F.col("slot")
+    # Hashes are even, so the shortest prefix in use leaves each slot only a few shards to try.
+    slot = _prefix(F.lit(directory.agg(F.min("shard_depth")).first()[0] or 0))
+    slots = _broadcast_if_few(directory.select(slot.alias("slot"), *SHARD_COLUMNS))
+    in_slot = slot == F.col("slot")
     in_shard = _prefix(F.col("shard_depth")) == F.col("shard_id")
     return rows.join(slots, in_slot & in_shard).select("row.*", *SHARD_COLUMNS)
 
@@ -68,6 +67,10 @@ def write_shards(
     return documents.sparkSession.read.schema(assigned.schema).parquet(path)
 
 
+def _broadcast_if_few(shards: DataFrame) -> DataFrame:
+    return F.broadcast(shards) if shards.count() <= MAX_BROADCAST_SHARDS else shards
+
+
 def _address(*identity: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*identity), 64 - ADDRESS_BITS)
 
