@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from lakepost.errors import OptionError, require_positive
 from lakepost.llm.blocks import bound_batches
 from lakepost.llm.cross_polytope import CrossPolytopeTables, padded_size
-from lakepost.llm.skew import with_group_facts
+from lakepost.llm.skew import look_up
 from lakepost.workspace import stage
 
 log = logging.getLogger(__name__)
@@ -30,6 +30,7 @@ HIT = "query_id long, vec_id long, score double"
 TILE_ROWS, TILE_QUERIES = 4096, 512
 ROWS_PER_BUCKET = 256
 MAX_PROBES = 1024
+MAX_BROADCAST_BUCKETS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -169,22 +170,24 @@ def _rerank(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     entries = rows.withColumn("is_query", F.lit(False)).unionByName(
         queries.withColumn("is_query", F.lit(True))
     )
-    sized = with_group_facts(
-        entries,
-        "bucket",
-        "id",
+    sizes = entries.groupBy("bucket").agg(
         F.ceil(F.count_if(~is_query) / TILE_ROWS).alias("n_row_blocks"),
         F.ceil(F.count_if(is_query) / TILE_QUERIES).alias("n_query_blocks"),
-        having=(F.col("n_row_blocks") > 0) & (F.col("n_query_blocks") > 0),
     )
-
-    def own_or_every_block(is_own_side: Column, n_blocks: Column) -> Column:
+    crowded = stage(sizes.where("n_row_blocks > 1 OR n_query_blocks > 1"), "buckets")
+    if crowded.count() <= MAX_BROADCAST_BUCKETS:
+        sized = entries.join(F.broadcast(crowded), "bucket", "left")
+    else:
+        sized = look_up(entries, crowded, "bucket", "id")
+
+    def own_or_every_block(is_own_side: Column, count: str) -> Column:
+        n_blocks = F.greatest(count, F.lit(1))
         own = F.array(F.pmod(F.xxhash64("id"), n_blocks))
         return F.explode(F.when(is_own_side, own).otherwise(F.sequence(F.lit(0), n_blocks - 1)))
 
     tiles = (
-        sized.withColumn("row_block", own_or_every_block(~is_query, F.col("n_row_blocks")))
-        .withColumn("query_block", own_or_every_block(is_query, F.col("n_query_blocks")))
+        sized.withColumn("row_block", own_or_every_block(~is_query, "n_row_blocks"))
+        .withColumn("query_block", own_or_every_block(is_query, "n_query_blocks"))
         .drop("n_row_blocks", "n_query_blocks")
     )
     by_tile = tiles.groupBy("bucket", "row_block", "query_block")

@@ -37,7 +37,8 @@ def test_the_sample_embeddings(spark, data_root):
 
 
 def test_uneven_lengths_far_from_the_origin_with_a_third_of_them_equal(spark, monkeypatch):
-    for name, value in {"TILE_ROWS": 300, "TILE_QUERIES": 4, "ROWS_PER_BUCKET": 4}.items():
+    limits = {"TILE_ROWS": 300, "TILE_QUERIES": 4, "ROWS_PER_BUCKET": 4, "MAX_BROADCAST_BUCKETS": 0}
+    for name, value in limits.items():
         monkeypatch.setattr(neighbours, name, value)
     random = np.random.default_rng(0)
     matrix = 50 + random.normal(size=(3000, 12)) * random.uniform(0.2, 5, (3000, 1))
