@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakepost.errors import require_positive
+from lakepost.session import shuffle_partitions
 from lakepost.workspace import stage
 
 ADDRESS_BITS = 60
@@ -62,7 +63,10 @@ def write_shards(
     The path must not exist yet. The documents are shuffled once.
     """
     assigned = assign_shards(documents, max_bytes, id_col, text_col)
-    by_shard = assigned.repartition("shard_id").write.partitionBy("shard_id")
+    # The ids of one depth are consecutive, so their remainders spread more evenly than hashes.
+    n_tasks = shuffle_partitions(documents.sparkSession)
+    task = (F.col("shard_id") % n_tasks).cast("int")
+    by_shard = assigned.repartitionById(n_tasks, task).write.partitionBy("shard_id")
     by_shard.parquet(path, compression="zstd")
     return documents.sparkSession.read.schema(assigned.schema).parquet(path)
 
