@@ -32,8 +32,8 @@ from lakepost.llm.blocks import (
     bytes_and_offsets,
     offsets_of,
     ranges,
-    whole_text,
 )
+from lakepost.llm.expressions import whole_text
 from lakepost.llm.segments import (
     ID_BYTES,
     ID_TYPE,
@@ -44,6 +44,7 @@ from lakepost.llm.segments import (
 )
 
 NO_TOKEN = -1
+UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
 
 
 class BytePairCodec:
@@ -74,10 +75,7 @@ class BytePairCodec:
 
         @F.arrow_udf("binary")
         def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = SegmentEncoder(partial(_encode_segments, _Merges(**shared.value)))
-            for texts in batches:
-                for rows in block_slices(texts):
-                    yield encoder.encode(texts[rows])
+            return _encode(_Merges(**shared.value), batches)
 
         return bpe_encode(whole_text(text))
 
@@ -87,19 +85,28 @@ class BytePairCodec:
 
         @F.arrow_udf("binary")
         def bpe_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokens = shared.value["tokens"]
-            spellings = pa.concat_arrays([tokens, pa.nulls(1, pa.binary())])
-            spellings = spellings.fill_null("�".encode())
             for packed in batches:
                 for rows in block_slices(packed):
-                    data, offsets = bytes_and_offsets(packed[rows])
-                    if (offsets % ID_BYTES).any():
-                        raise ValueError(f"packed ids take {ID_BYTES} bytes each")
-                    known = np.minimum(data.view(ID_TYPE), len(tokens))
-                    yield concatenated(spellings.take(known), offsets // ID_BYTES)
+                    yield _decode(shared.value["tokens"], packed[rows])
 
         return bpe_decode(F.coalesce(ids, F.lit(b"")))
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's ``ids`` and the bytes ``decoded`` from them.
+
+        It equals :meth:`decode` of :meth:`encode`, but takes one Python process per task, not two.
+        """
+        shared = self._merges
+
+        @F.arrow_udf("ids binary, decoded binary")
+        def bpe_round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            merges = _Merges(**shared.value)
+            for ids in _encode(merges, batches):
+                decoded = _decode(merges.tokens, ids)
+                yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+        return bpe_round_trip(whole_text(text))
+
 
 @dataclass(frozen=True)
 class _Merges:
@@ -131,6 +138,22 @@ def _merges_of(ranks: Mapping[bytes, int]) -> _Merges:
     )
 
 
+def _encode(merges: _Merges, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    encoder = SegmentEncoder(partial(_encode_segments, merges))
+    for texts in batches:
+        for rows in block_slices(texts):
+            yield encoder.encode(texts[rows])
+
+
+def _decode(tokens: pa.Array, packed: pa.Array) -> pa.Array:
+    data, offsets = bytes_and_offsets(packed)
+    if (offsets % ID_BYTES).any():
+        raise ValueError(f"packed ids take {ID_BYTES} bytes each")
+    spellings = pa.concat_arrays([tokens, pa.nulls(1, pa.binary())]).fill_null(UNKNOWN)
+    ids = np.minimum(data.view(ID_TYPE), len(tokens))
+    return concatenated(spellings.take(ids), offsets // ID_BYTES)
+
+
 def _encode_segments(merges: _Merges, segments: list[str]) -> pa.Array:
     """The packed ids of each segment. A word that is itself a token needs no merging."""
     split, words, offsets = regex.compile(SPLIT_PATTERN).findall, [], [0]

@@ -101,12 +101,12 @@ def token_round_trip(
     """Encode and decode every text with the multilingual vocabulary; digests of both results."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir)
     codec = BytePairCodec.from_rank_file(spark, ranks)
-    encoded = read_documents(spark, data_dir).select("doc_id", codec.encode("text").alias("ids"))
-    return encoded.select(
+    trips = read_documents(spark, data_dir).select("doc_id", codec.round_trip("text").alias("trip"))
+    return trips.select(
         "doc_id",
-        (F.octet_length("ids") / ID_BYTES).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        (F.octet_length("trip.ids") / ID_BYTES).cast("long").alias("n_tokens"),
+        F.sha2("trip.ids", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 
