@@ -159,7 +159,8 @@ def _confirmed_links(candidates: DataFrame, texts: DataFrame, similarity: Simila
     quadratic time. So in large families, those with too many shingles of their own go first.
     """
     threshold = Fraction(str(similarity.threshold))
-    sized = with_group_facts(candidates, "group", "id", F.count("*").alias("n_members"))
+    facts = F.count("*").alias("n_members"), F.min("n_shingles").alias("n_least")
+    sized = with_group_facts(candidates, "group", "id", *facts)
     members = stage(sized.join(texts, "id"), "family-texts")
     shingles = (
         members.where(F.col("n_members") >= LARGE_FAMILY)
@@ -169,9 +170,10 @@ def _confirmed_links(candidates: DataFrame, texts: DataFrame, similarity: Simila
     holders = shingles.groupBy("shingle").agg(F.min("id").alias("id"), F.count("*").alias("n"))
     own = holders.where(F.col("n") == 1).groupBy("id").agg(F.count("*").alias("n_own"))
     n_shared = F.col("n_shingles") - F.coalesce("n_own", F.lit(0))
-    hopeful = members.join(own, "id", "left").where(
-        n_shared >= F.floor(F.col("n_shingles") * similarity.threshold)
-    )
+    # At best, a partner has all of these and is as small as any in the family.
+    least_union = F.col("n_shingles") + F.greatest(F.col("n_least") - n_shared, F.lit(0))
+    can_link = n_shared >= F.floor(least_union * similarity.threshold)
+    hopeful = members.join(own, "id", "left").where(can_link)
     return spanning_links(
         hopeful.select("group", "id", "weight", F.col("text").alias("item")),
         _Overlap(similarity.shingle_words, threshold.numerator, threshold.denominator),
