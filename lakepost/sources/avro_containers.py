@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from lakepost.formats import data_source
 from lakepost.schemas import RecordSchema
-from lakepost.session import ship_with_tasks, spread
+from lakepost.session import ship_with_tasks
 from lakepost.sources.avro_framing import SYNC_BYTES, expand, header, number, sized, split
 from lakepost.sources.datasets import mismatches
 from lakepost.workspace import new_folder, stage
@@ -77,7 +77,7 @@ def inspect_containers(files: DataFrame) -> DataFrame:
 
 def read_containers(files: DataFrame, schema: RecordSchema) -> ContainerRead:
     """Read the declared fields of every file that has them, whatever other fields it has."""
-    files = spread(files.select("file_id", "file_path", "file_bytes"))
+    files = files.select("file_id", "file_path", "file_bytes")
     framed = files.withColumn("framing", _framing("file_bytes"))
     framed = stage(framed.select("file_id", "file_path", "framing.*"), "avro-files")
     versions = framed.where("schema IS NOT NULL").select("schema").distinct().collect()
