@@ -15,6 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tiktoken import Encoding
@@ -44,6 +45,11 @@ PIECE = "doc_id long, piece int, start long, length long, ids binary"
 SLOT_COLUMNS = "length first_rank end_rank per_sequence first_sequence first_offset".split()
 MAX_BROADCAST_SLOTS = 500_000
 
+# tiktoken's matcher needs stack for each character of a run of white space, and fails at a million.
+# So longer segments than this are split for it, and it takes a run that ends its text in one step.
+LONG_SEGMENT_CHARS = 10_000
+TRAILING_SPACE = r"\s++\z"
+
 
 def cut_into_pieces(
     documents: DataFrame,
@@ -161,14 +167,17 @@ def _ranks_of(document: str) -> dict[bytes, int]:
 
 
 def _encoder(ranks: dict[bytes, int]) -> SegmentEncoder:
-    encoding = Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    pattern = f"{TRAILING_SPACE}|{SPLIT_PATTERN}"
+    encoding = Encoding("", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
     return SegmentEncoder(partial(_encode_segments, encoding))
 
 
 def _encode_segments(encoding: Encoding, segments: list[str]) -> pa.Array:
     ids, offsets = array("I"), [0]
-    for segment_ids in map(encoding.encode_ordinary, segments):
-        ids.fromlist(segment_ids)
+    for segment in segments:
+        is_long = len(segment) > LONG_SEGMENT_CHARS
+        for part in regex.findall(SPLIT_PATTERN, segment) if is_long else (segment,):
+            ids.fromlist(encoding.encode_ordinary(part))
         offsets.append(len(ids))
     return binary_array(np.asarray(ids, ID_TYPE), np.array(offsets))
 

@@ -66,6 +66,14 @@ def test_odd_and_repeated_rows_can_be_read_back_from_their_sequences(spark):
     assert Counter(read_back) == Counter(pieces_of(texts, 16))
 
 
+def test_runs_of_a_million_equal_characters_get_the_ids_of_the_library(spark):
+    run = 1_100_000
+    texts = [*enumerate(["a" + " " * run + "x", "\n" * run, "x\u00a0" + "\u2003" * 20_000 + "it's"])]
+    tokenizer = tokenizer_file("byte_bpe_50k.json")
+    pieces = packing.cut_into_pieces(documents(spark, texts), tokenizer, 2, 1024)
+    assert rows_of(pieces, "doc_id", "piece", "start", "ids") == pieces_of(texts, 1024)
+
+
 def test_rows_without_a_length_get_no_place_and_other_columns_pass(spark):
     lengths = spark.sql("SELECT explode(array(3, NULL, 0)) length, 'a' salt, 'b' row, 'c' offset")
     placed = rows_of(packing.pack(lengths, 4), "length", "salt", "row", "sequence_id", "offset")
