@@ -8,6 +8,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -233,40 +234,48 @@ def candidates(text: Column, describe: Callable[[Finder, Column], Column]) -> Co
     """An array with ``describe(finder, match)`` for every match of every finder in a text."""
     triggers = list(dict.fromkeys(finder.trigger for finder in FINDERS if finder.trigger))
 
-    def found(finder: Finder, whole: Column, present: Column) -> Column:
-        described = F.transform(_matches(whole, finder.pattern), lambda one: describe(finder, one))
-        if finder.trigger is None:
-            return described
-        return F.when(present[triggers.index(finder.trigger)], described)
+    def search_all(whole: Column) -> Column:
+        def search(finder: Finder, present: Column) -> Column:
+            found = _search(whole, finder.pattern)
+            if finder.trigger is None:
+                return found
+            return F.when(present[triggers.index(finder.trigger)], found)
 
-    def all_found(whole: Column) -> Column:
         return let(
             F.array(*(whole.rlike(trigger) for trigger in triggers)),
-            lambda present: F.array(*(found(finder, whole, present) for finder in FINDERS)),
+            lambda present: F.array(*(search(finder, present) for finder in FINDERS)),
         )
 
-    return F.flatten(F.array_compact(let(text, all_found)))
+    def describe_all(matches: Column) -> Column:
+        describers = (partial(describe, finder) for finder in FINDERS)
+        return F.array(*(F.transform(matches[n], each) for n, each in enumerate(describers)))
 
+    matches_by_finder = F.transform(let(text, search_all), _located)
+    return F.flatten(F.array_compact(let(matches_by_finder, describe_all)))
 
-def _matches(text: Column, pattern: str) -> Column:
-    """Leftmost non-overlapping matches: ``start``, ``end``, ``value``, and the text around."""
 
-    def located(values: Column, gaps: Column) -> Column:
-        steps = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
-        return F.transform(
-            running(steps, lambda total, step: total + step),
-            lambda end, at: F.struct(
-                (end - F.length(values[at])).alias("start"),
-                end.alias("end"),
-                values[at].alias("value"),
-                F.substring(gaps[at], -CONTEXT_CHARS, CONTEXT_CHARS).alias("before"),
-                F.substring(gaps[at + 1], 1, 2).alias("after"),
-            ),
-        )
+def _search(text: Column, pattern: str) -> Column:
+    """The ``values`` of the leftmost non-overlapping matches and the ``gaps`` around, or null."""
+
+    def with_gaps(values: Column) -> Column:
+        found = F.struct(values.alias("values"), F.split(text, pattern).alias("gaps"))
+        return F.when(F.size(values) > 0, found)
+
+    return let(F.regexp_extract_all(text, F.lit(pattern), 0), with_gaps)
+
 
-    return let(
-        F.regexp_extract_all(text, F.lit(pattern), 0),
-        lambda values: F.when(
-            F.size(values) > 0, let(F.split(text, pattern), lambda gaps: located(values, gaps))
+def _located(found: Column) -> Column:
+    """Each match of a search with its ``start``, ``end``, ``value`` and the text around it."""
+    values, gaps = found["values"], found["gaps"]
+    steps = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
+    matches = F.transform(
+        running(steps, lambda total, step: total + step),
+        lambda end, at: F.struct(
+            (end - F.length(values[at])).alias("start"),
+            end.alias("end"),
+            values[at].alias("value"),
+            F.substring(gaps[at], -CONTEXT_CHARS, CONTEXT_CHARS).alias("before"),
+            F.substring(gaps[at + 1], 1, 2).alias("after"),
         ),
     )
+    return F.when(found.isNotNull(), matches)

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lakepost.llm.pii import gazetteers
-from lakepost.llm.pii.finders import KINDS, Finder, any_of, digits_of
+from lakepost.llm.pii.finders import KINDS, Finder, any_of, candidates, digits_of
 
 FOR, ABSTAIN, AGAINST = 1, 0, -1
 
@@ -15,21 +15,52 @@ LABELERS = ("form", "boundary", "gazetteer", "context")
 CATEGORIES = {"kind": len(KINDS), "length": 4, "digits": 3, "introduced": 2}
 
 
-def features(finder: Finder, match: Column) -> Column:
-    """A struct of every labeler's vote and every category, all small integers."""
+def voted_candidates(text: Column) -> Column:
+    """Every candidate in a text: ``start``, ``end``, ``from_base`` and its ``features``.
+
+    These are a struct of every labeler's vote and every category, all small integers.
+    """
+    return F.transform(candidates(text, _as_its_kind), _with_features)
+
+
+def _as_its_kind(finder: Finder, match: Column) -> Column:
+    """What only its finder can tell of a match."""
+    value, before = match["value"], F.lower(match["before"])
+    return _struct(
+        match=match,
+        kind=F.lit(KINDS.index(finder.kind)),
+        from_base=F.lit(finder.base),
+        form=_form(finder, value),
+        gazetteer=_vote(F.lower(value), finder.listed, finder.harmless),
+        cued=_announces(before, finder.cues) if finder.cues else F.lit(False),
+    )
+
+
+def _with_features(candidate: Column) -> Column:
+    """The rest is alike for all finders, so it stands in the plan only once."""
+    match = candidate["match"]
     value, before = match["value"], match["before"]
     n_chars = F.length(value)
-    columns = {
-        "form": _form(finder, value),
+    features = {
+        "form": candidate["form"],
         "boundary": _boundary(before, match["after"]),
-        "gazetteer": _vote(F.lower(value), finder.listed, finder.harmless),
-        "context": _context(finder, F.lower(before)),
-        "kind": F.lit(KINDS.index(finder.kind)),
+        "gazetteer": candidate["gazetteer"],
+        "context": _context(F.lower(before), candidate["cued"]),
+        "kind": candidate["kind"],
         "length": F.least(n_chars / 8, F.lit(CATEGORIES["length"] - 1)),
         "digits": F.ceil(2 * F.length(digits_of(value)) / n_chars),
         "introduced": before.rlike(r"""[:=] ?["']?\z"""),
     }
-    return F.struct(*(column.cast("int").alias(name) for name, column in columns.items()))
+    return _struct(
+        start=match["start"],
+        end=match["end"],
+        from_base=candidate["from_base"],
+        features=_struct(**{name: column.cast("int") for name, column in features.items()}),
+    )
+
+
+def _struct(**fields: Column) -> Column:
+    return F.struct(*(column.alias(name) for name, column in fields.items()))
 
 
 def _form(finder: Finder, value: Column) -> Column:
@@ -46,14 +77,16 @@ def _boundary(before: Column, after: Column) -> Column:
     return F.when(embedded, AGAINST).otherwise(ABSTAIN)
 
 
-def _context(finder: Finder, before: Column) -> Column:
-    """What the last words before the span announce; one short word may stand between."""
+def _context(before: Column, cued: Column) -> Column:
+    """For a span that is announced as personal data, and against the number of a thing."""
+    numbers_a_thing = _announces(before, any_of(gazetteers.NUMBERED_THINGS))
+    return F.when(numbers_a_thing, AGAINST).when(cued, FOR).otherwise(ABSTAIN)
 
-    def announcing(words: str) -> str:
-        return rf"(?<!\p{{L}})(?:{words})(?:\P{{L}}{{1,3}}\p{{L}}{{1,6}})?[^\p{{L}}0-9]{{0,5}}\z"
 
-    cues = finder.cues and announcing(finder.cues)
-    return _vote(before, cues, announcing(any_of(gazetteers.NUMBERED_THINGS)))
+def _announces(before: Column, words: str) -> Column:
+    """Whether one of some words comes last before the span; one short word may stand between."""
+    between = r"(?:\P{L}{1,3}\p{L}{1,6})?[^\p{L}0-9]{0,5}"
+    return before.rlike(rf"(?<!\p{{L}})(?:{words}){between}\z")
 
 
 def _vote(text: Column, in_favour: str | None, against: str | None) -> Column:

@@ -18,8 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakepost.llm.expressions import whole_text
-from lakepost.llm.pii.finders import candidates
-from lakepost.llm.pii.labelers import ABSTAIN, CATEGORIES, FOR, LABELERS, features
+from lakepost.llm.pii.labelers import ABSTAIN, CATEGORIES, FOR, LABELERS, voted_candidates
 
 # The chance that a candidate on which no labeler votes is personal data.
 CLASS_BALANCE = 0.3
@@ -51,7 +50,7 @@ class SpanClassifier:
 
 def learn_span_classifier(documents: DataFrame, text_col: str = "text") -> SpanClassifier:
     """Learn from every candidate in every text. With no candidates, the priors decide."""
-    described = documents.select(F.inline(candidates(whole_text(text_col), features)))
+    described = documents.select(F.inline(voted_candidates(whole_text(text_col))["features"]))
     counted = described.groupBy(*LABELERS, *CATEGORIES).count().collect()
     return fit({tuple(row[:-1]): row["count"] for row in sorted(counted)})
 

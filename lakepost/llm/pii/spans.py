@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakepost.llm.expressions import cut_out, let, running, whole_text
-from lakepost.llm.pii.finders import KINDS, Finder, candidates
-from lakepost.llm.pii.labelers import FOR, features
+from lakepost.llm.pii.finders import KINDS
+from lakepost.llm.pii.labelers import FOR, voted_candidates
 from lakepost.llm.pii.learning import SpanClassifier
 
 
@@ -21,19 +21,11 @@ def personal_spans(text: Column | str, classifier: SpanClassifier) -> Column:
     whatever its length, so other columns and repeated rows make no difference.
     """
 
-    def describe(finder: Finder, match: Column) -> Column:
-        return F.struct(
-            match["start"].alias("start"),
-            match["end"].alias("end"),
-            F.lit(finder.base).alias("from_base"),
-            features(finder, match).alias("features"),
-        )
-
     def is_base(span: Column) -> Column:
         return span["from_base"] & (span["features"]["form"] == FOR)
 
     accepted = F.filter(
-        candidates(whole_text(text), describe),
+        voted_candidates(whole_text(text)),
         lambda span: is_base(span) | classifier.accepts(span["features"]),
     )
     spans = F.transform(
