@@ -68,13 +68,7 @@ def nearest_neighbours(
     other columns are ignored, and without rows or queries the result is empty.
     """
     spark = rows.sparkSession
-    bound_batches(spark)
-    rows, queries = (_usable(table, id_col, vector_col) for table in (rows, queries))
-    size = F.size("vector").alias("size")
-    usual = rows.groupBy(size).count().orderBy(F.desc("count"), "size").first()
-    dimensions, n_rows = usual or (0, 0)
-    rows, queries = rows.where(size == dimensions), queries.where(size == dimensions)
-    queries = stage(queries.dropDuplicates(["id"]), "queries")
+    rows, queries, dimensions, n_rows = _comparable(rows, queries, id_col, vector_col)
     sample = queries.orderBy(F.xxhash64("id"), "id").limit(search.sample_size).toArrow()
     if not len(sample):
         return _ranked(spark.createDataFrame([], HIT), search.k)
@@ -90,9 +84,52 @@ def nearest_neighbours(
     short = queries.join(complete.toDF("id"), "id", "left_anti")
     if short.isEmpty():
         return found
-    everything = (side.withColumn("bucket", F.lit(0)) for side in (rows, short))
-    exact = _ranked(_rerank(*everything, search.k), search.k)
-    return found.join(complete, "query_id", "left_semi").union(exact)
+    return found.join(complete, "query_id", "left_semi").union(_exhaustive(rows, short, search.k))
+
+
+def exact_neighbours(
+    rows: DataFrame,
+    queries: DataFrame,
+    k: int = 10,
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
+) -> DataFrame:
+    """The true answer that :func:`nearest_neighbours` approximates, under the same rules.
+
+    Every query meets every row, in bounded tiles. Use it on some queries to audit a search.
+    """
+    require_positive(k=k)
+    rows, queries, _, _ = _comparable(rows, queries, id_col, vector_col)
+    return _exhaustive(rows, queries, k)
+
+
+def measure_recall(found: DataFrame, exact: DataFrame) -> float:
+    """The share of the exact neighbours that were found; 1 if there are none.
+
+    ``exact`` may cover only some of the queries.
+    """
+    pair = ["query_id", "vec_id"]
+    compared = exact.select(*pair).join(found.select(*pair, "rank"), pair, "left")
+    n_found, n_wanted = compared.agg(F.count("rank"), F.count("*")).first()
+    return n_found / n_wanted if n_wanted else 1.0
+
+
+def _comparable(
+    rows: DataFrame, queries: DataFrame, id_col: str, vector_col: str
+) -> tuple[DataFrame, DataFrame, int, int]:
+    """The rows and the distinct queries that take part, their dimensions and the number of rows."""
+    bound_batches(rows.sparkSession)
+    rows, queries = (_usable(table, id_col, vector_col) for table in (rows, queries))
+    size = F.size("vector").alias("size")
+    usual = rows.groupBy(size).count().orderBy(F.desc("count"), "size").first()
+    dimensions, n_rows = usual or (0, 0)
+    rows, queries = rows.where(size == dimensions), queries.where(size == dimensions)
+    return rows, stage(queries.dropDuplicates(["id"]), "queries"), dimensions, n_rows
+
+
+def _exhaustive(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    in_one_bucket = (side.withColumn("bucket", F.lit(0)) for side in (rows, queries))
+    return _ranked(_rerank(*in_one_bucket, k), k)
 
 
 def _usable(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:

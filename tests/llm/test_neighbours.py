@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from lakepost.llm import neighbours, plans
 from lakepost.llm.cross_polytope import CrossPolytopeTables, hadamard
-from lakepost.llm.neighbours import nearest_neighbours
+from lakepost.llm.neighbours import exact_neighbours, measure_recall, nearest_neighbours
+from lakepost.workspace import stage
 from tests.builders import read_rows, rows_of
 from tests.llm import brute_force
 
@@ -48,6 +49,21 @@ def test_uneven_lengths_far_from_the_origin_with_a_third_of_them_equal(spark, mo
     assert recall(nearest_neighbours(rows, rows.where("vec_id % 100 = 0")), vectors) >= 0.9
 
 
+def test_the_exact_search_over_many_tiles_measures_recall(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "TILE_ROWS", 50)
+    monkeypatch.setattr(neighbours, "TILE_QUERIES", 2)
+    vectors = dict(enumerate(np.random.default_rng(0).integers(1, 5, (400, 4)).tolist()))
+    rows = embeddings(spark, vectors.items())
+    exact = stage(exact_neighbours(rows, rows.where("vec_id % 100 = 0")), "exact")
+    assert rows_of(exact, "query_id", "rank", "score", "vec_id") == [
+        (query, rank, *hit)
+        for query in range(0, 400, 100)
+        for rank, hit in enumerate(brute_force.nearest(vectors, query, 10), start=1)
+    ]
+    assert measure_recall(exact.where("rank > 2 AND query_id > 0"), exact) == 0.6
+    assert measure_recall(exact, exact.limit(0)) == 1
+
+
 def test_unusable_rows_take_no_part_and_few_rows_are_all_found(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0]]
     usable = [(0, [1.0, 0.0]), (5, [1.0, 2.0]), (5, [1.0, 2.0]), (4, [1.0, -2.0]), (3, [-9.0, 0.0])]
