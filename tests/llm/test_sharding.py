@@ -41,6 +41,20 @@ def test_exactly_the_oversized_buckets_are_split(spark, monkeypatch, bits_per_pa
     assert found == [(doc_id, *shard) for doc_id, shard in sorted(expected.items())]
 
 
+def test_when_a_corpus_grows_a_shard_stays_or_is_split_within_its_prefix(spark):
+    def shard_bits(n_documents: int) -> dict[int, str]:
+        rows = documents(spark, dict.fromkeys(range(n_documents), "x" * 100))
+        assigned = sharding.assign_shards(rows, LIMIT)
+        return dict(rows_of(assigned, "doc_id", F.bin("shard_id")))
+
+    before, after = shard_bits(200), shard_bits(240)
+    assert any(after[doc_id] != bits for doc_id, bits in before.items())
+    for doc_id, bits in before.items():
+        still_fits = 100 * sum(new.startswith(bits) for new in after.values()) <= LIMIT
+        assert after[doc_id].startswith(bits)
+        assert (after[doc_id] == bits) == still_fits
+
+
 def test_repeated_rows_are_all_written_in_files_within_the_limit(spark, tmp_path):
     rows = documents(spark, [(None, None), *[(7, "x" * 300)] * 20, (8, "y")])
     written = sharding.write_shards(rows, f"{tmp_path}/shards", LIMIT)
