@@ -35,6 +35,8 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.sql.shuffle.partitions": str(cores),
         # Records are wide, so their generated classes are costly to compile again.
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # Noting the Python line of every column operation takes several calls into the JVM each.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Checksum files would double the many small files of panes and windows.
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
