@@ -2,7 +2,8 @@
 
 Pieces of equal length are interchangeable. So the whole corpus is packed as one problem from its
 histogram of lengths, which has at most as many rows as a sequence has tokens. Spark then numbers
-the pieces of each length, and a piece's number tells its sequence and its place there.
+the pieces of each length, and a piece's number tells its sequence and its place there. Most pieces
+may have one length, so each length is dealt into salted shares that are numbered and placed apart.
 """
 
 from __future__ import annotations
@@ -43,7 +44,6 @@ from lakepost.workspace import stage
 
 PIECE = "doc_id long, piece int, start long, length long, ids binary"
 SLOT_COLUMNS = "length first_rank end_rank per_sequence first_sequence first_offset".split()
-MAX_BROADCAST_SLOTS = 500_000
 
 # tiktoken's matcher needs stack for each character of a run of white space, and fails at a million.
 # So longer segments than this are split for it, and it takes a run that ends its text in one step.
@@ -99,22 +99,16 @@ def pack(pieces: DataFrame, capacity: int, search_steps: int = 5_000) -> DataFra
     )
     items = stage(numbered, "pieces").withColumn("salt", salt)
 
-    shares = items.groupBy("length", "salt").count()
     histogram = dict(items.where(F.col("length") > 0).groupBy("length").count().take(capacity + 1))
     if max(histogram, default=0) > capacity:
         raise OptionError(f"a piece is longer than a sequence of {capacity} tokens")
-    plan = _slots(complete_bins(histogram, capacity, search_steps))
-    slots = spark.createDataFrame(plan)
-    if len(plan) <= MAX_BROADCAST_SLOTS:
-        slots = F.broadcast(slots)
-
-    before = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
-    within = F.row_number().over(Window.partitionBy("length", "salt").orderBy("serial")) - 1
-    ranked = items.join(shares.withColumn("before", before), ["length", "salt"]).select(
-        "row", F.col("length").alias("own_length"), (F.col("before") + within).alias("rank")
-    )
-    in_slot = F.expr("own_length = length AND rank >= first_rank AND rank < end_rank")
-    return ranked.join(slots, in_slot, "left").selectExpr(
+    slots = spark.createDataFrame(_slots(complete_bins(histogram, capacity, search_steps)))
+
+    rank = F.row_number().over(Window.partitionBy("length", "salt").orderBy("serial")) - 1
+    in_share = F.expr("length = share_length AND salt = share_salt")
+    in_slot = F.expr("rank >= first_rank AND rank < end_rank")
+    ranked = items.withColumn("rank", rank)
+    return ranked.join(_slots_by_share(items, slots), in_share & in_slot, "left").selectExpr(
         "row.*",
         "first_sequence + (rank - first_rank) div per_sequence AS sequence_id",
         "first_offset + (rank - first_rank) % per_sequence * length AS offset",
@@ -146,6 +140,23 @@ def _slots(packing: Packing) -> pa.Table:
     return pa.table(dict(zip(SLOT_COLUMNS, columns)))
 
 
+def _slots_by_share(items: DataFrame, slots: DataFrame) -> DataFrame:
+    """The slots that each share of a length reaches into, with ranks counted from its start."""
+    through = F.sum("count").over(Window.partitionBy("length").orderBy("salt"))
+    sizes = items.groupBy("length", "salt").count()
+    shares = sizes.withColumns({"before": through - F.col("count"), "through": through})
+    reached = shares.join(slots, "length").where("first_rank < through AND end_rank > before")
+    return reached.select(
+        F.col("length").alias("share_length"),
+        F.col("salt").alias("share_salt"),
+        (F.col("first_rank") - F.col("before")).alias("first_rank"),
+        (F.col("end_rank") - F.col("before")).alias("end_rank"),
+        "per_sequence",
+        "first_sequence",
+        "first_offset",
+    )
+
+
 def _ranks_of(document: str) -> dict[bytes, int]:
     """A tokenizer's vocabulary as merge ranks. Refuses one for which they would give other ids."""
     tokenizer = json.loads(document)

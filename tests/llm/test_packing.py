@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakepost.errors import OptionError
 from lakepost.llm import packing, plans
@@ -38,18 +39,23 @@ def fewest_bins(lengths: list[int], capacity: int) -> int:
     return min(map(len, fills))
 
 
+def assert_gapless(rows, capacity: int) -> None:
+    filled = defaultdict(int)
+    for row in sorted(rows, key=lambda row: row.offset):
+        assert row.offset == filled[row.sequence_id]
+        filled[row.sequence_id] += row.length
+    assert max(filled.values()) <= capacity
+
+
 def test_the_sample_corpus(spark, data_dir, sample_texts):
     rows = plans.packed_sequences(spark, data_dir).collect()
     expected = pieces_of(sample_texts.items(), 1024)
     assert sorted(row[:5] for row in rows) == sorted(
         (*place, len(ids) // ID_BYTES, zlib.crc32(ids)) for *place, ids in expected
     )
-    filled = defaultdict(int)
-    for row in sorted(rows, key=lambda row: row.offset):
-        assert row.offset == filled[row.sequence_id]
-        filled[row.sequence_id] += row.length
-    assert max(filled.values()) <= 1024
-    assert len(filled) <= n_bins(best_fit(Counter(row.length for row in rows), 1024))
+    assert_gapless(rows, 1024)
+    n_sequences = len({row.sequence_id for row in rows})
+    assert n_sequences <= n_bins(best_fit(Counter(row.length for row in rows), 1024))
 
 
 def test_odd_and_repeated_rows_can_be_read_back_from_their_sequences(spark):
@@ -83,6 +89,19 @@ def test_rows_without_a_length_get_no_place_and_other_columns_pass(spark):
     assert plans.sequence_layout(documents(spark, {})).isEmpty()
 
 
+def test_pieces_of_one_length_are_placed_by_many_tasks_without_a_broadcast(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.shuffle.partitions", "32")
+    pieces = spark.range(9000).selectExpr("if(id % 10 = 0, 1 + id % 7, 8) AS length")
+    placed = packing.pack(pieces, 16).withColumn("task", F.spark_partition_id())
+    rows = placed.collect()
+    assert len(rows) == 9000
+    assert_gapless(rows, 16)
+    assert max(Counter(row.task for row in rows).values()) < 9000 / 5
+    assert "Broadcast" not in placed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_tokenizer_of_another_kind_is_refused(spark):
     with pytest.raises(OptionError):
         packing.cut_into_pieces(documents(spark, {}), tokenizer_file("word_bpe_49k.json"), 2, 16)
