@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lakepost.llm.expressions import let, whole_text
 from lakepost.llm.licence_texts import FULL_TEXT_DIGESTS, known_wordings
+from lakepost.llm.skew import look_up
 from lakepost.workspace import stage
 
 MAX_BROADCAST_DIGESTS = 500_000
@@ -92,8 +93,6 @@ def scan_licences(
     by_digest = known.groupBy(F.col("digest").alias("unit_digest"))
     named = by_digest.agg(F.min("licence").alias("licence"))
     digests = stage(named.where(F.col("unit_digest") != _digest(F.lit(""))), "licences")
-    if digests.count() <= MAX_BROADCAST_DIGESTS:
-        digests = F.broadcast(digests)
 
     def with_whole(all_digests: Column) -> Column:
         return F.transform(
@@ -104,8 +103,7 @@ def scan_licences(
     units = let(F.transform(_units(F.col(text_col)), _digest), with_whole)
     is_whole = F.col("unit_digest") == F.col("digest")
     return (
-        documents.select(F.col(id_col).alias("doc_id"), F.inline(units))
-        .join(digests, "unit_digest", "left")
+        _with_licence(documents.select(F.col(id_col).alias("doc_id"), F.inline(units)), digests)
         .where(is_whole | F.col("licence").isNotNull())
         .groupBy("doc_id", "digest")
         .agg(
@@ -115,6 +113,13 @@ def scan_licences(
     )
 
 
+def _with_licence(units: DataFrame, digests: DataFrame) -> DataFrame:
+    """Add each unit's ``licence`` or null. A line that most documents share overloads no task."""
+    if digests.count() <= MAX_BROADCAST_DIGESTS:
+        return units.join(F.broadcast(digests), "unit_digest", "left")
+    return look_up(stage(units, "units"), digests, "unit_digest", "doc_id")
+
+
 def _units(text: Column) -> Column:
     """The canonical form of the whole text, then those of its paragraphs and lines."""
     lowered = F.concat(F.lit("\n"), F.lower(whole_text(text)), F.lit("\n"))

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from lakepost.llm import licence_texts, plans
+from lakepost.llm import licence_texts, licences, plans
 from lakepost.llm.licences import built_in_licences, read_licence_folder, scan_licences
 from tests.builders import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose
@@ -58,7 +58,11 @@ def test_the_long_licences_are_known_by_their_digests(spark):
     assert rows_of(found, "doc_id", "whole_text_licence") == list(enumerate(files.values()))
 
 
-def test_odd_rows_notices_in_long_texts_and_licences_from_a_folder(spark, tmp_path):
+@pytest.mark.parametrize("max_broadcast", [licences.MAX_BROADCAST_DIGESTS, 0])
+def test_odd_rows_notices_in_long_texts_and_licences_from_a_folder(
+    spark, tmp_path, monkeypatch, max_broadcast
+):
+    monkeypatch.setattr(licences, "MAX_BROADCAST_DIGESTS", max_broadcast)
     (tmp_path / "Own-1.0.txt").write_text("Do as you like,\nbut be kind.")
     (tmp_path / "Blank.txt").write_text("...")
     known = built_in_licences(spark).union(read_licence_folder(spark, str(tmp_path)))
