@@ -123,11 +123,19 @@ def drop_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """The kept document of each class, with all its columns. Of repeated rows one stays."""
+    """The kept document of each class, with all its columns. Of repeated rows one stays.
+
+    Only the ids that go or repeat are joined in. While Spark finds their table small enough to
+    broadcast, the other texts are not shuffled at all, and beyond that once.
+    """
     classes = near_duplicate_classes(documents, similarity, id_col, text_col)
-    dropped = classes.where(~F.col("kept")).select(F.col("doc_id").alias(id_col))
-    has_id = F.col(id_col).isNotNull()
-    kept = documents.where(has_id).join(dropped, id_col, "left_anti").dropDuplicates([id_col])
+    by_id = classes.groupBy("doc_id").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("n"))
+    exceptions = stage(by_id.where("NOT kept OR n > 1"), "exceptions")
+    own_id, has_id = F.col("doc_id").alias(id_col), F.col(id_col).isNotNull()
+    identified = documents.where(has_id)
+    single = identified.join(exceptions.select(own_id), id_col, "left_anti")
+    repeated = identified.join(exceptions.where("kept").select(own_id), id_col, "left_semi")
+    kept = single.unionByName(repeated.dropDuplicates([id_col]))
     return documents.where(~has_id).unionByName(kept)
 
 

@@ -1,5 +1,6 @@
 """Near-duplicate classes, and the joins and components below them, against brute force."""
 
+import re
 from random import Random
 
 import pytest
@@ -11,6 +12,7 @@ from lakepost.llm.components import connected_components
 from lakepost.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from lakepost.llm.skew import look_up, with_group_facts
 from lakepost.session import SMALL_INPUT_SETTING
+from lakepost.workspace import stage
 from tests.builders import rows_of
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose
@@ -40,13 +42,19 @@ def test_odd_texts_borderline_pairs_chains_and_large_families(spark, monkeypatch
     assert found == brute_force.duplicate_classes(by_id, 5)
 
 
-def test_dropping_keeps_all_columns_one_of_repeated_rows_and_rows_without_an_id(spark):
+def test_dropping_keeps_all_columns_one_of_repeated_rows_and_rows_without_an_id(spark, configure):
     text = prose(50, 0)
-    copies = [(2, text), (2, text), (3, text.upper()), (None, text)]
-    rows = documents(spark, [*copies, (4, None), (5, "")])
+    copies = [(2, text), (3, text.upper()), (None, text)] * 2
+    rows = stage(documents(spark, [*copies, (4, None), (5, "")]), "documents")
     kept = drop_near_duplicates(rows)
     assert kept.columns == rows.columns
-    assert rows_of(kept, "doc_id", "text") == [(None, text), (2, text), (4, None), (5, "")]
+    assert rows_of(kept, "doc_id", "text") == [*[(None, text)] * 2, (2, text), (4, None), (5, "")]
+
+    # Where the ids are too many to broadcast, both joins share one shuffle of the texts.
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.enabled", "false")
+    plan = kept.select("*")._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"ReusedExchange \[doc_id#\d+L, text#", plan)
 
 
 def test_an_empty_table_has_no_classes(spark):
