@@ -1,59 +1,74 @@
 """Scoring texts with a probabilistic suffix tree over their words, learned from the corpus.
 
 Spark counts every word, and then, one length at a time, every sequence whose shorter parts are
-frequent. Frequent means at least ``min_share`` of all training tokens, so at most ``1 / min_share``
-sequences of each length are, whatever the corpus: that bounds the tree, which is broadcast. For the
-tree all other words are one symbol. Their own counts stay in a table that grows with the corpus and
-are joined in, and since none of them is frequent, that join has no hot key.
+frequent. Frequent means at least ``min_count`` times, whatever the size of the corpus, so the tree
+grows with the corpus and stays in tables. Only its commonest sequences are broadcast. All others
+are joined in, and since none of them is common, the training texts give that join no hot key.
+
+Words and sequences are known by 64-bit hashes. Bloom filters spare the shuffles most keys that no
+table has. They never hold back a key that is there, so a crowded filter costs only time.
 """
 
 from __future__ import annotations
 
-import hashlib
 import math
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
+import xxhash
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakepost.errors import OptionError
-from lakepost.llm.blocks import Words, blocks, bound_batches, offsets_of, split_words
+from lakepost.llm.blocks import blocks, bound_batches, offsets_of, owners, split_words
 from lakepost.llm.expressions import whole_text
-from lakepost.llm.suffix_tree import NOT_FREQUENT, Level, Smoothing, extend, grow, log_chances, walk
+from lakepost.llm.suffix_tree import Smoothing, gains, grow
 from lakepost.workspace import stage
 
-# The symbols that are no word of the alphabet, whose words are numbered after them.
-START, END, RARE = range(3)
-N_MARKS = 3
+# The symbol before and after each text. It is the start as a context, and the end as a successor.
+BOUNDARY = 0
 
-# Longer words are known by their digest, which bounds the size of the alphabet in bytes.
-MAX_WORD_BYTES = 64
 # A task adds up so many partial counts before it hands them to Spark.
 PARTIAL_COUNTS = 1_500_000
+# A Bloom filter has a cell of 64 bits for every few keys, and at most 16 MB.
+KEYS_PER_CELL = 3
+MAX_CELLS = 1 << 21
+# The keys are joined in so many parts, so that only one part's shuffle is on disk at a time.
+JOIN_PARTS = 3
+
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# What a text's sequences add up to.
+SUMS = ("n_known", "log_counts", "gain")
 SCORED = """
-    doc_id long, training boolean, n_tokens long, n_known long, log_counts double,
-    tree_score double, n_rare long, rare_words array<string>"""
+    doc_id long, training boolean, n_tokens long, n_known double, log_counts double, gain double,
+    cold_keys array<long>"""
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """The longest context in words, the least share of a frequent sequence, and the smoothing."""
+    """The longest context in words, the least count of a frequent sequence, and the smoothing.
+
+    Sequences with at least ``hot_share`` of the training tokens are broadcast instead of joined,
+    which is at most ``1 / hot_share`` of each length. No result depends on it.
+    """
 
     max_depth: int = 3
-    min_share: float = 1e-6
+    min_count: int = 2
     smoothing: Smoothing = Smoothing()
+    hot_share: float = 1e-6
 
     def __post_init__(self) -> None:
-        if self.max_depth < 0 or not 1e-7 <= self.min_share <= 1:
-            raise OptionError("the depth must not be negative, and the share be in [1e-7, 1]")
+        if self.max_depth < 0 or self.min_count < 2:
+            raise OptionError("the depth must not be negative, and the least count be 2 or more")
+        if not 0 < self.hot_share <= 1:
+            raise OptionError("the share must be in (0, 1]")
         if not 0 <= self.smoothing.discount <= 2 or self.smoothing.strength <= 0:
             raise OptionError("the discount must be in [0, 2], and the strength positive")
 
@@ -75,8 +90,8 @@ def score_documents(
     ``score`` (the text's log10 probability) and ``base_score``: the same under the tree's root, an
     add-one unigram model with one class for unseen words. Without training rows both are 0.
     """
-    context = documents.sparkSession.sparkContext
-    bound_batches(documents.sparkSession)
+    spark = documents.sparkSession
+    bound_batches(spark)
     texts = documents.select(
         F.col(id_col).cast("long").alias("doc_id"),
         F.coalesce(training, F.lit(False)).alias("training"),
@@ -84,91 +99,134 @@ def score_documents(
     )
     learned = texts.where("training").select("text")
 
-    vocabulary = stage(_totals(learned.mapInArrow(_count_words, "key string, n long")), "words")
-    n_train, n_distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    is_frequent = F.col("n") >= max(2, math.ceil(settings.min_share * n_train))
-    # The empty word stands for the end, and sorts first.
-    head = vocabulary.where(is_frequent | (F.col("key") == "")).toArrow().sort_by("key")
-    n_texts, *word_counts = head["n"].to_pylist() or [0]
-    counts = np.array([n_texts, n_texts, n_train - n_texts - sum(word_counts), *word_counts])
-    alphabet = context.broadcast(head["key"].slice(1).combine_chunks())
-
-    frequent = []
-    for _ in range(settings.max_depth):
-        shorter = context.broadcast([pd.Index(keys) for keys, _ in frequent])
-        counted = learned.mapInArrow(partial(_count_longer, alphabet, shorter), "key long, n long")
-        table = _totals(counted).where(is_frequent).toArrow().sort_by("key")
-        if not len(table):
-            break
-        frequent.append((table["key"].to_numpy(), table["n"].to_numpy()))
-
-    total_mass = n_train + n_distinct + 1
-    masses = counts + 1
-    masses[RARE] += n_distinct - len(head)
-    root = np.log10(masses / total_mass)
-    levels = grow(root, counts, frequent, settings.smoothing)
-    tree = context.broadcast((counts, root, [tuple(level) for level in levels]))
-
-    scored = texts.mapInArrow(partial(_score, alphabet, tree), SCORED)
-    scored = stage(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
-    rare_log_counts = F.coalesce("rare_log_counts", F.lit(0.0))
-    within_rare = rare_log_counts - F.col("n_rare") * math.log10(masses[RARE])
-    base = F.col("log_counts") + rare_log_counts - F.col("n_tokens") * math.log10(total_mass)
-    return scored.join(_rare_word_totals(scored, vocabulary), "row", "left").select(
+    with _short_lived_shuffles(spark):
+        counted = learned.mapInArrow(_count_words, "key long, n long")
+        vocabulary = stage(counted.groupBy("key").agg(F.sum("n").alias("n")), "words")
+        n_train, n_distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+        total_mass = n_train + n_distinct + 1
+        root = vocabulary.withColumn("chance", (F.col("n") + 1) / total_mass)
+        tree = vocabulary.withColumns(
+            {"n_known": F.lit(1.0), "log_counts": F.log10(F.col("n") + 1), "gain": F.lit(0.0)}
+        )
+        for level in _levels(learned, root, settings):
+            tree = tree.unionByName(gains(level), allowMissingColumns=True)
+        scored = _sums_by_text(texts, tree.fillna(0.0, SUMS), n_train, settings)
+
+    base = F.col("log_counts") - F.col("n_tokens") * math.log10(total_mass)
+    return scored.select(
         "doc_id",
         "training",
         "n_tokens",
-        (F.col("n_known") + F.coalesce("n_rare_known", F.lit(0))).alias("n_known"),
+        F.col("n_known").cast("long"),
         F.lit(n_train).cast("long").alias("train_tokens"),
         base.alias("base_score"),
-        (F.col("tree_score") + within_rare).alias("score"),
+        (base + F.col("gain")).alias("score"),
     )
 
 
-def _totals(partial_counts: DataFrame) -> DataFrame:
-    return partial_counts.groupBy("key").agg(F.sum("n").alias("n"))
+@contextmanager
+def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each table's shuffles once it is staged, unless the caller has chosen."""
+    is_unset = spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+    if is_unset:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
+
+
+def _levels(learned: DataFrame, root: DataFrame, settings: TreeSettings) -> Iterator[DataFrame]:
+    @F.arrow_udf("long")
+    def key(context: pa.Array, suffix: pa.Array) -> pa.Array:
+        return pa.array(_joint_keys(context.to_numpy(), suffix.to_numpy()))
+
+    level = root
+    for depth in range(1, settings.max_depth + 1):
+        count = partial(_count_longer, depth, _bloom_filter(level))
+        counted = learned.mapInArrow(count, "context long, suffix long, n long")
+        totals = counted.groupBy("context", "suffix").agg(F.sum("n").alias("n"))
+        frequent = totals.where(F.col("n") >= settings.min_count)
+        # Spark would repeat a deterministic function below any filter on its result.
+        sequences = frequent.withColumn("key", key.asNondeterministic()("context", "suffix"))
+        level = stage(grow(level, sequences, settings.smoothing), "contexts")
+        if level.isEmpty():
+            return
+        yield level
+
+
+def _sums_by_text(
+    texts: DataFrame, tree: DataFrame, n_train: int, settings: TreeSettings
+) -> DataFrame:
+    """Each text's ``SUMS`` over all of its sequences that the tree has."""
+    sums = [F.sum(name).alias(name) for name in SUMS]
+    is_hot = F.col("n") >= math.ceil(settings.hot_share * n_train)
+    head, tail = tree.where(is_hot).groupBy("key").agg(*sums).toArrow(), tree.where(~is_hot)
+    hot = texts.sparkSession.sparkContext.broadcast(
+        (pd.Index(head["key"].to_numpy()), {name: head[name].to_numpy() for name in SUMS})
+    )
+    scored = texts.mapInArrow(partial(_score, settings.max_depth, hot, _bloom_filter(tail)), SCORED)
+    scored = stage(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
+    wanted = scored.select("row", F.explode("cold_keys").alias("key"))
 
+    def joined(part: int) -> DataFrame:
+        in_part = F.pmod("key", F.lit(JOIN_PARTS)) == part
+        found = wanted.where(in_part).join(tail.where(in_part), "key")
+        return stage(found.groupBy("row").agg(*sums), "cold-scores")
 
-def _rare_word_totals(scored: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    occurrences = scored.select("row", F.explode("rare_words").alias("key"))
-    return (
-        occurrences.join(vocabulary, "key")
-        .groupBy("row")
-        .agg(
-            F.count("*").alias("n_rare_known"),
-            F.sum(F.log10(F.col("n") + 1)).alias("rare_log_counts"),
-        )
-    )
+    cold = reduce(DataFrame.union, map(joined, range(JOIN_PARTS)))
+    cold = cold.groupBy("row").agg(F.struct(*sums).alias("cold"))
+    totals = {name: F.col(name) + F.zeroifnull(f"cold.{name}") for name in SUMS}
+    return scored.join(cold, "row", "left").withColumns(totals)
+
+
+def _bloom_filter(table: DataFrame) -> Broadcast:
+    """A key's two lowest groups of six bits each set a bit, in the cell that the rest chooses."""
+    n_cells = min(MAX_CELLS, 1 << (table.count() // KEYS_PER_CELL).bit_length())
+    cell = F.shiftright("key", 12).bitwiseAND(n_cells - 1).alias("cell")
+    bits = "shiftleft(1L, int(key & 63)) | shiftleft(1L, int(shiftright(key, 6) & 63))"
+    filled = table.groupBy(cell).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
+    cells = np.zeros(n_cells, np.int64)
+    cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+    return table.sparkSession.sparkContext.broadcast(cells)
+
+
+def _may_hold(cells: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    bits = cells[(keys >> 12) & (len(cells) - 1)]
+    return ((bits >> (keys & 63)) & (bits >> ((keys >> 6) & 63)) & 1).astype(bool)
 
 
-def _words(texts: pa.Array) -> Words:
+def _joint_keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """The key of each sequence, from its keys without the last symbol and without the first."""
+    mixed = (contexts.view(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    mixed += suffixes.view(np.uint64)
+    for factor in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
+        mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(factor)
+    return (mixed ^ (mixed >> np.uint64(31))).view(np.int64)
+
+
+def _sequences(texts: pa.Array, depth: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """For each position, its keys with 0 to ``depth`` symbols before it, its text and its place.
+
+    Each text stands between two boundaries, the first at place 0. A key that reaches back further
+    than its position's place means nothing.
+    """
     words = split_words(texts)
-    distinct = words.distinct.cast(pa.string())
-    is_long = pc.greater(pc.binary_length(distinct), MAX_WORD_BYTES)
-    digests = [
-        " " + hashlib.sha256(word.encode()).hexdigest()[:32]
-        for word in distinct.filter(is_long).to_pylist()
-    ]
-    shortened = pc.replace_with_mask(distinct, is_long, pa.array(digests, pa.string()))
-    return words._replace(distinct=shortened)
-
-
-def _symbols(words: Words, alphabet: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All texts as symbols, each between a start and an end, and where each text starts."""
-    numbers = pc.add(pc.index_in(words.distinct, alphabet), N_MARKS).fill_null(RARE)
-    n_texts = len(words.offsets) - 1
-    symbols = np.insert(
-        numbers.to_numpy().astype(np.int32)[words.codes],
-        np.repeat(words.offsets, 2)[1:-1],
-        np.tile([START, END], n_texts),
-    )
-    return symbols, words.offsets[:-1] + 2 * np.arange(n_texts)
+    spellings = words.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64).view(np.int64)
+    keys = [np.insert(hashes[words.codes], np.repeat(words.offsets, 2)[1:-1], BOUNDARY)]
+    for _ in range(depth):
+        keys.append(_joint_keys(np.roll(keys[-1], 1), keys[-1]))
+    offsets = words.offsets + 2 * np.arange(len(words.offsets))
+    text = owners(offsets)
+    return keys, text, np.arange(len(text)) - offsets[text]
 
 
 def _added_up(partial_counts: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
     def total(tables: list[pa.Table]) -> list[pa.RecordBatch]:
-        sums = pa.concat_tables(tables).group_by("key", use_threads=False).aggregate([("n", "sum")])
-        return sums.rename_columns({"n_sum": "n"}).to_batches()
+        groups = pa.concat_tables(tables).group_by(tables[0].column_names, use_threads=False)
+        return groups.aggregate([([], "count_all")]).rename_columns({"count_all": "n"}).to_batches()
 
     waiting: list[pa.Table] = []
     for table in partial_counts:
@@ -181,52 +239,53 @@ def _added_up(partial_counts: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def count(block: pa.RecordBatch) -> pa.Table:
-        words = _words(block["text"])
-        keys = pa.concat_arrays([words.distinct, pa.array([""])])
-        return pa.table({"key": keys, "n": np.append(np.bincount(words.codes), len(block))})
+    def occurrences(block: pa.RecordBatch) -> pa.Table:
+        (keys,), _, place = _sequences(block["text"], 0)
+        return pa.table({"key": keys[place > 0]})
 
-    return _added_up(map(count, blocks(batches)))
+    return _added_up(map(occurrences, blocks(batches)))
 
 
 def _count_longer(
-    alphabet: Broadcast, shorter: Broadcast, batches: Iterable[pa.RecordBatch]
+    depth: int, shorter: Broadcast, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Count the sequences that begin and end with one of the longest frequent ones so far."""
+    """Count the sequences that may begin and end with a frequent one of ``depth`` symbols."""
 
-    def count(block: pa.RecordBatch) -> pa.Table:
-        symbols, _ = _symbols(_words(block["text"]), alphabet.value)
-        *_, numbers = walk(shorter.value, symbols, START)
-        positions, keys = extend(numbers, symbols, START)
-        keys, counts = np.unique(keys[numbers[positions] != NOT_FREQUENT], return_counts=True)
-        return pa.table({"key": keys, "n": counts})
+    def occurrences(block: pa.RecordBatch) -> pa.Table:
+        (*_, keys), _, place = _sequences(block["text"], depth - 1)
+        frequent = _may_hold(shorter.value, keys)
+        ends = np.flatnonzero(frequent & np.roll(frequent, 1) & (place >= depth))
+        return pa.table({"context": keys[ends - 1], "suffix": keys[ends]})
 
-    return _added_up(map(count, blocks(batches)))
+    return _added_up(map(occurrences, blocks(batches)))
 
 
 def _score(
-    alphabet: Broadcast, tree: Broadcast, batches: Iterable[pa.RecordBatch]
+    max_depth: int, hot: Broadcast, cold: Broadcast, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """All that can be said of each text without the counts of its rare words."""
+    """Each text's sums over its hot sequences, and the other keys that the tree may have."""
     for block in blocks(batches):
-        counts, root, levels = tree.value
-        words = _words(block["text"])
-        symbols, starts = _symbols(words, alphabet.value)
-        chances = log_chances(root, [Level(*each) for each in levels], symbols, START)
-        own_counts = counts.copy()
-        own_counts[[START, RARE]] = 0
-        is_rare = symbols[(symbols != START) & (symbols != END)] == RARE
-        rare_offsets = offsets_of(is_rare)[words.offsets]
-        rare_words = words.distinct.take(words.codes[is_rare])
+        hot_keys, terms = hot.value
+        keys_by_depth, text, place = _sequences(block["text"], max_depth)
+        sums, cold_keys, cold_texts = {name: np.zeros(len(block)) for name in SUMS}, [], []
+        for depth, keys in enumerate(keys_by_depth):
+            whole, found = place >= max(depth, 1), hot_keys.get_indexer(keys)
+            is_hot = whole & (found >= 0)
+            for name in SUMS:
+                sums[name] += np.bincount(text[is_hot], terms[name][found[is_hot]], len(block))
+            is_cold = whole & ~is_hot & _may_hold(cold.value, keys)
+            cold_keys.append(keys[is_cold])
+            cold_texts.append(text[is_cold])
+        wanted_by = np.concatenate(cold_texts)
         yield pa.record_batch(
             {
                 "doc_id": block["doc_id"],
                 "training": block["training"],
-                "n_tokens": np.diff(words.offsets) + 1,
-                "n_known": np.add.reduceat((own_counts > 0)[symbols], starts, dtype=np.int64),
-                "log_counts": np.add.reduceat(np.log10(own_counts + 1)[symbols], starts),
-                "tree_score": np.add.reduceat(chances, starts),
-                "n_rare": np.diff(rare_offsets),
-                "rare_words": pa.ListArray.from_arrays(rare_offsets, rare_words),
+                "n_tokens": np.bincount(text) - 1,
+                **sums,
+                "cold_keys": pa.ListArray.from_arrays(
+                    offsets_of(np.bincount(wanted_by, minlength=len(block))),
+                    np.concatenate(cold_keys)[np.argsort(wanted_by, kind="stable")],
+                ),
             }
         )

@@ -1,34 +1,20 @@
-"""A probabilistic suffix tree over numbered symbols (Ron, Singer and Tishby, 1996).
+"""A probabilistic suffix tree (Ron, Singer and Tishby, 1996), as one Spark table for each level.
 
 A state is a context: the symbols just before a position. It knows the smoothed chance of each
 symbol that often follows it, and hands the rest of its probability to its longest proper suffix.
 A context becomes a state only if its distribution diverges enough from that suffix's.
 
-Sequences of ``n`` symbols are numbered by their place among the frequent ones of that length, and
-the key of a longer one is ``number of its first n symbols << 32 | last symbol``.
+Each level is stored as its difference from the one before. A symbol's log10 chance in the longest
+state before it is its chance at the root, plus the ``log_escape`` of every state that ends before
+it, plus the ``gain`` of every sequence that ends with it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
-
-NOT_FREQUENT = -1
-SYMBOL_MASK = (1 << 32) - 1
-
-
-class Level(NamedTuple):
-    """The contexts of one length. Each array of chances ends with an entry for all others."""
-
-    keys: pd.Index
-    """The frequent pairs of a context and its next symbol."""
-    log_chances: np.ndarray
-    """For each key, the symbol's log10 chance after the context; NaN if that is no state."""
-    log_escapes: np.ndarray
-    """For each context, the log10 factor on its suffix's chances for all other symbols."""
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 
 class Smoothing(NamedTuple):
@@ -44,91 +30,53 @@ class Smoothing(NamedTuple):
     min_divergence: float = 0.005
 
 
-def extend(
-    numbers: np.ndarray, symbols: np.ndarray, boundary: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The positions that follow a frequent sequence, and the key of each with its symbol.
+def grow(shorter: DataFrame, sequences: DataFrame, smoothing: Smoothing) -> DataFrame:
+    """The level after ``shorter``, which has the ``key``, count ``n`` and ``chance`` of each row.
 
-    ``numbers`` tells the frequent sequence that ends at each position. None runs into a text's
-    opening ``boundary`` symbol.
-    """
-    positions = np.flatnonzero((numbers[:-1] != NOT_FREQUENT) & (symbols[1:] != boundary)) + 1
-    return positions, numbers[positions - 1].astype(np.int64) << 32 | symbols[positions]
-
-
-def walk(keys: Sequence[pd.Index], symbols: np.ndarray, boundary: int) -> Iterator[np.ndarray]:
-    """For each length from 1, the number of the frequent sequence that ends at each position."""
-    numbers = symbols
-    yield numbers
-    for frequent in keys:
-        positions, longer = extend(numbers, symbols, boundary)
-        numbers = np.full(len(symbols), NOT_FREQUENT, np.int32)
-        numbers[positions] = frequent.get_indexer(longer)
-        yield numbers
-
-
-def log_chances(
-    root: np.ndarray, levels: Sequence[Level], symbols: np.ndarray, boundary: int
-) -> np.ndarray:
-    """Each symbol's log10 chance in the longest state that is a suffix of the text before it."""
-    result = root[symbols]
-    numbers = list(walk([level.keys for level in levels], symbols, boundary))
-    for level, contexts, events in zip(levels, numbers, numbers[1:]):
-        own = level.log_chances[events[1:]]
-        result[1:] = np.where(np.isnan(own), result[1:] + level.log_escapes[contexts[:-1]], own)
-    return np.where(symbols == boundary, 0.0, result)
-
-
-def grow(
-    root: np.ndarray,
-    symbol_counts: np.ndarray,
-    frequent: Sequence[tuple[np.ndarray, np.ndarray]],
-    smoothing: Smoothing,
-) -> list[Level]:
-    """Build the levels from the keys and counts of the frequent sequences of length 2 and up.
-
-    ``root`` holds the symbols' log10 chances without context.
+    ``sequences`` are the frequent ones that are a symbol longer: ``key``, ``n``, and the keys of
+    their ``context`` (without the last symbol) and ``suffix`` (without the first).
+
+    Returns ``key``, ``n``, ``chance``, and the ``gain`` if the context is a state. One row of each
+    state also has ``state``, a struct of its ``key``, ``n`` and ``log_escape``.
     """
-    levels: list[Level] = []
-    context_counts, chances, suffixes = symbol_counts, 10.0**root, None
-    for keys, counts in frequent:
-        context, symbol, n_contexts = keys >> 32, keys & SYMBOL_MASK, len(context_counts)
-        if levels:
-            suffixes = levels[-1].keys.get_indexer(suffixes[context] << 32 | symbol)
-        else:
-            suffixes = symbol
-        inherited = chances[suffixes]
-        own, escape = _smoothed(context, counts, inherited, context_counts, smoothing)
-        own_rest = 1 - np.bincount(context, own, n_contexts)
-        divergence = np.bincount(context, own * np.log(own / inherited), n_contexts)
-        retained = divergence + own_rest * np.log(escape) >= smoothing.min_divergence
-
-        chances, context_counts = np.where(retained[context], own, inherited), counts
-        levels.append(
-            Level(
-                pd.Index(keys),
-                np.append(np.where(retained[context], np.log10(own), np.nan), np.nan),
-                np.append(np.where(retained, np.log10(escape), 0.0), 0.0),
-            )
+    # A context has one row for each distinct successor, however often it occurs.
+    successors = Window.partitionBy("context")
+
+    def total(value: Column) -> Column:
+        return F.sum(value).over(successors)
+
+    n, n_context, inherited, own, escape = map(F.col, "n n_context inherited own escape".split())
+    suffixes = shorter.select(F.col("key").alias("suffix"), F.col("chance").alias("inherited"))
+    contexts = shorter.select(F.col("key").alias("context"), n.alias("n_context"))
+    mass = n_context + smoothing.strength
+    borrowed = smoothing.strength + smoothing.discount * total(F.lit(1))
+    n_others = n_context - total(n)
+    inherited_by_others = F.when(n_others > 0, 1 - total(inherited)).otherwise(1.0)
+    smoothed = (
+        sequences.join(suffixes, "suffix")
+        .join(contexts, "context")
+        .select(
+            "*",
+            ((n - smoothing.discount + borrowed * inherited) / mass).alias("own"),
+            ((n_others / inherited_by_others + borrowed) / mass).alias("escape"),
+            (F.col("key") == F.min("key").over(successors)).alias("is_first"),
         )
-    return levels
-
-
-def _smoothed(
-    context: np.ndarray,
-    counts: np.ndarray,
-    inherited: np.ndarray,
-    context_counts: np.ndarray,
-    smoothing: Smoothing,
-) -> tuple[np.ndarray, np.ndarray]:
-    """The chance of each frequent successor, and each context's factor for all the others."""
-
-    def by_context(values: np.ndarray | None) -> np.ndarray:
-        return np.bincount(context, values, len(context_counts))
-
-    totals = context_counts + smoothing.strength
-    borrowed = smoothing.strength + smoothing.discount * by_context(None)
-    own = (counts - smoothing.discount + borrowed[context] * inherited) / totals[context]
-    n_others = context_counts - by_context(counts)
-    inherited_by_others = np.where(n_others > 0, 1 - by_context(inherited), 1)
-    return own, (n_others / inherited_by_others + borrowed) / totals
+    )
+    divergence = total(own * F.log(own / inherited)) + (1 - total(own)) * F.log(escape)
+    retained = F.col("retained")
+    state = F.struct(
+        F.col("context").alias("key"), n_context.alias("n"), F.log10(escape).alias("log_escape")
+    )
+    return smoothed.withColumn("retained", divergence >= smoothing.min_divergence).select(
+        "key",
+        "n",
+        F.when(retained, own).otherwise(inherited).alias("chance"),
+        F.when(retained, F.log10(own / inherited / escape)).alias("gain"),
+        F.when(retained & F.col("is_first"), state).alias("state"),
+    )
+
+
+def gains(level: DataFrame) -> DataFrame:
+    """What each occurrence of a ``key`` adds to a text's score, as a successor and as a state."""
+    states = level.select("state.key", "state.n", F.col("state.log_escape").alias("gain"))
+    return level.select("key", "n", "gain").union(states).where("gain IS NOT NULL")

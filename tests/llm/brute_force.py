@@ -5,7 +5,8 @@ from __future__ import annotations
 import base64
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import cache
 from itertools import combinations
 from pathlib import Path
 
@@ -73,6 +74,43 @@ def unigram_scores(texts: dict[int, str | None], training) -> dict[int, tuple]:
     }
 
 
+def suffix_tree_scores(
+    texts: dict[int, str | None], training, discount: float, strength: float, min_divergence: float
+) -> dict[int, float]:
+    def steps(text: str | None) -> list[tuple]:
+        tokens = (" ", *words_of(text), None)
+        return [(tokens[max(at - 3, 0) : at], tokens[at]) for at in range(1, len(tokens))]
+
+    after = defaultdict(Counter)
+    for doc_id in filter(training, texts):
+        for history, token in steps(texts[doc_id]):
+            for start in range(len(history) + 1):
+                after[history[start:]][token] += 1
+    root_mass = after[()].total() + len(after[()]) + 1
+
+    @cache
+    def state(context: tuple) -> tuple[dict, float]:
+        counts = {token: n for token, n in after[context].items() if n >= 2}
+        inherited = {token: chance(context[1:], token) for token in counts}
+        mass, borrowed = after[context].total() + strength, strength + discount * len(counts)
+        own = {t: (n - discount + borrowed * inherited[t]) / mass for t, n in counts.items()}
+        rest = 1 - sum(own.values())
+        escape = rest / (1 - sum(inherited.values()))
+        divergence = sum(p * math.log(p / inherited[token]) for token, p in own.items())
+        return (own, escape) if divergence + rest * math.log(escape) >= min_divergence else ({}, 1)
+
+    def chance(context: tuple, token: str | None) -> float:
+        if not context:
+            return (after[()][token] + 1) / root_mass
+        own, escape = state(context)
+        return own.get(token) or escape * chance(context[1:], token)
+
+    return {
+        doc_id: math.fsum(math.log10(chance(*step)) for step in steps(text))
+        for doc_id, text in texts.items()
+    }
+
+
 def base_spans(text: str | None) -> list[tuple[str, int, int]]:
     def passes(kind: str, value: str) -> bool:
         digits = [int(char) for char in reversed(value) if char.isdigit()]

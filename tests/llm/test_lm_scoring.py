@@ -6,13 +6,13 @@ from collections import Counter
 from itertools import product
 from random import Random
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from lakepost.llm import plans
 from lakepost.llm.lm_scoring import TreeSettings, score_documents
-from lakepost.llm.suffix_tree import Smoothing, grow, log_chances
+from lakepost.llm.suffix_tree import Smoothing, grow
+from lakepost.workspace import stage
 from tests.builders import rows_of
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, prose
@@ -53,27 +53,53 @@ def test_a_context_of_three_words_decides(spark):
     assert 10**unlikely.score < 0.03 and 0.3 < 10**likely.score < 0.5
 
 
-def test_the_chances_after_every_history_add_up_to_one():
+def test_the_chances_after_every_history_add_up_to_one(spark):
     start, end, n_symbols, random = 0, 5, 6, Random(0)
     text = [start, 1]
     for _ in range(3000):
         text.append(random.choices(range(1, end), [1, 9 * (text[-2] == 1), 4, text[-1]])[0])
     text.append(end)
-    numbers, frequent = {(symbol,): symbol for symbol in range(n_symbols)}, []
+    digits = "".join(map(str, text))
+    root = {symbol: count / (len(text) - 1) for symbol, count in Counter(digits).items()}
+    symbols = [(symbol, digits.count(symbol), chance) for symbol, chance in root.items()]
+    level, gains, escapes = spark.createDataFrame(symbols, ["key", "n", "chance"]), {}, {}
     for length in (2, 3, 4):
-        counts = Counter(zip(*(text[shift:] for shift in range(length))))
-        kept = sorted(sequence for sequence, count in counts.items() if count >= 40)
-        keys = [numbers[sequence[:-1]] << 32 | sequence[-1] for sequence in kept]
-        frequent.append((np.array(keys), np.array([counts[sequence] for sequence in kept])))
-        numbers = {sequence: number for number, sequence in enumerate(kept)}
-    root = np.log10(np.bincount(text) / (len(text) - 1))
-    levels = grow(root, np.bincount(text), frequent, Smoothing())
-
-    assert all(level.log_escapes.any() for level in levels[:2])
-    for history in product(range(1, n_symbols), repeat=3):
-        endings = (np.array([start, *history, symbol]) for symbol in range(1, n_symbols))
-        chances = [10 ** log_chances(root, levels, ending, start)[-1] for ending in endings]
-        assert sum(chances) == pytest.approx(1)
+        counts = Counter(map("".join, zip(*(digits[shift:] for shift in range(length)))))
+        kept = [(key, count, key[:-1], key[1:]) for key, count in counts.items() if count >= 40]
+        sequences = spark.createDataFrame(kept, ["key", "n", "context", "suffix"])
+        level = stage(grow(level, sequences, Smoothing()), "contexts")
+        rows = level.collect()
+        gains |= {row.key: row.gain or 0 for row in rows}
+        escapes |= {row.state.key: row.state.log_escape for row in rows if row.state}
+
+    def chance(history: str, symbol: str) -> float:
+        contexts = [history[-length:] for length in (1, 2, 3)]
+        changes = (escapes.get(each, 0) + gains.get(each + symbol, 0) for each in contexts)
+        return root[symbol] * 10 ** sum(changes)
+
+    assert {1, 2} <= {len(context) for context, log_escape in escapes.items() if log_escape}
+    successors = [str(symbol) for symbol in range(1, n_symbols)]
+    for history in map("".join, product(successors, repeat=3)):
+        assert sum(chance(history, symbol) for symbol in successors) == pytest.approx(1)
+
+
+def test_a_pair_seen_twice_counts_among_millions_of_tokens(spark):
+    learned = ["filler " * 100_000] * 21 + ["a b", "c d"] * 2
+    texts = [*enumerate(learned), (-1, "a b"), (-2, "a d")]
+    scored = score_documents(documents(spark, texts), F.col("doc_id") >= 0)
+    unseen, seen = scored.where("doc_id < 0").orderBy("doc_id").collect()
+    assert seen.base_score == pytest.approx(unseen.base_score)
+    assert seen.score > unseen.score + 3
+
+
+@pytest.mark.parametrize("hot_share", [1e-9, 1e-4, 1])
+def test_scores_are_exact_however_much_is_broadcast(spark, sample_texts, hot_share):
+    texts = dict(enumerate([*ODD_TEXTS * 3, *list(sample_texts.values())[:200]]))
+    settings = TreeSettings(hot_share=hot_share)
+    rows = score_documents(documents(spark, texts), F.col("doc_id") % 4 > 0, settings).collect()
+    assert_counts_match(rows, brute_force.unigram_scores(texts, lambda doc_id: doc_id % 4))
+    expected = brute_force.suffix_tree_scores(texts, lambda doc_id: doc_id % 4, *Smoothing())
+    assert {row.doc_id: row.score for row in rows} == pytest.approx(expected, rel=1e-9)
 
 
 def test_rows_without_an_id_repeated_rows_and_no_training_rows(spark):
