@@ -4,6 +4,9 @@ A sketch keeps every shingle hash in the lowest fraction of the hash range. It t
 its text, and samples the same shingles from every text. So the sketch of several texts is the union
 of theirs, and the share of one sketch found in another estimates containment however unequal the
 texts are, which a sketch of fixed size cannot do.
+
+That fraction of a short text may be nothing, so a sketch is filled up with the next lowest hashes.
+Two sketches are compared on all of the range that both cover: for two short texts, exactly.
 """
 
 from __future__ import annotations
@@ -16,28 +19,42 @@ from lakepost.llm.expressions import let, whole_text
 from lakepost.llm.skew import look_up
 
 HASH_BITS = 60
+# A sketch has at least so many hashes, or else all of its text's.
+MIN_HASHES = 64
 
 
 def sketch(text: Column | str, fraction: float = 1 / 8, shingle_words: int = 5) -> Column:
-    """A struct of the sorted, distinct ``hashes`` retained, and a ``digest`` of all words.
+    """A struct of the sorted, distinct ``hashes`` in the fraction, and a ``digest`` of all words.
+
+    ``extra`` fills them up to ``MIN_HASHES``. Together they are the text's hashes below ``bound``.
 
     Words are lower-cased and split at white space. A text shorter than a shingle is one shingle; a
-    null or blank one has none. The digest tells apart short texts of which nothing is retained.
+    null or blank one has none, and only its sketch is empty.
     The result depends on the whole text alone, so other columns and rows make no difference.
     """
     if not 0 < fraction <= 1 or shingle_words < 1:
         raise OptionError("the fraction must be in (0, 1], and shingles need a word")
 
+    limit = int(fraction * 2**HASH_BITS)
+
     def of_words(words: Column) -> Column:
         def shingle(start: Column) -> Column:
             mixed = F.xxhash64(*(F.get(words, start + shift) for shift in range(shingle_words)))
             return F.shiftrightunsigned(mixed, 64 - HASH_BITS)
 
+        def of_hashes(ordered: Column) -> Column:
+            lowest = F.slice(ordered, 1, MIN_HASHES)
+            next_lowest = F.coalesce(F.get(ordered, MIN_HASHES), F.lit(2**HASH_BITS))
+            return F.struct(
+                F.xxhash64(words).alias("digest"),
+                F.filter(ordered, lambda value: value < limit).alias("hashes"),
+                F.filter(lowest, lambda value: value >= limit).alias("extra"),
+                F.greatest(next_lowest, F.lit(limit)).alias("bound"),
+            )
+
         starts = F.sequence(F.lit(0), F.greatest(F.size(words) - shingle_words, F.lit(0)))
-        limit = F.when(F.size(words) > 0, int(fraction * 2**HASH_BITS)).otherwise(0)
-        retained = F.filter(F.transform(starts, shingle), lambda value: value < limit)
-        hashes = F.sort_array(F.array_distinct(retained))
-        return F.struct(F.xxhash64(words).alias("digest"), hashes.alias("hashes"))
+        hashes = F.transform(F.slice(starts, 1, F.size(words)), shingle)
+        return let(F.sort_array(F.array_distinct(hashes)), of_hashes)
 
     words = F.regexp_extract_all(F.lower(whole_text(text)), F.lit(r"\S+"), 0)
     return let(F.transform(words, lambda word: F.xxhash64(word)), of_words)
@@ -45,7 +62,7 @@ def sketch(text: Column | str, fraction: float = 1 / 8, shingle_words: int = 5)
 
 def as_text(sketched: Column) -> Column:
     """The digest, a colon and the comma-separated hashes, in hexadecimal."""
-    hashes = F.array_join(F.transform(sketched["hashes"], lambda value: F.hex(value)), ",")
+    hashes = F.array_join(F.transform(_held(sketched), lambda value: F.hex(value)), ",")
     return F.concat_ws(":", F.hex(sketched["digest"]), hashes)
 
 
@@ -54,30 +71,37 @@ def merged(one: Column, other: Column) -> Column:
     digests = F.sort_array(F.array(one["digest"], other["digest"]))
     digest = F.when(one["digest"] == other["digest"], one["digest"]).otherwise(F.xxhash64(digests))
     hashes = F.sort_array(F.array_union(one["hashes"], other["hashes"]))
-    return F.struct(digest.alias("digest"), hashes.alias("hashes"))
+    bound = F.least(one["bound"], other["bound"])
+    extra = _below(F.sort_array(F.array_union(one["extra"], other["extra"])), bound)
+    return F.struct(
+        digest.alias("digest"), hashes.alias("hashes"), extra.alias("extra"), bound.alias("bound")
+    )
 
 
 def containment(part: Column, whole: Column) -> Column:
     """The estimated share of the first text's shingles that the second has too.
 
-    If nothing of the first was retained, it is 1 for texts with equal words and else 0.
+    For a blank first text, whether the second is blank too. It is null if the sketches cannot tell:
+    when the first text is so short that none of its hashes is in the range that the second covers.
     """
-    n_common = F.size(F.array_intersect(part["hashes"], whole["hashes"]))
-    return _or_equality(F.try_divide(n_common, F.size(part["hashes"])), part, whole)
+    own, others = _comparable(part, whole)
+    estimate = F.try_divide(F.size(F.array_intersect(own, others)), F.size(own))
+    return F.when(F.size(_held(part)) > 0, estimate).otherwise(_equality(part, whole))
 
 
 def resemblance(one: Column, other: Column) -> Column:
-    """The estimated Jaccard similarity. For two empty sketches, whether the words are equal."""
-    n_both = F.size(one["hashes"]) + F.size(other["hashes"])
-    n_common = F.size(F.array_intersect(one["hashes"], other["hashes"]))
-    return _or_equality(F.try_divide(n_common, n_both - n_common), one, other)
+    """The estimated Jaccard similarity, which is 1 for two blank texts."""
+    own, others = _comparable(one, other)
+    n_common = F.size(F.array_intersect(own, others))
+    estimate = F.try_divide(n_common, F.size(own) + F.size(others) - n_common)
+    return F.coalesce(estimate, _equality(one, other))
 
 
 def containment_in_collection(parts: DataFrame, collection: DataFrame) -> DataFrame:
     """For each ``doc_id`` of ``parts``, its ``containment`` in all of ``collection`` merged.
 
     Both have a column ``sketch``. The merged sketch stays a table, so the collection may have any
-    size. The result is null for a document of which nothing was retained.
+    size. The result is null for a document with no hash in the sketches' fraction.
     """
     union = collection.select(F.explode("sketch.hashes").alias("hash")).distinct()
     wanted = parts.select("doc_id", F.explode_outer("sketch.hashes").alias("hash"))
@@ -86,5 +110,18 @@ def containment_in_collection(parts: DataFrame, collection: DataFrame) -> DataFr
     return found.groupBy("doc_id").agg(share.alias("containment"))
 
 
-def _or_equality(estimate: Column, one: Column, other: Column) -> Column:
-    return F.coalesce(estimate, (one["digest"] == other["digest"]).cast("double"))
+def _held(sketched: Column) -> Column:
+    return F.concat(sketched["hashes"], sketched["extra"])
+
+
+def _below(hashes: Column, bound: Column) -> Column:
+    return let(bound, lambda limit: F.filter(hashes, lambda value: value < limit))
+
+
+def _comparable(one: Column, other: Column) -> tuple[Column, Column]:
+    """The hashes of each sketch in the range that both cover."""
+    return _below(_held(one), other["bound"]), _below(_held(other), one["bound"])
+
+
+def _equality(one: Column, other: Column) -> Column:
+    return (one["digest"] == other["digest"]).cast("double")

@@ -31,6 +31,24 @@ def test_a_short_text_is_found_in_one_a_hundred_times_as_long(spark):
     assert len(rows.first().book.hashes) == pytest.approx(200_000 / 8, rel=0.03)
 
 
+def test_short_near_copies_and_quotes_are_compared_exactly(spark):
+    pairs = [(prose(n, n), edited(prose(n, n), n - 1)) for n in range(6, 60)]
+    pairs += [(prose(n, n), prose(60, n)) for n in range(5, 30)]
+    one, other = sketch("one"), sketch("other")
+    likeness = resemblance(one, other), containment(one, other)
+    rows = spark.createDataFrame(pairs, ["one", "other"])
+    for row in rows.select("*", *likeness, containment(one, merged(one, other))).collect():
+        a, b = (brute_force.shingles_of(text, 5) for text in row[:2])
+        assert row[2:] == (len(a & b) / len(a | b), len(a & b) / len(a), 1.0)
+
+
+def test_a_short_quote_from_a_long_text_is_never_reported_as_absent(spark):
+    pairs = [(prose(10, seed), prose(2000, seed)) for seed in range(20)]
+    rows = spark.createDataFrame(pairs, ["quote", "book"])
+    found = rows.select(containment(sketch("quote"), sketch("book"))).collect()
+    assert {share for (share,) in found} == {1.0, None}
+
+
 def test_merged_sketches_contain_what_their_texts_do(spark):
     parts = {"a": prose(900, 1), "b": prose(900, 2)}
     rows = sketched(spark, **parts, both=" ".join(parts.values()))
