@@ -40,8 +40,6 @@ FEATURE_BITS = 16
 N_FEATURES = 1 << FEATURE_BITS
 # This bounds the broadcast model at 64 MB.
 MAX_LANGUAGES = 256
-# A language is written in the scripts of at least this share of its words.
-MIN_SCRIPT_SHARE = 0.02
 # The part of each language's probability that is spread evenly over all features.
 SMOOTHING = 0.01
 
@@ -81,7 +79,8 @@ def learn_languages(
     counts[table["feature"].to_numpy(), table["lang"].to_numpy()] = table["n"].to_numpy()
     grams, scripts = counts[:N_FEATURES], counts[N_FEATURES:]
     chances = (1 - SMOOTHING) * grams / grams.sum(axis=0) + SMOOTHING / N_FEATURES
-    written_in = scripts >= MIN_SCRIPT_SHARE * scripts.sum(axis=0)
+    # A seldom used script needs no threshold, as the chances of its n-grams are low already.
+    written_in = scripts > 0
     return LanguageModel(languages, np.log(chances).astype(np.float32), written_in)
 
 

@@ -61,6 +61,18 @@ def test_unidentified_rows_go_and_the_others_stay_as_they_are(spark, model):
     assert rows_of(keep_identified(rows, model)) == rows_of(rows)[:3]
 
 
+@pytest.mark.parametrize("others", [{}, {"ru": RUSSIAN}])
+def test_a_language_is_found_in_its_minority_script(spark, others):
+    # Made-up Serbian texts, of which one in a hundred is in Cyrillic.
+    latin, cyrillic = "juče je đak učio njihovu ćirilicu", "јуче је ђак учио њихову ћирилицу"
+    texts, labels = [*[latin] * 99, cyrillic, *others.values()], [*["sr"] * 100, *others]
+    model = learn_languages(documents(spark, enumerate(texts), lang=labels))
+    found = predictions(spark, model, [cyrillic, *others.values()])
+    assert [each.lang for each in found] == ["sr", *others]
+    assert all(each.score > 0.9 for each in found)
+    assert rows_of(keep_identified(documents(spark, {1: cyrillic}), model), "doc_id") == [(1,)]
+
+
 def test_without_training_texts_everything_is_undetermined(spark):
     untrained = learn_languages(documents(spark, {}, lang=[]))
     assert predictions(spark, untrained, [ENGLISH])[0][:2] == ("und", 0.0)
