@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-import json
-import re
-from collections.abc import Mapping
+from collections.abc import Iterable
 from xml.etree import ElementTree
 from xml.parsers import expat
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from lakepost.functions import charsets
+from lakepost.functions.sql_text import is_one_of, literal, string_array
 from lakepost.operators.decoding import WRONG_TYPE, check_required, require_flat
+from lakepost.operators.evaluation import computed_once
 from lakepost.schemas import RecordSchema
 from lakepost.session import ship_with_tasks
 
@@ -23,8 +21,7 @@ ship_with_tasks(__name__)
 
 UNREADABLE = "unreadable"
 
-_INTEGER = re.compile(r"(-?)0*([0-9]{1,19})")
-_INTEGER_LIMITS = {"int": 2**31, "long": 2**63}
+_INTEGER = r"\A-?+[0-9]++\z"
 
 
 def with_body_text(messages: DataFrame) -> DataFrame:
@@ -47,18 +44,12 @@ def to_json(messages: DataFrame, schema: RecordSchema, root_tag: str) -> DataFra
     the body decodes faultlessly to well-formed XML with that root.
 
     Spark's own XML functions trim text, accept some malformed documents or fail the job on them,
-    so this step uses the expat parser on Arrow batches.
+    so the parsing alone uses expat on Arrow batches.
     """
-    places = {name: place for place, name in enumerate(schema.names)}
-
-    @F.arrow_udf("string")
-    def convert(texts: pa.Array) -> pa.Array:
-        encode = json.JSONEncoder(ensure_ascii=False, separators=(",", ":")).encode
-        found = (_fields(_parse(text, root_tag), places) for text in texts.to_pylist())
-        return pa.array([None if each is None else encode(each) for each in found], pa.string())
-
-    text = charsets.decode(F.col("body"), F.col("charset_name"))
-    return messages.withColumn("payload", convert(text))
+    names = _sent(schema.names)
+    fields = F.expr(f"map_from_arrays({names}, transform({names}, _name -> _children[_name]))")
+    parsed = messages.withColumn("_children", _children(root_tag))
+    return parsed.withColumn("payload", F.to_json(fields)).drop("_children")
 
 
 def decode(messages: DataFrame, schema: RecordSchema, root_tag: str) -> DataFrame:
@@ -68,22 +59,45 @@ def decode(messages: DataFrame, schema: RecordSchema, root_tag: str) -> DataFram
     optional minus and in range. A body for which :func:`to_json` gives null is ``unreadable``.
     """
     require_flat(schema)
-    places = {name: place for place, name in enumerate(schema.names)}
-    limits = {f.name: _INTEGER_LIMITS[f.avro_type] for f in schema.fields if f.is_integer}
-    as_sent = T.StructType([T.StructField(f.name, f.spark_type) for f in schema.fields])
-    as_stored = T.StructType([T.StructField(f.column, f.spark_type) for f in schema.fields])
-    verdict = T.StructType.fromDDL("reason string, bad_fields string").add("record", as_sent)
-    arrow_verdict = pa.struct(to_arrow_schema(verdict))
-
-    @F.arrow_udf(verdict)
+    integers = [f.name for f in schema.fields if f.is_integer]
+    is_int = is_one_of("_name", [f.name for f in schema.fields if f.avro_type == "int"])
+    text = "_children[_name]"
+    number = f"if({is_int}, try_cast({text} AS int), try_cast({text} AS long))"
+    is_right = f"{text} = '' OR {text} RLIKE {literal(_INTEGER)} AND {number} IS NOT NULL"
+    wrong = F.expr(f"filter({_sent(integers)}, _name -> NOT ({is_right}))")
+    values = ", ".join(
+        f"{literal(f.column)}, "
+        f"try_cast(_children[{literal(f.name)}] AS {f.spark_type.simpleString()})"
+        for f in schema.fields
+    )
+
+    parsed = computed_once(messages.withColumn("_children", _children(root_tag)), _wrong=wrong)
+    any_wrong = F.size("_wrong") > 0
+    reason = F.when(F.col("_children").isNull(), UNREADABLE).when(any_wrong, WRONG_TYPE)
+    decoded = computed_once(
+        parsed,
+        reason=reason,
+        bad_fields=F.when(any_wrong, F.array_join("_wrong", ",")),
+        record=F.when(reason.isNull(), F.expr(f"named_struct({values})")),
+    )
+    return check_required(decoded.drop("_children", "_wrong"), schema)
+
+
+def _children(root_tag: str) -> Column:
+    """The text of the root's last child with each tag; null if the body is unreadable."""
+
+    @F.arrow_udf("map<string,string>")
     def parse(texts: pa.Array) -> pa.Array:
-        found = (_fields(_parse(text, root_tag), places) for text in texts.to_pylist())
-        return pa.array([_typed(each, limits) for each in found], arrow_verdict)
+        found = [_child_texts(_parse(text, root_tag)) for text in texts.to_pylist()]
+        return pa.array(found, pa.map_(pa.string(), pa.string()))
 
     # Spark would repeat a deterministic function below any filter on its result.
-    parsed = parse.asNondeterministic()(charsets.decode(F.col("body"), F.col("charset_name")))
-    decoded = messages.withColumn("_parsed", parsed).select(*messages.columns, "_parsed.*")
-    return check_required(decoded.withColumn("record", F.col("record").cast(as_stored)), schema)
+    return parse.asNondeterministic()(charsets.decode(F.col("body"), F.col("charset_name")))
+
+
+def _sent(names: Iterable[str]) -> str:
+    """SQL for those of the names that are in ``_children``, in the order given."""
+    return f"array_intersect({string_array(names)}, map_keys(_children))"
 
 
 def _parse(text: str | None, root_tag: str) -> ElementTree.Element | None:
@@ -109,28 +123,9 @@ def _refuse_doctype(*declaration: object) -> None:
     raise expat.ExpatError("a message must not declare a document type")
 
 
-def _fields(root: ElementTree.Element | None, places: Mapping[str, int]) -> dict[str, str] | None:
+def _child_texts(root: ElementTree.Element | None) -> dict[str, str] | None:
     if root is None:
         return None
-    texts = {
-        child.tag: "".join(child.itertext()) if len(child) else child.text or ""
-        for child in root
-        if child.tag in places
+    return {
+        child.tag: "".join(child.itertext()) if len(child) else child.text or "" for child in root
     }
-    return {name: texts[name] for name in sorted(texts, key=places.get)}
-
-
-def _typed(texts: dict[str, str] | None, limits: Mapping[str, int]) -> dict:
-    if texts is None:
-        return {"reason": UNREADABLE}
-    record, wrong = {}, []
-    for name, text in texts.items():
-        if name not in limits:
-            record[name] = text
-        elif digits := _INTEGER.fullmatch(text):
-            record[name] = int(digits[1] + digits[2])
-            if not -limits[name] <= record[name] < limits[name]:
-                wrong.append(name)
-        elif text:
-            wrong.append(name)
-    return {"reason": WRONG_TYPE, "bad_fields": ",".join(wrong)} if wrong else {"record": record}

@@ -8,8 +8,9 @@ import pytest
 from lakepost.errors import OptionError
 from lakepost.jobs import importing
 from lakepost.jobs.intake import ImportSpec
+from lakepost.operators import xml_decoding
 from lakepost.plans import decoding, imports
-from tests.builders import SMALL_CARD, at, frame, read_rows, rows_of, write_tables
+from tests.builders import SMALL_CARD, at, frame, read_rows, rows_of, schema_of, write_tables
 
 CHARSETS = ("utf-8", "utf-16le", "utf-16be", "iso-8859-1", "windows-1251")
 
@@ -102,6 +103,23 @@ def test_an_xml_import_quarantines_rejects_with_their_bytes(spark, store):
     ]
 
 
+def test_spark_types_the_fields_and_writes_the_json_after_one_parse(spark):
+    schema = schema_of(SMALL=["null", "int"], LARGE=["null", "long"])
+    pairs = [(2**31, -(2**31)), (-(2**63), 2**31), ("1e3", "+1")]
+    sent = [event(f"<LARGE>{large}</LARGE><SMALL>{small}</SMALL>") for large, small in pairs]
+    bodies = frame(spark, "xml_messages", documents(sent))
+    decoded = xml_decoding.decode(bodies, schema, "transaction")
+    assert rows_of(decoded, "message_no", "reason", "bad_fields", "record") == [
+        (0, None, None, (-(2**31), 2**31)),
+        (1, "wrong_type", "SMALL", None),
+        (2, "wrong_type", "SMALL,LARGE", None),
+    ]
+    converted = xml_decoding.to_json(bodies, schema, "transaction")
+    for result, step in ((decoded, "try_cast"), (converted, "StructsToJson")):
+        plan = result._jdf.queryExecution().optimizedPlan().toString()
+        assert step in plan and plan.count("ArrowEvalPython") == 1
+
+
 def test_the_default_stylesheet_masks_the_card(spark, tmp_path):
     good = event("<HPAN>0000111122223333</HPAN><UTRNNO>5</UTRNNO>")
     bodies = [
