@@ -1,68 +1,78 @@
 """Scoring texts with a probabilistic suffix tree over their words, learned from the corpus.
 
-Spark counts every word, and then, one length at a time, every sequence whose shorter parts are
-frequent. Frequent means at least ``min_count`` times, whatever the size of the corpus, so the tree
-grows with the corpus and stays in tables. Only its commonest sequences are broadcast. All others
-are joined in, and since none of them is common, the training texts give that join no hot key.
+The tree has every sequence seen ``min_count`` times, whatever the size of the corpus, so as tables
+it would be larger than the texts. Only its trunk is stored: the root, and the crowded contexts,
+each of which would overfill a bucket. Spark counts their successors one length at a time.
 
-Words and sequences are known by 64-bit hashes. Bloom filters spare the shuffles most keys that no
-table has. They never hold back a key that is there, so a crowded filter costs only time.
+Any other context forms a branch with all longer ones that end in it. Spark shuffles each position
+to the bucket of its branch, where a task counts the branch, tests its states and scores its
+positions in one go. Of the trunk, the commonest sequences are broadcast, and the others are joined
+to the buckets that ask for them. So the training texts give no shuffle a hot key.
+
+Words and sequences are known by 64-bit hashes. A Bloom filter spares the join most keys that the
+trunk lacks. It never holds back a key that is there, so a full filter costs only time.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakepost.errors import OptionError
-from lakepost.llm.blocks import blocks, bound_batches, offsets_of, owners, split_words
 from lakepost.llm.expressions import whole_text
-from lakepost.llm.suffix_tree import Smoothing, gains, grow
+from lakepost.llm.parcels import PARCELS, parcels, unpacked
+from lakepost.llm.suffix_tree import Smoothing, branch_gains, grow
+from lakepost.llm.token_blocks import BOUNDARY, Tokens, stage_tokens, tokens_of
 from lakepost.workspace import stage
 
-# The symbol before and after each text. It is the start as a context, and the end as a successor.
-BOUNDARY = 0
-
-# A task adds up so many partial counts before it hands them to Spark.
-PARTIAL_COUNTS = 1_500_000
 # A Bloom filter has a cell of 64 bits for every few keys, and at most 16 MB.
 KEYS_PER_CELL = 3
 MAX_CELLS = 1 << 21
-# The keys are joined in so many parts, so that only one part's shuffle is on disk at a time.
-JOIN_PARTS = 3
+# Even a small corpus has so many buckets, so that no branch is a large share of it.
+MIN_BUCKETS = 256
+# The buckets are scored in up to so many parts, and only one part's shuffle is on disk at a time.
+MAX_PARTS = 8
+# The partial sums of so many consecutive texts travel together.
+ROWS_PER_PARCEL = 1024
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# What a text's sequences add up to.
-SUMS = ("n_known", "log_counts", "gain")
-SCORED = """
-    doc_id long, training boolean, n_tokens long, n_known double, log_counts double, gain double,
-    cold_keys array<long>"""
+# What a text's positions add up to.
+SUMS = ("n_known", "base_score", "score")
+SCORED = "row long, n_known double, base_score double, score double"
+PARTIAL_SUMS = np.dtype([("row", "i8"), *((name, "f8") for name in SUMS)])
+
+# A bucket's request for a sequence of the trunk, and what that sequence adds to a log10 chance.
+REQUEST = np.dtype([("key", "i8"), ("bucket", "i4")])
+TERM = np.dtype([("key", "i8"), ("term", "f8")])
 
 
 @dataclass(frozen=True)
 class TreeSettings:
     """The longest context in words, the least count of a frequent sequence, and the smoothing.
 
-    Sequences with at least ``hot_share`` of the training tokens are broadcast instead of joined,
-    which is at most ``1 / hot_share`` of each length. No result depends on it.
+    Stored sequences with at least ``hot_share`` of the training tokens are broadcast instead of
+    joined, which is at most ``1 / hot_share`` of each length. An average bucket, which a task holds
+    in memory, has at most ``bucket_size`` positions. No result depends on these two.
     """
 
     max_depth: int = 3
     min_count: int = 2
     smoothing: Smoothing = Smoothing()
     hot_share: float = 1e-6
+    bucket_size: int = 500_000
 
     def __post_init__(self) -> None:
         if self.max_depth < 0 or self.min_count < 2:
@@ -71,6 +81,23 @@ class TreeSettings:
             raise OptionError("the share must be in (0, 1]")
         if not 0 <= self.smoothing.discount <= 2 or self.smoothing.strength <= 0:
             raise OptionError("the discount must be in [0, 2], and the strength positive")
+        if self.bucket_size < 1:
+            raise OptionError("the bucket size must be positive")
+
+
+class _Routing(NamedTuple):
+    """The keys of the crowded contexts of each length from 1, and the number of buckets."""
+
+    crowded: Broadcast
+    n_buckets: int
+
+
+class _Head(NamedTuple):
+    """What every task knows of the trunk: hot terms, log escapes, and an unseen word's term."""
+
+    terms: Broadcast
+    escapes: Broadcast
+    unseen: float
 
 
 def score_documents(
@@ -91,36 +118,42 @@ def score_documents(
     add-one unigram model with one class for unseen words. Without training rows both are 0.
     """
     spark = documents.sparkSession
-    bound_batches(spark)
     texts = documents.select(
         F.col(id_col).cast("long").alias("doc_id"),
         F.coalesce(training, F.lit(False)).alias("training"),
         whole_text(text_col).alias("text"),
     )
-    learned = texts.where("training").select("text")
 
     with _short_lived_shuffles(spark):
-        counted = learned.mapInArrow(_count_words, "key long, n long")
-        vocabulary = stage(counted.groupBy("key").agg(F.sum("n").alias("n")), "words")
-        n_train, n_distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-        total_mass = n_train + n_distinct + 1
-        root = vocabulary.withColumn("chance", (F.col("n") + 1) / total_mass)
-        tree = vocabulary.withColumns(
-            {"n_known": F.lit(1.0), "log_counts": F.log10(F.col("n") + 1), "gain": F.lit(0.0)}
+        tokens = stage_tokens(texts)
+        n_all, n_train = (
+            tokens.select(F.inline("texts"))
+            .agg(F.sum("n_tokens"), F.sum(F.when(F.col("training"), F.col("n_tokens"))))
+            .fillna(0)
+            .first()
         )
-        for level in _levels(learned, root, settings):
-            tree = tree.unionByName(gains(level), allowMissingColumns=True)
-        scored = _sums_by_text(texts, tree.fillna(0.0, SUMS), n_train, settings)
-
-    base = F.col("log_counts") - F.col("n_tokens") * math.log10(total_mass)
+        n_full = max(1, math.ceil(n_all / settings.bucket_size))
+        n_parts = min(MAX_PARTS, n_full)
+        n_buckets = max(n_full, MIN_BUCKETS, n_parts * spark.sparkContext.defaultParallelism)
+
+        words = stage(_totals(tokens, _count_words, ["key"], n_buckets), "words")
+        total_mass = n_train + words.where("n > 0").count() + 1
+        terms, escapes, routing = _trunk(tokens, words, total_mass, n_all, n_buckets, settings)
+        is_hot = F.col("n") >= math.ceil(settings.hot_share * n_train)
+        hot_terms = _by_key(terms.where(is_hot).select("key", "term").toArrow())
+        head = _Head(spark.sparkContext.broadcast(hot_terms), escapes, math.log10(1 / total_mass))
+        tail = _terms_by_bucket(tokens, terms.where(~is_hot), head, routing)
+        sums = _sums_by_text(tokens, tail, head, routing, n_parts, settings)
+
+    scored = tokens.select(F.inline("texts")).join(sums, "row")
     return scored.select(
         "doc_id",
         "training",
         "n_tokens",
         F.col("n_known").cast("long"),
         F.lit(n_train).cast("long").alias("train_tokens"),
-        base.alias("base_score"),
-        (base + F.col("gain")).alias("score"),
+        "base_score",
+        "score",
     )
 
 
@@ -137,48 +170,107 @@ def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
 
 
-def _levels(learned: DataFrame, root: DataFrame, settings: TreeSettings) -> Iterator[DataFrame]:
-    @F.arrow_udf("long")
-    def key(context: pa.Array, suffix: pa.Array) -> pa.Array:
-        return pa.array(_joint_keys(context.to_numpy(), suffix.to_numpy()))
+def _totals(
+    tokens: DataFrame, count: Callable, keys: list[str], n_buckets: int, least: int = 1
+) -> DataFrame:
+    """What ``count`` finds in all blocks: ``n`` in the training texts, ``n_all`` in all texts.
 
-    level = root
+    Keys with fewer than ``least`` occurrences in all texts are left out.
+    """
+    layout = np.dtype([*((key, "i8") for key in keys), ("n", "i4"), ("n_all", "i4")])
+
+    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for fields in map(count, tokens_of(batches)):
+            yield from parcels(fields[0] % n_buckets, layout, *fields).to_batches()
+
+    def added_up(rows: pa.Table) -> pa.Table:
+        records = unpacked(rows, layout)
+        counts = pa.table({name: records[name] for name in layout.names})
+        sums = counts.group_by(keys, use_threads=False).aggregate([("n", "sum"), ("n_all", "sum")])
+        sums = sums.rename_columns({"n_sum": "n", "n_all_sum": "n_all"})
+        return sums.filter(sums["n_all"].to_numpy() >= least)
+
+    schema = ", ".join(f"{name} long" for name in layout.names)
+    return tokens.mapInArrow(counted, PARCELS).groupBy("to").applyInArrow(added_up, schema)
+
+
+def _trunk(
+    tokens: DataFrame,
+    words: DataFrame,
+    total_mass: int,
+    n_positions: int,
+    n_buckets: int,
+    settings: TreeSettings,
+) -> tuple[DataFrame, Broadcast, _Routing]:
+    """The trunk's terms as a table, its log escapes for each length, and the way to a branch."""
+    broadcast = tokens.sparkSession.sparkContext.broadcast
+    is_frequent = F.col("n") >= settings.min_count
+    is_crowded = F.col("n_all") > max(n_positions // n_buckets, settings.min_count)
+    level = words.where("n > 0").withColumn("chance", (F.col("n") + 1) / total_mass)
+    terms = level.select("key", "n", F.log10("chance").alias("term"))
+    crowded = [pd.Index([], "int64")] * settings.max_depth
+    sequences, escapes = words, []
     for depth in range(1, settings.max_depth + 1):
-        count = partial(_count_longer, depth, _bloom_filter(level))
-        counted = learned.mapInArrow(count, "context long, suffix long, n long")
-        totals = counted.groupBy("context", "suffix").agg(F.sum("n").alias("n"))
-        frequent = totals.where(F.col("n") >= settings.min_count)
-        # Spark would repeat a deterministic function below any filter on its result.
-        sequences = frequent.withColumn("key", key.asNondeterministic()("context", "suffix"))
-        level = stage(grow(level, sequences, settings.smoothing), "contexts")
-        if level.isEmpty():
-            return
-        yield level
+        contexts = sequences.where(is_crowded).select("key").toArrow()["key"]
+        if not len(contexts):
+            break
+        crowded[depth - 1] = pd.Index(contexts.unique().to_numpy())
+        count = partial(_count_successors, broadcast(crowded[:depth]))
+        totals = _totals(tokens, count, ["key", "context", "suffix"], n_buckets, settings.min_count)
+        sequences = stage(totals.where(is_frequent | is_crowded), "sequences")
+        level = stage(grow(level, sequences.where(is_frequent), settings.smoothing), "contexts")
+        terms = terms.union(level.where("gain IS NOT NULL").select("key", "n", "gain"))
+        states = level.where("state IS NOT NULL").selectExpr("state.key", "state.log_escape term")
+        escapes.append(_by_key(states.toArrow()))
+    return terms, broadcast(escapes), _Routing(broadcast(crowded), n_buckets)
+
+
+def _terms_by_bucket(
+    tokens: DataFrame, tail: DataFrame, head: _Head, routing: _Routing
+) -> DataFrame:
+    """Parcels that give each bucket the terms of ``tail`` that its positions need."""
+    n_buckets = routing.n_buckets
+
+    def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
+        requests, terms = unpacked(asked, REQUEST), _by_key(held)
+        found = terms.index.get_indexer(requests["key"])
+        pairs = pd.unique((found * n_buckets + requests["bucket"])[found >= 0])
+        at, bucket = np.divmod(pairs, n_buckets)
+        return parcels(bucket, TERM, terms.index.to_numpy()[at], terms.to_numpy()[at])
+
+    asked = tokens.mapInArrow(partial(_requests, routing, head, _bloom_filter(tail)), PARCELS)
+    held = tail.select(F.pmod("key", F.lit(n_buckets)).alias("to"), "key", "term")
+    answers = asked.groupBy("to").cogroup(held.groupBy("to")).applyInArrow(answer, PARCELS)
+    return stage(answers, "terms")
 
 
 def _sums_by_text(
-    texts: DataFrame, tree: DataFrame, n_train: int, settings: TreeSettings
+    tokens: DataFrame,
+    tail: DataFrame,
+    head: _Head,
+    routing: _Routing,
+    n_parts: int,
+    settings: TreeSettings,
 ) -> DataFrame:
-    """Each text's ``SUMS`` over all of its sequences that the tree has."""
-    sums = [F.sum(name).alias(name) for name in SUMS]
-    is_hot = F.col("n") >= math.ceil(settings.hot_share * n_train)
-    head, tail = tree.where(is_hot).groupBy("key").agg(*sums).toArrow(), tree.where(~is_hot)
-    hot = texts.sparkSession.sparkContext.broadcast(
-        (pd.Index(head["key"].to_numpy()), {name: head[name].to_numpy() for name in SUMS})
-    )
-    scored = texts.mapInArrow(partial(_score, settings.max_depth, hot, _bloom_filter(tail)), SCORED)
-    scored = stage(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
-    wanted = scored.select("row", F.explode("cold_keys").alias("key"))
+    """Each text's ``SUMS``, over the buckets that its positions go to."""
+    history = ("history", "i8", (settings.max_depth + 1,))
+    depth = ("trunk_depth", np.min_scalar_type(settings.max_depth))
+    layout = np.dtype([("row", "i8"), ("training", "?"), depth, history])
+    # The settings' class refers to a module that is not shipped with the tasks.
+    gains = partial(branch_gains, min_count=settings.min_count, smoothing=settings.smoothing)
 
-    def joined(part: int) -> DataFrame:
-        in_part = F.pmod("key", F.lit(JOIN_PARTS)) == part
-        found = wanted.where(in_part).join(tail.where(in_part), "key")
-        return stage(found.groupBy("row").agg(*sums), "cold-scores")
+    def score(positions: pa.Table, terms: pa.Table) -> pa.Table:
+        return _score(unpacked(positions, layout), _by_key(unpacked(terms, TERM)), head, gains)
 
-    cold = reduce(DataFrame.union, map(joined, range(JOIN_PARTS)))
-    cold = cold.groupBy("row").agg(F.struct(*sums).alias("cold"))
-    totals = {name: F.col(name) + F.zeroifnull(f"cold.{name}") for name in SUMS}
-    return scored.join(cold, "row", "left").withColumns(totals)
+    def scored(part: int) -> DataFrame:
+        positions = tokens.mapInArrow(partial(_positions, routing, layout, part, n_parts), PARCELS)
+        terms = tail.where(F.col("to") % n_parts == part)
+        sums = positions.groupBy("to").cogroup(terms.groupBy("to")).applyInArrow(score, PARCELS)
+        together = sums.repartition("to").sortWithinPartitions("to")
+        return stage(together.mapInArrow(_add_up, SCORED), "scores")
+
+    parts = reduce(DataFrame.union, map(scored, range(n_parts)))
+    return parts.groupBy("row").agg(*(F.sum(name).alias(name) for name in SUMS))
 
 
 def _bloom_filter(table: DataFrame) -> Broadcast:
@@ -197,95 +289,142 @@ def _may_hold(cells: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return ((bits >> (keys & 63)) & (bits >> ((keys >> 6) & 63)) & 1).astype(bool)
 
 
-def _joint_keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
-    """The key of each sequence, from its keys without the last symbol and without the first."""
-    mixed = (contexts.view(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+def _by_key(terms: pa.Table | np.ndarray) -> pd.Series:
+    series = pd.Series(np.array(terms["term"]), np.array(terms["key"]))
+    return series if series.index.is_unique else series[~series.index.duplicated()]
+
+
+def _look_up(keys: np.ndarray, *tables: pd.Series) -> np.ndarray:
+    """Each key's term in the first table that has it, or NaN."""
+    terms, missing = np.full(len(keys), np.nan), np.arange(len(keys))
+    for table in tables:
+        found = table.index.get_indexer(keys[missing])
+        terms[missing[found >= 0]] = table.to_numpy()[found[found >= 0]]
+        missing = missing[found < 0]
+    return terms
+
+
+def _joint_keys(symbols: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """The key of each sequence, from its first symbol and the key of the rest."""
+    mixed = (symbols.view(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
     mixed += suffixes.view(np.uint64)
     for factor in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
         mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(factor)
     return (mixed ^ (mixed >> np.uint64(31))).view(np.int64)
 
 
-def _sequences(texts: pa.Array, depth: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """For each position, its keys with 0 to ``depth`` symbols before it, its text and its place.
-
-    Each text stands between two boundaries, the first at place 0. A key that reaches back further
-    than its position's place means nothing.
-    """
-    words = split_words(texts)
-    spellings = words.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64).view(np.int64)
-    keys = [np.insert(hashes[words.codes], np.repeat(words.offsets, 2)[1:-1], BOUNDARY)]
-    for _ in range(depth):
-        keys.append(_joint_keys(np.roll(keys[-1], 1), keys[-1]))
-    offsets = words.offsets + 2 * np.arange(len(words.offsets))
-    text = owners(offsets)
-    return keys, text, np.arange(len(text)) - offsets[text]
-
-
-def _added_up(partial_counts: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
-    def total(tables: list[pa.Table]) -> list[pa.RecordBatch]:
-        groups = pa.concat_tables(tables).group_by(tables[0].column_names, use_threads=False)
-        return groups.aggregate([([], "count_all")]).rename_columns({"count_all": "n"}).to_batches()
-
-    waiting: list[pa.Table] = []
-    for table in partial_counts:
-        waiting.append(table)
-        if sum(map(len, waiting)) >= PARTIAL_COUNTS:
-            yield from total(waiting)
-            waiting = []
-    if waiting:
-        yield from total(waiting)
-
-
-def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def occurrences(block: pa.RecordBatch) -> pa.Table:
-        (keys,), _, place = _sequences(block["text"], 0)
-        return pa.table({"key": keys[place > 0]})
-
-    return _added_up(map(occurrences, blocks(batches)))
-
-
-def _count_longer(
-    depth: int, shorter: Broadcast, batches: Iterable[pa.RecordBatch]
+def _keys(tokens: Tokens, positions: np.ndarray, length: int) -> np.ndarray:
+    """The keys of the sequences of this length that end at these positions."""
+    keys = tokens.before(positions, 0)
+    for distance in range(1, length):
+        keys = _joint_keys(tokens.before(positions, distance), keys)
+    return keys
+
+
+def _route(
+    tokens: Tokens, crowded: list[pd.Index], n_buckets: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each position, the length of its longest crowded context, and its branch's bucket."""
+    previous = np.roll(tokens.codes, 1).astype(np.intp)
+    bucket = (tokens.symbols % n_buckets).astype(np.int32).take(previous)
+    trunk_depth = np.zeros(len(previous), np.min_scalar_type(len(crowded)))
+    if not crowded:
+        return trunk_depth, (tokens.row + np.arange(len(previous))) % n_buckets
+    at = np.flatnonzero((crowded[0].get_indexer(tokens.symbols) >= 0).take(previous))
+    contexts = tokens.before(at, 1)
+    for depth in range(1, len(crowded) + 1):
+        trunk_depth[at] = depth
+        # A position without a longer context is in no branch, so any bucket can score it.
+        is_last = (tokens.before(at, depth) == BOUNDARY) | (depth == len(crowded))
+        bucket[at[is_last]] = (tokens.row[at[is_last]] + at[is_last]) % n_buckets
+        if is_last.all():
+            break
+        at = at[~is_last]
+        contexts = _joint_keys(tokens.before(at, depth + 1), contexts[~is_last])
+        bucket[at] = contexts % n_buckets
+        is_crowded = crowded[depth].get_indexer(contexts) >= 0
+        at, contexts = at[is_crowded], contexts[is_crowded]
+    return trunk_depth, bucket
+
+
+def _counts(codes: np.ndarray, training: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    n_all = np.bincount(codes)
+    return np.bincount(codes[training], minlength=len(n_all)), n_all
+
+
+def _count_words(tokens: Tokens) -> tuple[np.ndarray, ...]:
+    return tokens.symbols, *_counts(tokens.codes, tokens.training)
+
+
+def _count_successors(crowded: Broadcast, tokens: Tokens) -> tuple[np.ndarray, ...]:
+    """Count the sequences of one of the longest crowded contexts and the symbol after it."""
+    depth = len(crowded.value)
+    trunk_depth, _ = _route(tokens, crowded.value, 1)
+    at = np.flatnonzero(trunk_depth == depth)
+    codes, keys = pd.factorize(_keys(tokens, at, depth + 1))
+    example = np.empty(len(keys), np.int64)
+    example[codes] = at
+    contexts, suffixes = _keys(tokens, example - 1, depth), _keys(tokens, example, depth)
+    return keys, contexts, suffixes, *_counts(codes, tokens.training[at])
+
+
+def _requests(
+    routing: _Routing, head: _Head, tail: Broadcast, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Count the sequences that may begin and end with a frequent one of ``depth`` symbols."""
-
-    def occurrences(block: pa.RecordBatch) -> pa.Table:
-        (*_, keys), _, place = _sequences(block["text"], depth - 1)
-        frequent = _may_hold(shorter.value, keys)
-        ends = np.flatnonzero(frequent & np.roll(frequent, 1) & (place >= depth))
-        return pa.table({"context": keys[ends - 1], "suffix": keys[ends]})
-
-    return _added_up(map(occurrences, blocks(batches)))
-
-
-def _score(
-    max_depth: int, hot: Broadcast, cold: Broadcast, batches: Iterable[pa.RecordBatch]
+    """The keys that each bucket needs of the trunk, if they are not hot and may be there."""
+    for tokens in tokens_of(batches):
+        trunk_depth, bucket = _route(tokens, routing.crowded.value, routing.n_buckets)
+        for depth in range(int(trunk_depth.max()) + 1):
+            at = np.flatnonzero(trunk_depth >= depth)
+            keys = _keys(tokens, at, depth + 1)
+            cold = np.flatnonzero(head.terms.value.index.get_indexer(keys) < 0)
+            cold = cold[_may_hold(tail.value, keys[cold])]
+            to = keys[cold] % routing.n_buckets
+            yield from parcels(to, REQUEST, keys[cold], bucket[at[cold]]).to_batches()
+
+
+def _positions(
+    routing: _Routing, layout: np.dtype, part: int, n_parts: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Each text's sums over its hot sequences, and the other keys that the tree may have."""
-    for block in blocks(batches):
-        hot_keys, terms = hot.value
-        keys_by_depth, text, place = _sequences(block["text"], max_depth)
-        sums, cold_keys, cold_texts = {name: np.zeros(len(block)) for name in SUMS}, [], []
-        for depth, keys in enumerate(keys_by_depth):
-            whole, found = place >= max(depth, 1), hot_keys.get_indexer(keys)
-            is_hot = whole & (found >= 0)
-            for name in SUMS:
-                sums[name] += np.bincount(text[is_hot], terms[name][found[is_hot]], len(block))
-            is_cold = whole & ~is_hot & _may_hold(cold.value, keys)
-            cold_keys.append(keys[is_cold])
-            cold_texts.append(text[is_cold])
-        wanted_by = np.concatenate(cold_texts)
-        yield pa.record_batch(
-            {
-                "doc_id": block["doc_id"],
-                "training": block["training"],
-                "n_tokens": np.bincount(text) - 1,
-                **sums,
-                "cold_keys": pa.ListArray.from_arrays(
-                    offsets_of(np.bincount(wanted_by, minlength=len(block))),
-                    np.concatenate(cold_keys)[np.argsort(wanted_by, kind="stable")],
-                ),
-            }
-        )
+    """The positions of one part's buckets, each with its history: its symbol and those before."""
+    crowded = routing.crowded.value
+    in_part = np.arange(routing.n_buckets) % n_parts == part
+    for tokens in tokens_of(batches):
+        trunk_depth, bucket = _route(tokens, crowded, routing.n_buckets)
+        at = np.flatnonzero(in_part.take(bucket))
+        history = np.stack([tokens.before(at, back) for back in range(len(crowded) + 1)], axis=1)
+        fields = tokens.row[at], tokens.training[at], trunk_depth[at], history
+        yield from parcels(bucket[at], layout, *fields).to_batches()
+
+
+def _score(positions: np.ndarray, tail: pd.Series, head: _Head, gains: Callable) -> pa.Table:
+    """Follow a bucket's positions from the root through the trunk and their branches."""
+    history = np.ascontiguousarray(positions["history"].T)
+    training, trunk_depth = positions["training"].copy(), positions["trunk_depth"].copy()
+    at_root = _look_up(history[0], head.terms.value, tail)
+    known = ~np.isnan(at_root)
+    base = np.where(known, at_root, head.unseen)
+    scores, keys, reaches = base.copy(), history[0], np.ones(len(positions), bool)
+    contexts_by_depth = accumulate(history[1:], lambda rest, first: _joint_keys(first, rest))
+    for depth, contexts in enumerate(contexts_by_depth, 1):
+        keys = _joint_keys(history[depth], keys)
+        at = np.flatnonzero(trunk_depth >= depth)
+        if len(at):
+            scores[at] += np.nan_to_num(_look_up(contexts[at], head.escapes.value[depth - 1]))
+            scores[at] += np.nan_to_num(_look_up(keys[at], head.terms.value, tail))
+        at = np.flatnonzero(reaches & (trunk_depth < depth))
+        scores[at] += gains(contexts[at], keys[at], training[at], scores[at])
+        reaches &= history[depth] != BOUNDARY
+    rows, *sums = _sums_by_row(positions["row"], known, base, scores)
+    return parcels(rows // ROWS_PER_PARCEL, PARTIAL_SUMS, rows, *sums)
+
+
+def _sums_by_row(rows: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
+    codes, distinct = pd.factorize(np.ascontiguousarray(rows))
+    return [distinct, *(np.bincount(codes, each) for each in values)]
+
+
+def _add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sums, names = unpacked(batch, PARTIAL_SUMS), list(PARTIAL_SUMS.names)
+        yield pa.record_batch(_sums_by_row(*(sums[name] for name in names)), names)

@@ -1,4 +1,4 @@
-"""A probabilistic suffix tree (Ron, Singer and Tishby, 1996), as one Spark table for each level.
+"""A probabilistic suffix tree (Ron, Singer and Tishby, 1996), grown one level at a time.
 
 A state is a context: the symbols just before a position. It knows the smoothed chance of each
 symbol that often follows it, and hands the rest of its probability to its longest proper suffix.
@@ -7,12 +7,17 @@ A context becomes a state only if its distribution diverges enough from that suf
 Each level is stored as its difference from the one before. A symbol's log10 chance in the longest
 state before it is its chance at the root, plus the ``log_escape`` of every state that ends before
 it, plus the ``gain`` of every sequence that ends with it.
+
+``grow`` makes a level from a Spark table of counts. ``branch_gains`` makes the same level for
+contexts whose occurrences all lie in one task, and applies it to them at once.
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -76,7 +81,37 @@ def grow(shorter: DataFrame, sequences: DataFrame, smoothing: Smoothing) -> Data
     )
 
 
-def gains(level: DataFrame) -> DataFrame:
-    """What each occurrence of a ``key`` adds to a text's score, as a successor and as a state."""
-    states = level.select("state.key", "state.n", F.col("state.log_escape").alias("gain"))
-    return level.select("key", "n", "gain").union(states).where("gain IS NOT NULL")
+def branch_gains(
+    contexts: np.ndarray,
+    sequences: np.ndarray,
+    training: np.ndarray,
+    log_chances: np.ndarray,
+    min_count: int,
+    smoothing: Smoothing,
+) -> np.ndarray:
+    """What a level adds to the ``log_chances`` that positions have under the level before.
+
+    Each position has the key of its context, and that of its sequence: the context and its symbol.
+    All positions after these contexts must be given. Only the ``training`` ones are counted.
+    """
+    context, sequence = pd.factorize(contexts)[0], pd.factorize(sequences)[0]
+    n_context, counts = np.bincount(context, training), np.bincount(sequence, training)
+    example = np.empty(len(counts), np.int64)
+    example[sequence] = np.arange(len(sequence))
+    frequent = np.flatnonzero(counts >= min_count)
+    n, state = counts[frequent], context[example[frequent]]
+    inherited = 10 ** log_chances[example[frequent]]
+
+    def total(values: np.ndarray) -> np.ndarray:
+        return np.bincount(state, values, len(n_context))
+
+    mass = n_context + smoothing.strength
+    borrowed = smoothing.strength + smoothing.discount * total(np.ones(len(n)))
+    n_others = n_context - total(n)
+    inherited_by_others = np.where(n_others > 0, 1 - total(inherited), 1.0)
+    own = (n - smoothing.discount + borrowed[state] * inherited) / mass[state]
+    escape = (n_others / inherited_by_others + borrowed) / mass
+    divergence = total(own * np.log(own / inherited)) + (1 - total(own)) * np.log(escape)
+    gains = np.log10(escape)[context[example]]
+    gains[frequent] = np.log10(own / inherited)
+    return np.where((divergence >= smoothing.min_divergence)[context], gains[sequence], 0.0)

@@ -1,9 +1,12 @@
 """The suffix tree is a probability distribution, learns from context, and counts exactly."""
 
 import math
+import os
 import zlib
 from collections import Counter
-from itertools import product
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import suppress
+from itertools import accumulate, product
 from random import Random
 
 import pytest
@@ -12,7 +15,7 @@ from pyspark.sql import functions as F
 from lakepost.llm import plans
 from lakepost.llm.lm_scoring import TreeSettings, score_documents
 from lakepost.llm.suffix_tree import Smoothing, grow
-from lakepost.workspace import stage
+from lakepost.workspace import shared_folder, stage
 from tests.builders import rows_of
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, prose
@@ -25,6 +28,29 @@ def assert_counts_match(rows, expected) -> None:
         assert found == pytest.approx(expected[row.doc_id], rel=1e-10)
 
 
+def peak_of_disk(spark, action) -> int:
+    """The most bytes that new staged tables and shuffle files take at once during an action."""
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [shared_folder(spark), *disks.localDirsString()]
+
+    def files() -> set[str]:
+        listed = (entry for folder in folders for entry in os.walk(folder))
+        return {os.path.join(parent, name) for parent, _, names in listed for name in names}
+
+    def size(path: str) -> int:
+        with suppress(FileNotFoundError):
+            return os.path.getsize(path)
+        return 0
+
+    earlier, peak = files(), 0
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(action)
+        while wait([running], timeout=0.05).not_done:
+            peak = max(peak, sum(map(size, files() - earlier)))
+        running.result()
+    return peak
+
+
 def test_held_out_sample_texts_are_likelier_than_without_context(spark, data_dir, sample_texts):
     def is_training(doc_id: int) -> bool:
         return zlib.crc32(str(doc_id).encode()) % 7 != 2
@@ -102,6 +128,36 @@ def test_scores_are_exact_however_much_is_broadcast(spark, sample_texts, hot_sha
     assert {row.doc_id: row.score for row in rows} == pytest.approx(expected, rel=1e-9)
 
 
+@pytest.mark.parametrize(("bucket_size", "hot_share"), [(5, 1), (500, 1e-3)])
+def test_scores_are_exact_wherever_the_trunk_ends(spark, bucket_size, hot_share):
+    random = Random(0)
+    words, weights = [f"w{rank}" for rank in range(40)], [rank**-1.5 for rank in range(1, 41)]
+    varied = [" ".join(random.choices(words, weights, k=random.randrange(30))) for _ in range(300)]
+    texts = dict(enumerate([*ODD_TEXTS * 9, *varied, *["w0 w1 is copied"] * 200]))
+    texts[-4] = "unlearned " * 200
+    settings = TreeSettings(hot_share=hot_share, bucket_size=bucket_size)
+    rows = score_documents(documents(spark, texts), F.col("doc_id") % 4 > 0, settings).collect()
+    assert_counts_match(rows, brute_force.unigram_scores(texts, lambda doc_id: doc_id % 4))
+    expected = brute_force.suffix_tree_scores(texts, lambda doc_id: doc_id % 4, *Smoothing())
+    assert {row.doc_id: row.score for row in rows} == pytest.approx(expected, rel=1e-9)
+
+
+def test_a_tree_without_depth_is_its_root(spark):
+    texts = dict(enumerate(ODD_TEXTS * 2))
+    rows = score_documents(documents(spark, texts), F.lit(True), TreeSettings(0)).collect()
+    assert_counts_match(rows, brute_force.unigram_scores(texts, lambda doc_id: True))
+    assert [row.score for row in rows] == pytest.approx([row.base_score for row in rows])
+
+
+def test_scoring_needs_few_bytes_of_disk_for_each_token(spark):
+    random, words = Random(0), prose(50_000, 0).split()
+    weights = list(accumulate(1 / rank for rank in range(1, len(words) + 1)))
+    texts = [" ".join(random.choices(words, cum_weights=weights, k=1000)) for _ in range(3500)]
+    rows = documents(spark, enumerate([*texts, *texts[:500]]))
+    peak = peak_of_disk(spark, lambda: score_documents(rows, F.lit(True)).collect())
+    assert 0 < peak / 4_000_000 < 12
+
+
 def test_rows_without_an_id_repeated_rows_and_no_training_rows(spark):
     rows = documents(spark, [(None, "a b"), (1, "a"), (1, "a")])
     shallow = TreeSettings(max_depth=1)
